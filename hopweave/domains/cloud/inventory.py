@@ -3,12 +3,12 @@
 import json
 from importlib.resources import files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.graph.declaration import load_graph
 from hopweave.graph.model import PropertyGraph
-from hopweave.sources.csv_exports import CsvLayout
+from hopweave.sources.csv_exports import CsvExport, CsvLayout
 from hopweave.sources.files import Tables
 
 CLOUD_TABLES = {
@@ -40,6 +40,11 @@ CLOUD_TABLES = {
 }
 
 
+def read_inventory(spark: SparkSession, data_dir: str) -> CsvExport:
+    """The inventory tables of a data folder."""
+    return CsvExport.read(spark, data_dir, "cloud", CLOUD_TABLES)
+
+
 def declaration() -> dict:
     """The 11 vertex and 14 edge labels of the inventory graph."""
     return json.loads(files(__package__).joinpath("graph.json").read_text())

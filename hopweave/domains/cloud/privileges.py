@@ -9,7 +9,7 @@ from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.graph.paths import reach
 from hopweave.operators.distinct import count_two_hop_ends
-from hopweave.operators.joins import skew_join, tiled_join
+from hopweave.operators.joins import skew_join, tiled_join, with_counts
 from hopweave.operators.ranking import least_values, top_k
 from hopweave.plans.staging import checkpoint
 
@@ -18,6 +18,14 @@ ROLE_HOPS = 3
 SAMPLE_SIZE = 5
 
 
+def held_permissions(graph: PropertyGraph) -> DataFrame:
+    """For each user, the distinct roles held and the permissions that these carry, zeros kept."""
+    roles = Match.start(graph, "Role", "role").degree("ALLOWS_ACCESS_TO", "out", "permissions")
+    held = roles.into("CAN_ASSUME_ROLE", "u").select("u.id AS user_id", "role.id", "permissions").distinct()
+    totals = held.groupBy("user_id").agg(F.count("*").alias("roles"), F.sum("permissions").alias("permissions"))
+    return with_counts(graph.vertices("User").selectExpr("id AS user_id", "username"), totals, "user_id")
+
+
 def excessive_roles(graph: PropertyGraph, allowed_permissions: int) -> DataFrame:
     """Each machine whose role has more permissions than allowed, once per permission."""
     roles = Match.start(graph, "Role", "role")

@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.domains.cloud import access, exposure, inventory, privileges
+from hopweave.domains.cloud.inventory import inventory_graph, read_inventory
 from hopweave.graph.integrity import integrity_report
 from hopweave.graph.model import PropertyGraph
-from hopweave.sources.csv_exports import CsvExport
-
-
-def read_inventory(spark: SparkSession, data_dir: str) -> CsvExport:
-    return CsvExport.read(spark, data_dir, "cloud", inventory.CLOUD_TABLES)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
-    return inventory.inventory_graph(read_inventory(spark, data_dir).table)
+    return inventory_graph(read_inventory(spark, data_dir).table)
 
 
 def cloud_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """All edges of the declared inventory graph, by element id."""
-    return inventory.parallel_edges(inventory.inventory_graph(read_inventory(spark, data_dir).table, check=True))
+    return inventory.parallel_edges(inventory_graph(read_inventory(spark, data_dir).table, check=True))
 
 
 def cloud_vertex_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +25,8 @@ def cloud_vertex_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_graph_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, broken links and isolated vertices per label."""
     export = read_inventory(spark, data_dir)
-    as_delivered = inventory.inventory_graph(export.good_lines).all_vertices()
-    return integrity_report(inventory.inventory_graph(export.table), as_delivered)
+    as_delivered = inventory_graph(export.good_lines).all_vertices()
+    return integrity_report(inventory_graph(export.table), as_delivered)
 
 
 def cloud_admin_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,8 @@ def drug_class_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_mechanism_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The human targets that drugs act through, with FDA approval and market status."""
     return reports.mechanism_targets(_tables(spark, data_dir), organism="Homo sapiens", agency="FDA")
+
+
+def drug_market_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drugs are FDA-approved, and which are sold in some formulation."""
+    return reports.market_status(_tables(spark, data_dir), agency="FDA")

@@ -1,5 +1,3 @@
-SELECT id AS activity_id, struct_id, drug.name AS drug_name, target.name AS target_name, act_value,
-       EXISTS (SELECT 1 FROM csv_drug_approval a WHERE a.struct_id = drug.struct_id AND agency = 'FDA') AS approved,
-       coalesce(formulations > 0, false) AS marketed
-FROM csv_drug_activity JOIN csv_drug_structures drug USING (struct_id) JOIN csv_drug_drug_target target USING (target_id)
+SELECT id AS activity_id, struct_id, drug_name, name AS target_name, act_value, approved, marketed
+FROM csv_drug_activity JOIN drug_market_status USING (struct_id) JOIN csv_drug_drug_target USING (target_id)
 WHERE moa = 1 AND organism = 'Homo sapiens'

@@ -1,13 +1,17 @@
 """Routing the mixed feed into one table per label."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopweave.domains.finance.messages import RECORD_TYPES, classify, typed_fields
+from hopweave.domains.finance.messages import RECORD_TYPES, classify, typed_fields, with_destination
+from hopweave.functions.columns import evaluated_once
 from hopweave.operators.dedup import union_all
 from hopweave.plans.staging import stage
 from hopweave.sinks.store import TableStore
+from hopweave.streaming.avro import avro_fields
 from hopweave.streaming.ingest import Changes, follow
 
 DEAD_LETTERS = "dead_letters"
@@ -19,13 +23,30 @@ def follow_feed(feed: DataFrame, store: TableStore, interval: str | None = None)
 
     Redeliveries and corrections are appended too; readers take the highest `feed_offset` of a key.
     """
-    return follow(_typed_messages(feed), store, "feed", _route, interval=interval)
+    return follow(_typed_messages(classify(feed)), store, "feed", _route, interval=interval)
+
+
+def follow_topics(
+    topics: DataFrame, schemas: Mapping[int, dict], store: TableStore, interval: str | None = None
+) -> StreamingQuery:
+    """Like `follow_feed`, for Avro messages (`offset`, `value`) whose writer schemas are registered by id.
+
+    Topics are keyed, so the versions of a record share a partition and its offsets put them in order. A dead letter
+    keeps its bytes as hex.
+    """
+    decoded = topics.select(
+        F.col("offset").alias("feed_offset"),
+        F.hex("value").alias("payload"),
+        evaluated_once(avro_fields("value", schemas)).alias("document"),
+    )
+    messages = _typed_messages(with_destination(decoded, unreadable="bad_avro"))
+    return follow(messages, store, "topics", _route, interval=interval)
 
 
 def load_snapshot(feed: DataFrame, store: TableStore) -> None:
     """Load a batch of messages into the tables that `follow_feed` continues. Later calls do nothing."""
     if not store.mark(_SNAPSHOT_LOADED):
-        routed = _route(stage(_typed_messages(feed), partition_by=["destination"]))
+        routed = _route(stage(_typed_messages(classify(feed)), partition_by=["destination"]))
         store.commit(append=routed.append, marks={_SNAPSHOT_LOADED: True})
 
 
@@ -45,11 +66,11 @@ def deliveries(store: TableStore) -> DataFrame:
     return union_all([*tables, dead]).select("feed_offset", "destination", "record_key", *shown.values())
 
 
-def _typed_messages(feed: DataFrame) -> DataFrame:
+def _typed_messages(messages: DataFrame) -> DataFrame:
     """Every field of every label side by side, so that a message is parsed once and routing only selects."""
     fields = typed_fields(name for kind in RECORD_TYPES.values() for name in kind.fields[1:])
     dead_payload = F.when(~F.col("destination").isin(*RECORD_TYPES), F.col("payload")).alias("payload")
-    return classify(feed).select("feed_offset", "destination", "record_key", dead_payload, *fields.values())
+    return messages.select("feed_offset", "destination", "record_key", dead_payload, *fields.values())
 
 
 def _route(messages: DataFrame) -> Changes:

@@ -33,6 +33,14 @@ class RecordType:
         ends = [self.source[1], self.target[1]] if self.is_edge else []
         return [self.key, *ends, "createTime", *self.attributes]
 
+    def avro_schema(self) -> dict:
+        """The schema to register for the label's topic. Every field is optional, and times travel as text."""
+        fields = [
+            {"name": name, "type": ["null", _AVRO_TYPES.get(field_type(name), "string")], "default": None}
+            for name in ("label", *self.fields)
+        ]
+        return {"type": "record", "name": self.label, "fields": fields}
+
 
 _ACCOUNT, _COMPANY = ("Account", "accountId"), ("Company", "companyId")
 _LOAN, _PERSON = ("Loan", "loanId"), ("Person", "personId")
@@ -68,6 +76,7 @@ _FIELD_TYPES = {
     "isBlocked": "boolean",
     **dict.fromkeys(["amount", "loanAmount", "balance", "interestRate", "ratio"], "double"),
 }
+_AVRO_TYPES = {"bigint": "long", "double": "double", "boolean": "boolean"}
 
 
 def field_type(name: str) -> str:
@@ -76,15 +85,19 @@ def field_type(name: str) -> str:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """Add the text map `document`, `record_key`, and `destination`: the label, or why it is a dead letter."""
+    """Parse each JSON `payload` into the text map `document`, and add its `record_key` and `destination`."""
+    return with_destination(with_document(feed, "payload", "map<string, string>"), unreadable="bad_json")
+
+
+def with_destination(messages: DataFrame, unreadable: str) -> DataFrame:
+    """Add the `record_key` of each `document`, and `destination`: its label, or why it is a dead letter."""
     labels = ", ".join(f"'{label}'" for label in RECORD_TYPES)
     key = "try_cast(document[lower(document['label']) || 'Id'] AS bigint)"
     destination = f"""CASE
-        WHEN document IS NULL THEN 'bad_json'
+        WHEN document IS NULL THEN '{unreadable}'
         WHEN document['label'] IS NULL OR document['label'] NOT IN ({labels}) THEN 'unknown_label'
         WHEN {key} IS NULL THEN 'no_key'
         ELSE document['label'] END"""
-    messages = with_document(feed, "payload", "map<string, string>")
     return messages.withColumns({"record_key": F.expr(key), "destination": F.expr(destination)})
 
 

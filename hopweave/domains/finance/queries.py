@@ -92,3 +92,9 @@ def finance_investment_pathways(spark: SparkSession, data_dir: str) -> DataFrame
     """The ten investors with the largest weighted share of loan money."""
     labels = ["PersonInvestCompany", "CompanyOwnAccount", "LoanDepositAccount"]
     return reports.top_investors(banking_graph(_feed(spark, data_dir), labels, ["personName", "ratio", "amount"]), k=10)
+
+
+def finance_top_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten companies with the greatest loan balance behind their accounts."""
+    labels = ["CompanyOwnAccount", "LoanDepositAccount"]
+    return reports.top_borrowers(banking_graph(_feed(spark, data_dir), labels, ["companyName", "balance"]), k=10)

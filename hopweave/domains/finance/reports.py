@@ -76,3 +76,16 @@ def top_investors(graph: PropertyGraph, k: int) -> DataFrame:
     return ranked.selectExpr(
         "id AS person_id", "place", "personName AS person_name", "paths", "total_amount", "weighted_amount"
     ).withColumn("all_paths", overall(investors, "sum(paths)"))
+
+
+def top_borrowers(graph: PropertyGraph, k: int) -> DataFrame:
+    """The `k` companies with the greatest open balance on loans paid into their accounts, counted per deposit."""
+    deposits = Match.start(graph, "Loan", "loan").out("LoanDepositAccount", "account").rows
+    accounts = deposits.groupBy(F.expr("account.id AS dst")).agg(
+        F.count("*").alias("deposits"), F.expr("sum(cast(loan.balance AS decimal(18,2))) AS balance")
+    )
+    companies = skew_join(graph.edges("CompanyOwnAccount"), accounts, "dst").groupBy(F.expr("src AS id"))
+    totals = companies.agg(F.sum("deposits").alias("deposits"), F.expr("coalesce(sum(balance), 0) AS balance"))
+    return top_k(totals.join(graph.vertices("Company"), "id"), k, [F.desc("balance"), "id"]).selectExpr(
+        "id AS company_id", "place", "companyName AS company_name", "deposits", "balance"
+    )

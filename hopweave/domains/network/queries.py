@@ -15,3 +15,14 @@ def network_failure_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything within three hops downstream of a failed service node."""
     graph = _graph(spark, data_dir)
     return topology.downstream_paths(graph, graph.vertices("servicenode").where("status = 'failed'"), max_hops=3)
+
+
+def network_failure_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each balancer and node is from the nearest failed node, up to three hops either way."""
+    graph = _graph(spark, data_dir)
+    return topology.surroundings(graph, graph.vertices("servicenode").where("status = 'failed'"), max_hops=3)
+
+
+def network_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of vertices or edges of each label."""
+    return _graph(spark, data_dir).element_counts()

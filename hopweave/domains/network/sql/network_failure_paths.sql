@@ -1,14 +1,7 @@
-WITH RECURSIVE links AS (
-    SELECT 'servicenode[' || node_id || ']' AS src, 'loadbalancer[' || balancer_id || ']' AS dst
-    FROM csv_network_request JOIN csv_network_servicenode USING (node_id) JOIN csv_network_loadbalancer USING (balancer_id)
-    UNION ALL
-    SELECT 'loadbalancer[' || balancer_id || ']', 'servicenode[' || node_id || ']'
-    FROM csv_network_distribute
-    JOIN csv_network_servicenode USING (node_id) JOIN csv_network_loadbalancer USING (balancer_id)
-), walks (start_node_id, visited) AS (
+WITH RECURSIVE walks (start_node_id, visited) AS (
     SELECT node_id, ['servicenode[' || node_id || ']'] FROM csv_network_servicenode WHERE status = 'failed'
     UNION ALL
-    SELECT start_node_id, list_append(visited, dst) FROM walks JOIN links ON src = visited[-1]
+    SELECT start_node_id, list_append(visited, dst) FROM walks JOIN network_links ON src = visited[-1]
     WHERE len(visited) <= 3 AND NOT list_contains(visited, dst)
 )
 SELECT array_to_string(visited, '>') AS path, start_node_id, visited[-1] AS end_element,

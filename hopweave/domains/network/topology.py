@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.elements import element_id, path_text
-from hopweave.graph.model import PropertyGraph
-from hopweave.graph.paths import paths
+from hopweave.graph.model import PropertyGraph, directed
+from hopweave.graph.paths import paths, reach
 from hopweave.sources.csv_exports import CsvLayout
 from hopweave.sources.files import Tables
 
@@ -43,3 +43,12 @@ def downstream_paths(graph: PropertyGraph, nodes: DataFrame, max_hops: int) -> D
         "hops",
         F.expr("aggregate(edges, 1L, (product, parallel) -> product * parallel) AS routes"),
     )
+
+
+def surroundings(graph: PropertyGraph, nodes: DataFrame, max_hops: int) -> DataFrame:
+    """Every vertex within `max_hops` edges of any of the given service nodes, in either direction."""
+    starts = nodes.select(F.lit("any").alias("start"), element_id("servicenode", "id").alias("id"))
+    near = reach(starts, directed(graph.links(), "both"), max_hops, include_start=True)
+    return graph.all_vertices().join(near, F.expr("element_id = end")).selectExpr(
+        "element_id", "label", "properties['name'] AS name", "hops"
+    )

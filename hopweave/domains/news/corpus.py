@@ -43,8 +43,13 @@ def entity_key(name: ColumnOrName) -> Column:
     return F.lower(non_blank(name))
 
 
-def current_extractions(fetches: DataFrame) -> DataFrame:
-    """One row per extraction of the current articles, in the graph's vocabulary.
+def words(text: ColumnOrName) -> Column:
+    """The runs of letters and digits in a text."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def current_extractions(fetches: DataFrame, *columns: str) -> DataFrame:
+    """One row per extraction of the current articles, in the graph's vocabulary, with the given article columns.
 
     `label` is a relation label, CLAIM, or null for a bare mention. `span_start` is where the fact stands in the
     body, and `conforms` says that nothing had to be dropped or replaced by a fallback.
@@ -53,8 +58,8 @@ def current_extractions(fetches: DataFrame) -> DataFrame:
     located = F.transform(
         "extractions", lambda note: note.withField("span_start", offset_of(non_empty(note["fact"]), "body"))
     )
-    lists = current_articles(fetches, located.alias("notes"))
-    notes = explode_numbered(lists, "notes", "note", "extraction_no").select("url", "extraction_no", "note.*")
+    lists = current_articles(fetches, *columns, located.alias("notes"))
+    notes = explode_numbered(lists, "notes", "note", "extraction_no").select("url", *columns, "extraction_no", "note.*")
     keyed = notes.withColumns(
         {"entity_key": entity_key("entity"), "target_key": entity_key("target"), "fact": non_empty("fact")}
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.domains.news import bridges, entities, metadata, refresh
+from hopweave.domains.news import answers, bridges, entities, extraction, metadata, refresh
 from hopweave.domains.news.chunks import chunk_articles
-from hopweave.domains.news.corpus import current_articles
+from hopweave.domains.news.corpus import current_articles, current_extractions
 from hopweave.plans.staging import scratch_path
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import CsvExport
@@ -68,3 +68,13 @@ def article_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def question_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridging evidence for each question, and whether to abstain."""
     return bridges.question_evidence(_questions(spark, data_dir), _fetches(spark, data_dir))
+
+
+def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer to each question from the entities that bridge its outlets, with the articles it rests on."""
+    return answers.answer_questions(_questions(spark, data_dir), _fetches(spark, data_dir))
+
+
+def article_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed entities, relations and claims from every chunk, by word statistics learned from the corpus."""
+    return extraction.extract_with_statistics(article_chunks(spark, data_dir), current_extractions(_fetches(spark, data_dir)))

@@ -35,7 +35,12 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A statement with everything it selects from, ready to run over views of the input tables."""
+    """A statement file, ready to run over views of the input tables."""
+    return with_sources(_files()[name])
+
+
+def with_sources(select: str) -> str:
+    """A SELECT, preceded by the definitions of everything that it selects from."""
     definitions = {**_export_views(), **_files()}
     needed: dict[str, str] = {}
 
@@ -45,9 +50,9 @@ def statement(name: str) -> str:
                 include(definitions[source])
                 needed[source] = definitions[source]
 
-    include(definitions[name])
+    include(select)
     views = ",\n".join(f"{source} AS MATERIALIZED (\n{sql}\n)" for source, sql in needed.items())
-    return f"WITH {views}\nSELECT * FROM (\n{definitions[name]}\n)" if needed else definitions[name]
+    return f"WITH {views}\nSELECT * FROM (\n{select}\n)" if needed else select
 
 
 @cache

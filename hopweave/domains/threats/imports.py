@@ -30,6 +30,14 @@ def import_pulses(downloads: DataFrame, store: TableStore) -> None:
     )
 
 
+def next_file_id(store: TableStore) -> int:
+    """An id above that of every imported file, from which to number files that come without one."""
+    if "pulse" not in store.names():
+        return 1
+    seen = store["pulse"].select("file_id").union(store["bad_files"].select("file_id"))
+    return seen.selectExpr("coalesce(max(file_id), 0) + 1").first()[0]
+
+
 def imported_pulses(store: TableStore) -> DataFrame:
     """Each stored pulse with the number of its indicators, and of the active ones."""
     linked = skew_join(store["pulse_indicator"], store["indicator"], "indicator_id")

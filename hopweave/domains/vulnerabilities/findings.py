@@ -27,6 +27,13 @@ def located_findings(findings: DataFrame, cves: DataFrame, machines: DataFrame)
     return skew_join(published, machines, "vm_instance_id")
 
 
+def affected_machines(findings: DataFrame) -> DataFrame:
+    """Each CVE and machine that it was ever found on, with how often and when last."""
+    return findings.groupBy("cve_id", "vm_instance_id", "subnet_id", "availability_zone").agg(
+        F.count("*").alias("findings"), F.max("last_observed_at").alias("last_observed_at")
+    )
+
+
 def _recent_in_subnets(findings: DataFrame, after: str) -> DataFrame:
     return findings.where(F.col("last_observed_at") > instant(after)).where("subnet_id IS NOT NULL")
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.domains.cloud.inventory import inventory_graph
-from hopweave.domains.cloud.queries import read_inventory
+from hopweave.domains.cloud.inventory import inventory_graph, read_inventory
 from hopweave.domains.vulnerabilities import feed, findings
 from hopweave.sinks.store import TableStore
 from hopweave.sources.files import read_table
@@ -45,3 +44,8 @@ def cve_risky_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def cve_critical_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines with critical findings per availability zone."""
     return findings.critical_by_zone(_findings(spark, data_dir))
+
+
+def cve_affected_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines that each CVE affects, and where they are."""
+    return findings.affected_machines(_findings(spark, data_dir))

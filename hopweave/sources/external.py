@@ -37,14 +37,15 @@ def read_external(spark: SparkSession, catalog: Catalog, name: TableName) -> Dat
     if catalog["type"] in LAKEHOUSE_TYPES:
         return spark.table(f"`{catalog.get('sparkCatalog', catalog['name'])}`.`{name.schema}`.`{name.table}`")
     source, options = reader_settings(catalog, name)
-    return spark.read.format(source).options(**options).load()
+    return spark.read.load(format=source, **options)
 
 
 def reader_settings(catalog: Catalog, name: TableName) -> tuple[str, dict[str, str]]:
     """The Spark data source and options that read a table.
 
-    A catalog's `tables` may hold further options per table. A large relational table needs `partitionColumn`,
-    `lowerBound`, `upperBound` and `numPartitions` there, or it is read through a single connection.
+    A catalog's `tables` may hold further options per table, such as the `schema` of documents. A large relational
+    table needs `partitionColumn`, `lowerBound`, `upperBound` and `numPartitions` there, or it is read through a
+    single connection.
     """
     if "jdbc" in catalog:
         jdbc = catalog["jdbc"]
