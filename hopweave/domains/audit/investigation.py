@@ -15,7 +15,7 @@ from hopweave.plans.staging import checkpoint, stage
 def activity_graph(records: DataFrame) -> PropertyGraph:
     """Account > Identity > Session > Event > Resource, each as first sighted. The logs are parsed once, now."""
     links = ["account_id", "identity_id", "session_id", "event_id", "namings"]
-    records = stage(records.select(*audit.RECORD_ORDER, *links, "mfa_authenticated", "event_time"))
+    records = stage(audit.with_namings(records).select(*audit.RECORD_ORDER, *links, "mfa_authenticated", "event_time"))
     touches = audit.first_sightings(records, "event_id", "namings").selectExpr(
         "event_id", "explode(array_distinct(namings.resource_name)) AS resource_name"
     )
@@ -98,7 +98,7 @@ def session_overview(records: DataFrame) -> DataFrame:
 
 def event_resources(records: DataFrame) -> DataFrame:
     """Every naming of a resource, with the resource's settled type and whether this naming settled it."""
-    records = checkpoint(records.select(*audit.RECORD_ORDER, "event_id", "namings"))
+    records = checkpoint(audit.with_namings(records).select(*audit.RECORD_ORDER, "event_id", "namings"))
     namings = audit.namings(records)
     return skew_join(namings, audit.resources(records), "resource_name").select(
         *namings.columns,

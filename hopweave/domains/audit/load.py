@@ -28,7 +28,7 @@ def load_logs(files: DataFrame, store: TableStore) -> None:
 
     The event table keeps every record; the side tables hold each entity and link once.
     """
-    entries = stage(audit.log_entries(files))
+    entries = stage(audit.with_namings(audit.log_entries(files)))
     records = entries.where("record_no > 0")
     session_attributes = ["identity_id", "creation_date", "mfa_authenticated", "session_issuer"]
     links = audit.namings(records).where("event_id != ''").withColumn("resource_id", audit.resource_id())

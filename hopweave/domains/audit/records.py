@@ -7,7 +7,8 @@ id is the empty string.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.domains.audit.request_types import request_name, request_type
+from hopweave.domains.audit.request_types import REQUEST_NAME, REQUEST_TYPE
+from hopweave.functions.columns import evaluated_once
 from hopweave.functions.nested import explode_numbered, with_document
 from hopweave.functions.text import content_hash
 from hopweave.functions.times import zulu_time
@@ -22,9 +23,29 @@ _LOG = """struct<Records: array<struct<
     userIdentity: struct<
         type: string, principalId: string, arn: string, accountId: string, userName: string,
         sessionContext: struct<
-            attributes: struct<creationDate: string, mfaAuthenticated: string>, sessionIssuer: variant>>,
-    requestParameters: variant, responseElements: variant>>>"""
-_INSTANCES = "array<struct<instanceId: string, previousState: struct<name: string>, currentState: struct<name: string>>>"
+            attributes: struct<creationDate: string, mfaAuthenticated: string>, sessionIssuer: string>>,
+    requestParameters: string, responseElements: string>>>"""
+_RESPONSE = """struct<instancesSet: struct<items: array<struct<
+    instanceId: string, previousState: struct<name: string>, currentState: struct<name: string>>>>>"""
+
+# The columns of a flat record that are plain SQL over its fields.
+_PLAIN_COLUMNS = {
+    "event_id": "coalesce(eventID, '')",
+    "event_source": "coalesce(eventSource, '')",
+    "event_name": "coalesce(eventName, '')",
+    "source_ip": "coalesce(sourceIPAddress, '')",
+    "user_agent": "coalesce(userAgent, '')",
+    "request_params": "if(startswith(requestParameters, '{'), requestParameters, '{}')",
+    "response_params": "if(startswith(responseElements, '{'), responseElements, '{}')",
+    "account_id": "coalesce(userIdentity.accountId, '')",
+    "identity_id": "coalesce(userIdentity.arn, '')",
+    "identity_type": "coalesce(userIdentity.type, '')",
+    "principal_id": "coalesce(userIdentity.principalId, '')",
+    "user_name": "coalesce(userIdentity.userName, '')",
+    "session_id": "if(creationDate != '', coalesce(userIdentity.arn, '') || '_' || creationDate, '')",
+    "mfa_authenticated": "coalesce(lower(mfaAuthenticated) = 'true', false)",
+    "session_issuer": "userIdentity.sessionContext.sessionIssuer",
+}
 
 
 def log_entries(files: DataFrame) -> DataFrame:
@@ -37,34 +58,13 @@ def log_entries(files: DataFrame) -> DataFrame:
         "coalesce(position + 1, 0) AS record_no",
         "record.*",
         "record.userIdentity.sessionContext.attributes.*",
-        "try_cast(record.requestParameters AS map<string, variant>) AS request",
-    )
-    return parts.select(
-        *RECORD_ORDER,
-        zulu_time("eventTime").alias("event_time"),
-        zulu_time("creationDate").alias("creation_date"),
-        _namings().alias("namings"),
-        *map(
-            F.expr,
-            [
-                "coalesce(eventID, '') AS event_id",
-                "coalesce(eventSource, '') AS event_source",
-                "coalesce(eventName, '') AS event_name",
-                "coalesce(sourceIPAddress, '') AS source_ip",
-                "coalesce(userAgent, '') AS user_agent",
-                "coalesce(nullif(to_json(requestParameters), 'null'), '{}') AS request_params",
-                "coalesce(nullif(to_json(responseElements), 'null'), '{}') AS response_params",
-                "coalesce(userIdentity.accountId, '') AS account_id",
-                "coalesce(userIdentity.arn, '') AS identity_id",
-                "coalesce(userIdentity.type, '') AS identity_type",
-                "coalesce(userIdentity.principalId, '') AS principal_id",
-                "coalesce(userIdentity.userName, '') AS user_name",
-                "if(creationDate != '', coalesce(userIdentity.arn, '') || '_' || creationDate, '') AS session_id",
-                "coalesce(lower(mfaAuthenticated) = 'true', false) AS mfa_authenticated",
-                "nullif(to_json(userIdentity.sessionContext.sessionIssuer), 'null') AS session_issuer",
-            ],
-        ),
     )
+    columns = {
+        **{name: F.expr(sql) for name, sql in _PLAIN_COLUMNS.items()},
+        "event_time": zulu_time("eventTime"),
+        "creation_date": zulu_time("creationDate"),
+    }
+    return parts.withColumns(columns).select(*RECORD_ORDER, *columns)
 
 
 def log_records(files: DataFrame) -> DataFrame:
@@ -72,21 +72,16 @@ def log_records(files: DataFrame) -> DataFrame:
     return log_entries(files).where("record_no > 0")
 
 
-def _namings() -> Column:
-    """The resources that a record names: the instances of its response, then the subject of its request."""
-    instances = F.expr(
-        f"""transform(try_variant_get(responseElements, '$.instancesSet.items', '{_INSTANCES}'), item -> struct(
-            item.instanceId AS resource_name, 'EC2Instance' AS named_type,
-            coalesce(item.previousState.name, '') AS pre_state, coalesce(item.currentState.name, '') AS post_state))"""
-    )
-    requested = F.struct(
-        request_name().alias("resource_name"),
-        request_type().alias("named_type"),
-        F.lit("").alias("pre_state"),
-        F.lit("").alias("post_state"),
-    )
-    candidates = F.concat(F.coalesce(instances, F.array()), F.array(requested))
-    return F.filter(candidates, lambda naming: (naming["resource_name"] != "") & naming["named_type"].isNotNull())
+def with_namings(records: DataFrame) -> DataFrame:
+    """Add the list `namings` of a record's resources: the instances of its response, then its request's subject."""
+    instances = """transform(response.instancesSet.items, item -> struct(
+        item.instanceId AS resource_name, 'EC2Instance' AS named_type,
+        coalesce(item.previousState.name, '') AS pre_state, coalesce(item.currentState.name, '') AS post_state))"""
+    subject = f"struct({REQUEST_NAME} AS resource_name, {REQUEST_TYPE} AS named_type, '' AS pre_state, '' AS post_state)"
+    named = f"filter(coalesce({instances}, array()) || array({subject}), n -> n.resource_name != '' AND n.named_type != '')"
+    parsed = with_document(records, "response_params", _RESPONSE, "response")
+    parsed = parsed.withColumn("request", evaluated_once("from_json(request_params, 'map<string, string>')"))
+    return parsed.withColumn("namings", F.expr(named)).drop("request", "response")
 
 
 def first_sightings(records: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -104,7 +99,7 @@ def identities(records: DataFrame) -> DataFrame:
 
 
 def namings(records: DataFrame) -> DataFrame:
-    """One row per resource named by a record, repeats included."""
+    """One row per resource named by the rows of `with_namings`, repeats included."""
     listed = explode_numbered(records.select(*RECORD_ORDER, "event_id", "namings"), "namings", "naming", "naming_no")
     return listed.select(*NAMING_ORDER, "event_id", "naming.*")
 

@@ -1,7 +1,7 @@
-"""Telling from the keys of a request's parameters what kind of resource it concerns."""
+"""Telling from a request's parameters what resource it concerns.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The rules are SQL over `request_params`, the parameters as JSON, and `request`, their top level as a map.
+"""
 
 
 def _has(*keys: str) -> str:
@@ -11,8 +11,8 @@ def _has(*keys: str) -> str:
 _BUCKET_SETTINGS = _has(
     "CreateBucketConfiguration", "bucketPolicy", "logging", "replication", "website", "acl", "tagging", "versioning"
 )
-_POLICY_IS_A_LIST = "try_cast(request['policy'] AS array<variant>) IS NOT NULL"
-_IMAGE_IS_AN_AMI = "startswith(try_cast(request['imageId'] AS string), 'ami-')"
+_POLICY_IS_A_LIST = "try_variant_get(try_parse_json(request_params), '$.policy', 'array<variant>') IS NOT NULL"
+_IMAGE_IS_AN_AMI = "startswith(request['imageId'], 'ami-')"
 
 # Resource types and the request parameters that mark them, in order of precedence.
 REQUEST_TYPES = {
@@ -46,12 +46,5 @@ REQUEST_TYPES = {
 # Request parameters that name the resource, in order of precedence.
 NAME_KEYS = ("name", "bucketName", "instanceId")
 
-
-def request_type() -> Column:
-    """The first type that fits the column `request`, a map of variants, or null."""
-    return F.expr("CASE " + " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in REQUEST_TYPES.items()) + " END")
-
-
-def request_name() -> Column:
-    """The name that the column `request` gives its resource, or null."""
-    return F.coalesce(*[F.expr(f"nullif(try_cast(request['{key}'] AS string), '')") for key in NAME_KEYS])
+REQUEST_TYPE = "CASE " + " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in REQUEST_TYPES.items()) + " END"
+REQUEST_NAME = "coalesce(" + ", ".join(f"nullif(request['{key}'], '')" for key in NAME_KEYS) + ")"

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.domains.finance.messages import RECORD_TYPES, classify, typed_fields
+from hopweave.domains.finance.messages import RECORD_TYPES, read_records
 from hopweave.functions.columns import lookup
 from hopweave.graph.model import PropertyGraph
 from hopweave.operators.dedup import latest_per_key, union_all
@@ -23,18 +23,7 @@ def banking_graph(feed: DataFrame, edge_labels: Sequence[str], attributes: Seque
     """
     edge_types = [RECORD_TYPES[label] for label in edge_labels]
     vertex_labels = list(dict.fromkeys(end[0] for kind in edge_types for end in (kind.source, kind.target)))
-
-    def end_of(fields: dict[str, str]) -> Column:
-        return F.try_element_at("document", lookup(fields, "destination")).try_cast("bigint")
-
-    records = classify(feed).where(F.col("destination").isin(*vertex_labels, *edge_labels)).select(
-        "feed_offset",
-        F.expr("destination AS label"),
-        F.expr("record_key AS id"),
-        end_of({kind.label: kind.source[1] for kind in edge_types}).alias("src"),
-        end_of({kind.label: kind.target[1] for kind in edge_types}).alias("dst"),
-        *typed_fields(attributes).values(),
-    )
+    records = read_records(feed, [*vertex_labels, *edge_labels], attributes)
     current = stage(_current(records), partition_by=["label"])
 
     def rows(label: str, *columns: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Routing the mixed feed into one table per label."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopweave.domains.finance.messages import RECORD_TYPES, classify, typed_fields, with_destination
+from hopweave.domains.finance.messages import MESSAGE_FIELDS, RECORD_TYPES, classify, typed_field, with_destination
 from hopweave.functions.columns import evaluated_once
 from hopweave.operators.dedup import union_all
-from hopweave.plans.staging import stage
 from hopweave.sinks.store import TableStore
 from hopweave.streaming.avro import avro_fields
-from hopweave.streaming.ingest import Changes, follow
+from hopweave.streaming.ingest import Commit, follow
 
 DEAD_LETTERS = "dead_letters"
 _SNAPSHOT_LOADED = "snapshot_loaded"
@@ -23,7 +23,7 @@ def follow_feed(feed: DataFrame, store: TableStore, interval: str | None = None)
 
     Redeliveries and corrections are appended too; readers take the highest `feed_offset` of a key.
     """
-    return follow(_typed_messages(classify(feed)), store, "feed", _route, interval=interval)
+    return follow(classify(feed), store, "feed", _route, interval=interval)
 
 
 def follow_topics(
@@ -37,17 +37,15 @@ def follow_topics(
     decoded = topics.select(
         F.col("offset").alias("feed_offset"),
         F.hex("value").alias("payload"),
-        evaluated_once(avro_fields("value", schemas)).alias("document"),
+        evaluated_once(avro_fields("value", schemas, MESSAGE_FIELDS)).alias("document"),
     )
-    messages = _typed_messages(with_destination(decoded, unreadable="bad_avro"))
-    return follow(messages, store, "topics", _route, interval=interval)
+    return follow(with_destination(decoded, unreadable="bad_avro"), store, "topics", _route, interval=interval)
 
 
 def load_snapshot(feed: DataFrame, store: TableStore) -> None:
     """Load a batch of messages into the tables that `follow_feed` continues. Later calls do nothing."""
     if not store.mark(_SNAPSHOT_LOADED):
-        routed = _route(stage(_typed_messages(classify(feed)), partition_by=["destination"]))
-        store.commit(append=routed.append, marks={_SNAPSHOT_LOADED: True})
+        _route(classify(feed), partial(store.commit, marks={_SNAPSHOT_LOADED: True}))
 
 
 def deliveries(store: TableStore) -> DataFrame:
@@ -66,19 +64,27 @@ def deliveries(store: TableStore) -> DataFrame:
     return union_all([*tables, dead]).select("feed_offset", "destination", "record_key", *shown.values())
 
 
-def _typed_messages(messages: DataFrame) -> DataFrame:
-    """Every field of every label side by side, so that a message is parsed once and routing only selects."""
-    fields = typed_fields(name for kind in RECORD_TYPES.values() for name in kind.fields[1:])
-    dead_payload = F.when(~F.col("destination").isin(*RECORD_TYPES), F.col("payload")).alias("payload")
-    return messages.select("feed_offset", "destination", "record_key", dead_payload, *fields.values())
-
-
-def _route(messages: DataFrame) -> Changes:
+def _route(messages: DataFrame, commit: Commit) -> None:
+    """Parse classified messages once, then give each table its own rows and types."""
+    fields = dict.fromkeys(name for kind in RECORD_TYPES.values() for name in kind.fields[1:])
+    texts = messages.selectExpr(
+        "feed_offset",
+        "destination",
+        "record_key",
+        "if(record_key IS NULL, payload, NULL) AS payload",
+        *[f"document.{name}" for name in fields],
+    )
+    # Sorted, each cached block holds a single label, so a table's write skips the blocks of all others.
+    cached = texts.sortWithinPartitions("destination").persist()
+    typed = {name: typed_field(name, name).alias(name) for name in fields}
     tables = {
-        label: messages.where(f"destination = '{label}'").selectExpr(
-            "feed_offset", f"record_key AS {kind.key}", *kind.fields[1:]
+        label: cached.where(f"destination = '{label}'").select(
+            "feed_offset", F.expr(f"record_key AS {kind.key}"), *[typed[name] for name in kind.fields[1:]]
         )
         for label, kind in RECORD_TYPES.items()
     }
-    dead = messages.where(~F.col("destination").isin(*RECORD_TYPES))
-    return Changes(append={**tables, DEAD_LETTERS: dead.selectExpr("feed_offset", "destination AS reason", "payload")})
+    dead = cached.where("record_key IS NULL").selectExpr("feed_offset", "destination AS reason", "payload")
+    try:
+        commit(append={**tables, DEAD_LETTERS: dead})
+    finally:
+        cached.unpersist()

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopweave.domains.finance.messages import classify, typed_fields
+from hopweave.domains.finance.messages import read_records
 from hopweave.functions.times import during
 from hopweave.operators.dedup import latest_per_key
 from hopweave.sinks.store import TableStore
-from hopweave.streaming.ingest import Changes, follow
+from hopweave.streaming.ingest import follow
 
 _TABLE = "transfer_totals"
 _SIDES = ("out", "in")
 
 # A transfer concerns both its accounts. An account's own record only says that the account exists.
-_ACCOUNTS_CONCERNED = """inline(if(destination = 'Account',
-    array(struct(record_key AS account_id, 'opened' AS side)),
-    array(struct(fromId AS account_id, 'out' AS side), struct(toId AS account_id, 'in' AS side))))"""
+_ACCOUNTS_CONCERNED = """inline(if(label = 'Account',
+    array(struct(id AS account_id, 'opened' AS side)),
+    array(struct(src AS account_id, 'out' AS side), struct(dst AS account_id, 'in' AS side))))"""
 
 
 def follow_totals(
@@ -28,11 +28,8 @@ def follow_totals(
     period instead. Each batch appends only the accounts that it changed. Sums are exact decimals, so the order of
     arrival can't affect them.
     """
-    records = classify(feed).select(
-        "destination", "record_key", *typed_fields(["fromId", "toId", "amount", "createTime"]).values()
-    )
-    in_period = (F.col("destination") == "AccountTransferAccount") & during("createTime", start, end)
-    once = records.where(in_period | (F.col("destination") == "Account")).dropDuplicates(["destination", "record_key"])
+    records = read_records(feed, ["Account", "AccountTransferAccount"], ["amount", "createTime"])
+    once = records.where((F.col("label") == "Account") | during("createTime", start, end)).dropDuplicates(["label", "id"])
     sides = once.selectExpr(_ACCOUNTS_CONCERNED, "try_cast(amount AS decimal(28,2)) AS amount")
 
     measures = ["count(*) AS version", "bool_or(side = 'opened') AS opened"]
@@ -43,7 +40,7 @@ def follow_totals(
             f"max(if(side = '{side}', amount, NULL)) AS {side}_max",
         ]
     totals = sides.where("account_id IS NOT NULL").groupBy("account_id").agg(*map(F.expr, measures))
-    return follow(totals, store, _TABLE, lambda changed: Changes(append={_TABLE: changed}), "update", interval)
+    return follow(totals, store, _TABLE, lambda changed, commit: commit(append={_TABLE: changed}), "update", interval)
 
 
 def current_totals(store: TableStore) -> DataFrame:

@@ -1,13 +1,14 @@
 """The 18 record types of the feed, and reading them from JSON messages (`feed_offset`, `payload`)."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.columns import finite
 from hopweave.functions.nested import with_document
-from hopweave.functions.text import DECIMAL_NUMBER, text_boolean
+from hopweave.functions.text import text_boolean
 from hopweave.functions.times import iso_time
 
 
@@ -69,6 +70,7 @@ RECORD_TYPES = {
         RecordType("CompanyInvestCompany", ("ratio",), ("Company", "investorId"), _COMPANY),
     )
 }
+MESSAGE_FIELDS = list(dict.fromkeys(name for kind in RECORD_TYPES.values() for name in ("label", *kind.fields)))
 
 _FIELD_TYPES = {
     "createTime": "timestamp",
@@ -84,36 +86,60 @@ def field_type(name: str) -> str:
     return "bigint" if name.endswith("Id") else _FIELD_TYPES.get(name, "string")
 
 
+def typed_field(name: str, text: str) -> Column:
+    """Read the column `text` as the type of the named field; null if it doesn't read as that."""
+    match field_type(name):
+        case "timestamp":
+            return iso_time(text)
+        case "boolean":
+            return text_boolean(text)
+        case "double":
+            return finite(F.expr(f"try_cast({text} AS double)"))
+        case other:
+            return F.expr(f"try_cast({text} AS {other})")
+
+
 def classify(feed: DataFrame) -> DataFrame:
-    """Parse each JSON `payload` into the text map `document`, and add its `record_key` and `destination`."""
-    return with_destination(with_document(feed, "payload", "map<string, string>"), unreadable="bad_json")
+    """Parse each JSON `payload` into `document`, a struct of texts, and add its `record_key` and `destination`."""
+    return with_destination(_parsed(feed, MESSAGE_FIELDS), unreadable="bad_json")
 
 
 def with_destination(messages: DataFrame, unreadable: str) -> DataFrame:
     """Add the `record_key` of each `document`, and `destination`: its label, or why it is a dead letter."""
     labels = ", ".join(f"'{label}'" for label in RECORD_TYPES)
-    key = "try_cast(document[lower(document['label']) || 'Id'] AS bigint)"
     destination = f"""CASE
+        WHEN record_key IS NOT NULL THEN document.label
         WHEN document IS NULL THEN '{unreadable}'
-        WHEN document['label'] IS NULL OR document['label'] NOT IN ({labels}) THEN 'unknown_label'
-        WHEN {key} IS NULL THEN 'no_key'
-        ELSE document['label'] END"""
-    return messages.withColumns({"record_key": F.expr(key), "destination": F.expr(destination)})
-
-
-def typed_fields(names: Iterable[str]) -> dict[str, Column]:
-    """The named fields of a classified message. A value that doesn't read as the field's type is null."""
-
-    def typed(name: str) -> Column:
-        text = f"document['{name}']"
-        match field_type(name):
-            case "timestamp":
-                return iso_time(text)
-            case "boolean":
-                return text_boolean(F.expr(text))
-            case "double":
-                return F.expr(f"if({text} RLIKE r'{DECIMAL_NUMBER}', double({text}), NULL)")
-            case other:
-                return F.expr(f"try_cast({text} AS {other})")
-
-    return {name: typed(name).alias(name) for name in dict.fromkeys(names)}
+        WHEN document.label IN ({labels}) THEN 'no_key'
+        ELSE 'unknown_label' END"""
+    key = _id_by_label({label: kind.key for label, kind in RECORD_TYPES.items()})
+    return messages.withColumn("record_key", key).withColumn("destination", F.expr(destination))
+
+
+def read_records(feed: DataFrame, labels: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """The records of some labels in one layout: `feed_offset`, `label`, `id`, `src`, `dst` and the attributes.
+
+    Fields that aren't asked for are skipped while parsing. At least one label must be an edge label.
+    """
+    kinds = [RECORD_TYPES[label] for label in labels]
+    id_fields = {
+        "id": {kind.label: kind.key for kind in kinds},
+        "src": {kind.label: kind.source[1] for kind in kinds if kind.is_edge},
+        "dst": {kind.label: kind.target[1] for kind in kinds if kind.is_edge},
+    }
+    needed = ["label", *(name for fields in id_fields.values() for name in fields.values()), *attributes]
+    columns = {role: _id_by_label(fields) for role, fields in id_fields.items()}
+    columns |= {name: typed_field(name, f"document.{name}") for name in attributes}
+    messages = _parsed(feed, needed).where(F.col("document.label").isin(*labels))
+    return messages.withColumns(columns).select("feed_offset", "document.label", *columns).where("id IS NOT NULL")
+
+
+def _parsed(feed: DataFrame, fields: Iterable[str]) -> DataFrame:
+    schema = ", ".join(f"{name}: string" for name in dict.fromkeys(fields))
+    return with_document(feed, "payload", f"struct<{schema}>")
+
+
+def _id_by_label(fields: Mapping[str, str]) -> Column:
+    """The id in the field of `document` that `fields` names for its label."""
+    choices = " ".join(f"WHEN '{label}' THEN document.{field}" for label, field in fields.items())
+    return F.expr(f"try_cast(CASE document.label {choices} END AS bigint)")

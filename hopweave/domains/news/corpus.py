@@ -48,17 +48,15 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def current_extractions(fetches: DataFrame, *columns: str) -> DataFrame:
+def current_extractions(fetches: DataFrame, *columns: str, with_spans: bool = False) -> DataFrame:
     """One row per extraction of the current articles, in the graph's vocabulary, with the given article columns.
 
-    `label` is a relation label, CLAIM, or null for a bare mention. `span_start` is where the fact stands in the
-    body, and `conforms` says that nothing had to be dropped or replaced by a fallback.
+    `label` is a relation label, CLAIM, or null for a bare mention, and `conforms` says that nothing had to be
+    dropped or replaced by a fallback. `with_spans` adds `span_start`, where the fact stands in the body.
     """
     # Facts are located before the shuffle, so that bodies never go through it.
-    located = F.transform(
-        "extractions", lambda note: note.withField("span_start", offset_of(non_empty(note["fact"]), "body"))
-    )
-    lists = current_articles(fetches, *columns, located.alias("notes"))
+    located = F.transform("extractions", lambda note: note.withField("span_start", offset_of(note["fact"], "body")))
+    lists = current_articles(fetches, *columns, (located if with_spans else F.col("extractions")).alias("notes"))
     notes = explode_numbered(lists, "notes", "note", "extraction_no").select("url", *columns, "extraction_no", "note.*")
     keyed = notes.withColumns(
         {"entity_key": entity_key("entity"), "target_key": entity_key("target"), "fact": non_empty("fact")}

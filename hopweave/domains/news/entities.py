@@ -46,7 +46,7 @@ def write_mentions(fetches: DataFrame, store: TableStore) -> None:
 
 def facts(fetches: DataFrame) -> DataFrame:
     """Each distinct claim and relation of an article, with its span in the body and a stable `fact_id`."""
-    stated = current_extractions(fetches).where("label IS NOT NULL")
+    stated = current_extractions(fetches, with_spans=True).where("label IS NOT NULL")
     distinct = stated.groupBy(*_FACT_KEY, "span_start").agg(F.min_by("relation", "extraction_no").alias("raw_relation"))
     return distinct.withColumns({"span_end": F.expr("span_start + length(fact)"), "fact_id": stable_id(*_FACT_KEY)})
 
@@ -75,7 +75,8 @@ def quality_report(fetches: DataFrame) -> DataFrame:
     described = F.coalesce(non_blank("outlet"), non_blank("author"), non_blank("category")).isNotNull()
     annotated = F.exists("extractions.entity", lambda entity: trim(entity) != "")
     articles = current_articles(fetches, (described | annotated).alias("covered"))
-    notes = checkpoint(current_extractions(fetches).select("entity_key", "target_key", "label", "span_start", "conforms"))
+    notes = current_extractions(fetches, with_spans=True)
+    notes = checkpoint(notes.select("entity_key", "target_key", "label", "span_start", "conforms"))
     named = notes.where("entity_key IS NOT NULL").selectExpr("explode(array(entity_key, target_key)) AS key", "label")
     entities = named.where("key IS NOT NULL").groupBy("key").agg(F.count("label").alias("facts"))
 

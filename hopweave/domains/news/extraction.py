@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hopweave.domains.news.corpus import CLAIM, ENTITY_TYPES, RELATION_LABELS, entity_key, words
 from hopweave.functions.nested import with_document
-from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.plans.staging import checkpoint, stage
 from hopweave.sinks.validation import Validated

@@ -13,7 +13,7 @@ from hopweave.operators.merge import combined
 from hopweave.operators.ordered import running_max, with_running
 from hopweave.plans.staging import checkpoint
 from hopweave.sinks.store import TableStore
-from hopweave.streaming.ingest import Changes, follow
+from hopweave.streaming.ingest import Commit, follow
 
 
 def follow_fetches(fetches: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -36,7 +36,7 @@ def refresh_report(store: TableStore) -> DataFrame:
     return with_counts(store["article"].drop("last_fetch_id"), counts, "url")
 
 
-def _refresh(store: TableStore, batch: DataFrame) -> Changes:
+def _refresh(store: TableStore, batch: DataFrame, commit: Commit) -> None:
     stored = store.get("article")
     hashes = batch.select("url", "fetch_id", content_hash("body").alias("content_hash"))
     if stored is None:
@@ -60,7 +60,7 @@ def _refresh(store: TableStore, batch: DataFrame) -> Changes:
     progress = checkpoint(_fold(steps))
     changed = keep_known(batch.select("url", "fetch_id", "extractions"), "fetch_id", progress, "stored_fetch_id")
     rows = explode_numbered(changed, "extractions", "note", "extraction_no").select("*", "note.*").drop("note")
-    return Changes(replace={"article": _fold(combined(stored, progress))}, append={"extraction": rows})
+    commit(replace={"article": _fold(combined(stored, progress))}, append={"extraction": rows})
 
 
 def _fold(steps: DataFrame) -> DataFrame:

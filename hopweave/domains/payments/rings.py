@@ -1,7 +1,6 @@
 """Users who pay each other and hold the same card are probably one actor, and share that actor's guilt."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopweave.graph.components import connected_components, implicated, member_lists, with_component_sizes
 from hopweave.operators.joins import skew_join

@@ -8,18 +8,29 @@ from pyspark.sql.types import StructType
 
 from hopweave.functions.columns import ColumnOrName, evaluated_once
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "stumbled"}
 
-def with_document(frame: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add `document`: the JSON in column `text`, read as `schema` (a struct or map type).
 
-    The document is null unless the text is, as a whole, one JSON object. A value that doesn't fit its
-    declared type is null without affecting its neighbours. Spark's parsers stop at the end of the first
-    value, so the text is parsed inside an envelope whose last field is only reached if nothing trails it.
+def with_document(frame: DataFrame, text: str, schema: str, name: str = "document") -> DataFrame:
+    """Add the column `name`: the JSON in column `text`, read as `schema` (a struct or map type).
+
+    It is null unless the text is, as a whole, one JSON object. Spark's parsers stop after the first value, so the
+    text is parsed inside an envelope whose last field is only reached if nothing trails it.
+
+    A value that doesn't fit its declared type is null without affecting its neighbours. The streaming parser can't
+    promise that, so the few documents that it stumbles over are read again as a variant, which is slower.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')))
-    parsed = F.try_variant_get(envelope, "$", f"struct<values: array<{schema}>, whole: boolean>")
-    document = F.expr("if(_parsed.whole AND size(_parsed.values) = 1, get(_parsed.values, 0), NULL)")
-    return frame.withColumn("_parsed", evaluated_once(parsed)).withColumn("document", document).drop("_parsed")
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
+    fields = f"values: array<{schema}>, whole: boolean"
+    streamed = F.from_json(envelope, f"struct<{fields}, stumbled: string>", _STRICT_JSON)
+    careful = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")
+    parsed = F.when(F.expr("_streamed.stumbled IS NULL"), F.struct("_streamed.values", "_streamed.whole"))
+    return (
+        frame.withColumn("_streamed", evaluated_once(streamed))
+        .withColumn("_parsed", evaluated_once(parsed.otherwise(careful)))
+        .withColumn(name, F.expr("if(_parsed.whole AND size(_parsed.values) = 1, get(_parsed.values, 0), NULL)"))
+        .drop("_streamed", "_parsed")
+    )
 
 
 def explode_numbered(frame: DataFrame, items: str, item: str, position: str) -> DataFrame:

@@ -76,8 +76,10 @@ def after_marker(text: ColumnOrName, marker: str) -> Column:
 
 
 def offset_of(fragment: ColumnOrName, text: ColumnOrName) -> Column:
-    """Offset of the fragment's first occurrence, in code points from 0, or null if there is none."""
-    return F.nullif(F.position(fragment, text), F.lit(0)) - 1
+    """Offset of a non-empty fragment's first occurrence, in code points from 0, or null if there is none."""
+    # Filtering a list of one runs the search once, where a conditional would run it twice.
+    found = F.filter(F.array(F.position(non_empty(fragment), text)), lambda position: position > 0)
+    return F.get(found, 0) - 1
 
 
 def contains_ignoring_case(text: ColumnOrName, fragment: str) -> Column:

@@ -5,28 +5,25 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.columns import ColumnOrName, as_column
 
-_DATE = r"\d{4}-\d\d?-\d\d?"
-_CLOCK = r"[T ]\d\d?:\d\d(:\d\d(\.\d+)?)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
-
-
-def iso_time(text: ColumnOrName) -> Column:
-    """Read ISO text whose time of day, fraction and zone are optional. Impossible times are null."""
-    text = as_column(text)
-    missing_part = (
-        F.when(text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), "")
-        .when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), "Z")
-        .when(text.rlike(rf"^{_DATE}\z"), "T00:00:00Z")
+
+def iso_time(text: str) -> Column:
+    """Read a column of ISO text whose time of day, seconds, fraction and zone are optional; null if impossible."""
+    has_zone = f"endswith({text}, 'Z') OR contains({text}, '+') OR contains(substr({text}, 11), '-')"
+    zoned = f"{text} || if({has_zone}, '', 'Z')"
+    # A cast takes a zone only after seconds, and would take a bare time of day as today's.
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN substr({text}, 5, 1) != '-' THEN NULL
+            WHEN substr({text}, 17, 1) = ':' THEN {zoned}
+            WHEN contains({text}, ':') THEN regexp_replace({zoned}, '([T ][0-9]+:[0-9]+)(?=[Z+-])', '$1:00')
+            ELSE {text} || 'T00:00:00Z'
+        END AS timestamp)"""
     )
-    # Spark accepts a zone only after seconds.
-    with_seconds = F.regexp_replace(F.concat(text, missing_part), r"([T ]\d+:\d+)(?=[Z+-])", "$1:00")
-    return with_seconds.try_cast("timestamp")
 
 
-def zulu_time(text: ColumnOrName) -> Column:
-    """Read exactly yyyy-MM-ddTHH:mm:ssZ. Any other form and impossible times are null."""
-    text = as_column(text)
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"), text.try_cast("timestamp"))
+def zulu_time(text: str) -> Column:
+    """Read a column of exactly yyyy-MM-ddTHH:mm:ssZ. Any other form and impossible times are null."""
+    return F.expr(rf"try_cast(if({text} RLIKE r'^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z', {text}, NULL) AS timestamp)")
 
 
 def instant(text: str) -> Column:

@@ -102,11 +102,11 @@ def with_faults(lines: DataFrame, layouts: Mapping[tuple[str, str], CsvLayout])
     tables_by_check = defaultdict(list)
     for (folder, name), layout in layouts.items():
         tables_by_check[layout.fault_sql()].append(f"'{folder}/{name}'")
-    checks = [
-        f"WHEN folder || '/' || table_name IN ({', '.join(tables)}) THEN {check}"
-        for check, tables in tables_by_check.items()
-    ]
-    return with_fields(lines).withColumn("reason", evaluated_once(f"CASE {' '.join(checks)} ELSE 'undeclared_table' END"))
+    checks = " ".join(f"WHEN _table IN ({', '.join(tables)}) THEN {check}" for check, tables in tables_by_check.items())
+    # Inside a lambda the checks are interpreted. Compiled, they would form one method too large for the JIT.
+    checked = f"""inline(transform(array({_SPLIT_FIELDS}), fields ->
+        struct(fields AS fields, CASE {checks} ELSE 'undeclared_table' END AS reason)))"""
+    return lines.selectExpr("*", "folder || '/' || table_name AS _table").selectExpr("*", checked).drop("_table")
 
 
 class CsvExport:

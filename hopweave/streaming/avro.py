@@ -5,7 +5,7 @@ number of registered schemas, a whole Arrow batch and one field at a time.
 """
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -14,26 +14,33 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Executors get this module's code with the task, so they needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The fields of a record in wire order, each with its type or the branches of its union.
+_Layout = dict[str, str | list[str]]
+
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "string"}
 _FIXED_WIDTH = {"boolean": "?", "float": "<f4", "double": "<f8"}
 
 
-def avro_fields(value: str, schemas: Mapping[int, Mapping[str, Any]]) -> Column:
-    """The fields of each message as a map of texts; null if its schema id is unknown or its bytes don't fit."""
+def avro_fields(value: str, schemas: Mapping[int, Mapping[str, Any]], names: Sequence[str]) -> Column:
+    """The named fields of each message as a struct of texts, null where the writer's schema lacks them.
+
+    The whole struct is null if the schema id is unknown or the bytes don't fit the schema.
+    """
     layouts = {schema_id: _layout(schema) for schema_id, schema in schemas.items()}
 
-    @F.arrow_udf("map<string,string>")
+    @F.arrow_udf(StructType([StructField(name, StringType()) for name in names]))
     def decode(messages: pa.Array) -> pa.Array:
-        return _decode(messages, layouts)
+        return _decode(messages, layouts, names)
 
     return decode(value)
 
 
-def _layout(schema: Mapping[str, Any]) -> dict[str, str | list[str]]:
+def _layout(schema: Mapping[str, Any]) -> _Layout:
     for field in schema["fields"]:
         branches = field["type"] if isinstance(field["type"], list) else [field["type"]]
         if not all(isinstance(branch, str) and branch in _PRIMITIVES for branch in branches):
@@ -96,16 +103,18 @@ class _Cursor:
         return pa.array(numbers).cast(pa.string())
 
 
-def _decode(messages: pa.Array, layouts: Mapping[int, Mapping[str, str | list[str]]]) -> pa.Array:
+def _decode(messages: pa.Array, layouts: Mapping[int, _Layout], names: Sequence[str]) -> pa.Array:
     cursor, everyone = _Cursor(messages), np.arange(len(messages))
     framed, schema_ids = cursor.fixed(everyone, "u1") == 0, cursor.fixed(everyone, ">u4")
-    records, place = [pa.nulls(1, pa.map_(pa.string(), pa.string()))], np.zeros(len(messages), np.int64)
-    for schema_id, fields in layouts.items():
+    # Records are decoded schema by schema. `place` leads back to message order, and place 0 holds a null.
+    records = [pa.nulls(1, pa.struct([(name, pa.string()) for name in names]))]
+    place = np.zeros(len(messages), np.int64)
+    for schema_id, layout in layouts.items():
         rows = np.flatnonzero(framed & (schema_ids == schema_id))
-        by_field = pa.concat_arrays([cursor.texts(rows, kind) for kind in fields.values()])
-        row, field = np.divmod(np.arange(len(by_field)), len(fields))
-        place[rows] = sum(map(len, records)) + np.arange(len(rows))
-        bounds = np.arange(len(rows) + 1, dtype=np.int32) * len(fields)
-        records.append(pa.MapArray.from_arrays(bounds, pa.array(list(fields)).take(field), by_field.take(field * len(rows) + row)))
+        if len(rows):
+            fields = {name: cursor.texts(rows, kind) for name, kind in layout.items()}
+            absent = pa.nulls(len(rows), pa.string())
+            place[rows] = sum(map(len, records)) + np.arange(len(rows))
+            records.append(pa.StructArray.from_arrays([fields.get(name, absent) for name in names], names))
     place[cursor.broken | (cursor.at != cursor.end)] = 0
     return pa.concat_arrays(records).take(place)

@@ -1,50 +1,40 @@
 """Applying a stream to a table store exactly once."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.sinks.store import TableStore
 
-
-@dataclass(frozen=True)
-class Changes:
-    """What one batch does to the store."""
-
-    replace: Mapping[str, DataFrame] = field(default_factory=dict)
-    append: Mapping[str, DataFrame] = field(default_factory=dict)
+# `TableStore.commit`, with the marks of the current batch filled in.
+Commit = Callable[..., None]
 
 
 def follow(
     stream: DataFrame,
     store: TableStore,
     name: str,
-    changes_of: Callable[[DataFrame], Changes],
+    apply: Callable[[DataFrame, Commit], None],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start committing the changes of each batch, resuming where the stream called `name` last stopped.
+    """Start applying each batch to the store, resuming where the stream called `name` last stopped.
 
-    The batch number is committed with the tables, so a batch that Spark repeats after a crash is recognised and
-    has no second effect. With an `interval` such as '1 minute' the query keeps running; without one it stops
-    after reading all there is.
+    `apply` gets a batch and a function to call once with all its changes. That also commits the batch number, so a
+    batch that Spark repeats after a crash has no second effect. With an `interval` such as '1 minute' the query
+    keeps running; without one it stops after reading all there is.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.mark(name, -1):
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.mark(name, -1):
+            apply(batch, partial(store.commit, marks={name: batch_id}))
+        else:
             # Stateful operators only save their state for a batch that is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
-            changes = changes_of(batch)
-            store.commit(changes.replace, changes.append, marks={name: batch_id})
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
