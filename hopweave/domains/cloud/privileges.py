@@ -36,7 +36,7 @@ def excessive_roles(graph: PropertyGraph, allowed_permissions: int) -> DataFrame
     )
     counts = permissions.groupBy("role_id").agg(F.count("*").alias("permission_count"))
     excessive = skew_join(permissions, counts.where(F.col("permission_count") > allowed_permissions), "role_id")
-    machines = graph.edge_labels["ASSIGNED_ROLE"].rows().selectExpr("src AS vm_instance_id", "dst AS role_id")
+    machines = graph.edge_rows("ASSIGNED_ROLE").selectExpr("src AS vm_instance_id", "dst AS role_id")
     return tiled_join(checkpoint(machines), excessive, ["role_id"]).select(
         "vm_instance_id", "role_id", "role_name", "permission_count", "resource_id", "resource_name"
     )
@@ -54,7 +54,7 @@ def blast_radius(graph: PropertyGraph, holdings: DataFrame, sensitive: Sequence[
         skew_join(holdings, chains, F.expr("role_id = start")).selectExpr("holder AS src", "end AS via").distinct()
     )
     resources = graph.vertices("Resource").where(F.col("sensitivity").isin(*sensitive)).selectExpr("id AS dst", "name")
-    links = graph.edge_labels["ALLOWS_ACCESS_TO"].rows().selectExpr("src AS via", "dst").distinct()
+    links = graph.edge_rows("ALLOWS_ACCESS_TO").selectExpr("src AS via", "dst").distinct()
     allowed = checkpoint(skew_join(links, resources, "dst"))
 
     # A holder's first names are among the first names of its roles.

@@ -14,7 +14,7 @@ from hopweave.plans.staging import checkpoint
 
 def flows_by_account_type(graph: PropertyGraph, start: str, end: str) -> DataFrame:
     """The transfers sent from `start` until `end` by each type of account, wherever they went."""
-    transfers = graph.edge_labels["AccountTransferAccount"].rows().where(during("createTime", start, end))
+    transfers = graph.edge_rows("AccountTransferAccount").where(during("createTime", start, end))
     senders = (
         transfers.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
         .groupBy(F.expr("src AS id"))

@@ -33,7 +33,7 @@ def address_graph(transfers: DataFrame) -> PropertyGraph:
 
 def address_degrees(graph: PropertyGraph) -> DataFrame:
     """Each address with its numbers of outgoing and incoming transfers and of distinct counterparties."""
-    ends = graph.edge_labels["Transfer"].rows().selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, sent)")
+    ends = graph.edge_rows("Transfer").selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, sent)")
     pairs = ends.groupBy("id", "other").agg(F.expr("count_if(sent) AS sent"), F.expr("count_if(NOT sent) AS received"))
     degrees = pairs.groupBy("id").agg(
         F.sum("sent").alias("out_degree"),

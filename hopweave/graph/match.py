@@ -69,8 +69,8 @@ class Match:
     ) -> "Match":
         """Move over edges of the given labels to a vertex named `alias`.
 
-        `edge` names the edge and keeps its columns. `where` may test the new vertex and edge. An `optional` hop
-        keeps matches that have no such neighbour, with nulls for it. If `alias` is already bound, the hop must
+        `edge` names the edge and keeps its columns. `where` may test the new and all earlier elements. An `optional`
+        hop keeps matches that have no such neighbour, with nulls for it. If `alias` is already bound, the hop must
         arrive at that very vertex, which closes a cycle.
         """
         far_label, ways = self._ways(labels, direction)
@@ -78,25 +78,23 @@ class Match:
         step = edge or f"_step{len(self.rows.columns)}"
         leaves = F.expr(f"{self.at}.id = {step}.src")
         arrives = F.expr(f"{step}.dst = {alias}.id")
+        wanted = as_column(where)
         how = "left" if optional else "inner"
+        far = self.graph.vertices(far_label).alias(alias)
+        join_columns = self.graph.edge_labels[ways[0][0]].join_columns
 
         if alias in self.labels:
             if self.labels[alias] != far_label:
                 raise ValueError(f"{alias} is a {self.labels[alias]}, but {labels} leads to a {far_label}")
-            steps = self._steps(ways).alias(step)
-            return Match(self.graph, skew_join(self.rows, steps, leaves & arrives & as_column(where), how), bound, alias)
-
-        far = self.graph.vertices(far_label).alias(alias)
-        join_columns = self.graph.edge_labels[ways[0][0]].join_columns
-        if join_columns and len(ways) == 1 and not edge:
+            rows = skew_join(self.rows, self._steps(ways).alias(step), leaves & arrives & wanted, how)
+        elif join_columns and len(ways) == 1 and not edge:
             near_column, far_column = join_columns if ways[0][1] == "out" else reversed(join_columns)
-            on = F.expr(f"{self.at}.`{near_column}` = {alias}.`{far_column}`")
-            rows = skew_join(self.rows, far.where(where), on, how)
+            linked = F.expr(f"{self.at}.`{near_column}` = {alias}.`{far_column}`")
+            rows = skew_join(self.rows, far, linked & wanted, how)
         elif optional:
-            branch = skew_join(self._steps(ways).alias(step), far, arrives).where(where)
-            rows = skew_join(self.rows, branch, leaves, how)
+            rows = skew_join(self.rows, skew_join(self._steps(ways).alias(step), far, arrives), leaves & wanted, how)
         else:
-            rows = skew_join(skew_join(self.rows, self._steps(ways).alias(step), leaves), far, arrives).where(where)
+            rows = skew_join(skew_join(self.rows, self._steps(ways).alias(step), leaves), far, arrives & wanted)
         return Match(self.graph, rows, bound, alias)
 
     def back(self, alias: str) -> "Match":
@@ -156,7 +154,7 @@ class Match:
 
     def _steps(self, ways: list[tuple[str, Direction]]) -> DataFrame:
         return union_all(
-            directed(self.graph.edge_labels[label].rows(), way).withColumn("_label", F.lit(label))
+            directed(self.graph.edge_rows(label), way).withColumn("_label", F.lit(label))
             for label, way in ways
         )
 

@@ -97,6 +97,10 @@ class PropertyGraph:
         """`id` and attributes of a label's vertices."""
         return self.vertex_labels[label].rows()
 
+    def edge_rows(self, label: str) -> DataFrame:
+        """Like `edges`, but without checking the ends, which is cheaper when a later join checks them anyway."""
+        return self.edge_labels[label].rows()
+
     def edges(self, label: str) -> DataFrame:
         """`src`, `dst` and attributes of a label's edges whose ends both exist."""
         edge = self.edge_labels[label]

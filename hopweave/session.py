@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A generated method of more than 8,000 bytes is never JIT-compiled; Spark then does better to split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs generate the same classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, generated classes are compiled and cached once.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the feed, so it is kept off the heap.
