@@ -134,7 +134,7 @@ def count_rows(spark: SparkSession, output: str) -> None:
 
 def drop_tables(spark: SparkSession, output: str) -> None:
     """Withdraw all tables that a job wrote. Their files stay."""
-    TableStore(spark, output).drop()
+    TableStore(spark, output).clear()
 
 
 COMMANDS = (
@@ -180,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
                 subparser.add_argument(option, action="store_true")
             else:
                 kind = int if parameter.annotation is int else str
-                subparser.add_argument(option, type=kind, required=parameter.default is parameter.empty, default=parameter.default)
+                subparser.add_argument(
+                    option, type=kind, required=parameter.default is parameter.empty, default=parameter.default
+                )
     return parser
 
 

@@ -114,6 +114,10 @@ def threat_matches(records: DataFrame, listed_addresses: DataFrame) -> DataFrame
     activity = (
         events.where("source_ip != ''")
         .groupBy("account_id", "source_ip")
-        .agg(F.count("*").alias("events"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
     )
     return skew_join(activity, listed_addresses, F.expr("source_ip = indicator")).drop("indicator")

@@ -77,8 +77,10 @@ def with_namings(records: DataFrame) -> DataFrame:
     instances = """transform(response.instancesSet.items, item -> struct(
         item.instanceId AS resource_name, 'EC2Instance' AS named_type,
         coalesce(item.previousState.name, '') AS pre_state, coalesce(item.currentState.name, '') AS post_state))"""
-    subject = f"struct({REQUEST_NAME} AS resource_name, {REQUEST_TYPE} AS named_type, '' AS pre_state, '' AS post_state)"
-    named = f"filter(coalesce({instances}, array()) || array({subject}), n -> n.resource_name != '' AND n.named_type != '')"
+    subject = f"""struct(
+        {REQUEST_NAME} AS resource_name, {REQUEST_TYPE} AS named_type, '' AS pre_state, '' AS post_state)"""
+    candidates = f"coalesce({instances}, array()) || array({subject})"
+    named = f"filter({candidates}, naming -> naming.resource_name != '' AND naming.named_type IS NOT NULL)"
     parsed = with_document(records, "response_params", _RESPONSE, "response")
     parsed = parsed.withColumn("request", evaluated_once("from_json(request_params, 'map<string, string>')"))
     return parsed.withColumn("namings", F.expr(named)).drop("request", "response")

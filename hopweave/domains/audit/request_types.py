@@ -8,6 +8,7 @@ def _has(*keys: str) -> str:
     return "(" + " OR ".join(f"map_contains_key(request, '{key}')" for key in keys) + ")"
 
 
+_TRAIL_SETTINGS = _has("s3BucketName", "enableLogFileValidation")
 _BUCKET_SETTINGS = _has(
     "CreateBucketConfiguration", "bucketPolicy", "logging", "replication", "website", "acl", "tagging", "versioning"
 )
@@ -16,7 +17,7 @@ _IMAGE_IS_AN_AMI = "startswith(request['imageId'], 'ami-')"
 
 # Resource types and the request parameters that mark them, in order of precedence.
 REQUEST_TYPES = {
-    "CloudTrailTrail": f"{_has('trailNameList')} OR {_has('name')} AND {_has('s3BucketName', 'enableLogFileValidation')}",
+    "CloudTrailTrail": f"{_has('trailNameList')} OR {_has('name')} AND {_TRAIL_SETTINGS}",
     "S3Bucket": f"{_has('bucketName')} AND ({_BUCKET_SETTINGS} OR {_POLICY_IS_A_LIST})",
     "EC2Instance": _has("instancesSet"),
     "AMI": f"{_has('imagesSet')} OR {_IMAGE_IS_AN_AMI}",

@@ -20,7 +20,9 @@ _CODE = ["icd_code", "icd_version"]
 # Per ranking of complex patients: who qualifies, and what they are ranked by.
 COMPLEXITY_RANKINGS = {
     "complex_care": ("condition_count >= 5 AND procedure_count >= 5", "condition_count + procedure_count"),
-    "multi_dimensional": ("condition_count >= 3 AND drug_count >= 10 AND measurement_count >= 100", "measurement_count"),
+    "multi_dimensional": (
+        "condition_count >= 3 AND drug_count >= 10 AND measurement_count >= 100", "measurement_count"
+    ),
 }
 
 
@@ -81,8 +83,10 @@ def correct_patient(store: TableStore, patient_id: str, values: Mapping[str, Col
 
 def recurring_conditions(patients: DataFrame, least_occurrences: int, k: int) -> DataFrame:
     """The `k` strongest cases of a patient being diagnosed with the same condition again and again."""
-    counts = diagnoses(patients).dropna(subset=_CODE).groupBy("patient_id", *_CODE).agg(F.count("*").alias("occurrences"))
-    return top_k(counts.where(F.col("occurrences") >= least_occurrences), k, [F.desc("occurrences"), "patient_id", *_CODE])
+    coded = diagnoses(patients).dropna(subset=_CODE)
+    counts = coded.groupBy("patient_id", *_CODE).agg(F.count("*").alias("occurrences"))
+    recurring = counts.where(F.col("occurrences") >= least_occurrences)
+    return top_k(recurring, k, [F.desc("occurrences"), "patient_id", *_CODE])
 
 
 def complex_patients(patients: DataFrame, k: int) -> DataFrame:

@@ -34,7 +34,9 @@ def rated_blood_tests(patients: DataFrame, ranges: DataFrame) -> DataFrame:
         for end in ("min", "max")
     ]
     tests = skew_join(blood_tests(patients, "sex"), ranges, "loinc_name")
-    return tests.selectExpr("patient_id", "test_no", "loinc_name", "reading", *bounds).withColumn("verdict", F.expr(_VERDICT))
+    return tests.selectExpr("patient_id", "test_no", "loinc_name", "reading", *bounds).withColumn(
+        "verdict", F.expr(_VERDICT)
+    )
 
 
 def metastasis_chains(patients: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def journey_graph(patients: DataFrame, ranges: DataFrame) -> PropertyGraph:
     return (
         PropertyGraph()
         .add_vertices("Patient", patients.select("patient_id", "sex"), "patient_id")
-        .add_vertices("Tumor", patients.where("pathology IS NOT NULL").select("patient_id", "pathology.*"), "patient_id")
+        .add_vertices(
+            "Tumor", patients.where("pathology IS NOT NULL").select("patient_id", "pathology.*"), "patient_id"
+        )
         .add_vertices("BloodTest", blood_tests(patients), "test_id")
         .add_vertices("Metastasis", metastases, "event_id")
         .add_vertices("ReferenceRange", ranges, "loinc_name")

@@ -34,8 +34,10 @@ class _Event(NamedTuple):
     def as_struct(self) -> str:
         own_id = f"patient_id || '_{self.series}_{self.order}'" if self.series else "patient_id"
         previous_id = f"patient_id || '_{self.series}_{self.order - 1}'" if self.order > 1 else "NULL"
-        return f"""struct({self.happened} AS happened, {self.order} AS event_order, {own_id} AS event_id,
-            string({self.locations}) AS locations, double({self.days}) AS days, string({previous_id}) AS prev_event_id)"""
+        return f"""struct(
+            {self.happened} AS happened, {self.order} AS event_order, {own_id} AS event_id,
+            string({self.locations}) AS locations, double({self.days}) AS days,
+            string({previous_id}) AS prev_event_id)"""
 
 
 def _possible_events() -> Iterator[_Event]:

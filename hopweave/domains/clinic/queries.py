@@ -72,7 +72,8 @@ def hospital_complex_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What else patients with aphasia were diagnosed with."""
-    found = hospital.comorbidities(_patients(spark, data_dir), _dictionary(spark, data_dir, "d_icd_diagnoses"), "Aphasia")
+    codes = _dictionary(spark, data_dir, "d_icd_diagnoses")
+    found = hospital.comorbidities(_patients(spark, data_dir), codes, title="Aphasia")
     return found.withColumnRenamed("index_entries", "aphasia_entries")
 
 

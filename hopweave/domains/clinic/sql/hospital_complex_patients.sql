@@ -13,7 +13,8 @@ WITH counts AS (
     SELECT 'multi_dimensional', measurement_count, * FROM counts
     WHERE condition_count >= 3 AND drug_count >= 10 AND measurement_count >= 100
 )
-SELECT ranking, patient_id, (row_number() OVER (PARTITION BY ranking ORDER BY measure DESC, patient_id))::INTEGER AS place,
+SELECT ranking, patient_id,
+       (row_number() OVER (PARTITION BY ranking ORDER BY measure DESC, patient_id))::INTEGER AS place,
        condition_count, procedure_count, drug_count, measurement_count
 FROM entrants
 QUALIFY place <= 20

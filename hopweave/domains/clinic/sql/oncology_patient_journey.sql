@@ -6,7 +6,8 @@ WITH RECURSIVE links (a, b) AS (
     FROM oncology_blood_ranges
     UNION ALL SELECT format('Patient[{}]', patient_id), format('Metastasis[{}_met_1]', patient_id)
     FROM patient_metastases WHERE n = 1
-    UNION ALL SELECT format('Metastasis[{}_met_{}]', patient_id, m.n), format('Metastasis[{}_met_{}]', patient_id, later.n)
+    UNION ALL SELECT format('Metastasis[{}_met_{}]', patient_id, m.n),
+                     format('Metastasis[{}_met_{}]', patient_id, later.n)
     FROM patient_metastases m JOIN patient_metastases later USING (patient_id) WHERE later.n = m.n + 1
 ), steps AS (
     SELECT unnest([a, b]) AS src, unnest([b, a]) AS dst, a || b AS id FROM links

@@ -12,5 +12,6 @@ WITH found (patient_id, kind, n, series, locations, days) AS (
     WHERE adjuvant_radiotherapy = 'yes' OR adjuvant_systemic_therapy = 'yes' OR adjuvant_radiochemotherapy = 'yes'
 )
 SELECT patient_id, kind, n AS event_order, concat(patient_id, series || n) AS event_id, locations,
-       TRY_CAST(round(days) AS INTEGER) AS days, CASE WHEN n > 1 THEN patient_id || series || (n - 1) END AS prev_event_id
+       TRY_CAST(round(days) AS INTEGER) AS days,
+       CASE WHEN n > 1 THEN patient_id || series || (n - 1) END AS prev_event_id
 FROM found

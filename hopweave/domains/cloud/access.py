@@ -35,7 +35,8 @@ def busiest_users(graph: PropertyGraph, first: str, last: str, k: int) -> DataFr
     """The `k` users with the most accesses from `first` to `last`, both included."""
     in_period = F.col("edge.access_time").between(instant(first), instant(last))
     users = Match.start(graph, "User", "u").degree("ACCESS_RECORD", "out", "access_count", where=in_period)
-    ranked = top_k(users.select("u.id AS user_id", "u.username", "access_count"), k, [F.desc("access_count"), "user_id"])
+    counts = users.select("u.id AS user_id", "u.username", "access_count")
+    ranked = top_k(counts, k, [F.desc("access_count"), "user_id"])
     return ranked.select("user_id", "place", "username", "access_count")
 
 

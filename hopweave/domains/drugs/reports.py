@@ -24,7 +24,10 @@ def market_status(table: Tables, agency: str) -> DataFrame:
     """Every drug, with whether the agency `approved` it and whether it is `marketed` in some formulation."""
     approvals = table("approval").where(F.col("agency") == agency).groupBy("struct_id").count()
     return table("structures").join(approvals, "struct_id", "left").selectExpr(
-        "struct_id", "name AS drug_name", "count IS NOT NULL AS approved", "coalesce(formulations > 0, false) AS marketed"
+        "struct_id",
+        "name AS drug_name",
+        "count IS NOT NULL AS approved",
+        "coalesce(formulations > 0, false) AS marketed",
     )
 
 

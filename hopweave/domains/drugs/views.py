@@ -53,7 +53,10 @@ def write_bridges(table: Tables, store: TableStore) -> None:
     store.commit(
         {
             "drug_to_atc": classified.selectExpr(
-                "concat_ws('/', id, route_id) AS edge_id", "struct_id AS from_id", "atc_code AS to_id", "route AS detail"
+                "concat_ws('/', id, route_id) AS edge_id",
+                "struct_id AS from_id",
+                "atc_code AS to_id",
+                "route AS detail",
             ),
             "interaction": interactions.selectExpr(
                 "concat_ws('/', id, from_id, to_id) AS edge_id", "from_id", "to_id", "risk AS detail"

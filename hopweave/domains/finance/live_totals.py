@@ -29,7 +29,8 @@ def follow_totals(
     arrival can't affect them.
     """
     records = read_records(feed, ["Account", "AccountTransferAccount"], ["amount", "createTime"])
-    once = records.where((F.col("label") == "Account") | during("createTime", start, end)).dropDuplicates(["label", "id"])
+    relevant = records.where((F.col("label") == "Account") | during("createTime", start, end))
+    once = relevant.dropDuplicates(["label", "id"])
     sides = once.selectExpr(_ACCOUNTS_CONCERNED, "try_cast(amount AS decimal(28,2)) AS amount")
 
     measures = ["count(*) AS version", "bool_or(side = 'opened') AS opened"]

@@ -55,7 +55,9 @@ RECORD_TYPES = {
         RecordType("Account", ("isBlocked", "accountType", "nickname", "freqLoginType", "accountLevel")),
         RecordType("Loan", ("loanAmount", "balance", "loanUsage", "interestRate")),
         RecordType("Medium", ("mediumType", "isBlocked", "riskLevel")),
-        RecordType("AccountTransferAccount", ("amount", "orderNum", "comment", "payType", "goodsType"), *_BETWEEN_ACCOUNTS),
+        RecordType(
+            "AccountTransferAccount", ("amount", "orderNum", "comment", "payType", "goodsType"), *_BETWEEN_ACCOUNTS
+        ),
         RecordType("AccountWithdrawAccount", ("amount",), *_BETWEEN_ACCOUNTS),
         RecordType("AccountRepayLoan", ("amount",), _ACCOUNT, _LOAN),
         RecordType("LoanDepositAccount", ("amount",), _LOAN, _ACCOUNT),

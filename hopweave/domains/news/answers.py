@@ -62,7 +62,11 @@ def _choices(asked: DataFrame, bridges: DataFrame, fetches: DataFrame) -> DataFr
     rarity = F.round(1000 * F.log1p(overall(facts, "count(*)") / F.col("uses"))).cast("bigint")
     weights = usage.groupBy("word").agg(F.sum("uses").alias("uses")).select("word", rarity.alias("weight"))
 
-    wanted = asked.select(*OUTLETS, "word").distinct().withColumn("outlet", F.explode(F.array_distinct(F.array(*OUTLETS))))
+    wanted = asked.select(*OUTLETS, "word").distinct().withColumn(
+        "outlet", F.explode(F.array_distinct(F.array(*OUTLETS)))
+    )
     candidates = skew_join(skew_join(wanted, usage, ["outlet", "word"]), bridges, [*OUTLETS, "entity_key"], "left_semi")
-    totals = candidates.groupBy(*OUTLETS, "word", "entity_key").agg(F.sum("uses").alias("uses"), F.min("source").alias("source"))
+    totals = candidates.groupBy(*OUTLETS, "word", "entity_key").agg(
+        F.sum("uses").alias("uses"), F.min("source").alias("source")
+    )
     return skew_join(first_per_key(totals, [*OUTLETS, "word"], [-F.col("uses"), "entity_key"]), weights, "word")

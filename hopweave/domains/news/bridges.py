@@ -53,7 +53,9 @@ def bridges_between(pairs: DataFrame, fetches: DataFrame) -> DataFrame:
         return covered.withColumnsRenamed({name: name + suffix for name in ("outlet", "articles", "latest_url")})
 
     candidates = skew_join(pairs.select(*OUTLETS).distinct(), side("_a"), "outlet_a")
-    return skew_join(candidates, side("_b"), ["outlet_b", "entity_key"]).withColumn("paths", F.expr("articles_a * articles_b"))
+    return skew_join(candidates, side("_b"), ["outlet_b", "entity_key"]).withColumn(
+        "paths", F.expr("articles_a * articles_b")
+    )
 
 
 def question_evidence(questions: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -27,5 +27,7 @@ def chunk_articles(articles: DataFrame, max_chars: int = CHUNK_CHARS) -> DataFra
         scanned -> transform(scanned.firsts, (first, position) ->
             slice(texts, first, coalesce(get(scanned.firsts, position + 1), size(texts) + 1) - first)))"""
     chunks = explode_numbered(split.select("url", F.expr(packed).alias("chunks")), "chunks", "chunk", "chunk_no")
-    texts = chunks.selectExpr("url", "chunk_no", "size(chunk) AS paragraphs", f"array_join(chunk, '{_SEPARATOR}') AS chunk_text")
+    texts = chunks.selectExpr(
+        "url", "chunk_no", "size(chunk) AS paragraphs", f"array_join(chunk, '{_SEPARATOR}') AS chunk_text"
+    )
     return texts.selectExpr("url", "chunk_no", "paragraphs", "length(chunk_text) AS chars", "chunk_text")

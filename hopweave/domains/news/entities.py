@@ -34,7 +34,9 @@ def write_mentions(fetches: DataFrame, store: TableStore) -> None:
             nullif(target_key, entity_key), target, NULL, 2 * extraction_no + 1
         ) AS (entity_key, entity_name, entity_type, place)""",
     )
-    sightings = both_ends.where("entity_key IS NOT NULL").withColumns({"entity_name": trim("entity_name"), "mentions": F.lit(1)})
+    sightings = both_ends.where("entity_key IS NOT NULL").withColumns(
+        {"entity_name": trim("entity_name"), "mentions": F.lit(1)}
+    )
     mentions = checkpoint(_consolidate(sightings, ["url", "entity_key"]))
     store.commit(
         {
@@ -85,7 +87,9 @@ def quality_report(fetches: DataFrame) -> DataFrame:
             articles.selectExpr("count(*) AS articles", "count_if(covered) AS covered"),
             entities.selectExpr("count(*) AS entities", "count_if(facts = 0) AS orphans"),
             notes.groupBy("label").agg(
-                F.count("*").alias("notes"), F.count("span_start").alias("located"), F.expr("count_if(NOT conforms) AS faulty")
+                F.count("*").alias("notes"),
+                F.count("span_start").alias("located"),
+                F.expr("count_if(NOT conforms) AS faulty"),
             ),
         ]
     )

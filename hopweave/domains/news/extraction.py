@@ -65,7 +65,9 @@ def extract_with_statistics(chunks: DataFrame, annotations: DataFrame) -> DataFr
     single name is a claim about it. Types and relation labels are learned from the annotations, which are rows of
     `current_extractions`.
     """
-    annotations = checkpoint(annotations.where("entity_key IS NOT NULL").select("entity_key", "entity_type", "label", "fact"))
+    annotations = checkpoint(
+        annotations.where("entity_key IS NOT NULL").select("entity_key", "entity_type", "label", "fact")
+    )
     named = checkpoint(_with_names(_sentences(chunks)).where("size(names) > 0"))
     labelled = skew_join(named, _relation_labels(named, annotations), "fact", "left")
     # The last name of several has no onward relation, but is still a mention with a type.
@@ -80,7 +82,13 @@ def extract_with_statistics(chunks: DataFrame, annotations: DataFrame) -> DataFr
     )
     types = _commonest(annotations, "entity_key", "entity_type")
     return skew_join(found, types, entity_key("entity") == F.col("entity_key"), "left").selectExpr(
-        "url", "chunk_no", "entity", f"coalesce(entity_type, '{ENTITY_TYPES[-1]}') AS entity_type", "relation", "target", "fact"
+        "url",
+        "chunk_no",
+        "entity",
+        f"coalesce(entity_type, '{ENTITY_TYPES[-1]}') AS entity_type",
+        "relation",
+        "target",
+        "fact",
     )
 
 
@@ -107,7 +115,9 @@ def _relation_labels(named: DataFrame, annotations: DataFrame) -> DataFrame:
     """For each sentence with several names, the `label` of its best-attested cue word."""
 
     def with_word(sentences: DataFrame) -> DataFrame:
-        return sentences.distinct().withColumn("word", F.explode(F.array_distinct(words("fact")))).where("word = lower(word)")
+        return sentences.distinct().withColumn("word", F.explode(F.array_distinct(words("fact")))).where(
+            "word = lower(word)"
+        )
 
     examples = with_word(annotations.where(F.col("label") != CLAIM).select("fact", "label"))
     cues = _commonest(examples, "word", "label").where(f"votes >= {CUE_FACTS} AND votes >= {CUE_AGREEMENT} * cases")
@@ -117,5 +127,7 @@ def _relation_labels(named: DataFrame, annotations: DataFrame) -> DataFrame:
 
 def _commonest(rows: DataFrame, key: str, value: str) -> DataFrame:
     return rows.groupBy(key, value).count().groupBy(key).agg(
-        F.expr(f"min(struct(-count, {value})).{value} AS {value}"), F.max("count").alias("votes"), F.sum("count").alias("cases")
+        F.expr(f"min(struct(-count, {value})).{value} AS {value}"),
+        F.max("count").alias("votes"),
+        F.sum("count").alias("cases"),
     )

@@ -49,7 +49,9 @@ def build_metadata_graph(fetches: DataFrame, store: TableStore, expected_checksu
         named = articles.withColumn("name", non_blank(column)).where("name IS NOT NULL")
         first_named = named.groupBy("name").agg(_doc_id(F.min("number")))
         vertices[label] = first_named.withColumn("element_id", element_id(label, "name"))
-        edges[edge_label] = named.select(own_id.alias("source_id"), element_id(label, "name").alias("target_id"), "doc_id")
+        edges[edge_label] = named.select(
+            own_id.alias("source_id"), element_id(label, "name").alias("target_id"), "doc_id"
+        )
     store.commit({**vertices, **edges})
 
     exports = {
@@ -57,7 +59,9 @@ def build_metadata_graph(fetches: DataFrame, store: TableStore, expected_checksu
         for name, labels in (("vertices", vertices), ("edges", edges))
     }
     counts = [F.expr(f"count_if(label = '{label}') AS {label}") for label in (*vertices, *edges)]
-    manifest = union_all(exports.values()).agg(F.lit(checksum).alias("input_checksum"), F.struct(*counts).alias("counts"))
+    manifest = union_all(exports.values()).agg(
+        F.lit(checksum).alias("input_checksum"), F.struct(*counts).alias("counts")
+    )
     store.commit({**exports, "manifest": manifest}, file_format="json")
 
 
@@ -73,6 +77,8 @@ def _doc_id(number: ColumnOrName) -> Column:
 
 def _numbered_articles(fetches: DataFrame) -> DataFrame:
     details = F.struct("title", "published_at", *[column for _, column in LINKS.values()])
-    articles = fetches.groupBy("url").agg(F.min("fetch_id").alias("first_fetch"), F.max_by(details, "fetch_id").alias("last"))
+    articles = fetches.groupBy("url").agg(
+        F.min("fetch_id").alias("first_fetch"), F.max_by(details, "fetch_id").alias("last")
+    )
     numbered = number_rows(articles, "number", order=["first_fetch"], first=0)
     return checkpoint(numbered.select("url", "number", _doc_id("number"), "last.*"))

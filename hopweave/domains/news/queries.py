@@ -77,4 +77,6 @@ def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed entities, relations and claims from every chunk, by word statistics learned from the corpus."""
-    return extraction.extract_with_statistics(article_chunks(spark, data_dir), current_extractions(_fetches(spark, data_dir)))
+    return extraction.extract_with_statistics(
+        article_chunks(spark, data_dir), current_extractions(_fetches(spark, data_dir))
+    )

@@ -12,8 +12,11 @@ FROM relation_labels r LEFT JOIN current_extractions ON label = r.known_label GR
 UNION ALL SELECT 'violations_per_1000',
     1000 * avg((entity_key IS NULL OR known_type IS NULL OR (target_key IS NOT NULL AND known_label IS NULL))::INTEGER)
 FROM current_extractions
-UNION ALL SELECT 'span_pct', 100 * avg((span_start IS NOT NULL)::INTEGER) FROM current_extractions WHERE label IS NOT NULL
+UNION ALL SELECT 'span_pct', 100 * avg((span_start IS NOT NULL)::INTEGER)
+FROM current_extractions WHERE label IS NOT NULL
 UNION ALL SELECT 'coverage_pct', 100 * avg(
-    (trim(concat(outlet, author, category), E' \t\r\n') != '' OR url IN (SELECT url FROM article_entity_mentions))::INTEGER)
+    (trim(concat(outlet, author, category), E' \t\r\n') != ''
+     OR url IN (SELECT url FROM article_entity_mentions))::INTEGER)
 FROM current_articles
-UNION ALL SELECT 'orphan_pct', 100 * avg((linked IS NULL)::INTEGER) FROM entities LEFT JOIN connected ON linked = entity_key
+UNION ALL SELECT 'orphan_pct', 100 * avg((linked IS NULL)::INTEGER)
+FROM entities LEFT JOIN connected ON linked = entity_key

@@ -78,7 +78,9 @@ def _other_vulnerable_packages(registry: DataFrame) -> DataFrame:
         .selectExpr("package_name", "own_severity", "explode(array_distinct(maintainers)) AS maintainer")
     )
     levels = kept.dropna().groupBy("maintainer", F.expr("own_severity AS severity")).count()
-    others = skew_join(kept, levels, "maintainer").withColumn("others", F.expr("count - int(severity <=> own_severity)"))
+    others = skew_join(kept, levels, "maintainer").withColumn(
+        "others", F.expr("count - int(severity <=> own_severity)")
+    )
     return (
         others.where("others > 0")
         .groupBy("package_name", "maintainer")

@@ -26,7 +26,9 @@ def shop_sales_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's revenue in 2017 and mean score, with the ten best rated marked."""
-    return sales.seller_scorecard(_tables(spark, data_dir), year=2017, k=10).withColumnRenamed("revenue", "revenue_2017")
+    return sales.seller_scorecard(_tables(spark, data_dir), year=2017, k=10).withColumnRenamed(
+        "revenue", "revenue_2017"
+    )
 
 
 def shop_city_products(spark: SparkSession, data_dir: str) -> DataFrame:

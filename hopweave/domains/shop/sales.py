@@ -39,7 +39,9 @@ def rankings(table: Tables, k: int) -> DataFrame:
 
 def seller_scorecard(table: Tables, year: int, k: int) -> DataFrame:
     """Each seller's `revenue` in a year and mean score over all time; the `k` best rated have a `rating_place`."""
-    scores = table("order_reviews").groupBy("order_id").agg(F.count("score").alias("scores"), F.sum("score").alias("points"))
+    scores = table("order_reviews").groupBy("order_id").agg(
+        F.count("score").alias("scores"), F.sum("score").alias("points")
+    )
     earned = F.when(during("purchased_at", f"{year}-01-01", f"{year + 1}-01-01"), F.col("price"))
     totals = with_counts(_sales(table), scores, "order_id").groupBy("seller_id").agg(
         F.coalesce(F.sum(earned), F.lit(0)).cast("decimal(18,2)").alias("revenue"),

@@ -40,7 +40,9 @@ def build_tables(table: Tables, store: TableStore) -> None:
             "customer": persons(table),
             "order": person_orders(table),
             "order_item": table("order_items").withColumn("item_id", text_key("-", "order_id", "order_item_id")),
-            "payment": table("order_payments").withColumn("payment_id", text_key("-", "order_id", "payment_sequential")),
+            "payment": table("order_payments").withColumn(
+                "payment_id", text_key("-", "order_id", "payment_sequential")
+            ),
             "review": table("order_reviews"),
             "seller": table("sellers"),
             "product": table("products"),
@@ -51,7 +53,8 @@ def build_tables(table: Tables, store: TableStore) -> None:
 def order_overview(store: TableStore) -> DataFrame:
     """Each stored order with its buyer's address and the ids of its items and payments."""
     orders = skew_join(store["order"], store["customer"], "customer_unique_id", "left")
-    for name, position, own_id in (("order_item", "order_item_id", "item_id"), ("payment", "payment_sequential", "payment_id")):
+    numbered = {"order_item": ("order_item_id", "item_id"), "payment": ("payment_sequential", "payment_id")}
+    for name, (position, own_id) in numbered.items():
         in_order = F.sort_array(F.collect_list(F.struct(position, own_id)))[own_id]
         orders = orders.join(store[name].groupBy("order_id").agg(in_order.alias(f"{own_id}s")), "order_id", "left")
     return orders.selectExpr(

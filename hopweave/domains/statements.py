@@ -82,8 +82,10 @@ def _faultless_lines(folder: str, table: str, layout: CsvLayout) -> str:
     for position, (field, kind) in enumerate(layout.types.items(), 1):
         form, sql_type = _FIELD_FORMS[kind]
         text = f"fields[{position}]"
-        values.append(f"""CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS {sql_type}) END AS "{field}" """)
-        checks.append(f'"{field}" IS NOT NULL' if field in layout.key else f"""("{field}" IS NOT NULL OR {text} = '')""")
+        value = f"CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS {sql_type}) END"
+        may_be_empty = "false" if field in layout.key else f"{text} = ''"
+        values.append(f'{value} AS "{field}"')
+        checks.append(f'("{field}" IS NOT NULL OR {may_be_empty})')
     return (
         f"SELECT * EXCLUDE (fields) FROM (SELECT line_id, fields, {', '.join(values)} FROM export_fields"
         f" WHERE folder = '{folder}' AND table_name = '{table}') WHERE {' AND '.join(checks)}"

@@ -14,7 +14,7 @@ from hopweave.sources.files import Tables
 
 
 def supply_graph(table: Tables, lines: DataFrame) -> PropertyGraph:
-    """Suppliers supply and orders use the parts that some of the order `lines` name with them, once each."""
+    """A supplier, part and order are linked, once, if any of the order `lines` names them together."""
     graph = PropertyGraph()
     keys = {
         "Supplier": ("supplier", "s_suppkey"),
@@ -26,11 +26,12 @@ def supply_graph(table: Tables, lines: DataFrame) -> PropertyGraph:
     }
     for label, (name, key) in keys.items():
         graph.add_vertices(label, partial(table, name), key)
-    part = ("Part", "l_partkey")
+    order, part, supplier = ("Order", "l_orderkey"), ("Part", "l_partkey"), ("Supplier", "l_suppkey")
+    line_edges = {"SUPPLIES": (supplier, part), "USES": (order, part), "DELIVERED_BY": (order, supplier)}
+    for label, (source, target) in line_edges.items():
+        graph.add_edges(label, lines.select(source[1], target[1]).distinct(), source, target)
     return (
-        graph.add_edges("SUPPLIES", lines.select("l_suppkey", "l_partkey").distinct(), ("Supplier", "l_suppkey"), part)
-        .add_edges("USES", lines.select("l_orderkey", "l_partkey").distinct(), ("Order", "l_orderkey"), part)
-        .add_foreign_key("PLACED_BY", ("Order", "o_custkey"), ("Customer", "id"))
+        graph.add_foreign_key("PLACED_BY", ("Order", "o_custkey"), ("Customer", "id"))
         .add_foreign_key("LIVES_IN", ("Customer", "c_nationkey"), ("Nation", "id"))
         .add_foreign_key("BASED_IN", ("Supplier", "s_nationkey"), ("Nation", "id"))
         .add_foreign_key("PART_OF", ("Nation", "n_regionkey"), ("Region", "id"))
@@ -41,7 +42,8 @@ def failure_impact(graph: PropertyGraph) -> DataFrame:
     """For each supplier: its parts, the orders that use any of them, their customers, and the chains to those."""
     supplies = checkpoint(graph.edges("SUPPLIES").selectExpr("src", "dst AS via"))
     placed = graph.edges("PLACED_BY").selectExpr("src", "dst AS customer")
-    uses = checkpoint(skew_join(graph.edges("USES"), placed, "src", "left").selectExpr("dst AS via", "src AS dst", "customer"))
+    uses = skew_join(graph.edges("USES"), placed, "src", "left")
+    uses = checkpoint(uses.selectExpr("dst AS via", "src AS dst", "customer"))
 
     chains = with_counts(supplies, uses.groupBy("via").agg(F.count("customer").alias("paths")), "via")
     buyers = uses.selectExpr("via", "customer AS dst").dropna().distinct()
@@ -58,8 +60,9 @@ def failure_impact(graph: PropertyGraph) -> DataFrame:
 
 def single_source_parts(graph: PropertyGraph) -> DataFrame:
     """The parts that have exactly one supplier in a region, with the number of orders that use them."""
-    located = Match.start(graph, "Supplier", "s").out("BASED_IN", "n").out("PART_OF", "r").back("s").out("SUPPLIES", "p")
-    sources = located.rows.groupBy("r.id", "r.r_name", F.expr("p.id AS p_partkey")).agg(
+    located = Match.start(graph, "Supplier", "s").out("BASED_IN", "n").out("PART_OF", "r")
+    supplied = located.back("s").out("SUPPLIES", "p")
+    sources = supplied.rows.groupBy("r.id", "r.r_name", F.expr("p.id AS p_partkey")).agg(
         F.count("*").alias("suppliers"), F.min("s.id").alias("s_suppkey")
     )
     demand = graph.edges("USES").groupBy(F.expr("dst AS p_partkey")).agg(F.count("*").alias("dependent_orders"))
@@ -70,7 +73,17 @@ def single_source_parts(graph: PropertyGraph) -> DataFrame:
 
 def shared_parts(graph: PropertyGraph) -> DataFrame:
     """Each part and pair of market segments that both order it. Orders are counted before segments are paired."""
-    ordered = Match.start(graph, "Customer", "c").where("c.c_mktsegment IS NOT NULL").into("PLACED_BY", "o").out("USES", "p")
+    customers = Match.start(graph, "Customer", "c").where("c.c_mktsegment IS NOT NULL")
+    ordered = customers.into("PLACED_BY", "o").out("USES", "p")
     demand = ordered.rows.groupBy(F.expr("p.id AS p_partkey"), F.expr("c.c_mktsegment AS segment"))
     pairs = co_members(checkpoint(demand.agg(F.count("*").alias("orders"))), group="p_partkey", member="segment")
-    return pairs.selectExpr("segment_a", "segment_b", "p_partkey", "orders_a", "orders_b", "orders_a * orders_b AS paths")
+    return pairs.selectExpr(
+        "segment_a", "segment_b", "p_partkey", "orders_a", "orders_b", "orders_a * orders_b AS paths"
+    )
+
+
+def customer_origins(graph: PropertyGraph) -> DataFrame:
+    """For each customer, the nations that their goods came from, with the deliveries and suppliers involved."""
+    delivered = Match.start(graph, "Order", "o").out("PLACED_BY", "c").back("o").out("DELIVERED_BY", "s")
+    origins = delivered.out("BASED_IN", "n").rows.groupBy(F.expr("c.id AS c_custkey"), "n.n_name")
+    return origins.agg(F.count("*").alias("deliveries"), F.countDistinct("s.id").alias("suppliers"))

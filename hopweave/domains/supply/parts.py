@@ -19,7 +19,9 @@ def _quantity() -> Column:
 
 def rankings(parts: DataFrame, lines: DataFrame, k: int) -> DataFrame:
     """The `k` best-selling and worst-selling parts, and the `k` that the most orders use."""
-    sold = lines.groupBy(F.expr("l_partkey AS p_partkey")).agg(_quantity(), F.countDistinct("l_orderkey").alias("order_count"))
+    sold = lines.groupBy(F.expr("l_partkey AS p_partkey")).agg(
+        _quantity(), F.countDistinct("l_orderkey").alias("order_count")
+    )
     totals = checkpoint(with_counts(parts.select("p_partkey", "p_name"), sold, "p_partkey"))
     ordered = totals.where("order_count > 0")
     contests = {
@@ -51,7 +53,10 @@ def lineage(graph: PropertyGraph) -> DataFrame:
     }
     return union_all(
         found.select(
-            path=path_text(found.path(*found.labels)), p_partkey="p.id", shape=F.lit(shape), hops=F.lit(len(found.labels) - 1)
+            path=path_text(found.path(*found.labels)),
+            p_partkey="p.id",
+            shape=F.lit(shape),
+            hops=F.lit(len(found.labels) - 1),
         )
         for shape, found in shapes.items()
     )

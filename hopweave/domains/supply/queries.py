@@ -43,3 +43,8 @@ def supply_part_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full lineage of the five best-selling parts."""
     table = _tables(spark, data_dir)
     return parts.lineage(network.supply_graph(table, parts.best_seller_lines(table("part"), table("lineitem"), k=5)))
+
+
+def supply_customer_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nations that each customer's goods come from."""
+    return network.customer_origins(_graph(spark, data_dir))

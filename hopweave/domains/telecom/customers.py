@@ -91,10 +91,13 @@ def family_plan_calls(table: Tables) -> DataFrame:
     callers = inside.groupBy("group", "src", "src_holders").agg(
         F.expr("sum(calls * (dst_holders - int(src = dst))) AS calls_each")
     )
-    activity = callers.where("calls_each > 0").groupBy("group")
-    activity = activity.agg(F.expr("sum(src_holders * calls_each) AS internal_calls"), F.expr("sum(src_holders) AS callers"))
-    sizes = numbers.groupBy("group").agg(F.sum("holders").alias("members"))
-    return with_counts(plans.selectExpr("family_plan_id AS group"), sizes.join(activity, "group", "left"), "group").selectExpr(
+    activity = (
+        callers.where("calls_each > 0")
+        .groupBy("group")
+        .agg(F.expr("sum(src_holders * calls_each) AS internal_calls"), F.expr("sum(src_holders) AS callers"))
+    )
+    totals = numbers.groupBy("group").agg(F.sum("holders").alias("members")).join(activity, "group", "left")
+    return with_counts(plans.selectExpr("family_plan_id AS group"), totals, "group").selectExpr(
         "group AS family_plan_id",
         "members",
         "internal_calls",

@@ -9,7 +9,17 @@ from hopweave.functions.times import iso_time
 from hopweave.operators.dedup import latest_per_key
 from hopweave.sinks.store import TableStore
 
-PULSE_FIELDS = ["name", "description", "tlp", "is_public", "adversary", "created", "modified", "author_name", "revision"]
+PULSE_FIELDS = [
+    "name",
+    "description",
+    "tlp",
+    "is_public",
+    "adversary",
+    "created",
+    "modified",
+    "author_name",
+    "revision",
+]
 TEXT_LISTS = ["tags", "targeted_countries", "malware_families", "attack_ids", "references", "industries"]
 LISTS = [*TEXT_LISTS, "groups"]
 

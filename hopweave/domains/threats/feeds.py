@@ -41,14 +41,15 @@ def replace_ip_sets(downloads: DataFrame, store: TableStore) -> None:
     """
     files = _feed_files(downloads, "ip_feed")
     lines = _lines(files).where("NOT startswith(line, '#')").withColumnRenamed("subject", "feed")
-    feeds = upsert(store.get("feed"), files.selectExpr("subject AS feed", "file_id", "fetched_at"), ["feed"], ["file_id"])
+    feeds = upsert(
+        store.get("feed"), files.selectExpr("subject AS feed", "file_id", "fetched_at"), ["feed"], ["file_id"]
+    )
 
     listings = lines.where(is_ipv4("line")).selectExpr(
         "feed", "line AS indicator", "fetched_at AS added_at", "file_id AS first_file_id", "file_id AS last_file_id"
     )
-    stored = store.get("feed_indicator")
     history = (
-        combined(stored and stored.select(*listings.columns), listings)
+        combined(store.get("feed_indicator"), listings)
         .groupBy("feed", "indicator")
         .agg(
             F.min_by("added_at", "first_file_id").alias("added_at"),

@@ -21,7 +21,9 @@ def import_pulses(downloads: DataFrame, store: TableStore) -> None:
     store.commit(
         replace={
             "pulse": upsert(store.get("pulse"), pulses, ["pulse_id"], ["file_id"]),
-            "indicator": upsert(store.get("indicator"), entries.drop("pulse_id"), ["indicator_id"], ["file_id", "entry_no"]),
+            "indicator": upsert(
+                store.get("indicator"), entries.drop("pulse_id"), ["indicator_id"], ["file_id", "entry_no"]
+            ),
         },
         append={
             "pulse_indicator": absent_rows(store.get("pulse_indicator"), links, links.columns),

@@ -53,7 +53,9 @@ def listed_addresses(downloads: DataFrame) -> DataFrame:
     """Each active IPv4 `indicator` of the current pulses, with the number of `pulses` that list it."""
     active = "filter(indicators, entry -> entry.type = 'IPv4' AND try_cast(entry.is_active AS bigint) != 0)"
     pulses = current(good_pulses(downloads), F.expr(f"array_distinct({active}.indicator) AS addresses"))
-    return pulses.select(F.explode("addresses").alias("indicator")).groupBy("indicator").agg(F.count("*").alias("pulses"))
+    return pulses.select(F.explode("addresses").alias("indicator")).groupBy("indicator").agg(
+        F.count("*").alias("pulses")
+    )
 
 
 def search(downloads: DataFrame, text: str, first_place: int = 1, last_place: int = 25) -> DataFrame:

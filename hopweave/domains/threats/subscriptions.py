@@ -36,8 +36,7 @@ def sync_subscriptions(downloads: DataFrame, store: TableStore) -> None:
     events = checkpoint(_events(new))
     decisions = checkpoint(_decisions(store.get("decisions"), events.where("reason IS NULL")))
     fetched = good_pulses(new).select("pulse_id", "file_id", *PULSE_FIELDS)
-    known = store.get("pulse")
-    pulses = upsert(known and known.select(*fetched.columns), fetched, ["pulse_id"], ["file_id"])
+    pulses = upsert(store.get("pulse"), fetched, ["pulse_id"], ["file_id"])
     store.commit(
         replace={"decisions": decisions, "pulse": _with_decisions(pulses, decisions)},
         append={"ignored_events": events.where("reason IS NOT NULL").drop("readable")},

@@ -23,7 +23,9 @@ def available_dates(spark: SparkSession, root: str) -> list[str]:
     return [name.removeprefix(_DAY_PREFIX) for name in Folder(spark, root).names() if name.startswith(_DAY_PREFIX)]
 
 
-def load_dates(spark: SparkSession, root: str, table: str, start: str, end: str, load_no: int | None = None) -> list[str]:
+def load_dates(
+    spark: SparkSession, root: str, table: str, start: str, end: str, load_no: int | None = None
+) -> list[str]:
     """Add the folders from `start` to `end`, both included, to a catalog table; return the dates that were new.
 
     They are stamped with `load_no`, by default one more than the highest in the table.

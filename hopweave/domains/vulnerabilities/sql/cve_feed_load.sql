@@ -7,8 +7,8 @@ SELECT cve ->> 'id' AS cve_id,
        TRY_CAST(cve ->> 'published' AS TIMESTAMPTZ) AS published,
        TRY_CAST(cve ->> 'lastModified' AS TIMESTAMPTZ) AS last_modified,
        nullif(cve ->> 'vulnStatus', '') AS vuln_status,
-       nullif(trim([d ->> 'value' FOR d IN json_extract(cve, '$.descriptions[*]') IF (d ->> 'lang') = 'en'][1], E' \t\r\n'), '')
-           AS description_en,
+       nullif(trim([d ->> 'value' FOR d IN json_extract(cve, '$.descriptions[*]') IF (d ->> 'lang') = 'en'][1],
+                   E' \t\r\n'), '') AS description_en,
        nullif(metric ->> '$.cvssData.vectorString', '') AS vector_string,
        TRY_CAST(metric ->> '$.cvssData.baseScore' AS DECIMAL(3, 1)) AS base_score,
        nullif(metric ->> '$.cvssData.baseSeverity', '') AS base_severity,

@@ -11,6 +11,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def sql_text(value: object) -> str:
+    """A value as a SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def evaluated_once(value: ColumnOrName) -> Column:
     """Wrap a costly expression so that later filters and projections reuse its result.
 

@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType, TimestampType
 
-from hopweave.functions.columns import ColumnOrName, as_column
+from hopweave.functions.columns import ColumnOrName, as_column, sql_name
 from hopweave.functions.text import non_empty
 
 PATH_SEPARATOR = ">"
@@ -17,6 +18,21 @@ def element_id(label: str | Column, key: ColumnOrName) -> Column:
     return F.concat(F.lit(label), F.lit("["), as_column(key).cast("string"), F.lit("]"))
 
 
+def element_id_sql(label: str, key: str, key_type: DataType) -> str:
+    """SQL for the element id of a label and a key of any type, both given as SQL."""
+    return f"concat({label}, '[', {value_text_sql(key, key_type)}, ']')"
+
+
+def value_text_sql(value: str, data_type: DataType) -> str:
+    """SQL for a key or property as text. Times are in UTC, and the parts of a composite are joined by commas."""
+    if isinstance(data_type, StructType):
+        parts = [value_text_sql(f"{value}.{sql_name(part.name)}", part.dataType) for part in data_type]
+        return " || ',' || ".join(parts)
+    if isinstance(data_type, TimestampType):
+        return f"string(timestampadd(MICROSECOND, unix_micros({value}), timestamp_ntz '1970-01-01 00:00:00'))"
+    return f"string({value})"
+
+
 def element_label(element: ColumnOrName) -> Column:
     """The label of an element id; null if the text isn't one."""
     return non_empty(F.regexp_extract(element, _ELEMENT_ID, 1))

@@ -8,7 +8,11 @@ from pyspark.sql.types import StructType
 
 from hopweave.functions.columns import ColumnOrName, evaluated_once
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "stumbled"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "stumbled",
+}
 
 
 def with_document(frame: DataFrame, text: str, schema: str, name: str = "document") -> DataFrame:

@@ -41,9 +41,3 @@ def strictly_between(time: ColumnOrName, start: str, end: str) -> Column:
     """Whether the time lies after `start` and before `end`."""
     time = as_column(time)
     return (time > instant(start)) & (time < instant(end))
-
-
-def utc_text(time: ColumnOrName) -> Column:
-    """The time in UTC as yyyy-MM-dd HH:mm:ss, followed by its fraction if it has one."""
-    epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")

@@ -58,7 +58,9 @@ def member_lists(members: DataFrame, page_size: int = MEMBERS_PER_PAGE) -> DataF
     small = members.where(f"component_size <= {page_size}").withColumn("page", F.lit(1).cast("bigint"))
     large = number_rows(members.where(f"component_size > {page_size}"), "page", ["id"], by=["component"], first=0)
     paged = small.unionByName(large.withColumn("page", F.expr(f"page div {page_size} + 1")))
-    lists = paged.groupBy("component", "component_size", "page").agg(F.sort_array(F.collect_list("id")).alias("members"))
+    lists = paged.groupBy("component", "component_size", "page").agg(
+        F.sort_array(F.collect_list("id")).alias("members")
+    )
     return lists.orderBy(F.desc("component_size"), "component", "page")
 
 

@@ -8,13 +8,13 @@ names, and may draw one label from a union of sources.
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from hopweave.graph.model import PropertyGraph
+from hopweave.functions.columns import sql_name
+from hopweave.graph.model import PropertyGraph, derived
 from hopweave.operators.dedup import union_all
 
 # Declared type names and the Spark types they stand for. DECIMAL(p,s) is taken as it is.
@@ -65,11 +65,16 @@ class _Binding:
     def columns(self, role: str) -> list[str]:
         return [item.column for item in self.fields.get(role, [])]
 
-    def read(self, resolve: Resolver) -> DataFrame:
-        try:
-            frame = resolve(self.table)
-        except (KeyError, AnalysisException) as error:
-            raise DeclarationError(f"unknown table {self.table.table}") from error
+    def rows(self, resolve: Resolver) -> Callable[[], DataFrame]:
+        def table() -> DataFrame:
+            try:
+                return resolve(self.table)
+            except (KeyError, AnalysisException) as error:
+                raise DeclarationError(f"unknown table {self.table.table}") from error
+
+        return derived(table, self._typed)
+
+    def _typed(self, frame: DataFrame) -> DataFrame:
         known = {name.lower() for name in frame.columns}
         selected = []
         for role, fields in self.fields.items():
@@ -77,7 +82,7 @@ class _Binding:
             for item, name in zip(fields, names):
                 if item.column.lower() not in known:
                     raise DeclarationError(f"table {self.table.table} has no column {item.column}")
-                selected.append(f"try_cast(`{item.column}` AS {item.data_type}) AS `{name}`")
+                selected.append(f"try_cast({sql_name(item.column)} AS {item.data_type}) AS {sql_name(name)}")
         return frame.selectExpr(*selected)
 
 
@@ -104,7 +109,7 @@ def load_graph(declaration: Mapping[str, Any], resolve: Resolver, check: bool =
 
     graph = PropertyGraph()
     for label in vertices.values():
-        sources = [(partial(binding.read, resolve), binding.key("id")) for binding in label.bindings]
+        sources = [(binding.rows(resolve), binding.key("id")) for binding in label.bindings]
         if len(sources) == 1:
             graph.add_vertices(label.name, *sources[0])
         else:
@@ -114,7 +119,7 @@ def load_graph(declaration: Mapping[str, Any], resolve: Resolver, check: bool =
     if check:
         for label in labels:
             for binding in label.bindings:
-                binding.read(resolve)
+                binding.rows(resolve)()
     return graph
 
 
@@ -145,7 +150,7 @@ def _add_edge_label(graph: PropertyGraph, label: _Label, vertices: dict[str, _La
     else:
         graph.add_edges(
             label.name,
-            lambda: union_all(each.read(resolve) for each in label.bindings),
+            lambda: union_all(each.rows(resolve)() for each in label.bindings),
             (source, binding.key("src")),
             (target, binding.key("dst")),
             binding.key("id"),

@@ -21,7 +21,8 @@ def integrity_report(graph: PropertyGraph, vertex_rows: DataFrame | None = None)
     If the graph's tables were deduplicated, pass their earlier state as `vertex_rows`, laid out like
     `all_vertices`, to see how many rows that removed.
     """
-    vertices = checkpoint((vertex_rows or graph.all_vertices()).groupBy("label", "element_id").count())
+    delivered = graph.all_vertices() if vertex_rows is None else vertex_rows
+    vertices = checkpoint(delivered.groupBy("label", "element_id").count())
     pairs = graph.all_edge_rows().groupBy("label", "from_id", "to_id").count()
     for end in ("from_id", "to_id"):
         pairs = skew_join(pairs, vertices.selectExpr(f"element_id AS {end}", f"true AS has_{end}"), end, "left")

@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import ColumnOrName, as_column
-from hopweave.functions.elements import element_id, split_element_id
-from hopweave.graph.model import Direction, PropertyGraph, directed, key_text, with_key
+from hopweave.functions.columns import ColumnOrName, as_column, sql_text
+from hopweave.functions.elements import element_id_sql, split_element_id
+from hopweave.graph.model import Direction, PropertyGraph, directed, with_key
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import keep_known, skew_join
 
@@ -24,7 +24,7 @@ class Match:
         Match.start(graph, "Person", "p").where("p.age > 30").out("knows", "friend").select("friend.name")
 
     Matches are a bag: parallel edges give repeated rows. `rows` is an ordinary DataFrame, so grouping, sorting
-    and everything else continue there.
+    and everything else continue there. `labels` has the label of each vertex alias, and `at` is the current one.
     """
 
     graph: PropertyGraph
@@ -74,7 +74,7 @@ class Match:
         arrive at that very vertex, which closes a cycle.
         """
         far_label, ways = self._ways(labels, direction)
-        bound = {**self.labels, alias: far_label, **({edge: ways[0][0]} if edge else {})}
+        bound = {**self.labels, alias: far_label}
         step = edge or f"_step{len(self.rows.columns)}"
         leaves = F.expr(f"{self.at}.id = {step}.src")
         arrives = F.expr(f"{step}.dst = {alias}.id")
@@ -99,7 +99,7 @@ class Match:
 
     def back(self, alias: str) -> "Match":
         """Continue from an earlier vertex, to add another branch to the pattern."""
-        if self.labels.get(alias) not in self.graph.vertex_labels:
+        if alias not in self.labels:
             raise ValueError(f"{alias} is not a vertex of this pattern")
         return replace(self, at=alias)
 
@@ -128,8 +128,8 @@ class Match:
     def element_id(self, alias: str) -> Column:
         """The element id of a vertex, or of an edge that has a key."""
         key_type = self.rows.select(f"{alias}.id").schema[0].dataType
-        is_vertex = self.labels[alias] in self.graph.vertex_labels
-        return element_id(self.labels[alias] if is_vertex else F.col(f"{alias}._label"), key_text(f"{alias}.id", key_type))
+        label = sql_text(self.labels[alias]) if alias in self.labels else f"{alias}._label"
+        return F.expr(element_id_sql(label, f"{alias}.id", key_type))
 
     def path(self, *aliases: str) -> Column:
         """The list of the given elements' ids."""

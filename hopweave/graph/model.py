@@ -2,17 +2,15 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
-from hopweave.functions.columns import ColumnOrName
-from hopweave.functions.elements import element_id, split_element_id
-from hopweave.functions.text import text_key
-from hopweave.functions.times import utc_text
+from hopweave.functions.columns import sql_name, sql_text
+from hopweave.functions.elements import element_id_sql, split_element_id, value_text_sql
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import keep_known
 
@@ -57,14 +55,14 @@ class PropertyGraph:
 
     def add_vertices(self, label: str, table: Table, key: Key) -> "PropertyGraph":
         """Each row with a key is a vertex and its other columns are attributes. Keys must be unique."""
-        self.vertex_labels[label] = VertexLabel(lambda: _project(table, id=key).where("id IS NOT NULL"))
+        self.vertex_labels[label] = VertexLabel(_vertex_rows(table, key))
         return self
 
     def add_union_vertices(self, label: str, sources: Sequence[tuple[Table, Key]]) -> "PropertyGraph":
         """Each distinct key of several (table, key) sources is a vertex, with each attribute's greatest value."""
 
         def rows() -> DataFrame:
-            mentions = union_all(_project(table, id=key) for table, key in sources).where("id IS NOT NULL")
+            mentions = union_all(_vertex_rows(table, key)() for table, key in sources)
             attributes = [F.max(name).alias(name) for name in mentions.columns if name != "id"]
             return mentions.groupBy("id").agg(*attributes) if attributes else mentions.distinct()
 
@@ -76,7 +74,8 @@ class PropertyGraph:
     ) -> "PropertyGraph":
         """Each row is an edge; `source` and `target` give the vertex label and the columns that refer to it."""
         roles = {"src": source[1], "dst": target[1], **({"id": key} if key else {})}
-        return self._add_edge_label(label, EdgeLabel(source[0], target[0], lambda: _project(table, **roles)))
+        rows = derived(table, lambda frame: _project(frame, **roles))
+        return self._add_edge_label(label, EdgeLabel(source[0], target[0], rows))
 
     def add_foreign_key(self, label: str, source: tuple[str, str], target: tuple[str, str]) -> "PropertyGraph":
         """An edge wherever an attribute of one vertex equals the `id` of another; a hop costs a single join.
@@ -104,8 +103,14 @@ class PropertyGraph:
     def edges(self, label: str) -> DataFrame:
         """`src`, `dst` and attributes of a label's edges whose ends both exist."""
         edge = self.edge_labels[label]
-        with_source = keep_known(edge.rows(), "src", self.vertices(edge.source), "id")
-        return keep_known(with_source, "dst", self.vertices(edge.target), "id")
+        ends = {"src": edge.source, "dst": edge.target}
+        if edge.join_columns:
+            # The vertex whose row holds the foreign key exists by definition.
+            del ends["dst" if edge.join_columns[0] == "id" else "src"]
+        rows = edge.rows()
+        for end, vertex_label in ends.items():
+            rows = keep_known(rows, end, self.vertices(vertex_label), "id")
+        return rows
 
     def all_vertices(self, labels: Iterable[str] | None = None) -> DataFrame:
         """Vertices of several labels, or all, in one layout: `element_id`, `label` and the map `properties`."""
@@ -132,7 +137,7 @@ class PropertyGraph:
         """`label`, `kind` ('vertex' or 'edge') and the number of `elements` of every label, zeros kept."""
 
         def count(label: str, kind: str, rows: DataFrame) -> DataFrame:
-            return rows.agg(F.lit(label).alias("label"), F.lit(kind).alias("kind"), F.count("*").alias("elements"))
+            return rows.selectExpr(f"{sql_text(label)} AS label", f"'{kind}' AS kind", "count(*) AS elements")
 
         vertices = [count(label, "vertex", self.vertices(label)) for label in self.vertex_labels]
         return union_all(vertices + [count(label, "edge", self.edges(label)) for label in self.edge_labels])
@@ -160,13 +165,13 @@ class PropertyGraph:
 
     def _edge_layout(self, label: str, rows: DataFrame) -> DataFrame:
         edge = self.edge_labels[label]
-        own_key = key_text("id", rows.schema["id"].dataType) if "id" in rows.columns else F.lit(None)
-        return rows.select(
-            F.lit(label).alias("label"),
-            element_id(label, own_key).alias("element_id"),
-            element_id(edge.source, key_text("src", rows.schema["src"].dataType)).alias("from_id"),
-            element_id(edge.target, key_text("dst", rows.schema["dst"].dataType)).alias("to_id"),
-            _properties(rows.drop("src", "dst")).alias("properties"),
+        types = {field.name: field.dataType for field in rows.schema}
+        return rows.selectExpr(
+            f"{sql_text(label)} AS label",
+            f"{element_id_sql(sql_text(label), 'id', types['id']) if 'id' in types else 'string(NULL)'} AS element_id",
+            f"{element_id_sql(sql_text(edge.source), 'src', types['src'])} AS from_id",
+            f"{element_id_sql(sql_text(edge.target), 'dst', types['dst'])} AS to_id",
+            f"{_properties_sql(rows, hidden=('src', 'dst'))} AS properties",
         )
 
 
@@ -176,26 +181,14 @@ def directed(edges: DataFrame, direction: Direction) -> DataFrame:
         return edges
     if direction == "in":
         return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-    others = [f"`{name}`" for name in edges.columns if name not in ("src", "dst")]
+    others = [sql_name(name) for name in edges.columns if name not in ("src", "dst")]
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *others)
 
 
-def key_column(key: Key) -> Column:
-    """A key of one column as it is; a composite key as a struct, which is null if any part is."""
-    parts = [F.expr(f"`{name}`") for name in ([key] if isinstance(key, str) else key)]
-    if len(parts) == 1:
-        return parts[0]
-    complete = reduce(Column.__and__, [part.isNotNull() for part in parts])
-    return F.when(complete, F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts, 1)]))
-
-
-def key_text(column: str, data_type: DataType) -> Column:
-    """A key or property as text. The parts of a composite key are joined by commas."""
-    if isinstance(data_type, StructType):
-        return text_key(",", *[key_text(f"{column}.`{part.name}`", part.dataType) for part in data_type])
-    if isinstance(data_type, TimestampType):
-        return utc_text(F.expr(column))
-    return F.expr(f"string({column})")
+def derived(table: Table, derive: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+    """A table made from another. Its plan is rebuilt only when the other gives a new frame."""
+    remembered = lru_cache(maxsize=1)(derive)
+    return lambda: remembered(table if isinstance(table, DataFrame) else table())
 
 
 def with_key(vertices: DataFrame, key: str) -> DataFrame:
@@ -203,28 +196,43 @@ def with_key(vertices: DataFrame, key: str) -> DataFrame:
     key_type = vertices.schema["id"].dataType
     if not isinstance(key_type, StructType | TimestampType):
         vertices = vertices.where(F.col("id") == F.lit(key).try_cast(key_type))
-    return vertices.where(key_text("id", key_type) == key)
+    return vertices.where(F.expr(value_text_sql("id", key_type)) == key)
+
 
+def _vertex_rows(table: Table, key: Key) -> Callable[[], DataFrame]:
+    return derived(table, lambda frame: _project(frame, id=key).where("id IS NOT NULL"))
 
-def _project(table: Table, **roles: Key) -> DataFrame:
+
+def _project(frame: DataFrame, **roles: Key) -> DataFrame:
     """Name the columns that play a role after it, and keep the others as attributes."""
-    frame = table if isinstance(table, DataFrame) else table()
-    taken = {*roles, *(name for key in roles.values() for name in ([key] if isinstance(key, str) else key))}
-    attributes: list[ColumnOrName] = [f"`{name}`" for name in frame.columns if name not in taken]
-    return frame.select(*[key_column(key).alias(role) for role, key in roles.items()], *attributes)
+    keys = {role: [key] if isinstance(key, str) else key for role, key in roles.items()}
+    taken = {*keys, *(name for key in keys.values() for name in key)}
+    attributes = [sql_name(name) for name in frame.columns if name not in taken]
+    return frame.selectExpr(*[f"{_key_sql(key)} AS {role}" for role, key in keys.items()], *attributes)
+
+
+def _key_sql(key: Sequence[str]) -> str:
+    """A key of one column as it is; a composite key as a struct of `part1`, `part2`, ..., null if any part is."""
+    parts = [sql_name(name) for name in key]
+    if len(parts) == 1:
+        return parts[0]
+    complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+    fields = ", ".join(f"{part} AS part{position}" for position, part in enumerate(parts, 1))
+    return f"if({complete}, struct({fields}), NULL)"
 
 
-def _properties(rows: DataFrame) -> Column:
-    entries = []
-    for field in rows.schema:
-        if not field.name.startswith("_"):
-            entries += [F.lit(field.name), key_text(f"`{field.name}`", field.dataType)]
-    return F.create_map(*entries).cast("map<string,string>")
+def _properties_sql(rows: DataFrame, hidden: Sequence[str] = ()) -> str:
+    entries = [
+        f"{sql_text(field.name)}, {value_text_sql(sql_name(field.name), field.dataType)}"
+        for field in rows.schema
+        if not field.name.startswith("_") and field.name not in hidden
+    ]
+    return f"cast(map({', '.join(entries)}) AS map<string, string>)"
 
 
 def _vertex_layout(label: str, rows: DataFrame) -> DataFrame:
-    return rows.select(
-        element_id(label, key_text("id", rows.schema["id"].dataType)).alias("element_id"),
-        F.lit(label).alias("label"),
-        _properties(rows).alias("properties"),
+    return rows.selectExpr(
+        f"{element_id_sql(sql_text(label), 'id', rows.schema['id'].dataType)} AS element_id",
+        f"{sql_text(label)} AS label",
+        f"{_properties_sql(rows)} AS properties",
     )

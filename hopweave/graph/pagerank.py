@@ -25,7 +25,7 @@ class NotConvergedError(RuntimeError):
 
 
 def pagerank(
-    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-6, max_iterations: int = 1000
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_iterations: int = 1000
 ) -> DataFrame:
     """`id` and `score` of every vertex. Scores sum to 1, each within the relative `tolerance` of its true value.
 
@@ -55,8 +55,9 @@ def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataF
 
     Those rows carry a vertex's own columns through a push, so that a push is one join and one aggregation.
     """
-    weight = F.expr("if(weight > 0, double(weight), raise_error('edge weights must be positive'))")
-    weights = edges.groupBy("src", "dst").agg(F.sum(weight if "weight" in edges.columns else F.lit(1.0)).alias("weight"))
+    checked = "if(weight > 0 AND weight < 'inf'::double, weight, raise_error('edge weights must be positive numbers'))"
+    weight = F.expr(checked if "weight" in edges.columns else "1").cast("double")
+    weights = edges.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
     totals = weights.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = skew_join(weights, totals, "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
     return shares.unionByName(vertices.selectExpr("id AS src", "id AS dst", "double(NULL) AS share"))

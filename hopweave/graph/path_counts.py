@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hopweave.graph.model import directed
 from hopweave.graph.paths import extend
 from hopweave.operators.dedup import union_all
+from hopweave.operators.joins import skew_join
 from hopweave.plans.staging import checkpoint, counted
 
 
@@ -29,7 +30,7 @@ def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
         level = counted(pending)
         levels.append(level.frame)
         still_matters = {0: "false", 1: "earlier.src = end"}.get(remaining, "true")
-        grown = extend(level, arcs).selectExpr(
+        grown = extend(level, arcs, skew_join).selectExpr(
             "end",
             "hops + 1 AS hops",
             "paths * (parallel - size(used) + size(array_remove(used, arc))) AS paths",
@@ -46,16 +47,18 @@ def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     arriving at a vertex are those at its neighbours, less those that just came from it, which the counts of two
     levels earlier tell. So a level holds one number per vertex. `edges` lists each edge once and has no loops.
     """
-    steps = checkpoint(directed(edges.select("src", "dst").dropna(), "both"))
-    degrees = steps.groupBy("src").agg(F.count("*").alias("degree")).withColumn("dst", F.col("src"))
+    steps = directed(checkpoint(edges.select("src", "dst").dropna()), "both")
+    there_and_back = steps.withColumn("dst", F.col("src"))
 
     levels = [counted(starts.selectExpr("id AS end", "1L AS paths"))]
     for hops in range(1, max_hops + 1):
-        walks = extend(levels[-1], steps)
+        terms = [extend(levels[-1], steps, skew_join)]
         if hops >= 2:
-            ways_out = "degree" if hops == 2 else "degree - 1"
-            turned_back = extend(levels[-2], degrees).selectExpr("end", f"-paths * ({ways_out}) AS paths")
-            walks = walks.unionByName(turned_back)
+            terms.append(extend(levels[-2], there_and_back, skew_join).withColumn("paths", -F.col("paths")))
+        if hops >= 3:
+            # A walk couldn't leave over the edge that it came by, so that return was never counted.
+            terms.append(levels[-2].frame)
+        walks = union_all(terms)
         levels.append(counted(walks.groupBy("end").agg(F.sum("paths").alias("paths")).where("paths > 0")))
     return union_all(
         level.frame.selectExpr("end", f"{hops} AS hops", "paths") for hops, level in enumerate(levels) if hops

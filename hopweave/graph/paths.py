@@ -5,7 +5,7 @@ apart. `edges` has `src` and `dst`: filter it first to put a condition on every
 `directed` to walk backwards or both ways. Each level is checkpointed before the next builds on it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import count
 from typing import Literal
 
@@ -22,13 +22,13 @@ from hopweave.plans.staging import Counted, checkpoint, counted, measured
 BROADCAST_ROWS = 20_000
 
 
-def extend(level: Counted, edges: DataFrame) -> DataFrame:
+def extend(level: Counted, edges: DataFrame, large_join: Callable[..., DataFrame] = tiled_join) -> DataFrame:
     """Pair each row of a level with the edges that leave its `end`, and move `end` along the edge."""
     rows = level.frame.withColumnRenamed("end", "src")
     if level.rows <= BROADCAST_ROWS:
         joined = edges.join(F.broadcast(rows), "src")
     else:
-        joined = tiled_join(rows, edges, ["src"])
+        joined = large_join(rows, edges, ["src"])
     return joined.drop("src").withColumnRenamed("dst", "end")
 
 
@@ -146,7 +146,7 @@ def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all(found[1:]).drop("from_start")
 
 
-def _hop_numbers(max_hops: int | None):
+def _hop_numbers(max_hops: int | None) -> Iterable[int]:
     return count(1) if max_hops is None else range(1, max_hops + 1)
 
 

@@ -11,8 +11,8 @@ from hopweave.operators.ranking import overall
 
 
 def combined(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored rows and those of the batch."""
-    return batch if stored is None else stored.unionByName(batch)
+    """The stored rows and those of the batch, in the batch's columns."""
+    return batch if stored is None else stored.select(*batch.columns).union(batch)
 
 
 def upsert(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopweave.functions.columns import sql_name, sql_text
 from hopweave.plans.staging import scratch_path, unique_name
 
 
@@ -15,17 +16,13 @@ class EmptyTableError(ValueError):
     """Publishing was refused because there are no rows to publish."""
 
 
-def _literal(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(sql_name, name.split(".")))
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
-    place = f" LOCATION {_literal(location)}" if location else ""
+    place = f" LOCATION {sql_text(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(name)}{place}")
 
 
@@ -50,9 +47,9 @@ def create_table(
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")
     if location:
-        clauses.append(f"LOCATION {_literal(location)}")
+        clauses.append(f"LOCATION {sql_text(location)}")
     if properties:
-        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({pairs})")
     spark.sql(" ".join(clauses))
 
@@ -61,8 +58,8 @@ def adopt_partitions(spark: SparkSession, name: str, folders: Mapping[str, Mappi
     """Make existing folders partitions of a table without moving a file; `folders` maps each to its values."""
     additions = []
     for folder, values in folders.items():
-        spec = ", ".join(f"{_identifier(column)} = {_literal(value)}" for column, value in values.items())
-        additions.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
+        spec = ", ".join(f"{_identifier(column)} = {sql_text(value)}" for column, value in values.items())
+        additions.append(f"PARTITION ({spec}) LOCATION {sql_text(folder)}")
     if additions:
         spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {' '.join(additions)}")
 

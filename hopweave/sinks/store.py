@@ -6,7 +6,7 @@ current. Nothing is ever deleted; `superseded` lists what a retention policy may
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from hopweave.plans.staging import scratch_path, unique_name
 from hopweave.sources.files import CSV_DIALECT
 from hopweave.sources.folders import Folder
 
+_CLEARED_AT = "cleared_at_version"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Options under which text formats give back what was written, except that CSV reads empty text as null.
@@ -104,13 +105,21 @@ class TableStore:
         written = dict(zip(names, run_each(self.spark, write, names)))
         self._publish(current, {**current["tables"], **written}, {**current["marks"], **(marks or {})})
 
-    def drop(self, names: Iterable[str] | None = None) -> None:
-        """Withdraw the named tables, or all of them. Absent ones are ignored; marks and files stay."""
+    def drop(self, names: Collection[str]) -> None:
+        """Withdraw the named tables; absent ones are ignored."""
         current = self._manifest()
-        dropped = set(current["tables"] if names is None else names)
-        kept = {name: table for name, table in current["tables"].items() if name not in dropped}
+        kept = {name: table for name, table in current["tables"].items() if name not in names}
         self._publish(current, kept, current["marks"])
 
+    def clear(self) -> None:
+        """Withdraw all tables and forget all progress, so that the next job or stream starts from the beginning."""
+        current = self._manifest()
+        self._publish(current, {}, {_CLEARED_AT: current["version"] + 1})
+
+    def stream_checkpoint(self, name: str) -> str:
+        """Where a stream that feeds this store keeps its progress."""
+        return f"{self.root}/_streams/{name}_{self.mark(_CLEARED_AT, 0)}"
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in small files."""
         file_format = self._manifest()["tables"][name]["format"]

@@ -39,7 +39,12 @@ def stream_topics(
 def topic_options(servers: str, topic_pattern: str, messages_per_batch: int | None = None) -> dict[str, str]:
     """The connector options behind `stream_topics`."""
     limit = {"maxOffsetsPerTrigger": str(messages_per_batch)} if messages_per_batch else {}
-    return {"kafka.bootstrap.servers": servers, "subscribePattern": topic_pattern, "startingOffsets": "earliest", **limit}
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribePattern": topic_pattern,
+        "startingOffsets": "earliest",
+        **limit,
+    }
 
 
 def in_batches(table: DataFrame, order: str, batches: int) -> list[DataFrame]:

@@ -36,10 +36,10 @@ def follow(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+    return timed.option("checkpointLocation", store.stream_checkpoint(name)).start()
 
 
 def stop_and_drop(query: StreamingQuery, store: TableStore) -> None:
     """Stop a stream and withdraw the tables of its store."""
     query.stop()
-    store.drop()
+    store.clear()

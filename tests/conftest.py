@@ -7,6 +7,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopweave import TableStore, build_session
+from tests.mangled_tables import write_empty, write_mangled
+
+DERIVED_TABLES = {"mangled": write_mangled, "empty": write_empty}
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="a folder of TEST_DATA_DIR, or 'mangled' or 'empty'")
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +38,13 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / os.environ.get("TEST_TABLES", "sf0.01"))
+def data_dir(data_root, pytestconfig, tmp_path_factory) -> str:
+    tables = pytestconfig.getoption("tables")
+    if tables not in DERIVED_TABLES:
+        return str(data_root / tables)
+    target = tmp_path_factory.mktemp(tables)
+    DERIVED_TABLES[tables](data_root / "sf0.01", target)
+    return str(target)
 
 
 @pytest.fixture(scope="session")

@@ -34,7 +34,9 @@ def test_components_of_chains_stars_and_noise(frame, many_tasks):
 
 
 def test_components_without_edges(frame):
-    assert rows(components.connected_components(frame("id string", [("a",)]), frame("src string, dst string"))) == [("a", "a")]
+    assert rows(
+        components.connected_components(frame("id string", [("a",)]), frame("src string, dst string"))
+    ) == [("a", "a")]
 
 
 def test_component_reports(frame):
@@ -47,7 +49,9 @@ def test_component_reports(frame):
         (4, 1, [4, 5]),
         (6, 1, [6]),
     ]
-    assert rows(components.implicated(members, "bad"), "id", "component_size", "flagged") == [(n, 3, 1) for n in (1, 2, 3)]
+    assert rows(components.implicated(members, "bad"), "id", "component_size", "flagged") == [
+        (n, 3, 1) for n in (1, 2, 3)
+    ]
 
 
 GRAPHS = {
@@ -61,7 +65,7 @@ GRAPHS = {
 def test_pagerank_solves_its_equations(frame, name):
     vertices = list(range(40))
     found = pagerank(frame("id int", [(v,) for v in vertices]), frame("src int, dst int, weight int", GRAPHS[name]))
-    assert dict(rows(found)) == pytest.approx(exact_pagerank(vertices, GRAPHS[name]), rel=2e-6)
+    assert dict(rows(found)) == pytest.approx(exact_pagerank(vertices, GRAPHS[name]), rel=1e-6)
 
 
 def test_pagerank_of_nothing(frame):

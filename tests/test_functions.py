@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from hopweave.functions import columns, elements, nested, text, times
 from tests.helpers import rows, utc
@@ -44,7 +45,7 @@ def test_periods_and_time_text(results):
         end: False,
     }
     assert not results(times.strictly_between("value", "2025-03-09", "2025-03-31"), moments, "timestamp")[start]
-    as_text = results(times.utc_text("value"), moments, "timestamp")
+    as_text = results(F.expr(elements.value_text_sql("value", TimestampType())), moments, "timestamp")
     assert (as_text[start], as_text[inside]) == ("2025-03-09 00:00:00", "2025-03-09 05:45:00.5")
 
 
@@ -62,7 +63,9 @@ def test_a_misfit_value_leaves_its_neighbours_alone(frame):
     body = '{"items": [7, {"x": "kept"}, null], "inner": "flat", "last": "kept too"}'
     schema = "struct<items: array<struct<x: string>>, inner: struct<y: string>, last: string>"
     parsed = nested.with_document(frame("body string", [(body,)]), "body", schema)
-    assert rows(parsed, "document.items.x", "document.inner", "document.last") == [([None, "kept", None], None, "kept too")]
+    assert rows(parsed, "document.items.x", "document.inner", "document.last") == [
+        ([None, "kept", None], None, "kept too")
+    ]
 
 
 def test_flatten_keeps_lists_whole(frame):

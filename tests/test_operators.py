@@ -58,7 +58,9 @@ def test_numbering_no_rows(frame):
 
 
 def test_one_row_per_key(frame):
-    versions = frame("value string, key string, version int", [("old", "a", 1), ("new", "a", 2), ("undated", "a", None)])
+    versions = frame(
+        "value string, key string, version int", [("old", "a", 1), ("new", "a", 2), ("undated", "a", None)]
+    )
     assert rows(dedup.latest_per_key(versions, ["key"], ["version"])) == [("new", "a", 2)]
     assert rows(dedup.first_per_key(versions, ["key"], ["version"])) == [("undated", "a", None)]
 

@@ -90,7 +90,9 @@ def test_temporal_paths_keep_the_earliest_arrival(starts, edges):
         if times and times == sorted(set(times)):
             earliest[tuple(visited)] = min(times[-1], earliest.get(tuple(visited), times[-1]))
     found = search.temporal_paths(starts, edges.withColumn("time", F.expr("edge div 2")), 3)
-    assert rows(found, "vertices", "arrived_at") == in_order((list(visited), time) for visited, time in earliest.items())
+    assert rows(found, "vertices", "arrived_at") == in_order(
+        (list(visited), time) for visited, time in earliest.items()
+    )
 
 
 @pytest.mark.parametrize("max_hops", [1, 3, 5])
@@ -117,10 +119,19 @@ def test_onward_walks_are_trails_without_short_cycles(frame):
 
 
 def test_descendants_in_deep_chains_and_cycles(frame):
-    parents = {child: child - 1 for child in range(1, 71)} | {100: 102, 101: 100, 102: 101, 103: 101, 200: 200, 201: 200}
+    parents = {child: child - 1 for child in range(1, 71)} | {
+        100: 102,
+        101: 100,
+        102: 101,
+        103: 101,
+        200: 200,
+        201: 200,
+    }
     tree = [(parent, child, child) for child, parent in parents.items()]
     roots = [0, 64, 70, 100, 200]
-    found = search.descendant_paths(frame("id int", [(root,) for root in roots]), frame("src int, dst int, edge int", tree))
+    found = search.descendant_paths(
+        frame("id int", [(root,) for root in roots]), frame("src int, dst int, edge int", tree)
+    )
     expected = [(v[0], v[-1], len(e), v) for root in roots for v, e in walks(root, tree, None, "vertex") if e]
     assert rows(found, "start", "end", "hops", "vertices") == in_order(expected)
 

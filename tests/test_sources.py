@@ -122,7 +122,13 @@ def test_one_graph_over_two_catalogs(spark, frame, tmp_path):
         return [{"name": name, "type": kind}]
 
     person = {"label": "Person", "id": fields("id"), "attribute": fields("name", "STRING")}
-    knows = {"label": "knows", "fromNodeLabel": "Person", "toNodeLabel": "Person", "fromKey": fields("a"), "toKey": fields("b")}
+    knows = {
+        "label": "knows",
+        "fromNodeLabel": "Person",
+        "toNodeLabel": "Person",
+        "fromKey": fields("a"),
+        "toKey": fields("b"),
+    }
     declaration = {
         "catalog": [
             {"name": "lake", "type": "hive", "sparkCatalog": "spark_catalog"},

@@ -37,6 +37,8 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, store, tmp_path):
     assert values(store["t"], "id") == list(range(6))
     stop_and_drop(query, store)
     assert (query.isActive, store.names()) == (False, [])
+    follow(stream, store, "feed", append).awaitTermination()
+    assert store["t"].count() == 6
 
 
 def test_batches_cover_a_table_in_order(frame):
@@ -53,7 +55,9 @@ def test_topics_start_from_the_beginning():
 def written_by_the_java_library(spark, schema_id: int, record: dict) -> bytes:
     avro = spark._jvm.org.apache.avro
     schema = avro.Schema.Parser().parse(json.dumps(SCHEMAS[schema_id]))
-    datum = avro.generic.GenericDatumReader(schema).read(None, avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(record)))
+    datum = avro.generic.GenericDatumReader(schema).read(
+        None, avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(record))
+    )
     output = spark._jvm.java.io.ByteArrayOutputStream()
     avro.generic.GenericDatumWriter(schema).write(datum, avro.io.EncoderFactory.get().directBinaryEncoder(output, None))
     return struct.pack(">bI", 0, schema_id) + bytes(output.toByteArray())
