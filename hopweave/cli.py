@@ -22,7 +22,7 @@ from hopweave.domains.threats import feeds, imports, malware_events, subscriptio
 from hopweave.domains.tokens.daily_table import load_dates
 from hopweave.domains.vulnerabilities.feed import load_cves
 from hopweave.session import build_session
-from hopweave.sinks.catalog import create_namespace
+from hopweave.sinks.catalog import create_namespace, expose
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import read_export_lines
 from hopweave.sources.files import read_csv_folder, read_documents
@@ -132,6 +132,12 @@ def count_rows(spark: SparkSession, output: str) -> None:
         store.row_counts().orderBy("table_name").show(len(names), truncate=False)
 
 
+def expose_tables(spark: SparkSession, output: str, namespace: str) -> None:
+    """Offer the tables that a job wrote as views in a catalog."""
+    create_namespace(spark, namespace)
+    expose(TableStore(spark, output), namespace)
+
+
 def drop_tables(spark: SparkSession, output: str) -> None:
     """Withdraw all tables that a job wrote. Their files stay."""
     TableStore(spark, output).clear()
@@ -149,6 +155,7 @@ COMMANDS = (
     build_article_graph,
     ingest_feed,
     count_rows,
+    expose_tables,
     drop_tables,
 )
 

@@ -13,25 +13,30 @@ from hopweave.plans.staging import checkpoint, stage
 
 
 def activity_graph(records: DataFrame) -> PropertyGraph:
-    """Account > Identity > Session > Event > Resource, each as first sighted. The logs are parsed once, now."""
-    links = ["account_id", "identity_id", "session_id", "event_id", "namings"]
-    records = stage(audit.with_namings(records).select(*audit.RECORD_ORDER, *links, "mfa_authenticated", "event_time"))
-    touches = audit.first_sightings(records, "event_id", "namings").selectExpr(
-        "event_id", "explode(array_distinct(namings.resource_name)) AS resource_name"
-    )
+    """Account > Identity > Session > Event, each as first sighted. The logs are parsed once, now.
+
+    If the records come from `with_namings`, events lead on to their Resources.
+    """
+    columns = ["account_id", "identity_id", "session_id", "mfa_authenticated", "event_id", "event_time", "namings"]
+    records = stage(records.select(*audit.RECORD_ORDER, *[name for name in columns if name in records.columns]))
     sessions = audit.first_sightings(records, "session_id", "identity_id", "mfa_authenticated")
-    return (
+    graph = (
         PropertyGraph()
         .add_vertices("Account", audit.accounts(records), "account_id")
         .add_vertices("Identity", audit.first_sightings(records, "identity_id", "account_id"), "identity_id")
         .add_vertices("Session", sessions, "session_id")
         .add_vertices("Event", audit.first_sightings(records, "event_id", "session_id", "event_time"), "event_id")
-        .add_vertices("Resource", audit.resources(records).select("resource_name", "resource_type"), "resource_name")
         .add_foreign_key("HasIdentity", ("Account", "id"), ("Identity", "account_id"))
         .add_foreign_key("HasSession", ("Identity", "id"), ("Session", "identity_id"))
         .add_foreign_key("RecordsEvent", ("Session", "id"), ("Event", "session_id"))
-        .add_edges("OperatesOn", touches, ("Event", "event_id"), ("Resource", "resource_name"))
     )
+    if "namings" in records.columns:
+        touches = audit.first_sightings(records, "event_id", "namings").selectExpr(
+            "event_id", "explode(array_distinct(namings.resource_name)) AS name"
+        )
+        graph.add_vertices("Resource", audit.resources(records).drop("first_naming"), "resource_name")
+        graph.add_edges("OperatesOn", touches, ("Event", "event_id"), ("Resource", "name"))
+    return graph
 
 
 def _sessions(graph: PropertyGraph) -> Match:
@@ -97,8 +102,8 @@ def session_overview(records: DataFrame) -> DataFrame:
 
 
 def event_resources(records: DataFrame) -> DataFrame:
-    """Every naming of a resource, with the resource's settled type and whether this naming settled it."""
-    records = checkpoint(audit.with_namings(records).select(*audit.RECORD_ORDER, "event_id", "namings"))
+    """Every naming in the rows of `with_namings`, with the resource's type and whether this naming settled it."""
+    records = checkpoint(records.select(*audit.RECORD_ORDER, "event_id", "namings"))
     namings = audit.namings(records)
     return skew_join(namings, audit.resources(records), "resource_name").select(
         *namings.columns,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.domains.audit import investigation, load
-from hopweave.domains.audit.records import log_records
+from hopweave.domains.audit.records import log_records, with_namings
 from hopweave.domains.threats.reports import listed_addresses
 from hopweave.graph.model import PropertyGraph
 from hopweave.sinks.store import TableStore
@@ -15,7 +15,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
-    return investigation.activity_graph(_records(spark, data_dir))
+    return investigation.activity_graph(with_namings(_records(spark, data_dir)))
 
 
 def audit_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_event_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed resources that each record names."""
-    return investigation.event_resources(_records(spark, data_dir))
+    return investigation.event_resources(with_namings(_records(spark, data_dir)))
 
 
 def audit_resource_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def audit_resource_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_events_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session events per account in February 2017."""
-    return investigation.events_per_account(_graph(spark, data_dir), start="2017-02-01", end="2017-03-01")
+    graph = investigation.activity_graph(_records(spark, data_dir))
+    return investigation.events_per_account(graph, start="2017-02-01", end="2017-03-01")
 
 
 def audit_mfa_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

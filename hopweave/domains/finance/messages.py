@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import finite
+from hopweave.functions.columns import finite, sql_text
 from hopweave.functions.nested import with_document
 from hopweave.functions.text import text_boolean
 from hopweave.functions.times import iso_time
@@ -132,7 +132,10 @@ def read_records(feed: DataFrame, labels: Sequence[str], attributes: Sequence[st
     needed = ["label", *(name for fields in id_fields.values() for name in fields.values()), *attributes]
     columns = {role: _id_by_label(fields) for role, fields in id_fields.items()}
     columns |= {name: typed_field(name, f"document.{name}") for name in attributes}
-    messages = _parsed(feed, needed).where(F.col("document.label").isin(*labels))
+    # A payload that has a label spells it out, unless it uses escapes. Searching is much cheaper than parsing.
+    spellings = [*(f'"{label}"' for label in labels), r"\u"]
+    candidates = feed.where(" OR ".join(f"contains(payload, {sql_text(text)})" for text in spellings))
+    messages = _parsed(candidates, needed).where(F.col("document.label").isin(*labels))
     return messages.withColumns(columns).select("feed_offset", "document.label", *columns).where("id IS NOT NULL")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hopweave.domains.news.corpus import current_articles, entity_key
 from hopweave.functions.text import markers_in
-from hopweave.operators.joins import co_members, skew_join
+from hopweave.operators.joins import co_members, links_within_groups, skew_join
 from hopweave.plans.staging import checkpoint
 from hopweave.sources.csv_exports import CsvLayout
 
@@ -47,14 +47,14 @@ def outlet_bridges(fetches: DataFrame) -> DataFrame:
 
 def bridges_between(pairs: DataFrame, fetches: DataFrame) -> DataFrame:
     """The bridges of only the given pairs of outlets, with `paths` and each outlet's latest article."""
-    covered = checkpoint(coverage(fetches))
-
-    def side(suffix: str) -> DataFrame:
-        return covered.withColumnsRenamed({name: name + suffix for name in ("outlet", "articles", "latest_url")})
-
-    candidates = skew_join(pairs.select(*OUTLETS).distinct(), side("_a"), "outlet_a")
-    return skew_join(candidates, side("_b"), ["outlet_b", "entity_key"]).withColumn(
-        "paths", F.expr("articles_a * articles_b")
+    covered = checkpoint(coverage(fetches)).withColumnsRenamed({"entity_key": "group", "outlet": "member"})
+    return links_within_groups(pairs.select(*OUTLETS).toDF("src", "dst").distinct(), covered).selectExpr(
+        "src AS outlet_a",
+        "dst AS outlet_b",
+        "group AS entity_key",
+        "src_articles * dst_articles AS paths",
+        "src_latest_url AS latest_url_a",
+        "dst_latest_url AS latest_url_b",
     )
 
 

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from hopweave.domains.packages.dependencies import dependency_edges
 from hopweave.functions.nested import explode_numbered
-from hopweave.graph.paths import paths
+from hopweave.graph.path_counts import count_simple_paths
 from hopweave.operators.joins import skew_join
 
 
 def failure_lineage(registry: DataFrame, max_hops: int) -> DataFrame:
     """For each artifact with a failed build, the failed builds of its dependencies and the paths to them."""
     failing = registry.where("array_contains(builds.status, 'failure')").selectExpr("package_name AS id")
-    routes = (
-        paths(failing, dependency_edges(registry), max_hops, targets=failing)
-        .groupBy(F.expr("start AS package_name"), F.expr("end AS dependency"))
-        .agg(F.min("hops").alias("min_hops"), F.count("*").alias("paths"))
+    counts = count_simple_paths(failing, dependency_edges(registry), max_hops)
+    routes = counts.groupBy(F.expr("start AS package_name"), F.expr("end AS dependency")).agg(
+        F.min("hops").alias("min_hops"), F.sum("paths").alias("paths")
     )
     failures = registry.selectExpr("package_name AS dependency", "inline(builds)").where("status = 'failure'")
     return skew_join(routes, failures, "dependency").select(

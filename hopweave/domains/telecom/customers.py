@@ -86,8 +86,6 @@ def family_plan_calls(table: Tables) -> DataFrame:
         .agg(F.count("*").alias("holders"))
     )
     inside = links_within_groups(_call_counts(table), numbers)
-    for end in ("src", "dst"):
-        inside = skew_join(inside, numbers.toDF("group", end, f"{end}_holders"), ["group", end])
     callers = inside.groupBy("group", "src", "src_holders").agg(
         F.expr("sum(calls * (dst_holders - int(src = dst))) AS calls_each")
     )

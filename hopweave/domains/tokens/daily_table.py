@@ -30,7 +30,9 @@ def load_dates(
 
     They are stamped with `load_no`, by default one more than the highest in the table.
     """
-    create_table(spark, table, _SCHEMA, partition_by=_PARTITION_COLUMNS)
+    root = Folder(spark, root).uri()
+    # With a location the table is external, so dropping it can never take the files along.
+    create_table(spark, table, _SCHEMA, partition_by=_PARTITION_COLUMNS, location=root)
     loads = {values["block_date"]: int(values["load_no"]) for values in partitions(spark, table)}
     dates = [date for date in available_dates(spark, root) if start <= date <= end and date not in loads]
     load_no = load_no or max(loads.values(), default=0) + 1

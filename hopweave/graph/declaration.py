@@ -117,9 +117,8 @@ def load_graph(declaration: Mapping[str, Any], resolve: Resolver, check: bool =
     for label in edges.values():
         _add_edge_label(graph, label, vertices, resolve)
     if check:
-        for label in labels:
-            for binding in label.bindings:
-                binding.rows(resolve)()
+        for bound in (*graph.vertex_labels.values(), *graph.edge_labels.values()):
+            bound.rows()
     return graph
 
 
@@ -148,9 +147,10 @@ def _add_edge_label(graph: PropertyGraph, label: _Label, vertices: dict[str, _La
         vertices[target].bindings[0].fields["attributes"].append(binding.fields["src"][0]._replace(name=hidden))
         graph.add_foreign_key(label.name, (source, "id"), (target, hidden))
     else:
+        sources = [each.rows(resolve) for each in label.bindings]
         graph.add_edges(
             label.name,
-            lambda: union_all(each.rows(resolve)() for each in label.bindings),
+            lambda: union_all(rows() for rows in sources),
             (source, binding.key("src")),
             (target, binding.key("dst")),
             binding.key("id"),

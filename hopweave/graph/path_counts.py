@@ -1,28 +1,56 @@
 """Numbers of paths, computed without listing them.
 
-Both operators return `end`, `hops` and the positive number of `paths`, summed over all starts.
+The operators return `end`, `hops` and the positive number of `paths`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hopweave.graph.model import directed
-from hopweave.graph.paths import extend
+from hopweave.graph.paths import extend, reach
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.plans.staging import checkpoint, counted
 
 
+def count_simple_paths(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
+    """Count the paths of 1 to `max_hops` directed edges that visit no vertex twice, per `start`.
+
+    Only a vertex on a short cycle could come twice, so a path remembers just those, and paths that agree in them
+    merge into one row. Where cycles are rare, a level has about one row per start and end, however many paths
+    join them.
+    """
+    arcs = _arcs(edges.where("src != dst"))
+    cyclic = checkpoint(_on_short_cycles(arcs, max_hops))
+    arcs = checkpoint(skew_join(arcs, cyclic, F.expr("dst = cyclic"), "left"))
+    pending = starts.join(cyclic, F.expr("id = cyclic"), "left").selectExpr(
+        "id AS start", "id AS end", "0 AS hops", "array_compact(array(cyclic)) AS visited", "1L AS paths"
+    )
+    levels = []
+    for _ in range(max_hops):
+        level = counted(pending)
+        levels.append(level.frame)
+        grown = extend(level, arcs).where("NOT array_contains(visited, end)").selectExpr(
+            "start",
+            "end",
+            "hops + 1 AS hops",
+            "if(cyclic IS NULL, visited, sort_array(array_append(visited, cyclic))) AS visited",
+            "paths * parallel AS paths",
+        )
+        pending = grown.groupBy("start", "end", "hops", "visited").agg(F.sum("paths").alias("paths"))
+    return _totals([*levels, pending], "start", "end")
+
+
 def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
-    """Count the paths of 1 to `max_hops` directed edges that use no edge twice.
+    """Count the paths of 1 to `max_hops` directed edges that use no edge twice, over all starts together.
 
     Parallel edges merge into one arc with a multiplicity, and paths merge as soon as their past no longer
     matters. Before the last hop, that past is only the arcs leaving the current vertex. So up to three hops, the
     work from one start is linear in the number of arcs, however many paths there are.
     """
-    arcs = checkpoint(edges.dropna(subset=["src", "dst"]).groupBy("src", "dst").agg(F.count("*").alias("parallel")))
-    arcs = arcs.withColumn("arc", F.struct("src", "dst"))
-    no_arcs = F.array().cast(f"array<{arcs.schema['arc'].dataType.simpleString()}>")
+    arcs = _arcs(edges).withColumn("arc", F.struct("src", "dst"))
+    no_arcs = F.array().cast(ArrayType(arcs.schema["arc"].dataType))
     pending = starts.selectExpr("id AS end", "0 AS hops", "1L AS paths").withColumn("used", no_arcs)
 
     levels = []
@@ -37,11 +65,11 @@ def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
             f"filter(array_append(used, arc), earlier -> {still_matters}) AS used",
         )
         pending = grown.where("paths > 0").groupBy("end", "hops", "used").agg(F.sum("paths").alias("paths"))
-    return union_all([*levels[1:], pending]).groupBy("end", "hops").agg(F.sum("paths").alias("paths"))
+    return _totals([*levels, pending], "end")
 
 
 def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
-    """Count the walks of 1 to `max_hops` undirected edges that never turn straight back.
+    """Count the walks of 1 to `max_hops` undirected edges that never turn straight back, over all starts together.
 
     As long as no cycle is shorter than `max_hops`, these are exactly the paths that use no edge twice. The walks
     arriving at a vertex are those at its neighbours, less those that just came from it, which the counts of two
@@ -63,3 +91,18 @@ def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     return union_all(
         level.frame.selectExpr("end", f"{hops} AS hops", "paths") for hops, level in enumerate(levels) if hops
     )
+
+
+def _arcs(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.select("src", "dst").dropna().groupBy("src", "dst").agg(F.count("*").alias("parallel")))
+
+
+def _on_short_cycles(arcs: DataFrame, length: int) -> DataFrame:
+    """A vertex on a cycle of up to `length` edges has another that is within half of that in both directions."""
+    near = reach(arcs.selectExpr("src AS id"), arcs, (length + 1) // 2, include_start=True)
+    pairs = near.groupBy(F.least("start", "end").alias("one"), F.greatest("start", "end").alias("other")).count()
+    return pairs.where("count = 2").selectExpr("explode(array(one, other)) AS cyclic").distinct()
+
+
+def _totals(levels: list[DataFrame], *ends: str) -> DataFrame:
+    return union_all(levels).where("hops > 0").groupBy(*ends, "hops").agg(F.sum("paths").alias("paths"))

@@ -21,6 +21,8 @@ from hopweave.plans.staging import Counted, checkpoint, counted, measured
 # A level of at most this many rows is sent to the edges, which saves shuffling them.
 BROADCAST_ROWS = 20_000
 
+_NEW_PAIR_OF_ENDS = "NOT exists(sequence(0, hops), i -> vertices[i] = vertices[hops] AND get(vertices, i + 1) <=> end)"
+
 
 def extend(level: Counted, edges: DataFrame, large_join: Callable[..., DataFrame] = tiled_join) -> DataFrame:
     """Pair each row of a level with the edges that leave its `end`, and move `end` along the edge."""
@@ -48,23 +50,22 @@ def paths(
     """One row per path of `min_hops` to `max_hops` edges: `start`, `end`, `hops` and the list `vertices`.
 
     `unique` says what a path may not visit twice; with `max_hops` None the search runs until no path can grow.
-    If the edges have a column `edge`, its values are collected in the list `edges`. Edge uniqueness needs that
-    column to identify each edge; see `with_edge_identity`. With `targets`, only paths that end at one of its
-    `id`s are returned.
+    If the edges have a column `edge`, it identifies them and its values are collected in the list `edges`. Without
+    one an edge is known by its two ends; `with_edge_identity` tells parallel ones apart. With `targets`, only
+    paths that end at one of its `id`s are returned.
     """
     if max_hops is None and unique is None:
         raise ValueError("paths that may repeat need a hop limit")
-    if unique == "edge" and "edge" not in edges.columns:
-        raise ValueError("edge uniqueness needs the column `edge`")
     first = _first_level(starts).withColumn("vertices", F.array("start"))
     grown = {"hops": F.expr("hops + 1"), "vertices": F.expr("array_append(vertices, end)")}
+    is_new = {"vertex": "NOT array_contains(vertices, end)", "edge": _NEW_PAIR_OF_ENDS, None: "true"}
     if "edge" in edges.columns:
         first = first.withColumn("edges", F.array().cast(ArrayType(edges.schema["edge"].dataType)))
         grown["edges"] = F.expr("array_append(edges, edge)")
-    allowed = {"vertex": "NOT array_contains(vertices, end)", "edge": "NOT array_contains(edges, edge)", None: "true"}
+        is_new["edge"] = "NOT array_contains(edges, edge)"
 
     def next_level(level: Counted, steps: DataFrame) -> DataFrame:
-        return extend(level, steps).where(allowed[unique]).withColumns(grown).select(*first.columns)
+        return extend(level, steps).where(is_new[unique]).withColumns(grown).select(*first.columns)
 
     steps = edges.select(*[name for name in ("src", "dst", "edge") if name in edges.columns])
     return _all_levels(first, steps, next_level, max_hops, targets).where(f"hops >= {min_hops}")

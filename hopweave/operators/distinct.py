@@ -23,7 +23,7 @@ def count_two_hop_ends(first: DataFrame, second: DataFrame, hub_pairs: int = HUB
     """
     bits = {hub: 1 << position for position, hub in enumerate(_find_hubs(first, second, hub_pairs))}
     if not bits:
-        return _count_distinct(skew_join(first, second, "via"))
+        return _count_distinct(skew_join(first, _packed(second), "via"))
 
     is_hub = F.col("via").isin(list(bits))
 
@@ -32,9 +32,9 @@ def count_two_hop_ends(first: DataFrame, second: DataFrame, hub_pairs: int = HUB
         return checkpoint(hops.where(is_hub).groupBy(end).agg(mask))
 
     sources, ends = hub_sets(first, "src"), hub_sets(second, "dst")
-    other_pairs = skew_join(
-        with_counts(first.where(~is_hub), sources, "src"), with_counts(second.where(~is_hub), ends, "dst"), "via"
-    ).where("src_hubs & dst_hubs = 0")
+    departures = with_counts(first.where(~is_hub), sources, "src")
+    arrivals = with_counts(second.where(~is_hub), ends, "dst")
+    other_pairs = skew_join(departures, _packed(arrivals), "via").where("src_hubs & dst_hubs = 0")
     parts = [_count_through_hubs(sources, ends, list(bits.values())), _count_distinct(other_pairs)]
     return union_all(parts).groupBy("src").agg(F.sum("ends").alias("ends"))
 
@@ -61,10 +61,12 @@ def _count_through_hubs(sources: DataFrame, ends: DataFrame, bits: list[int]) ->
     return skew_join(sources, reached, "src_hubs").select("src", "ends")
 
 
+def _packed(second: DataFrame) -> DataFrame:
+    """Each end as one bit of a 64-bit word. Merging words shrinks the shuffle wherever ids are dense."""
+    word, bit = "(dst - pmod(dst, 64)) div 64 AS word", "shiftleft(1L, int(pmod(dst, 64))) AS bit"
+    return second.selectExpr("*", word, bit)
+
+
 def _count_distinct(pairs: DataFrame) -> DataFrame:
-    """Ends are packed 64 to a word before the shuffle, which shrinks it wherever ids are dense."""
-    bits = pairs.selectExpr(
-        "src", "(dst - pmod(dst, 64)) div 64 AS word", "shiftleft(1L, int(pmod(dst, 64))) AS bit"
-    )
-    words = bits.groupBy("src", "word").agg(F.bit_or("bit").alias("bits"))
+    words = pairs.groupBy("src", "word").agg(F.bit_or("bit").alias("bits"))
     return words.groupBy("src").agg(F.expr("coalesce(sum(bit_count(bits)), 0) AS ends"))

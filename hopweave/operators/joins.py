@@ -87,18 +87,28 @@ def co_members(members: DataFrame, group: str, member: str) -> DataFrame:
 def links_within_groups(links: DataFrame, members: DataFrame) -> DataFrame:
     """Each link (`src`, `dst`, ...) once per `group` that holds both of its ends.
 
-    `members` has distinct (`group`, `member`) rows. A link fans out from whichever end is in fewer groups and is
-    then checked against the other, so a member of very many groups doesn't multiply all its links.
+    `members` has one row per `group` and `member`; its other columns come back prefixed with `src_` and `dst_`. A
+    link fans out from whichever end is in fewer groups and is then checked against the other, so a member of very
+    many groups doesn't multiply all its links.
     """
     memberships = members.groupBy("member").count()
     sized = links
     for end in ("src", "dst"):
-        sized = skew_join(sized, memberships.selectExpr(f"member AS {end}", f"count AS _{end}_groups"), end)
+        sized = skew_join(sized, memberships.toDF(end, f"_{end}_groups"), end)
     oriented = sized.selectExpr(
         *links.columns,
         "if(_src_groups <= _dst_groups, src, dst) AS _light",
         "if(_src_groups <= _dst_groups, dst, src) AS _heavy",
     )
-    candidates = skew_join(oriented, members.selectExpr("member AS _light", "group"), "_light")
-    inside = skew_join(candidates, members.selectExpr("member AS _heavy", "group"), ["_heavy", "group"], "left_semi")
-    return inside.select("group", *links.columns)
+    attributes = [name for name in members.columns if name not in ("group", "member")]
+
+    def side(role: str) -> DataFrame:
+        return members.withColumnsRenamed({"member": role, **{name: f"{role}_{name}" for name in attributes}})
+
+    inside = skew_join(skew_join(oriented, side("_light"), "_light"), side("_heavy"), ["_heavy", "group"])
+    per_end = [
+        f"if({end} = _light, _light_{name}, _heavy_{name}) AS {end}_{name}"
+        for end in ("src", "dst")
+        for name in attributes
+    ]
+    return inside.selectExpr("group", *links.columns, *per_end)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,14 @@ class Counted(NamedTuple):
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if current is None or f"{urlparse(shared).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="hopweave-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hopweave-"))
     return context.getCheckpointDir()
 
 

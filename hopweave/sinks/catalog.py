@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.functions.columns import sql_name, sql_text
 from hopweave.plans.staging import scratch_path, unique_name
+from hopweave.sinks.store import TableStore
+from hopweave.sources.folders import Folder
 
 
 class EmptyTableError(ValueError):
@@ -101,6 +103,15 @@ def publish_bucketed(frame: DataFrame, name: str, key: str, buckets: int | None
     return spark.table(name)
 
 
+def expose(store: TableStore, namespace: str) -> None:
+    """Offer a store's Parquet tables to SQL users as views of their current files. Call it again after a commit."""
+    for name in store.names(file_format="parquet"):
+        versions = ",".join(folder.rpartition("/")[2] for folder in store.folders(name))
+        files = sql_name(f"{Folder(store.spark, store.root).uri()}/{name}/{{{versions}}}")
+        view = _identifier(f"{namespace}.{name.replace('.', '_')}")
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
+
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
     """Ask the catalog to drop tables; absent ones are ignored."""
     for name in names:

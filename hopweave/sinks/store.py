@@ -53,8 +53,9 @@ class TableStore:
         """An empty store on shared storage that lasts until the application ends."""
         return cls(spark, scratch_path(spark, purpose))
 
-    def names(self) -> list[str]:
-        return list(self._manifest()["tables"])
+    def names(self, file_format: str | None = None) -> list[str]:
+        """The current tables, or only those of one format."""
+        return [name for name, table in self._manifest()["tables"].items() if file_format in (None, table["format"])]
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value saved by an earlier commit, such as how far the input has been read."""

@@ -14,6 +14,10 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from hopweave.domains.finance import ingest, live_totals
 from hopweave.domains.finance.graph import census
-from hopweave.domains.finance.messages import RECORD_TYPES
+from hopweave.domains.finance.messages import RECORD_TYPES, read_records
 from hopweave.streaming.feeds import replay
 from tests.helpers import rows, values
 
@@ -39,6 +39,11 @@ def feed(frame):
     return frame("feed_offset bigint, payload string", enumerate(map(json.dumps, MESSAGES)))
 
 
+def test_a_label_written_with_escapes_is_found(frame):
+    feed = frame("feed_offset bigint, payload string", [(0, r'{"label": "\u0041ccount", "accountId": 5}')])
+    assert rows(read_records(feed, ["Account", "PersonOwnAccount"], []), "label", "id") == [("Account", 5)]
+
+
 def test_restarts_repeat_neither_snapshot_nor_messages(feed, store, tmp_path):
     def counts() -> list[tuple]:
         return rows(census(store).where("elements > 0"), "label", "elements", "blocked")

@@ -115,8 +115,10 @@ def test_links_within_groups(frame):
     chance = random.Random(2)
     links = [(chance.randrange(8), chance.randrange(8)) for _ in range(40)]
     members = {(chance.randrange(6), chance.choice([0, 0, chance.randrange(9)])) for _ in range(60)}
-    found = joins.links_within_groups(frame("src int, dst int", links), frame("group int, member int", members))
-    assert rows(found) == in_order((g, a, b) for a, b in links for g in range(6) if {(g, a), (g, b)} <= members)
+    badges = frame("group int, member int, badge int", [(*pair, 10 * pair[0] + pair[1]) for pair in members])
+    found = joins.links_within_groups(frame("src int, dst int", links), badges)
+    expected = [(g, a, b, 10 * g + a, 10 * g + b) for a, b in links for g in range(6) if {(g, a), (g, b)} <= members]
+    assert rows(found, "group", "src", "dst", "src_badge", "dst_badge") == in_order(expected)
 
 
 @pytest.mark.parametrize("hub_pairs", [0, 30, 10**9])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hopweave.graph import paths as search
 from hopweave.graph.model import directed
-from hopweave.graph.path_counts import count_onward_walks, count_trails
+from hopweave.graph.path_counts import count_onward_walks, count_simple_paths, count_trails
 from tests.helpers import in_order, rows
 
 PAIRS = [(0, 0), (0, 0), (0, 1), (0, 1), (1, 0), (1, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 2), (0, 5), (0, 6), (7, 0)]
@@ -69,8 +69,13 @@ def test_no_starts_and_impossible_requests(frame, starts, edges):
     assert rows(search.paths(frame("id int"), edges, None)) == []
     with pytest.raises(ValueError, match="hop limit"):
         search.paths(starts, edges, None, unique=None)
-    with pytest.raises(ValueError, match="needs the column"):
-        search.paths(starts, edges.drop("edge"), 2, unique="edge")
+
+
+def test_edges_are_known_by_their_ends_unless_they_have_an_identity(starts, edges):
+    simple = [(*pair, pair) for pair in set(PAIRS)]
+    expected = [(visited,) for start in STARTS for visited, used in walks(start, simple, 5, "edge") if used]
+    found = search.paths(starts, edges.drop("edge").distinct(), 5, unique="edge")
+    assert rows(found, "vertices") == in_order(expected)
 
 
 @pytest.mark.parametrize(("max_hops", "include_start"), [(2, False), (None, True)])
@@ -101,6 +106,19 @@ def test_trail_counts(starts, edges, max_hops):
     assert rows(count_trails(starts, edges, max_hops)) == in_order((*key, count) for key, count in expected.items())
 
 
+@pytest.mark.parametrize("max_hops", [2, 3, 6])
+def test_simple_path_counts(starts, edges, max_hops):
+    expected = Counter((visited[0], visited[-1], len(used)) for visited, used in all_walks(max_hops, "vertex") if used)
+    assert rows(count_simple_paths(starts, edges, max_hops)) == in_order((*key, n) for key, n in expected.items())
+
+
+def test_simple_paths_through_dense_layers_are_counted_without_listing_them(frame):
+    width = 40
+    layers = [(layer + a, layer + 100 + b) for layer in range(0, 600, 100) for a in range(width) for b in range(width)]
+    counts = count_simple_paths(frame("id int", [(0,)]), frame("src int, dst int", layers), 6)
+    assert rows(counts.where("hops = 6"), "sum(paths)") == [(width**6,)]
+
+
 def test_trails_through_a_hub_are_counted_without_listing_them(spark, frame):
     width = 30_000
     fans = spark.range(10, 10 + width).selectExpr("stack(3, 0L, id, id, 1L, 1L, -id) AS (src, dst)")

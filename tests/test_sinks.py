@@ -90,6 +90,18 @@ def test_catalog_table_life_cycle(spark, frame):
     assert not spark.catalog.tableExists(table)
 
 
+def test_a_store_as_catalog_views(spark, store):
+    namespace = catalog.scratch_namespace(spark, "test")
+    store.commit({"export": spark.range(1)}, file_format="csv")
+    for total in (2, 4):
+        store.commit(append={"shop.orders": spark.range(2), "nothing": spark.range(0)})
+        catalog.expose(store, namespace)
+        assert (
+            spark.table(f"{namespace}.shop_orders").count(), spark.table(f"{namespace}.nothing").count()
+        ) == (total, 0)
+    assert not spark.catalog.tableExists(f"{namespace}.export")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     staged = staging.stage(spark.range(3))
     shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
