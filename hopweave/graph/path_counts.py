@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hopweave.graph.levels import Level
 from hopweave.graph.model import directed
-from hopweave.graph.paths import extend, reach
+from hopweave.graph.paths import reach
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
-from hopweave.plans.staging import checkpoint, counted
+from hopweave.plans.staging import checkpoint
 
 
 def count_simple_paths(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
@@ -29,9 +30,9 @@ def count_simple_paths(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     )
     levels = []
     for _ in range(max_hops):
-        level = counted(pending)
-        levels.append(level.frame)
-        grown = extend(level, arcs).where("NOT array_contains(visited, end)").selectExpr(
+        level = levels[-1].then(pending) if levels else Level.first(pending)
+        levels.append(level)
+        grown = level.extend(arcs).where("NOT array_contains(visited, end)").selectExpr(
             "start",
             "end",
             "hops + 1 AS hops",
@@ -39,7 +40,7 @@ def count_simple_paths(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
             "paths * parallel AS paths",
         )
         pending = grown.groupBy("start", "end", "hops", "visited").agg(F.sum("paths").alias("paths"))
-    return _totals([*levels, pending], "start", "end")
+    return _totals(levels, pending, "start", "end")
 
 
 def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
@@ -55,17 +56,17 @@ def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
 
     levels = []
     for remaining in reversed(range(max_hops)):
-        level = counted(pending)
-        levels.append(level.frame)
+        level = levels[-1].then(pending) if levels else Level.first(pending)
+        levels.append(level)
         still_matters = {0: "false", 1: "earlier.src = end"}.get(remaining, "true")
-        grown = extend(level, arcs, skew_join).selectExpr(
+        grown = level.extend(arcs, skew_join).selectExpr(
             "end",
             "hops + 1 AS hops",
             "paths * (parallel - size(used) + size(array_remove(used, arc))) AS paths",
             f"filter(array_append(used, arc), earlier -> {still_matters}) AS used",
         )
         pending = grown.where("paths > 0").groupBy("end", "hops", "used").agg(F.sum("paths").alias("paths"))
-    return _totals([*levels, pending], "end")
+    return _totals(levels, pending, "end")
 
 
 def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
@@ -78,16 +79,16 @@ def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     steps = directed(checkpoint(edges.select("src", "dst").dropna()), "both")
     there_and_back = steps.withColumn("dst", F.col("src"))
 
-    levels = [counted(starts.selectExpr("id AS end", "1L AS paths"))]
+    levels = [Level.first(starts.selectExpr("id AS end", "1L AS paths"))]
     for hops in range(1, max_hops + 1):
-        terms = [extend(levels[-1], steps, skew_join)]
+        terms = [levels[-1].extend(steps, skew_join)]
         if hops >= 2:
-            terms.append(extend(levels[-2], there_and_back, skew_join).withColumn("paths", -F.col("paths")))
+            terms.append(levels[-2].extend(there_and_back, skew_join).withColumn("paths", -F.col("paths")))
         if hops >= 3:
             # A walk couldn't leave over the edge that it came by, so that return was never counted.
             terms.append(levels[-2].frame)
         walks = union_all(terms)
-        levels.append(counted(walks.groupBy("end").agg(F.sum("paths").alias("paths")).where("paths > 0")))
+        levels.append(levels[-1].then(walks.groupBy("end").agg(F.sum("paths").alias("paths")).where("paths > 0")))
     return union_all(
         level.frame.selectExpr("end", f"{hops} AS hops", "paths") for hops, level in enumerate(levels) if hops
     )
@@ -104,5 +105,6 @@ def _on_short_cycles(arcs: DataFrame, length: int) -> DataFrame:
     return pairs.where("count = 2").selectExpr("explode(array(one, other)) AS cyclic").distinct()
 
 
-def _totals(levels: list[DataFrame], *ends: str) -> DataFrame:
-    return union_all(levels).where("hops > 0").groupBy(*ends, "hops").agg(F.sum("paths").alias("paths"))
+def _totals(levels: list[Level], last: DataFrame, *ends: str) -> DataFrame:
+    found = union_all([*(level.frame for level in levels), last]).where("hops > 0")
+    return found.groupBy(*ends, "hops").agg(F.sum("paths").alias("paths"))

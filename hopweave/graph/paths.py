@@ -2,7 +2,7 @@
 
 The operators take plain frames. `starts` has the vertex `id`; its other columns travel along and tell searches
 apart. `edges` has `src` and `dst`: filter it first to put a condition on every edge, and pass it through
-`directed` to walk backwards or both ways. Each level is checkpointed before the next builds on it.
+`directed` to walk backwards or both ways. Each level is saved before the next builds on it.
 """
 
 from collections.abc import Callable, Iterable
@@ -14,26 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hopweave.functions.elements import is_simple
+from hopweave.graph.levels import Level
 from hopweave.operators.dedup import number_copies, union_all
-from hopweave.operators.joins import keep_known, skew_join, tiled_join
-from hopweave.plans.staging import Counted, checkpoint, counted, measured
-
-# A level of at most this many rows is sent to the edges, which saves shuffling them.
-BROADCAST_ROWS = 20_000
+from hopweave.operators.joins import keep_known, skew_join
+from hopweave.plans.staging import checkpoint, measured, stage
 
 _NEW_PAIR_OF_ENDS = "NOT exists(sequence(0, hops), i -> vertices[i] = vertices[hops] AND get(vertices, i + 1) <=> end)"
 
 
-def extend(level: Counted, edges: DataFrame, large_join: Callable[..., DataFrame] = tiled_join) -> DataFrame:
-    """Pair each row of a level with the edges that leave its `end`, and move `end` along the edge."""
-    rows = level.frame.withColumnRenamed("end", "src")
-    if level.rows <= BROADCAST_ROWS:
-        joined = edges.join(F.broadcast(rows), "src")
-    else:
-        joined = large_join(rows, edges, ["src"])
-    return joined.drop("src").withColumnRenamed("dst", "end")
-
-
 def with_edge_identity(edges: DataFrame) -> DataFrame:
     """`src`, `dst` and a struct `edge` that tells parallel edges apart even if their rows are equal."""
     return number_copies(edges, "copy").select("src", "dst", F.struct(*edges.columns, "copy").alias("edge"))
@@ -64,8 +52,8 @@ def paths(
         grown["edges"] = F.expr("array_append(edges, edge)")
         is_new["edge"] = "NOT array_contains(edges, edge)"
 
-    def next_level(level: Counted, steps: DataFrame) -> DataFrame:
-        return extend(level, steps).where(is_new[unique]).withColumns(grown).select(*first.columns)
+    def next_level(level: Level, steps: DataFrame) -> DataFrame:
+        return level.extend(steps).where(is_new[unique]).withColumns(grown).select(*first.columns)
 
     steps = edges.select(*[name for name in ("src", "dst", "edge") if name in edges.columns])
     return _all_levels(first, steps, next_level, max_hops, targets).where(f"hops >= {min_hops}")
@@ -81,8 +69,8 @@ def temporal_paths(starts: DataFrame, edges: DataFrame, max_hops: int | None) ->
     first = _first_level(starts.distinct()).withColumns({"vertices": F.array("start"), "arrived_at": no_time})
     sequence = [name for name in first.columns if name != "arrived_at"]
 
-    def next_level(level: Counted, steps: DataFrame) -> DataFrame:
-        later = extend(level, steps).where("(hops = 0 OR time > arrived_at) AND NOT array_contains(vertices, end)")
+    def next_level(level: Level, steps: DataFrame) -> DataFrame:
+        later = level.extend(steps).where("(hops = 0 OR time > arrived_at) AND NOT array_contains(vertices, end)")
         grown = later.withColumns({"hops": F.expr("hops + 1"), "vertices": F.expr("array_append(vertices, end)")})
         return grown.groupBy(*sequence).agg(F.min("time").alias("arrived_at"))
 
@@ -110,13 +98,13 @@ def reach(
         shortest.append(F.expr("min(struct(hops, vertices)).vertices AS vertices"))
         grown["vertices"] = F.expr("array_append(vertices, end)")
 
-    level = counted(first)
+    level = Level.first(first)
     found = [level.frame if include_start else level.frame.limit(0)]
     for hops in _hop_numbers(max_hops):
         if level.rows == 0:
             break
-        candidates = extend(level, steps).withColumns(grown)
-        level = counted(union_all([*found, candidates]).groupBy(*search).agg(*shortest).where(f"hops = {hops}"))
+        candidates = level.extend(steps).withColumns(grown)
+        level = level.then(union_all([*found, candidates]).groupBy(*search).agg(*shortest).where(f"hops = {hops}"))
         found.append(level.frame)
     return union_all(found)
 
@@ -133,17 +121,16 @@ def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     jumps = edges.where("src != dst").selectExpr(
         "src AS start", "dst AS end", "1 AS hops", "array(src, dst) AS vertices", "false AS from_start"
     )
-    routes = checkpoint(union_all([from_starts, jumps]))
-    found = [routes.where("from_start")]
+    found = [from_starts]
     grown = 1
     while grown:
-        jumps = routes.where("NOT from_start")
         onward = jumps.selectExpr("start AS end", "end AS next_end", "slice(vertices, 2, hops) AS more")
         doubled = skew_join(union_all([*found, jumps]), onward, "end").selectExpr(
             *tags, "start", "next_end AS end", "hops + size(more) AS hops", "vertices || more AS vertices", "from_start"
         )
-        routes, grown = measured(checkpoint, doubled.where(is_simple("vertices")), F.count_if("from_start"))
+        routes, grown = measured(stage, doubled.where(is_simple("vertices")), F.count_if("from_start"))
         found.append(routes.where("from_start"))
+        jumps = routes.where("NOT from_start")
     return union_all(found[1:]).drop("from_start")
 
 
@@ -159,7 +146,7 @@ def _first_level(starts: DataFrame) -> DataFrame:
 def _all_levels(
     first: DataFrame,
     edges: DataFrame,
-    next_level: Callable[[Counted, DataFrame], DataFrame],
+    next_level: Callable[[Level, DataFrame], DataFrame],
     max_hops: int | None,
     targets: DataFrame | None = None,
 ) -> DataFrame:
@@ -168,14 +155,15 @@ def _all_levels(
     if targets is not None:
         targets = checkpoint(targets.select("id").distinct())
         last_steps = keep_known(steps, "dst", targets, "id")
-    levels, pending = [], first
+    level = Level.first(first)
+    levels = [level.frame]
     for hops in _hop_numbers(max_hops):
-        level = counted(pending)
-        levels.append(level.frame)
         if level.rows == 0:
             break
-        pending = next_level(level, last_steps if hops == max_hops else steps)
-    else:
-        levels.append(pending)
+        if hops == max_hops:
+            levels.append(next_level(level, last_steps))
+        else:
+            level = level.then(next_level(level, steps))
+            levels.append(level.frame)
     found = union_all(levels)
     return found if targets is None else keep_known(found, "end", targets, "id")

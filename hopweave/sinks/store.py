@@ -68,11 +68,7 @@ class TableStore:
     def get(self, name: str) -> DataFrame | None:
         """The current rows of a table, or None if there is no such table."""
         table = self._manifest()["tables"].get(name)
-        if table is None:
-            return None
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        paths = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return reader.load(paths, format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
+        return None if table is None else self._read(table)
 
     def __getitem__(self, name: str) -> DataFrame:
         frame = self.get(name)
@@ -97,10 +93,7 @@ class TableStore:
             if name in append and name in current["tables"]:
                 table = current["tables"][name]
                 frame = _conform(frame, StructType.fromJson(table["schema"]), name)
-            folder = f"{name}/" + unique_name(f"v{current['version'] + 1}")
-            options = _FORMAT_OPTIONS.get(table["format"], {})
-            frame.write.save(f"{self.root}/{folder}", format=table["format"], **options)
-            return {**table, "folders": [*table["folders"], folder]}
+            return self._write(name, table, frame, current["version"] + 1)
 
         names = [*replace, *append]
         written = dict(zip(names, run_each(self.spark, write, names)))
@@ -121,10 +114,14 @@ class TableStore:
         """Where a stream that feeds this store keeps its progress."""
         return f"{self.root}/_streams/{name}_{self.mark(_CLEARED_AT, 0)}"
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files."""
-        file_format = self._manifest()["tables"][name]["format"]
-        self.commit({name: self[name].hint("rebalance")}, file_format=file_format)
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Merge the folders that appends have left in a table into one: all of them, or only the `newest` few."""
+        current = self._manifest()
+        table = current["tables"][name]
+        kept = table["folders"][:-newest] if newest else []
+        rows = self._read({**table, "folders": table["folders"][len(kept) :]})
+        merged = self._write(name, {**table, "folders": kept}, rows.hint("rebalance"), current["version"] + 1)
+        self._publish(current, {**current["tables"], name: merged}, current["marks"])
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a table that earlier or failed commits wrote and that are no longer current."""
@@ -139,6 +136,17 @@ class TableStore:
             for name in self.names()
         )
 
+    def _read(self, table: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        paths = [f"{self.root}/{folder}" for folder in table["folders"]]
+        return reader.load(paths, format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
+
+    def _write(self, name: str, table: dict, frame: DataFrame, version: int) -> dict:
+        """Write one more folder of a table and return the table's new manifest entry."""
+        folder = f"{name}/" + unique_name(f"v{version}")
+        frame.write.save(f"{self.root}/{folder}", format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
+        return {**table, "folders": [*table["folders"], folder]}
+
     def _manifest(self) -> dict:
         known = self._known
         while self._manifests.holds(following := _manifest_name(known["version"] + 1)):

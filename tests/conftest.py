@@ -20,14 +20,14 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hopweave.graph import levels
 from hopweave.graph import paths as search
 from hopweave.graph.model import directed
 from hopweave.graph.path_counts import count_onward_walks, count_simple_paths, count_trails
@@ -47,7 +48,7 @@ def starts(frame):
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, monkeypatch):
     if request.param == "shuffled":
-        monkeypatch.setattr(search, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(levels, "BROADCAST_ROWS", 0)
 
 
 @pytest.mark.parametrize(
@@ -88,6 +89,12 @@ def test_reach_is_the_shortest_of_the_paths(starts, edges, either_join, max_hops
     assert rows(found, "start", "end", "hops", "vertices") == in_order((*pair, *way) for pair, way in shortest.items())
 
 
+def test_many_large_levels_stay_cheap_to_plan(frame, monkeypatch):
+    monkeypatch.setattr(levels, "BROADCAST_ROWS", 0)
+    chain = frame("src int, dst int", [(vertex, vertex + 1) for vertex in range(20)])
+    assert rows(search.reach(frame("id int", [(0,)]), chain, None), "max(hops)") == [(20,)]
+
+
 def test_temporal_paths_keep_the_earliest_arrival(starts, edges):
     earliest = {}
     for visited, used in all_walks(3, "vertex"):

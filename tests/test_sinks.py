@@ -42,14 +42,16 @@ def test_an_append_must_fit(spark, store):
 
 
 def test_compacting_and_dropping_delete_no_files(spark, store):
-    for number in range(2):
+    for number in range(3):
         store.commit(append={"t": spark.range(number, number + 1)})
     appended = store.folders("t")
+    store.compact("t", newest=2)
+    assert (len(store.folders("t")), store.superseded("t")) == (2, appended[1:])
     store.compact("t")
-    assert (len(store.folders("t")), values(store["t"], "id"), store.superseded("t")) == (1, [0, 1], appended)
+    assert (len(store.folders("t")), values(store["t"], "id")) == (1, [0, 1, 2])
     store.drop(["t", "absent"])
     assert store.names() == []
-    assert [Path(folder).exists() for folder in store.superseded("t")] == [True] * 3
+    assert [Path(folder).exists() for folder in store.superseded("t")] == [True] * 5
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -107,4 +109,4 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     assert all(shared in path for path in staged.inputFiles())
     assert spark.conf.get("spark.checkpoint.dir", "") in shared
-    assert staging.counted(spark.range(3).where("id > 5")).rows == 0
+    assert staging.measured(staging.checkpoint, spark.range(3).where("id > 5"), F.count("*"))[1] == 0

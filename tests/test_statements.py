@@ -1,5 +1,7 @@
 """Every query against its SQL statement. The option --tables picks the input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hopweave.cli import find_queries
@@ -11,10 +13,23 @@ QUERIES = find_queries()
 STATED = sorted(set(QUERIES) & set(statements.names()))
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """Runs the selected queries a few at a time, since a single small one leaves most cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    found = result.collect()
+def test_query_matches_its_statement(outcomes, data_dir, name):
+    result, found = outcomes[name].result()
     assert difference(result.columns, found, connect(data_dir).sql(statements.statement(name))) is None
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan(result)
