@@ -48,7 +48,7 @@ def load_logs(files: DataFrame, store: TableStore) -> None:
 
 def load_valid_events(files: DataFrame, store: TableStore) -> None:
     """Write the events that have all required fields to `event`, and the rest with reasons to `quarantine`."""
-    entries = stage(audit.log_entries(files).select(*audit.RECORD_ORDER, *EVENT_COLUMNS))
+    entries = stage(audit.log_entries(files).select(*audit.RECORD_ORDER, *EVENT_COLUMNS, "event_time_text"))
     accepted, rejected = validate(entries.where("record_no > 0"), {name: required(name) for name in REQUIRED_COLUMNS})
     unreadable = entries.where("record_no = 0").selectExpr("*", "'file' AS failed")
-    store.commit({"event": accepted, "quarantine": rejected.unionByName(unreadable)})
+    store.commit({"event": accepted.drop("event_time_text"), "quarantine": rejected.unionByName(unreadable)})

@@ -31,6 +31,7 @@ _RESPONSE = """struct<instancesSet: struct<items: array<struct<
 # The columns of a flat record that are plain SQL over its fields.
 _PLAIN_COLUMNS = {
     "event_id": "coalesce(eventID, '')",
+    "event_time_text": "eventTime",
     "event_source": "coalesce(eventSource, '')",
     "event_name": "coalesce(eventName, '')",
     "source_ip": "coalesce(sourceIPAddress, '')",

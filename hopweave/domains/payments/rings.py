@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hopweave.graph.components import connected_components, implicated, member_lists, with_component_sizes
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import links_within_groups
 from hopweave.operators.ordered import number_rows
 from hopweave.plans.staging import checkpoint
 from hopweave.sinks.store import TableStore
@@ -15,12 +15,10 @@ def shared_card_pairs(users: DataFrame, transfers: DataFrame) -> DataFrame:
 
     Cards are compared along transfers only, so the holders of a popular card are never paired with each other.
     """
-    holders = users.selectExpr("user_id", "array_compact(cards.card_id) AS card_ids").where("size(card_ids) > 0")
-    pairs = transfers.select("from_user_id", "to_user_id").distinct()
-    for end in ("from", "to"):
-        pairs = skew_join(pairs, holders.toDF(f"{end}_user_id", f"{end}_cards"), f"{end}_user_id")
-    shared = "bigint(size(array_intersect(from_cards, to_cards))) AS shared_cards"
-    return pairs.selectExpr("from_user_id", "to_user_id", shared).where("shared_cards > 0")
+    holdings = users.selectExpr("user_id AS member", "explode(array_distinct(cards.card_id)) AS group").dropna()
+    payments = transfers.selectExpr("from_user_id AS src", "to_user_id AS dst").distinct()
+    shared = links_within_groups(payments, holdings).groupBy("src", "dst").count()
+    return shared.toDF("from_user_id", "to_user_id", "shared_cards")
 
 
 def build_tables(users: DataFrame, transfers: DataFrame, store: TableStore) -> None:

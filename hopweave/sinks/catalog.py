@@ -1,6 +1,6 @@
 """Tables in a Spark catalog, where SQL users and other engines find them.
 
-`provider` is any table format that the session knows, such as parquet, iceberg, delta or hudi.
+Tables are external Parquet tables, so replacing or dropping one changes the catalog and never deletes a file.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -42,14 +42,12 @@ def create_table(
     partition_by: Sequence[str] = (),
     location: str | None = None,
     properties: Mapping[str, str] | None = None,
-    provider: str = "parquet",
 ) -> None:
-    """Create a typed table unless it exists. With a `location`, files already there become its rows."""
-    clauses = [f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({schema}) USING {provider}"]
+    """Create a typed table unless it exists, over the files at `location` or else in a new folder."""
+    clauses = [f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({schema}) USING parquet"]
     if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")
-    if location:
-        clauses.append(f"LOCATION {sql_text(location)}")
+        clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})")
+    clauses.append(f"LOCATION {sql_text(location or _new_folder(spark, name))}")
     if properties:
         pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({pairs})")
@@ -72,23 +70,29 @@ def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     return [dict(map(unquote, value.split("=", 1)) for value in row.partition.split("/")) for row in listed]
 
 
-def insert(frame: DataFrame, name: str, overwrite: bool = False) -> None:
-    """Add rows to an existing table, or reload it; columns are matched by name and cast to the table's types."""
+def insert(frame: DataFrame, name: str) -> None:
+    """Add rows to an existing table; columns are matched by name and cast to the table's types."""
     target = frame.sparkSession.table(name).schema
-    typed = frame.select(*[frame[field.name].cast(field.dataType) for field in target])
-    typed.write.insertInto(name, overwrite=overwrite)
+    frame.select(*[frame[field.name].cast(field.dataType) for field in target]).write.insertInto(name)
 
 
-def publish(frame: DataFrame, name: str, mode: str = "overwrite", provider: str = "parquet") -> None:
+def publish(frame: DataFrame, name: str, mode: str = "overwrite") -> None:
     """Create a table from a frame, replacing ('overwrite') or extending ('append') an existing one.
 
     An empty frame is refused, since it usually means that an export failed upstream.
     """
+    spark = frame.sparkSession
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     if frame.isEmpty():
         raise EmptyTableError(f"no rows to publish as {name}")
-    frame.write.saveAsTable(name, format=provider, mode=mode)
+    if mode == "append" and spark.catalog.tableExists(name):
+        insert(frame, name)
+        return
+    folder = _new_folder(spark, name)
+    frame.write.parquet(folder)
+    drop_tables(spark, [name])
+    create_table(spark, name, frame.schema.toDDL(), location=folder)
 
 
 def publish_bucketed(frame: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
@@ -99,7 +103,8 @@ def publish_bucketed(frame: DataFrame, name: str, key: str, buckets: int | None
     """
     spark = frame.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frame.hint("rebalance", key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet")
+    writer = frame.hint("rebalance", key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=_new_folder(spark, name))
     return spark.table(name)
 
 
@@ -113,6 +118,14 @@ def expose(store: TableStore, namespace: str) -> None:
 
 
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
-    """Ask the catalog to drop tables; absent ones are ignored."""
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {_identifier(name)}")
+    """Take external tables out of the catalog; absent ones are ignored. Others would lose their files."""
+    for name in filter(spark.catalog.tableExists, names):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; drop it yourself if its data may go")
+        spark.sql(f"DROP TABLE {_identifier(name)}")
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    namespace, _, table = name.rpartition(".")
+    database = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase())
+    return f"{database.locationUri}/{unique_name(table)}"

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,10 +87,20 @@ def test_catalog_table_life_cycle(spark, frame):
     assert rows(spark.table(table)) == [(1, "a/b")] * 2
     assert catalog.partitions(spark, table) == [{"day": "a/b"}]
     assert ("note", "it's here") in rows(spark.sql(f"SHOW TBLPROPERTIES {table}"))
-    catalog.insert(batch, table, overwrite=True)
-    assert spark.table(table).count() == 1
+    files = spark.table(table).inputFiles()
+    catalog.publish(batch, table, mode="overwrite")
+    assert rows(spark.table(table)) == [("a/b", "1")]
     catalog.drop_tables(spark, [table, table])
     assert not spark.catalog.tableExists(table)
+    assert all(Path(unquote(urlparse(file).path)).exists() for file in files)
+
+
+def test_a_table_that_owns_its_files_is_not_dropped(spark):
+    table = f"{catalog.scratch_namespace(spark, 'test')}.managed"
+    spark.range(1).write.saveAsTable(table)
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.drop_tables(spark, [table])
+    assert spark.table(table).count() == 1
 
 
 def test_a_store_as_catalog_views(spark, store):
