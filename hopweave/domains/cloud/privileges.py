@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
-from hopweave.graph.paths import reach
+from hopweave.graph.shortcuts import shortcuts
 from hopweave.operators.distinct import count_two_hop_ends
 from hopweave.operators.joins import skew_join, tiled_join, with_counts
 from hopweave.operators.ranking import least_values, top_k
+from hopweave.plans.concurrency import run_each
 from hopweave.plans.staging import checkpoint
 
 SENSITIVE = ("pii", "secret")
@@ -49,13 +50,11 @@ def blast_radius(graph: PropertyGraph, holdings: DataFrame, sensitive: Sequence[
     none are left out. Neither figure pairs every holder of a popular role with all of that role's resources.
     """
     holdings = checkpoint(holdings.select("holder", "role_id").distinct())
-    chains = reach(holdings.selectExpr("role_id AS id"), graph.edges("CAN_ASSUME"), ROLE_HOPS, include_start=True)
-    usable = checkpoint(
-        skew_join(holdings, chains, F.expr("role_id = start")).selectExpr("holder AS src", "end AS via").distinct()
-    )
     resources = graph.vertices("Resource").where(F.col("sensitivity").isin(*sensitive)).selectExpr("id AS dst", "name")
-    links = graph.edge_rows("ALLOWS_ACCESS_TO").selectExpr("src AS via", "dst").distinct()
-    allowed = checkpoint(skew_join(links, resources, "dst"))
+    grants = skew_join(graph.edge_rows("ALLOWS_ACCESS_TO").selectExpr("src AS id", "dst").distinct(), resources, "dst")
+    chains, allowed = shortcuts(holdings.selectExpr("role_id AS id"), graph.edges("CAN_ASSUME"), grants, ROLE_HOPS)
+    usable = skew_join(holdings, chains, F.expr("role_id = start")).selectExpr("holder AS src", "via").distinct()
+    usable, allowed = run_each(holdings.sparkSession, checkpoint, [usable, allowed])
 
     # A holder's first names are among the first names of its roles.
     names = least_values(allowed, ["via"], "name", SAMPLE_SIZE, "names").selectExpr("via", "explode(names) AS name")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import lookup
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join, tiled_join, with_counts
-from hopweave.plans.staging import checkpoint
+from hopweave.operators.ranking import top_k
+from hopweave.plans.staging import checkpoint, measured
 
 # A middle vertex that joins more pairs than this is a hub.
 HUB_PAIRS = 250_000
@@ -21,36 +21,37 @@ def count_two_hop_ends(first: DataFrame, second: DataFrame, hub_pairs: int = HUB
     counted as whole classes. Only the pairs that share no hub are listed. `dst` must be a whole number. Both
     inputs are read several times, so materialise them first if they are costly.
     """
-    bits = {hub: 1 << position for position, hub in enumerate(_find_hubs(first, second, hub_pairs))}
-    if not bits:
+    hubs, hub_count = measured(checkpoint, _largest_hubs(first, second, hub_pairs), F.count("*"))
+    if hub_count == 0:
         return _count_distinct(skew_join(first, _packed(second), "via"))
-
-    is_hub = F.col("via").isin(list(bits))
+    # There is at most one hub per bit of a mask.
+    hubs = F.broadcast(hubs)
 
     def hub_sets(hops: DataFrame, end: str) -> DataFrame:
-        mask = F.bit_or(lookup(bits, "via").cast("bigint")).alias(f"{end}_hubs")
-        return checkpoint(hops.where(is_hub).groupBy(end).agg(mask))
+        return checkpoint(hops.join(hubs, "via").groupBy(end).agg(F.bit_or("hub").alias(f"{end}_hubs")))
 
     sources, ends = hub_sets(first, "src"), hub_sets(second, "dst")
-    departures = with_counts(first.where(~is_hub), sources, "src")
-    arrivals = with_counts(second.where(~is_hub), ends, "dst")
+    departures = with_counts(first.join(hubs, "via", "left_anti"), sources, "src")
+    arrivals = with_counts(second.join(hubs, "via", "left_anti"), ends, "dst")
     other_pairs = skew_join(departures, _packed(arrivals), "via").where("src_hubs & dst_hubs = 0")
-    parts = [_count_through_hubs(sources, ends, list(bits.values())), _count_distinct(other_pairs)]
+    parts = [_count_through_hubs(sources, ends, hub_count), _count_distinct(other_pairs)]
     return union_all(parts).groupBy("src").agg(F.sum("ends").alias("ends"))
 
 
-def _find_hubs(first: DataFrame, second: DataFrame, hub_pairs: int) -> list:
+def _largest_hubs(first: DataFrame, second: DataFrame, hub_pairs: int) -> DataFrame:
+    """`via` and its own bit `hub`."""
     sides = union_all([first.selectExpr("via", "true AS inward"), second.selectExpr("via", "false AS inward")])
     sizes = sides.dropna().groupBy("via").agg(F.expr("double(count_if(inward)) * count_if(NOT inward) AS pairs"))
-    largest = sizes.where(f"pairs > {hub_pairs}").orderBy(F.desc("pairs"), "via").limit(_MASK_BITS)
-    return [row.via for row in largest.collect()]
+    largest = top_k(sizes.where(f"pairs > {hub_pairs}"), _MASK_BITS, [F.desc("pairs"), "via"])
+    return largest.selectExpr("via", "shiftleft(1L, place - 1) AS hub")
 
 
-def _count_through_hubs(sources: DataFrame, ends: DataFrame, bits: list[int]) -> DataFrame:
+def _count_through_hubs(sources: DataFrame, ends: DataFrame, hub_count: int) -> DataFrame:
     """Two classes meet at every hub they share and are counted at the lowest of them."""
+    bits = F.lit([1 << position for position in range(hub_count)])
 
     def per_hub(classes: DataFrame, mask: str) -> DataFrame:
-        return classes.withColumn("hub", F.explode(F.lit(bits))).where(f"{mask} & hub != 0")
+        return classes.withColumn("hub", F.explode(bits)).where(f"{mask} & hub != 0")
 
     meetings = tiled_join(
         per_hub(sources.select("src_hubs").distinct(), "src_hubs"),

@@ -10,6 +10,7 @@ from hopweave.graph import levels
 from hopweave.graph import paths as search
 from hopweave.graph.model import directed
 from hopweave.graph.path_counts import count_onward_walks, count_simple_paths, count_trails
+from hopweave.graph.shortcuts import shortcuts
 from tests.helpers import in_order, rows
 
 PAIRS = [(0, 0), (0, 0), (0, 1), (0, 1), (1, 0), (1, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 2), (0, 5), (0, 6), (7, 0)]
@@ -89,6 +90,15 @@ def test_reach_is_the_shortest_of_the_paths(starts, edges, either_join, max_hops
     assert rows(found, "start", "end", "hops", "vertices") == in_order((*pair, *way) for pair, way in shortest.items())
 
 
+@pytest.mark.parametrize("hub_degree", [1, 4, 100])
+def test_shortcuts_reach_the_same_whatever_is_a_hub(spark, edges, hub_degree):
+    vertices = spark.range(9).selectExpr("int(id) AS id")
+    numbered = [(*pair, number) for number, pair in enumerate(PAIRS)]
+    expected = {(start, -visited[-1]) for start in range(9) for visited, _ in walks(start, numbered, 3, None)}
+    first, second = shortcuts(vertices, edges, vertices.selectExpr("id", "-id AS item"), 3, hub_degree)
+    assert set(rows(first.join(second, "via"), "start", "item")) == expected
+
+
 def test_many_large_levels_stay_cheap_to_plan(frame, monkeypatch):
     monkeypatch.setattr(levels, "BROADCAST_ROWS", 0)
     chain = frame("src int, dst int", [(vertex, vertex + 1) for vertex in range(20)])
