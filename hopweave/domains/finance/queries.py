@@ -8,7 +8,7 @@ from hopweave.graph.model import PropertyGraph
 from hopweave.plans.staging import scratch_path
 from hopweave.sinks.store import TableStore
 from hopweave.sources.files import read_table, table_path
-from hopweave.streaming.feeds import replay, stream_files
+from hopweave.streaming.feeds import FILES_PER_BATCH, replay, stream_files
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def finance_live_transfer_totals(spark: SparkSession, data_dir: str) -> DataFram
     """Each account's transfer totals of 2022 and 2023, from a stream that is stopped halfway and resumed."""
     store = TableStore.scratch(spark, "transfer_totals")
     messages = _feed(spark, data_dir).select("feed_offset", "payload")
-    for stream in replay(messages, "feed_offset", scratch_path(spark, "inbox"), deliveries=2):
+    inbox = scratch_path(spark, "inbox")
+    for stream in replay(messages, "feed_offset", inbox, deliveries=2, files_per_batch=FILES_PER_BATCH):
         live_totals.follow_totals(stream, store, start="2022-01-01", end="2024-01-01").awaitTermination()
     return live_totals.current_totals(store)
 

@@ -16,12 +16,17 @@ _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 def skew_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can split a hot key over many tasks.
 
-    It only does so when both sides come straight out of a shuffle. A side that was just grouped by the join
-    key, as any deduplicated table or table of counts is, would be joined in place, and the other side's hot
-    key would land in one task. Coalescing to more partitions than exist moves no rows but hides that layout.
-    A small side is still broadcast by Spark's own size check.
+    It only does so when both sides come straight out of a shuffle and nothing afterwards relies on the join's
+    partitioning. A side that was just grouped by the join key, as any deduplicated table or table of counts is,
+    would be joined in place, and the other side's hot key would land in one task. So would it if the result were
+    grouped by that key. A small side is still broadcast by Spark's own size check.
     """
-    return left.coalesce(_ANY_NUMBER_OF_PARTITIONS).join(right.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return _hide_partitioning(_hide_partitioning(left).join(_hide_partitioning(right), on, how))
+
+
+def _hide_partitioning(frame: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than exist moves no rows, but the planner no longer knows how they lie."""
+    return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def keep_known(frame: DataFrame, column: str, known: DataFrame, key: str | None = None) -> DataFrame:

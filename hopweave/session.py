@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when an aggregation on the same key follows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A generated method of more than 8,000 bytes is never JIT-compiled; Spark then does better to split it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs generate the same classes again and again.

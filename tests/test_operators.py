@@ -82,17 +82,16 @@ def test_least_values_are_limited_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan(least)
 
 
-def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, configure):
+def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure):
     configure(
         {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
     facts = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
-    joined = joins.skew_join(facts, facts.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 30_000
+    joined = joins.skew_join(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.sum("id"), F.max("count"))
+    assert len(joined.collect()) == 10_000
     assert "skew=true" in plan(joined)
 
 
