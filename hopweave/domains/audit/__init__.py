@@ -1 +1,5 @@
-"""Cloud audit logs: accounts, identities, sessions, events and the resources they touch."""
+"""Cloud audit logs: accounts, identities, sessions, events and the resources they touch.
+
+Input: `audit_files` has one row per delivered file, with `file_id` (delivery order), `file_name` and `body`, a JSON
+object with a list `Records`.
+"""

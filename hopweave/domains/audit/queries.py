@@ -19,46 +19,77 @@ def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
 
 
 def audit_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the logs into tables and return the event table."""
+    """Load the logs into tables and return the event table.
+
+    One row per record of every readable file, repeats included; missing text is empty. Accounts, identities,
+    sessions and resources are written beside it, so that later questions needn't parse JSON again.
+    """
     store = TableStore.scratch(spark, "audit")
     load.load_logs(read_table(spark, data_dir, "audit_files"), store)
     return store["event"]
 
 
 def audit_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only complete events and return what went to quarantine, and why."""
+    """Load only complete events and return what went to quarantine, and why.
+
+    One row per record that lacks a required field or a real time, naming the rules it broke. An unreadable file is
+    a single row with record number 0.
+    """
     store = TableStore.scratch(spark, "valid_events")
     load.load_valid_events(read_table(spark, data_dir, "audit_files"), store)
     return store["quarantine"].select("file_id", "record_no", "failed")
 
 
 def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session with its identity."""
+    """Every session with its identity.
+
+    A session is an identity's ARN together with its creation time. Logs disagree with themselves, so session and
+    identity each keep what their first record said.
+    """
     return investigation.session_overview(_records(spark, data_dir))
 
 
 def audit_event_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed resources that each record names."""
+    """The typed resources that each record names.
+
+    One row per naming. Logs don't state resource types, so they are told from the request's keys, and a name's
+    first naming settles its type for good.
+    """
     return investigation.event_resources(with_namings(_records(spark, data_dir)))
 
 
 def audit_resource_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chain from an account over identity, session and event to a resource."""
+    """Every chain from an account over identity, session and event to a resource.
+
+    Shows who was behind each operation. One row per event and resource; an event without a session has no chain.
+    """
     return investigation.resource_paths(_graph(spark, data_dir))
 
 
 def audit_events_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session events per account in February 2017."""
+    """Session events per account in February 2017.
+
+    An event counts once, for the account that its session's identity belongs to, which may not be the one in its
+    own record.
+    """
     graph = investigation.activity_graph(_records(spark, data_dir))
     return investigation.events_per_account(graph, start="2017-02-01", end="2017-03-01")
 
 
 def audit_mfa_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each account did without multi-factor authentication."""
+    """What each account did without multi-factor authentication.
+
+    One row per account and type of resource touched in sessions without MFA, beside the account's session counts.
+    An account that touched nothing that way has one row without a type.
+    """
     return investigation.mfa_exposure(_graph(spark, data_dir))
 
 
 def audit_threat_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts used from addresses that current threat reports list."""
+    """Accounts used from addresses that current threat reports list.
+
+    One row per account and source address that is an active IPv4 indicator, with the number and time span of its
+    events.
+    """
     listed = listed_addresses(read_table(spark, data_dir, "intel_files"))
     return investigation.threat_matches(_records(spark, data_dir), listed)

@@ -8,27 +8,44 @@ from hopweave.sources.files import read_table
 
 
 def call_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense invocations into weighted edges and return them."""
+    """Condense invocations into weighted edges and return them.
+
+    One numbered row per caller and callee, null ends included, so that the weights add up to all invocations.
+    """
     store = TableStore.scratch(spark, "call_graph")
     call_graph.build_tables(read_table(spark, data_dir, "invocations"), store)
     return store["component_call"]
 
 
 def call_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The importance of each component, by weighted PageRank."""
+    """The importance of each component, by weighted PageRank.
+
+    A component matters if components that matter call it often. Scores are positive and sum to 1.
+    """
     return call_graph.importance(read_table(spark, data_dir, "invocations"))
 
 
 def call_high_load_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load records above 90% CPU, with their components and calls."""
+    """Load records above 90% CPU, with their components and calls.
+
+    One row per load record and component, listing the invocations that ran during it.
+    """
     return load.loaded_components(read_table(spark, data_dir, "invocations"), cpu_above=0.9)
 
 
 def call_high_load_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All calls caused by calls above 99.8% CPU."""
+    """All calls caused by calls above 99.8% CPU.
+
+    Shows how far load spreads. One row per loaded call and descendant, at any depth; a cycle of parents ends the
+    stack.
+    """
     return load.loaded_stacks(read_table(spark, data_dir, "invocations"), cpu_above=0.998)
 
 
 def call_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail latency of each called component."""
+    """Median and tail latency of each called component.
+
+    Calls without an answer, or answered before they were made, are left out. Counts and maxima are exact;
+    percentiles are estimates.
+    """
     return load.latency_percentiles(read_table(spark, data_dir, "invocations"))

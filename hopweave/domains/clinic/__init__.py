@@ -1 +1,5 @@
-"""Patient records: oncology follow-up and hospital stays."""
+"""Patient records: oncology follow-up and hospital stays.
+
+Input: `patients` has one wide row per `patient_id`, with numbered follow-up columns, the struct `pathology`, and
+the lists `blood_tests` and `admissions`. `dictionaries` declares the CSV tables that explain their codes.
+"""

@@ -23,7 +23,11 @@ def _dictionary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def oncology_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export and publish the oncology tables, and return all published events."""
+    """Export and publish the oncology tables, and return all published events.
+
+    Follow-up data comes as numbered columns, which a graph can't traverse. They become one row per patient, kind of
+    event and number, each pointing at the one before.
+    """
     store, namespace = TableStore.scratch(spark, "oncology"), scratch_namespace(spark, "oncology")
     oncology_tables.export_tables(_patients(spark, data_dir), store)
     empty = oncology_tables.publish_tables(store, namespace)
@@ -33,52 +37,85 @@ def oncology_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oncology_cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tumours of patients aged 50 to 70 who had adjuvant radiochemotherapy."""
+    """The tumours of patients aged 50 to 70 who had adjuvant radiochemotherapy.
+
+    One row per patient. A margin reported as below a limit, such as '<0.1', is given as that limit and marked as
+    censored.
+    """
     return oncology.cohort(_patients(spark, data_dir), youngest=50, oldest=70, treatment="adjuvant_radiochemotherapy")
 
 
 def oncology_blood_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blood tests compared with their normal range."""
+    """Blood tests compared with their normal range.
+
+    One row per test that has a range. The verdict uses the bounds for the patient's sex, and is null without a
+    reading or any bound.
+    """
     return oncology.rated_blood_tests(_patients(spark, data_dir), _dictionary(spark, data_dir, "reference_ranges"))
 
 
 def oncology_metastasis_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each patient's metastases followed one another."""
+    """How each patient's metastases followed one another.
+
+    One row per unbroken run from the first metastasis to a later one, with its locations and the days between its
+    ends.
+    """
     return oncology.metastasis_chains(_patients(spark, data_dir))
 
 
 def oncology_patient_journey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything within four hops of patient 031."""
+    """Everything within four hops of patient 031.
+
+    One row per vertex, with the shortest distance and the number of paths that repeat no edge. Shared normal ranges
+    lead on to other patients.
+    """
     graph = oncology.journey_graph(_patients(spark, data_dir), _dictionary(spark, data_dir, "reference_ranges"))
     return oncology.journey(graph, patient_id="031")
 
 
 def hospital_diagnosis_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the hospital tables and return each patient's diagnoses with their titles."""
+    """Load the hospital tables and return each patient's diagnoses with their titles.
+
+    One row per diagnosis entry whose code and version are in the dictionary. Other entries are stored but not
+    returned.
+    """
     store = TableStore.scratch(spark, "hospital")
     hospital.load_tables(_patients(spark, data_dir), _dictionary(spark, data_dir, "d_icd_diagnoses"), store)
     return hospital.diagnosis_titles(hospital.stored_graph(store))
 
 
 def hospital_recurring_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 strongest cases of a condition diagnosed five times or more."""
+    """The 50 strongest cases of a condition diagnosed five times or more.
+
+    Finds chronic cases: entries of one code and version are counted over all of a patient's admissions.
+    """
     return hospital.recurring_conditions(_patients(spark, data_dir), least_occurrences=5, k=50)
 
 
 def hospital_complex_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most complex patients, by two measures."""
+    """The 20 most complex patients, by two measures.
+
+    One ranking adds up conditions and procedures; the other ranks patients with many conditions and drugs by their
+    measurements.
+    """
     return hospital.complex_patients(_patients(spark, data_dir), k=20)
 
 
 def hospital_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What else patients with aphasia were diagnosed with."""
+    """What else patients with aphasia were diagnosed with.
+
+    One row per such patient and other known code, from any of their admissions.
+    """
     codes = _dictionary(spark, data_dir, "d_icd_diagnoses")
     found = hospital.comorbidities(_patients(spark, data_dir), codes, title="Aphasia")
     return found.withColumnRenamed("index_entries", "aphasia_entries")
 
 
 def patient_update_reread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the age of patient 031 in a stored table; show the same graph's patients before and after."""
+    """Correct the age of patient 031 in a stored table; show the same graph's patients before and after.
+
+    The graph is a mapping, not a copy, so it sees the change without being reloaded. One row per patient.
+    """
     store = TableStore.scratch(spark, "patients")
     store.commit({"patient": _patients(spark, data_dir)})
     graph = hospital.stored_graph(store)

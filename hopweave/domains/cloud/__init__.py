@@ -1 +1,4 @@
-"""Cloud inventory: who can reach what, and what the internet can reach."""
+"""Cloud inventory: who can reach what, and what the internet can reach.
+
+Input: the CSV tables that `inventory` declares.
+"""

@@ -11,7 +11,7 @@ from hopweave.graph.model import PropertyGraph
 from hopweave.sources.csv_exports import CsvExport, CsvLayout
 from hopweave.sources.files import Tables
 
-CLOUD_TABLES = {
+VERTEX_TABLES = {
     "Users": CsvLayout("user_id bigint, username, account_status, last_login timestamp"),
     "InternetGateways": CsvLayout("internet_gateway_id bigint, name, region"),
     "VPCs": CsvLayout("vpc_id bigint, name"),
@@ -25,6 +25,8 @@ CLOUD_TABLES = {
     "Resources": CsvLayout("resource_id uint64, name, type, sensitivity"),
     "PublicIPs": CsvLayout("public_ip_id bigint, ip_address, network_interface_id bigint"),
     "IngressRules": CsvLayout("ingress_rule_id bigint, security_group_id bigint, protocol, port_range, source"),
+}
+LINK_TABLES = {
     "InternetGatewayVPC": CsvLayout("internet_gateway_id bigint, vpc_id bigint", key_fields=0),
     "RoleResourceAccess": CsvLayout("role_id bigint, resource_id uint64", key_fields=0),
     "UserRoleAssumption": CsvLayout("user_id bigint, role_id bigint, granted_at timestamp", key_fields=0),
@@ -36,6 +38,10 @@ CLOUD_TABLES = {
     "UserInternetGatewayAccessLog": CsvLayout(
         "log_id bigint, user_id bigint, internet_gateway_id bigint, access_time timestamp"
     ),
+}
+CLOUD_TABLES = {
+    **VERTEX_TABLES,
+    **LINK_TABLES,
     "Findings": CsvLayout("finding_id bigint, vm_instance_id bigint, severity, last_observed_at timestamp, cve"),
 }
 

@@ -3,77 +3,129 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.domains.cloud import access, exposure, inventory, privileges
-from hopweave.domains.cloud.inventory import inventory_graph, read_inventory
+from hopweave.domains.cloud.inventory import LINK_TABLES, VERTEX_TABLES, inventory_graph, read_inventory
 from hopweave.graph.integrity import integrity_report
 from hopweave.graph.model import PropertyGraph
 
+_FIREWALL_TABLES = ("VMInstances", "NetworkInterfaces", "SecurityGroups", "IngressRules")
+_EXPOSURE_TABLES = (*_FIREWALL_TABLES, "PublicIPs", "Subnets", "VPCs", "InternetGatewayVPC", "InternetGateways")
+_ROLE_TABLES = ("Roles", "RoleAssumeRole", "RoleResourceAccess", "Resources")
 
-def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
-    return inventory_graph(read_inventory(spark, data_dir).table)
+
+def _graph(spark: SparkSession, data_dir: str, *tables: str) -> PropertyGraph:
+    """A report that joins many tables names them, so that the lines are scanned only once."""
+    export = read_inventory(spark, data_dir)
+    return inventory_graph(export.filed(*tables).table if tables else export.table)
 
 
 def cloud_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All edges of the declared inventory graph, by element id."""
-    return inventory.parallel_edges(inventory_graph(read_inventory(spark, data_dir).table, check=True))
+    """All edges of the declared inventory graph, by element id.
+
+    One row per label and pair of vertices, with the number of parallel edges. Links with a null or unknown end are
+    no edges.
+    """
+    tables = read_inventory(spark, data_dir).filed(*VERTEX_TABLES, *LINK_TABLES)
+    return inventory.parallel_edges(inventory_graph(tables.table, check=True))
 
 
 def cloud_vertex_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every property of every vertex, whatever its label."""
-    return inventory.vertex_properties(_graph(spark, data_dir))
+    """Every property of every vertex, whatever its label.
+
+    One row per vertex and filled property, as text, so that unlike vertices can be searched and exported together.
+    """
+    return inventory.vertex_properties(_graph(spark, data_dir, *VERTEX_TABLES))
 
 
 def cloud_graph_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys, broken links and isolated vertices per label."""
-    export = read_inventory(spark, data_dir)
+    """Repeated keys, broken links and isolated vertices per label.
+
+    Queries silently skip links with a null or unknown end. This report shows how much they skip, with one row for
+    every label.
+    """
+    export = read_inventory(spark, data_dir).filed(*VERTEX_TABLES, *LINK_TABLES)
     as_delivered = inventory_graph(export.good_lines).all_vertices()
     return integrity_report(inventory_graph(export.table), as_delivered)
 
 
 def cloud_admin_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who holds admin access to which internet gateway."""
+    """Who holds admin access to which internet gateway.
+
+    One row per grant, so a repeated grant shows twice.
+    """
     return access.grants(_graph(spark, data_dir), level="admin")
 
 
 def cloud_access_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's gateway accesses since December 2024, numbered from the newest."""
+    """Each user's gateway accesses since December 2024, numbered from the newest.
+
+    One row per logged access of a known user to a known gateway.
+    """
     return access.history(_graph(spark, data_dir), after="2024-12-01")
 
 
 def cloud_top_access_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the most gateway accesses from January 2024 to March 2025."""
+    """The ten users with the most gateway accesses from January 2024 to March 2025.
+
+    Users without accesses count 0 and can still place; ties go to the lower id.
+    """
     return access.busiest_users(_graph(spark, data_dir), first="2024-01-01", last="2025-03-31 23:59:59", k=10)
 
 
 def cloud_access_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gateway accesses per region."""
+    """Gateway accesses per region.
+
+    One row per region, unused ones included, with the count of its busiest gateway.
+    """
     return access.totals_by_region(_graph(spark, data_dir))
 
 
 def cloud_unprotected_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network interfaces without a security group, and their machines."""
+    """Network interfaces without a security group, and their machines.
+
+    A group that doesn't exist protects nothing. An interface without machines still has a row.
+    """
     return exposure.unprotected_interfaces(_graph(spark, data_dir))
 
 
 def cloud_public_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines reachable at a public address, with the number of rules and users that lead to them."""
-    return exposure.public_exposure(_graph(spark, data_dir))
+    """Machines reachable at a public address, with the number of rules and users that lead to them.
+
+    A machine is exposed if its interface has a public address and lies in a VPC that a gateway leads to. One row
+    per machine, address and gateway.
+    """
+    ways_in = ("IngressRuleInternetGateway", "UserInternetGatewayAccess", "Users")
+    return exposure.public_exposure(_graph(spark, data_dir, *_EXPOSURE_TABLES, *ways_in))
 
 
 def cloud_open_management_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines whose security group opens SSH or remote desktop to everyone."""
-    return exposure.open_management_ports(_graph(spark, data_dir))
+    """Machines whose security group opens SSH or remote desktop to everyone.
+
+    One row per open rule and machine behind it, whether or not the machine has a public address yet.
+    """
+    return exposure.open_management_ports(_graph(spark, data_dir, *_FIREWALL_TABLES))
 
 
 def cloud_attack_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposed machines with an open management port and a way to sensitive data."""
-    return exposure.attack_paths(_graph(spark, data_dir))
+    """Exposed machines with an open management port and a way to sensitive data.
+
+    The findings to fix first: a break-in there reaches personal data or secrets through up to three assumed roles.
+    One row per machine, address and port.
+    """
+    return exposure.attack_paths(_graph(spark, data_dir, *_EXPOSURE_TABLES, *_ROLE_TABLES))
 
 
 def cloud_excessive_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines and resources of the roles with more than four permissions."""
+    """Machines and resources of the roles with more than four permissions.
+
+    Candidates for least-privilege cleanup. One row per machine and permission of its role.
+    """
     return privileges.excessive_roles(_graph(spark, data_dir), allowed_permissions=4)
 
 
 def cloud_overprivileged_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the most sensitive resources in reach."""
-    return privileges.overprivileged_users(_graph(spark, data_dir), k=10)
+    """The ten users with the most sensitive resources in reach.
+
+    A user reaches what their roles allow, and what the roles up to three assumptions away allow. These accounts
+    would hurt most if stolen.
+    """
+    return privileges.overprivileged_users(_graph(spark, data_dir, *_ROLE_TABLES, "Users", "UserRoleAssumption"), k=10)

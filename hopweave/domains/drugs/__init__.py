@@ -1 +1,4 @@
-"""A drug knowledge graph: vocabularies, products, targets and adverse events."""
+"""A drug knowledge graph: vocabularies, products, targets and adverse events.
+
+Input: the CSV tables that `tables` declares.
+"""

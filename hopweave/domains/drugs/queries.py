@@ -3,45 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.domains.drugs import reports, views
-from hopweave.domains.drugs.tables import DRUG_TABLES
+from hopweave.domains.drugs.tables import DRUG_TABLES, PRODUCT_TABLES
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import CsvExport
-from hopweave.sources.files import Tables
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Tables:
-    return CsvExport.read(spark, data_dir, "drug", DRUG_TABLES).table
+def _export(spark: SparkSession, data_dir: str) -> CsvExport:
+    return CsvExport.read(spark, data_dir, "drug", DRUG_TABLES)
 
 
 def drug_vocabulary_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and export the vocabularies, and return all their entries."""
+    """Build and export the vocabularies, and return all their entries.
+
+    Adverse events and diseases only occur inside other tables, so a graph needs them gathered. One row per view,
+    code and name or mapped disease.
+    """
     store = TableStore.scratch(spark, "drug_vocabularies")
-    views.write_vocabularies(_tables(spark, data_dir), store)
+    views.write_vocabularies(_export(spark, data_dir).filed(*views.VOCABULARY_SOURCES).table, store)
     return views.vocabulary_entries(store)
 
 
 def drug_bridge_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the edge tables between drugs, classes, products and exclusivities, and return all their edges."""
+    """Build the edge tables between drugs, classes, products and exclusivities, and return all their edges.
+
+    The sources link these by names and compound numbers; the edges link them by id. One row per edge, repeats kept.
+    """
     store = TableStore.scratch(spark, "drug_bridges")
-    views.write_bridges(_tables(spark, data_dir), store)
+    views.write_bridges(_export(spark, data_dir).filed(*views.BRIDGE_SOURCES).table, store)
     return views.bridge_edges(store)
 
 
 def drug_adverse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug's significant adverse events."""
-    return reports.adverse_signals(_tables(spark, data_dir))
+    """Each drug's significant adverse events.
+
+    One row per report whose likelihood ratio is above its threshold, numbered per drug from the weakest.
+    """
+    return reports.adverse_signals(_export(spark, data_dir).table)
 
 
 def drug_class_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible substitutes for each drug."""
-    return reports.class_alternatives(_tables(spark, data_dir))
+    """Possible substitutes for each drug.
+
+    A substitute shares a therapeutic class, has another stem, and has a product that no exclusivity protects. One
+    row per ordered pair.
+    """
+    tables = _export(spark, data_dir).filed("structures", "struct2atc", *PRODUCT_TABLES)
+    return reports.class_alternatives(tables.table)
 
 
 def drug_mechanism_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The human targets that drugs act through, with FDA approval and market status."""
-    return reports.mechanism_targets(_tables(spark, data_dir), organism="Homo sapiens", agency="FDA")
+    """The human targets that drugs act through, with FDA approval and market status.
+
+    One row per recorded activity that is a mechanism of action.
+    """
+    return reports.mechanism_targets(_export(spark, data_dir).table, organism="Homo sapiens", agency="FDA")
 
 
 def drug_market_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which drugs are FDA-approved, and which are sold in some formulation."""
-    return reports.market_status(_tables(spark, data_dir), agency="FDA")
+    return reports.market_status(_export(spark, data_dir).table, agency="FDA")

@@ -25,5 +25,6 @@ DRUG_TABLES = {
     "activity": CsvLayout("id bigint, struct_id bigint, target_id bigint, moa int, organism, act_value double"),
 }
 
+PRODUCT_TABLES = ("ob_product", "ob_exclusivity", "struct2obprod")
 # A product and its exclusivities are tied by these two numbers together.
 PRODUCT_KEY = ["appl_no", "product_no"]

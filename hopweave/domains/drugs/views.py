@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hopweave.domains.drugs.tables import ADVERSE_TABLES, PRODUCT_KEY
+from hopweave.domains.drugs.tables import ADVERSE_TABLES, PRODUCT_KEY, PRODUCT_TABLES
 from hopweave.functions.text import stable_id
 from hopweave.operators.dedup import number_copies, union_all
 from hopweave.operators.joins import skew_join
@@ -10,7 +10,9 @@ from hopweave.sinks.store import TableStore
 from hopweave.sources.files import Tables
 
 VOCABULARIES = ("adverse_event", "umls", "snomed", "umls_to_doid", "snomed_to_doid")
+VOCABULARY_SOURCES = (*ADVERSE_TABLES, "doid_xref", "omop_relationship")
 BRIDGES = ("drug_to_atc", "interaction", "product_exclusivity", "drug_product")
+BRIDGE_SOURCES = ("struct2atc", "atc_ddd", "ddi", "drug_class", *PRODUCT_TABLES)
 
 
 def write_vocabularies(table: Tables, store: TableStore) -> None:

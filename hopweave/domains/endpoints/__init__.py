@@ -1 +1,5 @@
-"""Security events of company devices: attack chains and lateral movement."""
+"""Security events of company devices: attack chains and lateral movement.
+
+Input: `endpoint_events` has `event_id`, `event_class`, `event_time`, `device_id`, `user_id`, `is_admin` and
+`outcome`, plus the fields of each class. Rows with the same id are copies.
+"""

@@ -7,15 +7,26 @@ from hopweave.sources.files import read_table
 
 
 def endpoint_attack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Critical accesses preceded by a non-admin login and an attack tool."""
+    """Critical accesses preceded by a non-admin login and an attack tool.
+
+    The three must happen on one device, in that order. One row per access, with the number of such chains that end
+    in it.
+    """
     return detections.attack_chains(read_table(spark, data_dir, "endpoint_events"))
 
 
 def endpoint_lateral_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network flows to a device that later accesses a critical resource."""
+    """Network flows to a device that later accesses a critical resource.
+
+    The sign of an attacker moving between devices. One row per flow, with the number of later accesses and the
+    first of them.
+    """
     return detections.lateral_movement(read_table(spark, data_dir, "endpoint_events"))
 
 
 def endpoint_privilege_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful privilege escalations by non-admins."""
+    """Successful privilege escalations by non-admins.
+
+    One row per event that names its user and device.
+    """
     return detections.privilege_escalations(read_table(spark, data_dir, "endpoint_events"))

@@ -9,7 +9,10 @@ from hopweave.sources.files import read_table
 
 
 def csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every export folder and report what became of each table's lines."""
+    """Load every export folder and report what became of each table's lines.
+
+    Every data line is rejected, superseded by a later line with its key, or loaded. One row per delivered table.
+    """
     store = TableStore.scratch(spark, "exports")
     load_export(read_table(spark, data_dir, "csv_lines"), EXPORT_LAYOUTS, store)
     return load_report(store)

@@ -1 +1,5 @@
-"""Banking: people, companies, accounts and loans, fed by one mixed message stream."""
+"""Banking: people, companies, accounts and loans, fed by one mixed message stream.
+
+Input: `finance_feed` has one row per message, with `feed_offset` (feed order), `phase` (snapshot or incremental)
+and a JSON `payload`. Of the records with one label and key, the one with the highest offset is current.
+"""

@@ -29,14 +29,22 @@ def _large_in_2022() -> Column:
 
 
 def finance_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into typed tables and return where every message went."""
+    """Stream the feed into typed tables and return where every message went.
+
+    One row per message: its label, or the reason why it is a dead letter. Nothing is dropped for being late or
+    repeated.
+    """
     store = TableStore.scratch(spark, "banking")
     ingest.follow_feed(_stream(spark, data_dir), store).awaitTermination()
     return ingest.deliveries(store)
 
 
 def finance_snapshot_then_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the snapshot, stream the rest into the same tables, and count the graph after each."""
+    """Load the snapshot, stream the rest into the same tables, and count the graph after each.
+
+    One row per label. An edge only counts once both its vertices have arrived, so it may appear in the second count
+    only.
+    """
     store = TableStore.scratch(spark, "banking")
 
     def counts(moment: str) -> DataFrame:
@@ -51,7 +59,11 @@ def finance_snapshot_then_increment(spark: SparkSession, data_dir: str) -> DataF
 
 
 def finance_live_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's transfer totals of 2022 and 2023, from a stream that is stopped halfway and resumed."""
+    """Each account's transfer totals of 2022 and 2023, from a stream that is stopped halfway and resumed.
+
+    One row per account, with count, sum and maximum of its outgoing and incoming transfers. A redelivered transfer
+    counts once.
+    """
     store = TableStore.scratch(spark, "transfer_totals")
     messages = _feed(spark, data_dir).select("feed_offset", "payload")
     inbox = scratch_path(spark, "inbox")
@@ -61,36 +73,58 @@ def finance_live_transfer_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def finance_account_type_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfer volume of 2022 by the type of the sending account."""
+    """The transfer volume of 2022 by the type of the sending account.
+
+    Amounts are added as exact decimals. Transfers without an amount count, but don't affect the sums and means.
+    """
     graph = banking_graph(_feed(spark, data_dir), ["AccountTransferAccount"], ["accountType", "amount", "createTime"])
     return reports.flows_by_account_type(graph, start="2022-01-01", end="2023-01-01")
 
 
 def finance_transfer_loan_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chains of large transfers that carried loan money to people in 2022."""
+    """The chains of large transfers that carried loan money to people in 2022.
+
+    A laundering pattern: a loan deposit of a million or more, passed on by up to three such transfers. One row per
+    deposit, chain and ownership.
+    """
     return money_trails.loan_paths(_loan_graph(spark, data_dir), _large_in_2022())
 
 
 def finance_loan_funds_gathered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The large loan deposits of 2022 in the accounts that feed each person."""
+    """The large loan deposits of 2022 in the accounts that feed each person.
+
+    One row per person and account up to three large transfers upstream. Its deposits count once, however many
+    chains there are.
+    """
     return money_trails.loan_funds_gathered(_loan_graph(spark, data_dir), _large_in_2022())
 
 
 def finance_fund_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each person's money may have gone in 2022 and 2023, over transfers in time order."""
+    """Where each person's money may have gone in 2022 and 2023, over transfers in time order.
+
+    Money can only move on after it has arrived. One row per person and sequence of up to four accounts, with the
+    earliest possible arrival.
+    """
     graph = banking_graph(_feed(spark, data_dir), ["PersonOwnAccount", "AccountTransferAccount"], ["createTime"])
     return money_trails.fund_traces(graph, start="2022-01-01", end="2024-01-01")
 
 
 def finance_owner_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company transfers, and loan repayments of people born after 1998-01-01, with their edges."""
+    """Company transfers, and loan repayments of people born after 1998-01-01, with their edges.
+
+    One row per path of owner, ownership, account, payment and payee.
+    """
     labels = ["CompanyOwnAccount", "PersonOwnAccount", "AccountTransferAccount", "AccountRepayLoan"]
     graph = banking_graph(_feed(spark, data_dir), labels, ["birthday", "amount", "createTime"])
     return reports.owner_paths(graph, born_after="1998-01-01")
 
 
 def finance_investment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten investors with the largest weighted share of loan money."""
+    """The ten investors with the largest weighted share of loan money.
+
+    A pathway runs from a person over a company and its account to a loan deposit, which is weighted by the person's
+    stake.
+    """
     labels = ["PersonInvestCompany", "CompanyOwnAccount", "LoanDepositAccount"]
     return reports.top_investors(banking_graph(_feed(spark, data_dir), labels, ["personName", "ratio", "amount"]), k=10)
 

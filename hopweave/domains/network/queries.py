@@ -12,7 +12,11 @@ def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
 
 
 def network_failure_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything within three hops downstream of a failed service node."""
+    """Everything within three hops downstream of a failed service node.
+
+    One row per sequence of nodes and balancers without repeats, the failed node alone included, with the number of
+    routes along it.
+    """
     graph = _graph(spark, data_dir)
     return topology.downstream_paths(graph, graph.vertices("servicenode").where("status = 'failed'"), max_hops=3)
 

@@ -1 +1,5 @@
-"""A news corpus as a graph of articles, outlets, entities and claims."""
+"""A news corpus as a graph of articles, outlets, entities and claims.
+
+Input: `articles` has one row per fetch, with `fetch_id` (fetch order), `url`, `title`, `outlet`, `author`,
+`category`, `published_at`, `body`, and an annotator's notes as the list `extractions`.
+"""

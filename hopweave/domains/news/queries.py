@@ -21,43 +21,68 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_metadata_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the graph of articles, outlets, authors and categories, and return its edges."""
+    """Build the graph of articles, outlets, authors and categories, and return its edges.
+
+    One row per article and filled outlet, author or category. Later fetches never change an article's id.
+    """
     store = TableStore.scratch(spark, "article_graph")
     metadata.build_metadata_graph(_fetches(spark, data_dir), store)
     return metadata.metadata_edges(store)
 
 
 def article_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article in paragraph-aligned chunks of up to 5,000 characters."""
+    """Every article in paragraph-aligned chunks of up to 5,000 characters.
+
+    Extraction finds more in small pieces than in whole articles. Paragraphs are never cut, so a longer one is a
+    chunk alone.
+    """
     return chunk_articles(current_articles(_fetches(spark, data_dir), "body"))
 
 
 def article_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the entities and return one mention per article and entity."""
+    """Write the entities and return one mention per article and entity.
+
+    Spellings that differ only in case or surrounding space are one entity. A mention has the first spelling and the
+    commonest type.
+    """
     store = TableStore.scratch(spark, "mentions")
     entities.write_mentions(_fetches(spark, data_dir), store)
     return store["MENTIONS"]
 
 
 def article_fact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the claims and relations and return them with their spans."""
+    """Write the claims and relations and return them with their spans.
+
+    One row per distinct statement of an article. The span shows where its sentence stands in the body, so that it
+    can be cited.
+    """
     store = TableStore.scratch(spark, "facts")
     entities.write_facts(_fetches(spark, data_dir), store)
     return entities.stored_facts(store)
 
 
 def article_graph_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality metrics of the document graph."""
+    """Quality metrics of the document graph.
+
+    One row per metric: sizes, relations per label, malformed extractions, facts found in their article, described
+    articles and unconnected entities.
+    """
     return entities.quality_report(_fetches(spark, data_dir))
 
 
 def article_outlet_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities that each pair of outlets both cover."""
+    """The entities that each pair of outlets both cover.
+
+    One row per entity and pair of outlets, with each outlet's number of articles and its latest.
+    """
     return bridges.outlet_bridges(_fetches(spark, data_dir))
 
 
 def article_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the fetches in order, stopping halfway and resuming, and return what was processed per article."""
+    """Stream the fetches in order, stopping halfway and resuming, and return what was processed per article.
+
+    Extraction is the costly step, so a fetch is skipped if its body is the same as in the url's previous fetch.
+    """
     store = TableStore.scratch(spark, "refresh")
     fetches = _fetches(spark, data_dir).select("fetch_id", "url", "body", "extractions")
     for stream in replay(fetches, "fetch_id", scratch_path(spark, "inbox"), deliveries=2):
@@ -66,17 +91,27 @@ def article_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def question_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridging evidence for each question, and whether to abstain."""
+    """The bridging evidence for each question, and whether to abstain.
+
+    Evidence is an entity that both of the question's outlets mention. Phrases that try to instruct a model are
+    flagged and change nothing else.
+    """
     return bridges.question_evidence(_questions(spark, data_dir), _fetches(spark, data_dir))
 
 
 def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer to each question from the entities that bridge its outlets, with the articles it rests on."""
+    """An answer to each question from the entities that bridge its outlets, with the articles it rests on.
+
+    One row per question; see `answers` for how the entity is chosen.
+    """
     return answers.answer_questions(_questions(spark, data_dir), _fetches(spark, data_dir))
 
 
 def article_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed entities, relations and claims from every chunk, by word statistics learned from the corpus."""
+    """Typed entities, relations and claims from every chunk, by word statistics learned from the corpus.
+
+    It needs no outside model. `extraction.extract_with_model` gives the same rows from a language model.
+    """
     return extraction.extract_with_statistics(
         article_chunks(spark, data_dir), current_extractions(_fetches(spark, data_dir))
     )

@@ -1 +1,5 @@
-"""A software registry: dependencies, vulnerabilities, builds and deployments."""
+"""A software registry: dependencies, vulnerabilities, builds and deployments.
+
+Input: `packages` has one row per `package_name`, whose `kind` is package or service, with the lists `dependencies`,
+`maintainers`, `severities`, `builds` and `deployments`.
+"""

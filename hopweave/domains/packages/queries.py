@@ -7,30 +7,49 @@ from hopweave.sources.files import read_table
 
 
 def service_dependency_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dependency path of each service, up to ten hops."""
+    """Every dependency path of each service, up to ten hops.
+
+    A service's software bill of materials. One row per path that uses no dependency edge twice.
+    """
     return dependencies.service_paths(read_table(spark, data_dir, "packages"), max_hops=10)
 
 
 def service_vulnerability_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services within ten hops of a vulnerability of severity above five."""
+    """Services within ten hops of a vulnerability of severity above five.
+
+    One row per service and vulnerable package, with a shortest path that shows how it gets in.
+    """
     return dependencies.vulnerability_exposure(read_table(spark, data_dir, "packages"), severity_above=5, max_hops=10)
 
 
 def service_maintainer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services within ten hops of a package whose maintainer also keeps a vulnerable one."""
+    """Services within ten hops of a package whose maintainer also keeps a vulnerable one.
+
+    A maintainer's other packages hint at the risk in this one. One row per service, package and maintainer.
+    """
     return dependencies.maintainer_exposure(read_table(spark, data_dir, "packages"), max_hops=10)
 
 
 def package_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much depends on each package within six hops."""
+    """How much depends on each package within six hops.
+
+    Shows what a breaking change would touch. One row per package; each dependent counts once.
+    """
     return dependencies.dependents(read_table(spark, data_dir, "packages"), max_hops=6)
 
 
 def build_failure_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed builds within six hops upstream of each failing artifact."""
+    """Failed builds within six hops upstream of each failing artifact.
+
+    Points at likely root causes. One row per failing artifact and failed build of a dependency, with the number of
+    paths between them.
+    """
     return releases.failure_lineage(read_table(spark, data_dir, "packages"), max_hops=6)
 
 
 def package_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The builds and deployments of each artifact in order."""
+    """The builds and deployments of each artifact in order.
+
+    One numbered row per step, with the status of the step before. Steps without a time come last.
+    """
     return releases.release_history(read_table(spark, data_dir, "packages"))

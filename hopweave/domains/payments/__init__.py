@@ -1 +1,5 @@
-"""A payment platform: rings of users who pay each other and share cards."""
+"""A payment platform: rings of users who pay each other and share cards.
+
+Input: `pay_users` has `user_id`, `fraud_money_transfer` (1 for confirmed fraud) and the list `cards`;
+`pay_transfers` has `from_user_id` and `to_user_id`.
+"""

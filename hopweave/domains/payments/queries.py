@@ -16,16 +16,25 @@ def _run(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, DataFrame
 
 
 def pay_shared_card_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the payment tables and return the numbered pairs of users who paid each other and share a card."""
+    """Build the payment tables and return the numbered pairs of users who paid each other and share a card.
+
+    Paying someone who holds the same card suggests one actor behind both accounts. One row per sender and receiver.
+    """
     edges = _run(spark, data_dir, rings.build_tables)["shared_card_transfer"]
     return edges.select("from_user_id", "to_user_id", "pair_id", "shared_cards")
 
 
 def pay_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user with the ring that shared-card transfers put them in."""
+    """Every user with the ring that shared-card transfers put them in.
+
+    A ring is a connected component, named by its least user id. A user without such transfers is a ring alone.
+    """
     return _run(spark, data_dir, rings.find_rings)["user_component"]
 
 
 def pay_fraud_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unconfirmed users in a ring with a confirmed fraudster."""
+    """Unconfirmed users in a ring with a confirmed fraudster.
+
+    One row per suspect, with the size of the ring and its number of fraudsters.
+    """
     return _run(spark, data_dir, rings.find_suspects)["suspect"]

@@ -1 +1,4 @@
-"""An online marketplace: customers, sellers, orders and reviews."""
+"""An online marketplace: customers, sellers, orders and reviews.
+
+Input: the CSV tables that `tables` declares.
+"""

@@ -5,32 +5,43 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.domains.shop import sales, tables
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import CsvExport
-from hopweave.sources.files import Tables
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Tables:
-    return CsvExport.read(spark, data_dir, "shop", tables.SHOP_TABLES).table
+def _export(spark: SparkSession, data_dir: str) -> CsvExport:
+    return CsvExport.read(spark, data_dir, "shop", tables.SHOP_TABLES)
 
 
 def shop_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the shop tables and return each order with its buyer, items and payments."""
+    """Build the shop tables and return each order with its buyer, items and payments.
+
+    The export has a new customer row for every purchase. Orders are re-keyed to the person, who keeps the address
+    of their first row.
+    """
     store = TableStore.scratch(spark, "shop")
-    tables.build_tables(_tables(spark, data_dir), store)
+    tables.build_tables(_export(spark, data_dir).filed().table, store)
     return tables.order_overview(store)
 
 
 def shop_sales_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten seller locations and ten categories with the most sales."""
-    return sales.rankings(_tables(spark, data_dir), k=10)
+    """The ten seller locations and ten categories with the most sales.
+
+    A sale is an item of an order with a known customer, whatever the order's status.
+    """
+    return sales.rankings(_export(spark, data_dir).table, k=10)
 
 
 def shop_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's revenue in 2017 and mean score, with the ten best rated marked."""
-    return sales.seller_scorecard(_tables(spark, data_dir), year=2017, k=10).withColumnRenamed(
-        "revenue", "revenue_2017"
-    )
+    """Each seller's revenue in 2017 and mean score, with the ten best rated marked.
+
+    One row per seller with a sale. An order's review counts once for each of the seller's items in it.
+    """
+    scorecard = sales.seller_scorecard(_export(spark, data_dir).table, year=2017, k=10)
+    return scorecard.withColumnRenamed("revenue", "revenue_2017")
 
 
 def shop_city_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that each city buys, by popularity."""
-    return sales.products_by_city(_tables(spark, data_dir))
+    """The products that each city buys, by popularity.
+
+    One row per city and product. The city is the buyer's own, not that of the single purchase.
+    """
+    return sales.products_by_city(_export(spark, data_dir).table)

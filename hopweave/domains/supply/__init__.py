@@ -1 +1,4 @@
-"""A supply chain: suppliers, parts, the orders that use them and their customers."""
+"""A supply chain: suppliers, parts, the orders that use them and their customers.
+
+Input: tables in the layout of the TPC-H benchmark.
+"""

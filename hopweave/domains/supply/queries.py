@@ -19,28 +19,45 @@ def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
 
 
 def supply_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the business each supplier's failure could touch."""
+    """How much of the business each supplier's failure could touch.
+
+    One row per supplier: its parts, and the distinct orders and customers that use those parts, whoever delivered
+    them.
+    """
     return network.failure_impact(_graph(spark, data_dir))
 
 
 def supply_single_source_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parts with a single supplier in a region."""
+    """Parts with a single supplier in a region.
+
+    Single points of failure. One row per region and part, with that supplier and the number of orders that use the
+    part.
+    """
     return network.single_source_parts(_graph(spark, data_dir))
 
 
 def supply_shared_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parts that two market segments both rely on."""
+    """Parts that two market segments both rely on.
+
+    A shortage of these hits both segments at once. One row per part and pair of segments.
+    """
     return network.shared_parts(_graph(spark, data_dir))
 
 
 def supply_part_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling, worst-selling and most widely used parts."""
+    """The five best-selling, worst-selling and most widely used parts.
+
+    Sales are measured in quantity, among parts that were ordered at all; use is measured in distinct orders.
+    """
     table = _tables(spark, data_dir)
     return parts.rankings(table("part"), table("lineitem"), k=5)
 
 
 def supply_part_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full lineage of the five best-selling parts."""
+    """The full lineage of the five best-selling parts.
+
+    One row per path from a part: to an order, on to its customer's nation, or over a supplier to its region.
+    """
     table = _tables(spark, data_dir)
     return parts.lineage(network.supply_graph(table, parts.best_seller_lines(table("part"), table("lineitem"), k=5)))
 

@@ -14,20 +14,34 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def telecom_churn_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each remaining customer talks to customers who have left."""
+    """How much each remaining customer talks to customers who have left.
+
+    People tend to follow their contacts out. One row per customer with such calls, in either direction.
+    """
     return customers.churn_contacts(_tables(spark, data_dir))
 
 
 def telecom_top_caller_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The support tickets of the top 5% of callers."""
+    """The support tickets of the top 5% of callers.
+
+    Shows what troubles the heaviest users. Numbers are ranked by their calls to other customers; one row per
+    ticket.
+    """
     return customers.top_caller_tickets(_tables(spark, data_dir), share=Fraction(5, 100))
 
 
 def telecom_escalated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unhappy customers who are in touch with each other or with the same people."""
+    """Unhappy customers who are in touch with each other or with the same people.
+
+    Discontent spreads along contacts. One row per pair of customers with an escalated ticket.
+    """
     return customers.escalated_pairs(_tables(spark, data_dir))
 
 
 def telecom_family_plan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the members of each family plan call one another."""
+    """How much the members of each family plan call one another.
+
+    A plan without internal calls may not be a family. One row per plan, with the number of members who call no
+    other.
+    """
     return customers.family_plan_calls(_tables(spark, data_dir))

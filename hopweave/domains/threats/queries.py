@@ -23,34 +23,54 @@ def _in_two_runs(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, T
 
 
 def pulse_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import all pulse files and return the pulses with their indicator counts."""
+    """Import all pulse files and return the pulses with their indicator counts.
+
+    A later file overwrites a pulse and its indicators, but links are only ever added. A file with any required
+    field missing is skipped whole.
+    """
     return imports.imported_pulses(_in_two_runs(spark, data_dir, imports.import_pulses))
 
 
 def pulse_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dictionaries of tags, countries and the like, and return their links to pulses."""
+    """Build the dictionaries of tags, countries and the like, and return their links to pulses.
+
+    One row per pulse and entry that any of its revisions listed. An entry keeps its id through later imports.
+    """
     return imports.dictionary_links(_in_two_runs(spark, data_dir, imports.import_dictionaries))
 
 
 def pulse_subscription_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the subscription log and return which pulses end up stored."""
+    """Follow the subscription log and return which pulses end up stored.
+
+    The latest event about a pulse or its author decides; a pulse without events is stored. One row per pulse.
+    """
     store = _in_two_runs(spark, data_dir, subscriptions.sync_subscriptions)
     return store["pulse"].select("pulse_id", "author_name", "stored", "events", "decided_at")
 
 
 def ip_feed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all address feed downloads and return the state of every address."""
+    """Apply all address feed downloads and return the state of every address.
+
+    A download replaces its feed's set. Addresses that it no longer lists stay on record as expired.
+    """
     store = _in_two_runs(spark, data_dir, feeds.replace_ip_sets)
     return store["feed_indicator"].select("feed", "indicator", "is_active", "title", "expiration", "added_at")
 
 
 def family_domain_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all domain feed downloads and return the domains of each malware family."""
+    """Apply all domain feed downloads and return the domains of each malware family.
+
+    A family's pulse is created by its first file with domains and only ever grows. One row per pulse and domain.
+    """
     return feeds.family_domains(_in_two_runs(spark, data_dir, feeds.extend_family_pulses))
 
 
 def pulse_indicator_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators of the current pulses after all edit files."""
+    """The indicators of the current pulses after all edit files.
+
+    An edit adds an absent indicator and overwrites the fields that it gives. An expiry in the future reactivates
+    the indicator.
+    """
     downloads, store = _downloads(spark, data_dir), TableStore.scratch(spark, "edits")
     edits.start_from_pulses(downloads, store)
     edits.apply_edits(downloads, store)
@@ -58,37 +78,62 @@ def pulse_indicator_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malware_event_to_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert malware events and return the resulting indicators with their pulses."""
+    """Convert malware events and return the resulting indicators with their pulses.
+
+    One row per attribute that is meant for detection and has a known type. Sharing level and adversary come from
+    the event's tags.
+    """
     store = TableStore.scratch(spark, "malware_events")
     malware_events.convert_events(_downloads(spark, data_dir), store)
     return malware_events.converted_indicators(store)
 
 
 def pulse_indicator_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable indicators of one author's pulses modified since March 2025."""
+    """The usable indicators of one author's pulses modified since March 2025.
+
+    A feed for detection tools. One row per entry of a current pulse, inactive and repeated ones included.
+    """
     return reports.export_indicators(_downloads(spark, data_dir), author="zovaq_labs", since="2025-03-01")
 
 
 def pulse_top_by_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten pulses with the most indicators."""
+    """The ten pulses with the most indicators.
+
+    Indicators of all revisions count. Each row also has the number of pulses and the overall maximum.
+    """
     return reports.largest_pulses(_downloads(spark, data_dir), k=10)
 
 
 def pulse_shared_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicators that tie several pulses together."""
+    """Indicators that tie several pulses together.
+
+    Shared infrastructure suggests a common actor. One row per link between such an indicator and a pulse.
+    """
     return reports.shared_indicators(_downloads(spark, data_dir))
 
 
 def pulse_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 latest pulses about phishing."""
+    """The 25 latest pulses about phishing.
+
+    Searches the names and descriptions of current pulses, in any case. Each row also has the total number of
+    matches.
+    """
     return reports.search(_downloads(spark, data_dir), "phishing")
 
 
 def indicator_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each looked-up indicator is malicious, and on what evidence."""
+    """Whether each looked-up indicator is malicious, and on what evidence.
+
+    One row per indicator, from its latest detail file. Being in a pulse raises no alert for an address or host that
+    is known to be good.
+    """
     return details.reputation(_downloads(spark, data_dir))
 
 
 def indicator_detail_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail documents as one wide table."""
+    """Detail documents as one wide table.
+
+    One row per readable file and one column per nested field, for spreadsheets and SQL. Lists stay whole, as JSON
+    text.
+    """
     return details.flat_details(_downloads(spark, data_dir))

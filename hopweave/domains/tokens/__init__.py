@@ -1 +1,5 @@
-"""Token transfers on a blockchain: where funds come from and where they go."""
+"""Token transfers on a blockchain: where funds come from and where they go.
+
+Input: `token_transfers` has one row per movement, identified by `transaction_hash` and `log_index`, with
+`token_address`, `from_address`, `to_address`, `amount` and its block. Rows with the same identity are copies.
+"""

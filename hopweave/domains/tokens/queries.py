@@ -19,7 +19,11 @@ def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish 2026-01-01 as a table, then backfill all other dates, and summarise each date."""
+    """Publish 2026-01-01 as a table, then backfill all other dates, and summarise each date.
+
+    The daily files become partitions where they lie, without being rewritten. A date that is already loaded is
+    skipped.
+    """
     root, table = scratch_path(spark, "daily_transfers"), f"{scratch_namespace(spark, 'tokens')}.transfers"
     daily_table.lay_out_by_date(_transfers(spark, data_dir), root)
     daily_table.load_dates(spark, root, table, "2026-01-01", "2026-01-01", load_no=1)
@@ -29,21 +33,33 @@ def token_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_address_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the address graph into bucketed tables and return each address's degrees from the copy."""
+    """Copy the address graph into bucketed tables and return each address's degrees from the copy.
+
+    There is no table of addresses: they are whatever occurs as token, sender or receiver. One row per address.
+    """
     graph = flows.address_graph(_transfers(spark, data_dir))
     return flows.address_degrees(copy_graph(graph, scratch_namespace(spark, "tokens")))
 
 
 def token_collection_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wallets that feed the collector in the stable token within three transfers."""
+    """The wallets that feed the collector in the stable token within three transfers.
+
+    One row per wallet, with its distance and its number of paths. Parallel transfers make different paths.
+    """
     return flows.feeders(_transfers(spark, data_dir), COLLECTOR, STABLE_TOKEN)
 
 
 def token_outflow_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the stable token goes within three transfers of leaving the collector."""
+    """Where the stable token goes within three transfers of leaving the collector.
+
+    One row per path, with its transfers and addresses.
+    """
     return flows.outflow_paths(_transfers(spark, data_dir), COLLECTOR, STABLE_TOKEN)
 
 
 def token_controller_funding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wallets that the controller funds through one or two middlemen."""
+    """The wallets that the controller funds through one or two middlemen.
+
+    One row per wallet, with its numbers of paths of two and of three transfers, in any tokens.
+    """
     return flows.funded_through_middlemen(_transfers(spark, data_dir), CONTROLLER)

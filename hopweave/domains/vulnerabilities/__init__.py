@@ -1 +1,4 @@
-"""Published vulnerabilities, and the machines that a scanner found them on."""
+"""Published vulnerabilities, and the machines that a scanner found them on.
+
+Input: the downloads of kind cve in `intel_files`, and the cloud inventory with its table `Findings`.
+"""

@@ -110,10 +110,11 @@ def with_faults(lines: DataFrame, layouts: Mapping[tuple[str, str], CsvLayout])
 
 
 class CsvExport:
-    """The tables of one folder of an export."""
+    """The tables of one folder of an export. Every use of a table scans the lines, with its filter pushed down."""
 
     def __init__(self, lines: DataFrame, folder: str, layouts: Mapping[str, CsvLayout]):
         self._lines = lines.where(F.col("folder") == folder).where("line_no != 1")
+        self._folder = folder
         self._layouts = layouts
         self._tables: dict[str, DataFrame] = {}
 
@@ -124,6 +125,15 @@ class CsvExport:
         """One folder of the `csv_lines` table of a data folder."""
         return cls(read_table(spark, data_dir, "csv_lines"), folder, layouts)
 
+    def filed(self, *names: str) -> "CsvExport":
+        """The named tables, or all, after one scan that files each table's lines apart on shared storage.
+
+        It pays off when many tables are used, above all if the lines aren't stored in table order.
+        """
+        layouts = {name: self._layouts[name] for name in names or self._layouts}
+        lines = self._lines.where(F.col("table_name").isin(*layouts)).drop("file_name")
+        return CsvExport(stage(lines, partition_by=["table_name"]), self._folder, layouts)
+
     def good_lines(self, name: str) -> DataFrame:
         """A table's faultless lines, typed and with their `line_id`, superseded ones included."""
         layout = self._layouts[name]
