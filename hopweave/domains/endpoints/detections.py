@@ -4,40 +4,51 @@ Joining events to all earlier ones of a device would be quadratic in a busy devi
 instead one ordered scan of a device's timeline, which `with_running` spreads over many tasks.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
 from hopweave.operators.ordered import running_count, running_max, running_min, running_sum, with_running
+from hopweave.plans.staging import checkpoint
 
 ATTACK_TOOLS = ("mimikatz.exe", "ncat.exe", "psexec.exe", "impacket")
 CRITICAL_LEVELS = ("critical", "high")
 
 
-def _of_class(events: DataFrame, event_class: str, condition: Column | str, *columns: str) -> DataFrame:
-    matching = events.where(F.col("event_class") == event_class).where(condition)
-    timed = matching.where("device_id IS NOT NULL AND event_time IS NOT NULL")
-    return timed.select("event_id", "device_id", "event_time", *columns).distinct()
+def _classified(events: DataFrame, kinds: Mapping[str, Column], *columns: str) -> DataFrame:
+    """Each event with a time and device that is of one of the kinds, once, from a single scan."""
+    kind = F.coalesce(*[F.when(condition, name) for name, condition in kinds.items()])
+    wanted = events.where("device_id IS NOT NULL AND event_time IS NOT NULL").where(reduce(or_, kinds.values()))
+    return wanted.select("event_id", "device_id", "event_time", kind.alias("kind"), *columns).distinct()
+
+
+def _of_class(event_class: str) -> Column:
+    return F.col("event_class") == event_class
 
 
-def _critical_accesses(events: DataFrame) -> DataFrame:
-    is_critical = F.col("criticality").isin(*CRITICAL_LEVELS) & F.col("resource_id").isNotNull()
-    return _of_class(events, "resource_access", is_critical, "resource_id")
+def _is_critical_access() -> Column:
+    return _of_class("resource_access") & F.col("criticality").isin(*CRITICAL_LEVELS) & F.col("resource_id").isNotNull()
 
 
 def attack_chains(events: DataFrame) -> DataFrame:
     """Critical accesses that follow a non-admin login and then an attack tool on the same device."""
-    logins = _of_class(events, "authentication", "user_id IS NOT NULL AND NOT is_admin", "user_id")
-    newcomers = logins.groupBy("device_id", "user_id").agg(F.min("event_time").alias("event_time"))
-    tool_runs = _of_class(events, "process", F.col("process_name").isin(*ATTACK_TOOLS))
-    timeline = union_all(
-        [
-            _critical_accesses(events).selectExpr("*", "'access' AS kind", "3 AS link"),
-            tool_runs.selectExpr("*", "'tool' AS kind", "2 AS link"),
-            logins.selectExpr("*", "'login' AS kind", "1 AS link"),
-            newcomers.selectExpr("*", "'new_user' AS kind", "1 AS link"),
-        ]
+    kinds = {
+        "login": _of_class("authentication") & F.expr("user_id IS NOT NULL AND NOT is_admin"),
+        "tool": _of_class("process") & F.col("process_name").isin(*ATTACK_TOOLS),
+        "access": _is_critical_access(),
+    }
+    links = checkpoint(_classified(events, kinds, "user_id", "resource_id"))
+    # Counting each user's first login on a device counts the distinct users so far.
+    newcomers = (
+        links.where("kind = 'login'")
+        .groupBy("device_id", "user_id")
+        .agg(F.min("event_time").alias("event_time"), F.lit("new_user").alias("kind"))
     )
+    timeline = union_all([links, newcomers])
     # At equal times the later link of a chain sorts first, so only strictly earlier events precede it.
     scanned = with_running(
         timeline,
@@ -51,7 +62,12 @@ def attack_chains(events: DataFrame) -> DataFrame:
             "chain_users": running_max("if(kind = 'tool', users, NULL)"),
             "last_tool_run": running_max("if(kind = 'tool', event_time, NULL)"),
         },
-        order=["event_time", F.desc("link"), "event_id", "user_id"],
+        order=[
+            "event_time",
+            F.expr("CASE kind WHEN 'access' THEN 0 WHEN 'tool' THEN 1 ELSE 2 END"),
+            "event_id",
+            "user_id",
+        ],
         by=["device_id"],
     )
     return scanned.where("kind = 'access' AND chains > 0").selectExpr(
@@ -68,13 +84,15 @@ def attack_chains(events: DataFrame) -> DataFrame:
 
 def lateral_movement(events: DataFrame) -> DataFrame:
     """Flows to another device that goes on to access a critical resource, with the first such access."""
-    moves = _of_class(events, "network_flow", "dst_device_id != device_id", "dst_device_id")
-    timeline = union_all(
-        [
-            moves.selectExpr("event_id", "event_time", "dst_device_id AS victim", "device_id AS attacker"),
-            _critical_accesses(events).withColumnRenamed("device_id", "victim"),
-        ]
-    ).withColumn("is_access", F.col("attacker").isNull())
+    kinds = {"move": _of_class("network_flow") & F.expr("dst_device_id != device_id"), "access": _is_critical_access()}
+    timeline = _classified(events, kinds, "dst_device_id", "resource_id").selectExpr(
+        "event_id",
+        "event_time",
+        "resource_id",
+        "kind = 'access' AS is_access",
+        "if(kind = 'move', device_id, NULL) AS attacker",
+        "if(kind = 'move', dst_device_id, device_id) AS victim",
+    )
     # The scan runs backwards in time. At equal times moves come first, so they only see later accesses.
     scanned = with_running(
         timeline,

@@ -8,7 +8,7 @@ from hopweave.sources.csv_exports import CsvExport
 
 
 def _graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
-    return topology.topology_graph(CsvExport.read(spark, data_dir, "network", topology.NETWORK_TABLES).table)
+    return topology.topology_graph(CsvExport.read(spark, data_dir, "network", topology.NETWORK_TABLES).filed().table)
 
 
 def network_failure_paths(spark: SparkSession, data_dir: str) -> DataFrame:

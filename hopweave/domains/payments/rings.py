@@ -17,7 +17,7 @@ def shared_card_pairs(users: DataFrame, transfers: DataFrame) -> DataFrame:
     """
     holdings = users.selectExpr("user_id AS member", "explode(array_distinct(cards.card_id)) AS group").dropna()
     payments = transfers.selectExpr("from_user_id AS src", "to_user_id AS dst").distinct()
-    shared = links_within_groups(payments, holdings).groupBy("src", "dst").count()
+    shared = links_within_groups(payments, checkpoint(holdings)).groupBy("src", "dst").count()
     return shared.toDF("from_user_id", "to_user_id", "shared_cards")
 
 

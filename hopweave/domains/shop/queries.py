@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.domains.shop import sales, tables
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import CsvExport
+from hopweave.sources.files import Tables
 
+_SALES_TABLES = ("customers", "orders", "order_items")
 
-def _export(spark: SparkSession, data_dir: str) -> CsvExport:
-    return CsvExport.read(spark, data_dir, "shop", tables.SHOP_TABLES)
+
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
+    return CsvExport.read(spark, data_dir, "shop", tables.SHOP_TABLES).filed(*names).table
 
 
 def shop_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +21,7 @@ def shop_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     of their first row.
     """
     store = TableStore.scratch(spark, "shop")
-    tables.build_tables(_export(spark, data_dir).filed().table, store)
+    tables.build_tables(_tables(spark, data_dir), store)
     return tables.order_overview(store)
 
 
@@ -27,7 +30,7 @@ def shop_sales_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sale is an item of an order with a known customer, whatever the order's status.
     """
-    return sales.rankings(_export(spark, data_dir).table, k=10)
+    return sales.rankings(_tables(spark, data_dir, *_SALES_TABLES, "sellers", "products"), k=10)
 
 
 def shop_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +38,8 @@ def shop_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per seller with a sale. An order's review counts once for each of the seller's items in it.
     """
-    scorecard = sales.seller_scorecard(_export(spark, data_dir).table, year=2017, k=10)
-    return scorecard.withColumnRenamed("revenue", "revenue_2017")
+    table = _tables(spark, data_dir, *_SALES_TABLES, "sellers", "order_reviews")
+    return sales.seller_scorecard(table, year=2017, k=10).withColumnRenamed("revenue", "revenue_2017")
 
 
 def shop_city_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +47,4 @@ def shop_city_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per city and product. The city is the buyer's own, not that of the single purchase.
     """
-    return sales.products_by_city(_export(spark, data_dir).table)
+    return sales.products_by_city(_tables(spark, data_dir, *_SALES_TABLES, "products"))

@@ -9,6 +9,7 @@ from hopweave.functions.text import trim
 from hopweave.operators.dedup import first_per_key
 from hopweave.operators.joins import skew_join
 from hopweave.operators.merge import absent_rows, combined, upsert
+from hopweave.plans.staging import checkpoint
 from hopweave.sinks.store import TableStore
 
 # What the pulses and indicators made from domain feeds are called.
@@ -25,7 +26,7 @@ def is_ipv4(text: ColumnOrName) -> Column:
 
 
 def _feed_files(downloads: DataFrame, kind: str) -> DataFrame:
-    return downloads.where(F.col("kind") == kind).dropna(subset=["subject", "body"])
+    return checkpoint(downloads.where(F.col("kind") == kind).dropna(subset=["subject", "body"]))
 
 
 def _lines(files: DataFrame) -> DataFrame:

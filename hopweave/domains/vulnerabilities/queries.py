@@ -9,7 +9,7 @@ from hopweave.sources.files import read_table
 
 
 def _findings_and_machines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    export = read_inventory(spark, data_dir)
+    export = read_inventory(spark, data_dir).filed("Findings", "VMInstances", "NetworkInterfaces", "Subnets")
     machines = findings.machine_locations(inventory_graph(export.table))
     cves = feed.published_ids(read_table(spark, data_dir, "intel_files"))
     return findings.located_findings(export.table("Findings"), cves, machines), machines

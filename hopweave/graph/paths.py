@@ -121,7 +121,7 @@ def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     jumps = edges.where("src != dst").selectExpr(
         "src AS start", "dst AS end", "1 AS hops", "array(src, dst) AS vertices", "false AS from_start"
     )
-    found = [from_starts]
+    found = [checkpoint(from_starts)]
     grown = 1
     while grown:
         onward = jumps.selectExpr("start AS end", "end AS next_end", "slice(vertices, 2, hops) AS more")
