@@ -1,7 +1,6 @@
 """Routing the mixed feed into one table per label."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hopweave.domains.finance.messages import MESSAGE_FIELDS, RECORD_TYPES, classify, typed_field, with_destination
 from hopweave.functions.columns import evaluated_once
 from hopweave.operators.dedup import union_all
+from hopweave.plans.staging import stage
 from hopweave.sinks.store import TableStore
 from hopweave.streaming.avro import avro_fields
 from hopweave.streaming.ingest import Commit, follow
 
 DEAD_LETTERS = "dead_letters"
 _SNAPSHOT_LOADED = "snapshot_loaded"
+_VALUE_FIELDS = list(dict.fromkeys(name for kind in RECORD_TYPES.values() for name in kind.fields[1:]))
 
 
 def follow_feed(feed: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -45,7 +46,8 @@ def follow_topics(
 def load_snapshot(feed: DataFrame, store: TableStore) -> None:
     """Load a batch of messages into the tables that `follow_feed` continues. Later calls do nothing."""
     if not store.mark(_SNAPSHOT_LOADED):
-        _route(classify(feed), partial(store.commit, marks={_SNAPSHOT_LOADED: True}))
+        texts = stage(_field_texts(classify(feed)), partition_by=["destination"])
+        store.commit(append=_tables(texts), marks={_SNAPSHOT_LOADED: True})
 
 
 def deliveries(store: TableStore) -> DataFrame:
@@ -65,26 +67,30 @@ def deliveries(store: TableStore) -> DataFrame:
 
 
 def _route(messages: DataFrame, commit: Commit) -> None:
-    """Parse classified messages once, then give each table its own rows and types."""
-    fields = dict.fromkeys(name for kind in RECORD_TYPES.values() for name in kind.fields[1:])
-    texts = messages.selectExpr(
-        "feed_offset",
-        "destination",
-        "record_key",
-        "if(record_key IS NULL, payload, NULL) AS payload",
-        *[f"document.{name}" for name in fields],
-    )
     # Sorted, each cached block holds a single label, so a table's write skips the blocks of all others.
-    cached = texts.sortWithinPartitions("destination").persist()
-    typed = {name: typed_field(name, name).alias(name) for name in fields}
+    texts = _field_texts(messages).sortWithinPartitions("destination").persist()
+    try:
+        # The tables are written side by side, and each would parse the batch itself if the cache were still empty.
+        texts.count()
+        commit(append=_tables(texts))
+    finally:
+        texts.unpersist()
+
+
+def _field_texts(messages: DataFrame) -> DataFrame:
+    """The fields of all labels side by side, so that a message is parsed once whichever table it goes to."""
+    dead_payload = "if(record_key IS NULL, payload, NULL) AS payload"
+    fields = [f"document.{name}" for name in _VALUE_FIELDS]
+    return messages.selectExpr("feed_offset", "destination", "record_key", dead_payload, *fields)
+
+
+def _tables(texts: DataFrame) -> dict[str, DataFrame]:
+    typed = {name: typed_field(name, name).alias(name) for name in _VALUE_FIELDS}
     tables = {
-        label: cached.where(f"destination = '{label}'").select(
+        label: texts.where(f"destination = '{label}'").select(
             "feed_offset", F.expr(f"record_key AS {kind.key}"), *[typed[name] for name in kind.fields[1:]]
         )
         for label, kind in RECORD_TYPES.items()
     }
-    dead = cached.where("record_key IS NULL").selectExpr("feed_offset", "destination AS reason", "payload")
-    try:
-        commit(append={**tables, DEAD_LETTERS: dead})
-    finally:
-        cached.unpersist()
+    dead = texts.where("record_key IS NULL").selectExpr("feed_offset", "destination AS reason", "payload")
+    return {**tables, DEAD_LETTERS: dead}

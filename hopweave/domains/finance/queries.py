@@ -133,3 +133,9 @@ def finance_top_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the greatest loan balance behind their accounts."""
     labels = ["CompanyOwnAccount", "LoanDepositAccount"]
     return reports.top_borrowers(banking_graph(_feed(spark, data_dir), labels, ["companyName", "balance"]), k=10)
+
+
+def finance_blocked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that are currently blocked, and how many transfers they were part of."""
+    graph = banking_graph(_feed(spark, data_dir), ["AccountTransferAccount"], ["isBlocked", "accountType"])
+    return reports.blocked_accounts(graph)

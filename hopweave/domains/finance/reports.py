@@ -89,3 +89,10 @@ def top_borrowers(graph: PropertyGraph, k: int) -> DataFrame:
     return top_k(totals.join(graph.vertices("Company"), "id"), k, [F.desc("balance"), "id"]).selectExpr(
         "id AS company_id", "place", "companyName AS company_name", "deposits", "balance"
     )
+
+
+def blocked_accounts(graph: PropertyGraph) -> DataFrame:
+    """Each blocked account with its numbers of outgoing and incoming transfers, zeros kept."""
+    blocked = Match.start(graph, "Account", "account").where("account.isBlocked")
+    counted = blocked.degree("AccountTransferAccount", "out", "sent").degree("AccountTransferAccount", "in", "received")
+    return counted.select("account.id AS account_id", "account.accountType AS account_type", "sent", "received")

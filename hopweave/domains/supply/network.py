@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.elements import path_text
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.operators.distinct import count_two_hop_ends
@@ -30,6 +31,11 @@ def supply_graph(table: Tables, lines: DataFrame) -> PropertyGraph:
     line_edges = {"SUPPLIES": (supplier, part), "USES": (order, part), "DELIVERED_BY": (order, supplier)}
     for label, (source, target) in line_edges.items():
         graph.add_edges(label, lines.select(source[1], target[1]).distinct(), source, target)
+    # A delivery ties all three together, which no edge can.
+    deliveries = lines.select(order[1], part[1], supplier[1]).distinct()
+    graph.add_vertices("Delivery", deliveries.withColumn("key", F.struct("*")), "key")
+    for label, (target, column) in {"FOR_ORDER": order, "OF_PART": part, "FROM_SUPPLIER": supplier}.items():
+        graph.add_foreign_key(label, ("Delivery", column), (target, "id"))
     return (
         graph.add_foreign_key("PLACED_BY", ("Order", "o_custkey"), ("Customer", "id"))
         .add_foreign_key("LIVES_IN", ("Customer", "c_nationkey"), ("Nation", "id"))
@@ -87,3 +93,10 @@ def customer_origins(graph: PropertyGraph) -> DataFrame:
     delivered = Match.start(graph, "Order", "o").out("PLACED_BY", "c").back("o").out("DELIVERED_BY", "s")
     origins = delivered.out("BASED_IN", "n").rows.groupBy(F.expr("c.id AS c_custkey"), "n.n_name")
     return origins.agg(F.count("*").alias("deliveries"), F.countDistinct("s.id").alias("suppliers"))
+
+
+def bill_of_materials(graph: PropertyGraph) -> DataFrame:
+    """Each order's parts, with the suppliers that delivered them for that order."""
+    parts = Match.start(graph, "Order", "o").into("FOR_ORDER", "delivery").out("OF_PART", "p")
+    sourced = parts.back("delivery").out("FROM_SUPPLIER", "s")
+    return sourced.select("o.id AS o_orderkey", "p.p_name", "s.s_name", path=path_text(sourced.path("o", "p", "s")))

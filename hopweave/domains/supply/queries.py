@@ -65,3 +65,11 @@ def supply_part_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_customer_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nations that each customer's goods come from."""
     return network.customer_origins(_graph(spark, data_dir))
+
+
+def supply_bill_of_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order is made of, and who delivered it.
+
+    One row per path from an order over a part to the supplier of that part for that order.
+    """
+    return network.bill_of_materials(_graph(spark, data_dir))

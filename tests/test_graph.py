@@ -41,6 +41,12 @@ def test_creator_of_a_software(graph):
     assert rows(creators.select("p.name")) == [("cy",)]
 
 
+def test_matches_continue_as_data_frames(people):
+    over_thirty = people.where("p.age > 30").select("p.name", "p.age")
+    assert [row.name for row in over_thirty.orderBy(F.desc("age")).collect()] == ["dee", "cy"]
+    assert rows(people.select("p.name").orderBy("name").offset(1).limit(2)) == [("bob",), ("cy",)]
+
+
 def test_paths_with_edges(graph):
     found = Match.start_at(graph, "Person[1]", "p").out("knows", "f", edge="k").out("created", "s")
     assert values(found.select(path=found.path("p", "k", "f", "s")), "path") == [
