@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.domains.cloud.privileges import blast_radius
+from hopweave.domains.cloud.privileges import BlastRadius
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.operators.joins import skew_join, tiled_join, with_counts
@@ -82,8 +82,9 @@ def attack_paths(graph: PropertyGraph) -> DataFrame:
     )
     ports = _open_rules(graph).selectExpr("security_group_id", "port_range AS open_port").distinct()
     entries = checkpoint(skew_join(machines, ports, "security_group_id"))
-    radii = blast_radius(graph, entries.selectExpr("role_id AS holder", "role_id"))
-    return skew_join(entries, radii, F.expr("role_id = holder")).selectExpr(
+    radius = BlastRadius(graph, entries.selectExpr("role_id AS holder", "role_id"))
+    dangerous = skew_join(entries, radius.sizes(), F.expr("role_id = holder"))
+    return radius.with_samples(dangerous).selectExpr(
         "vm_instance_id",
         "public_ip_id",
         "open_port",

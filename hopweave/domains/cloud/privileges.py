@@ -9,7 +9,7 @@ from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.graph.shortcuts import shortcuts
 from hopweave.operators.distinct import count_two_hop_ends
-from hopweave.operators.joins import skew_join, tiled_join, with_counts
+from hopweave.operators.joins import keep_known, skew_join, tiled_join, with_counts
 from hopweave.operators.ranking import least_values, top_k
 from hopweave.plans.concurrency import run_each
 from hopweave.plans.staging import checkpoint
@@ -43,33 +43,43 @@ def excessive_roles(graph: PropertyGraph, allowed_permissions: int) -> DataFrame
     )
 
 
-def blast_radius(graph: PropertyGraph, holdings: DataFrame, sensitive: Sequence[str] = SENSITIVE) -> DataFrame:
-    """For each `holder` of roles (`role_id`), the sensitive resources in reach of their role chains.
+class BlastRadius:
+    """The sensitive resources that each `holder` of roles (`role_id`) can reach through chains of assumed roles.
 
-    Returns `holder`, the number of `resources`, and the first few names as `sample_resources`. Holders that reach
-    none are left out. Neither figure pairs every holder of a popular role with all of that role's resources.
+    Holders and resources are kept apart, joined only by shortcuts, so the holders of a popular role are never
+    paired with all of that role's resources.
     """
-    holdings = checkpoint(holdings.select("holder", "role_id").distinct())
-    resources = graph.vertices("Resource").where(F.col("sensitivity").isin(*sensitive)).selectExpr("id AS dst", "name")
-    grants = skew_join(graph.edge_rows("ALLOWS_ACCESS_TO").selectExpr("src AS id", "dst").distinct(), resources, "dst")
-    chains, allowed = shortcuts(holdings.selectExpr("role_id AS id"), graph.edges("CAN_ASSUME"), grants, ROLE_HOPS)
-    usable = skew_join(holdings, chains, F.expr("role_id = start")).selectExpr("holder AS src", "via").distinct()
-    usable, allowed = run_each(holdings.sparkSession, checkpoint, [usable, allowed])
-
-    # A holder's first names are among the first names of its roles.
-    names = least_values(allowed, ["via"], "name", SAMPLE_SIZE, "names").selectExpr("via", "explode(names) AS name")
-    samples = least_values(skew_join(usable, names, "via"), ["src"], "name", SAMPLE_SIZE, "names")
-    return (
-        count_two_hop_ends(usable, allowed.drop("name"))
-        .join(samples, "src", "left")
-        .selectExpr("src AS holder", "ends AS resources", "coalesce(names, array()) AS sample_resources")
-    )
+
+    def __init__(self, graph: PropertyGraph, holdings: DataFrame, sensitive: Sequence[str] = SENSITIVE):
+        holdings = checkpoint(holdings.select("holder", "role_id").distinct())
+        resources = graph.vertices("Resource").where(F.col("sensitivity").isin(*sensitive))
+        links = graph.edge_rows("ALLOWS_ACCESS_TO").selectExpr("src AS id", "dst").distinct()
+        grants = skew_join(links, resources.selectExpr("id AS dst", "name"), "dst")
+        chains, allowed = shortcuts(holdings.selectExpr("role_id AS id"), graph.edges("CAN_ASSUME"), grants, ROLE_HOPS)
+        usable = skew_join(holdings, chains, F.expr("role_id = start")).selectExpr("holder AS src", "via").distinct()
+        self._usable, self._allowed = run_each(holdings.sparkSession, checkpoint, [usable, allowed])
+
+    def sizes(self) -> DataFrame:
+        """The number of distinct `resources` of each `holder` that reaches any."""
+        return count_two_hop_ends(self._usable, self._allowed).toDF("holder", "resources")
+
+    def with_samples(self, rows: DataFrame) -> DataFrame:
+        """Add `sample_resources`, the first few resource names of each row's `holder`."""
+        rows = checkpoint(rows)
+        usable = keep_known(self._usable, "src", rows.select("holder").distinct(), "holder")
+        # A holder's first names are among the first names of its shortcuts.
+        names = least_values(self._allowed, ["via"], "name", SAMPLE_SIZE, "names")
+        candidates = skew_join(usable, names, "via").selectExpr("src AS holder", "explode(names) AS name")
+        samples = least_values(candidates, ["holder"], "name", SAMPLE_SIZE, "names")
+        sampled = skew_join(rows, samples, "holder", "left")
+        return sampled.selectExpr(*rows.columns, "coalesce(names, array()) AS sample_resources")
 
 
 def overprivileged_users(graph: PropertyGraph, k: int) -> DataFrame:
     """The `k` users whose role chains reach the most sensitive resources."""
-    radii = blast_radius(graph, graph.edges("CAN_ASSUME_ROLE").selectExpr("src AS holder", "dst AS role_id"))
-    users = graph.vertices("User").join(radii, F.expr("id = holder"))
-    return top_k(users, k, [F.desc("resources"), F.asc_nulls_last("username"), "id"]).selectExpr(
+    radius = BlastRadius(graph, graph.edges("CAN_ASSUME_ROLE").selectExpr("src AS holder", "dst AS role_id"))
+    users = graph.vertices("User").join(radius.sizes(), F.expr("id = holder"))
+    worst = top_k(users, k, [F.desc("resources"), F.asc_nulls_last("username"), "id"])
+    return radius.with_samples(worst).selectExpr(
         "id AS user_id", "place", "username", "account_status", "resources AS blast_radius", "sample_resources"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopweave.functions.nested import explode_numbered, with_document
 from hopweave.functions.text import trim
 from hopweave.operators.ordered import number_rows
+from hopweave.plans.staging import stage
 from hopweave.sources.folders import Folder
 
 # Finds a table by name.
@@ -65,17 +66,20 @@ def read_documents(spark: SparkSession, path: str, first_id: int = 1) -> DataFra
 
     Ids follow the order of arrival: modification time, then name.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_modification_time AS modified_at", "value AS body"
-    )
-    return number_rows(files, "file_id", order=["modified_at", "file_name"], first=first_id)
+    files = _whole_files(spark, path)
+    # Numbering needs only the listing, so the bodies are read once and never sorted.
+    listing = number_rows(files.drop("body"), "file_id", order=["modified_at", "file_name"], first=first_id)
+    return files.join(stage(listing.drop("modified_at")), "file_name")
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path AS file_name", "modificationTime AS modified_at", "string(content) AS body")
 
 
 def read_json_records(spark: SparkSession, path: str, field: str, schema: str) -> DataFrame:
     """The entries of the list `field` in every JSON file: `file_name`, `record_no` and `record`."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    named = files.selectExpr("_metadata.file_path AS file_name", "value")
-    documents = with_document(named, "value", f"struct<`{field}`: array<{schema}>>")
+    documents = with_document(_whole_files(spark, path), "body", f"struct<`{field}`: array<{schema}>>")
     lists = documents.selectExpr("file_name", f"document.`{field}` AS records")
     return explode_numbered(lists, "records", "record", "record_no")
 

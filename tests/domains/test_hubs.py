@@ -1,7 +1,7 @@
 """Inputs around a single hub, sized so that listing the pairs through it would take billions of rows."""
 
 from hopweave import PropertyGraph
-from hopweave.domains.cloud.privileges import blast_radius
+from hopweave.domains.cloud.privileges import BlastRadius
 from hopweave.domains.endpoints.detections import attack_chains
 from hopweave.domains.payments.rings import shared_card_pairs
 from hopweave.domains.vulnerabilities.findings import risky_neighbours
@@ -19,7 +19,8 @@ def test_everyone_holds_a_role_that_may_assume_every_other(spark):
         .add_edges("CAN_ASSUME", ids.selectExpr("0L AS a", "id AS b"), ("Role", "a"), ("Role", "b"))
         .add_edges("ALLOWS_ACCESS_TO", ids.selectExpr("id AS a", "id AS b"), ("Role", "a"), ("Resource", "b"))
     )
-    radii = blast_radius(graph, ids.selectExpr("id AS holder", "0L AS role_id"))
+    radius = BlastRadius(graph, ids.selectExpr("id AS holder", "0L AS role_id"))
+    radii = radius.with_samples(radius.sizes())
     assert rows(radii.groupBy("resources", "sample_resources").count()) == [
         (MANY, [f"0000{n}" for n in range(5)], MANY)
     ]

@@ -88,8 +88,8 @@ def test_catalog_table_life_cycle(spark, frame):
     assert catalog.partitions(spark, table) == [{"day": "a/b"}]
     assert ("note", "it's here") in rows(spark.sql(f"SHOW TBLPROPERTIES {table}"))
     files = spark.table(table).inputFiles()
-    catalog.publish(batch, table, mode="overwrite")
-    assert rows(spark.table(table)) == [("a/b", "1")]
+    catalog.publish(spark.range(1), table, mode="overwrite")
+    assert rows(spark.table(table)) == [(0,)]
     catalog.drop_tables(spark, [table, table])
     assert not spark.catalog.tableExists(table)
     assert all(Path(unquote(urlparse(file).path)).exists() for file in files)
