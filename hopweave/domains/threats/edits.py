@@ -24,6 +24,7 @@ def start_from_pulses(downloads: DataFrame, store: TableStore) -> None:
     entries = indicator_entries(pulses, "pulse_id").select(*_KEY, *_EDITABLE, "entry_no")
     indicators = latest_per_key(entries, _KEY, ["entry_no"]).selectExpr(*_KEY, *_EDITABLE, "0L AS edits")
     store.commit({"pulse": pulses.select("pulse_id"), "indicator": indicators}, marks={_MARK: None})
+    store.drop(["unknown_pulse_edits"])
 
 
 def apply_edits(downloads: DataFrame, store: TableStore) -> None:

@@ -11,7 +11,7 @@ from hopweave.graph.levels import Level
 from hopweave.graph.model import directed
 from hopweave.graph.paths import reach
 from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import keep_known, skew_join
 from hopweave.plans.staging import checkpoint
 
 
@@ -100,7 +100,10 @@ def _arcs(edges: DataFrame) -> DataFrame:
 
 def _on_short_cycles(arcs: DataFrame, length: int) -> DataFrame:
     """A vertex on a cycle of up to `length` edges has another that is within half of that in both directions."""
-    near = reach(arcs.selectExpr("src AS id"), arcs, (length + 1) // 2, include_start=True)
+    # An arc can only be on a cycle if another leads into it and another leads on.
+    entered = keep_known(arcs, "src", arcs.select("dst").distinct(), "dst")
+    inner = checkpoint(keep_known(entered, "dst", arcs.select("src").distinct(), "src"))
+    near = reach(inner.selectExpr("src AS id"), inner, (length + 1) // 2, include_start=True)
     pairs = near.groupBy(F.least("start", "end").alias("one"), F.greatest("start", "end").alias("other")).count()
     return pairs.where("count = 2").selectExpr("explode(array(one, other)) AS cyclic").distinct()
 

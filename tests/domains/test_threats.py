@@ -124,9 +124,9 @@ def test_only_a_future_expiry_reactivates(downloads, store):
         (2, "edit", "a", {"indicators": changes}),
         (3, "edit", "unknown", {"indicators": changes[:1]}),
     )
-    edits.start_from_pulses(files, store)
-    for _ in range(2):
-        edits.apply_edits(files, store)
+    start, apply = edits.start_from_pulses, edits.apply_edits
+    for step in (start, apply, start, apply, apply):
+        step(files, store)
     found = rows(store["indicator"], "indicator", "is_active", "title", "edits")
     assert found == [("i1", True, None, 1), ("i2", False, None, 1), ("new", True, "", 1)]
     assert values(store["unknown_pulse_edits"], "pulse_id") == ["unknown"]
