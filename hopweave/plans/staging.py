@@ -1,9 +1,9 @@
 """Intermediate results on shared storage.
 
-Everything lands under `spark.checkpoint.dir`, so a job survives the loss of any executor.
+Everything lands under `spark.checkpoint.dir`, so a job survives the loss of any executor. Where that is unset, a
+folder of the warehouse is used, which executors share as well.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hopweave.sources.folders import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,9 +23,9 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         if current is None or f"{urlparse(shared).path.rstrip('/')}/" not in current:
             context.setCheckpointDir(shared)
     elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hopweave-"))
+        own = Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{unique_name('_checkpoints')}")
+        own.create_temporary()
+        context.setCheckpointDir(own.uri())
     return context.getCheckpointDir()
 
 
@@ -57,6 +59,20 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_and_release(frame: DataFrame) -> DataFrame:
+    """Like `stage`, but Spark frees the shuffle files of this step at once rather than at some later collection.
+
+    A job of several heavy steps then needs the local disk of its largest step, not that of all together.
+    """
+    settings = frame.sparkSession.conf
+    earlier = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(frame.select("*"))
+    finally:
+        settings.set(_RELEASE_SHUFFLES, earlier)
+
+
 def measured(
     materialise: Callable[[DataFrame], DataFrame], frame: DataFrame, measure: Column
 ) -> tuple[DataFrame, Any]:
