@@ -40,6 +40,7 @@ DEFAULT_FACTORS = {
 
 # How many of the following words an intention or a negation applies to.
 _SCOPE_WORDS = 3
+_SHORTEST_STEM, _LONGEST_STEM = 4, 16
 
 LETTERS = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(rf"{LETTERS.pattern}|[{CLASS_WORDS[QUOTE].replace(' ', '')}]")
@@ -146,12 +147,17 @@ class Attack(NamedTuple):
     factors: Factors
 
 
+def stems_of(word: str) -> list[str]:
+    """The lexicon entries that would match a word, longest first: itself with a closing space, and its beginnings."""
+    lengths = range(min(len(word) - 1, _LONGEST_STEM), _SHORTEST_STEM - 1, -1)
+    return [f"{word} "] * (len(word) <= _LONGEST_STEM) + [word[:length] for length in lengths]
+
+
 class ClauseParser:
-    """Finds the attacks in a text. A stem matches the start of a word or, if it ends in a space, a whole word."""
+    """Finds the attacks in a text, given the stems of insults."""
 
     def __init__(self, stems: Iterable[str]):
         self._stems = frozenset(stems)
-        self._longest = max(map(len, self._stems), default=0)
         self._triggers = ahocorasick.Automaton()
         for trigger in {*(stem.strip() for stem in self._stems), *CLASS_WORDS[HARM].split()}:
             self._triggers.add_word(trigger, len(trigger))
@@ -173,5 +179,4 @@ class ClauseParser:
         return any(end < length or not text[end - length].isalpha() for end, length in self._triggers.iter(text))
 
     def _stem(self, word: str) -> str | None:
-        start = f"{word} "[: self._longest]
-        return next((start[:length] for length in range(len(start), 0, -1) if start[:length] in self._stems), None)
+        return next((stem for stem in stems_of(word) if stem in self._stems), None)

@@ -50,13 +50,13 @@ def drop_near_duplicates(
 
     A tie between different texts goes by their hashes, and of rows equal in key and text one stays.
     """
-    document, name = _document(key, text), spare_name(docs, "document")
-    copy_no = spare_name(docs, "copy_no")
-    winners = _members(docs, Shingling(width, percent), key, text).where("document = first")
-    named = docs.withColumn(name, document)
+    document, copy_no = spare_name(docs, "document"), spare_name(docs, "copy_no")
+    members = _members(docs, Shingling(width, percent), key, text)
+    winners = stage_and_release(members.where("document = first").select(F.col("document").alias(document)))
+    named = docs.withColumn(document, _document(key, text))
     # Spark applies the limit of one row per document in every task before it shuffles.
-    single = named.withColumn(copy_no, F.row_number().over(Window.partitionBy(name).orderBy(key))).where(f"{copy_no} = 1")
-    return single.join(stage_and_release(winners.select(F.col("document").alias(name))), name, "left_semi").drop(name, copy_no)
+    numbered = named.withColumn(copy_no, F.row_number().over(Window.partitionBy(document).orderBy(key)))
+    return numbered.where(F.col(copy_no) == 1).join(winners, document, "left_semi").drop(document, copy_no)
 
 
 def _document(key: str, text: str) -> Column:
@@ -70,8 +70,8 @@ def _members(docs: DataFrame, shingling: Shingling, key: str, text: str) -> Data
     sketches = with_fields(texts, shingling.sketch("text")).drop("text")
     sketches = stage_and_release(sketches.withColumn("id", F.monotonically_increasing_id()))
     equal_sets = sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("set_id"))
-    rows = skew_join(sketches, equal_sets, "digest", "left")
-    rows = stage_and_release(rows.selectExpr("document", "size", "id = set_id AS stands_for_set", "nvl(set_id, id) AS id"))
+    rows = skew_join(sketches, equal_sets, "digest", "left").withColumn("stands_for_set", F.expr("id = set_id"))
+    rows = stage_and_release(rows.selectExpr("document", "size", "stands_for_set", "nvl(set_id, id) AS id"))
 
     suspects = rows.where("stands_for_set").join(_bands_with_company(sketches), "id").drop("stands_for_set")
     suspects = stage_and_release(suspects).hint("shuffle_hash")

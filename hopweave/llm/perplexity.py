@@ -101,8 +101,9 @@ def keep_by_quantile(scored: DataFrame, quantile: float = 0.9, language: str = "
     limits = scored.groupBy(own_language.alias("language")).agg(limit.alias("bits"))
     limits = stage(limits.select(F.struct("language", "bits").alias(name)))
     bits = F.col(name)["bits"]
-    verdict = {"max_perplexity": F.pow(F.lit(2.0), bits), "kept": F.coalesce(F.col("bits_per_word") <= bits, F.lit(False))}
-    return skew_join(scored, limits, own_language == F.col(name)["language"], "left").withColumns(verdict).drop(name)
+    kept = F.coalesce(F.col("bits_per_word") <= bits, F.lit(False))
+    limited = skew_join(scored, limits, own_language == F.col(name)["language"], "left")
+    return limited.withColumns({"max_perplexity": F.pow(F.lit(2.0), bits), "kept": kept}).drop(name)
 
 
 def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
@@ -141,7 +142,8 @@ def _learn_vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> tu
             words = split_words(chunk)
             hashes, counts = np.unique(words.hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"word": hashes, "count": counts})
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [np.count_nonzero(np.diff(words.offsets))]})
+            filled_texts = np.count_nonzero(np.diff(words.offsets))
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [filled_texts]})
 
     # The null word counts the boundaries of texts.
     counted = texts.mapInArrow(count_words, "word bigint, count bigint")
@@ -237,7 +239,8 @@ def _lanes(texts: DataFrame, vocabulary: Broadcast, waves: int) -> dict[int, int
 
     def count_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (chunk,) in _text_chunks(batches):
-            shards, requests = np.unique(vocabulary.value.shards(vocabulary.value.trigrams(chunk)[0]), return_counts=True)
+            keys, _ = vocabulary.value.trigrams(chunk)
+            shards, requests = np.unique(vocabulary.value.shards(keys), return_counts=True)
             yield pa.record_batch({"shard": shards, "requests": requests})
 
     sampled = texts.select("text").sample(_LOAD_SAMPLE, 0).mapInArrow(count_requests, "shard bigint, requests bigint")

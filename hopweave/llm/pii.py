@@ -57,9 +57,9 @@ def find_personal_data(
     """Add `spans`, a list of (`kind`, `start`, `end`, `probability`, `base`), by start and then in `KINDS` order.
 
     Offsets count code points from 0, the end excluded. Base spans are always listed: e-mail addresses, IPv4 addresses
-    with parts up to 255, 14 to 19 digits that pass Luhn's check, and `+` numbers of 10 to 15 digits. Other candidates
-    are added from `min_probability` up, unless they lie within an earlier span. The whole text is searched; null and
-    empty texts have no spans, and equal texts have equal ones.
+    with parts up to 255, 14 to 19 digits that pass Luhn's check, and `+` numbers of 10 to 15 digits. Candidates of the
+    other kinds are added from `min_probability` up, unless they lie within an earlier span. The whole text is
+    searched; null and empty texts have no spans, and equal texts have equal ones.
     """
     return with_fields(docs, F.struct(_spans(F.col(text), classifier, min_probability).alias("spans")))
 
@@ -108,7 +108,9 @@ def _spans(text: Column, classifier: SpanClassifier, min_probability: float) ->
 
         return let(_running(spans["end"], F.greatest), beyond)
 
-    scored = F.transform(F.sort_array(_candidates(text)), judged)
+    open_kinds = F.lit([not kind.base for kind in KINDS])
+    eligible = F.filter(_candidates(text), lambda candidate: candidate["base"] | open_kinds[candidate["kind_no"]])
+    scored = F.transform(F.sort_array(eligible), judged)
     return let(F.filter(scored, lambda span: span["base"] | (span["probability"] >= min_probability)), outermost)
 
 

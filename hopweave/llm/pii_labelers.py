@@ -66,7 +66,7 @@ class Kind(NamedTuple):
 
     `pattern` proposes candidates, in texts that hold a match of the cheaper `needs`. The other fields feed the
     labelers: `check` validates a candidate, `shape` is its usual form, `listed` finds gazetteer entries in it, and
-    `cues` are words that announce it. A candidate of a `base` kind that passes its check is personal data outright.
+    `cues` are words that announce it. For a `base` kind the check alone decides, and votes only serve training.
     """
 
     name: str
@@ -105,7 +105,7 @@ KINDS = (
         pattern=r"[0-9](?:[\x20-]?[0-9])++",
         cues=_any_of("amex card carte karte kreditkarte mastercard tarjeta visa"),
         check=_valid_card,
-        shape=r"^[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
+        shape=r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
         listed=r"^(?:3[47]|4[0-9]|5[1-5]|6[05]).{12,21}$",
         base=True,
     ),

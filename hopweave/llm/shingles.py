@@ -94,7 +94,7 @@ class Shingling:
         return chunked_udf(deletion_keys, "array<struct<segment: int, key: bigint>>")(text, band)
 
     def shingles(self, text: str) -> Column:
-        """The 64-bit hashes of a text's distinct shingles."""
+        """The 64-bit hashes of a text's distinct shingles, in unsigned order."""
 
         def shingles(texts: pa.Array) -> pa.Array:
             hashes, offsets = self._sets(texts)

@@ -7,27 +7,33 @@ Labels supply the insult lexicon, in any language, and correct the factors.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.llm.batches import chunked_udf, decoded, struct_array
-from hopweave.llm.clause_grammar import DEFAULT_FACTORS, LETTERS, Attack, ClauseParser
+from hopweave.llm.clause_grammar import DEFAULT_FACTORS, LETTERS, Attack, ClauseParser, stems_of
 from hopweave.llm.columns import with_fields
+from hopweave.llm.shingles import Shingling
 from hopweave.plans.staging import stage
 
 THRESHOLD = 0.7
 
-_SHORTEST_STEM, _LONGEST_STEM = 3, 12
+# Unless labels say otherwise, one plain insult makes a text toxic five times out of six.
+_INSULT_HAZARD = 1.8
 # The weights that fitting chooses among.
 _GRID = np.geomspace(1e-4, 8, 72)
 # How far, as a natural logarithm, a weight is expected to lie from its prior value.
 _PRIOR_SPREAD = 1.5
 _FITTING_SWEEPS = 4
+# A word is beyond doubt if on its own it gains this many times what chance would.
+_BEYOND_DOUBT = 1.5
+# Examples that share one of so many least shingle hashes count as near copies.
+_LEAST_SHINGLES = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -41,6 +47,14 @@ class ToxicityModel(NamedTuple):
         return self.insults.get(attack.stem, 1.0) * math.prod(self.factors[name] for name in attack.factors)
 
 
+class _Offer(NamedTuple):
+    """The log-likelihood that adding a stem would gain, at its best weight."""
+
+    stem: int
+    gain: float
+    weight: float
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
@@ -81,12 +95,12 @@ def fit_toxicity(
 
     At most `max_examples` labelled keys are drawn, by hash, and at most `max_stems` word stems are considered. These
     bound what is collected and broadcast. Rows with a null key, text or label teach nothing, a key with both labels
-    is toxic, and copies of a text count once. Without examples of both kinds, the model knows only threats.
+    is toxic, and near copies count once. Without examples of both kinds, the model knows only threats.
     """
     known = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") == 1).alias("toxic")).dropna()
     drawn = known.groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key"), "key")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    examples = stage(texts.join(F.broadcast(drawn.limit(max_examples)), "key").select("text", "toxic").distinct())
+    examples = _without_copies(texts.join(F.broadcast(drawn.limit(max_examples)), "key").drop("key"))
     toxic, total = examples.select(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
         return ToxicityModel({})
@@ -94,10 +108,18 @@ def fit_toxicity(
     return _fit_weights(examples, _select_insults(examples, stems))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Otherwise every rare word of a much-copied toxic text would look like an insult."""
+    examples = stage(sample.distinct().withColumn("order", F.xxhash64("text", "toxic")))
+    least = F.explode_outer(F.slice(Shingling().shingles("text"), 1, _LEAST_SHINGLES))
+    first = F.min("order").over(Window.partitionBy("toxic", "shingle"))
+    marks = examples.select("order", "toxic", least.alias("shingle")).withColumn("first", first)
+    return examples.join(F.broadcast(stage(marks.where("order > first").select("order"))), "order", "left_anti")
+
+
 def _stems(text: str) -> list[str]:
     """The stems of each distinct word, so that a stem occurs once per word form."""
-    starts = [f"{word} "[:_LONGEST_STEM] for word in set(LETTERS.findall(text.casefold()))]
-    return [start[:length] for start in starts for length in range(_SHORTEST_STEM, len(start) + 1)]
+    return [stem for word in set(LETTERS.findall(text.casefold())) for stem in stems_of(word)]
 
 
 def _candidate_stems(examples: DataFrame, toxic_share: float, max_stems: int) -> list[str]:
@@ -120,17 +142,16 @@ def _candidate_stems(examples: DataFrame, toxic_share: float, max_stems: int) ->
 
 def _collect_matches(examples: DataFrame, matches: Column) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
     """The label of each example, and all entries of the lists `matches` with the numbers of their examples."""
-    table = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", matches.alias("matches")).toArrow()
-    table = table.sort_by("order")
+    table = examples.select("order", "toxic", matches.alias("matches")).toArrow().sort_by("order")
     lists = table["matches"].combine_chunks()
     return table["toxic"].to_numpy(), lists.value_parent_indices().to_numpy(), lists.flatten()
 
 
 def _select_insults(examples: DataFrame, stems: list[str]) -> ToxicityModel:
-    """Add the stem that raises the likelihood most, for as long as the gain is more than chance would offer.
+    """Take the whole words that are beyond doubt, and then, one by one, the stem that raises the likelihood most.
 
-    A toxic text that a chosen insult explains lends little to other stems, so words that merely stand beside
-    insults stay out. Among equals the longest open stem is taken.
+    A toxic text that a chosen insult explains lends little to other stems, so words that merely stand beside insults
+    stay out. A stem must gain more than the best of so many would by chance. Among equals the longest is taken.
     """
     stems = sorted(stems, key=lambda stem: (-len(stem.strip()), stem))
     numbers = {stem: number for number, stem in enumerate(stems)}
@@ -145,29 +166,35 @@ def _select_insults(examples: DataFrame, stems: list[str]) -> ToxicityModel:
     stem_of, times = matches.field("stem").to_numpy(), matches.field("times").to_numpy()
     entries = np.split(np.argsort(stem_of, kind="stable"), np.cumsum(np.bincount(stem_of))[:-1])
     hazards, insults = np.zeros(len(toxic)), {}
-    chance_gain, contenders = math.log(len(stems) + 1), range(len(stems))
+    chance_gain = math.log(len(stems) + 1)
 
     def background() -> float:
         unexplained = toxic[hazards == 0]
         return -math.log1p(-(unexplained.sum() + 0.5) / (len(unexplained) + 1))
 
-    def best_weight(number: int, base: float) -> tuple[float, float]:
-        texts, counts = example[entries[number]], times[entries[number]]
-        before = hazards[texts] + base
-        gains = _log_likelihood(before + _GRID[:, None] * counts, toxic[texts]) - _log_likelihood(before, toxic[texts])
-        gains += _log_prior(1.0)
-        return gains.max(), _GRID[gains.argmax()]
-
-    while contenders:
-        base = background()
-        offers = {number: best_weight(number, base) for number in contenders}
-        best = max(offers, key=lambda number: offers[number][0])
-        gain, weight = offers.pop(best)
-        if gain <= chance_gain:
-            break
-        insults[stems[best]] = float(weight)
-        hazards[example[entries[best]]] += weight * times[entries[best]]
-        contenders = [number for number, (gain, _) in offers.items() if gain > 0]
+    def offers(contenders: Iterable[int]) -> list[_Offer]:
+        base, found = background(), []
+        for number in contenders:
+            texts, counts = example[entries[number]], times[entries[number]]
+            before, labels = hazards[texts] + base, toxic[texts]
+            fits = _log_likelihood(before + _GRID[:, None] * counts, labels) + _log_prior(_INSULT_HAZARD)
+            found.append(_Offer(number, fits.max() - _log_likelihood(before, labels), float(_GRID[fits.argmax()])))
+        return sorted(found, key=lambda offer: (-offer.gain, offer.stem))
+
+    def accept(offer: _Offer) -> None:
+        insults[stems[offer.stem]] = offer.weight
+        hazards[example[entries[offer.stem]]] += offer.weight * times[entries[offer.stem]]
+
+    for alone in offers(range(len(stems))):
+        # Insults come in company, so such a word needn't explain anything new as long as it does no harm.
+        if stems[alone.stem].endswith(" ") and alone.gain > _BEYOND_DOUBT * chance_gain:
+            (now,) = offers([alone.stem])
+            if now.gain > -1:
+                accept(now)
+    ranked = offers(number for number, stem in enumerate(stems) if stem not in insults)
+    while ranked and ranked[0].gain > chance_gain:
+        accept(ranked[0])
+        ranked = offers(offer.stem for offer in ranked[1:] if offer.gain > 0)
     return ToxicityModel(insults, background=background())
 
 
@@ -175,7 +202,7 @@ def _fit_weights(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Parse the examples with the grammar and move one weight at a time to its most probable value."""
     parser = ClauseParser(model.insults)
     weights = np.array([*model.insults.values(), *model.factors.values()])
-    priors = [*(1.0 for _ in model.insults), *model.factors.values()]
+    priors = [*(_INSULT_HAZARD for _ in model.insults), *model.factors.values()]
     stem_numbers = {stem: [number] for number, stem in enumerate(model.insults)}
     factor_numbers = {name: number for number, name in enumerate(model.factors, len(model.insults))}
 
