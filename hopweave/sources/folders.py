@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Add a file that readers see either whole or not at all. An existing file is never replaced."""
         draft = self._to_path(self._root, f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._to_path(self._root, name)):
