@@ -5,9 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.plans.shipping import ship_package
+
 # Working memory is a small multiple of this, or of the longest text if that is larger.
 CHUNK_BYTES = 2 << 20
 
@@ -34,6 +36,7 @@ def chunked_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[
             for arrays in chunks(*(batch if isinstance(batch, tuple) else (batch,))):
                 yield compute(*arrays)
 
+    ship_package(SparkSession.active())
     run.__name__ = compute.__name__
     return F.arrow_udf(run, result_type)
 

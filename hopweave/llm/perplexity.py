@@ -22,6 +22,7 @@ from hopweave.llm.batches import chunks, group_sums, offsets_of, run_offsets, sp
 from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
+from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage, stage_and_release
 
 # The kinds of blocks, in the order in which a shard's task reads them.
@@ -57,6 +58,7 @@ def train_trigram_model(
     """
     if max_words + kn.RESERVED_IDS > kn.WORD_MASK:
         raise ValueError(f"max_words can be {kn.WORD_MASK - kn.RESERVED_IDS} at most")
+    ship_package(trusted.sparkSession)
     texts, context = trusted.select(F.col(text).alias("text")), trusted.sparkSession.sparkContext
     known, words_left_out = _learn_vocabulary(texts, max_words, shard_tokens)
     vocabulary = context.broadcast(known)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm.columns import spare_name, with_fields
 from hopweave.operators.ordered import number_rows
+from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage
 
 SHARD_BYTES = 16 << 20
@@ -61,7 +62,8 @@ def assign_shards(
     page = F.lit(None)
     if np.any(directory.sizes > shard_bytes):
         overflowing = (bucket["size"] > shard_bytes) & (size > 0)
-        numbered = number_rows(placed.where(overflowing), copy_no, order=[key], by=[name], first=0)
+        copies = placed.where(overflowing).select(F.struct("*").alias("row"), hashed.alias("hash"))
+        numbered = number_rows(copies, copy_no, order=["hash"], by=["hash"], first=0).select("row.*", copy_no)
         placed = placed.where(~overflowing).unionByName(numbered, allowMissingColumns=True)
         per_page = F.greatest(F.floor(F.try_divide(F.lit(shard_bytes), size)), F.lit(1))
         page = F.nullif(F.floor(F.col(copy_no) / per_page), F.lit(0))
@@ -133,6 +135,7 @@ class _Cells(NamedTuple):
 
 
 def _bucket_of(frame: DataFrame, directory: Directory, hashed: Column) -> Column:
+    ship_package(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(directory)
 
     @F.arrow_udf("start bigint, depth int, size bigint")
