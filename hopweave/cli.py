@@ -7,7 +7,6 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopweave import domains
 from hopweave.domains.audit.load import load_logs, load_valid_events
@@ -15,8 +14,11 @@ from hopweave.domains.calls import call_graph
 from hopweave.domains.clinic import oncology_tables
 from hopweave.domains.exports.layouts import EXPORT_LAYOUTS
 from hopweave.domains.exports.load import load_export
-from hopweave.domains.finance.ingest import follow_feed
+from hopweave.domains.finance.ingest import follow_feed, topic_feed
+from hopweave.domains.finance.live_catalog import follow_into_catalog
 from hopweave.domains.news.metadata import build_metadata_graph
+from hopweave.domains.packages.dependencies import lineage
+from hopweave.domains.payments.neighbours import neighbourhoods, users_in_order
 from hopweave.domains.payments.rings import find_suspects
 from hopweave.domains.threats import feeds, imports, malware_events, subscriptions
 from hopweave.domains.tokens.daily_table import load_dates
@@ -26,7 +28,7 @@ from hopweave.sinks.catalog import create_namespace, expose
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import read_export_lines
 from hopweave.sources.files import read_csv_folder, read_documents
-from hopweave.streaming.feeds import FILES_PER_BATCH, stream_files
+from hopweave.streaming.feeds import FILES_PER_BATCH, stream_files, stream_topics
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -60,7 +62,10 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
     queries = find_queries()
     if name not in queries:
         raise SystemExit(f"unknown query {name}; the command `list` shows all of them")
-    result = queries[name](spark, data)
+    _deliver(queries[name](spark, data), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -89,8 +94,7 @@ def import_pulses(spark: SparkSession, source: str, output: str, parquet: bool =
     if parquet:
         imports.import_pulses(spark.read.parquet(source), store)
     else:
-        files = read_documents(spark, source, first_id=imports.next_file_id(store))
-        imports.import_pulses(files.withColumn("kind", F.lit("pulse")), store)
+        imports.import_pulse_folder(source, store)
 
 
 def load_transfers(spark: SparkSession, source: str, table: str, start: str, end: str) -> None:
@@ -125,6 +129,42 @@ def ingest_feed(
     follow_feed(stream, TableStore(spark, output), interval).awaitTermination()
 
 
+def ingest_topics(
+    spark: SparkSession,
+    servers: str,
+    topics: str,
+    output: str,
+    namespace: str,
+    messages_per_batch: int = 10_000_000,
+    interval: str | None = None,
+) -> None:
+    """Stream the JSON banking messages of the Kafka topics that match a pattern into catalog tables."""
+    feed = topic_feed(stream_topics(spark, servers, topics, messages_per_batch))
+    follow_into_catalog(feed, namespace, output, interval).awaitTermination()
+
+
+def trace_lineage(
+    spark: SparkSession, source: str, artifacts: str, direction: str, max_hops: int = 6, output: str | None = None
+) -> None:
+    """List the paths from comma-separated artifacts to their dependencies or to their dependents."""
+    registry = spark.read.parquet(source)
+    starts = registry.where(registry["package_name"].isin(artifacts.split(",")))
+    _deliver(lineage(registry, starts, direction, max_hops), output)
+
+
+def look_up_users(spark: SparkSession, users: str, transfers: str, where: str, output: str | None = None) -> None:
+    """List the payment neighbourhood of the users who meet a SQL condition, such as "user_id IN (7, 9)"."""
+    _deliver(neighbourhoods(spark.read.parquet(users), spark.read.parquet(transfers), where), output)
+
+
+def list_users(
+    spark: SparkSession, users: str, order_by: str, first: int = 1, last: int = 20, descending: bool = False
+) -> None:
+    """Show the users at a range of positions in the order of an attribute."""
+    page = users_in_order(spark.read.parquet(users), order_by, first, last, descending)
+    page.orderBy("place").show(last - first + 1, truncate=60)
+
+
 def count_rows(spark: SparkSession, output: str) -> None:
     """Show the number of rows in each table that a job wrote."""
     store = TableStore(spark, output)
@@ -154,6 +194,10 @@ COMMANDS = (
     publish_oncology,
     build_article_graph,
     ingest_feed,
+    ingest_topics,
+    trace_lineage,
+    look_up_users,
+    list_users,
     count_rows,
     expose_tables,
     drop_tables,

@@ -12,20 +12,23 @@ from hopweave.operators.joins import skew_join, with_counts
 from hopweave.plans.staging import checkpoint, stage
 
 
-def activity_graph(records: DataFrame) -> PropertyGraph:
+def activity_graph(records: DataFrame, *event_details: str) -> PropertyGraph:
     """Account > Identity > Session > Event, each as first sighted. The logs are parsed once, now.
 
-    If the records come from `with_namings`, events lead on to their Resources.
+    If the records come from `with_namings`, events lead on to their Resources. `event_details` names further
+    columns that events keep.
     """
     columns = ["account_id", "identity_id", "session_id", "mfa_authenticated", "event_id", "event_time", "namings"]
-    records = stage(records.select(*audit.RECORD_ORDER, *[name for name in columns if name in records.columns]))
+    kept = [name for name in (*columns, *event_details) if name in records.columns]
+    records = stage(records.select(*audit.RECORD_ORDER, *kept))
+    events = audit.first_sightings(records, "event_id", "session_id", "event_time", *event_details)
     sessions = audit.first_sightings(records, "session_id", "identity_id", "mfa_authenticated")
     graph = (
         PropertyGraph()
         .add_vertices("Account", audit.accounts(records), "account_id")
         .add_vertices("Identity", audit.first_sightings(records, "identity_id", "account_id"), "identity_id")
         .add_vertices("Session", sessions, "session_id")
-        .add_vertices("Event", audit.first_sightings(records, "event_id", "session_id", "event_time"), "event_id")
+        .add_vertices("Event", events, "event_id")
         .add_foreign_key("HasIdentity", ("Account", "id"), ("Identity", "account_id"))
         .add_foreign_key("HasSession", ("Identity", "id"), ("Session", "identity_id"))
         .add_foreign_key("RecordsEvent", ("Session", "id"), ("Event", "session_id"))
@@ -57,6 +60,25 @@ def resource_paths(graph: PropertyGraph) -> DataFrame:
     )
 
 
+def paths_without_mfa(graph: PropertyGraph) -> DataFrame:
+    """Every chain to a resource through a session without MFA, with its edges. Events need their name and source."""
+    unprotected = _sessions(graph).where("NOT session.mfa_authenticated")
+    chains = unprotected.out("RecordsEvent", "event").out("OperatesOn", "resource")
+    hops = {"HasIdentity": "identity", "HasSession": "session", "RecordsEvent": "event", "OperatesOn": "resource"}
+    steps = [step for edge, vertex in hops.items() for step in (F.lit(edge), chains.element_id(vertex))]
+    return chains.select(
+        "event.id AS event_id",
+        "resource.id AS resource_name",
+        "account.id AS account_id",
+        "session.id AS session_id",
+        "resource.resource_type",
+        "event.event_name",
+        "event.source_ip",
+        "event.event_time",
+        path=F.array(chains.element_id("account"), *steps),
+    )
+
+
 def events_per_account(graph: PropertyGraph, start: str, end: str) -> DataFrame:
     """The number of session events of each account from `start` until `end`."""
     sessions = _sessions(graph).degree("RecordsEvent", "out", "events", where=during("other.event_time", start, end))

@@ -93,3 +93,13 @@ def audit_threat_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listed = listed_addresses(read_table(spark, data_dir, "intel_files"))
     return investigation.threat_matches(_records(spark, data_dir), listed)
+
+
+def audit_no_mfa_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How, when and from where sessions without MFA touched resources.
+
+    A stolen password is enough for such a session, so these are the paths to review first. One row per event and
+    resource.
+    """
+    graph = investigation.activity_graph(with_namings(_records(spark, data_dir)), "event_name", "source_ip")
+    return investigation.paths_without_mfa(graph)

@@ -54,7 +54,8 @@ def public_exposure(graph: PropertyGraph) -> DataFrame:
     rules = Match.start(graph, "IngressRule", "rule").having("ALLOWS_TRAFFIC_FROM", "out").into("HAS_RULE", "sg")
     rule_counts = rules.rows.groupBy(F.expr("sg.id AS security_group_id")).agg(F.count("*").alias("gateway_rules"))
 
-    return skew_join(with_counts(machines, rule_counts, "security_group_id"), gateways, "vpc_id").selectExpr(
+    machines = with_counts(machines, rule_counts, "security_group_id")
+    return tiled_join(checkpoint(machines), checkpoint(gateways), ["vpc_id"]).selectExpr(
         "vm_instance_id",
         "public_ip_id",
         "internet_gateway_id",

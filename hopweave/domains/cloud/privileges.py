@@ -56,7 +56,7 @@ class BlastRadius:
         links = graph.edge_rows("ALLOWS_ACCESS_TO").selectExpr("src AS id", "dst").distinct()
         grants = skew_join(links, resources.selectExpr("id AS dst", "name"), "dst")
         chains, allowed = shortcuts(holdings.selectExpr("role_id AS id"), graph.edges("CAN_ASSUME"), grants, ROLE_HOPS)
-        usable = skew_join(holdings, chains, F.expr("role_id = start")).selectExpr("holder AS src", "via").distinct()
+        usable = tiled_join(holdings.toDF("src", "start"), chains, ["start"]).select("src", "via").distinct()
         self._usable, self._allowed = run_each(holdings.sparkSession, checkpoint, [usable, allowed])
 
     def sizes(self) -> DataFrame:
@@ -67,8 +67,9 @@ class BlastRadius:
         """Add `sample_resources`, the first few resource names of each row's `holder`."""
         rows = checkpoint(rows)
         usable = keep_known(self._usable, "src", rows.select("holder").distinct(), "holder")
+        allowed = keep_known(self._allowed, "via", usable.select("via").distinct())
         # A holder's first names are among the first names of its shortcuts.
-        names = least_values(self._allowed, ["via"], "name", SAMPLE_SIZE, "names")
+        names = least_values(allowed, ["via"], "name", SAMPLE_SIZE, "names")
         candidates = skew_join(usable, names, "via").selectExpr("src AS holder", "explode(names) AS name")
         samples = least_values(candidates, ["holder"], "name", SAMPLE_SIZE, "names")
         sampled = skew_join(rows, samples, "holder", "left")

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from hopweave.domains.drugs.tables import ADVERSE_TABLES, PRODUCT_KEY, PRODUCT_TABLES
 from hopweave.functions.text import stable_id
 from hopweave.operators.dedup import number_copies, union_all
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import skew_join, tiled_join
+from hopweave.plans.staging import checkpoint
 from hopweave.sinks.store import TableStore
 from hopweave.sources.files import Tables
 
@@ -45,12 +46,14 @@ def vocabulary_entries(store: TableStore) -> DataFrame:
 
 def write_bridges(table: Tables, store: TableStore) -> None:
     """Write four edge tables of `edge_id`, `from_id`, `to_id` and `detail`. Ids are the same on every run."""
-    routes = table("atc_ddd").selectExpr("id AS route_id", "atc_code", "route")
-    classified = skew_join(table("struct2atc"), routes, "atc_code", "left")
+    routes = checkpoint(table("atc_ddd").selectExpr("id AS route_id", "atc_code", "route"))
+    codes, classes = checkpoint(table("struct2atc")), checkpoint(table("drug_class").select("id", "name"))
+    without_route = skew_join(codes, routes.select("atc_code").distinct(), "atc_code", "left_anti")
+    classified = union_all([tiled_join(codes, routes, ["atc_code"]), without_route])
     interactions = table("ddi")
     for name, end in (("drug_class1", "from_id"), ("drug_class2", "to_id")):
-        interactions = skew_join(interactions, table("drug_class").selectExpr(f"id AS {end}", f"name AS {name}"), name)
-    exclusive = skew_join(table("ob_product"), table("ob_exclusivity"), PRODUCT_KEY)
+        interactions = tiled_join(checkpoint(interactions), classes.toDF(end, name), [name])
+    exclusive = tiled_join(checkpoint(table("ob_product")), checkpoint(table("ob_exclusivity")), PRODUCT_KEY)
     products = number_copies(table("struct2obprod"), "copy")
     store.commit(
         {

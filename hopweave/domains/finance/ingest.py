@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopweave.domains.finance.messages import MESSAGE_FIELDS, RECORD_TYPES, classify, typed_field, with_destination
-from hopweave.functions.columns import evaluated_once
+from hopweave.domains.finance.messages import RECORD_TYPES, classify, typed_field
 from hopweave.operators.dedup import union_all
 from hopweave.plans.staging import stage
 from hopweave.sinks.store import TableStore
-from hopweave.streaming.avro import avro_fields
+from hopweave.streaming.avro import avro_as_json
 from hopweave.streaming.ingest import Commit, follow
 
 DEAD_LETTERS = "dead_letters"
+_MAX_PARTITIONS = 1 << 16
 _SNAPSHOT_LOADED = "snapshot_loaded"
 _VALUE_FIELDS = list(dict.fromkeys(name for kind in RECORD_TYPES.values() for name in kind.fields[1:]))
 
@@ -27,20 +27,15 @@ def follow_feed(feed: DataFrame, store: TableStore, interval: str | None = None)
     return follow(classify(feed), store, "feed", _route, interval=interval)
 
 
-def follow_topics(
-    topics: DataFrame, schemas: Mapping[int, dict], store: TableStore, interval: str | None = None
-) -> StreamingQuery:
-    """Like `follow_feed`, for Avro messages (`offset`, `value`) whose writer schemas are registered by id.
+def topic_feed(messages: DataFrame, avro_schemas: Mapping[int, dict] | None = None) -> DataFrame:
+    """Broker messages (`partition`, `offset`, `value`), as `stream_topics` gives them, in the form of the feed.
 
-    Topics are keyed, so the versions of a record share a partition and its offsets put them in order. A dead letter
-    keeps its bytes as hex.
+    Values are JSON or, given the registered `avro_schemas`, Avro. Offsets repeat across partitions, so `feed_offset`
+    is made of both. Topics are keyed, so the versions of a record share a partition and stay in order. Nothing relies
+    on `feed_offset` differing between topics.
     """
-    decoded = topics.select(
-        F.col("offset").alias("feed_offset"),
-        F.hex("value").alias("payload"),
-        evaluated_once(avro_fields("value", schemas, MESSAGE_FIELDS)).alias("document"),
-    )
-    return follow(with_destination(decoded, unreadable="bad_avro"), store, "topics", _route, interval=interval)
+    payload = avro_as_json("value", avro_schemas) if avro_schemas else F.col("value").cast("string")
+    return messages.select(F.expr(f"offset * {_MAX_PARTITIONS} + partition AS feed_offset"), payload.alias("payload"))
 
 
 def load_snapshot(feed: DataFrame, store: TableStore) -> None:

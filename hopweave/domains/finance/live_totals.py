@@ -1,14 +1,16 @@
 """Transfer totals per account, kept current as the feed arrives."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.domains.finance.messages import read_records
 from hopweave.functions.times import during
-from hopweave.operators.dedup import latest_per_key
-from hopweave.sinks.store import TableStore
-from hopweave.streaming.ingest import follow
+from hopweave.sinks.store import TableStore, Upsert
+from hopweave.streaming.ingest import Commit, follow
 
 _TABLE = "transfer_totals"
 _SIDES = ("out", "in")
@@ -25,15 +27,24 @@ def follow_totals(
     """Keep the totals of the transfers made from `start` until `end`.
 
     There is no watermark, because a redelivery must count once however late it comes; the state is bounded by the
-    period instead. Each batch appends only the accounts that it changed. Sums are exact decimals, so the order of
-    arrival can't affect them.
+    period instead. Each batch writes only the accounts that it changed. Amounts are added as they are read.
     """
+
+    def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    def save(changed: DataFrame, commit: Commit) -> None:
+        commit(upsert={_TABLE: Upsert(changed, ["account_id"])})
+
     records = read_records(feed, ["Account", "AccountTransferAccount"], ["amount", "createTime"])
     relevant = records.where((F.col("label") == "Account") | during("createTime", start, end))
-    once = relevant.dropDuplicates(["label", "id"])
-    sides = once.selectExpr(_ACCOUNTS_CONCERNED, "try_cast(amount AS decimal(28,2)) AS amount")
+    relevant = relevant.select("label", "id", "src", "dst", "amount")
+    # The state store has no map-side combine, so a storm of redeliveries is thinned out before it meets in one task.
+    once = relevant.mapInArrow(without_local_repeats, relevant.schema).dropDuplicates(["label", "id"])
+    sides = once.selectExpr(_ACCOUNTS_CONCERNED, "amount")
 
-    measures = ["count(*) AS version", "bool_or(side = 'opened') AS opened"]
+    measures = ["bool_or(side = 'opened') AS opened"]
     for side in _SIDES:
         measures += [
             f"count_if(side = '{side}') AS {side}_count",
@@ -41,7 +52,7 @@ def follow_totals(
             f"max(if(side = '{side}', amount, NULL)) AS {side}_max",
         ]
     totals = sides.where("account_id IS NOT NULL").groupBy("account_id").agg(*map(F.expr, measures))
-    return follow(totals, store, _TABLE, lambda changed, commit: commit(append={_TABLE: changed}), "update", interval)
+    return follow(totals, store, _TABLE, save, "update", interval)
 
 
 def current_totals(store: TableStore) -> DataFrame:
@@ -53,4 +64,4 @@ def current_totals(store: TableStore) -> DataFrame:
             f"double(coalesce({side}_sum, 0)) AS {side}_sum",
             f"double(coalesce({side}_max, -1)) AS {side}_max",
         ]
-    return latest_per_key(store[_TABLE], ["account_id"], ["version"]).where("opened").selectExpr(*columns)
+    return store[_TABLE].where("opened").selectExpr(*columns)

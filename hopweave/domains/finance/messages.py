@@ -34,14 +34,6 @@ class RecordType:
         ends = [self.source[1], self.target[1]] if self.is_edge else []
         return [self.key, *ends, "createTime", *self.attributes]
 
-    def avro_schema(self) -> dict:
-        """The schema to register for the label's topic. Every field is optional, and times travel as text."""
-        fields = [
-            {"name": name, "type": ["null", _AVRO_TYPES.get(field_type(name), "string")], "default": None}
-            for name in ("label", *self.fields)
-        ]
-        return {"type": "record", "name": self.label, "fields": fields}
-
 
 _ACCOUNT, _COMPANY = ("Account", "accountId"), ("Company", "companyId")
 _LOAN, _PERSON = ("Loan", "loanId"), ("Person", "personId")
@@ -80,7 +72,6 @@ _FIELD_TYPES = {
     "isBlocked": "boolean",
     **dict.fromkeys(["amount", "loanAmount", "balance", "interestRate", "ratio"], "double"),
 }
-_AVRO_TYPES = {"bigint": "long", "double": "double", "boolean": "boolean"}
 
 
 def field_type(name: str) -> str:
@@ -102,20 +93,18 @@ def typed_field(name: str, text: str) -> Column:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """Parse each JSON `payload` into `document`, a struct of texts, and add its `record_key` and `destination`."""
-    return with_destination(_parsed(feed, MESSAGE_FIELDS), unreadable="bad_json")
-
+    """Parse each JSON `payload` into `document`, a struct of texts, and add its `record_key` and `destination`.
 
-def with_destination(messages: DataFrame, unreadable: str) -> DataFrame:
-    """Add the `record_key` of each `document`, and `destination`: its label, or why it is a dead letter."""
+    The destination is the record's label, or why the message is a dead letter.
+    """
     labels = ", ".join(f"'{label}'" for label in RECORD_TYPES)
     destination = f"""CASE
         WHEN record_key IS NOT NULL THEN document.label
-        WHEN document IS NULL THEN '{unreadable}'
+        WHEN document IS NULL THEN 'bad_json'
         WHEN document.label IN ({labels}) THEN 'no_key'
         ELSE 'unknown_label' END"""
     key = _id_by_label({label: kind.key for label, kind in RECORD_TYPES.items()})
-    return messages.withColumn("record_key", key).withColumn("destination", F.expr(destination))
+    return _parsed(feed, MESSAGE_FIELDS).withColumn("record_key", key).withColumn("destination", F.expr(destination))
 
 
 def read_records(feed: DataFrame, labels: Sequence[str], attributes: Sequence[str]) -> DataFrame:

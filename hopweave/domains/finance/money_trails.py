@@ -7,7 +7,7 @@ from hopweave.functions.elements import path_text
 from hopweave.functions.times import during, strictly_between
 from hopweave.graph.model import PropertyGraph
 from hopweave.graph.paths import paths, reach, temporal_paths
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import tiled_join
 from hopweave.plans.staging import checkpoint
 
 MAX_TRANSFERS = 3
@@ -30,7 +30,7 @@ def fund_traces(graph: PropertyGraph, start: str, end: str) -> DataFrame:
     traces = temporal_paths(
         owners.selectExpr("account_id AS id"), transfers.withColumnRenamed("createTime", "time"), MAX_TRANSFERS
     )
-    return skew_join(traces, owners, F.expr("start = account_id")).select(
+    return tiled_join(checkpoint(traces), owners.toDF("person_id", "start"), ["start"]).select(
         "person_id", path_text("vertices").alias("path"), "hops", F.col("end").alias("end_account_id"), "arrived_at"
     )
 
@@ -47,8 +47,9 @@ def loan_paths(graph: PropertyGraph, qualifies: Column) -> DataFrame:
         unique="edge",
         targets=owners.selectExpr("account_id AS id"),
     )
-    owned = skew_join(chains, owners, F.expr("end = account_id"))
-    return skew_join(owned, deposits, F.expr("start = other_id")).select(
+    chains = checkpoint(chains.selectExpr("start AS other_id", "end AS account_id", "edges", "hops"))
+    owned = checkpoint(tiled_join(chains, owners, ["account_id"]))
+    return tiled_join(owned, deposits, ["other_id"]).select(
         "ownership_id",
         "deposit_id",
         path_text("edges").alias("transfer_ids"),
@@ -65,11 +66,11 @@ def loan_funds_gathered(graph: PropertyGraph, qualifies: Column) -> DataFrame:
     deposits = graph.edges("LoanDepositAccount").where(qualifies).groupBy(F.expr("dst AS id"))
     funded = deposits.agg(
         F.count("*").alias("deposits"),
-        F.expr("cast(sum(cast(amount AS decimal(18,2))) AS decimal(18,2)) AS deposit_amount"),
+        F.expr("cast(sum(cast(amount AS decimal(38,18))) AS decimal(18,2)) AS deposit_amount"),
     )
     fed = reach(funded, graph.edges("AccountTransferAccount").where(qualifies), MAX_TRANSFERS)
     return (
-        skew_join(fed, _ownerships(graph), F.expr("end = account_id"))
+        tiled_join(fed.withColumnRenamed("end", "account_id"), _ownerships(graph), ["account_id"])
         .groupBy("person_id", F.expr("start AS other_id"), "deposits", "deposit_amount")
         .agg(F.min("hops").alias("min_hops"))
         .select("person_id", "other_id", "min_hops", "deposits", "deposit_amount")

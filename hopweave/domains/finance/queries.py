@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hopweave.domains.finance import ingest, live_totals, money_trails, reports
+from hopweave.domains.finance import ingest, live_catalog, live_totals, money_trails, reports
 from hopweave.domains.finance.graph import banking_graph, census
+from hopweave.domains.finance.messages import RECORD_TYPES
 from hopweave.graph.model import PropertyGraph
 from hopweave.plans.staging import scratch_path
+from hopweave.sinks.catalog import scratch_namespace
 from hopweave.sinks.store import TableStore
 from hopweave.sources.files import read_table, table_path
-from hopweave.streaming.feeds import FILES_PER_BATCH, replay, stream_files
+from hopweave.streaming.feeds import stream_files
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,17 @@ def finance_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.deliveries(store)
 
 
+def finance_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into one catalog table per label, and report how well each field is filled.
+
+    One row per table and field, with the table's rows and the field's non-null and distinct values. Redeliveries and
+    corrections are rows too.
+    """
+    namespace, root = scratch_namespace(spark, "banking"), scratch_path(spark, "banking")
+    live_catalog.follow_into_catalog(_stream(spark, data_dir), namespace, root).awaitTermination()
+    return live_catalog.field_report(spark, namespace)
+
+
 def finance_snapshot_then_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot, stream the rest into the same tables, and count the graph after each.
 
@@ -59,16 +72,13 @@ def finance_snapshot_then_increment(spark: SparkSession, data_dir: str) -> DataF
 
 
 def finance_live_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's transfer totals of 2022 and 2023, from a stream that is stopped halfway and resumed.
+    """Each account's transfer totals of 2022 and 2023, kept current as the feed streams in.
 
     One row per account, with count, sum and maximum of its outgoing and incoming transfers. A redelivered transfer
     counts once.
     """
     store = TableStore.scratch(spark, "transfer_totals")
-    messages = _feed(spark, data_dir).select("feed_offset", "payload")
-    inbox = scratch_path(spark, "inbox")
-    for stream in replay(messages, "feed_offset", inbox, deliveries=2, files_per_batch=FILES_PER_BATCH):
-        live_totals.follow_totals(stream, store, start="2022-01-01", end="2024-01-01").awaitTermination()
+    live_totals.follow_totals(_stream(spark, data_dir), store, start="2022-01-01", end="2024-01-01").awaitTermination()
     return live_totals.current_totals(store)
 
 
@@ -129,6 +139,16 @@ def finance_investment_pathways(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.top_investors(banking_graph(_feed(spark, data_dir), labels, ["personName", "ratio", "amount"]), k=10)
 
 
+def finance_pathway_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which loan money reached a company that a person invests in, with investor and loan in full.
+
+    One row per pair of an ownership path and a funding path that end in the same account.
+    """
+    labels = ["PersonInvestCompany", "CompanyOwnAccount", "LoanDepositAccount"]
+    attributes = ["createTime", *RECORD_TYPES["Person"].attributes, *RECORD_TYPES["Loan"].attributes, "ratio", "amount"]
+    return reports.investment_pathways(banking_graph(_feed(spark, data_dir), labels, attributes))
+
+
 def finance_top_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the greatest loan balance behind their accounts."""
     labels = ["CompanyOwnAccount", "LoanDepositAccount"]

@@ -7,7 +7,7 @@ from hopweave.functions.elements import path_text
 from hopweave.functions.times import during
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import skew_join, tiled_join
 from hopweave.operators.ranking import overall, top_k
 from hopweave.plans.staging import checkpoint
 
@@ -78,6 +78,28 @@ def top_investors(graph: PropertyGraph, k: int) -> DataFrame:
     ).withColumn("all_paths", overall(investors, "sum(paths)"))
 
 
+def investment_pathways(graph: PropertyGraph) -> DataFrame:
+    """Each path from an investor to a company's account, beside each path from a loan to that account."""
+    invested = Match.start(graph, "Person", "person").out("PersonInvestCompany", "company", edge="stake")
+    owned = invested.out("CompanyOwnAccount", "account", edge="owns")
+    ownerships = owned.select(
+        "account.id AS account_id",
+        "stake.ratio",
+        ownership_path=path_text(owned.path("person", "stake", "company", "owns", "account")),
+        investor=owned.element("person", key="personId"),
+    )
+    funded = Match.start(graph, "Loan", "loan").out("LoanDepositAccount", "account", edge="deposit")
+    fundings = funded.select(
+        "account.id AS account_id",
+        "deposit.amount",
+        funding_path=path_text(funded.path("loan", "deposit", "account")),
+        loan=funded.element("loan", key="loanId"),
+    )
+    return tiled_join(checkpoint(ownerships), checkpoint(fundings), ["account_id"]).select(
+        "ownership_path", "funding_path", "investor", "loan", "ratio", "amount"
+    )
+
+
 def top_borrowers(graph: PropertyGraph, k: int) -> DataFrame:
     """The `k` companies with the greatest open balance on loans paid into their accounts, counted per deposit."""
     deposits = Match.start(graph, "Loan", "loan").out("LoanDepositAccount", "account").rows

@@ -1,5 +1,5 @@
 WITH transfers AS (
-    SELECT src, dst, amount::DECIMAL(18, 2) AS amount FROM finance_records
+    SELECT src, dst, amount FROM finance_records
     WHERE label = 'AccountTransferAccount' AND create_time >= '2022-01-01' AND create_time < '2024-01-01'
 ), sent AS (
     SELECT src AS id, count(*) AS n, sum(amount) AS total, max(amount) AS largest FROM transfers GROUP BY src

@@ -1,72 +1,110 @@
-"""Answering questions of the form "which entity do these two outlets both write about in this way?".
+"""Answering questions from the facts that two outlets have published.
 
-The candidates are the entities that bridge the question's outlets. Each word of the question votes for the
-candidate whose facts in those outlets use the word most, and rare words weigh more. Votes are settled once per
-pair of outlets and word, so the work doesn't multiply with the number of questions. Text is only ever matched,
-never obeyed.
+A question that names an entity is answered by walking one or two relation edges from it, each of which must account
+for a further word of the question: "who founded the firm that bought Bolt?" leads from Bolt to its buyer and on to
+the founder. Any other question is answered by the entity, mentioned by both outlets, whose facts cover it best.
+
+Either way, a candidate's support is the weight of the question's words that its facts hold, and rare words weigh
+more. Text is only ever matched, never obeyed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.domains.news.bridges import INJECTION_MARKERS, OUTLETS, bridges_between
 from hopweave.domains.news.corpus import current_extractions, words
 from hopweave.functions.text import markers_in
+from hopweave.graph.model import directed
 from hopweave.operators.dedup import first_per_key, union_all
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import skew_join, tiled_join
 from hopweave.operators.ranking import overall
-from hopweave.plans.staging import checkpoint
+from hopweave.plans.staging import stage
+
+# The most words of a name that a question is searched for.
+NAME_WORDS = 5
 
 
 def answer_questions(questions: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per question: the `answer`, its `support`, the deciding fact as `evidence`, and the articles it rests on.
+    """Per question: the `answer`, its `support`, the facts behind that as `evidence`, and their articles.
 
-    If no word finds a candidate, the strongest bridge is the answer, with support 0. Without any bridge the job
-    abstains.
+    `hops` is the number of relation edges followed. The job abstains if no fact supports any candidate. Ties go to
+    the shorter walk and then to the first name.
     """
-    questions = checkpoint(questions)
-    bridges = checkpoint(bridges_between(questions, fetches))
-    asked = _with_word(questions, "question").select("question_id", *OUTLETS, "word")
-    votes = skew_join(asked, _choices(asked, bridges, fetches), [*OUTLETS, "word"])
-    strongest = first_per_key(bridges, OUTLETS, [-F.col("paths"), "entity_key"]).select(*OUTLETS, "entity_key")
-    fallbacks = skew_join(questions.select("question_id", *OUTLETS), strongest, OUTLETS).withColumn("weight", F.lit(0))
-
-    tallies = union_all([votes, fallbacks]).groupBy("question_id", *OUTLETS, "entity_key").agg(
-        F.sum("weight").alias("support"), F.expr("min_by(source, struct(-weight, word)) AS source")
+    questions = stage(questions)
+    stated = current_extractions(fetches, "outlet").where("label IS NOT NULL AND fact IS NOT NULL")
+    source, fact_words = F.struct("url", "fact").alias("source"), _terms("fact").alias("fact_words")
+    facts = stage(stated.select("outlet", "entity_key", "target_key", source, fact_words).distinct())
+    outlet = F.explode(F.array_distinct(F.array(*OUTLETS))).alias("outlet")
+    asked = questions.select("question_id", *OUTLETS, outlet, words(F.lower("question")).alias("asked_words"))
+
+    covered = union_all([_along_relations(asked, facts), _by_description(asked, facts, fetches)])
+    candidates = skew_join(covered, _word_weights(facts), "word").groupBy("question_id", "answer", "hops", "via").agg(
+        F.sum("weight").alias("support"), F.collect_set("source").alias("sources")
     )
-    winners = first_per_key(tallies, ["question_id"], [-F.col("support"), "entity_key"])
-    cited = skew_join(winners, bridges, [*OUTLETS, "entity_key"])
-    return questions.join(cited, "question_id", "left").select(
+    best_first = [F.expr("hops = 0"), -F.col("support"), "hops", "answer", "via"]
+
+    def listed(part: str) -> Column:
+        return F.coalesce(F.sort_array(F.array_distinct(f"sources.{part}")), F.array())
+
+    return questions.join(first_per_key(candidates, ["question_id"], best_first), "question_id", "left").select(
         "question_id",
-        F.expr("entity_key AS answer"),
-        F.expr("entity_key IS NULL AS abstain"),
-        F.expr("coalesce(support, 0) AS support"),
-        F.expr("source.fact AS evidence"),
-        F.expr("sort_array(array_distinct(array_compact(array(source.url, latest_url_a, latest_url_b)))) AS citations"),
+        "answer",
+        F.expr("answer IS NULL AS abstain"),
+        F.expr("nvl(support, 0) AS support"),
+        "hops",
+        listed("fact").alias("evidence"),
+        listed("url").alias("citations"),
         markers_in("question", INJECTION_MARKERS).alias("markers"),
     )
 
 
-def _with_word(frame: DataFrame, text: str) -> DataFrame:
-    return frame.withColumn("word", F.explode(F.array_distinct(words(F.lower(text)))))
+def _terms(text: str) -> Column:
+    return F.array_distinct(words(F.lower(text)))
 
 
-def _choices(asked: DataFrame, bridges: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per pair of outlets and word asked about them: the entity voted for, the `weight`, and a `source` fact."""
-    stated = current_extractions(fetches, "outlet").where("label IS NOT NULL AND fact IS NOT NULL")
-    facts = stated.selectExpr("outlet", "url", "fact", "explode(array(entity_key, target_key)) AS entity_key")
-    facts = checkpoint(facts.where("entity_key IS NOT NULL").distinct())
-    usage = _with_word(facts, "fact").groupBy("outlet", "entity_key", "word")
-    usage = checkpoint(usage.agg(F.count("*").alias("uses"), F.min(F.struct("url", "fact")).alias("source")))
-    # Inverse frequency in thousandths. Whole numbers add up the same in any order, which keeps ties stable.
-    rarity = F.round(1000 * F.log1p(overall(facts, "count(*)") / F.col("uses"))).cast("bigint")
-    weights = usage.groupBy("word").agg(F.sum("uses").alias("uses")).select("word", rarity.alias("weight"))
-
-    wanted = asked.select(*OUTLETS, "word").distinct().withColumn(
-        "outlet", F.explode(F.array_distinct(F.array(*OUTLETS)))
-    )
-    candidates = skew_join(skew_join(wanted, usage, ["outlet", "word"]), bridges, [*OUTLETS, "entity_key"], "left_semi")
-    totals = candidates.groupBy(*OUTLETS, "word", "entity_key").agg(
-        F.sum("uses").alias("uses"), F.min("source").alias("source")
+def _word_weights(facts: DataFrame) -> DataFrame:
+    """Inverse frequency in thousandths. Whole numbers add up the same in any order, which keeps ties stable."""
+    uses = facts.select(F.explode("fact_words").alias("word")).groupBy("word").count()
+    weight = F.round(1000 * F.log1p(overall(facts, "count(*)") / F.col("count"))).cast("bigint")
+    return uses.select("word", weight.alias("weight"))
+
+
+def _along_relations(asked: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each `word` that a walk from a named entity accounts for, with its `source`; `via` tells walks apart."""
+    edges = facts.where("target_key != entity_key").withColumnsRenamed({"entity_key": "src", "target_key": "dst"})
+    edges = directed(edges, "both").withColumn(
+        "fact_words", F.array_except("fact_words", F.concat(_terms("src"), _terms("dst")))
     )
-    return skew_join(first_per_key(totals, [*OUTLETS, "word"], [-F.col("uses"), "entity_key"]), weights, "word")
+    phrases = f"""array_distinct(flatten(transform(asked_words, (word, at) ->
+        transform(sequence(1, {NAME_WORDS}), length -> array_join(slice(asked_words, at + 1, length), ' ')))))"""
+    walks = asked.selectExpr("question_id", *OUTLETS, "asked_words AS open_words", f"explode({phrases}) AS src")
+    walks = walks.withColumns({"via": F.array("src"), "covers": F.array()}).distinct()
+
+    found = []
+    for hops in (1, 2):
+        departures = walks.withColumn("outlet", F.explode(F.array_distinct(F.array(*OUTLETS))))
+        steps = tiled_join(departures, edges, ["outlet", "src"], measure_now=True)
+        walks = stage(
+            steps.where("arrays_overlap(open_words, fact_words) AND NOT array_contains(via, dst)").selectExpr(
+                "question_id",
+                *OUTLETS,
+                "array_except(open_words, fact_words) AS open_words",
+                "dst AS src",
+                "array_append(via, dst) AS via",
+                "covers || transform(array_intersect(open_words, fact_words), word -> struct(word, source)) AS covers",
+            )
+        )
+        found.append(walks.selectExpr("question_id", "src AS answer", f"{hops} AS hops", "via", "inline(covers)"))
+    return union_all(found).groupBy("question_id", "answer", "hops", "via", "word").agg(F.min("source").alias("source"))
+
+
+def _by_description(asked: DataFrame, facts: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each `word` that the facts about a bridging entity hold, with its `source`. Every candidate is scored."""
+    about = facts.withColumn("entity_key", F.explode(F.array_compact(F.array("entity_key", "target_key"))))
+    usage = about.withColumn("word", F.explode("fact_words")).groupBy("outlet", "word", "entity_key")
+    usage = stage(usage.agg(F.min("source").alias("source")))
+    wanted = asked.select("question_id", *OUTLETS, "outlet", F.explode(F.array_distinct("asked_words")).alias("word"))
+    matches = tiled_join(wanted, usage, ["outlet", "word"], measure_now=True)
+    bridging = skew_join(matches, bridges_between(asked, fetches), [*OUTLETS, "entity_key"], "left_semi")
+    covered = bridging.groupBy("question_id", F.expr("entity_key AS answer"), "word")
+    return covered.agg(F.min("source").alias("source"), F.lit(0).alias("hops"))

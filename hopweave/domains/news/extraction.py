@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hopweave.domains.news.corpus import CLAIM, ENTITY_TYPES, RELATION_LABELS, entity_key, words
 from hopweave.functions.nested import with_document
 from hopweave.operators.joins import skew_join
+from hopweave.operators.ranking import overall
 from hopweave.plans.staging import checkpoint, stage
 from hopweave.sinks.validation import Validated
 
@@ -31,6 +32,8 @@ _REPLY = """struct<extractions: array<struct<
 # A word signals a relation if at least this many annotated facts hold it and this share of them agree.
 CUE_FACTS = 3
 CUE_AGREEMENT = 0.8
+# A clue to a name's type is weighed as if it had also been seen this often with types at large.
+_CLUE_SMOOTHING = 2
 
 _SENTENCE = r"\S(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?"
 _CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{M}\p{N}]*+"
@@ -63,7 +66,7 @@ def extract_with_statistics(chunks: DataFrame, annotations: DataFrame) -> DataFr
 
     A name is a run of capitalised words. Neighbouring names in a sentence are related, and a sentence with a
     single name is a claim about it. Types and relation labels are learned from the annotations, which are rows of
-    `current_extractions`.
+    `current_extractions`: a name that they never mention is typed by its own words and those beside it.
     """
     annotations = checkpoint(
         annotations.where("entity_key IS NOT NULL").select("entity_key", "entity_type", "label", "fact")
@@ -80,7 +83,7 @@ def extract_with_statistics(chunks: DataFrame, annotations: DataFrame) -> DataFr
             get(names, position + 1) AS target,
             if(position + 1 < size(names) OR position = 0, fact, NULL) AS fact)))""",
     )
-    types = _commonest(annotations, "entity_key", "entity_type")
+    types = _entity_types(named, annotations)
     return skew_join(found, types, entity_key("entity") == F.col("entity_key"), "left").selectExpr(
         "url",
         "chunk_no",
@@ -125,6 +128,39 @@ def _relation_labels(named: DataFrame, annotations: DataFrame) -> DataFrame:
     return signals.groupBy("fact").agg(F.expr("min(struct(-votes, label)).label AS label"))
 
 
+def _entity_types(named: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The `entity_type` of each `entity_key`: as annotated, or else by a naive Bayes classifier over its clues."""
+    known = checkpoint(_commonest(annotations, "entity_key", "entity_type").select("entity_key", "entity_type"))
+    shares = F.array(*[F.avg((F.col("entity_type") == kind).cast("int")) + 1e-6 for kind in ENTITY_TYPES])
+    priors = overall(known, shares)
+    examples = skew_join(_clues(annotations), known, "entity_key").groupBy("clue").agg(
+        F.array(*[F.count_if(F.col("entity_type") == kind) for kind in ENTITY_TYPES]).alias("counts")
+    )
+    mentions = named.select("fact", F.explode(F.transform("names", entity_key)).alias("entity_key"))
+    evidence = skew_join(_clues(skew_join(mentions, known, "entity_key", "left_anti")), examples, "clue")
+
+    def log_odds(place: int) -> str:
+        lift = f"ln(counts[{place}] / priors[{place}] + {_CLUE_SMOOTHING})"
+        return f"round(ln(max(priors[{place}])) + sum({lift}), 6)"
+
+    choices = ", ".join(f"struct({log_odds(at)} AS odds, '{kind}' AS kind)" for at, kind in enumerate(ENTITY_TYPES))
+    guessed = evidence.withColumn("priors", priors).groupBy("entity_key")
+    return known.unionByName(guessed.agg(F.expr(f"greatest({choices}).kind AS entity_type")))
+
+
+def _clues(mentions: DataFrame) -> DataFrame:
+    """Each distinct `clue` to an `entity_key`: a word of it, or the word before or after it in a `fact`."""
+    sentence = F.lower("fact")
+    place = F.nullif(F.position("entity_key", sentence), F.lit(0))
+    before, after = F.left(sentence, place - 1), F.substr(sentence, place + F.length("entity_key"))
+    neighbours = F.array(
+        F.concat(F.try_element_at(words(before), F.lit(-1)), F.lit(" _")),
+        F.concat(F.lit("_ "), F.get(words(after), 0)),
+    )
+    clues = F.explode(F.concat(words("entity_key"), F.array_compact(neighbours)))
+    return mentions.select("entity_key", clues.alias("clue")).distinct()
+
+
 def _commonest(rows: DataFrame, key: str, value: str) -> DataFrame:
     return rows.groupBy(key, value).count().groupBy(key).agg(
         F.expr(f"min(struct(-count, {value})).{value} AS {value}"),

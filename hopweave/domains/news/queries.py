@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hopweave.domains.news import answers, bridges, entities, extraction, metadata, refresh
 from hopweave.domains.news.chunks import chunk_articles
 from hopweave.domains.news.corpus import current_articles, current_extractions
-from hopweave.plans.staging import scratch_path
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import CsvExport
-from hopweave.sources.files import read_table
-from hopweave.streaming.feeds import replay
+from hopweave.sources.files import read_table, table_path
+from hopweave.streaming.feeds import stream_files
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +78,14 @@ def article_outlet_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the fetches in order, stopping halfway and resuming, and return what was processed per article.
+    """Stream the fetches and return what was processed per article.
 
     Extraction is the costly step, so a fetch is skipped if its body is the same as in the url's previous fetch.
     """
     store = TableStore.scratch(spark, "refresh")
     fetches = _fetches(spark, data_dir).select("fetch_id", "url", "body", "extractions")
-    for stream in replay(fetches, "fetch_id", scratch_path(spark, "inbox"), deliveries=2):
-        refresh.follow_fetches(stream, store).awaitTermination()
+    stream = stream_files(spark, table_path(data_dir, "articles"), fetches.schema)
+    refresh.follow_fetches(stream, store, archive=fetches).awaitTermination()
     return refresh.refresh_report(store)
 
 
@@ -100,7 +99,7 @@ def question_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer to each question from the entities that bridge its outlets, with the articles it rests on.
+    """An answer to each question from the facts of its two outlets, with the articles it rests on.
 
     One row per question; see `answers` for how the entity is chosen.
     """

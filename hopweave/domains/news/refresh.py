@@ -8,66 +8,73 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.functions.nested import explode_numbered
 from hopweave.functions.text import content_hash
-from hopweave.operators.joins import keep_known, skew_join, with_counts
-from hopweave.operators.merge import combined
+from hopweave.operators.joins import keep_known, with_counts
+from hopweave.operators.merge import absent_rows, combined
 from hopweave.operators.ordered import running_max, with_running
-from hopweave.plans.staging import checkpoint
-from hopweave.sinks.store import TableStore
+from hopweave.plans.staging import stage
+from hopweave.sinks.store import TableStore, Upsert
 from hopweave.streaming.ingest import Commit, follow
 
 
-def follow_fetches(fetches: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Process each fetch whose body differs from the previous fetch of its url. Batches must rise in `fetch_id`.
+class SkippedFetchNeededError(RuntimeError):
+    """A late fetch showed that one which was skipped as unchanged should have been processed."""
 
-    `article` keeps each url's content hash and counters. `extraction` gains the rows of changed articles, which
-    supersede their earlier ones; other articles' rows aren't rewritten.
+
+def follow_fetches(
+    fetches: DataFrame, store: TableStore, interval: str | None = None, archive: DataFrame | None = None
+) -> StreamingQuery:
+    """Process each fetch whose body differs from the previous fetch of its url, by `fetch_id`.
+
+    `fetch` logs every content hash, and `article` has each url's current one and its counters. `extraction` gains the
+    rows of changed articles, which supersede their earlier ones. Nothing is rewritten for other articles.
+
+    Fetches may come in any order or twice. If a late one turns an already skipped fetch into the article's last
+    change, that fetch is read from `archive`, a table of all fetches; without one the stream fails.
     """
-    return follow(fetches, store, "fetches", partial(_refresh, store), interval=interval)
+    return follow(fetches, store, "fetches", partial(_refresh, store, archive), interval=interval)
 
 
 def stored_extractions(store: TableStore) -> DataFrame:
     """The extraction rows of each article's last processed fetch."""
-    return keep_known(store["extraction"], "fetch_id", store["article"], "stored_fetch_id")
+    rows = keep_known(store["extraction"], "fetch_id", store["article"], "stored_fetch_id")
+    # Late fetches can make a fetch the last change a second time.
+    return rows.dropDuplicates(["fetch_id", "extraction_no"])
 
 
 def refresh_report(store: TableStore) -> DataFrame:
     """Per url: its fetches, how many were processed, and what is stored for it."""
     counts = stored_extractions(store).groupBy("url").agg(F.count("*").alias("stored_extractions"))
-    return with_counts(store["article"].drop("last_fetch_id"), counts, "url")
+    return with_counts(store["article"], counts, "url")
 
 
-def _refresh(store: TableStore, batch: DataFrame, commit: Commit) -> None:
-    stored = store.get("article")
-    hashes = batch.select("url", "fetch_id", content_hash("body").alias("content_hash"))
-    if stored is None:
-        fresh = hashes.withColumn("stored_hash", F.lit(None).cast("string"))
-    else:
-        known = stored.selectExpr("url", "last_fetch_id", "content_hash AS stored_hash")
-        fresh = skew_join(hashes, known, "url", "left").where("last_fetch_id IS NULL OR fetch_id > last_fetch_id")
+def _refresh(store: TableStore, archive: DataFrame | None, batch: DataFrame, commit: Commit) -> None:
+    hashes = stage(batch.select("url", "fetch_id", content_hash("body").alias("content_hash")))
+    earlier = None
+    if "fetch" in store.names():
+        earlier = stage(keep_known(store["fetch"], "url", hashes.select("url").distinct()))
+    fresh = stage(absent_rows(earlier, hashes, ["fetch_id"]))
+    articles = stage(_articles(combined(earlier, fresh)))
 
-    previous = {"previous": running_max("struct(fetch_id, content_hash)").before_row()}
-    compared = with_running(checkpoint(fresh), previous, order=["fetch_id"], by=["url"]).withColumn(
-        "changed", F.expr("NOT content_hash <=> coalesce(previous.content_hash, stored_hash)")
-    )
-    steps = compared.selectExpr(
-        "url",
-        "1L AS fetches",
-        "bigint(changed) AS processed",
-        "if(changed, fetch_id, NULL) AS stored_fetch_id",
-        "content_hash",
-        "fetch_id AS last_fetch_id",
-    )
-    progress = checkpoint(_fold(steps))
-    changed = keep_known(batch.select("url", "fetch_id", "extractions"), "fetch_id", progress, "stored_fetch_id")
+    wanted = articles.selectExpr("stored_fetch_id AS fetch_id")
+    source = batch
+    if earlier is not None:
+        wanted = stage(wanted.join(store["article"], F.expr("fetch_id = stored_fetch_id"), "left_anti"))
+        if not wanted.join(hashes, "fetch_id", "left_anti").isEmpty():
+            if archive is None:
+                raise SkippedFetchNeededError("fetches came out of order; pass the archive of all fetches")
+            source = archive
+    changed = keep_known(source.select("url", "fetch_id", "extractions"), "fetch_id", wanted)
     rows = explode_numbered(changed, "extractions", "note", "extraction_no").select("*", "note.*").drop("note")
-    commit(replace={"article": _fold(combined(stored, progress))}, append={"extraction": rows})
+    commit(upsert={"article": Upsert(articles, ["url"])}, append={"fetch": fresh, "extraction": rows})
 
 
-def _fold(steps: DataFrame) -> DataFrame:
-    return steps.groupBy("url").agg(
-        F.sum("fetches").alias("fetches"),
-        F.sum("processed").alias("processed"),
-        F.max("stored_fetch_id").alias("stored_fetch_id"),
-        F.max_by("content_hash", "last_fetch_id").alias("content_hash"),
-        F.max("last_fetch_id").alias("last_fetch_id"),
+def _articles(history: DataFrame) -> DataFrame:
+    """The counters and last change of each url, from all its fetches so far."""
+    previous = {"previous": running_max("struct(fetch_id, content_hash)").before_row()}
+    changed = "NOT content_hash <=> previous.content_hash"
+    return with_running(history, previous, order=["fetch_id"], by=["url"]).groupBy("url").agg(
+        F.count("*").alias("fetches"),
+        F.expr(f"count_if({changed}) AS processed"),
+        F.expr(f"max(fetch_id) FILTER (WHERE {changed}) AS stored_fetch_id"),
+        F.max_by("content_hash", "fetch_id").alias("content_hash"),
     )

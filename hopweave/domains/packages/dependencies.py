@@ -1,13 +1,16 @@
 """What services and packages depend on, and the risks that come with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.elements import path_text
+from hopweave.graph.model import directed
 from hopweave.graph.paths import paths, reach
 from hopweave.operators.joins import keep_known, skew_join, with_counts
 from hopweave.plans.staging import checkpoint
 
+_DIRECTIONS = {"dependencies": "out", "dependents": "in"}
+
 
 def dependency_edges(registry: DataFrame) -> DataFrame:
     """An edge from each service or package to each distinct known package that it lists."""
@@ -30,6 +33,34 @@ def service_paths(registry: DataFrame, max_hops: int) -> DataFrame:
     return found.selectExpr("path", "start AS service", "end AS package_name", "hops")
 
 
+def lineage(registry: DataFrame, starts: DataFrame, direction: str, max_hops: int) -> DataFrame:
+    """The paths from the `package_name`s of `starts` to their 'dependencies' or 'dependents', no artifact twice."""
+    if direction not in _DIRECTIONS:
+        raise ValueError(f"direction must be one of {', '.join(_DIRECTIONS)}, not {direction!r}")
+    edges = directed(dependency_edges(registry), _DIRECTIONS[direction])
+    found = paths(starts.selectExpr("package_name AS id").distinct(), edges, max_hops)
+    found = skew_join(found, registry.selectExpr("package_name AS end", "kind"), "end")
+    return found.select(F.inline(F.array(_lineage_row(direction, F.col("vertices"), F.col("kind")))))
+
+
+def full_lineage(registry: DataFrame, max_hops: int) -> DataFrame:
+    """The `lineage` of every artifact in both directions. One search is enough, since each path serves both ways."""
+    found = paths(registry.selectExpr("package_name AS id", "kind"), dependency_edges(registry), max_hops)
+    forward = _lineage_row("dependencies", F.col("vertices"), F.lit("package"))
+    return found.select(F.inline(F.array(forward, _lineage_row("dependents", F.reverse("vertices"), F.col("kind")))))
+
+
+def _lineage_row(direction: str, vertices: Column, end_kind: Column) -> Column:
+    return F.struct(
+        F.lit(direction).alias("direction"),
+        path_text(vertices).alias("path"),
+        vertices[0].alias("package_name"),
+        F.element_at(vertices, -1).alias("end_name"),
+        end_kind.alias("end_kind"),
+        "hops",
+    )
+
+
 def dependents(registry: DataFrame, max_hops: int) -> DataFrame:
     """For each package, how many others depend on it and from how far away."""
     sources = registry.selectExpr("package_name AS id", "kind = 'service' AS is_service")

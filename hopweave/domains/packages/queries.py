@@ -38,6 +38,15 @@ def package_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.dependents(read_table(spark, data_dir, "packages"), max_hops=6)
 
 
+def package_lineage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artifact's paths to its dependencies and to its dependents, up to six hops.
+
+    Shows how a flaw gets into an artifact and where it goes from there. One row per direction and path that visits no
+    artifact twice.
+    """
+    return dependencies.full_lineage(read_table(spark, data_dir, "packages"), max_hops=6)
+
+
 def build_failure_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed builds within six hops upstream of each failing artifact.
 

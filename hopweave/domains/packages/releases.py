@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hopweave.domains.packages.dependencies import dependency_edges
 from hopweave.functions.nested import explode_numbered
 from hopweave.graph.path_counts import count_simple_paths
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import tiled_join
+from hopweave.plans.staging import checkpoint
 
 
 def failure_lineage(registry: DataFrame, max_hops: int) -> DataFrame:
@@ -17,7 +18,7 @@ def failure_lineage(registry: DataFrame, max_hops: int) -> DataFrame:
         F.min("hops").alias("min_hops"), F.sum("paths").alias("paths")
     )
     failures = registry.selectExpr("package_name AS dependency", "inline(builds)").where("status = 'failure'")
-    return skew_join(routes, failures, "dependency").select(
+    return tiled_join(checkpoint(routes), failures, ["dependency"]).select(
         "package_name", "dependency", "build_id", "start_time", "min_hops", "paths"
     )
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.domains.payments import rings
+from hopweave.domains.payments import neighbours, rings
 from hopweave.sinks.store import TableStore
 from hopweave.sources.files import read_table
 
@@ -29,7 +29,7 @@ def pay_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ring is a connected component, named by its least user id. A user without such transfers is a ring alone.
     """
-    return _run(spark, data_dir, rings.find_rings)["user_component"]
+    return _run(spark, data_dir, rings.find_rings)["user_component"].drop("place")
 
 
 def pay_fraud_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,12 @@ def pay_fraud_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per suspect, with the size of the ring and its number of fraudsters.
     """
     return _run(spark, data_dir, rings.find_suspects)["suspect"]
+
+
+def pay_fraud_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All confirmed fraudsters, with whom they paid, who paid them, and who lies two payments on.
+
+    The starting point of an investigation. One row per fraudster, kind of walk and user at its end.
+    """
+    users, transfers = read_table(spark, data_dir, "pay_users"), read_table(spark, data_dir, "pay_transfers")
+    return neighbours.neighbourhoods(users, transfers, neighbours.CONFIRMED)

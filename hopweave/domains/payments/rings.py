@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hopweave.graph.components import connected_components, implicated, member_lists, with_component_sizes
+from hopweave.graph.components import connected_components, implicated, list_members, with_component_sizes
 from hopweave.operators.joins import links_within_groups
 from hopweave.operators.ordered import number_rows
 from hopweave.plans.staging import checkpoint
@@ -42,14 +42,10 @@ def _components(users: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def find_rings(users: DataFrame, transfers: DataFrame, store: TableStore) -> None:
-    """Write each user's component to `user_component`, and the member lists, largest first, to `component`."""
-    members = with_component_sizes(_components(users, transfers))
-    store.commit(
-        {
-            "user_component": members.selectExpr("id AS user_id", "component AS component_id", "component_size"),
-            "component": member_lists(members).withColumnRenamed("component", "component_id"),
-        }
-    )
+    """Write `user_component`: one row per user, whose `place` lists the members of the largest component first."""
+    members = list_members(with_component_sizes(_components(users, transfers)))
+    columns = ["id AS user_id", "component AS component_id", "component_size", "place"]
+    store.commit({"user_component": members.selectExpr(*columns)})
 
 
 def find_suspects(users: DataFrame, transfers: DataFrame, store: TableStore) -> None:

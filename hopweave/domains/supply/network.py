@@ -9,7 +9,7 @@ from hopweave.functions.elements import path_text
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.operators.distinct import count_two_hop_ends
-from hopweave.operators.joins import co_members, skew_join, with_counts
+from hopweave.operators.joins import co_members, keep_known, skew_join, with_counts
 from hopweave.plans.staging import checkpoint
 from hopweave.sources.files import Tables
 
@@ -52,7 +52,7 @@ def failure_impact(graph: PropertyGraph) -> DataFrame:
     uses = checkpoint(uses.selectExpr("dst AS via", "src AS dst", "customer"))
 
     chains = with_counts(supplies, uses.groupBy("via").agg(F.count("customer").alias("paths")), "via")
-    buyers = uses.selectExpr("via", "customer AS dst").dropna().distinct()
+    buyers = uses.selectExpr("via", "customer AS dst")
     figures = [
         chains.groupBy("src").agg(F.count("*").alias("parts"), F.sum("paths").alias("paths")),
         count_two_hop_ends(supplies, uses.drop("customer")).withColumnRenamed("ends", "affected_orders"),
@@ -60,20 +60,20 @@ def failure_impact(graph: PropertyGraph) -> DataFrame:
     ]
     suppliers = graph.vertices("Supplier").selectExpr("id AS src")
     for figure in figures:
-        suppliers = with_counts(suppliers, figure, "src")
-    return suppliers.selectExpr("src AS s_suppkey", "parts", "affected_orders", "affected_customers", "paths")
+        suppliers = suppliers.join(figure, "src", "left")
+    return suppliers.fillna(0).selectExpr("src AS s_suppkey", "parts", "affected_orders", "affected_customers", "paths")
 
 
 def single_source_parts(graph: PropertyGraph) -> DataFrame:
     """The parts that have exactly one supplier in a region, with the number of orders that use them."""
     located = Match.start(graph, "Supplier", "s").out("BASED_IN", "n").out("PART_OF", "r")
-    supplied = located.back("s").out("SUPPLIES", "p")
-    sources = supplied.rows.groupBy("r.id", "r.r_name", F.expr("p.id AS p_partkey")).agg(
-        F.count("*").alias("suppliers"), F.min("s.id").alias("s_suppkey")
-    )
-    demand = graph.edges("USES").groupBy(F.expr("dst AS p_partkey")).agg(F.count("*").alias("dependent_orders"))
-    return with_counts(sources.where("suppliers = 1"), demand, "p_partkey").select(
-        "r_name", "p_partkey", "s_suppkey", "dependent_orders"
+    regions = located.select("s.id AS src", "r.id AS region", "r.r_name")
+    sources = skew_join(graph.edge_rows("SUPPLIES"), regions, "src").groupBy("region", "r_name", F.expr("dst AS id"))
+    single = sources.agg(F.count("*").alias("suppliers"), F.min("src").alias("s_suppkey")).where("suppliers = 1")
+    demand = keep_known(graph.edge_rows("USES"), "src", graph.vertices("Order"), "id").groupBy(F.expr("dst AS id"))
+    # All three sides have a handful of rows per part at most, so plain joins can share one partitioning.
+    return single.join(graph.vertices("Part"), "id", "left_semi").join(demand.count(), "id", "left").selectExpr(
+        "r_name", "id AS p_partkey", "s_suppkey", "nvl(count, 0) AS dependent_orders"
     )
 
 

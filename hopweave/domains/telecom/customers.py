@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import co_members, keep_known, links_within_groups, skew_join, with_counts
+from hopweave.operators.joins import co_members, keep_known, links_within_groups, skew_join, tiled_join, with_counts
 from hopweave.operators.ranking import top_fraction
 from hopweave.plans.staging import checkpoint
 from hopweave.sources.csv_exports import CsvLayout
@@ -61,11 +61,11 @@ def escalated_pairs(table: Tables) -> DataFrame:
     complainers = table("customer_support").where("escalated").select("customer_id").distinct()
     unhappy = checkpoint(keep_known(customers, "customer_id", complainers).select("customer_id", "phone_number"))
     to_customers = keep_known(_call_counts(table), "dst", customers.select("phone_number").distinct(), "phone_number")
-    calls = checkpoint(skew_join(to_customers, unhappy.toDF("customer", "src"), "src"))
+    calls = checkpoint(tiled_join(checkpoint(to_customers), unhappy.toDF("customer", "src"), ["src"]))
 
     common = co_members(calls.select("dst", "customer"), group="dst", member="customer")
     # When two customers share a number, its calls to itself match them both ways but count once.
-    direct = skew_join(calls, unhappy.toDF("callee", "dst"), "dst").where("src != dst OR customer < callee")
+    direct = tiled_join(calls, unhappy.toDF("callee", "dst"), ["dst"]).where("src != dst OR customer < callee")
     links = [
         common.selectExpr("customer_a", "customer_b", "1L AS common", "0L AS calls"),
         direct.selectExpr(

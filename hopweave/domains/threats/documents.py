@@ -42,10 +42,11 @@ def flag(number: str) -> Column:
     return F.expr(f"try_cast({number} AS bigint) != 0")
 
 
-def pulse_files(downloads: DataFrame) -> DataFrame:
+def pulse_files(downloads: DataFrame, *kept: str) -> DataFrame:
     """One typed row per pulse file. It is `good` if it is readable and no required field is missing."""
     return with_document(downloads.where("kind = 'pulse'"), "body", _PULSE).select(
         "file_id",
+        *kept,
         F.expr("document IS NOT NULL AS readable"),
         F.expr(f"{_IS_GOOD} AS good"),
         F.expr("document.id AS pulse_id"),

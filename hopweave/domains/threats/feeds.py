@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hopweave.functions.columns import ColumnOrName, as_column
 from hopweave.functions.nested import explode_numbered
 from hopweave.functions.text import trim
-from hopweave.operators.dedup import first_per_key
-from hopweave.operators.joins import skew_join
-from hopweave.operators.merge import absent_rows, combined, upsert
-from hopweave.plans.staging import checkpoint
-from hopweave.sinks.store import TableStore
+from hopweave.operators.dedup import first_per_key, latest_per_key
+from hopweave.operators.joins import keep_known, skew_join
+from hopweave.operators.merge import absent_rows, combined
+from hopweave.plans.staging import checkpoint, stage
+from hopweave.sinks.store import TableStore, Upsert
 
 # What the pulses and indicators made from domain feeds are called.
 FAMILY_PULSE_SUFFIX = " - Malware Domain Feed"
@@ -38,19 +38,22 @@ def replace_ip_sets(downloads: DataFrame, store: TableStore) -> None:
     """Make each feed's newest download its active set in `feed_indicator`; whatever else it held expires.
 
     Only a feed's newest download decides an address's state, so any number of downloads is applied in one pass.
-    Lines that are neither an address nor a comment are listed in `invalid_lines`.
+    Lines that are neither an address nor a comment are listed in `invalid_lines`. Other feeds aren't rewritten.
     """
     files = _feed_files(downloads, "ip_feed")
     lines = _lines(files).where("NOT startswith(line, '#')").withColumnRenamed("subject", "feed")
-    feeds = upsert(
-        store.get("feed"), files.selectExpr("subject AS feed", "file_id", "fetched_at"), ["feed"], ["file_id"]
-    )
+    fetches = stage(files.selectExpr("subject AS feed", "file_id", "fetched_at"))
+
+    def of_these_feeds(table: str) -> DataFrame | None:
+        return keep_known(store[table], "feed", fetches.select("feed").distinct()) if table in store.names() else None
+
+    feeds = latest_per_key(combined(of_these_feeds("feed"), fetches), ["feed"], ["file_id"])
 
     listings = lines.where(is_ipv4("line")).selectExpr(
         "feed", "line AS indicator", "fetched_at AS added_at", "file_id AS first_file_id", "file_id AS last_file_id"
     )
     history = (
-        combined(store.get("feed_indicator"), listings)
+        combined(of_these_feeds("feed_indicator"), listings)
         .groupBy("feed", "indicator")
         .agg(
             F.min_by("added_at", "first_file_id").alias("added_at"),
@@ -65,7 +68,8 @@ def replace_ip_sets(downloads: DataFrame, store: TableStore) -> None:
         "if(last_file_id = file_id, NULL, fetched_at) AS expiration",
     )
     invalid = absent_rows(store.get("invalid_lines"), lines.where(~is_ipv4("line")), ["file_id", "line_no"])
-    store.commit(replace={"feed": feeds, "feed_indicator": indicators}, append={"invalid_lines": invalid})
+    changed = {"feed": Upsert(feeds, ["feed"]), "feed_indicator": Upsert(indicators, ["feed", "indicator"])}
+    store.commit(upsert=changed, append={"invalid_lines": invalid})
 
 
 def extend_family_pulses(downloads: DataFrame, store: TableStore) -> None:

@@ -4,26 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.domains.threats.documents import LISTS, PULSE_FIELDS, good_pulses, indicator_entries, pulse_files
+from hopweave.functions.text import content_hash
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join, with_counts
-from hopweave.operators.merge import absent_rows, combined, new_dictionary_entries, upsert
-from hopweave.plans.staging import checkpoint
-from hopweave.sinks.store import TableStore
+from hopweave.operators.merge import absent_rows, combined, new_dictionary_entries
+from hopweave.plans.staging import checkpoint, stage
+from hopweave.sinks.store import TableStore, Upsert
+from hopweave.sources.files import read_documents
 
 
 def import_pulses(downloads: DataFrame, store: TableStore) -> None:
     """Upsert `pulse` and `indicator`, add absent `pulse_indicator` links, and list skipped files in `bad_files`."""
-    files = checkpoint(pulse_files(downloads).drop(*LISTS))
+    _import(downloads.withColumn("file_name", F.lit(None).cast("string")), store)
+
+
+def import_pulse_folder(path: str, store: TableStore) -> None:
+    """`import_pulses` for the JSON files below a folder.
+
+    The table `source_file` keeps each file's name and content hash, and only new or changed files are applied. So
+    importing a folder again changes nothing.
+    """
+    files = read_documents(store.spark, path, _next_file_id(store)).withColumn("content_hash", content_hash("body"))
+    changed = stage(absent_rows(store.get("source_file"), files, ["file_name", "content_hash"]))
+    seen = Upsert(changed.select("file_name", "content_hash", "file_id"), ["file_name"])
+    _import(changed.withColumn("kind", F.lit("pulse")), store, source_file=seen)
+
+
+def _import(downloads: DataFrame, store: TableStore, **further: Upsert) -> None:
+    files = checkpoint(pulse_files(downloads, "file_name").drop(*LISTS))
     pulses = files.where("good").select("pulse_id", *PULSE_FIELDS, "file_id")
     entries = indicator_entries(files.where("good"), "pulse_id", "file_id")
     links = entries.select("pulse_id", "indicator_id")
-    bad = files.where("NOT good").selectExpr("file_id", "if(readable, 'missing_field', 'unreadable') AS reason")
+    reason = "if(readable, 'missing_field', 'unreadable') AS reason"
+    bad = files.where("NOT good").selectExpr("file_id", "file_name", reason)
     store.commit(
-        replace={
-            "pulse": upsert(store.get("pulse"), pulses, ["pulse_id"], ["file_id"]),
-            "indicator": upsert(
-                store.get("indicator"), entries.drop("pulse_id"), ["indicator_id"], ["file_id", "entry_no"]
-            ),
+        upsert={
+            "pulse": Upsert(pulses, ["pulse_id"], ["file_id"]),
+            "indicator": Upsert(entries.drop("pulse_id"), ["indicator_id"], ["file_id", "entry_no"]),
+            **further,
         },
         append={
             "pulse_indicator": absent_rows(store.get("pulse_indicator"), links, links.columns),
@@ -32,7 +50,7 @@ def import_pulses(downloads: DataFrame, store: TableStore) -> None:
     )
 
 
-def next_file_id(store: TableStore) -> int:
+def _next_file_id(store: TableStore) -> int:
     """An id above that of every imported file, from which to number files that come without one."""
     if "pulse" not in store.names():
         return 1

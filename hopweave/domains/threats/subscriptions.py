@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hopweave.domains.threats.documents import PULSE_FIELDS, good_pulses, unseen
 from hopweave.functions.nested import with_document
 from hopweave.functions.times import iso_time
+from hopweave.operators.dedup import latest_per_key
 from hopweave.operators.joins import skew_join
-from hopweave.operators.merge import combined, upsert
+from hopweave.operators.merge import combined
 from hopweave.plans.staging import checkpoint
 from hopweave.sinks.store import TableStore
 
@@ -36,7 +37,7 @@ def sync_subscriptions(downloads: DataFrame, store: TableStore) -> None:
     events = checkpoint(_events(new))
     decisions = checkpoint(_decisions(store.get("decisions"), events.where("reason IS NULL")))
     fetched = good_pulses(new).select("pulse_id", "file_id", *PULSE_FIELDS)
-    pulses = upsert(store.get("pulse"), fetched, ["pulse_id"], ["file_id"])
+    pulses = latest_per_key(combined(store.get("pulse"), fetched), ["pulse_id"], ["file_id"])
     store.commit(
         replace={"decisions": decisions, "pulse": _with_decisions(pulses, decisions)},
         append={"ignored_events": events.where("reason IS NOT NULL").drop("readable")},

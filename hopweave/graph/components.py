@@ -7,8 +7,6 @@ from hopweave.operators.joins import skew_join
 from hopweave.operators.ordered import number_rows
 from hopweave.plans.staging import measured, stage
 
-MEMBERS_PER_PAGE = 10_000
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Every row of `vertices` with `component`, the least `id` that edges (`src`, `dst`) connect it to.
@@ -49,19 +47,9 @@ def with_component_sizes(members: DataFrame) -> DataFrame:
     return skew_join(members, members.groupBy("component").agg(F.count("*").alias("component_size")), "component")
 
 
-def member_lists(members: DataFrame, page_size: int = MEMBERS_PER_PAGE) -> DataFrame:
-    """The sorted `id`s of each component as the list `members`, largest component first.
-
-    Takes the rows of `with_component_sizes`. A component of more than `page_size` members continues on further
-    rows, numbered by `page`.
-    """
-    small = members.where(f"component_size <= {page_size}").withColumn("page", F.lit(1).cast("bigint"))
-    large = number_rows(members.where(f"component_size > {page_size}"), "page", ["id"], by=["component"], first=0)
-    paged = small.unionByName(large.withColumn("page", F.expr(f"page div {page_size} + 1")))
-    lists = paged.groupBy("component", "component_size", "page").agg(
-        F.sort_array(F.collect_list("id")).alias("members")
-    )
-    return lists.orderBy(F.desc("component_size"), "component", "page")
+def list_members(members: DataFrame) -> DataFrame:
+    """Number the rows of `with_component_sizes` by `place`: largest component first, then by component and `id`."""
+    return number_rows(members, "place", order=[F.desc("component_size"), "component", "id"])
 
 
 def implicated(members: DataFrame, flag: str) -> DataFrame:

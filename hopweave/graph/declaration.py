@@ -38,9 +38,12 @@ class DeclarationError(ValueError):
 
 
 class TableName(NamedTuple):
+    """Where a table is, and the first column of its declared key, by which a source may split its reads."""
+
     catalog: str | None
     schema: str | None
     table: str
+    key: str | None = None
 
 
 Resolver = Callable[[TableName], DataFrame]
@@ -68,7 +71,8 @@ class _Binding:
     def rows(self, resolve: Resolver) -> Callable[[], DataFrame]:
         def table() -> DataFrame:
             try:
-                return resolve(self.table)
+                keys = [*self.columns("id"), *self.columns("src"), None]
+                return resolve(self.table._replace(key=keys[0]))
             except (KeyError, AnalysisException) as error:
                 raise DeclarationError(f"unknown table {self.table.table}") from error
 

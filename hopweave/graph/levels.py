@@ -1,16 +1,12 @@
 """One level of a search: the partial paths that have reached their `end` vertex after the same number of hops."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.joins import tiled_join
-from hopweave.plans.staging import checkpoint, measured, stage
-
-# A level of at most this many rows is sent to the edges, which saves shuffling them.
-BROADCAST_ROWS = 20_000
+from hopweave.operators.joins import skew_join, tiled_join
+from hopweave.plans.staging import measured, stage
 
 
 class Level(NamedTuple):
@@ -20,22 +16,24 @@ class Level(NamedTuple):
     rows: int
 
     @classmethod
-    def first(cls, frame: DataFrame) -> "Level":
-        return cls(*measured(checkpoint, frame, F.count("*")))
+    def of(cls, frame: DataFrame) -> "Level":
+        """Write a level as Parquet. A checkpoint would hand its joins' estimates and constraints on to the next."""
+        return cls(*measured(stage, frame, F.count("*")))
 
-    def then(self, frame: DataFrame) -> "Level":
-        """Materialise the level that follows this one.
+    def extend(self, edges: DataFrame) -> DataFrame:
+        """Pair each row with the edges that leave its `end`, and move `end` along the edge.
 
-        After a large level it goes to Parquet. A checkpoint would inherit the size estimate of its joins, and those
-        estimates multiply from level to level until planning takes longer than the search.
+        However few rows a level has, many of them may stand at a hub, so the join is always tiled.
         """
-        return Level(*measured(checkpoint if self.rows <= BROADCAST_ROWS else stage, frame, F.count("*")))
-
-    def extend(self, edges: DataFrame, large_join: Callable[..., DataFrame] = tiled_join) -> DataFrame:
-        """Pair each row with the edges that leave its `end`, and move `end` along the edge."""
-        rows = self.frame.withColumnRenamed("end", "src")
-        if self.rows <= BROADCAST_ROWS:
-            joined = edges.join(F.broadcast(rows), "src")
-        else:
-            joined = large_join(rows, edges, ["src"])
-        return joined.drop("src").withColumnRenamed("dst", "end")
+        return _moved(tiled_join(self._departures(), edges, ["src"], measure_now=True))
+
+    def extend_totals(self, edges: DataFrame) -> DataFrame:
+        """Like `extend`, for a level with one row per `end`, whose join can't give more rows than there are edges."""
+        return _moved(skew_join(self._departures(), edges, "src"))
+
+    def _departures(self) -> DataFrame:
+        return self.frame.withColumnRenamed("end", "src")
+
+
+def _moved(joined: DataFrame) -> DataFrame:
+    return joined.drop("src").withColumnRenamed("dst", "end")

@@ -12,7 +12,7 @@ def copy_graph(graph: PropertyGraph, namespace: str, buckets: int | None = None)
     Vertices are bucketed and sorted by `id` and edges by `src`, so looking up a vertex or its outgoing edges reads
     one bucket, and joining the two needs no shuffle. Edges without a key are given a unique `id`.
     """
-    copy = PropertyGraph()
+    copy = PropertyGraph(bucketed=True)
     for label in graph.vertex_labels:
         copy.add_vertices(label, publish_bucketed(graph.vertices(label), f"{namespace}.{label}", "id", buckets), "id")
     for label, edge in graph.edge_labels.items():

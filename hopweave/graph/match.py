@@ -6,11 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import ColumnOrName, as_column, sql_text
+from hopweave.functions.columns import ColumnOrName, as_column, sql_name, sql_text
 from hopweave.functions.elements import element_id_sql, split_element_id
 from hopweave.graph.model import Direction, PropertyGraph, directed, with_key
 from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import keep_known, skew_join
+from hopweave.operators.joins import keep_known, skew_join, tiled_join_on
 
 Labels = str | Sequence[str]
 
@@ -25,12 +25,14 @@ class Match:
 
     Matches are a bag: parallel edges give repeated rows. `rows` is an ordinary DataFrame, so grouping, sorting
     and everything else continue there. `labels` has the label of each vertex alias, and `at` is the current one.
+    `unique` has the aliases whose vertex differs in every row, by which each hop chooses its join.
     """
 
     graph: PropertyGraph
     rows: DataFrame
     labels: Mapping[str, str]
     at: str
+    unique: frozenset[str]
 
     @classmethod
     def start(cls, graph: PropertyGraph, label: str, alias: str, among: DataFrame | None = None) -> "Match":
@@ -38,13 +40,14 @@ class Match:
         vertices = graph.vertices(label)
         if among is not None:
             vertices = keep_known(vertices, "id", among.select("id").distinct())
-        return cls(graph, vertices.alias(alias), {alias: label}, alias)
+        return cls(graph, vertices.alias(alias), {alias: label}, alias, frozenset([alias]))
 
     @classmethod
     def start_at(cls, graph: PropertyGraph, element: str, alias: str) -> "Match":
         """Begin at the vertex with an element id such as 'User[100]'."""
         label, key = split_element_id(element)
-        return cls(graph, with_key(graph.vertices(label), key).alias(alias), {alias: label}, alias)
+        vertex = with_key(graph.vertices(label), key)
+        return cls(graph, vertex.alias(alias), {alias: label}, alias, frozenset([alias]))
 
     def out(self, labels: Labels, alias: str, **options) -> "Match":
         """Follow outgoing edges; see `hop`."""
@@ -76,26 +79,34 @@ class Match:
         far_label, ways = self._ways(labels, direction)
         bound = {**self.labels, alias: far_label}
         step = edge or f"_step{len(self.rows.columns)}"
-        leaves = F.expr(f"{self.at}.id = {step}.src")
+        here, departure = F.expr(f"{self.at}.id"), F.expr(f"{step}.src")
         arrives = F.expr(f"{step}.dst = {alias}.id")
         wanted = as_column(where)
         how = "left" if optional else "inner"
         far = self.graph.vertices(far_label).alias(alias)
         join_columns = self.graph.edge_labels[ways[0][0]].join_columns
 
+        unique = frozenset()
         if alias in self.labels:
             if self.labels[alias] != far_label:
                 raise ValueError(f"{alias} is a {self.labels[alias]}, but {labels} leads to a {far_label}")
-            rows = skew_join(self.rows, self._steps(ways).alias(step), leaves & arrives & wanted, how)
+            rows = skew_join(self.rows, self._steps(ways).alias(step), (here == departure) & arrives & wanted, how)
         elif join_columns and len(ways) == 1 and not edge:
             near_column, far_column = join_columns if ways[0][1] == "out" else reversed(join_columns)
-            linked = F.expr(f"{self.at}.`{near_column}` = {alias}.`{far_column}`")
-            rows = skew_join(self.rows, far, linked & wanted, how)
+            near_key, far_key = F.expr(f"{self.at}.`{near_column}`"), F.expr(f"{alias}.`{far_column}`")
+            if far_column == "id":
+                rows, unique = skew_join(self.rows, far, (near_key == far_key) & wanted, how), self.unique
+            else:
+                rows = self._fan_out(far, near_key, far_key, wanted, how)
+                unique = frozenset([alias] if self.at in self.unique else [])
         elif optional:
-            rows = skew_join(self.rows, skew_join(self._steps(ways).alias(step), far, arrives), leaves & wanted, how)
+            rows = self._fan_out(skew_join(self._steps(ways).alias(step), far, arrives), here, departure, wanted, how)
+        elif self._in_place(ways):
+            rows = self.rows.join(self._steps(ways).alias(step), here == departure).join(far, arrives & wanted)
         else:
-            rows = skew_join(skew_join(self.rows, self._steps(ways).alias(step), leaves), far, arrives & wanted)
-        return Match(self.graph, rows, bound, alias)
+            stepped = self._fan_out(self._steps(ways).alias(step), here, departure, F.lit(True), how)
+            rows = skew_join(stepped, far, arrives & wanted)
+        return Match(self.graph, rows, bound, alias, unique)
 
     def back(self, alias: str) -> "Match":
         """Continue from an earlier vertex, to add another branch to the pattern."""
@@ -131,10 +142,25 @@ class Match:
         label = sql_text(self.labels[alias]) if alias in self.labels else f"{alias}._label"
         return F.expr(element_id_sql(label, f"{alias}.id", key_type))
 
+    def element(self, alias: str, key: str = "id") -> Column:
+        """A whole vertex or edge as one struct of its columns, with its id under the name `key`."""
+        names = [name for name in self.rows.select(f"{alias}.*").columns if not name.startswith("_")]
+        return F.struct(*[F.col(f"{alias}.{sql_name(name)}").alias(key if name == "id" else name) for name in names])
+
     def path(self, *aliases: str) -> Column:
         """The list of the given elements' ids."""
         return F.array(*[self.element_id(alias) for alias in aliases])
 
+    def _fan_out(self, others: DataFrame, near_key: Column, far_key: Column, wanted: Column, how: str) -> DataFrame:
+        """Join each row with the many rows of its current vertex; a hub that is itself in many rows needs tiles."""
+        if self.at not in self.unique:
+            return tiled_join_on(self.rows, others, near_key, far_key, wanted, how)
+        return skew_join(self.rows, others, (near_key == far_key) & wanted, how)
+
+    def _in_place(self, ways: list[tuple[str, Direction]]) -> bool:
+        """Whether the rows still lie in the buckets that also hold the edges to follow."""
+        return self.graph.bucketed and len(self.labels) == 1 and [way for _, way in ways] == ["out"]
+
     def _ways(self, labels: Labels, direction: Direction) -> tuple[str, list[tuple[str, Direction]]]:
         """The label reached, and the (edge label, direction) pairs that can be followed from here."""
         near_label = self.labels[self.at]

@@ -47,9 +47,11 @@ class PropertyGraph:
     """Vertex and edge labels, each bound to a table. Nothing is copied or computed until a query runs.
 
     Edges are a bag: repeated rows are parallel edges. An edge with a null or unknown end doesn't exist.
+    `bucketed` says that vertices are bucketed by `id` and edges by `src`, so that a first hop can join them in place.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, bucketed: bool = False) -> None:
+        self.bucketed = bucketed
         self.vertex_labels: dict[str, VertexLabel] = {}
         self.edge_labels: dict[str, EdgeLabel] = {}
 

@@ -2,7 +2,8 @@
 
 Up to a common factor, the scores solve x = 1 + A x, where A passes the damped score of each vertex along its
 edges. The score of vertices without edges, which is spread evenly, only changes that factor. So the job pushes
-a residual through A, adds up what arrives, and scales once at the end.
+a residual through A, adds up what arrives, and scales once at the end. The edges are bucketed once and never move
+again: a push shuffles only per-vertex numbers.
 
 Pushes run in blocks between checkpoints. After each block, the residuals seen in it are mixed so that they
 cancel as far as possible (reduced rank extrapolation; Sidi, "Vector extrapolation methods with applications to
@@ -13,12 +14,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.operators.ranking import overall
-from hopweave.plans.staging import checkpoint, measured, stage
+from hopweave.plans.staging import checkpoint, measured
+from hopweave.sinks.catalog import publish_bucketed, scratch_namespace
 
 PUSHES_PER_BLOCK = 8
 
+# A vertex's outgoing edges are cut into slices of about this size, so that a hub spreads over many buckets.
+EDGES_PER_SLICE = 10_000
+
 
 class NotConvergedError(RuntimeError):
     """The scores didn't reach the tolerance within the allowed number of iterations."""
@@ -34,8 +40,8 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    transitions = stage(_transitions(vertices, edges, damping))
-    state = transitions.where("share IS NULL").selectExpr("src AS id", "0D AS score", "1D AS residual0")
+    transitions = _bucketed(_transitions(vertices, edges, damping))
+    state = transitions.where("share IS NULL").selectExpr("src AS id", "slices", "0D AS score", "1D AS residual0")
 
     for _ in range(0, max_iterations, PUSHES_PER_BLOCK):
         for step in range(PUSHES_PER_BLOCK):
@@ -51,22 +57,37 @@ def pagerank(
 
 
 def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The `share` of a residual that each edge passes on, and one row without a share from each vertex to itself.
+    """The `share` of a residual that each edge passes on, and the `slice` of its source that it is in.
 
-    Those rows carry a vertex's own columns through a push, so that a push is one join and one aggregation.
+    Each vertex also has a row to itself, in slice -1 and without a share, which tells its number of `slices`. That
+    row alone carries the vertex's other columns through a push, so that a push is one join and one aggregation.
     """
     checked = "if(weight > 0 AND weight < 'inf'::double, weight, raise_error('edge weights must be positive numbers'))"
     weight = F.expr(checked if "weight" in edges.columns else "1").cast("double")
     weights = edges.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
-    totals = weights.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = skew_join(weights, totals, "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
-    return shares.unionByName(vertices.selectExpr("id AS src", "id AS dst", "double(NULL) AS share"))
+    totals = weights.groupBy("src").agg(
+        F.sum("weight").alias("total"), F.expr(f"int(ceil(count(*) / {EDGES_PER_SLICE})) AS slices")
+    )
+    shares = skew_join(weights, totals, "src").selectExpr(
+        "src", "int(pmod(xxhash64(dst), slices)) AS slice", "dst", f"{damping}D * weight / total AS share"
+    )
+    own = vertices.selectExpr("id AS src").join(totals, "src", "left")
+    return union_all([shares, own.selectExpr("src", "-1 AS slice", "src AS dst", "nvl(slices, 0) AS slices")])
+
+
+def _bucketed(transitions: DataFrame) -> DataFrame:
+    namespace = scratch_namespace(transitions.sparkSession, "pagerank")
+    return publish_bucketed(transitions, f"{namespace}.transitions", ["src", "slice"])
 
 
 def _push(state: DataFrame, transitions: DataFrame, step: int) -> DataFrame:
-    kept = [F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in state.columns if name != "id"]
-    arriving = F.expr(f"coalesce(sum(residual{step} * share), 0) AS residual{step + 1}")
-    return skew_join(transitions, state, F.expr("src = id")).groupBy(F.expr("dst AS id")).agg(*kept, arriving)
+    carried = [name for name in state.columns if name != "id"]
+    own_row_only = [f"if(slice < 0, {name}, NULL) AS {name}" for name in carried]
+    sliced = state.selectExpr("*", "explode(sequence(-1, slices - 1)) AS slice")
+    sent = sliced.selectExpr("id AS src", "slice", f"residual{step} AS pushed", *own_row_only)
+    met = transitions.drop("slices").join(sent.hint("shuffle_hash"), ["src", "slice"])
+    arriving = F.expr(f"coalesce(sum(pushed * share), 0) AS residual{step + 1}")
+    return met.groupBy(F.expr("dst AS id")).agg(*[F.max(name).alias(name) for name in carried], arriving)
 
 
 def _mixing_weights(products: list[float | None], damping: float) -> np.ndarray:
@@ -90,4 +111,4 @@ def _mix(block: DataFrame, residuals: list[str], weights: np.ndarray) -> DataFra
     """The weighted mean of the block's iterates; iterate k has absorbed the residuals before the k-th."""
     absorbed = " + ".join(f"{float(weights[k + 1 :].sum())!r}D * {name}" for k, name in enumerate(residuals))
     remaining = " + ".join(f"{float(weight)!r}D * {name}" for weight, name in zip(weights, residuals))
-    return block.selectExpr("id", f"score + {absorbed} AS score", f"{remaining} AS residual0")
+    return block.selectExpr("id", "slices", f"score + {absorbed} AS score", f"{remaining} AS residual0")

@@ -30,7 +30,7 @@ def count_simple_paths(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     )
     levels = []
     for _ in range(max_hops):
-        level = levels[-1].then(pending) if levels else Level.first(pending)
+        level = Level.of(pending)
         levels.append(level)
         grown = level.extend(arcs).where("NOT array_contains(visited, end)").selectExpr(
             "start",
@@ -56,10 +56,10 @@ def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
 
     levels = []
     for remaining in reversed(range(max_hops)):
-        level = levels[-1].then(pending) if levels else Level.first(pending)
+        level = Level.of(pending)
         levels.append(level)
         still_matters = {0: "false", 1: "earlier.src = end"}.get(remaining, "true")
-        grown = level.extend(arcs, skew_join).selectExpr(
+        grown = level.extend(arcs).selectExpr(
             "end",
             "hops + 1 AS hops",
             "paths * (parallel - size(used) + size(array_remove(used, arc))) AS paths",
@@ -79,16 +79,16 @@ def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     steps = directed(checkpoint(edges.select("src", "dst").dropna()), "both")
     there_and_back = steps.withColumn("dst", F.col("src"))
 
-    levels = [Level.first(starts.selectExpr("id AS end", "1L AS paths"))]
+    levels = [Level.of(starts.groupBy(F.expr("id AS end")).agg(F.count("*").alias("paths")))]
     for hops in range(1, max_hops + 1):
-        terms = [levels[-1].extend(steps, skew_join)]
+        terms = [levels[-1].extend_totals(steps)]
         if hops >= 2:
-            terms.append(levels[-2].extend(there_and_back, skew_join).withColumn("paths", -F.col("paths")))
+            terms.append(levels[-2].extend_totals(there_and_back).withColumn("paths", -F.col("paths")))
         if hops >= 3:
             # A walk couldn't leave over the edge that it came by, so that return was never counted.
             terms.append(levels[-2].frame)
         walks = union_all(terms)
-        levels.append(levels[-1].then(walks.groupBy("end").agg(F.sum("paths").alias("paths")).where("paths > 0")))
+        levels.append(Level.of(walks.groupBy("end").agg(F.sum("paths").alias("paths")).where("paths > 0")))
     return union_all(
         level.frame.selectExpr("end", f"{hops} AS hops", "paths") for hops, level in enumerate(levels) if hops
     )

@@ -6,6 +6,7 @@ apart. `edges` has `src` and `dst`: filter it first to put a condition on every
 """
 
 from collections.abc import Callable, Iterable
+from functools import cache
 from itertools import count
 from typing import Literal
 
@@ -19,6 +20,7 @@ from hopweave.operators.dedup import number_copies, union_all
 from hopweave.operators.joins import keep_known, skew_join
 from hopweave.plans.staging import checkpoint, measured, stage
 
+_TIMES_PER_ROW = 1_000
 _NEW_PAIR_OF_ENDS = "NOT exists(sequence(0, hops), i -> vertices[i] = vertices[hops] AND get(vertices, i + 1) <=> end)"
 
 
@@ -68,14 +70,26 @@ def temporal_paths(starts: DataFrame, edges: DataFrame, max_hops: int | None) ->
     no_time = F.lit(None).cast(edges.schema["time"].dataType)
     first = _first_level(starts.distinct()).withColumns({"vertices": F.array("start"), "arrived_at": no_time})
     sequence = [name for name in first.columns if name != "arrived_at"]
+    earliest = F.expr("array_min(filter(times, time -> hops = 0 OR time > arrived_at))")
 
     def next_level(level: Level, steps: DataFrame) -> DataFrame:
-        later = level.extend(steps).where("(hops = 0 OR time > arrived_at) AND NOT array_contains(vertices, end)")
-        grown = later.withColumns({"hops": F.expr("hops + 1"), "vertices": F.expr("array_append(vertices, end)")})
-        return grown.groupBy(*sequence).agg(F.min("time").alias("arrived_at"))
+        onward = level.extend(steps).where("NOT array_contains(vertices, end) AND (hops = 0 OR latest > arrived_at)")
+        grown = {"time": earliest, "hops": F.expr("hops + 1"), "vertices": F.expr("array_append(vertices, end)")}
+        return onward.withColumns(grown).groupBy(*sequence).agg(F.min("time").alias("arrived_at"))
 
-    steps = edges.select("src", "dst", "time").where("time IS NOT NULL AND src != dst")
-    return _all_levels(first, steps, next_level, max_hops).where("hops >= 1")
+    return _all_levels(first, _timetables(edges), next_level, max_hops).where("hops >= 1")
+
+
+def _timetables(edges: DataFrame) -> DataFrame:
+    """The `times` of the parallel edges between two vertices as one list, so that a path meets a neighbour once.
+
+    A pair with very many edges takes several rows.
+    """
+    timed = checkpoint(edges.select("src", "dst", "time").where("time IS NOT NULL AND src != dst"))
+    busy = timed.groupBy("src", "dst").count().where(f"count > {_TIMES_PER_ROW}")
+    part = F.expr(f"pmod(xxhash64(time), count div {_TIMES_PER_ROW} + 1) AS part")
+    parts = skew_join(timed, busy, ["src", "dst"], "left").groupBy("src", "dst", part)
+    return parts.agg(F.collect_set("time").alias("times"), F.max("time").alias("latest")).drop("part")
 
 
 def reach(
@@ -88,7 +102,7 @@ def reach(
     `start`, the vertices that share its value are searched as one. `with_path` adds `vertices`, the least of the
     shortest paths.
     """
-    steps = checkpoint(edges.select("src", "dst").dropna().distinct())
+    steps = cache(lambda: checkpoint(edges.select("src", "dst").dropna().distinct()))
     first = _first_level(starts.distinct())
     search = [name for name in first.columns if name != "hops"]
     shortest = [F.min("hops").alias("hops")]
@@ -98,13 +112,13 @@ def reach(
         shortest.append(F.expr("min(struct(hops, vertices)).vertices AS vertices"))
         grown["vertices"] = F.expr("array_append(vertices, end)")
 
-    level = Level.first(first)
+    level = Level.of(first)
     found = [level.frame if include_start else level.frame.limit(0)]
     for hops in _hop_numbers(max_hops):
         if level.rows == 0:
             break
-        candidates = level.extend(steps).withColumns(grown)
-        level = level.then(union_all([*found, candidates]).groupBy(*search).agg(*shortest).where(f"hops = {hops}"))
+        candidates = level.extend(steps()).withColumns(grown)
+        level = Level.of(union_all([*found, candidates]).groupBy(*search).agg(*shortest).where(f"hops = {hops}"))
         found.append(level.frame)
     return union_all(found)
 
@@ -113,15 +127,15 @@ def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """What `paths` gives without a hop limit, for graphs in which a vertex has at most one incoming edge.
 
     There is then a single route between two vertices, so routes can be doubled in length with every join: a
-    depth of d takes about log2(d) joins instead of d.
+    depth of d takes about log2(d) joins instead of d. Routes are built only among the descendants of the starts.
     """
     tags = [name for name in starts.columns if name != "id"]
     from_starts = _first_level(starts).withColumns({"vertices": F.array("start"), "from_start": F.lit(True)})
+    found = [checkpoint(from_starts)]
     # A jump is a route of exactly the current stride, from any vertex.
-    jumps = edges.where("src != dst").selectExpr(
+    jumps = _edges_below(found[0].select("start").distinct(), edges).selectExpr(
         "src AS start", "dst AS end", "1 AS hops", "array(src, dst) AS vertices", "false AS from_start"
     )
-    found = [checkpoint(from_starts)]
     grown = 1
     while grown:
         onward = jumps.selectExpr("start AS end", "end AS next_end", "slice(vertices, 2, hops) AS more")
@@ -134,6 +148,27 @@ def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all(found[1:]).drop("from_start")
 
 
+def _edges_below(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges into the descendants of any `start`, where a vertex has at most one incoming edge.
+
+    Each vertex keeps one pointer to an ancestor, which reaches four times as far after every pass, until it has
+    passed a start or left the top of its tree. Once a pass finds nothing new, nothing lies deeper.
+    """
+    pointers = skew_join(edges.where("src != dst"), starts, F.expr("src = start"), "left")
+    pointers = stage(pointers.selectExpr("src", "dst", "src AS ancestor", "start IS NOT NULL AS below"))
+    settled, newly_settled = [pointers.where("below")], 1
+    while newly_settled:
+        pending = pointers.where("NOT below")
+        onward = union_all([*settled, pending]).selectExpr("dst AS ancestor", "ancestor AS further", "below AS passes")
+        for _ in range(3):
+            pending = skew_join(pending, onward, "ancestor").selectExpr(
+                "src", "dst", "if(passes, ancestor, further) AS ancestor", "passes AS below"
+            )
+        pointers, newly_settled = measured(stage, pending, F.count_if("below"))
+        settled.append(pointers.where("below"))
+    return union_all(settled).select("src", "dst")
+
+
 def _hop_numbers(max_hops: int | None) -> Iterable[int]:
     return count(1) if max_hops is None else range(1, max_hops + 1)
 
@@ -155,7 +190,7 @@ def _all_levels(
     if targets is not None:
         targets = checkpoint(targets.select("id").distinct())
         last_steps = keep_known(steps, "dst", targets, "id")
-    level = Level.first(first)
+    level = Level.of(first)
     levels = [level.frame]
     for hops in _hop_numbers(max_hops):
         if level.rows == 0:
@@ -163,7 +198,7 @@ def _all_levels(
         if hops == max_hops:
             levels.append(next_level(level, last_steps))
         else:
-            level = level.then(next_level(level, steps))
+            level = Level.of(next_level(level, steps))
             levels.append(level.frame)
     found = union_all(levels)
     return found if targets is None else keep_known(found, "end", targets, "id")

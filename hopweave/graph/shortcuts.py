@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.graph.paths import reach
-from hopweave.operators.joins import keep_known, skew_join
-from hopweave.plans.staging import checkpoint, measured
+from hopweave.operators.joins import keep_known, skew_join, tiled_join
+from hopweave.plans.staging import stage
 
 # A vertex with more outgoing edges than this is a hub.
 HUB_DEGREE = 500
@@ -28,21 +28,16 @@ def shortcuts(
     A `via` stands for everything within some number of hops of a vertex. A search stops at a hub and notes how many
     hops it had left; what lies beyond is searched once per hub. `count_two_hop_ends` counts over the result.
     """
-    edges = checkpoint(edges.select("src", "dst"))
-    degrees = edges.groupBy(F.expr("src AS id")).count()
-    hubs, hub_count = measured(checkpoint, degrees.where(f"count > {hub_degree}").drop("count"), F.count("*"))
-    short_of_hubs = skew_join(edges, hubs, F.expr("src = id"), "left_anti") if hub_count else edges
-
-    near = reach(starts, short_of_hubs, max_hops, include_start=True)
-    first = near.selectExpr("start", "struct(end AS id, 0 AS hops) AS via")
-    second = items.withColumn("via", F.expr("struct(id, 0 AS hops)")).drop("id")
-    if not hub_count:
-        return Shortcuts(first, second)
-
+    edges, items = stage(edges.select("src", "dst")), stage(items)
+    hubs = stage(edges.groupBy(F.expr("src AS id")).count().where(f"count > {hub_degree}").drop("count"))
+    near = reach(starts, skew_join(edges, hubs, F.expr("src = id"), "left_anti"), max_hops, include_start=True)
     stopped = keep_known(near.where(f"hops < {max_hops}"), "end", hubs, "id")
     beyond = reach(hubs, edges, max_hops).withColumn("allowed", F.expr(f"explode(sequence(hops, {max_hops}))"))
     surroundings = beyond.selectExpr("end AS id", "struct(start AS id, allowed AS hops) AS via")
+
+    first = near.selectExpr("start", "struct(end AS id, 0 AS hops) AS via")
+    second = items.withColumn("via", F.expr("struct(id, 0 AS hops)")).drop("id")
     return Shortcuts(
         first.unionByName(stopped.selectExpr("start", f"struct(end AS id, {max_hops} - hops AS hops) AS via")),
-        second.unionByName(skew_join(items, surroundings, "id").drop("id").distinct()),
+        second.unionByName(tiled_join(items, surroundings, ["id"]).drop("id").distinct()),
     )

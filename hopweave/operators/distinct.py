@@ -3,71 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join, tiled_join, with_counts
-from hopweave.operators.ranking import top_k
-from hopweave.plans.staging import checkpoint, measured
+from hopweave.plans.staging import checkpoint
 
-# A middle vertex that joins more pairs than this is a hub.
-HUB_PAIRS = 250_000
-# Each hub takes one bit of a bigint mask. Further hubs are joined like any other vertex.
-_MASK_BITS = 63
 
-
-def count_two_hop_ends(first: DataFrame, second: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
+def count_two_hop_ends(first: DataFrame, second: DataFrame) -> DataFrame:
     """Per `src`, the number `ends` of distinct `dst` reached over `first` (src, via) and `second` (via, dst).
 
-    Sources and ends that touch the same set of hubs are interchangeable as far as those hubs go, so they are
-    counted as whole classes. Only the pairs that share no hub are listed. `dst` must be a whole number. Both
-    inputs are read several times, so materialise them first if they are costly.
+    `dst` must be a whole number. Three things keep hubs cheap, however many there are. Sources with the same middle
+    vertices are counted once. The ends of a source's widest middle vertex are known by their number, so only what its
+    other ones add is listed. And that is listed as bitmaps of 64 ends, in a tiled join.
     """
-    hubs, hub_count = measured(checkpoint, _largest_hubs(first, second, hub_pairs), F.count("*"))
-    if hub_count == 0:
-        return _count_distinct(skew_join(first, _packed(second), "via"))
-    # There is at most one hub per bit of a mask.
-    hubs = F.broadcast(hubs)
-
-    def hub_sets(hops: DataFrame, end: str) -> DataFrame:
-        return checkpoint(hops.join(hubs, "via").groupBy(end).agg(F.bit_or("hub").alias(f"{end}_hubs")))
-
-    sources, ends = hub_sets(first, "src"), hub_sets(second, "dst")
-    departures = with_counts(first.join(hubs, "via", "left_anti"), sources, "src")
-    arrivals = with_counts(second.join(hubs, "via", "left_anti"), ends, "dst")
-    other_pairs = skew_join(departures, _packed(arrivals), "via").where("src_hubs & dst_hubs = 0")
-    parts = [_count_through_hubs(sources, ends, hub_count), _count_distinct(other_pairs)]
-    return union_all(parts).groupBy("src").agg(F.sum("ends").alias("ends"))
-
-
-def _largest_hubs(first: DataFrame, second: DataFrame, hub_pairs: int) -> DataFrame:
-    """`via` and its own bit `hub`."""
-    sides = union_all([first.selectExpr("via", "true AS inward"), second.selectExpr("via", "false AS inward")])
-    sizes = sides.dropna().groupBy("via").agg(F.expr("double(count_if(inward)) * count_if(NOT inward) AS pairs"))
-    largest = top_k(sizes.where(f"pairs > {hub_pairs}"), _MASK_BITS, [F.desc("pairs"), "via"])
-    return largest.selectExpr("via", "shiftleft(1L, place - 1) AS hub")
-
-
-def _count_through_hubs(sources: DataFrame, ends: DataFrame, hub_count: int) -> DataFrame:
-    """Two classes meet at every hub they share and are counted at the lowest of them."""
-    bits = F.lit([1 << position for position in range(hub_count)])
-
-    def per_hub(classes: DataFrame, mask: str) -> DataFrame:
-        return classes.withColumn("hub", F.explode(bits)).where(f"{mask} & hub != 0")
-
-    meetings = tiled_join(
-        per_hub(sources.select("src_hubs").distinct(), "src_hubs"),
-        per_hub(ends.groupBy("dst_hubs").count(), "dst_hubs"),
-        ["hub"],
-    ).where("src_hubs & dst_hubs & (hub - 1) = 0")
-    reached = meetings.groupBy("src_hubs").agg(F.sum("count").alias("ends"))
-    return skew_join(sources, reached, "src_hubs").select("src", "ends")
-
-
-def _packed(second: DataFrame) -> DataFrame:
-    """Each end as one bit of a 64-bit word. Merging words shrinks the shuffle wherever ids are dense."""
-    word, bit = "(dst - pmod(dst, 64)) div 64 AS word", "shiftleft(1L, int(pmod(dst, 64))) AS bit"
-    return second.selectExpr("*", word, bit)
-
-
-def _count_distinct(pairs: DataFrame) -> DataFrame:
-    words = pairs.groupBy("src", "word").agg(F.bit_or("bit").alias("bits"))
-    return words.groupBy("src").agg(F.expr("coalesce(sum(bit_count(bits)), 0) AS ends"))
+    bitmaps = checkpoint(_bitmaps(second.select("via", "dst").dropna()))
+    widths = bitmaps.groupBy("via").agg(F.expr("sum(bit_count(bits)) AS width"))
+    links = checkpoint(skew_join(first.select("src", "via").distinct(), widths, "via"))
+    # Two independent 64-bit hashes name a set of middle vertices.
+    sources = links.groupBy("src").agg(
+        F.expr("struct(bit_xor(xxhash64(0, via)), bit_xor(xxhash64(1, via))) AS class"),
+        F.expr("max(struct(width, via)) AS widest"),
+    )
+    sources = checkpoint(sources)
+    examples = sources.groupBy("class", F.expr("widest.via AS widest")).agg(F.min("src").alias("src"))
+    others = checkpoint(skew_join(links, examples, "src").where("via != widest").select("class", "widest", "via"))
+
+    reached = tiled_join(others, bitmaps, ["via"], measure_now=True).groupBy("class", "widest", "word")
+    known = bitmaps.selectExpr("via AS widest", "word", "bits AS known")
+    added = skew_join(reached.agg(F.bit_or("bits").alias("bits")), known, ["widest", "word"], "left")
+    totals = added.groupBy("class").agg(F.expr("sum(bit_count(bits & ~nvl(known, 0))) AS added"))
+    return with_counts(sources, totals, "class").selectExpr("src", "widest.width + added AS ends")
+
+
+def _bitmaps(second: DataFrame) -> DataFrame:
+    """The ends of each `via` as the `bits` of numbered 64-bit `word`s."""
+    words = second.groupBy("via", F.expr("(dst - pmod(dst, 64)) div 64 AS word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(pmod(dst, 64)))) AS bits"))

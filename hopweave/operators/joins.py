@@ -1,4 +1,8 @@
-"""Equi-joins that stay balanced when a key is hot."""
+"""Equi-joins that stay balanced when a key is hot.
+
+Choose by the keys: a plain join where they are unique on both sides or the tables are bucketed, `skew_join` where
+they are unique on one side, and `tiled_join` where they may repeat on both.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
+from hopweave.plans.staging import measured, stage
 
 # A task pairs at most about this many rows of one key from each side.
-TILE_ROWS = 2_000
+TILE_ROWS = 1_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+_ALL_ROWS = 2**62
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, on: str | list | Column, how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can split a hot key over many tasks.
 
     It only does so when both sides come straight out of a shuffle and nothing afterwards relies on the join's
@@ -42,37 +48,74 @@ def with_counts(frame: DataFrame, counts: DataFrame, on: str | list[str]) -> Dat
     return skew_join(frame, counts, keys, "left").withColumns(zeros)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS, measure_now: bool = False
+) -> DataFrame:
     """An inner many-to-many join whose output is spread evenly, even if one key makes most of it.
 
     Adaptive execution sizes tasks by their input and can't see a key whose few thousand rows a side multiply
     into billions. Here the product of a large key is cut into a grid of tiles, each joined separately. Both
-    sides are read twice, so materialise them first if they are costly.
+    sides are read twice, so materialise them first if they are costly. With `measure_now` the large keys are found
+    at once; Spark then knows how few they are and needn't shuffle the sides to look them up.
+    """
+    keys = [F.col(name) for name in on]
+    left, right = _tile(left, right, keys, keys, tile_rows, tile_rows, measure_now)
+    return left.join(right, [*on, "_tile"]).drop("_tile")
+
+
+def tiled_join_on(
+    left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, condition: Column, how: str = "inner"
+) -> DataFrame:
+    """`tiled_join` for aliased frames, on two key expressions and a further condition; `how` is 'inner' or 'left'.
+
+    In a left join each left row must see all its partners at once, so only the left side is cut up.
     """
-    sides = union_all([left.selectExpr(*on, "true AS _is_left"), right.selectExpr(*on, "false AS _is_left")])
+    right_rows = TILE_ROWS if how == "inner" else _ALL_ROWS
+    left, right = _tile(left, right, [left_key], [right_key], TILE_ROWS, right_rows)
+    same_tile = (left_key == right_key) & F.expr("_tile = _other_tile")
+    joined = left.join(right.withColumnRenamed("_tile", "_other_tile"), same_tile & condition, how)
+    return joined.drop("_tile", "_other_tile")
+
+
+def _tile(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: list[Column],
+    right_keys: list[Column],
+    left_rows: int,
+    right_rows: int,
+    measure_now: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, each row once for every tile that it takes part in, and partitioned by key and tile."""
+    names = [f"_key{position}" for position in range(len(left_keys))]
+    sides = [left.select(*left_keys, F.lit(True)), right.select(*right_keys, F.lit(False))]
     grids = (
-        sides.groupBy(*on)
+        union_all(side.toDF(*names, "is_left") for side in sides)
+        .groupBy(*names)
         .agg(
-            F.expr(f"int(ceil(count_if(_is_left) / {tile_rows})) AS _rows"),
-            F.expr(f"int(ceil(count_if(NOT _is_left) / {tile_rows})) AS _columns"),
+            F.expr(f"greatest(ceil(count_if(is_left) / {left_rows}), 1) AS _rows"),
+            F.expr(f"greatest(ceil(count_if(NOT is_left) / {right_rows}), 1) AS _columns"),
         )
-        .where("least(_rows, _columns) > 0 AND greatest(_rows, _columns) > 1")
+        .where("greatest(_rows, _columns) > 1")
     )
+    grids, large_keys = measured(stage, grids, F.count("*")) if measure_now else (grids, None)
     # An explicit number keeps adaptive execution from merging tiles that look small.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = skew_join(side, grids, list(on), "left").select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}s, 1)")).cast("int").alias(own),
-            F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"),
+    def tiles(side: DataFrame, keys: list[Column], own: str, other: str) -> DataFrame:
+        if large_keys == 0:
+            return side.withColumn("_tile", F.lit(0)).repartition(partitions, *keys)
+        # Maps can't be hashed, but their text can.
+        row_hash = F.xxhash64(F.struct("*").cast("string") if "map<" in side.schema.simpleString() else "*")
+        same_key = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, names, strict=True)]
+        placed = skew_join(side.withColumn(own, row_hash), grids, same_key, "left").withColumn(
+            other, F.expr(f"explode(sequence(0L, nvl({other}s, 1) - 1))")
         )
-        return placed.repartition(partitions, *on, "_row", "_column")
+        placed = placed.withColumn(own, F.expr(f"pmod({own}, nvl({own}s, 1))"))
+        placed = placed.withColumn("_tile", F.expr("shiftleft(_row, 32) + _column"))
+        return placed.drop(*names, "_row", "_rows", "_column", "_columns").repartition(partitions, *keys, "_tile")
 
-    joined = tiles(left, "_row", "_column").join(
-        tiles(right, "_column", "_row").hint("merge"), [*on, "_row", "_column"]
-    )
-    return joined.drop("_row", "_column")
+    return tiles(left, left_keys, "_row", "_column"), tiles(right, right_keys, "_column", "_row").hint("merge")
 
 
 def co_members(members: DataFrame, group: str, member: str) -> DataFrame:

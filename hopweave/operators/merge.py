@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.dedup import latest_per_key
 from hopweave.operators.ordered import number_rows
 from hopweave.operators.ranking import overall
 
@@ -15,14 +14,6 @@ def combined(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch if stored is None else stored.select(*batch.columns).union(batch)
 
 
-def upsert(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The table after the batch: per key, the row with the highest `version`.
-
-    As the version is kept in the row, the result doesn't depend on how rows are batched or repeated.
-    """
-    return latest_per_key(combined(stored, batch), key, version)
-
-
 def absent_rows(stored: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row of the batch for each key that isn't stored yet; append them to insert if absent."""
     rows = batch.dropDuplicates(list(key))

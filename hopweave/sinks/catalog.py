@@ -95,7 +95,7 @@ def publish(frame: DataFrame, name: str, mode: str = "overwrite") -> None:
     create_table(spark, name, frame.schema.toDDL(), location=folder)
 
 
-def publish_bucketed(frame: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+def publish_bucketed(frame: DataFrame, name: str, key: str | list[str], buckets: int | None = None) -> DataFrame:
     """Create a table bucketed and sorted by `key`, so that later joins and groupings on it skip the shuffle.
 
     Rebalancing lets several tasks write a hot bucket. With the default of one bucket per shuffle partition,
@@ -103,7 +103,8 @@ def publish_bucketed(frame: DataFrame, name: str, key: str, buckets: int | None
     """
     spark = frame.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = frame.hint("rebalance", key).write.bucketBy(buckets, key).sortBy(key)
+    columns = [key] if isinstance(key, str) else key
+    writer = frame.hint("rebalance", *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
     writer.saveAsTable(name, format="parquet", path=_new_folder(spark, name))
     return spark.table(name)
 
@@ -111,6 +112,8 @@ def publish_bucketed(frame: DataFrame, name: str, key: str, buckets: int | None
 def expose(store: TableStore, namespace: str) -> None:
     """Offer a store's Parquet tables to SQL users as views of their current files. Call it again after a commit."""
     for name in store.names(file_format="parquet"):
+        if store.has_pending_upserts(name):
+            store.compact(name)
         versions = ",".join(folder.rpartition("/")[2] for folder in store.folders(name))
         files = sql_name(f"{Folder(store.spark, store.root).uri()}/{name}/{{{versions}}}")
         view = _identifier(f"{namespace}.{name.replace('.', '_')}")

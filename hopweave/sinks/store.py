@@ -3,22 +3,28 @@
 Plain Parquet can't be overwritten while it is read, and a job that fails between two writes leaves its tables
 at odds. So every write goes to a new folder, and a small manifest, published last, says which folders are
 current. Nothing is ever deleted; `superseded` lists what a retention policy may reclaim.
+
+A commit costs only what it changes: appended and upserted rows go to a folder of their own, and readers pick the
+current row of each key. Folders are merged in tiers, so a table has few of them and a row is rewritten rarely.
 """
 
 import json
-from collections.abc import Collection, Mapping
-from typing import Any
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopweave.operators.dedup import union_all
+from hopweave.operators.dedup import latest_per_key, union_all
 from hopweave.plans.concurrency import run_each
 from hopweave.plans.staging import scratch_path, unique_name
 from hopweave.sources.files import CSV_DIALECT
 from hopweave.sources.folders import Folder
 
+# This many folders of one tier are merged into one of the next.
+FOLDERS_PER_TIER = 8
+
 _CLEARED_AT = "cleared_at_version"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -36,6 +42,17 @@ _FORMAT_OPTIONS = {
 }
 
 
+class Upsert(NamedTuple):
+    """Rows that replace the stored ones of the same `key`, unless those have a higher `version`.
+
+    With a version in the rows, the table doesn't depend on how they are batched or repeated.
+    """
+
+    rows: DataFrame
+    key: Sequence[str]
+    version: Sequence[str] = ()
+
+
 class TableStore:
     """Named tables and progress marks under one root folder, for one writer at a time."""
 
@@ -65,6 +82,11 @@ class TableStore:
         """The folders that currently make up a table, for other tools to read."""
         return [f"{self.root}/{folder}" for folder in self._manifest()["tables"][name]["folders"]]
 
+    def has_pending_upserts(self, name: str) -> bool:
+        """Whether the table's folders may still hold replaced rows. Compact it before other tools read them."""
+        table = self._manifest()["tables"][name]
+        return "key" in table and len(table["folders"]) > 1
+
     def get(self, name: str) -> DataFrame | None:
         """The current rows of a table, or None if there is no such table."""
         table = self._manifest()["tables"].get(name)
@@ -82,20 +104,27 @@ class TableStore:
         append: Mapping[str, DataFrame] | None = None,
         marks: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
+        upsert: Mapping[str, Upsert] | None = None,
     ) -> None:
-        """Replace some tables, append to others and save marks: all of it, or on failure none of it."""
-        replace, append = replace or {}, append or {}
+        """Replace, append to or upsert into tables and save marks: all of it, or on failure none of it."""
+        replace, append, upsert = replace or {}, append or {}, upsert or {}
         current = self._manifest()
 
         def write(name: str) -> dict:
-            frame = append[name] if name in append else replace[name]
-            table = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": []}
-            if name in append and name in current["tables"]:
+            frame = upsert[name].rows if name in upsert else append[name] if name in append else replace[name]
+            table = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": [], "tiers": []}
+            if name not in replace and name in current["tables"]:
                 table = current["tables"][name]
                 frame = _conform(frame, StructType.fromJson(table["schema"]), name)
-            return self._write(name, table, frame, current["version"] + 1)
-
-        names = [*replace, *append]
+            if name in upsert:
+                table = {**table, "key": list(upsert[name].key), "version": list(upsert[name].version)}
+                frame = _current_rows([frame], table)
+            table = self._write(name, table, frame, current["version"] + 1)
+            while _tiers(table)[-FOLDERS_PER_TIER:] == _tiers(table)[-1:] * FOLDERS_PER_TIER:
+                table = self._merge(name, table, FOLDERS_PER_TIER, current["version"] + 1)
+            return table
+
+        names = [*replace, *append, *upsert]
         written = dict(zip(names, run_each(self.spark, write, names)))
         self._publish(current, {**current["tables"], **written}, {**current["marks"], **(marks or {})})
 
@@ -118,9 +147,7 @@ class TableStore:
         """Merge the folders that appends have left in a table into one: all of them, or only the `newest` few."""
         current = self._manifest()
         table = current["tables"][name]
-        kept = table["folders"][:-newest] if newest else []
-        rows = self._read({**table, "folders": table["folders"][len(kept) :]})
-        merged = self._write(name, {**table, "folders": kept}, rows.hint("rebalance"), current["version"] + 1)
+        merged = self._merge(name, table, newest or len(table["folders"]), current["version"] + 1)
         self._publish(current, {**current["tables"], name: merged}, current["marks"])
 
     def superseded(self, name: str) -> list[str]:
@@ -137,15 +164,25 @@ class TableStore:
         )
 
     def _read(self, table: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        paths = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return reader.load(paths, format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
+        def load(folders: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+            paths = [f"{self.root}/{folder}" for folder in folders]
+            return reader.load(paths, format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
+
+        if "key" in table and len(table["folders"]) > 1:
+            return _current_rows([load([folder]) for folder in table["folders"]], table)
+        return load(table["folders"])
 
-    def _write(self, name: str, table: dict, frame: DataFrame, version: int) -> dict:
+    def _write(self, name: str, table: dict, frame: DataFrame, version: int, tier: int = 0) -> dict:
         """Write one more folder of a table and return the table's new manifest entry."""
         folder = f"{name}/" + unique_name(f"v{version}")
         frame.write.save(f"{self.root}/{folder}", format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
-        return {**table, "folders": [*table["folders"], folder]}
+        return {**table, "folders": [*table["folders"], folder], "tiers": [*_tiers(table), tier]}
+
+    def _merge(self, name: str, table: dict, newest: int, version: int) -> dict:
+        rows = self._read({**table, "folders": table["folders"][-newest:]})
+        older = {**table, "folders": table["folders"][:-newest], "tiers": _tiers(table)[:-newest]}
+        return self._write(name, older, rows.hint("rebalance"), version, max(_tiers(table)[-newest:]) + 1)
 
     def _manifest(self) -> dict:
         known = self._known
@@ -158,6 +195,16 @@ class TableStore:
         self._manifests.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest))
 
 
+def _tiers(table: dict) -> list[int]:
+    """How many merges each folder's rows have been through."""
+    return table.get("tiers", [0] * len(table["folders"]))
+
+
+def _current_rows(oldest_first: list[DataFrame], table: dict) -> DataFrame:
+    rows = union_all(frame.withColumn("_arrival", F.lit(number)) for number, frame in enumerate(oldest_first))
+    return latest_per_key(rows, table["key"], [*table["version"], "_arrival"]).drop("_arrival")
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 

@@ -1,120 +1,30 @@
-"""Avro messages in the framing of a schema registry: a zero byte, a four-byte schema id, then the record.
+"""Avro messages in the framing of a schema registry: a zero byte, a four-byte schema id, then the record."""
 
-Spark's own Avro support is a separate package that takes one schema per column. This reads flat records under any
-number of registered schemas, a whole Arrow batch and one field at a time.
-"""
-
-import sys
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Mapping
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.avro.functions import from_avro
 
-# Executors get this module's code with the task, so they needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_HEADER_BYTES = 5
 
-# The fields of a record in wire order, each with its type or the branches of its union.
-_Layout = dict[str, str | list[str]]
 
-_PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "string"}
-_FIXED_WIDTH = {"boolean": "?", "float": "<f4", "double": "<f8"}
+def schema_id(value: str) -> Column:
+    """The id of the writer's schema; null if the message lacks the framing."""
+    framed = (F.length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\0"))
+    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint"))
 
 
-def avro_fields(value: str, schemas: Mapping[int, Mapping[str, Any]], names: Sequence[str]) -> Column:
-    """The named fields of each message as a struct of texts, null where the writer's schema lacks them.
+def avro_as_json(value: str, schemas: Mapping[int, Mapping[str, Any]]) -> Column:
+    """Each message as JSON text, read by the schema registered under its id. Needs Spark's Avro package.
 
-    The whole struct is null if the schema id is unknown or the bytes don't fit the schema.
+    An unknown id gives null, and bytes that don't fit their schema give an object without fields.
     """
-    layouts = {schema_id: _layout(schema) for schema_id, schema in schemas.items()}
-
-    @F.arrow_udf(StructType([StructField(name, StringType()) for name in names]))
-    def decode(messages: pa.Array) -> pa.Array:
-        return _decode(messages, layouts, names)
-
-    return decode(value)
-
-
-def _layout(schema: Mapping[str, Any]) -> _Layout:
-    for field in schema["fields"]:
-        branches = field["type"] if isinstance(field["type"], list) else [field["type"]]
-        if not all(isinstance(branch, str) and branch in _PRIMITIVES for branch in branches):
-            raise ValueError(f"field {field['name']} must be a primitive or a union of primitives")
-    return {field["name"]: field["type"] for field in schema["fields"]}
-
-
-class _Cursor:
-    """A read position in each message of a batch. A message is `broken` once a read passes its end."""
-
-    def __init__(self, messages: pa.Array):
-        filled = messages.cast(pa.large_binary()).fill_null(b"")
-        bounds = np.frombuffer(filled.buffers()[1], np.int64, len(filled) + 1, 8 * filled.offset)
-        self.data = np.append(np.frombuffer(filled.buffers()[2] or b"", np.uint8), np.uint8(0))
-        self.at, self.end = bounds[:-1].copy(), bounds[1:]
-        self.broken = np.zeros(len(filled), bool)
-
-    def advance(self, rows: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        start = self.at[rows]
-        self.broken[rows] |= (sizes < 0) | (sizes > self.end[rows] - start)
-        self.at[rows] += np.where(self.broken[rows], 0, sizes)
-        return start
-
-    def fixed(self, rows: np.ndarray, dtype: str) -> np.ndarray:
-        width = np.dtype(dtype).itemsize
-        return self.data.take(self.advance(rows, width)[:, None] + np.arange(width), mode="clip").view(dtype).ravel()
-
-    def integers(self, rows: np.ndarray) -> np.ndarray:
-        zigzag, unfinished = np.zeros(len(rows), np.uint64), np.arange(len(rows))
-        for shift in range(0, 64, 7):
-            byte = self.fixed(rows[unfinished], "u1")
-            zigzag[unfinished] |= (byte & 0x7F).astype(np.uint64) << shift
-            unfinished = unfinished[byte > 0x7F]
-        self.broken[rows[unfinished]] = True
-        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
-
-    def strings(self, rows: np.ndarray) -> pa.Array:
-        start = self.advance(rows, self.integers(rows))
-        sizes = self.at[rows] - start
-        bounds = np.append(0, np.cumsum(sizes))
-        content = self.data[np.repeat(start - bounds[:-1], sizes) + np.arange(bounds[-1])]
-        raw = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(content)])
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
-
-    def texts(self, rows: np.ndarray, kind: str | list[str]) -> pa.Array:
-        if isinstance(kind, list):
-            chosen, values = self.integers(rows), pa.nulls(len(rows), pa.string())
-            self.broken[rows] |= (chosen < 0) | (chosen >= len(kind))
-            for index, branch in enumerate(kind):
-                values = pc.replace_with_mask(values, chosen == index, self.texts(rows[chosen == index], branch))
-            return values
-        if kind == "null":
-            return pa.nulls(len(rows), pa.string())
-        if kind == "string":
-            return self.strings(rows)
-        numbers = self.fixed(rows, _FIXED_WIDTH[kind]) if kind in _FIXED_WIDTH else self.integers(rows)
-        return pa.array(numbers).cast(pa.string())
-
-
-def _decode(messages: pa.Array, layouts: Mapping[int, _Layout], names: Sequence[str]) -> pa.Array:
-    cursor, everyone = _Cursor(messages), np.arange(len(messages))
-    framed, schema_ids = cursor.fixed(everyone, "u1") == 0, cursor.fixed(everyone, ">u4")
-    # Records are decoded schema by schema. `place` leads back to message order, and place 0 holds a null.
-    records = [pa.nulls(1, pa.struct([(name, pa.string()) for name in names]))]
-    place = np.zeros(len(messages), np.int64)
-    for schema_id, layout in layouts.items():
-        rows = np.flatnonzero(framed & (schema_ids == schema_id))
-        if len(rows):
-            fields = {name: cursor.texts(rows, kind) for name, kind in layout.items()}
-            absent = pa.nulls(len(rows), pa.string())
-            place[rows] = sum(map(len, records)) + np.arange(len(rows))
-            records.append(pa.StructArray.from_arrays([fields.get(name, absent) for name in names], names))
-    place[cursor.broken | (cursor.at != cursor.end)] = 0
-    return pa.concat_arrays(records).take(place)
+    record = F.substr(value, F.lit(_HEADER_BYTES + 1))
+    readings = [
+        F.when(schema_id(value) == number, F.to_json(from_avro(record, json.dumps(schema), {"mode": "PERMISSIVE"})))
+        for number, schema in schemas.items()
+    ]
+    return F.coalesce(*readings)

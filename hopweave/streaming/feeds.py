@@ -59,14 +59,12 @@ def in_batches(table: DataFrame, order: str, batches: int) -> list[DataFrame]:
     ]
 
 
-def replay(
-    table: DataFrame, order: str, inbox: str, deliveries: int, files_per_batch: int | None = None
-) -> Iterator[DataFrame]:
+def replay(table: DataFrame, order: str, inbox: str, deliveries: int) -> Iterator[DataFrame]:
     """Deliver a table to the folder `inbox` in ranges of `order`, yielding the inbox's stream after each.
 
-    Without `files_per_batch`, each delivery is one batch for a consumer that reads all there is before asking for
-    more, so its batches rise in that order.
+    Each delivery is one batch for a consumer that reads all there is before asking for more. It copies the table, so
+    it serves to rehearse restarts on a sample.
     """
     for delivery in in_batches(table, order, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        yield stream_files(table.sparkSession, inbox, table.schema, files_per_batch)
+        yield stream_files(table.sparkSession, inbox, table.schema, files_per_batch=None)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopweave.sinks.store import TableStore
 
@@ -35,8 +35,13 @@ def follow(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    return start(writer, store.stream_checkpoint(name), interval)
+
+
+def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
+    """Start a stream that keeps its progress in a folder: once over all there is, or again after every `interval`."""
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", store.stream_checkpoint(name)).start()
+    return timed.option("checkpointLocation", progress).start()
 
 
 def stop_and_drop(query: StreamingQuery, store: TableStore) -> None:
