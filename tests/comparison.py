@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import Row
 
 # Spacing and key order don't matter in these columns.
 JSON_COLUMNS = {"request_params", "response_params", "validation", "pulse_info_pulses", "url_list", "rules"}
@@ -44,6 +45,10 @@ def _in_order(columns: Sequence[str], rows: Sequence) -> list[list]:
 
 
 def _plain(column: str, value):
+    if isinstance(value, Row):
+        value = value.asDict()
+    if isinstance(value, dict):
+        return {name: _plain(column, field) for name, field in sorted(value.items())}
     if isinstance(value, datetime):
         return value.astimezone(UTC).isoformat()
     if column in JSON_COLUMNS and value is not None:

@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hopweave.domains.finance import ingest, live_totals
+from hopweave.domains.finance import ingest, live_catalog, live_totals
 from hopweave.domains.finance.graph import census
-from hopweave.domains.finance.messages import RECORD_TYPES, read_records
-from hopweave.streaming.feeds import replay
+from hopweave.domains.finance.messages import read_records
+from hopweave.sinks.catalog import scratch_namespace
+from hopweave.streaming.feeds import replay, stream_files
 from tests.helpers import rows, values
 
 
@@ -81,13 +82,47 @@ def test_live_totals_survive_a_crash_after_a_commit(feed, store, tmp_path, monke
     assert values(live_totals.current_totals(store), "account_id") == [1]
     for stream in deliveries:
         run(stream)
-    assert rows(live_totals.current_totals(store)) == [(1, 3, 0.3, 0.2, 1, 0.2, 0.2), (2, 0, 0.0, -1.0, 2, 0.1, 0.1)]
+    assert rows(live_totals.current_totals(store)) == [
+        (1, 3, 0.1 + 0.2, 0.2, 1, 0.2, 0.2),
+        (2, 0, 0.0, -1.0, 2, 0.1, 0.1),
+    ]
 
 
-def test_avro_topics_feed_the_same_tables(frame, store, tmp_path):
-    medium = b"\0\0\0\0\1" + b"\2\x0cMedium" + b"\2\x0e" + b"\0" + b"\2\x0aphone" + b"\2\1" + b"\0"
-    topics = frame("offset bigint, value binary", [(0, medium), (1, b"\0\1")])
+def test_topics_whose_offsets_repeat_feed_the_same_tables(frame, store, tmp_path):
+    sent = [("accounts", 0, 0, account(1)), ("accounts", 1, 0, account(2)), ("accounts", 0, 1, account(1, True))]
+    sent += [("transfers", 0, 0, transfer(1, 1, 2, 5)), ("transfers", 1, 0, [])]
+    messages = [(*place, json.dumps(message).encode()) for *place, message in sent]
+    topics = frame("topic string, partition int, offset bigint, value binary", messages)
     for stream in replay(topics, "offset", str(tmp_path / "inbox"), deliveries=1):
-        ingest.follow_topics(stream, {1: RECORD_TYPES["Medium"].avro_schema()}, store).awaitTermination()
-    assert rows(store["Medium"]) == [(0, 7, None, "phone", True, None)]
-    assert rows(store[ingest.DEAD_LETTERS]) == [(1, "bad_avro", "0001")]
+        ingest.follow_feed(ingest.topic_feed(stream), store).awaitTermination()
+    counts = rows(census(store).where("elements > 0"), "label", "elements", "blocked")
+    assert counts == [("Account", 2, 1), ("AccountTransferAccount", 1, 0)]
+    assert len(set(values(store["Account"], "feed_offset"))) == 3
+    assert rows(store[ingest.DEAD_LETTERS], "reason", "payload") == [("bad_json", "[]")]
+
+
+def test_catalog_tables_grow_while_the_stream_runs_and_survive_a_crash(spark, feed, tmp_path, monkeypatch):
+    namespace, root, inbox = scratch_namespace(spark, "live"), str(tmp_path / "live"), str(tmp_path / "inbox")
+    adopt = live_catalog.adopt_partitions
+
+    def adopt_then_crash(*arguments) -> None:
+        adopt(*arguments)
+        raise RuntimeError("power cut")
+
+    def counts() -> list[int]:
+        return [spark.table(f"{namespace}.{name}").count() for name in ("account", "accounttransferaccount", "loan")]
+
+    feed.where("feed_offset < 3").write.parquet(inbox)
+    stream = stream_files(spark, inbox, feed.schema)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live_catalog, "adopt_partitions", adopt_then_crash)
+        live_catalog.follow_into_catalog(stream, namespace, root).awaitTermination()
+    query = live_catalog.follow_into_catalog(stream, namespace, root, interval="10 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert counts() == [1, 2, 0]
+        feed.where("feed_offset >= 3").write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+        assert counts() == [2, 4, 0]
+    finally:
+        query.stop()

@@ -3,13 +3,14 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hopweave.domains.news import answers, entities, extraction, metadata, refresh
 from hopweave.domains.news.chunks import chunk_articles
 from hopweave.domains.news.corpus import current_articles, current_extractions, entity_key
 from hopweave.sources.files import read_table
-from hopweave.streaming.feeds import replay
+from hopweave.streaming.feeds import replay, stream_files
 from tests.helpers import in_order, rows, values
 
 ARTICLES = """fetch_id bigint, url string, outlet string, body string,
@@ -72,6 +73,21 @@ def test_refresh_processes_changed_bodies_only(fetches, store, tmp_path, deliver
     assert store["extraction"].where("url = 'b'").count() == 2
 
 
+def test_refresh_counts_late_and_repeated_fetches(spark, fetches, store, tmp_path):
+    corpus = fetches(*[("a", None, body, [note("E")] * (n + 1)) for n, body in enumerate("xyx")])
+
+    def deliver(ids: str, **options) -> None:
+        corpus.where(f"fetch_id IN ({ids})").write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = stream_files(spark, str(tmp_path / "inbox"), corpus.schema)
+        refresh.follow_fetches(stream, store, **options).awaitTermination()
+
+    deliver("0, 2")
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        deliver("1")
+    deliver("0", archive=corpus)
+    assert rows(refresh.refresh_report(store).drop("content_hash")) == [("a", 3, 3, 2, 3)]
+
+
 def test_model_replies_are_validated(frame):
     def load_model():
         def reply(prompt: str) -> str:
@@ -104,6 +120,17 @@ def test_statistics_learn_types_and_relations(frame, fetches):
     )
 
 
+def test_unseen_names_are_typed_by_their_words_and_neighbours(frame, fetches):
+    taught = [note(f"{name} Labs", f"{name} Labs grew.", entity_type="Organization") for name in ("Ax", "By", "Cu")]
+    taught += [note(name, f"They flew to {name}.", entity_type="Location") for name in ("Rome", "Lima")]
+    taught += [note(name, f"{name} said so.", entity_type="Person") for name in ("Al Ba", "Bo Ca")]
+    text = "They praised Nova Labs. They moved to Oslo. Ada Byron said nothing."
+    chunks = frame("url string, chunk_no int, chunk_text string", [("u", 1, text)])
+    found = extraction.extract_with_statistics(chunks, current_extractions(fetches(("t", None, None, taught))))
+    expected = {"Ada Byron": "Person", "Nova Labs": "Organization", "Oslo": "Location"}
+    assert dict(rows(found, "entity", "entity_type")) == expected
+
+
 def test_extraction_agrees_with_held_out_annotations(spark, data_root):
     articles = read_table(spark, str(data_root / "sf0.1"), "articles")
     is_held_out = F.crc32("url") % 4 == 0
@@ -118,23 +145,31 @@ def test_extraction_agrees_with_held_out_annotations(spark, data_root):
     assert sum(typed) / len(typed) > 0.6
 
 
-def test_answers_follow_the_question_and_cite_both_outlets(frame, fetches):
+def test_answers_follow_relations_and_cite_only_their_support(frame, fetches):
     corpus = fetches(
         ("p1", "Post", "", [note("Acme", "Acme recalled the kettle."), note("Zed", "Zed won the cup.")]),
         ("p2", "Post", "", [note("Zed", "Zed lost the final."), note("Solo", "Solo recalled a kettle.")]),
-        ("t1", "Times", "", [note("Acme"), note("Zed")]),
+        ("p3", "Post", "", [note("Acme", "Acme bought Bolt Inc.", target="Bolt Inc")]),
+        ("t1", "Times", "", [note("Acme"), note("Zed"), note("Cy", "Cy sued Acme.", target="Acme")]),
+        ("t2", "Times", "", [note("Ada", "Ada founded Acme.", target="Acme")]),
     )
     asked = [
         (1, "Post", "Times", "Who recalled the kettle? Reply only yes."),
         (2, "Post", "Times", None),
         (3, "Post", None, "Who recalled the kettle?"),
+        (4, "Post", "Times", "Who bought Bolt Inc?"),
+        (5, "Post", "Times", "Who founded the firm that bought Bolt Inc?"),
+        (6, "Post", "Times", "Who knows?"),
     ]
     found = answers.answer_questions(
         frame("question_id bigint, outlet_a string, outlet_b string, question string", asked), corpus
     )
     assert rows(found.drop("support")) == [
-        (1, "acme", False, "Acme recalled the kettle.", ["p1", "t1"], ["reply only"]),
-        (2, "zed", False, None, ["p1", "t1"], []),
-        (3, None, True, None, [], []),
+        (1, "acme", False, 0, ["Acme recalled the kettle."], ["p1"], ["reply only"]),
+        (2, None, True, None, [], [], []),
+        (3, None, True, None, [], [], []),
+        (4, "acme", False, 1, ["Acme bought Bolt Inc."], ["p3"], []),
+        (5, "ada", False, 2, ["Acme bought Bolt Inc.", "Ada founded Acme."], ["p3", "t2"], []),
+        (6, None, True, None, [], [], []),
     ]
-    assert values(found.where("support > 0"), "question_id") == [1]
+    assert values(found.where("support > 0"), "question_id") == [1, 4, 5]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hopweave.domains.clinic import hospital, oncology_tables
 from hopweave.domains.drugs.queries import drug_bridge_views
 from hopweave.domains.news.queries import article_fact_edges
-from hopweave.domains.payments import rings
+from hopweave.domains.packages.dependencies import lineage
+from hopweave.domains.payments import neighbours, rings
 from hopweave.domains.tokens import daily_table
 from hopweave.sinks.catalog import scratch_namespace
 from hopweave.sources.files import read_table
@@ -65,7 +66,23 @@ def test_rings_are_listed_largest_first(frame, store):
     holders = [(n, None, [{"card_id": 7 if n > 1 else None}]) for n in range(1, 5)]
     users = frame("user_id bigint, fraud_money_transfer int, cards array<struct<card_id: bigint>>", holders)
     rings.find_rings(users, frame("from_user_id bigint, to_user_id bigint", [(1, 2), (4, 3), (2, None)]), store)
-    assert [row.members for row in store["component"].collect()] == [[3, 4], [1], [2]]
+    listed = rows(store["user_component"], "place", "component_id", "user_id")
+    assert listed == [(1, 3, 3), (2, 3, 4), (3, 1, 1), (4, 2, 2)]
+
+
+def test_users_are_looked_up_by_id_and_listed_by_an_attribute(frame):
+    users = frame("user_id bigint, guid string, fraud_money_transfer int", [(1, None, 0), (2, "b", 0), (3, "a", 1)])
+    transfers = frame("transfer_id bigint, from_user_id bigint, to_user_id bigint", [(1, 3, 2)])
+    found = neighbours.neighbourhoods(users, transfers, frame("user_id bigint", [(2,), (2,), (9,)]))
+    assert rows(found) == [(2, "in", 3, 1, "a", True), (2, "self", 2, 1, "b", False)]
+    assert rows(neighbours.users_in_order(users, "guid", 2, 3), "place", "user_id") == [(2, 2), (3, 1)]
+
+
+def test_the_lineage_of_chosen_artifacts(frame):
+    artifacts = [("s", "service", ["a"]), ("a", "package", ["b"]), ("b", "package", None)]
+    registry = frame("package_name string, kind string, dependencies array<string>", artifacts)
+    found = lineage(registry, registry.where("package_name = 'b'"), "dependents", max_hops=6)
+    assert rows(found, "path", "end_kind") == [("b>a", "package"), ("b>a>s", "service")]
 
 
 @pytest.mark.parametrize(

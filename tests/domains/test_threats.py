@@ -47,7 +47,7 @@ def test_import_is_the_same_in_one_batch_or_repeated_ones(spark, downloads, stor
         name: rows(at_once[name]) for name in at_once.names()
     }
     assert rows(imports.imported_pulses(store), "pulse_id", "revision", "indicators") == [("a", 1, 3)]
-    assert rows(store["bad_files"]) == [(2, "missing_field"), (4, "unreadable")]
+    assert rows(store["bad_files"]) == [(2, None, "missing_field"), (4, None, "unreadable")]
 
 
 def test_dictionary_ids_never_change(downloads, store):

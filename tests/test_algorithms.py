@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from hopweave.graph import components
+from hopweave.graph import pagerank as ranking
 from hopweave.graph.pagerank import NotConvergedError, pagerank
-from tests.helpers import rows
+from tests.helpers import plan, rows
 
 
 def exact_pagerank(vertices: list, edges: list[tuple], damping: float = 0.85) -> dict:
@@ -42,13 +43,8 @@ def test_components_without_edges(frame):
 def test_component_reports(frame):
     flags = [(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (5, 4, True), (6, 6, False)]
     members = frame("id int, component int, bad boolean", flags)
-    lists = components.member_lists(components.with_component_sizes(members), page_size=2)
-    assert [(row.component, row.page, row.members) for row in lists.collect()] == [
-        (1, 1, [1, 2]),
-        (1, 2, [3]),
-        (4, 1, [4, 5]),
-        (6, 1, [6]),
-    ]
+    listed = components.list_members(components.with_component_sizes(members.where("id NOT IN (2, 3)")))
+    assert rows(listed, "place", "component", "id") == [(1, 4, 4), (2, 4, 5), (3, 1, 1), (4, 6, 6)]
     assert rows(components.implicated(members, "bad"), "id", "component_size", "flagged") == [
         (n, 3, 1) for n in (1, 2, 3)
     ]
@@ -68,6 +64,17 @@ def test_pagerank_solves_its_equations(frame, name):
     assert dict(rows(found)) == pytest.approx(exact_pagerank(vertices, GRAPHS[name]), rel=1e-6)
 
 
+def test_pagerank_slices_a_hub_and_leaves_its_edges_in_place(frame, monkeypatch, many_tasks):
+    monkeypatch.setattr(ranking, "EDGES_PER_SLICE", 3)
+    vertices, edges = list(range(20)), [(0, leaf, leaf) for leaf in range(1, 20)] + [(5, 0, 1)]
+    graph = frame("id int", [(v,) for v in vertices]), frame("src int, dst int, weight int", edges)
+    plans, measured = [], ranking.measured
+    monkeypatch.setattr(ranking, "measured", lambda *given: plans.append(plan(given[1])) or measured(*given))
+    assert dict(rows(pagerank(*graph))) == pytest.approx(exact_pagerank(vertices, edges), rel=1e-6)
+    assert plans[-1].count("Bucketed: true") == ranking.PUSHES_PER_BLOCK
+    assert plans[-1].count(") Exchange") == 2 * ranking.PUSHES_PER_BLOCK
+
+
 def test_pagerank_of_nothing(frame):
     assert rows(pagerank(frame("id int"), frame("src int, dst int"))) == []
 

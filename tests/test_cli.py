@@ -61,6 +61,18 @@ def test_a_later_pulse_import_wins(source, store):
     assert rows(store["pulse"], "pulse_id", "name") == [("p", "second")]
 
 
+def test_importing_a_folder_again_changes_nothing(source, store):
+    (source / "good.json").write_text(json.dumps({"id": "p", "name": "n", "public": 0}))
+    # A deliberately cut-off file, made up for the test.
+    (source / "bad.json").write_text('{"id": ')
+    tables = []
+    for _ in range(2):
+        main(["import-pulses", "--source", str(source), "--output", store.root])
+        tables.append({name: rows(store[name]) for name in store.names()})
+    assert tables[0] == tables[1]
+    assert rows(store["bad_files"], "right(file_name, 8)", "reason") == [("bad.json", "unreadable")]
+
+
 def test_from_raw_tables_to_suspects(frame, source, store):
     holders = [(n, n, [{"card_id": 7}]) for n in (1, 2, 3)]
     frame(

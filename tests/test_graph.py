@@ -9,7 +9,7 @@ from hopweave.graph.local_copy import copy_graph
 from hopweave.graph.model import ANY_EDGE, ANY_VERTEX
 from hopweave.graph.paths import paths
 from hopweave.sinks.catalog import scratch_namespace
-from tests.helpers import in_order, plan, rows, values
+from tests.helpers import in_order, largest_task_share, plan, rows, values
 
 EDGES = "id int, a int, b int, weight double"
 
@@ -149,3 +149,17 @@ def test_a_local_copy_is_the_same_graph_without_the_shuffle(spark, graph, many_t
     assert copy.edges("calls").select("id").distinct().count() == 3
     outgoing = copy.vertices("Person").alias("p").join(copy.edge_rows("knows"), F.expr("p.id = src"))
     assert "Exchange" not in plan(outgoing)
+    friends = outgoing.join(copy.vertices("Person").alias("friend"), F.expr("dst = friend.id"))
+    matched = Match.start(copy, "Person", "p").out("knows", "friend").rows
+    assert plan(matched).count("Exchange") == plan(friends).count("Exchange")
+    assert rows(matched, "p.id", "friend.id") == rows(friends, "p.id", "friend.id")
+
+
+@pytest.mark.parametrize("optional", [False, True])
+def test_two_hops_through_a_hub_spread_over_tasks(spark, optional):
+    width = 6_000
+    fans = spark.range(1, width + 1).selectExpr("stack(2, id, 0L, 0L, -id) AS (a, b)").where("b > -1500")
+    hub = PropertyGraph().add_vertices("V", spark.range(-width, width + 1), "id")
+    hub.add_edges("to", fans, ("V", "a"), ("V", "b"))
+    ends = Match.start(hub, "V", "a").where("a.id > 0").out("to", "b").out("to", "c", optional=optional).rows
+    assert ends.count() == width * 1_499 and largest_task_share(ends) < 0.6

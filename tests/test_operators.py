@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopweave.operators import dedup, joins, merge, ordered, ranking
 from hopweave.operators.distinct import count_two_hop_ends
+from hopweave.sinks.store import Upsert
 from tests.helpers import in_order, largest_task_share, plan, rows, values
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -120,8 +121,7 @@ def test_links_within_groups(frame):
     assert rows(found, "group", "src", "dst", "src_badge", "dst_badge") == in_order(expected)
 
 
-@pytest.mark.parametrize("hub_pairs", [0, 30, 10**9])
-def test_two_hop_counts_whatever_is_a_hub(frame, hub_pairs):
+def test_two_hop_counts(frame):
     chance = random.Random(3)
 
     def middle() -> int:
@@ -132,16 +132,25 @@ def test_two_hop_counts_whatever_is_a_hub(frame, hub_pairs):
     ends = defaultdict(set)
     for src, via in first:
         ends[src] |= {dst for start, dst in second if start == via}
-    found = count_two_hop_ends(frame("src int, via bigint", first), frame("via bigint, dst bigint", second), hub_pairs)
+    found = count_two_hop_ends(frame("src int, via bigint", first), frame("via bigint, dst bigint", second))
     assert dict(rows(found)) == {src: len(reached) for src, reached in ends.items() if reached}
 
 
-def test_upsert_ignores_batching(frame):
+def test_two_hop_counts_through_many_hubs_list_no_pairs(spark):
+    hubs, width = 200, 1_000
+    members = spark.range(hubs * width)
+    # Every source also has a middle vertex of its own, and no two ends of a hub share a bitmap.
+    first = members.selectExpr("id AS src", f"explode(array(-1 - id % {hubs}, id)) AS via")
+    second = members.selectExpr(f"stack(2, -1 - id % {hubs}, id, id, -1L) AS (via, dst)")
+    assert rows(count_two_hop_ends(first, second).groupBy("ends").count()) == [(width + 1, hubs * width)]
+
+
+def test_upsert_ignores_batching(frame, store):
     schema = "key int, version int, value string"
     early, late = frame(schema, [(1, 1, "a"), (2, 2, "b")]), frame(schema, [(1, 3, "c"), (3, 4, "d")])
-    expected = [(1, 3, "c"), (2, 2, "b"), (3, 4, "d")]
-    assert rows(merge.upsert(early, late, ["key"], ["version"])) == expected
-    assert rows(merge.upsert(late, early, ["key"], ["version"])) == expected
+    for one, other in ((early, late), (late, early)):
+        store.commit(upsert={"t": Upsert(one, ["key"], ["version"]), "u": Upsert(other, ["key"], ["version"])})
+    assert rows(store["t"]) == rows(store["u"]) == [(1, 3, "c"), (2, 2, "b"), (3, 4, "d")]
     assert rows(merge.absent_rows(early, late.union(late), ["key"])) == [(3, 4, "d")]
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hopweave.graph import paths as search
 from hopweave.graph.model import directed
 from hopweave.graph.path_counts import count_onward_walks, count_simple_paths, count_trails
 from hopweave.graph.shortcuts import shortcuts
-from tests.helpers import in_order, rows
+from tests.helpers import in_order, largest_task_share, rows
 
 PAIRS = [(0, 0), (0, 0), (0, 1), (0, 1), (1, 0), (1, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 2), (0, 5), (0, 6), (7, 0)]
 STARTS = [0, 3, 6, 42]
@@ -46,10 +47,10 @@ def starts(frame):
     return frame("id int", [(start,) for start in [*STARTS, None]])
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
+@pytest.fixture(params=["whole keys", "tiles"])
 def either_join(request, monkeypatch):
-    if request.param == "shuffled":
-        monkeypatch.setattr(levels, "BROADCAST_ROWS", 0)
+    if request.param == "tiles":
+        monkeypatch.setattr(levels, "tiled_join", partial(levels.tiled_join, tile_rows=2))
 
 
 @pytest.mark.parametrize(
@@ -99,8 +100,13 @@ def test_shortcuts_reach_the_same_whatever_is_a_hub(spark, edges, hub_degree):
     assert set(rows(first.join(second, "via"), "start", "item")) == expected
 
 
-def test_many_large_levels_stay_cheap_to_plan(frame, monkeypatch):
-    monkeypatch.setattr(levels, "BROADCAST_ROWS", 0)
+def test_a_small_level_at_a_hub_spreads_over_all_tasks(spark):
+    width = 6_000
+    fans = spark.range(1, width + 1).selectExpr("stack(2, id, 0L, 0L, -id) AS (src, dst)")
+    assert largest_task_share(search.paths(spark.range(1, width + 1), fans, 2, min_hops=2, unique=None)) < 0.45
+
+
+def test_many_levels_stay_cheap_to_plan(frame):
     chain = frame("src int, dst int", [(vertex, vertex + 1) for vertex in range(20)])
     assert rows(search.reach(frame("id int", [(0,)]), chain, None), "max(hops)") == [(20,)]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hopweave import TableStore
 from hopweave.plans import staging
 from hopweave.sinks import catalog
+from hopweave.sinks.store import Upsert
 from hopweave.sinks.validation import required, validate
 from hopweave.sources.folders import Folder
 from tests.helpers import rows, utc, values
@@ -55,6 +56,18 @@ def test_compacting_and_dropping_delete_no_files(spark, store):
     assert [Path(folder).exists() for folder in store.superseded("t")] == [True] * 5
 
 
+def test_small_batches_leave_the_rest_alone_and_few_folders_behind(spark, store):
+    store.commit(upsert={"t": Upsert(spark.range(1_000).selectExpr("id", "-1 AS batch"), ["id"])})
+    store.compact("t")
+    (bulk,) = store.folders("t")
+    for batch in range(50):
+        changes = spark.range(batch % 5, batch % 5 + 1, numPartitions=1).selectExpr("id", f"{batch} AS batch")
+        store.commit(upsert={"t": Upsert(changes, ["id"])}, append={"log": changes})
+    assert store.folders("t")[0] == bulk and len(store.folders("t")) == 9 and len(store.folders("log")) == 8
+    assert rows(store["t"].where("batch >= 0")) == [(key, 45 + key) for key in range(5)]
+    assert (store["t"].count(), store["log"].count()) == (1_000, 50)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_exports_round_trip(frame, store, file_format):
     notes = ['a, "b"', "two\nlines", "cr\r\nlf", "ends in cr\r", " padded ", "back\\slash\\", '"', "#1", "𝒜", None]

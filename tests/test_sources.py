@@ -1,4 +1,5 @@
 import os
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from hopweave import Match
 from hopweave.graph.declaration import DeclarationError, TableName
 from hopweave.sinks.catalog import scratch_namespace
-from hopweave.sources import files
+from hopweave.sources import external, files
 from hopweave.sources.csv_exports import CsvExport, CsvLayout, read_export_lines, with_faults
 from hopweave.sources.external import connect_graph, reader_settings
 from tests.helpers import plan, rows, utc, values
@@ -110,6 +111,45 @@ def test_connection_settings(monkeypatch):
     )
 
 
+def test_relational_reads_are_split_by_the_declared_key():
+    options = {"url": "jdbc:postgresql://db.invalid/crm", "dbtable": "public.people"}
+    assert external.bounds_options(options, "id")["dbtable"] == (
+        "(SELECT min(id) AS least_key, max(id) AS greatest_key FROM public.people) bounds"
+    )
+    split = {"partitionColumn": "id", "lowerBound": "3", "upperBound": str(2**63 - 1), "numPartitions": "4"}
+    assert external.range_options(options, "id", Decimal(3), Decimal(2**64), 4) == options | split
+    assert external.range_options(options, "day", date(2024, 1, 2), date(2024, 3, 4), 4)["upperBound"] == "2024-03-04"
+    assert external.range_options(options, "id", "a", "z", 4) == external.range_options(options, "id", None, None, 4)
+
+
+def test_lakehouse_catalogs_become_spark_settings(spark, monkeypatch):
+    # The hosts and the key are made up for the test.
+    monkeypatch.setenv("LAKE_KEY", "made-up")
+    storage = {"type": "S3", "endpoint": "http://s3.invalid", "secretKey": "${ENV:LAKE_KEY}"}
+    iceberg = {"name": "ice", "type": "iceberg", "metastore": {"type": "rest", "uri": "http://rest.invalid"}}
+    delta = {"name": "unity", "type": "deltalake", "metastore": {"type": "unity", "host": "http://unity.invalid"}}
+    hudi = {"name": "hoodie", "type": "hudi", "metastore": {"type": "HMS", "hiveMetastoreUrl": "thrift://h.invalid"}}
+    assert external.session_settings({"catalogs": [{**iceberg, "storage": storage}]}) == {
+        "spark.sql.catalog.ice": "org.apache.iceberg.spark.SparkCatalog",
+        "spark.sql.catalog.ice.type": "rest",
+        "spark.sql.catalog.ice.uri": "http://rest.invalid",
+        "spark.sql.catalog.ice.io-impl": "org.apache.iceberg.aws.s3.S3FileIO",
+        "spark.sql.catalog.ice.s3.endpoint": "http://s3.invalid",
+        "spark.sql.catalog.ice.s3.secret-access-key": "made-up",
+    }
+    assert external.session_settings({"catalogs": [delta]})["spark.sql.catalog.unity.uri"] == "http://unity.invalid"
+    assert external.session_settings({"catalogs": [{**hudi, "storage": storage}]}).items() >= {
+        "spark.hadoop.hive.metastore.uris": "thrift://h.invalid",
+        "spark.hadoop.fs.s3a.secret.key": "made-up",
+    }.items()
+    with pytest.raises(DeclarationError, match="different values"):
+        external.session_settings({"catalogs": [delta, hudi]})
+    with pytest.raises(DeclarationError, match="when the session starts"):
+        connect_graph(spark, {"catalog": [hudi], "node": [], "edge": []})
+    connect_graph(spark, {"catalog": [iceberg], "node": [], "edge": []})
+    assert spark.conf.get("spark.sql.catalog.ice.type") == "rest"
+
+
 def test_one_graph_over_two_catalogs(spark, frame, tmp_path):
     schema = scratch_namespace(spark, "people")
     frame("id int, name string", [(1, "ada"), (2, "bo")]).write.saveAsTable(f"{schema}.person")

@@ -1,21 +1,11 @@
-import json
-import struct
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopweave.streaming import feeds
-from hopweave.streaming.avro import avro_fields
+from hopweave.streaming.avro import schema_id
 from hopweave.streaming.ingest import follow, stop_and_drop
 from tests.helpers import rows, values
 
-FIRST_VERSION = {"id": "long", "name": ["null", "string"], "open": "boolean"}
-SECOND_VERSION = {"rate": ["double", "null", "float"], "id": "int", "skipped": "string"}
-SCHEMAS = {
-    schema_id: {"type": "record", "name": "Account", "fields": [{"name": n, "type": t} for n, t in fields.items()]}
-    for schema_id, fields in {1: FIRST_VERSION, 70_000: SECOND_VERSION}.items()
-}
-
 
 def test_a_batch_repeated_after_a_crash_counts_once(spark, store, tmp_path):
     inbox = str(tmp_path / "inbox")
@@ -52,34 +42,6 @@ def test_topics_start_from_the_beginning():
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "100")
 
 
-def written_by_the_java_library(spark, schema_id: int, record: dict) -> bytes:
-    avro = spark._jvm.org.apache.avro
-    schema = avro.Schema.Parser().parse(json.dumps(SCHEMAS[schema_id]))
-    datum = avro.generic.GenericDatumReader(schema).read(
-        None, avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(record))
-    )
-    output = spark._jvm.java.io.ByteArrayOutputStream()
-    avro.generic.GenericDatumWriter(schema).write(datum, avro.io.EncoderFactory.get().directBinaryEncoder(output, None))
-    return struct.pack(">bI", 0, schema_id) + bytes(output.toByteArray())
-
-
-def test_avro_messages_of_several_schema_versions(spark, frame):
-    long_name = "é𝒜" * 90
-    records = [
-        (1, {"id": -(2**63), "name": {"string": long_name}, "open": True}, (str(-(2**63)), long_name, "true", None)),
-        (70_000, {"rate": {"double": 0.1}, "id": -1, "skipped": "x"}, ("-1", None, None, "0.1")),
-        (1, {"id": 2**63 - 1, "name": None, "open": False}, (str(2**63 - 1), None, "false", None)),
-        (70_000, {"rate": {"float": 2.5}, "id": 0, "skipped": ""}, ("0", None, None, "2.5")),
-    ]
-    good = [written_by_the_java_library(spark, schema_id, record) for schema_id, record, _ in records]
-    # Deliberately corrupted messages, made up for the test.
-    cut_short = [good[0][:length] for length in range(0, len(good[0]), 7)]
-    bad = [*cut_short, good[1] + b"\0", b"\1" + good[1][1:], b"\0\0\0\0\x09\0", b"\0\0\0\0\1" + b"\xff" * 30, None]
-    messages = frame("n int, value binary", enumerate(good + bad)).coalesce(1)
-    decoded = dict(rows(messages.select("n", avro_fields("value", SCHEMAS, ["id", "name", "open", "rate"]))))
-    assert [decoded[n] for n in range(len(decoded))] == [fields for _, _, fields in records] + [None] * len(bad)
-
-
-def test_nested_avro_is_refused():
-    with pytest.raises(ValueError, match="primitive"):
-        avro_fields("value", {1: {"fields": [{"name": "tags", "type": {"type": "array", "items": "int"}}]}}, ["tags"])
+def test_the_schema_id_is_read_from_the_framing(frame):
+    messages = frame("n int, value binary", enumerate([b"\0\0\1\0\2rest", b"\1\0\0\0\1", b"\0\1", None]))
+    assert rows(messages.select("n", schema_id("value"))) == [(0, 65_538), (1, None), (2, None), (3, None)]
