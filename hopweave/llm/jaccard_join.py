@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, by partitioning (Deng, Li, Wen and Feng, 2015), and its components.
 
 1. Equal sets become one. Sets with too few segments in common with any other are ruled out by counting.
-2. Each remaining set is verified against one likely partner, which connects most of every group of near copies.
+2. If only groups are wanted, each remaining set is verified against one likely partner, which connects most of every
+   group of near copies. If all links are wanted, each set starts as a component of its own.
 3. Segments and their one-deletion neighbours are indexed. A set that may differ from a partner in `slack` shingles
    spreads `slack` + 1 probes over its segments, where they cost least. A segment probed once finds the sets that
    agree in it, and one probed twice also those that differ by one shingle, so no partner can escape them all.
@@ -10,6 +11,8 @@
    to be able to link, which loses no link either.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,32 @@ from hopweave.plans.staging import stage_and_release
 CROWD = 16
 
 
+class Links(NamedTuple):
+    """`pairs` of `key_a` <= `key_b` with their `jaccard`, and per input row its key and `representative`."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> Links:
+    """Every link between different sets, with the rules of `near_duplicate_groups`.
+
+    Documents with equal sets are represented by the least key among them, so copies aren't expanded into pairs. The
+    links inside a group of near copies still grow with its square; to deduplicate, ask for the groups instead.
+    """
+    shingling = Shingling(width, percent)
+    rows, sets = _distinct_sets(docs, shingling, key, text)
+    alone = sets.selectExpr("id", "size", "id AS component")
+    pairs = _links_between(alone, _index(sets, shingling), sets, shingling)
+    names = stage_and_release(rows.groupBy("id").agg(F.min("document.key").alias("representative")))
+    for end in ("src", "dst"):
+        pairs = skew_join(pairs, names.toDF(end, f"{end}_key"), end)
+    return Links(
+        pairs.selectExpr("least(src_key, dst_key) AS key_a", "greatest(src_key, dst_key) AS key_b", "jaccard"),
+        skew_join(rows, names, "id").select(F.col("document.key").alias(key), "representative"),
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -66,6 +95,21 @@ def _document(key: str, text: str) -> Column:
 
 def _members(docs: DataFrame, shingling: Shingling, key: str, text: str) -> DataFrame:
     """Per row: `document`, `size`, and the `first` document and `component_size` of its group."""
+    rows, sets = _distinct_sets(docs, shingling, key, text)
+    index = _index(sets, shingling)
+    seeds = _verified(_likely_partners(index.where("whole")), sets, shingling)
+    seeded = stage_and_release(connected_components(sets.select("id", "size"), seeds))
+    known = seeded.selectExpr("id AS src", "component AS dst")
+    links = union_all([known, _links_between(seeded, index, sets, shingling)])
+
+    placed = skew_join(rows, connected_components(seeded.select("id"), links), "id", "left")
+    placed = stage_and_release(placed.selectExpr("document", "size", "nvl(component, id) AS component"))
+    groups = placed.groupBy("component").agg(F.min("document").alias("first"), F.count("*").alias("component_size"))
+    return skew_join(placed, groups, "component")
+
+
+def _distinct_sets(docs: DataFrame, shingling: Shingling, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's `document`, `size` and set `id`; and `id`, `size`, `text` and `bands` of the sets that may link."""
     texts = docs.select(_document(key, text).alias("document"), F.col(text).alias("text"))
     sketches = with_fields(texts, shingling.sketch("text")).drop("text")
     sketches = stage_and_release(sketches.withColumn("id", F.monotonically_increasing_id()))
@@ -75,11 +119,7 @@ def _members(docs: DataFrame, shingling: Shingling, key: str, text: str) -> Data
 
     suspects = rows.where("stands_for_set").join(_bands_with_company(sketches), "id").drop("stands_for_set")
     suspects = stage_and_release(suspects).hint("shuffle_hash")
-    sets = stage_and_release(skew_join(texts, suspects, "document").drop("document").dropDuplicates(["id"]))
-    placed = skew_join(rows, _connect(sets, shingling), "id", "left")
-    placed = stage_and_release(placed.selectExpr("document", "size", "nvl(component, id) AS component"))
-    groups = placed.groupBy("component").agg(F.min("document").alias("first"), F.count("*").alias("component_size"))
-    return skew_join(placed, groups, "component")
+    return rows, stage_and_release(skew_join(texts, suspects, "document").drop("document").dropDuplicates(["id"]))
 
 
 def _bands_with_company(sketches: DataFrame) -> DataFrame:
@@ -92,8 +132,8 @@ def _bands_with_company(sketches: DataFrame) -> DataFrame:
     return enough.groupBy("id").agg(F.collect_list(F.struct("band", "own")).alias("bands"))
 
 
-def _connect(sets: DataFrame, shingling: Shingling) -> DataFrame:
-    """The `component` of each `id` of `sets`, which also has `size`, `text` and `bands`."""
+def _index(sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """The `key` of every `segment` of a set (`id`), either `whole` or after one deletion, in its `own` band or not."""
     divisions = sets.select("id", "text", F.inline("bands"))
     keys = F.posexplode_outer(shingling.segment_keys("text", "band")).alias("segment", "key")
     segments = stage_and_release(divisions.select("id", "own", keys))
@@ -101,14 +141,13 @@ def _connect(sets: DataFrame, shingling: Shingling) -> DataFrame:
     # A neighbour matters only if it is some set's whole segment.
     whole_keys = segments.select("key").distinct().hint("shuffle_hash")
     deletions = stage_and_release(skew_join(deletions, whole_keys, "key", "left_semi"))
+    return union_all([segments.withColumn("whole", F.lit(True)), deletions.withColumn("whole", F.lit(False))])
 
-    seeds = _verified(_likely_partners(segments), sets, shingling)
-    seeded = stage_and_release(connected_components(sets.select("id", "size"), seeds))
-    index = union_all([segments.withColumn("whole", F.lit(True)), deletions.withColumn("whole", F.lit(False))])
-    index = stage_and_release(index.join(seeded, "id"))
-    links = _verified(_candidates(index, sets.join(seeded.drop("size"), "id"), shingling), sets, shingling)
-    known = seeded.selectExpr("id AS src", "component AS dst")
-    return connected_components(seeded.select("id"), union_all([known, links]))
+
+def _links_between(components: DataFrame, index: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """All links between sets of different `components` (`id`, `size`, `component`)."""
+    index = stage_and_release(index.join(components, "id"))
+    return _verified(_candidates(index, sets.join(components.drop("size"), "id"), shingling), sets, shingling)
 
 
 def _likely_partners(segments: DataFrame) -> DataFrame:
@@ -181,17 +220,20 @@ def _pairs_in_crowds(sets: DataFrame, shingling: Shingling) -> DataFrame:
     smaller = early.where(f"seeking AND {100 + percent}L * class.left >= {2 * percent} * class.size")
     smaller = smaller.selectExpr("shingle", "class AS a", "id AS src")
     larger = early.selectExpr("shingle", "class AS b", "id AS dst")
-    classes = tiled_join(smaller.drop("src").distinct(), larger.drop("dst").distinct(), ["shingle"]).where(
+    sides = [side.drop("src", "dst").distinct() for side in (smaller, larger)]
+    classes = tiled_join(*sides, ["shingle"], measure_now=True).where(
         "a.component != b.component AND a < b"
         f" AND {100 + percent}L * least(a.left, b.left) >= {percent} * (a.size + b.size)"
     )
-    seekers = stage_and_release(tiled_join(stage_and_release(classes), smaller, ["shingle", "a"]))
-    return tiled_join(seekers, larger, ["shingle", "b"]).select("src", "dst")
+    seekers = tiled_join(stage_and_release(classes), smaller, ["shingle", "a"], measure_now=True)
+    return tiled_join(stage_and_release(seekers), larger, ["shingle", "b"], measure_now=True).select("src", "dst")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
-    """The pairs (`src`, `dst`) that do link."""
+    """The pairs (`src`, `dst`) that do link, with their `jaccard` similarity."""
     pairs = stage_and_release(pairs)
     for end in ("src", "dst"):
         pairs = skew_join(pairs, sets.selectExpr(f"id AS {end}", f"text AS {end}_text"), end)
-    return stage_and_release(pairs.where(shingling.linked("src_text", "dst_text")).select("src", "dst"))
+    compared = with_fields(pairs, shingling.overlap("src_text", "dst_text"))
+    linked = compared.where(f"100 * intersection >= {shingling.percent} * `union`")
+    return stage_and_release(linked.selectExpr("src", "dst", "intersection / `union` AS jaccard"))

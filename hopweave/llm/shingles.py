@@ -102,19 +102,18 @@ class Shingling:
 
         return chunked_udf(shingles, "array<bigint>")(text)
 
-    def linked(self, first: str, second: str) -> Column:
-        """Whether two texts with words link, judged on the words themselves rather than on hashes."""
+    def overlap(self, first: str, second: str) -> Column:
+        """The sizes of the `intersection` and `union` of two texts' sets, from the words themselves, not hashes."""
 
-        def linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            exact_set = lru_cache(4)(self._exact_set)
-            verdicts = []
+        def overlap(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+            exact_set, sizes = lru_cache(4)(self._exact_set), []
             for pair in zip(*(texts.cast(pa.large_binary()).to_pylist() for texts in (firsts, seconds)), strict=True):
                 one, other = map(exact_set, pair)
-                common = len(one & other)
-                verdicts.append(100 * common >= self.percent * (len(one) + len(other) - common))
-            return pa.array(verdicts, pa.bool_())
+                sizes.append((len(one & other), len(one) + len(other)))
+            common, total = np.array(sizes).T
+            return struct_array(intersection=common, union=total - common)
 
-        return chunked_udf(linked, "boolean")(first, second)
+        return chunked_udf(overlap, "intersection bigint, union bigint")(first, second)
 
     @cached_property
     def _band_tops(self) -> np.ndarray:

@@ -1,18 +1,21 @@
 import random
+from itertools import combinations
 
 import pytest
 
-from hopweave.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from hopweave.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from hopweave.llm.queries import document_near_duplicates
 from tests.helpers import in_order, rows, values
 from tests.llm.texts import extras_intact, prose, with_extras
 
 
+def shingles(text: str, width: int) -> frozenset:
+    words = text.encode().lower().split()
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
 def brute_force(docs: list[tuple[int, str]], width: int, percent: int) -> list[tuple[int, int, int]]:
-    sets = {}
-    for key, text in docs:
-        words = text.encode().lower().split()
-        sets[key] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    sets = {key: shingles(text, width) for key, text in docs}
     groups = {key: {key} for key in sets}
     for one, a in sets.items():
         for other, b in sets.items():
@@ -45,6 +48,17 @@ def test_groups_equal_brute_force(texts, width, percent):
     assert rows(groups, "doc_id", "n_shingles", "component_id") == brute_force(list(enumerate(bodies)), width, percent)
 
 
+def test_no_link_between_different_sets_is_lost(texts):
+    bodies, firsts = families(7), {}
+    membership = [(key, firsts.setdefault(shingles(text, 2) or key, key)) for key, text in enumerate(bodies)]
+    sets = [(key, one) for one, key in firsts.items() if one != key]
+    overlaps = [(a, b, len(one & other), len(one | other)) for (a, one), (b, other) in combinations(sets, 2)]
+    expected = [(a, b, common / union) for a, b, common, union in overlaps if 100 * common >= 85 * union]
+    links = jaccard_join(texts(*bodies), width=2, percent=85)
+    assert rows(links.pairs) == in_order(expected) and len(expected) > 1_000
+    assert rows(links.membership) == in_order(membership)
+
+
 def test_the_query_equals_brute_force(spark, data_root, documents):
     groups = document_near_duplicates(spark, str(data_root / "sf0.01"))
     assert rows(groups, "doc_id", "n_shingles", "component_id") == brute_force(rows(documents, "doc_id", "text"), 3, 90)
