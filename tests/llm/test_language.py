@@ -13,7 +13,7 @@ PROFILES = [build_profile(*reference) for reference in REFERENCES.items()]
 
 
 def cross_entropy(text: str, reference: str) -> float:
-    text, reference = ("".join(f"{word} " for word in re.findall(r"[^\W\d]+", one.lower())) for one in (text, reference))
+    text, reference = (" ".join(re.findall(r"[^\W\d]+", one.lower())) + " " for one in (text, reference))
     bits = 0.0
     for start in range(0, len(text), WINDOW_CHARS):
         rest = text[start : start + WINDOW_CHARS]
