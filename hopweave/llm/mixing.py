@@ -68,10 +68,8 @@ def mix_sources(
     )
     sources = stage(sources.where("tokens > 0"))
     # Sources of one size are alike here, and n tokens allow fewer than sqrt(2n) different sizes.
-    histogram = sources.groupBy("tokens").count().toArrow().sort_by("tokens")
-    temperature = choose_temperature(
-        histogram["tokens"].to_numpy(), histogram["count"].to_numpy(), target_entropy, max_epochs, token_budget
-    )
+    histogram = np.array(sorted(sources.groupBy("tokens").count().collect())).reshape(-1, 2)
+    temperature = choose_temperature(*histogram.T, target_entropy, max_epochs, token_budget)
     weight = F.pow("tokens", temperature.exponent) / temperature.normaliser
     quota = F.least(F.round(weight * temperature.budget), F.floor(F.col("tokens") * max_epochs)).cast("bigint")
     plan = sources.withColumns({"weight": weight, "quota": quota, "exponent": F.lit(temperature.exponent)})
