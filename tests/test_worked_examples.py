@@ -13,11 +13,17 @@ from pyspark.sql.types import StructType
 
 from hopweave.cli import find_queries
 from tests import worked
-from tests.comparison import GENERATED_IDS
 from tests.helpers import in_order
 
 MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(worked.__path__, "tests.worked.")]
 EXAMPLES = {name: module for module in MODULES for name in module.EXPECTED}
+# Text ids that a job makes up, so that any unique value will do.
+ARBITRARY = {("edge_id", "string"), ("fact_id", "string"), ("resource_id", "string")}
+
+
+def expected(name: str) -> worked.Part:
+    stated = EXAMPLES[name].EXPECTED[name]
+    return stated if isinstance(stated, worked.Part) else worked.Part("true", stated)
 
 
 def plain(value):
@@ -38,8 +44,8 @@ def results(request, spark, tmp_path_factory):
 
     def run(name: str) -> list:
         result = queries[name](spark, str(folders[EXAMPLES[name]]))
-        arbitrary = [column for column, kind in result.dtypes if column in GENERATED_IDS and kind == "string"]
-        return result.drop(*arbitrary).collect()
+        arbitrary = [column for column, _ in ARBITRARY.intersection(result.dtypes)]
+        return result.where(expected(name).condition).drop(*arbitrary).collect()
 
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -49,4 +55,4 @@ def results(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_query_gives_the_worked_result(results, name):
-    assert in_order(map(plain, results[name].result())) == in_order(EXAMPLES[name].EXPECTED[name])
+    assert in_order(map(plain, results[name].result())) == in_order(expected(name).rows)

@@ -4,6 +4,14 @@ Each module has `TABLES`, which maps a name to a schema and rows, and `EXPECTED`
 """
 
 from datetime import UTC, datetime
+from typing import NamedTuple
+
+
+class Part(NamedTuple):
+    """Of a long result, the rows that meet a condition."""
+
+    condition: str
+    rows: list[tuple]
 
 
 def day(number: int, month: int = 6, year: int = 2025) -> datetime:

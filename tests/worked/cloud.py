@@ -1,7 +1,7 @@
 import json
 from decimal import Decimal
 
-from tests.worked import csv_lines, day
+from tests.worked import Part, csv_lines, day
 
 _FILES = [
     ("cve", None, {"vulnerabilities": [{"cve": {"id": "X"}}, {"cve": {"id": "Y"}}]}),
@@ -42,6 +42,21 @@ TABLES = csv_lines(
 }
 
 EXPECTED = {
+    "cloud_graph_build": Part(
+        "edge_label IN ('GATEWAY_TO', 'PROTECTS')",
+        [("GATEWAY_TO", "InternetGateway[1]", "VPC[1]", 2), ("PROTECTS", "SecurityGroup[1]", "NetworkInterface[1]", 1)],
+    ),
+    "cloud_graph_integrity": Part(
+        "label IN ('NetworkInterface', 'PROTECTS', 'ALLOWS_ACCESS_TO')",
+        [
+            ("NetworkInterface", "vertex", 3, 0, 1, 0, 0),
+            ("PROTECTS", "edge", 1, 0, 0, 1, 1),
+            ("ALLOWS_ACCESS_TO", "edge", 6, 2, 0, 0, 1),
+        ],
+    ),
+    "cloud_vertex_properties": Part(
+        "element_id = 'User[2]'", [("User[2]", "id", "User", "2"), ("User[2]", "account_status", "User", "locked")]
+    ),
     "cloud_admin_access": [(1, "ann", "active", None, 1, "gw", "east")] * 2,
     "cloud_access_history": [(2, 2, 1, day(1, 4), 1)],
     "cloud_top_access_users": [(2, 1, None, 1), (1, 2, "ann", 0)],

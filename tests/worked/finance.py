@@ -2,7 +2,7 @@ import json
 from datetime import date
 from decimal import Decimal
 
-from tests.worked import day
+from tests.worked import Part, day
 
 JUNE, JULY = day(1, 6, 2022), day(1, 7, 2022)
 
@@ -40,6 +40,14 @@ TABLES = {
 _OWNED = "Company[1]>CompanyOwnAccount[1]>Account[1]"
 
 EXPECTED = {
+    "finance_live_catalog": Part(
+        "field IN ('personName', 'mediumType') OR table_name = 'accounttransferaccount' AND field = 'amount'",
+        [
+            ("person", "personName", 2, 2, 2),
+            ("medium", "mediumType", 0, 0, 0),
+            ("accounttransferaccount", "amount", 5, 4, 3),
+        ],
+    ),
     "finance_live_transfer_totals": [
         (1, 1, 1e6, 1e6, 1, 0.0, -1.0),
         (2, 2, 0.008, 0.004, 1, 1e6, 1e6),

@@ -1,4 +1,4 @@
-from tests.worked import csv_lines
+from tests.worked import Part, csv_lines
 
 # b and c share a number. With the 16 idle customers there are 20 numbers, so one is in the top 5%.
 _IDLE = " | ".join(f"idle{number},9{number},0" for number in range(16))
@@ -12,6 +12,10 @@ TABLES = csv_lines(
 )
 
 EXPECTED = {
+    "csv_folder_load": Part(
+        "loaded < data_lines",
+        [("telecom", "customers", 22, 0, 1, 21, 1), ("telecom", "customer_calls", 8, 1, 0, 7, 14)],
+    ),
     "telecom_churn_contacts": [("a", 4, 2, 6), ("d", 2, 0, 2)],
     "telecom_top_caller_tickets": [("t1", "a", "1", 3, "bill"), ("t2", "a", "1", 3, "net")],
     "telecom_escalated_pairs": [("a", "b", 1, 3), ("a", "d", 1, 0), ("b", "d", 1, 1)],
