@@ -5,7 +5,8 @@ folder of the warehouse is used, which executors share as well.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -53,10 +54,19 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Unlike a checkpoint, the copy supports column and partition pruning and tells the optimizer its true size.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "stage")
+    return _copy(frame, scratch_path(frame.sparkSession, "stage"), partition_by)
+
+
+@contextmanager
+def staged_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for a large copy that is needed only inside the block and is removed at its end."""
+    with Folder(frame.sparkSession, scratch_path(frame.sparkSession, "stage")).created_briefly() as path:
+        yield _copy(frame, f"{path}/rows")
+
+
+def _copy(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def stage_and_release(frame: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Listings and small metadata files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,16 @@ class Folder:
         if not self.exists() and self._files.mkdirs(self._root):
             self._files.deleteOnExit(self._root)
 
+    @contextmanager
+    def created_briefly(self) -> Iterator[str]:
+        """Make this folder, which must be new, and remove it again when the block ends."""
+        if self.exists() or not self._files.mkdirs(self._root):
+            raise FileExistsError(f"{self.path} exists already")
+        try:
+            yield self.path
+        finally:
+            self._files.delete(self._root, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._root, name))
         try:
