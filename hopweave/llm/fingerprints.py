@@ -5,13 +5,16 @@ Two texts agree in any one sample with a probability equal to their generalised
 lesser weights of all words over the sum of the greater.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.functions.columns import ColumnOrName, as_column
-from hopweave.llm.batches import GOLDEN, chunked_udf, distinct_per_group, mix, split_words
+from hopweave.functions.columns import ColumnOrName, as_column, sql_name
+from hopweave.llm.batches import GOLDEN, chunked_udf, distinct_per_group, mix, split_words, struct_array
+from hopweave.llm.columns import with_fields
 
 SAMPLES = 64
 
@@ -19,28 +22,24 @@ _HEX_DIGITS_PER_SAMPLE = 8
 _UNIFORM_BITS = 21
 
 
-def with_fingerprints(docs: DataFrame, samples: int = SAMPLES, seed: int = 0, text: str = "text") -> DataFrame:
-    """Add `fingerprint`: `samples` samples of the whole text, each as eight hexadecimal digits.
+def with_fingerprints(
+    docs: DataFrame, samples: int = SAMPLES, seed: int = 0, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add `fingerprint`: `samples` samples of the whole `text`, each as eight hexadecimal digits.
 
     It depends only on the text's words, with A to Z in either case, so equal texts have equal fingerprints in any
-    corpus. Null, empty and blank texts share the fingerprint of all zeros. Nothing is shuffled.
+    corpus. Null, empty and blank texts share the fingerprint of all zeros. Nothing is shuffled. `columns` maps other
+    or several text columns to the names of their fingerprints.
     """
+    sources, names = zip(*(columns or {"text": "fingerprint"}).items(), strict=True)
 
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        vocabulary = pa.array(words.hashes).dictionary_encode()
-        numbers, hashes = vocabulary.indices.to_numpy(), vocabulary.dictionary.to_numpy()
-        byte_lengths = np.zeros(len(hashes), np.int64)
-        byte_lengths[numbers] = words.byte_lengths
-        terms, counts, offsets = distinct_per_group(numbers, words.offsets)
-        # Most pairs of word and count recur in many texts, so each is sampled once per chunk.
-        pairs = pa.array(counts << 32 | terms).dictionary_encode()
-        counts, terms = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
-        members = pairs.indices.to_numpy().astype(np.int64)
-        drawn = weighted_samples(hashes[terms], counts * byte_lengths[terms], members, offsets, samples, seed)
-        return pa.array([row.tobytes().hex() for row in drawn.astype(">u4")], pa.string())
+    def fingerprint(*texts: pa.Array) -> pa.Array:
+        distinct = pa.concat_arrays(texts).fill_null("").dictionary_encode()
+        prints, rows = _fingerprints(distinct.dictionary, samples, seed).take(distinct.indices), len(texts[0])
+        return struct_array(**{name: prints.slice(place * rows, rows) for place, name in enumerate(names)})
 
-    return docs.withColumn("fingerprint", chunked_udf(fingerprint, "string")(text))
+    result_type = ", ".join(f"{sql_name(name)} string" for name in names)
+    return with_fields(docs, chunked_udf(fingerprint, result_type)(*sources))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -51,6 +50,21 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return agreeing * _HEX_DIGITS_PER_SAMPLE / F.length(as_column(first))
 
 
+def _fingerprints(texts: pa.Array, samples: int, seed: int) -> pa.Array:
+    words = split_words(texts)
+    vocabulary = pa.array(words.hashes).dictionary_encode()
+    numbers, hashes = vocabulary.indices.to_numpy(), vocabulary.dictionary.to_numpy()
+    byte_lengths = np.zeros(len(hashes), np.int64)
+    byte_lengths[numbers] = words.byte_lengths
+    terms, counts, offsets = distinct_per_group(numbers, words.offsets)
+    # Most pairs of word and count recur in many texts, so each is sampled once per chunk.
+    pairs = pa.array(counts << 32 | terms).dictionary_encode()
+    counts, terms = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+    members = pairs.indices.to_numpy().astype(np.int64)
+    drawn = weighted_samples(hashes[terms], counts * byte_lengths[terms], members, offsets, samples, seed)
+    return pa.array([row.tobytes().hex() for row in drawn.astype(">u4")], pa.string())
+
+
 def weighted_samples(
     terms: np.ndarray, weights: np.ndarray, members: np.ndarray, offsets: np.ndarray, samples: int, seed: int = 0
 ) -> np.ndarray:
