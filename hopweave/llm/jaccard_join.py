@@ -21,7 +21,7 @@ from hopweave.llm.columns import spare_name, with_fields
 from hopweave.llm.shingles import Shingling
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join, tiled_join
-from hopweave.plans.staging import stage_and_release
+from hopweave.plans.staging import stage_and_release, staged_briefly
 
 # An index list with more entries than this is a crowd.
 CROWD = 16
@@ -42,7 +42,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     """
     shingling = Shingling(width, percent)
     rows, sets = _distinct_sets(docs, shingling, key, text)
-    alone = sets.selectExpr("id", "size", "id AS component")
+    alone = sets.selectExpr("id", "size", "segments", "id AS component")
     pairs = _links_between(alone, _index(sets, shingling), sets, shingling)
     names = stage_and_release(rows.groupBy("id").agg(F.min("document.key").alias("representative")))
     for end in ("src", "dst"):
@@ -98,7 +98,7 @@ def _members(docs: DataFrame, shingling: Shingling, key: str, text: str) -> Data
     rows, sets = _distinct_sets(docs, shingling, key, text)
     index = _index(sets, shingling)
     seeds = _verified(_likely_partners(index.where("whole")), sets, shingling)
-    seeded = stage_and_release(connected_components(sets.select("id", "size"), seeds))
+    seeded = stage_and_release(connected_components(sets.select("id", "size", "segments"), seeds))
     known = seeded.selectExpr("id AS src", "component AS dst")
     links = union_all([known, _links_between(seeded, index, sets, shingling)])
 
@@ -109,27 +109,31 @@ def _members(docs: DataFrame, shingling: Shingling, key: str, text: str) -> Data
 
 
 def _distinct_sets(docs: DataFrame, shingling: Shingling, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """Each row's `document`, `size` and set `id`; and `id`, `size`, `text` and `bands` of the sets that may link."""
+    """Each row's `document`, `size` and set `id`; and the sets that may link, with their `text` and `bands`."""
     texts = docs.select(_document(key, text).alias("document"), F.col(text).alias("text"))
-    sketches = with_fields(texts, shingling.sketch("text")).drop("text")
-    sketches = stage_and_release(sketches.withColumn("id", F.monotonically_increasing_id()))
-    equal_sets = sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("set_id"))
-    rows = skew_join(sketches, equal_sets, "digest", "left").withColumn("stands_for_set", F.expr("id = set_id"))
-    rows = stage_and_release(rows.selectExpr("document", "size", "stands_for_set", "nvl(set_id, id) AS id"))
-
-    suspects = rows.where("stands_for_set").join(_bands_with_company(sketches), "id").drop("stands_for_set")
-    suspects = stage_and_release(suspects).hint("shuffle_hash")
+    sketched = with_fields(texts, shingling.sketch("text")).drop("text")
+    with staged_briefly(sketched.withColumn("id", F.monotonically_increasing_id())) as sketches:
+        equal_sets = sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("set_id"))
+        rows = skew_join(sketches, equal_sets, "digest", "left").withColumn("stands_for_set", F.expr("id = set_id"))
+        rows = stage_and_release(rows.selectExpr("document", "size", "stands_for_set", "nvl(set_id, id) AS id"))
+        suspects = rows.where("stands_for_set").join(_bands_with_company(sketches), "id").drop("stands_for_set")
+        suspects = stage_and_release(suspects).hint("shuffle_hash")
     return rows, stage_and_release(skew_join(texts, suspects, "document").drop("document").dropDuplicates(["id"]))
 
 
 def _bands_with_company(sketches: DataFrame) -> DataFrame:
-    """Per `id`, the `bands` in which enough of its segments occur elsewhere for it to have a partner."""
+    """Per `id`, the `bands` in which enough of its segments occur elsewhere for it to have a partner.
+
+    `segments` is their number in its own band.
+    """
     divisions = sketches.select("id", F.inline("divisions")).withColumn("division", F.expr("2 * id + int(own)"))
     segments = divisions.select("division", F.explode("keys").alias("key"))
     shared = stage_and_release(segments.groupBy("key").count().where("count > 1").select("key"))
     found = skew_join(segments, shared.hint("shuffle_hash"), "key", "left_semi").groupBy("division").count()
-    enough = divisions.join(found, "division").where("count >= needed")
-    return enough.groupBy("id").agg(F.collect_list(F.struct("band", "own")).alias("bands"))
+    enough = divisions.withColumn("keys", F.size("keys")).join(found, "division").where("count >= needed")
+    return enough.groupBy("id").agg(
+        F.collect_list(F.struct("band", "own")).alias("bands"), F.expr("max(keys) FILTER (WHERE own) AS segments")
+    )
 
 
 def _index(sets: DataFrame, shingling: Shingling) -> DataFrame:
@@ -145,9 +149,24 @@ def _index(sets: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def _links_between(components: DataFrame, index: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
-    """All links between sets of different `components` (`id`, `size`, `component`)."""
-    index = stage_and_release(index.join(components, "id"))
-    return _verified(_candidates(index, sets.join(components.drop("size"), "id"), shingling), sets, shingling)
+    """All links between sets of different `components` (`id`, `size`, `segments`, `component`)."""
+    texts = sets.select("id", "text").join(components, "id")
+    return _verified(_candidates(_contested(index, components), texts, shingling), sets, shingling)
+
+
+def _contested(index: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries whose key occurs in several components, with a summary of its `wholes` and its `deletions`."""
+
+    def summary(entries: str, name: str) -> Column:
+        length, component = f"count_if({entries}) AS length", f"if({entries}, component, NULL)"
+        return F.expr(f"struct({length}, min({component}) AS least, max({component}) AS greatest) AS {name}")
+
+    placed = index.join(components, "id")
+    keys = placed.groupBy("key").agg(F.expr("min(component) != max(component) AS contested")).where("contested")
+    keys = stage_and_release(keys.select("key")).hint("shuffle_hash")
+    entries = stage_and_release(skew_join(index, keys, "key", "left_semi").join(components, "id"))
+    lists = entries.groupBy("key").agg(summary("whole", "wholes"), summary("NOT whole", "deletions"))
+    return stage_and_release(skew_join(entries, lists, "key"))
 
 
 def _likely_partners(segments: DataFrame) -> DataFrame:
@@ -165,25 +184,23 @@ def _likely_partners(segments: DataFrame) -> DataFrame:
     return chosen.selectExpr("id AS src", "dst").distinct()
 
 
-def _allocate_probes(index: DataFrame, shingling: Shingling) -> DataFrame:
-    """The lists (`key`, `whole`) that each set must search, with their lengths as `cost`.
+def _allocate_probes(contested: DataFrame, shingling: Shingling) -> DataFrame:
+    """The lists (`key`, `whole`) that each set must search, and whether any of them is `crowded`.
 
     A segment's first probe reads the sets that have it whole. Its second reads those that have it after a deletion,
-    and those that have one of its own deletions whole. A list that holds only the set's own component is free.
+    and those that have one of its own deletions whole. A list costs its length, or nothing if it holds no other
+    component. A set first spends all its free probes, and then takes the cheapest until it has `slack` + 1.
     """
-    lists = index.groupBy("key", "whole").agg(
-        F.count("*").alias("length"), F.min("component").alias("least"), F.max("component").alias("greatest")
-    )
     reads = "inline(if(whole, array((1, true), (2, false)), array((2, true)))) AS (probe, wanted)"
-    options = index.where("own").selectExpr("id", "size", "component", "segment", "key", reads)
-    priced = skew_join(options.withColumnRenamed("wanted", "whole"), lists, ["key", "whole"], "left").withColumn(
-        "cost", F.expr("if(least != component OR greatest != component, length, 0)")
-    )
+    options = contested.where("own").selectExpr("*", reads).withColumn("list", F.expr("if(wanted, wholes, deletions)"))
+    cost = F.expr("if(list.least != component OR list.greatest != component, list.length, 0)")
+    priced = options.withColumns({"whole": F.col("wanted"), "cost": cost}).repartition("id")
     # Counting the first probe's cost into the second keeps them in order.
     total = F.sum("cost").over(Window.partitionBy("id", "segment").orderBy("probe"))
-    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("total", "probe", "segment"))
-    ranked = priced.repartition("id").withColumn("total", total).withColumn("rank", rank)
-    chosen = ranked.where(f"cost > 0 AND rank <= 1 + size * {100 - shingling.percent} div {shingling.percent}")
+    dearest_first = Window.partitionBy("id").orderBy(F.desc("total"), F.desc("probe"), "segment")
+    ranked = priced.withColumn("total", total).where("total > 0").withColumn("rank", F.dense_rank().over(dearest_first))
+    slack = f"size * {100 - shingling.percent} div {shingling.percent}"
+    chosen = ranked.where(f"cost > 0 AND rank > 2 * segments - ({slack} + 1)")
     crowded = F.max("cost").over(Window.partitionBy("id")) > CROWD
     return chosen.select("id", "size", "component", "key", "whole", crowded.alias("crowded"))
 
