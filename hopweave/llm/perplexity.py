@@ -2,11 +2,11 @@
 
 The model counts every trigram of all trusted text and stays a sharded table; only per-word arrays are collected and
 broadcast. Scoring joins the documents' trigrams with those shards. Both sides travel as compressed blocks, at about
-four bytes a trigram.
+four bytes a trigram, and so do the partial costs on their way back.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import blocks
 from hopweave.llm import kneser_ney as kn
-from hopweave.llm.batches import chunks, group_sums, offsets_of, run_offsets, split_words
+from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, split_words
 from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
@@ -26,7 +26,7 @@ from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage, stage_and_release
 
 # The kinds of blocks, in the order in which a shard's task reads them.
-_TRIGRAMS, _SHARED_BIGRAMS, _REQUEST = range(3)
+_TRIGRAMS, _SHARED_BIGRAMS, _REQUEST, _REPLY = range(4)
 _BLOCK_ROWS = "shard int, lane int, kind int, block binary"
 # Larger than usual, since blocks compress better the more trigrams they hold.
 _CHUNK_BYTES = 4 << 20
@@ -36,6 +36,8 @@ _UNITS_PER_BIT = 1 << 20
 _LOAD_SAMPLE = 0.02
 # One task answers about this many times the tokens that its shard was trained on.
 _REQUESTS_PER_SHARD_TOKEN = 4
+# The answers to this many requests are sent back together.
+_ANSWERS_PER_REPLY = 256
 
 
 class TrigramModel(NamedTuple):
@@ -254,6 +256,7 @@ def _lanes(texts: DataFrame, vocabulary: Broadcast, waves: int) -> dict[int, int
 def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> DataFrame:
     """`bits` per word for each `reference`. Repeated rows add to both terms of the ratio, and so leave it alone."""
     vocabulary, smoothing = model.vocabulary, model.smoothing
+    inboxes = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, references in _text_chunks(batches):
@@ -272,22 +275,41 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
                 yield _block_rows([(shard, lane, kind, block)])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(_tuples(batches), lambda row: row[:2]):
-            counts, shard = {_TRIGRAMS: [], _SHARED_BIGRAMS: []}, None
-            for _, _, kind, block in rows:
-                if kind != _REQUEST:
-                    counts[kind].append(_unpack_counts(block))
-                    continue
-                shard = shard or kn.Shard(*map(kn.merge_counts, counts.values()), smoothing.value)
-                first, middle, last, askers, sizes = blocks.unpack(block)
-                bits = -np.log2(shard.probabilities(kn.trigram_keys(first, middle, last)))
-                costs = group_sums(np.rint(bits * _UNITS_PER_BIT).astype(np.int64), offsets_of(sizes))
-                yield pa.record_batch({"reference": askers, "cost": costs, "words": sizes})
+        for group in batched(_answers(_tuples(batches), smoothing.value), _ANSWERS_PER_REPLY):
+            askers, costs, sizes = map(np.concatenate, zip(*group, strict=True))
+            askers = askers.view(np.uint64)
+            parts = _by_shard(mix(askers) % np.uint64(inboxes))
+            yield _block_rows((to, 0, _REPLY, blocks.pack(askers[own], costs[own], sizes[own])) for to, own in parts)
 
     both = model.shards.mapInArrow(copy_to_lanes, _BLOCK_ROWS).unionByName(texts.mapInArrow(ask, _BLOCK_ROWS))
     joined = both.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "kind")
-    answers = joined.mapInArrow(answer, "reference bigint, cost bigint, words bigint")
-    return answers.groupBy("reference").agg(F.round(F.sum("cost") / F.sum("words") / _UNITS_PER_BIT, 3).alias("bits"))
+    replies = joined.mapInArrow(answer, _BLOCK_ROWS).groupBy("shard")
+    totals = replies.applyInArrow(_add_replies, "reference bigint, cost bigint, words bigint")
+    return totals.select("reference", F.round(F.col("cost") / F.col("words") / _UNITS_PER_BIT, 3).alias("bits"))
+
+
+def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each request: the references of its texts, the cost of their trigrams in this shard, and their number."""
+    for _, lane in groupby(rows, lambda row: row[:2]):
+        counts, shard = {_TRIGRAMS: [], _SHARED_BIGRAMS: []}, None
+        for _, _, kind, block in lane:
+            if kind != _REQUEST:
+                counts[kind].append(_unpack_counts(block))
+                continue
+            shard = shard or kn.Shard(*map(kn.merge_counts, counts.values()), smoothing)
+            first, middle, last, askers, sizes = blocks.unpack(block)
+            bits = -np.log2(shard.probabilities(kn.trigram_keys(first, middle, last)))
+            yield askers, group_sums(np.rint(bits * _UNITS_PER_BIT).astype(np.int64), offsets_of(sizes)), sizes
+
+
+def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of the texts of one inbox, which are a hashed share of all texts."""
+    names, totals = ["reference", "cost", "words"], []
+    for batch in batches:
+        parts = pa.concat_tables([*totals, *(pa.table(blocks.unpack(one.as_py()), names) for one in batch["block"])])
+        summed = parts.group_by("reference", use_threads=False).aggregate([("cost", "sum"), ("words", "sum")])
+        totals = [summed.select(["reference", "cost_sum", "words_sum"]).rename_columns(names)]
+    yield from totals[0].to_batches()
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
