@@ -10,7 +10,7 @@ from hopweave.functions.columns import ColumnOrName, as_column, sql_name, sql_te
 from hopweave.functions.elements import element_id_sql, split_element_id
 from hopweave.graph.model import Direction, PropertyGraph, directed, with_key
 from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import keep_known, skew_join, tiled_join_on
+from hopweave.operators.joins import Side, keep_known, skew_join, tiled_join_on
 
 Labels = str | Sequence[str]
 
@@ -97,14 +97,15 @@ class Match:
             if far_column == "id":
                 rows, unique = skew_join(self.rows, far, (near_key == far_key) & wanted, how), self.unique
             else:
-                rows = self._fan_out(far, near_key, far_key, wanted, how)
+                rows = self._fan_out(Side(far, [far_key], [f"{alias}.id"]), wanted, how)
                 unique = frozenset([alias] if self.at in self.unique else [])
         elif optional:
-            rows = self._fan_out(skew_join(self._steps(ways).alias(step), far, arrives), here, departure, wanted, how)
+            neighbours = skew_join(self._steps(ways).alias(step), far, arrives)
+            rows = self._fan_out(Side(neighbours, [departure], [f"{step}.dst"]), wanted, how)
         elif self._in_place(ways):
             rows = self.rows.join(self._steps(ways).alias(step), here == departure).join(far, arrives & wanted)
         else:
-            stepped = self._fan_out(self._steps(ways).alias(step), here, departure, F.lit(True), how)
+            stepped = self._fan_out(Side(self._steps(ways).alias(step), [departure], [f"{step}.dst"]), F.lit(True), how)
             rows = skew_join(stepped, far, arrives & wanted)
         return Match(self.graph, rows, bound, alias, unique)
 
@@ -151,11 +152,12 @@ class Match:
         """The list of the given elements' ids."""
         return F.array(*[self.element_id(alias) for alias in aliases])
 
-    def _fan_out(self, others: DataFrame, near_key: Column, far_key: Column, wanted: Column, how: str) -> DataFrame:
+    def _fan_out(self, others: Side, wanted: Column, how: str) -> DataFrame:
         """Join each row with the many rows of its current vertex; a hub that is itself in many rows needs tiles."""
-        if self.at not in self.unique:
-            return tiled_join_on(self.rows, others, near_key, far_key, wanted, how)
-        return skew_join(self.rows, others, (near_key == far_key) & wanted, how)
+        here = F.expr(f"{self.at}.id")
+        if self.at in self.unique:
+            return skew_join(self.rows, others.rows, (here == others.keys[0]) & wanted, how)
+        return tiled_join_on(Side(self.rows, [here], [f"{alias}.id" for alias in self.labels]), others, wanted, how)
 
     def _in_place(self, ways: list[tuple[str, Direction]]) -> bool:
         """Whether the rows still lie in the buckets that also hold the edges to follow."""

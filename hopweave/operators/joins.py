@@ -5,6 +5,7 @@ they are unique on one side, and `tiled_join` where they may repeat on both.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def with_counts(frame: DataFrame, counts: DataFrame, on: str | list[str]) -> Dat
     return skew_join(frame, counts, keys, "left").withColumns(zeros)
 
 
+class Side(NamedTuple):
+    """One side of a tiled join: its rows, its join keys, and the columns whose hash deals a key's rows to tiles."""
+
+    rows: DataFrame
+    keys: Sequence[Column]
+    spread_by: Sequence[Column | str]
+    tile_rows: int = TILE_ROWS
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS, measure_now: bool = False
 ) -> DataFrame:
@@ -58,64 +68,52 @@ def tiled_join(
     sides are read twice, so materialise them first if they are costly. With `measure_now` the large keys are found
     at once; Spark then knows how few they are and needn't shuffle the sides to look them up.
     """
-    keys = [F.col(name) for name in on]
-    left, right = _tile(left, right, keys, keys, tile_rows, tile_rows, measure_now)
+    sides = [Side(side, [F.col(name) for name in on], side.columns, tile_rows) for side in (left, right)]
+    left, right = _tile(*sides, measure_now)
     return left.join(right, [*on, "_tile"]).drop("_tile")
 
 
-def tiled_join_on(
-    left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, condition: Column, how: str = "inner"
-) -> DataFrame:
-    """`tiled_join` for aliased frames, on two key expressions and a further condition; `how` is 'inner' or 'left'.
+def tiled_join_on(left: Side, right: Side, condition: Column, how: str = "inner") -> DataFrame:
+    """`tiled_join` for aliased frames, on key expressions and a further condition; `how` is 'inner' or 'left'.
 
     In a left join each left row must see all its partners at once, so only the left side is cut up.
     """
-    right_rows = TILE_ROWS if how == "inner" else _ALL_ROWS
-    left, right = _tile(left, right, [left_key], [right_key], TILE_ROWS, right_rows)
-    same_tile = (left_key == right_key) & F.expr("_tile = _other_tile")
-    joined = left.join(right.withColumnRenamed("_tile", "_other_tile"), same_tile & condition, how)
+    left_tiles, right_tiles = _tile(left, right if how == "inner" else right._replace(tile_rows=_ALL_ROWS))
+    same_tile = [*(a == b for a, b in zip(left.keys, right.keys, strict=True)), F.expr("_tile = _other_tile")]
+    joined = left_tiles.join(right_tiles.withColumnRenamed("_tile", "_other_tile"), [*same_tile, condition], how)
     return joined.drop("_tile", "_other_tile")
 
 
-def _tile(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: list[Column],
-    right_keys: list[Column],
-    left_rows: int,
-    right_rows: int,
-    measure_now: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides, each row once for every tile that it takes part in, and partitioned by key and tile."""
-    names = [f"_key{position}" for position in range(len(left_keys))]
-    sides = [left.select(*left_keys, F.lit(True)), right.select(*right_keys, F.lit(False))]
+def _tile(left: Side, right: Side, measure_now: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Both sides, each row once for every `_tile` that it takes part in, and partitioned by key and tile."""
+    names = [f"_key{position}" for position in range(len(left.keys))]
+    sides = [left.rows.select(*left.keys, F.lit(True)), right.rows.select(*right.keys, F.lit(False))]
     grids = (
         union_all(side.toDF(*names, "is_left") for side in sides)
         .groupBy(*names)
         .agg(
-            F.expr(f"greatest(ceil(count_if(is_left) / {left_rows}), 1) AS _rows"),
-            F.expr(f"greatest(ceil(count_if(NOT is_left) / {right_rows}), 1) AS _columns"),
+            F.expr(f"greatest(ceil(count_if(is_left) / {left.tile_rows}), 1) AS _rows"),
+            F.expr(f"greatest(ceil(count_if(NOT is_left) / {right.tile_rows}), 1) AS _columns"),
         )
         .where("greatest(_rows, _columns) > 1")
     )
     grids, large_keys = measured(stage, grids, F.count("*")) if measure_now else (grids, None)
     # An explicit number keeps adaptive execution from merging tiles that look small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiles(side: DataFrame, keys: list[Column], own: str, other: str) -> DataFrame:
+    def tiles(side: Side, own: str, other: str) -> DataFrame:
         if large_keys == 0:
-            return side.withColumn("_tile", F.lit(0)).repartition(partitions, *keys)
-        # Maps can't be hashed, but their text can.
-        row_hash = F.xxhash64(F.struct("*").cast("string") if "map<" in side.schema.simpleString() else "*")
-        same_key = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, names, strict=True)]
-        placed = skew_join(side.withColumn(own, row_hash), grids, same_key, "left").withColumn(
-            other, F.expr(f"explode(sequence(0L, nvl({other}s, 1) - 1))")
+            return side.rows.withColumn("_tile", F.lit(0)).repartition(partitions, *side.keys)
+        same_key = [key.eqNullSafe(F.col(name)) for key, name in zip(side.keys, names, strict=True)]
+        placed = skew_join(side.rows, grids, same_key, "left").select(
+            "*",
+            F.coalesce(F.pmod(F.xxhash64(*side.spread_by), F.col(f"{own}s")), F.lit(0)).alias(own),
+            F.expr(f"explode(sequence(0L, nvl({other}s, 1) - 1)) AS {other}"),
         )
-        placed = placed.withColumn(own, F.expr(f"pmod({own}, nvl({own}s, 1))"))
-        placed = placed.withColumn("_tile", F.expr("shiftleft(_row, 32) + _column"))
-        return placed.drop(*names, "_row", "_rows", "_column", "_columns").repartition(partitions, *keys, "_tile")
+        tiled = placed.withColumn("_tile", F.expr("shiftleft(_row, 32) + _column"))
+        return tiled.drop(*names, "_row", "_rows", "_column", "_columns").repartition(partitions, *side.keys, "_tile")
 
-    return tiles(left, left_keys, "_row", "_column"), tiles(right, right_keys, "_column", "_row").hint("merge")
+    return tiles(left, "_row", "_column"), tiles(right, "_column", "_row").hint("merge")
 
 
 def co_members(members: DataFrame, group: str, member: str) -> DataFrame:
