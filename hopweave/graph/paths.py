@@ -21,7 +21,8 @@ from hopweave.operators.joins import keep_known, skew_join
 from hopweave.plans.staging import checkpoint, measured, stage
 
 _TIMES_PER_ROW = 1_000
-_NEW_PAIR_OF_ENDS = "NOT exists(sequence(0, hops), i -> vertices[i] = vertices[hops] AND get(vertices, i + 1) <=> end)"
+_NEW_PAIR_OF_ENDS = """NOT array_contains(
+    arrays_zip(slice(vertices, 1, hops), slice(vertices, 2, hops)), named_struct('0', vertices[hops], '1', end))"""
 
 
 def with_edge_identity(edges: DataFrame) -> DataFrame:
