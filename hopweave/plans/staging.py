@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hopweave.session import setting
 from hopweave.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -74,13 +75,8 @@ def stage_and_release(frame: DataFrame) -> DataFrame:
 
     A job of several heavy steps then needs the local disk of its largest step, not that of all together.
     """
-    settings = frame.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
         return stage(frame.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
 
 
 def measured(
