@@ -75,14 +75,20 @@ def trigram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return keys >> WORD_BITS & WORD_MASK, keys >> 2 * WORD_BITS, keys & WORD_MASK
 
 
+def bigram_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of the trigrams' last two words."""
+    return keys >> 2 * WORD_BITS << WORD_BITS | keys & WORD_MASK
+
+
 def continuation_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bigrams (middle, last) of distinct trigrams, and after how many different words each was seen."""
-    _, middle, last = trigram_words(keys)
-    return np.unique(middle << WORD_BITS | last, return_counts=True)
+    return np.unique(bigram_keys(keys), return_counts=True)
 
 
 def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up (keys, counts) pairs; the keys come back sorted and distinct."""
+    """Add up (keys, counts) pairs, each with sorted and distinct keys, into one such pair."""
+    if len(parts) == 1:
+        return parts[0]
     nothing = np.zeros(0, np.int64)
     keys, counts = (np.concatenate(column) for column in zip((nothing, nothing), *parts, strict=True))
     order = np.argsort(keys, kind="stable")
@@ -149,7 +155,7 @@ class Shard:
         self._smoothing = smoothing
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        _, middle, last = trigram_words(keys)
-        after_middle = self._bigrams.interpolate(middle << WORD_BITS | last, self._smoothing.unigrams[last])
+        last = keys & WORD_MASK
+        after_middle = self._bigrams.interpolate(bigram_keys(keys), self._smoothing.unigrams[last])
         after_both = self._trigrams.interpolate(keys, after_middle)
         return np.where(last == UNKNOWN, after_both / self._smoothing.unknown_words, after_both)

@@ -23,7 +23,7 @@ from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.plans.shipping import ship_package
-from hopweave.plans.staging import stage, stage_and_release
+from hopweave.plans.staging import stage, stage_and_release, staged_briefly
 
 # The kinds of blocks, in the order in which a shard's task reads them.
 _TRIGRAMS, _SHARED_BIGRAMS, _REQUEST, _REPLY = range(4)
@@ -65,11 +65,11 @@ def train_trigram_model(
     known, words_left_out = _learn_vocabulary(texts, max_words, shard_tokens)
     vocabulary = context.broadcast(known)
     trigrams = stage_and_release(_count_trigrams(texts, vocabulary))
-    summary = stage(_summarise(trigrams, vocabulary))
-    shared = summary.where("middle >= 0").groupBy("middle", "word").agg(F.sum("count").alias("count"))
-    shared = stage_and_release(shared)
-    complete = union_all([summary.where("middle < 0"), shared.withColumns({"n": F.lit(2), "times": F.lit(1)})])
-    smoothing = _smoothing(complete, len(known.stretches) - 1, words_left_out + 1)
+    with staged_briefly(_summarise(trigrams, vocabulary)) as summary:
+        shared = summary.where("middle >= 0").groupBy("middle", "word").agg(F.sum("count").alias("count"))
+        shared = stage_and_release(shared)
+        complete = union_all([summary.where("middle < 0"), shared.withColumns({"n": F.lit(2), "times": F.lit(1)})])
+        smoothing = _smoothing(complete, len(known.stretches) - 1, words_left_out + 1)
     shards = union_all([trigrams, stage_and_release(_copy_to_shards(shared, vocabulary))])
     return TrigramModel(vocabulary, context.broadcast(smoothing), shards)
 
@@ -88,8 +88,10 @@ def with_perplexity(
     lanes = _lanes(texts, model.vocabulary, waves)
     parts = [texts.where(F.pmod("reference", waves) == wave) for wave in range(waves)]
     scores = union_all(stage_and_release(_score(part, model, lanes)) for part in parts)
-    name = spare_name(docs, "score")
-    scored = skew_join(docs, scores.select(F.struct("*").alias(name)), reference == F.col(name)["reference"], "left")
+    name, own = spare_name(docs, "score"), spare_name(docs, "reference")
+    # As a column, the reference spares the text this shuffle unless the caller wants it back.
+    referenced, scores = docs.withColumn(own, reference), scores.select(F.struct("*").alias(name))
+    scored = skew_join(referenced, scores, F.col(own) == F.col(name)["reference"], "left").drop(own)
     bits = F.col(name)["bits"]
     return scored.withColumns({"bits_per_word": bits, "perplexity": F.pow(F.lit(2.0), bits)}).drop(name)
 

@@ -6,7 +6,7 @@ import pytest
 from hopweave.llm.perplexity import keep_by_quantile, train_trigram_model, with_perplexity
 from hopweave.llm.queries import document_perplexity
 from hopweave.sources.files import read_table
-from tests.helpers import rows, values
+from tests.helpers import plan, rows, values
 from tests.llm.texts import extras_intact, with_extras
 
 
@@ -79,6 +79,12 @@ def test_odd_rows_and_clashing_columns(odd_documents):
     assert extras_intact(judged, "reference", "_score", "bits")
 
 
+def test_unwanted_text_is_not_shuffled(texts, many_tasks):
+    docs = texts("a b c", "a b d")
+    steps = plan(with_perplexity(docs, train_trigram_model(docs), waves=1).drop("text")).split("\n\n")
+    assert not any("text#" in step for step in steps if ") Exchange" in step)
+
+
 def test_without_trusted_text_all_words_are_equally_likely(no_documents, texts):
     model = train_trigram_model(no_documents)
     assert values(with_perplexity(texts("any words"), model, waves=1), "perplexity") == [2.0]
