@@ -1,14 +1,16 @@
 """Vectorised work on texts inside a task: bounded chunks, words and their hashes."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.plans.shipping import ship_package
+from hopweave.session import setting
 
 # Working memory is a small multiple of this, or of the longest text if that is larger.
 CHUNK_BYTES = 2 << 20
@@ -41,6 +43,11 @@ def chunked_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[
     return F.arrow_udf(run, result_type)
 
 
+def small_batches(frame: DataFrame, size: int = CHUNK_BYTES) -> AbstractContextManager[None]:
+    """Have the jobs inside the block hand Python `size` bytes at a time, since a batch is held several times over."""
+    return setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def chunks(values: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, ...]]:
     """Slices of equally long arrays, each with whole texts or lists of `values` and about `size` bytes or entries."""
     offsets = values.offsets.to_numpy() if pa.types.is_nested(values.type) else utf8(values)[1]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.graph.components import connected_components
+from hopweave.llm.batches import small_batches
 from hopweave.llm.columns import spare_name, with_fields
 from hopweave.llm.shingles import Shingling
 from hopweave.operators.dedup import union_all
@@ -41,9 +42,10 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     links inside a group of near copies still grow with its square; to deduplicate, ask for the groups instead.
     """
     shingling = Shingling(width, percent)
-    rows, sets = _distinct_sets(docs, shingling, key, text)
-    alone = sets.selectExpr("id", "size", "segments", "id AS component")
-    pairs = _links_between(alone, _index(sets, shingling), sets, shingling)
+    with small_batches(docs):
+        rows, sets = _distinct_sets(docs, shingling, key, text)
+        alone = sets.selectExpr("id", "size", "segments", "id AS component")
+        pairs = _links_between(alone, _index(sets, shingling), sets, shingling)
     names = stage_and_release(rows.groupBy("id").agg(F.min("document.key").alias("representative")))
     for end in ("src", "dst"):
         pairs = skew_join(pairs, names.toDF(end, f"{end}_key"), end)
@@ -63,7 +65,8 @@ def near_duplicate_groups(
     all that links connect, and is named by its least key. Null and blank texts have the empty set and link with
     nothing. Rows with a repeated or null key are documents like any other; null names only a group with no other key.
     """
-    members = _members(docs, Shingling(width, percent), key, text)
+    with small_batches(docs):
+        members = _members(docs, Shingling(width, percent), key, text)
     return members.select(
         F.col("document.key").alias(key),
         F.col("size").alias("n_shingles"),
@@ -80,7 +83,8 @@ def drop_near_duplicates(
     A tie between different texts goes by their hashes, and of rows equal in key and text one stays.
     """
     document, copy_no = spare_name(docs, "document"), spare_name(docs, "copy_no")
-    members = _members(docs, Shingling(width, percent), key, text)
+    with small_batches(docs):
+        members = _members(docs, Shingling(width, percent), key, text)
     winners = stage_and_release(members.where("document = first").select(F.col("document").alias(document)))
     named = docs.withColumn(document, _document(key, text))
     # Spark applies the limit of one row per document in every task before it shuffles.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import blocks
 from hopweave.llm import kneser_ney as kn
-from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, split_words
+from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, small_batches, split_words
 from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
@@ -62,9 +62,10 @@ def train_trigram_model(
         raise ValueError(f"max_words can be {kn.WORD_MASK - kn.RESERVED_IDS} at most")
     ship_package(trusted.sparkSession)
     texts, context = trusted.select(F.col(text).alias("text")), trusted.sparkSession.sparkContext
-    known, words_left_out = _learn_vocabulary(texts, max_words, shard_tokens)
-    vocabulary = context.broadcast(known)
-    trigrams = stage_and_release(_count_trigrams(texts, vocabulary))
+    with small_batches(trusted, _CHUNK_BYTES):
+        known, words_left_out = _learn_vocabulary(texts, max_words, shard_tokens)
+        vocabulary = context.broadcast(known)
+        trigrams = stage_and_release(_count_trigrams(texts, vocabulary))
     with staged_briefly(_summarise(trigrams, vocabulary)) as summary:
         shared = summary.where("middle >= 0").groupBy("middle", "word").agg(F.sum("count").alias("count"))
         shared = stage_and_release(shared)
@@ -85,9 +86,10 @@ def with_perplexity(
     """
     reference = F.xxhash64(key, text)
     texts = docs.select(F.col(text).alias("text"), reference.alias("reference"))
-    lanes = _lanes(texts, model.vocabulary, waves)
     parts = [texts.where(F.pmod("reference", waves) == wave) for wave in range(waves)]
-    scores = union_all(stage_and_release(_score(part, model, lanes)) for part in parts)
+    with small_batches(docs, _CHUNK_BYTES):
+        lanes = _lanes(texts, model.vocabulary, waves)
+        scores = union_all(stage_and_release(_score(part, model, lanes)) for part in parts)
     name, own = spare_name(docs, "score"), spare_name(docs, "reference")
     # As a column, the reference spares the text this shuffle unless the caller wants it back.
     referenced, scores = docs.withColumn(own, reference), scores.select(F.struct("*").alias(name))
