@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.operators.ranking import overall
-from hopweave.plans.staging import checkpoint, measured
+from hopweave.plans.staging import checkpoint, measured, stage
 from hopweave.sinks.catalog import publish_bucketed, scratch_namespace
 
 PUSHES_PER_BLOCK = 8
 
 # A vertex's outgoing edges are cut into slices of about this size, so that a hub spreads over many buckets.
 EDGES_PER_SLICE = 10_000
+_EDGES_PER_BUCKET = 1_000_000
 
 
 class NotConvergedError(RuntimeError):
@@ -77,7 +78,9 @@ def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataF
 
 def _bucketed(transitions: DataFrame) -> DataFrame:
     namespace = scratch_namespace(transitions.sparkSession, "pagerank")
-    return publish_bucketed(transitions, f"{namespace}.transitions", ["src", "slice"])
+    staged, edges = measured(stage, transitions, F.count("*"))
+    buckets = min(edges // _EDGES_PER_BUCKET + 1, int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return publish_bucketed(staged, f"{namespace}.transitions", ["src", "slice"], buckets)
 
 
 def _push(state: DataFrame, transitions: DataFrame, step: int) -> DataFrame:

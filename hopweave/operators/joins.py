@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
-from hopweave.plans.staging import measured, stage
+from hopweave.plans.staging import stage
 
 # A task pairs at most about this many rows of one key from each side.
 TILE_ROWS = 1_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+# A measured join gets no more tasks than its rows in and out fill at this rate.
+_ROWS_PER_TASK = 100_000
 _ALL_ROWS = 2**62
 
 
@@ -88,18 +90,21 @@ def _tile(left: Side, right: Side, measure_now: bool = False) -> tuple[DataFrame
     """Both sides, each row once for every `_tile` that it takes part in, and partitioned by key and tile."""
     names = [f"_key{position}" for position in range(len(left.keys))]
     sides = [left.rows.select(*left.keys, F.lit(True)), right.rows.select(*right.keys, F.lit(False))]
-    grids = (
-        union_all(side.toDF(*names, "is_left") for side in sides)
-        .groupBy(*names)
-        .agg(
-            F.expr(f"greatest(ceil(count_if(is_left) / {left.tile_rows}), 1) AS _rows"),
-            F.expr(f"greatest(ceil(count_if(NOT is_left) / {right.tile_rows}), 1) AS _columns"),
-        )
-        .where("greatest(_rows, _columns) > 1")
-    )
-    grids, large_keys = measured(stage, grids, F.count("*")) if measure_now else (grids, None)
+    sizes = union_all(side.toDF(*names, "is_left") for side in sides).groupBy(*names)
+    sizes = sizes.agg(F.count_if("is_left").alias("lefts"), F.expr("count_if(NOT is_left) AS rights"))
     # An explicit number keeps adaptive execution from merging tiles that look small.
-    partitions = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions, large_keys = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), None
+    is_large = f"lefts > {left.tile_rows} OR rights > {right.tile_rows}"
+    grids = sizes.where(is_large).selectExpr(
+        *names,
+        f"greatest(ceil(lefts / {left.tile_rows}), 1) AS _rows",
+        f"greatest(ceil(rights / {right.tile_rows}), 1) AS _columns",
+    )
+    if measure_now:
+        rows_in_and_out = "nvl(sum(double(lefts) * rights + lefts + rights), 0)"
+        large_keys, work = sizes.selectExpr(f"count_if({is_large})", rows_in_and_out).first()
+        partitions = min(partitions, int(work) // _ROWS_PER_TASK + 1)
+        grids = stage(grids) if large_keys else grids
 
     def tiles(side: Side, own: str, other: str) -> DataFrame:
         if large_keys == 0:
