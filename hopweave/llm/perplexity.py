@@ -49,7 +49,7 @@ class TrigramModel(NamedTuple):
 
 
 def train_trigram_model(
-    trusted: DataFrame, text: str = "text", max_words: int = 2_000_000, shard_tokens: int = 1 << 21
+    trusted: DataFrame, text: str = "text", max_words: int = 2_000_000, shard_tokens: int = 1 << 20
 ) -> TrigramModel:
     """Count the trigrams of all whole texts of `trusted`, without pruning. `trusted` is read twice.
 
