@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
-from hopweave.plans.staging import stage
+from hopweave.plans.staging import measured, stage
 
 # A task pairs at most about this many rows of one key from each side.
 TILE_ROWS = 1_000
@@ -95,16 +95,20 @@ def _tile(left: Side, right: Side, measure_now: bool = False) -> tuple[DataFrame
     # An explicit number keeps adaptive execution from merging tiles that look small.
     partitions, large_keys = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), None
     is_large = f"lefts > {left.tile_rows} OR rights > {right.tile_rows}"
-    grids = sizes.where(is_large).selectExpr(
-        *names,
-        f"greatest(ceil(lefts / {left.tile_rows}), 1) AS _rows",
-        f"greatest(ceil(rights / {right.tile_rows}), 1) AS _columns",
-    )
+
+    def grids_of(keys: DataFrame) -> DataFrame:
+        return keys.where(is_large).selectExpr(
+            *names,
+            f"greatest(ceil(lefts / {left.tile_rows}), 1) AS _rows",
+            f"greatest(ceil(rights / {right.tile_rows}), 1) AS _columns",
+        )
+
     if measure_now:
-        rows_in_and_out = "nvl(sum(double(lefts) * rights + lefts + rights), 0)"
-        large_keys, work = sizes.selectExpr(f"count_if({is_large})", rows_in_and_out).first()
+        totals = F.expr(f"array(count_if({is_large}), nvl(sum(double(lefts) * rights + lefts + rights), 0))")
+        grids, (large_keys, work) = measured(lambda keys: stage(grids_of(keys)), sizes, totals)
         partitions = min(partitions, int(work) // _ROWS_PER_TASK + 1)
-        grids = stage(grids) if large_keys else grids
+    else:
+        grids = grids_of(sizes)
 
     def tiles(side: Side, own: str, other: str) -> DataFrame:
         if large_keys == 0:
