@@ -30,12 +30,12 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def chunked_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that calls `compute` on Arrow arrays, cut so that the first holds about `CHUNK_BYTES`."""
+def chunked_udf(compute: Callable[..., pa.Array], result_type: str, size: int = CHUNK_BYTES) -> Callable[..., Column]:
+    """A column function that calls `compute` on Arrow arrays, cut so that the first holds about `size` bytes."""
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for arrays in chunks(*(batch if isinstance(batch, tuple) else (batch,))):
+            for arrays in chunks(*(batch if isinstance(batch, tuple) else (batch,)), size=size):
                 yield compute(*arrays)
 
     ship_package(SparkSession.active())

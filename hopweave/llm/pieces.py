@@ -25,6 +25,8 @@ from hopweave.llm.piece_lattice import Lattice, PieceVocabulary
 _SAMPLES = (
     "array<struct<sample_no: int, piece_ids: array<int>, log_prob: double, log_inclusion: double, round_trip: boolean>>"
 )
+# A lattice and its paths take about a hundred times the bytes of their text.
+_LATTICE_BYTES = 512 << 10
 
 
 def load_vocabulary(model_path: str | None = None) -> PieceVocabulary:
@@ -60,7 +62,7 @@ def sample_segmentations(
     def segment(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         return sample_batch(shared.value, texts, seeds.to_numpy().view(np.uint64), samples, alpha)
 
-    drawn = chunked_udf(segment, _SAMPLES)(text, F.xxhash64(F.lit(seed), key))
+    drawn = chunked_udf(segment, _SAMPLES, _LATTICE_BYTES)(text, F.xxhash64(F.lit(seed), key))
     name = spare_name(docs, "sample")
     return unpack(docs.withColumn(name, F.explode_outer(drawn)), name)
 
