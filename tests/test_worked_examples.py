@@ -19,6 +19,8 @@ MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules
 EXAMPLES = {name: module for module in MODULES for name in module.EXPECTED}
 # Text ids that a job makes up, so that any unique value will do.
 ARBITRARY = {("edge_id", "string"), ("fact_id", "string"), ("resource_id", "string")}
+# Queries whose columns of those names come from the input, and so are compared.
+GIVEN_IDS = {"endpoint_attack_chains"}
 
 
 def expected(name: str) -> worked.Part:
@@ -44,7 +46,7 @@ def results(request, spark, tmp_path_factory):
 
     def run(name: str) -> list:
         result = queries[name](spark, str(folders[EXAMPLES[name]]))
-        arbitrary = [column for column, _ in ARBITRARY.intersection(result.dtypes)]
+        arbitrary = [column for column, _ in ARBITRARY.intersection(result.dtypes) if name not in GIVEN_IDS]
         return result.where(expected(name).condition).drop(*arbitrary).collect()
 
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
