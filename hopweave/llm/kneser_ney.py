@@ -1,7 +1,8 @@
 """The arithmetic of an interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), shard by shard.
 
-A trigram (first, middle, last) is one 63-bit key, with the middle word on top. Both contexts of a trigram hold its
-middle word, so sharding by that word puts everything needed for its probability in one place.
+A frequent word is known by its id and any other by its hash. N-grams are the columns of an array whose rows are
+(middle, first, last) or (middle, last). Both contexts of a trigram hold its middle word, so sharding by that word puts
+them in one place.
 """
 
 from typing import NamedTuple
@@ -12,9 +13,9 @@ import pyarrow as pa
 
 from hopweave.llm.batches import group_sums, mix, offsets_of, owners, run_offsets, split_words
 
-WORD_BITS = 21
-WORD_MASK = (1 << WORD_BITS) - 1
-# The ids of a text's start and end, and of any word outside the vocabulary.
+# Ids lie below this number, which is also their bit mask, and hashes from it upwards.
+HASHED = (1 << 21) - 1
+# The ids of a text's start and end, and of any word that the trusted text lacks.
 BOUNDARY, UNKNOWN = 0, 1
 RESERVED_IDS = 2
 # Discounts depend on how many n-grams have each count up to this one.
@@ -22,78 +23,103 @@ TOP_COUNT = 4
 
 # The discounts of the counts 0, 1, 2 and 3 or more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
+# Within a shard, an n-gram is one key: the shard's own numbers for its context and, in these low bits, its last word.
+_WORD_BITS = 32
+
+# Sorted, distinct n-grams and the count of each.
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 class Vocabulary(NamedTuple):
-    """Word hashes by falling frequency, and the shard of every trigram.
+    """The hashes of the frequent words by falling frequency, and the shard of every trigram.
 
     All trusted tokens are laid on a line, word by word, and the line is cut into shards of equal length. A trigram
     lies within the stretch of its middle word, at a point hashed from its first. So shards are balanced, a frequent
-    word spreads over many of them, and the trigrams of one context always stay together.
+    word spreads over many of them, and the trigrams of one context always stay together. The `rare_words`, which have
+    no id, lie in the stretch of `UNKNOWN`, each at one point of its own.
     """
 
     words: pd.Index
     stretches: np.ndarray
     shard_tokens: int
+    rare_words: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every trigram, and the number of its text. A text with words has one per word, plus its end."""
+        """Every trigram, and the number of its text. A text with words has one per word, plus its end."""
         words = split_words(texts)
         sizes = np.diff(words.offsets)
         offsets = offsets_of(sizes + (sizes > 0))
         ids = self.words.get_indexer(words.hashes.view(np.int64)) + RESERVED_IDS
+        if self.rare_words:
+            unlisted = ids == UNKNOWN
+            ids[unlisted] = np.maximum((words.hashes[unlisted] >> np.uint64(1)).view(np.int64), HASHED)
         last = np.insert(ids, words.offsets[1:][sizes > 0], BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
-        return trigram_keys(first, middle, last), owners(offsets)
-
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        first, middle, _ = trigram_words(keys)
-        start = self.stretches[middle]
-        point = (mix(first.view(np.uint64)) >> np.uint64(1)).view(np.int64) % (self.stretches[middle + 1] - start)
+        return np.stack([middle, first, last]), owners(offsets)
+
+    def shards(self, trigrams: np.ndarray) -> np.ndarray:
+        middle, first, _ = trigrams
+        hashed = middle >= HASHED
+        stretch, seed = np.where(hashed, UNKNOWN, middle), np.where(hashed, middle, first)
+        start = self.stretches[stretch]
+        point = (mix(seed.view(np.uint64)) >> np.uint64(1)).view(np.int64) % (self.stretches[stretch + 1] - start)
         return (start + point) // self.shard_tokens
 
     def shard_range(self, middle: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last shard that a middle word reaches into."""
+        """The first and last shard that a middle word with an id reaches into."""
         return self.stretches[middle] // self.shard_tokens, (self.stretches[middle + 1] - 1) // self.shard_tokens
 
+    def is_split(self, middle: np.ndarray) -> np.ndarray:
+        """Whether each middle word reaches into several shards."""
+        hashed = middle >= HASHED
+        return ~hashed & np.not_equal(*self.shard_range(np.where(hashed, UNKNOWN, middle)))
 
-class Smoothing(NamedTuple):
-    """What all shards share: the discounts, each word's unigram probability, and how many words `UNKNOWN` covers."""
 
-    trigram_discounts: np.ndarray
-    bigram_discounts: np.ndarray
-    unigrams: np.ndarray
-    unknown_words: int
+class Unigrams(NamedTuple):
+    """Interpolates continuation counts with the uniform distribution, which adds `floor` to each."""
 
+    discounts: np.ndarray
+    floor: float
+    total: int
 
-def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return (middle << WORD_BITS | first) << WORD_BITS | last
+    @classmethod
+    def fit(cls, counts: np.ndarray, words: np.ndarray) -> "Unigrams":
+        """For a whole vocabulary in which `words[i]` words have the continuation count `counts[i]`."""
+        if not counts.any():
+            return cls(_FALLBACK_DISCOUNTS, 1.0, int(words.sum()))
+        taken = discounts(np.bincount(np.minimum(counts, TOP_COUNT + 1), words, TOP_COUNT + 1))
+        return cls(taken, taken[np.minimum(counts, TOP_COUNT - 1)] @ words / words.sum(), int(counts @ words))
 
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discounts[np.minimum(counts, TOP_COUNT - 1)] + self.floor) / self.total
 
-def trigram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> WORD_BITS & WORD_MASK, keys >> 2 * WORD_BITS, keys & WORD_MASK
 
+class Smoothing(NamedTuple):
+    """What all shards share: the discounts, the unigram distribution, and its probability for each word with an id."""
 
-def bigram_keys(keys: np.ndarray) -> np.ndarray:
-    """The keys of the trigrams' last two words."""
-    return keys >> 2 * WORD_BITS << WORD_BITS | keys & WORD_MASK
+    trigram_discounts: np.ndarray
+    bigram_discounts: np.ndarray
+    unigrams: Unigrams
+    id_probabilities: np.ndarray
 
 
-def continuation_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams (middle, last) of distinct trigrams, and after how many different words each was seen."""
-    return np.unique(bigram_keys(keys), return_counts=True)
+def count_ngrams(ngrams: np.ndarray, counts: np.ndarray | None = None) -> Counts:
+    """How often each distinct n-gram occurs, or the sum of its `counts`."""
+    order = np.lexsort(ngrams[::-1])
+    changes = np.zeros(len(order) + 1, bool)
+    for words in ngrams:
+        changes[run_offsets(words[order])] = True
+    runs = np.flatnonzero(changes)
+    return ngrams[:, order[runs[:-1]]], np.diff(runs) if counts is None else group_sums(counts[order], runs)
 
 
-def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up (keys, counts) pairs, each with sorted and distinct keys, into one such pair."""
+def merge_counts(parts: list[Counts], n: int) -> Counts:
+    """Add up several counts of `n`-grams."""
     if len(parts) == 1:
         return parts[0]
-    nothing = np.zeros(0, np.int64)
-    keys, counts = (np.concatenate(column) for column in zip((nothing, nothing), *parts, strict=True))
-    order = np.argsort(keys, kind="stable")
-    runs = run_offsets(keys[order])
-    return keys[order[runs[:-1]]], group_sums(counts[order], runs)
+    nothing = np.zeros((n, 0), np.int64), np.zeros(0, np.int64)
+    return count_ngrams(*(np.concatenate(column, axis=-1) for column in zip(nothing, *parts, strict=True)))
 
 
 def discounts(frequencies: np.ndarray) -> np.ndarray:
@@ -106,20 +132,11 @@ def discounts(frequencies: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], estimates]) if np.all(estimates > 0) else _FALLBACK_DISCOUNTS
 
 
-def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Interpolate the words' continuation counts with the uniform distribution."""
-    if not counts.any():
-        return np.full(len(counts), 1 / len(counts))
-    frequencies = np.bincount(np.minimum(counts, TOP_COUNT + 1), minlength=TOP_COUNT + 1)
-    taken = discounts(frequencies)[np.minimum(counts, TOP_COUNT - 1)]
-    return (counts - taken + taken.sum() / len(counts)) / counts.sum()
-
-
 class Order:
     """The n-grams of one order in a shard: each one's discounted share, and what its context leaves to lower orders."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, order_discounts: np.ndarray):
-        contexts = run_offsets(keys >> WORD_BITS)
+        contexts = run_offsets(keys >> _WORD_BITS)
         context, totals = owners(contexts), group_sums(counts, contexts)
         taken = order_discounts[np.minimum(counts, TOP_COUNT - 1)]
         # The last entry matches no key, and is what a search finds beyond either end.
@@ -130,32 +147,72 @@ class Order:
     def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given its probability at the next lower order."""
         at = np.searchsorted(self._keys[:-1], keys)
-        at -= self._keys[at] >> WORD_BITS != keys >> WORD_BITS
+        at -= self._keys[at] >> _WORD_BITS != keys >> _WORD_BITS
         nearest = self._keys[at]
-        left_over = np.where(nearest >> WORD_BITS == keys >> WORD_BITS, self._left_over[at], 1)
+        left_over = np.where(nearest >> _WORD_BITS == keys >> _WORD_BITS, self._left_over[at], 1)
         return np.where(nearest == keys, self._shares[at], 0) + left_over * lower
 
 
 class Shard:
     """Scores the trigrams of one shard.
 
-    `shared_bigrams` holds the full continuation counts of the middle words that reach into other shards too.
+    `shared_bigrams` holds the full continuation counts of the middle words that reach into other shards too, and
+    `rare_words` those of all hashed words in the shard's n-grams. A word may be listed in several of its parts.
     """
 
     def __init__(
-        self,
-        trigrams: tuple[np.ndarray, np.ndarray],
-        shared_bigrams: tuple[np.ndarray, np.ndarray],
-        smoothing: Smoothing,
+        self, trigrams: list[Counts], shared_bigrams: list[Counts], rare_words: list[Counts], smoothing: Smoothing
     ):
-        keys, counts = continuation_counts(trigrams[0])
-        own = ~np.isin(keys >> WORD_BITS, np.unique(shared_bigrams[0] >> WORD_BITS))
-        self._bigrams = Order(*merge_counts([(keys[own], counts[own]), shared_bigrams]), smoothing.bigram_discounts)
-        self._trigrams = Order(*trigrams, smoothing.trigram_discounts)
-        self._smoothing = smoothing
-
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        last = keys & WORD_MASK
-        after_middle = self._bigrams.interpolate(bigram_keys(keys), self._smoothing.unigrams[last])
-        after_both = self._trigrams.interpolate(keys, after_middle)
-        return np.where(last == UNKNOWN, after_both / self._smoothing.unknown_words, after_both)
+        hashes, continuations = np.hstack([np.zeros((2, 0), np.int64), *map(np.vstack, rare_words)])
+        self._hashes, listed_at = np.unique(hashes, return_index=True)
+        self._ids = len(smoothing.id_probabilities)
+        rare_probabilities = smoothing.unigrams.probabilities(continuations[listed_at])
+        self._unigrams = np.concatenate([smoothing.id_probabilities, rare_probabilities])
+
+        ngrams, counts = merge_counts(trigrams, 3)
+        middle, first, last = self._numbers(ngrams)
+        contexts = middle << _WORD_BITS | first
+        runs = run_offsets(contexts)
+        self._contexts = contexts[runs[:-1]]
+        self._trigrams = Order(owners(runs) << _WORD_BITS | last, counts, smoothing.trigram_discounts)
+
+        keys, counts = np.unique(middle << _WORD_BITS | last, return_counts=True)
+        ngrams, shared_counts = merge_counts(shared_bigrams, 2)
+        middle, last = self._numbers(ngrams)
+        own = ~np.isin(keys >> _WORD_BITS, np.unique(middle))
+        keys, counts = np.append(keys[own], middle << _WORD_BITS | last), np.append(counts[own], shared_counts)
+        order = np.argsort(keys, kind="stable")
+        self._bigrams = Order(keys[order], counts[order], smoothing.bigram_discounts)
+
+    def factors(self, trigrams: np.ndarray) -> np.ndarray:
+        """One factor per trigram, such that those of a whole text multiply to its probability.
+
+        A factor is the trigram's probability, except that a hashed word's unigram probability is moved to the next
+        trigram. There it is the middle word, and only that shard is sure to know it. A shard that doesn't know a last
+        word has no n-gram that ends in it, so whatever unigram probability it assumes cancels out.
+        """
+        middle, first, last = self._numbers(trigrams)
+        context, seen = _find(self._contexts, middle << _WORD_BITS | first)
+        context[~seen] = len(self._contexts)
+        after_middle = self._bigrams.interpolate(middle << _WORD_BITS | last, self._unigrams[last])
+        factors = self._trigrams.interpolate(context << _WORD_BITS | last, after_middle)
+        hashed_middle, _, hashed_last = trigrams >= HASHED
+        factors[hashed_last] /= self._unigrams[last[hashed_last]]
+        factors[hashed_middle] *= self._unigrams[middle[hashed_middle]]
+        return factors
+
+    def _numbers(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard's hashed words are numbered after the ids, which keeps their order. Others are unknown to it."""
+        hashed = ngrams >= HASHED
+        if not hashed.any():
+            return ngrams
+        at, known = _find(self._hashes, ngrams[hashed])
+        numbers = ngrams.copy()
+        numbers[hashed] = np.where(known, self._ids + at, UNKNOWN)
+        return numbers
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value belongs in a sorted array, and whether it is there."""
+    at = np.searchsorted(ordered, wanted)
+    return at, ordered.take(at, mode="clip") == wanted if len(ordered) else np.zeros(len(wanted), bool)

@@ -1,8 +1,9 @@
 """Quality filtering by perplexity under a Kneser-Ney trigram model of trusted text.
 
-The model counts every trigram of all trusted text and stays a sharded table; only per-word arrays are collected and
-broadcast. Scoring joins the documents' trigrams with those shards. Both sides travel as compressed blocks, at about
-four bytes a trigram, and so do the partial costs on their way back.
+The model counts every word and trigram of all trusted text and stays a sharded table; only arrays over the frequent
+words are collected and broadcast. Scoring joins the documents' trigrams with those shards. Both sides travel as
+compressed blocks, at about four bytes a trigram plus eight for each word in it that goes by its hash, and so do the
+partial costs on their way back.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,7 +27,7 @@ from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage, stage_and_release, staged_briefly
 
 # The kinds of blocks, in the order in which a shard's task reads them.
-_TRIGRAMS, _SHARED_BIGRAMS, _REQUEST, _REPLY = range(4)
+_TRIGRAMS, _SHARED_BIGRAMS, _RARE_WORDS, _REQUEST, _REPLY = range(5)
 _BLOCK_ROWS = "shard int, lane int, kind int, block binary"
 # Larger than usual, since blocks compress better the more trigrams they hold.
 _CHUNK_BYTES = 4 << 20
@@ -49,30 +50,35 @@ class TrigramModel(NamedTuple):
 
 
 def train_trigram_model(
-    trusted: DataFrame, text: str = "text", max_words: int = 2_000_000, shard_tokens: int = 1 << 20
+    trusted: DataFrame, text: str = "text", broadcast_words: int = 2_000_000, shard_tokens: int = 1 << 20
 ) -> TrigramModel:
     """Count the trigrams of all whole texts of `trusted`, without pruning. `trusted` is read twice.
 
-    Words are split at white space, with A to Z in either case. If there are more than `max_words` different ones, the
-    rarest, with all that tie, count as one unknown word whose probability they share. A shard holds the trigrams of
-    about `shard_tokens` tokens. Null and blank texts add nothing and repeated texts count each time. Without any
-    trusted text, all words are equally likely.
+    Words are split at white space, with A to Z in either case. Up to `broadcast_words` frequent ones get short ids;
+    the others go by their hashes and have their counts in the shards, which costs space and changes no result. Only
+    words that `trusted` lacks are unknown. A shard holds the trigrams of about `shard_tokens` tokens. Null and blank
+    texts add nothing and repeated texts count each time. Without any trusted text, all words are equally likely.
     """
-    if max_words + kn.RESERVED_IDS > kn.WORD_MASK:
-        raise ValueError(f"max_words can be {kn.WORD_MASK - kn.RESERVED_IDS} at most")
+    if broadcast_words + kn.RESERVED_IDS > kn.HASHED:
+        raise ValueError(f"broadcast_words can be {kn.HASHED - kn.RESERVED_IDS} at most")
     ship_package(trusted.sparkSession)
     texts, context = trusted.select(F.col(text).alias("text")), trusted.sparkSession.sparkContext
     with small_batches(trusted, _CHUNK_BYTES):
-        known, words_left_out = _learn_vocabulary(texts, max_words, shard_tokens)
+        known = _learn_vocabulary(texts, broadcast_words, shard_tokens)
         vocabulary = context.broadcast(known)
         trigrams = stage_and_release(_count_trigrams(texts, vocabulary))
     with staged_briefly(_summarise(trigrams, vocabulary)) as summary:
         shared = summary.where("middle >= 0").groupBy("middle", "word").agg(F.sum("count").alias("count"))
         shared = stage_and_release(shared)
         complete = union_all([summary.where("middle < 0"), shared.withColumns({"n": F.lit(2), "times": F.lit(1)})])
-        smoothing = _smoothing(complete, len(known.stretches) - 1, words_left_out + 1)
-    shards = union_all([trigrams, stage_and_release(_copy_to_shards(shared, vocabulary))])
-    return TrigramModel(vocabulary, context.broadcast(smoothing), shards)
+        endings = complete.where("n = 2").groupBy("word").agg(F.sum("times").alias("continuations"))
+        endings = stage_and_release(endings)
+        smoothing = _smoothing(complete, endings, len(known.stretches) - 1)
+    rare = endings.where(F.col("word") >= kn.HASHED)
+    shards = [trigrams, stage_and_release(_copy_to_shards(shared, rare, vocabulary))]
+    if known.rare_words:
+        shards.append(stage_and_release(_rare_words_by_shard(trigrams, rare)))
+    return TrigramModel(vocabulary, context.broadcast(smoothing), union_all(shards))
 
 
 def with_perplexity(
@@ -132,18 +138,35 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[order[start]]), order[start:end]
 
 
-def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The keys are sorted, so their contexts are stored as differences."""
-    return blocks.pack(np.diff(keys >> kn.WORD_BITS, prepend=0), keys & kn.WORD_MASK, counts)
+def _without_hashes(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams with `HASHED` in place of each hash, so that they pack tightly, and those hashes."""
+    return np.minimum(ngrams, kn.HASHED), ngrams[ngrams >= kn.HASHED]
 
 
-def _unpack_counts(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    context_steps, last, counts = blocks.unpack(block)
-    return np.cumsum(context_steps) << kn.WORD_BITS | last, counts
+def _with_hashes(ids: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    ngrams = np.stack(ids)
+    ngrams[ngrams == kn.HASHED] = hashes
+    return ngrams
 
 
-def _learn_vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> tuple[kn.Vocabulary, int]:
-    """The vocabulary, and how many different words it leaves out."""
+def _pack_counts(ngrams: np.ndarray, counts: np.ndarray) -> bytes:
+    """The n-grams are sorted, so the ids of their contexts are stored as differences, which wrap around."""
+    ids, hashes = _without_hashes(ngrams)
+    return blocks.pack(*(np.diff(row, prepend=0) & kn.HASHED for row in ids[:-1]), ids[-1], hashes, counts)
+
+
+def _unpack_counts(block: bytes) -> kn.Counts:
+    *context_steps, last, hashes, counts = blocks.unpack(block)
+    return _with_hashes([*(np.cumsum(steps) & kn.HASHED for steps in context_steps), last], hashes), counts
+
+
+def _pack_rare_words(words: pa.Table) -> bytes:
+    words = words.drop_null().sort_by("word")
+    return _pack_counts(words["word"].to_numpy()[None], words["continuations"].to_numpy())
+
+
+def _learn_vocabulary(texts: DataFrame, broadcast_words: int, shard_tokens: int) -> kn.Vocabulary:
+    """Ids go to the most frequent words, and to all or none of those with equal counts."""
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (chunk,) in _text_chunks(batches):
@@ -159,12 +182,12 @@ def _learn_vocabulary(texts: DataFrame, max_words: int, shard_tokens: int) -> tu
     # n tokens allow fewer than sqrt(2n) different counts.
     histogram = counted.groupBy("count").agg(F.count("word").alias("words"), F.count("*").alias("rows")).toArrow()
     count, words, rows = (column.to_numpy() for column in histogram.sort_by([("count", "descending")]).columns)
-    left_out = np.cumsum(words) > max_words
-    kept = counted.dropna().where(F.col("count") > int(count[left_out].max(initial=0))).toArrow()
-    kept = kept.sort_by([("count", "descending"), ("word", "ascending")])
-    reserved = [count @ (rows - words), count[left_out] @ words[left_out]]
-    stretches = offsets_of(np.concatenate([np.maximum(reserved, 1), kept["count"].to_numpy()]))
-    return kn.Vocabulary(pd.Index(kept["word"].to_numpy()), stretches, shard_tokens), int(words[left_out].sum())
+    rare = np.cumsum(words) > broadcast_words
+    frequent = counted.dropna().where(F.col("count") > int(count[rare].max(initial=0))).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    reserved = [count @ (rows - words), count[rare] @ words[rare]]
+    stretches = offsets_of(np.concatenate([np.maximum(reserved, 1), frequent["count"].to_numpy()]))
+    return kn.Vocabulary(pd.Index(frequent["word"].to_numpy()), stretches, shard_tokens, int(words[rare].sum()))
 
 
 def _count_trigrams(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -172,9 +195,9 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (chunk,) in _text_chunks(batches):
-            keys, counts = np.unique(vocabulary.value.trigrams(chunk)[0], return_counts=True)
-            parts = _by_shard(vocabulary.value.shards(keys))
-            yield _block_rows((shard, 0, _TRIGRAMS, _pack_counts(keys[own], counts[own])) for shard, own in parts)
+            grams, counts = kn.count_ngrams(vocabulary.value.trigrams(chunk)[0])
+            parts = _by_shard(vocabulary.value.shards(grams))
+            yield _block_rows((shard, 0, _TRIGRAMS, _pack_counts(grams[:, own], counts[own])) for shard, own in parts)
 
     shard_tokens = vocabulary.value.shard_tokens
 
@@ -182,10 +205,10 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
         parts, pending = [], 0
         for block in (block for batch in batches for block in batch["block"]):
             parts.append(_unpack_counts(block.as_py()))
-            pending += len(parts[-1][0])
+            pending += len(parts[-1][1])
             if pending > 2 * shard_tokens:
-                parts, pending = [kn.merge_counts(parts)], 0
-        yield _block_rows([(shard[0].as_py(), 0, _TRIGRAMS, _pack_counts(*kn.merge_counts(parts)))])
+                parts, pending = [kn.merge_counts(parts, 3)], 0
+        yield _block_rows([(shard[0].as_py(), 0, _TRIGRAMS, _pack_counts(*kn.merge_counts(parts, 3)))])
 
     return texts.mapInArrow(count_chunks, _BLOCK_ROWS).groupBy("shard").applyInArrow(add_up, _BLOCK_ROWS)
 
@@ -204,42 +227,60 @@ def _summarise(trigrams: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lumped = kn.TOP_COUNT + 1
         for block in (block for batch in batches for block in batch["block"]):
-            keys, counts = _unpack_counts(block.as_py())
+            grams, counts = _unpack_counts(block.as_py())
             yield rows(3, -1, -1, *np.unique(np.minimum(counts, lumped), return_counts=True))
-            bigrams, counts = kn.continuation_counts(keys)
-            middle, word = bigrams >> kn.WORD_BITS, bigrams & kn.WORD_MASK
-            split = np.not_equal(*vocabulary.value.shard_range(middle))
+            (middle, word), counts = kn.count_ngrams(grams[[0, -1]])
+            split = vocabulary.value.is_split(middle)
             yield rows(2, middle[split], word[split], counts[split], 1)
-            classes, times = np.unique((np.minimum(counts, lumped) << kn.WORD_BITS | word)[~split], return_counts=True)
-            yield rows(2, -1, classes & kn.WORD_MASK, classes >> kn.WORD_BITS, times)
+            classes, times = kn.count_ngrams(np.stack([word[~split], np.minimum(counts[~split], lumped)]))
+            yield rows(2, -1, *classes, times)
 
     return trigrams.mapInArrow(summarise, "n bigint, middle bigint, word bigint, count bigint, times bigint")
 
 
-def _smoothing(summary: DataFrame, word_ids: int, unknown_words: int) -> kn.Smoothing:
+def _smoothing(summary: DataFrame, endings: DataFrame, word_ids: int) -> kn.Smoothing:
     frequencies = {n: np.zeros(kn.TOP_COUNT + 1, np.int64) for n in (2, 3)}
     for n, count, times in summary.where(F.col("count") <= kn.TOP_COUNT).groupBy("n", "count").sum("times").collect():
         frequencies[n][count] = times
-    endings = stage_and_release(summary.where("n = 2").groupBy("word").agg(F.sum("times").alias("times"))).toArrow()
+    frequent = endings.where(F.col("word") < kn.HASHED).toArrow()
     continuations = np.zeros(word_ids, np.int64)
-    continuations[endings["word"].to_numpy()] = endings["times"].to_numpy()
-    unigrams = kn.unigram_probabilities(continuations)
-    return kn.Smoothing(kn.discounts(frequencies[3]), kn.discounts(frequencies[2]), unigrams, unknown_words)
+    continuations[frequent["word"].to_numpy()] = frequent["continuations"].to_numpy()
+    histogram = {0: word_ids - len(frequent), **dict(endings.groupBy("continuations").count().collect())}
+    unigrams = kn.Unigrams.fit(*np.array(sorted(histogram.items())).T)
+    discounts = kn.discounts(frequencies[3]), kn.discounts(frequencies[2])
+    return kn.Smoothing(*discounts, unigrams, unigrams.probabilities(continuations))
 
 
-def _copy_to_shards(shared: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """The bigrams of each split middle word, at most one per word of the vocabulary, once for each of its shards."""
+def _copy_to_shards(shared: DataFrame, rare: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """The bigrams of each split middle word, and the rare words that they end in, once for each of its shards."""
 
     def copy(bigrams: pa.Table) -> pa.Table:
         bigrams = bigrams.sort_by("word")
-        middle = bigrams["middle"][0].as_py()
-        block = _pack_counts(middle << kn.WORD_BITS | bigrams["word"].to_numpy(), bigrams["count"].to_numpy())
-        first, last = vocabulary.value.shard_range(middle)
-        return pa.table({"first": [first], "last": [last], "block": [block]})
+        middle, word, counts = (bigrams[name].to_numpy() for name in ("middle", "word", "count"))
+        both = [_pack_counts(np.stack([middle, word]), counts), _pack_rare_words(bigrams)]
+        first, last = vocabulary.value.shard_range(middle[0])
+        kinds = pa.array([_SHARED_BIGRAMS, _RARE_WORDS], pa.int32())
+        return pa.table({"first": [first] * 2, "last": [last] * 2, "kind": kinds, "block": both})
+
+    by_middle = skew_join(shared, rare, "word", "left").groupBy("middle")
+    packed = by_middle.applyInArrow(copy, "first bigint, last bigint, kind int, block binary")
+    return packed.selectExpr("explode(sequence(int(first), int(last))) AS shard", "0 AS lane", "kind", "block")
+
+
+def _rare_words_by_shard(trigrams: DataFrame, rare: DataFrame) -> DataFrame:
+    """One block per shard with the continuation counts of the rare words in its trigrams."""
+
+    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, _, _, block in _tuples(batches):
+            grams, _ = _unpack_counts(block)
+            words = np.unique(grams[grams >= kn.HASHED])
+            yield pa.record_batch({"shard": np.full(len(words), shard, np.int32), "word": words})
+
+    def pack(words: pa.Table) -> pa.Table:
+        return pa.table(_block_rows([(words["shard"][0].as_py(), 0, _RARE_WORDS, _pack_rare_words(words))]))
 
-    packed = shared.groupBy("middle").applyInArrow(copy, "first bigint, last bigint, block binary")
-    shards = "explode(sequence(int(first), int(last))) AS shard"
-    return packed.selectExpr(shards, "0 AS lane", f"{_SHARED_BIGRAMS} AS kind", "block")
+    wanted = trigrams.mapInArrow(list_words, "shard int, word bigint")
+    return skew_join(wanted, rare, "word").groupBy("shard").applyInArrow(pack, _BLOCK_ROWS)
 
 
 def _lanes(texts: DataFrame, vocabulary: Broadcast, waves: int) -> dict[int, int]:
@@ -247,8 +288,8 @@ def _lanes(texts: DataFrame, vocabulary: Broadcast, waves: int) -> dict[int, int
 
     def count_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (chunk,) in _text_chunks(batches):
-            keys, _ = vocabulary.value.trigrams(chunk)
-            shards, requests = np.unique(vocabulary.value.shards(keys), return_counts=True)
+            grams, _ = vocabulary.value.trigrams(chunk)
+            shards, requests = np.unique(vocabulary.value.shards(grams), return_counts=True)
             yield pa.record_batch({"shard": shards, "requests": requests})
 
     sampled = texts.select("text").sample(_LOAD_SAMPLE, 0).mapInArrow(count_requests, "shard bigint, requests bigint")
@@ -264,12 +305,13 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, references in _text_chunks(batches):
-            keys, text_of = vocabulary.value.trigrams(chunk)
+            grams, text_of = vocabulary.value.trigrams(chunk)
             rows = []
-            for shard, own in _by_shard(vocabulary.value.shards(keys)):
+            for shard, own in _by_shard(vocabulary.value.shards(grams)):
                 runs = run_offsets(text_of[own])
                 askers = references.to_numpy().view(np.uint64)[text_of[own[runs[:-1]]]]
-                block = blocks.pack(*kn.trigram_words(keys[own]), askers, np.diff(runs))
+                ids, hashes = _without_hashes(grams.take(own, axis=1))
+                block = blocks.pack(*ids, hashes, askers, np.diff(runs))
                 rows.append((shard, (int(askers[0]) >> 32) % lanes.get(shard, 1), _REQUEST, block))
             yield _block_rows(rows)
 
@@ -281,7 +323,8 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in batched(_answers(_tuples(batches), smoothing.value), _ANSWERS_PER_REPLY):
             askers, costs, sizes = map(np.concatenate, zip(*group, strict=True))
-            askers = askers.view(np.uint64)
+            # Both can be negative, a partial cost because a factor can exceed one. Unpacking restores the signs.
+            askers, costs = askers.view(np.uint64), costs.view(np.uint64)
             parts = _by_shard(mix(askers) % np.uint64(inboxes))
             yield _block_rows((to, 0, _REPLY, blocks.pack(askers[own], costs[own], sizes[own])) for to, own in parts)
 
@@ -295,14 +338,14 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
 def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each request: the references of its texts, the cost of their trigrams in this shard, and their number."""
     for _, lane in groupby(rows, lambda row: row[:2]):
-        counts, shard = {_TRIGRAMS: [], _SHARED_BIGRAMS: []}, None
+        counts, shard = {_TRIGRAMS: [], _SHARED_BIGRAMS: [], _RARE_WORDS: []}, None
         for _, _, kind, block in lane:
             if kind != _REQUEST:
                 counts[kind].append(_unpack_counts(block))
                 continue
-            shard = shard or kn.Shard(*map(kn.merge_counts, counts.values()), smoothing)
-            first, middle, last, askers, sizes = blocks.unpack(block)
-            bits = -np.log2(shard.probabilities(kn.trigram_keys(first, middle, last)))
+            shard = shard or kn.Shard(*counts.values(), smoothing)
+            *ids, hashes, askers, sizes = blocks.unpack(block)
+            bits = -np.log2(shard.factors(_with_hashes(ids, hashes)))
             yield askers, group_sums(np.rint(bits * _UNITS_PER_BIT).astype(np.int64), offsets_of(sizes)), sizes
 
 

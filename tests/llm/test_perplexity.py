@@ -13,11 +13,8 @@ from tests.llm.texts import extras_intact, with_extras
 class PlainModel:
     """Interpolated modified Kneser-Ney with dictionaries, straight from the formulas."""
 
-    def __init__(self, texts: list[str], max_words: int):
-        counts = Counter(word for text in texts for word in text.split())
-        cut = sorted(counts.values(), reverse=True)[max_words] if len(counts) > max_words else 0
-        self.words = {word for word, count in counts.items() if count > cut}
-        self.unknown_words = 1 + len(counts) - len(self.words)
+    def __init__(self, texts: list[str]):
+        self.words = {word for text in texts for word in text.split()}
         grams, self.orders = Counter(gram for text in texts for gram in self.trigrams(text)), {}
         for order in (3, 2, 1):
             n, contexts = Counter(grams.values()), defaultdict(dict)
@@ -42,21 +39,31 @@ class PlainModel:
         return (count - discounts[min(count, 3)] + left_over * lower) / sum(followers.values())
 
     def bits_per_word(self, text: str) -> float:
-        chances = [self.probability(gram) / self.unknown_words ** (gram[-1] == "?") for gram in self.trigrams(text)]
+        chances = [self.probability(gram) for gram in self.trigrams(text)]
         return -sum(map(math.log2, chances)) / len(chances)
 
 
-@pytest.mark.parametrize(("max_words", "shard_tokens", "waves"), [(100_000, 1 << 20, 1), (900, 150, 2)])
-def test_scores_equal_a_plain_model_however_it_is_sharded(documents, texts, max_words, shard_tokens, waves):
+@pytest.mark.parametrize(
+    ("broadcast_words", "shard_tokens", "waves"), [(100_000, 1 << 20, 1), (900, 150, 2), (0, 2_000, 1)]
+)
+def test_scores_equal_a_plain_model_however_it_is_sharded(documents, texts, broadcast_words, shard_tokens, waves):
     bodies = [text.lower() for text in values(documents.where("doc_id < 150 AND n_chars < 4000"), "text")]
-    plain = PlainModel(bodies[::2], max_words)
-    model = train_trigram_model(texts(*bodies[::2]), max_words=max_words, shard_tokens=shard_tokens)
+    plain = PlainModel(bodies[::2])
+    model = train_trigram_model(texts(*bodies[::2]), broadcast_words=broadcast_words, shard_tokens=shard_tokens)
     # So many copies of one phrase that its shard is answered in several lanes.
     docs = texts(*bodies, *["of the " * 60] * 200)
     for text, bits in set(rows(with_perplexity(docs, model, waves), "text", "bits_per_word")):
         assert bits == pytest.approx(plain.bits_per_word(text), abs=1e-3)
 
 
+def test_a_rare_trusted_word_is_likelier_than_an_unseen_one(texts):
+    model = train_trigram_model(texts("the cat sat", "the dog sat", "the owl sat"), broadcast_words=2)
+    scored = with_perplexity(texts("the owl sat", "the elk sat", "the yak sat"), model, waves=1)
+    bits = dict(rows(scored, "text", "bits_per_word"))
+    assert len(model.vocabulary.value.words) == 2
+    assert bits["the owl sat"] < bits["the elk sat"] == bits["the yak sat"]
+
+
 def test_each_language_has_its_own_limit(frame):
     scores = [*[("a", bits) for bits in (1.0, 2.0, 2.0, 3.0)], ("b", 9.0), ("b", 10.0), (None, 5.0), ("c", None)]
     judged = keep_by_quantile(frame("lang string, bits_per_word double", scores), 0.5)
