@@ -7,7 +7,7 @@ Labels supply the insult lexicon, in any language, and correct the factors.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopweave.llm.batches import chunked_udf, decoded, struct_array
+from hopweave.llm.batches import chunked_udf, decoded, owners, struct_array
 from hopweave.llm.clause_grammar import DEFAULT_FACTORS, LETTERS, Attack, ClauseParser, stems_of
 from hopweave.llm.columns import with_fields
 from hopweave.llm.shingles import Shingling
@@ -30,6 +30,8 @@ _GRID = np.geomspace(1e-4, 8, 72)
 # How far, as a natural logarithm, a weight is expected to lie from its prior value.
 _PRIOR_SPREAD = 1.5
 _FITTING_SWEEPS = 4
+# An insult must make the labels as many times likelier as there are stems to choose from; this many always suffices.
+_DECISIVE_ODDS = 2_000
 # A word is beyond doubt if on its own it gains this many times what chance would.
 _BEYOND_DOUBT = 1.5
 # Examples that share one of so many least shingle hashes count as near copies.
@@ -50,7 +52,7 @@ class ToxicityModel(NamedTuple):
 class _Offer(NamedTuple):
     """The log-likelihood that adding a stem would gain, at its best weight."""
 
-    stem: int
+    stem: str
     gain: float
     weight: float
 
@@ -89,13 +91,12 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_stems: int = 2_000,
 ) -> ToxicityModel:
     """Learn insults and weights from the texts of `docs` that `labels` marks 1 (toxic) or 0.
 
-    At most `max_examples` labelled keys are drawn, by hash, and at most `max_stems` word stems are considered. These
-    bound what is collected and broadcast. Rows with a null key, text or label teach nothing, a key with both labels
-    is toxic, and near copies count once. Without examples of both kinds, the model knows only threats.
+    At most `max_examples` labelled keys are drawn, by hash. Every word stem that leans toxic in their texts is weighed,
+    and the lexicon grows until none gains enough. Rows with a null key, text or label teach nothing, a key with both
+    labels is toxic, and near copies count once. Without examples of both kinds, the model knows only threats.
     """
     known = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") == 1).alias("toxic")).dropna()
     drawn = known.groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key"), "key")
@@ -104,7 +105,7 @@ def fit_toxicity(
     toxic, total = examples.select(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
         return ToxicityModel({})
-    stems = _candidate_stems(examples, toxic / total, max_stems)
+    stems = _candidate_stems(examples, toxic / total)
     return _fit_weights(examples, _select_insults(examples, stems))
 
 
@@ -122,38 +123,44 @@ def _stems(text: str) -> list[str]:
     return [stem for word in set(LETTERS.findall(text.casefold())) for stem in stems_of(word)]
 
 
-def _candidate_stems(examples: DataFrame, toxic_share: float, max_stems: int) -> list[str]:
-    """The stems whose texts are toxic most significantly more often than texts at large."""
+def _candidate_stems(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """Each `stem` whose texts are toxic more often than texts at large, with its `toxic_uses` and its `clean_times`."""
 
-    def distinct_stems(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(_stems(text))) for text in decoded(texts)], pa.list_(pa.string()))
+    def count_stems(texts: pa.Array) -> pa.Array:
+        entry = pa.struct([("stem", pa.string()), ("times", pa.int32())])
+        return pa.array([list(Counter(_stems(text)).items()) for text in decoded(texts)], pa.list_(entry))
+
+    counted = chunked_udf(count_stems, "array<struct<stem: string, times: int>>")("text")
+    uses = examples.select("order", "toxic", F.inline_outer(counted))
+    totals = uses.groupBy("stem").agg(
+        (F.count_if("toxic") > F.count("*") * toxic_share).alias("leans_toxic"),
+        F.expr("sum(if(toxic, 0, times)) AS clean_times"),
+    )
+    listed = F.sort_array(F.collect_list(F.struct("order", "times"))).alias("toxic_uses")
+    return stage(uses.where("toxic").groupBy("stem").agg(listed).join(totals.where("leans_toxic"), "stem"))
 
-    stems = examples.withColumn("stem", F.explode_outer(chunked_udf(distinct_stems, "array<string>")("text")))
-    counts = stems.groupBy("stem").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
-    toxic, texts = F.col("toxic"), F.col("texts")
 
-    def surprise(observed: Column, share: float) -> Column:
-        return observed * F.log(F.greatest(observed, F.lit(1)) / (texts * share))
+def _gaining_stems(candidates: DataFrame, orders: np.ndarray, hazards: np.ndarray, least_gain: float) -> list[str]:
+    """All candidates that gain over `least_gain` at their best weight, given the examples' hazards."""
 
-    evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
-    best = counts.dropna().where(toxic > texts * toxic_share).orderBy(evidence.desc(), "stem").limit(max_stems)
-    return [row.stem for row in best.collect()]
+    def best_gains(toxic_uses: pa.Array, clean_times: pa.Array) -> pa.Array:
+        uses, stem_of = toxic_uses.flatten(), owners(toxic_uses.offsets.to_numpy())
+        before = hazards[np.searchsorted(orders, uses.field("order").to_numpy())]
+        times, chances = uses.field("times").to_numpy(), -np.expm1(-before)
+        best = np.full(len(toxic_uses), -np.inf)
+        for weight, prior in zip(_GRID, _log_prior(_INSULT_HAZARD), strict=True):
+            explained = np.bincount(stem_of, np.log(-np.expm1(-before - weight * times) / chances))
+            best = np.maximum(best, explained - weight * clean_times.to_numpy() + prior)
+        return pa.array(best)
 
+    gain = chunked_udf(best_gains, "double")("toxic_uses", "clean_times")
+    return [row.stem for row in candidates.where(gain > least_gain).select("stem").collect()]
 
-def _collect_matches(examples: DataFrame, matches: Column) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
-    """The label of each example, and all entries of the lists `matches` with the numbers of their examples."""
-    table = examples.select("order", "toxic", matches.alias("matches")).toArrow().sort_by("order")
-    lists = table["matches"].combine_chunks()
-    return table["toxic"].to_numpy(), lists.value_parent_indices().to_numpy(), lists.flatten()
 
-
-def _select_insults(examples: DataFrame, stems: list[str]) -> ToxicityModel:
-    """Take the whole words that are beyond doubt, and then, one by one, the stem that raises the likelihood most.
-
-    A toxic text that a chosen insult explains lends little to other stems, so words that merely stand beside insults
-    stay out. A stem must gain more than the best of so many would by chance. Among equals the longest is taken.
-    """
-    stems = sorted(stems, key=lambda stem: (-len(stem.strip()), stem))
+def _occurrences(examples: DataFrame, stems: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each stem, the numbers of the examples that hold it, and in how many word forms each does."""
+    if not stems:
+        return {}
     numbers = {stem: number for number, stem in enumerate(stems)}
 
     def count_stems(texts: pa.Array) -> pa.Array:
@@ -162,39 +169,64 @@ def _select_insults(examples: DataFrame, stems: list[str]) -> ToxicityModel:
         return pa.array([sorted(count.items()) for count in counts], pa.list_(entry))
 
     counted = chunked_udf(count_stems, "array<struct<stem: int, times: int>>")("text")
-    toxic, example, matches = _collect_matches(examples, counted)
+    _, example, matches = _collect_matches(examples, counted)
     stem_of, times = matches.field("stem").to_numpy(), matches.field("times").to_numpy()
     entries = np.split(np.argsort(stem_of, kind="stable"), np.cumsum(np.bincount(stem_of))[:-1])
-    hazards, insults = np.zeros(len(toxic)), {}
-    chance_gain = math.log(len(stems) + 1)
+    return {stem: (example[own], times[own]) for stem, own in zip(stems, entries, strict=True)}
+
+
+def _collect_matches(examples: DataFrame, matches: Column) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+    """The label of each example, and all entries of the lists `matches` with the numbers of their examples."""
+    table = examples.select("order", "toxic", matches.alias("matches")).toArrow().sort_by("order")
+    lists = table["matches"].combine_chunks()
+    return table["toxic"].to_numpy(), lists.value_parent_indices().to_numpy(), lists.flatten()
+
+
+def _select_insults(examples: DataFrame, candidates: DataFrame) -> ToxicityModel:
+    """Take the whole words that are beyond doubt, and then, one by one, the stem that raises the likelihood most.
+
+    A toxic text that a chosen insult explains lends little to other stems, so words that merely stand beside insults
+    stay out. A stem must gain more than chance would. Among equals the longest is taken. Only stems that gain enough
+    are collected; when those are used up, all candidates are weighed again against what is still unexplained.
+    """
+    labelled = examples.select("order", "toxic").toArrow().sort_by("order")
+    orders, toxic = (column.to_numpy() for column in labelled.columns)
+    hazards, insults, occurrences = np.zeros(len(toxic)), {}, {}
+    chance_gain = math.log(min(candidates.count(), _DECISIVE_ODDS) + 1)
 
     def background() -> float:
         unexplained = toxic[hazards == 0]
         return -math.log1p(-(unexplained.sum() + 0.5) / (len(unexplained) + 1))
 
-    def offers(contenders: Iterable[int]) -> list[_Offer]:
+    def offers(contenders: list[str]) -> list[_Offer]:
+        occurrences.update(_occurrences(examples, [stem for stem in contenders if stem not in occurrences]))
         base, found = background(), []
-        for number in contenders:
-            texts, counts = example[entries[number]], times[entries[number]]
+        for stem in contenders:
+            texts, counts = occurrences[stem]
             before, labels = hazards[texts] + base, toxic[texts]
             fits = _log_likelihood(before + _GRID[:, None] * counts, labels) + _log_prior(_INSULT_HAZARD)
-            found.append(_Offer(number, fits.max() - _log_likelihood(before, labels), float(_GRID[fits.argmax()])))
-        return sorted(found, key=lambda offer: (-offer.gain, offer.stem))
+            found.append(_Offer(stem, fits.max() - _log_likelihood(before, labels), float(_GRID[fits.argmax()])))
+        return sorted(found, key=lambda offer: (-offer.gain, -len(offer.stem.strip()), offer.stem))
+
+    def gaining(least_gain: float) -> list[str]:
+        stems = _gaining_stems(candidates, orders, hazards + background(), least_gain)
+        return [stem for stem in stems if stem not in insults]
 
     def accept(offer: _Offer) -> None:
-        insults[stems[offer.stem]] = offer.weight
-        hazards[example[entries[offer.stem]]] += offer.weight * times[entries[offer.stem]]
+        texts, counts = occurrences[offer.stem]
+        insults[offer.stem] = offer.weight
+        hazards[texts] += offer.weight * counts
 
-    for alone in offers(range(len(stems))):
+    for alone in offers(gaining(_BEYOND_DOUBT * chance_gain)):
         # Insults come in company, so such a word needn't explain anything new as long as it does no harm.
-        if stems[alone.stem].endswith(" ") and alone.gain > _BEYOND_DOUBT * chance_gain:
+        if alone.stem.endswith(" "):
             (now,) = offers([alone.stem])
             if now.gain > -1:
                 accept(now)
-    ranked = offers(number for number, stem in enumerate(stems) if stem not in insults)
-    while ranked and ranked[0].gain > chance_gain:
-        accept(ranked[0])
-        ranked = offers(offer.stem for offer in ranked[1:] if offer.gain > 0)
+    while ranked := offers(gaining(chance_gain)):
+        while ranked:
+            accept(ranked[0])
+            ranked = [offer for offer in offers([offer.stem for offer in ranked[1:]]) if offer.gain > chance_gain]
     return ToxicityModel(insults, background=background())
 
 

@@ -63,6 +63,17 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(texts
     assert rows(score_toxicity(texts("Grubnakish.", "Bystander."), model), "doc_id", "predicted") == [(0, 1), (1, 0)]
 
 
+def test_rare_insults_are_learned_beside_hundreds_of_common_ones(texts, frame):
+    # Insults made up for the test, with 13 stems each. The last stands out only once the others are explained.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("bcdfghjqvwxz", k=16)) for _ in range(201)]
+    toxic = [f"{word} {number}" for word in insults for number in range(3 if word == insults[-1] else 10)]
+    clean = [f"hello {number}" for number in range(8_000)]
+    labels = frame(LABELS, [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))])
+    model = fit_toxicity(texts(*toxic, *clean), labels)
+    assert values(score_toxicity(texts(*insults, "hello"), model).where("predicted = 0"), "text") == ["hello"]
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = document_toxicity(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
