@@ -20,9 +20,6 @@ from hopweave.operators.joins import skew_join, tiled_join
 from hopweave.operators.ranking import overall
 from hopweave.plans.staging import stage
 
-# The most words of a name that a question is searched for.
-NAME_WORDS = 5
-
 
 def answer_questions(questions: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per question: the `answer`, its `support`, the facts behind that as `evidence`, and their articles.
@@ -69,16 +66,27 @@ def _word_weights(facts: DataFrame) -> DataFrame:
     return uses.select("word", weight.alias("weight"))
 
 
+def _possible_names(asked: DataFrame, edges: DataFrame) -> DataFrame:
+    """As `src`, each phrase of a question that has the first word and the length of some name, however long.
+
+    Names are reduced to one row per first word, so a word that begins many of them doesn't multiply the questions.
+    The first hop compares the whole phrase.
+    """
+    names = edges.select(F.split("src", " ").alias("name"))
+    lengths = names.groupBy(F.col("name")[0].alias("word")).agg(F.collect_set(F.size("name")).alias("lengths"))
+    questions = asked.select("question_id", *OUTLETS, "asked_words").distinct()
+    starts = skew_join(questions.selectExpr("*", "posexplode(asked_words) AS (place, word)"), lengths, "word")
+    phrases = "explode(transform(lengths, length -> array_join(slice(asked_words, place + 1, length), ' '))) AS src"
+    return starts.selectExpr("question_id", *OUTLETS, "asked_words AS open_words", phrases).distinct()
+
+
 def _along_relations(asked: DataFrame, facts: DataFrame) -> DataFrame:
     """Each `word` that a walk from a named entity accounts for, with its `source`; `via` tells walks apart."""
     edges = facts.where("target_key != entity_key").withColumnsRenamed({"entity_key": "src", "target_key": "dst"})
     edges = directed(edges, "both").withColumn(
         "fact_words", F.array_except("fact_words", F.concat(_terms("src"), _terms("dst")))
     )
-    phrases = f"""array_distinct(flatten(transform(asked_words, (word, at) ->
-        transform(sequence(1, {NAME_WORDS}), length -> array_join(slice(asked_words, at + 1, length), ' ')))))"""
-    walks = asked.selectExpr("question_id", *OUTLETS, "asked_words AS open_words", f"explode({phrases}) AS src")
-    walks = walks.withColumns({"via": F.array("src"), "covers": F.array()}).distinct()
+    walks = stage(_possible_names(asked, edges)).withColumns({"via": F.array("src"), "covers": F.array()})
 
     found = []
     for hops in (1, 2):

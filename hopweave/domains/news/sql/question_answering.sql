@@ -19,7 +19,7 @@ WITH facts AS (
     WHERE src != dst
 ), first_steps AS (
     SELECT * FROM steps
-    WHERE len(words) > 0 AND len(string_split(src, ' ')) <= 5
+    WHERE len(words) > 0
       AND contains(' ' || array_to_string(asked, ' ') || ' ', ' ' || src || ' ')
 ), second_steps AS (
     SELECT a.question_id, [a.src, a.dst, b.dst] AS via, a.source AS first_source, a.words AS first_words, b.source,

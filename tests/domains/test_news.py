@@ -173,3 +173,15 @@ def test_answers_follow_relations_and_cite_only_their_support(frame, fetches):
         (6, None, True, None, [], [], []),
     ]
     assert values(found.where("support > 0"), "question_id") == [1, 4, 5]
+
+
+def test_walks_start_from_whole_names_of_any_length(frame, fetches):
+    six, forty = "The Royal Bank of New Avalon", " ".join(["The", *(f"Part{number}" for number in range(39))])
+    buyers = {six: "Acme", forty: "Zed", "The Royal Bank of Old Avalon": "Cy"}
+    notes = [note(buyer, f"{buyer} bought {name}.", target=name) for name, buyer in buyers.items()]
+    names = [six, forty, "the Royal Bank of New Camelot", "the Royal Bank of New"]
+    asked = [(number, "Post", "Times", f"Who bought {name}?") for number, name in enumerate(names)]
+    questions = frame("question_id bigint, outlet_a string, outlet_b string, question string", asked)
+    found = answers.answer_questions(questions, fetches(("p1", "Post", "", notes)))
+    expected = [(0, "acme", 1), (1, "zed", 1), (2, None, None), (3, None, None)]
+    assert rows(found, "question_id", "answer", "hops") == expected
