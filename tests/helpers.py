@@ -33,5 +33,11 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def selected_names(request) -> list[str]:
+    """The parameter `name` of each selected test that uses the requesting fixture in the fixture's own module."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params["name"] for item in own if request.fixturename in item.fixturenames]
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value

@@ -7,7 +7,7 @@ import pytest
 from hopweave.cli import find_queries
 from hopweave.domains import statements
 from tests.comparison import connect, difference
-from tests.helpers import plan
+from tests.helpers import plan, selected_names
 
 QUERIES = find_queries()
 STATED = sorted(set(QUERIES) & set(statements.names()))
@@ -21,9 +21,8 @@ def outcomes(request, spark, data_dir):
         result = QUERIES[name](spark, data_dir)
         return result, result.collect()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
+    yield {name: pool.submit(run, name) for name in selected_names(request)}
     pool.shutdown(cancel_futures=True)
 
 

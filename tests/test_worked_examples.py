@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hopweave.cli import find_queries
 from tests import worked
-from tests.helpers import in_order
+from tests.helpers import in_order, selected_names
 
 MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(worked.__path__, "tests.worked.")]
 EXAMPLES = {name: module for module in MODULES for name in module.EXPECTED}
@@ -49,9 +49,8 @@ def results(request, spark, tmp_path_factory):
         arbitrary = [column for column, _ in ARBITRARY.intersection(result.dtypes) if name not in GIVEN_IDS]
         return result.where(expected(name).condition).drop(*arbitrary).collect()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
+    yield {name: pool.submit(run, name) for name in selected_names(request)}
     pool.shutdown(cancel_futures=True)
 
 
