@@ -19,7 +19,8 @@ CHUNK_BYTES = 2 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Entry n masks the n lowest bytes of a 64-bit word.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -83,7 +84,7 @@ def split_words(texts: pa.Array) -> Words:
     octets = np.ndarray(len(data), "<u8", data.tobytes().lower() + bytes(8), strides=(1,))
     octet_offsets = offsets_of((lengths + 7) // 8)
     word, place = owners(octet_offsets), 8 * places(octet_offsets)
-    values = octets[starts[word] + place] & _LOW_BYTES[np.minimum(lengths[word] - place, 8)]
+    values = octets[starts[word] + place] & LOW_BYTES[np.minimum(lengths[word] - place, 8)]
     sums = group_sums(mix(values + place.astype(np.uint64) * GOLDEN), octet_offsets)
     return Words(mix(sums + lengths.astype(np.uint64)), lengths, np.searchsorted(starts, offsets))
 
