@@ -34,3 +34,8 @@ def unpack(frame: DataFrame, name: str) -> DataFrame:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` mentions it, also inside lambdas."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def seeded_digest(seed: int, key: str) -> Column:
+    """The SHA-256 of `<seed>:<key>` in hexadecimal: a draw that any system can repeat. A null key is read as empty."""
+    return F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(key).cast("string")), 256)
