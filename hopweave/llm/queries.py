@@ -1,8 +1,10 @@
-"""The corpus operators applied to the tables `documents` and `labels` of a data folder."""
+"""The corpus operators applied to the tables `documents`, `labels`, `benchmark` and `embeddings` of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.llm.clustering import Grid, assign_clusters, fit_centroids
+from hopweave.llm.importance import draw_by_importance, fit_importance, with_importance
 from hopweave.llm.jaccard_join import near_duplicate_groups
 from hopweave.llm.language import fit_languages, identify_language
 from hopweave.llm.mixing import mix_sources
@@ -12,12 +14,15 @@ from hopweave.llm.pii import find_personal_data, fit_span_classifier
 from hopweave.llm.pii_labelers import KINDS
 from hopweave.llm.quality_rules import judge_quality, measure_texts
 from hopweave.llm.sharding import assign_shards, write_shards
+from hopweave.llm.token_counts import fit_length_table, load_tokenizer, with_token_counts
 from hopweave.llm.toxicity import fit_toxicity, score_toxicity
+from hopweave.operators.ranking import overall
 from hopweave.plans.staging import scratch_path, stage, stage_and_release
 from hopweave.sources.files import read_table
 
 # Up to this many ids are broadcast, at about 32 bytes each; more are joined by shuffle.
 _BROADCAST_IDS = 2_000_000
+_CONTEXT_TOKENS = 2048
 
 
 def _fold(folds: int) -> Column:
@@ -114,3 +119,35 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked from a Jaccard similarity of 0.9 on three-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and in tokens, and whether it is too long for a context of 2,048 tokens."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), load_tokenizer()
+    counted = with_token_counts(docs, tokenizer, fit_length_table(docs, tokenizer))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > _CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and its rank in a draw of a quarter that favours those.
+
+    Documents of under 20 words take no part in the draw.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = with_importance(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")))
+    drawn = draw_by_importance(weighted.drop("text"), percent=25, min_words=20, seed=7, tie_break=[F.col("n_words")])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of eight clusters each sound embedding of 64 components falls in, and how tight that cluster is."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    clustering = fit_centroids(embeddings, Grid(dimensions=64, scale=1024), clusters=8, rounds=10, seed=3)
+    digests = clustering.summary.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        overall(clustering.summary, "sum(inertia)").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    assigned = assign_clusters(embeddings, clustering).join(F.broadcast(digests), "cluster")
+    return assigned.select("vec_id", "cluster", "distance", *digests.columns[1:])
