@@ -10,25 +10,21 @@ cancel as far as possible (reduced rank extrapolation; Sidi, "Vector extrapolati
 solution of large systems of equations and to PageRank computations", 2008), which about halves the joins.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.operators.ranking import overall
-from hopweave.plans.staging import checkpoint, measured, stage
-from hopweave.session import setting
-from hopweave.sinks.catalog import publish_bucketed, scratch_namespace
+from hopweave.plans.staging import checkpoint, measured, stage, stage_bucketed
+from hopweave.session import moved, shuffle_partitions, side_session
 
 PUSHES_PER_BLOCK = 8
 
 # A vertex's outgoing edges are cut into slices of about this size, so that a hub spreads over many buckets.
 EDGES_PER_SLICE = 10_000
-_EDGES_PER_BUCKET = 1_000_000
+_EDGES_PER_BUCKET = 100_000
 
 
 class NotConvergedError(RuntimeError):
@@ -45,7 +41,7 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    transitions, buckets = _bucketed(_transitions(vertices, edges, damping))
+    transitions = _bucketed(_transitions(vertices, edges, damping))
     state = transitions.where("share IS NULL").selectExpr("src AS id", "slices", "0D AS score", "1D AS residual0")
 
     for _ in range(0, max_iterations, PUSHES_PER_BLOCK):
@@ -53,12 +49,12 @@ def pagerank(
             state = _push(state, transitions, step)
         residuals = [f"residual{step}" for step in range(PUSHES_PER_BLOCK + 1)]
         products = ", ".join(f"sum({a} * {b})" for position, a in enumerate(residuals) for b in residuals[position:])
-        with _planned_once(state.sparkSession, buckets):
-            block, sums = measured(checkpoint, state, F.expr(f"array({products})"))
+        block, sums = measured(checkpoint, state, F.expr(f"array({products})"))
         state = _mix(block, residuals, _mixing_weights(sums, damping))
         # A residual of at most r everywhere leaves each score, and so their total, within a share r of the truth.
         if state.where(f"abs(residual0) > {tolerance / 2}").isEmpty():
-            return state.select("id", (F.col("score") / overall(state, "sum(score)")).alias("score"))
+            scores = moved(state, vertices.sparkSession)
+            return scores.select("id", (F.col("score") / overall(scores, "sum(score)")).alias("score"))
     raise NotConvergedError(f"PageRank didn't reach a tolerance of {tolerance} in {max_iterations} iterations")
 
 
@@ -81,23 +77,17 @@ def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataF
     return union_all([shares, own.selectExpr("src", "-1 AS slice", "src AS dst", "nvl(slices, 0) AS slices")])
 
 
-def _bucketed(transitions: DataFrame) -> tuple[DataFrame, int]:
-    namespace = scratch_namespace(transitions.sparkSession, "pagerank")
-    staged, edges = measured(stage, transitions, F.count("*"))
-    buckets = min(edges // _EDGES_PER_BUCKET + 1, int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return publish_bucketed(staged, f"{namespace}.transitions", ["src", "slice"], buckets), buckets
-
-
-@contextmanager
-def _planned_once(spark: SparkSession, buckets: int) -> Iterator[None]:
-    """Run a block as one job with a task per bucket.
+def _bucketed(transitions: DataFrame) -> DataFrame:
+    """The transitions in buckets, and in a session of their own that runs a block as one job with a task per bucket.
 
     Adaptive execution would plan the whole block anew after each shuffle and could improve nothing: the buckets fix
     the joins, hubs are already sliced, and what arrives at a vertex is summed before it is shuffled.
     """
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        with setting(spark, "spark.sql.shuffle.partitions", str(buckets)):
-            yield
+    spark = transitions.sparkSession
+    staged, edges = measured(stage, transitions, F.count("*"))
+    buckets = min(edges // _EDGES_PER_BUCKET + 1, shuffle_partitions(spark))
+    planned_once = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(buckets)}
+    return moved(stage_bucketed(staged, ["src", "slice"], buckets), side_session(spark, planned_once))
 
 
 def _push(state: DataFrame, transitions: DataFrame, step: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exact counts of distinct two-hop neighbours, without listing the pairs that pass through a hub."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.joins import skew_join, tiled_join, with_counts
@@ -17,11 +17,7 @@ def count_two_hop_ends(first: DataFrame, second: DataFrame) -> DataFrame:
     bitmaps = checkpoint(_bitmaps(second.select("via", "dst").dropna()))
     widths = bitmaps.groupBy("via").agg(F.expr("sum(bit_count(bits)) AS width"))
     links = checkpoint(skew_join(first.select("src", "via").distinct(), widths, "via"))
-    # Two independent 64-bit hashes name a set of middle vertices.
-    sources = links.groupBy("src").agg(
-        F.expr("struct(bit_xor(xxhash64(0, via)), bit_xor(xxhash64(1, via))) AS class"),
-        F.expr("max(struct(width, via)) AS widest"),
-    )
+    sources = links.groupBy("src").agg(set_digest("via").alias("class"), F.expr("max(struct(width, via)) AS widest"))
     sources = checkpoint(sources)
     examples = sources.groupBy("class", F.expr("widest.via AS widest")).agg(F.min("src").alias("src"))
     others = checkpoint(skew_join(links, examples, "src").where("via != widest").select("class", "widest", "via"))
@@ -33,6 +29,11 @@ def count_two_hop_ends(first: DataFrame, second: DataFrame) -> DataFrame:
     return with_counts(sources, totals, "class").selectExpr("src", "widest.width + added AS ends")
 
 
+def set_digest(column: str) -> Column:
+    """An aggregate that names the set of a group's values, which must be distinct, by two independent 64-bit hashes."""
+    return F.expr(f"struct(bit_xor(xxhash64(0, {column})), bit_xor(xxhash64(1, {column})))")
+
+
 def _bitmaps(second: DataFrame) -> DataFrame:
     """The ends of each `via` as the `bits` of numbered 64-bit `word`s."""
     words = second.groupBy("via", F.expr("(dst - pmod(dst, 64)) div 64 AS word"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hopweave.operators.dedup import union_all
 from hopweave.plans.staging import measured, stage
+from hopweave.session import shuffle_partitions
 
 # A task pairs at most about this many rows of one key from each side.
 TILE_ROWS = 1_000
@@ -93,7 +94,7 @@ def _tile(left: Side, right: Side, measure_now: bool = False) -> tuple[DataFrame
     sizes = union_all(side.toDF(*names, "is_left") for side in sides).groupBy(*names)
     sizes = sizes.agg(F.count_if("is_left").alias("lefts"), F.expr("count_if(NOT is_left) AS rights"))
     # An explicit number keeps adaptive execution from merging tiles that look small.
-    partitions, large_keys = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), None
+    partitions, large_keys = shuffle_partitions(left.rows.sparkSession), None
     is_large = f"lefts > {left.tile_rows} OR rights > {right.tile_rows}"
 
     def grids_of(keys: DataFrame) -> DataFrame:

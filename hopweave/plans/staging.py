@@ -11,6 +11,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hopweave.session import setting
 from hopweave.sources.folders import Folder
@@ -58,6 +59,25 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _copy(frame, scratch_path(frame.sparkSession, "stage"), partition_by)
 
 
+def stage_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like `stage`, with the copy bucketed and sorted by `keys`, none of which may be hot.
+
+    Spark keeps a bucket layout only for catalog tables, so the copy is one just long enough to be opened.
+    """
+    spark, name = frame.sparkSession, unique_name("staged")
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "stage"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def row_identity() -> Column:
+    """A hash of a row's place in its Parquet file. It tells equal rows apart, and is the same whenever they are read."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 @contextmanager
 def staged_briefly(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, for a large copy that is needed only inside the block and is removed at its end."""

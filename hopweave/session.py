@@ -3,10 +3,12 @@
 Results don't depend on these settings, so any existing session works too.
 """
 
+import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +32,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and changed setting, its original value and the number of blocks that are still open.
+_changes: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_changes_lock = threading.Lock()
+
 
 def build_session(
     name: str = "hopweave", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,12 +47,47 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session of the same application, with `settings` that no query of `spark` should be planned under."""
+    side = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if side.conf.isModifiable(name)}
+    for name, value in (inherited | dict(settings)).items():
+        side.conf.set(name, value)
+    return side
+
+
+def moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same frame in another session of its application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's SQL settings for the jobs that run inside the block."""
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting of memory or disk use while the block runs; for one that changes plans use `side_session`.
+
+    Concurrent queries see the change too. Blocks may overlap in any order: the last to end restores the first value.
+    """
+    key = spark, name
+    with _changes_lock:
+        original, blocks = _changes.get(key) or (spark.conf.get(name), 0)
+        spark.conf.set(name, value)
+        _changes[key] = original, blocks + 1
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        with _changes_lock:
+            original, blocks = _changes.pop(key)
+            if blocks > 1:
+                _changes[key] = original, blocks - 1
+            else:
+                spark.conf.set(name, original)
