@@ -3,21 +3,17 @@
 import os
 import re
 from collections.abc import Mapping
-from datetime import date
-from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.graph.declaration import DeclarationError, TableName, load_graph
 from hopweave.graph.model import PropertyGraph
+from hopweave.sources.jdbc import CONNECTIONS, read_jdbc
 from hopweave.sources.lakehouse import LAKEHOUSE_TYPES, SESSION_CATALOG, catalog_settings, spark_catalog_name
 
 Catalog = Mapping[str, Any]
 
-# How many connections read one relational table, unless its catalog sets `connections` under `jdbc`.
-CONNECTIONS = 16
-
 
 def connect_graph(spark: SparkSession, declaration: Mapping[str, Any]) -> PropertyGraph:
     """The graph of a declaration, with each table read in place from the catalog that it names.
@@ -54,41 +50,22 @@ def session_settings(declaration: Mapping[str, Any]) -> dict[str, str]:
 def read_external(spark: SparkSession, catalog: Catalog, name: TableName) -> DataFrame:
     """One table of a catalog. Filters and column choices are pushed down as far as its connector allows.
 
-    A relational table is read over several connections, in ranges of its key, whose bounds the database is asked for.
+    A relational table is split by its key; see `read_jdbc`. A catalog may set `connections` and `keyHash` under `jdbc`.
     """
     if catalog["type"] in LAKEHOUSE_TYPES:
         return spark.table(f"`{spark_catalog_name(catalog)}`.`{name.schema}`.`{name.table}`")
     source, options = reader_settings(catalog, name)
-    column = options.get("partitionColumn", name.key)
-    if source == "jdbc" and column and "lowerBound" not in options:
-        least, greatest = spark.read.load(format=source, **bounds_options(options, column)).first()
-        options = range_options(options, column, least, greatest, catalog["jdbc"].get("connections", CONNECTIONS))
+    if source == "jdbc":
+        jdbc = catalog["jdbc"]
+        return read_jdbc(spark, options, name.key, int(jdbc.get("connections", CONNECTIONS)), jdbc.get("keyHash"))
     return spark.read.load(format=source, **options)
 
 
-def bounds_options(options: Mapping[str, str], column: str) -> dict[str, str]:
-    """The options that have the database itself find the least and greatest value of a column."""
-    bounds = f"SELECT min({column}) AS least_key, max({column}) AS greatest_key FROM {options['dbtable']}"
-    return {**_unsplit(options), "dbtable": f"({bounds}) bounds"}
-
-
-def range_options(
-    options: Mapping[str, str], column: str, least: Any, greatest: Any, connections: int
-) -> dict[str, str]:
-    """The options that split a read by a column of numbers or times. Other keys, and empty tables, aren't split."""
-    if isinstance(least, int | float | Decimal):
-        least, greatest = (min(max(int(bound), -(2**63)), 2**63 - 1) for bound in (least, greatest))
-    elif not isinstance(least, date):
-        return _unsplit(options)
-    ranges = {"partitionColumn": column, "lowerBound": str(least), "upperBound": str(greatest)}
-    return {"numPartitions": str(connections), **options, **ranges}
-
-
 def reader_settings(catalog: Catalog, name: TableName) -> tuple[str, dict[str, str]]:
     """The Spark data source and options that read a table.
 
     A catalog's `tables` may hold further options per table, such as the `schema` of documents or, for a
-    relational table whose key is text, a `partitionColumn` of numbers or times.
+    relational table, a `partitionColumn` other than its key.
     """
     if "jdbc" in catalog:
         jdbc = catalog["jdbc"]
@@ -117,10 +94,6 @@ def _catalogs(declaration: Mapping[str, Any]) -> dict[str, Catalog]:
     return {entry["name"]: entry for entry in declaration.get("catalogs") or declaration.get("catalog", [])}
 
 
-def _unsplit(options: Mapping[str, str]) -> dict[str, str]:
-    return {name: value for name, value in options.items() if name != "partitionColumn"}
-
-
 def _from_environment(setting: str) -> str:
     def value(variable: re.Match) -> str:
         if variable[1] not in os.environ:
