@@ -28,7 +28,16 @@ def load_logs(files: DataFrame, store: TableStore) -> None:
 
     The event table keeps every record; the side tables hold each entity and link once.
     """
-    entries = stage(audit.with_namings(audit.log_entries(files)))
+    _load(audit.log_entries(files), files, store)
+
+
+def load_log_folder(path: str, store: TableStore) -> None:
+    """`load_logs` for the JSON files below a folder, which may be far larger than a task's memory."""
+    _load(*audit.read_log_folder(store.spark, path), store)
+
+
+def _load(entries: DataFrame, files: DataFrame, store: TableStore) -> None:
+    entries = stage(audit.with_namings(entries))
     records = entries.where("record_no > 0")
     session_attributes = ["identity_id", "creation_date", "mfa_authenticated", "session_issuer"]
     links = audit.namings(records).where("event_id != ''").withColumn("resource_id", audit.resource_id())

@@ -4,7 +4,7 @@ Logs repeat and contradict themselves, so every entity takes its attributes from
 id is the empty string.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.domains.audit.request_types import REQUEST_NAME, REQUEST_TYPE
@@ -12,19 +12,22 @@ from hopweave.functions.columns import evaluated_once
 from hopweave.functions.nested import explode_numbered, with_document
 from hopweave.functions.text import content_hash
 from hopweave.functions.times import zulu_time
-from hopweave.operators.dedup import first_per_key
+from hopweave.operators.dedup import first_per_key, union_all
+from hopweave.operators.joins import skew_join
+from hopweave.sources.files import with_file_ids
+from hopweave.sources.json_lists import read_json_lists
 
 RECORD_ORDER = ["file_id", "record_no"]
 NAMING_ORDER = [*RECORD_ORDER, "naming_no"]
 
-_LOG = """struct<Records: array<struct<
+_RECORD = """struct<
     eventID: string, eventTime: string, eventSource: string, eventName: string,
     sourceIPAddress: string, userAgent: string,
     userIdentity: struct<
         type: string, principalId: string, arn: string, accountId: string, userName: string,
         sessionContext: struct<
             attributes: struct<creationDate: string, mfaAuthenticated: string>, sessionIssuer: string>>,
-    requestParameters: string, responseElements: string>>>"""
+    requestParameters: string, responseElements: string>"""
 _RESPONSE = """struct<instancesSet: struct<items: array<struct<
     instanceId: string, previousState: struct<name: string>, currentState: struct<name: string>>>>>"""
 
@@ -51,15 +54,24 @@ _PLAIN_COLUMNS = {
 
 def log_entries(files: DataFrame) -> DataFrame:
     """One flat row per record, and one with `record_no` 0 for each file that isn't a list of records."""
-    logs = with_document(files, "body", _LOG).selectExpr("file_id", "document.Records AS records")
-    listed = logs.selectExpr("file_id", "records IS NULL AS unreadable", "records")
+    logs = with_document(files, "body", f"struct<Records: array<{_RECORD}>>")
+    listed = logs.selectExpr("file_id", "document.Records IS NULL AS unreadable", "document.Records AS records")
     entries = listed.selectExpr("file_id", "unreadable", "posexplode_outer(records) AS (position, record)")
-    parts = entries.where("unreadable OR record IS NOT NULL").selectExpr(
-        "file_id",
-        "coalesce(position + 1, 0) AS record_no",
-        "record.*",
-        "record.userIdentity.sessionContext.attributes.*",
-    )
+    kept = entries.where("unreadable OR record IS NOT NULL")
+    return _flat(kept.selectExpr("file_id", "coalesce(position + 1, 0) AS record_no", "record"))
+
+
+def read_log_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The `log_entries` of the JSON files below `path`, however large, and each one's `file_id` and `file_name`."""
+    lists = read_json_lists(spark, path, "Records")
+    files = with_file_ids(lists.files)
+    records = with_document(skew_join(lists.entries, files, "file_name"), "entry", _RECORD, "record")
+    unreadable = files.where("NOT readable").selectExpr("file_id", "0L AS record_no")
+    return _flat(union_all([records.where("record IS NOT NULL"), unreadable])), files
+
+
+def _flat(entries: DataFrame) -> DataFrame:
+    parts = entries.selectExpr(*RECORD_ORDER, "record.*", "record.userIdentity.sessionContext.attributes.*")
     columns = {
         **{name: F.expr(sql) for name, sql in _PLAIN_COLUMNS.items()},
         "event_time": zulu_time("eventTime"),

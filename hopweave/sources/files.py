@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.functions.nested import explode_numbered, with_document
+from hopweave.functions.nested import with_document
 from hopweave.functions.text import trim
 from hopweave.operators.ordered import number_rows
 from hopweave.plans.staging import stage
@@ -64,24 +64,17 @@ def read_csv_folder(
 def read_documents(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
     """One row per file below `path`: `file_id`, `file_name`, `modified_at` and the whole text as `body`.
 
-    Ids follow the order of arrival: modification time, then name.
+    For documents too large for one value, see `json_lists`.
     """
-    files = _whole_files(spark, path)
-    # Numbering needs only the listing, so the bodies are read once and never sorted.
-    listing = number_rows(files.drop("body"), "file_id", order=["modified_at", "file_name"], first=first_id)
-    return files.join(stage(listing.drop("modified_at")), "file_name")
-
-
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("path AS file_name", "modificationTime AS modified_at", "string(content) AS body")
+    files = files.selectExpr("path AS file_name", "modificationTime AS modified_at", "string(content) AS body")
+    # Numbering needs only the listing, so the bodies are read once and never sorted.
+    return files.join(with_file_ids(files.drop("body"), first_id).drop("modified_at"), "file_name")
 
 
-def read_json_records(spark: SparkSession, path: str, field: str, schema: str) -> DataFrame:
-    """The entries of the list `field` in every JSON file: `file_name`, `record_no` and `record`."""
-    documents = with_document(_whole_files(spark, path), "body", f"struct<`{field}`: array<{schema}>>")
-    lists = documents.selectExpr("file_name", f"document.`{field}` AS records")
-    return explode_numbered(lists, "records", "record", "record_no")
+def with_file_ids(listing: DataFrame, first_id: int = 1) -> DataFrame:
+    """Add `file_id`, which numbers files in the order of their arrival: by `modified_at`, then by `file_name`."""
+    return stage(number_rows(listing, "file_id", order=["modified_at", "file_name"], first=first_id))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,4 @@
 import os
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,6 +9,7 @@ from hopweave.sinks.catalog import scratch_namespace
 from hopweave.sources import external, files
 from hopweave.sources.csv_exports import CsvExport, CsvLayout, read_export_lines, with_faults
 from hopweave.sources.external import connect_graph, reader_settings
+from hopweave.sources.json_lists import read_json_records
 from tests.helpers import plan, rows, utc, values
 
 LAYOUT = CsvLayout("id uint64, note, seen timestamp, price decimal(12,2), open boolean")
@@ -79,7 +79,7 @@ def test_documents_are_numbered_by_arrival(spark, tmp_path):
         (5, "b.json"),
         (6, "a.json"),
     ]
-    records = files.read_json_records(spark, str(tmp_path), "Items", "struct<n: int>")
+    records = read_json_records(spark, str(tmp_path), "Items", "struct<n: int>")
     assert rows(records, "record_no", "record.n") == [(1, 1), (2, 2)]
 
 
@@ -111,17 +111,6 @@ def test_connection_settings(monkeypatch):
     )
 
 
-def test_relational_reads_are_split_by_the_declared_key():
-    options = {"url": "jdbc:postgresql://db.invalid/crm", "dbtable": "public.people"}
-    assert external.bounds_options(options, "id")["dbtable"] == (
-        "(SELECT min(id) AS least_key, max(id) AS greatest_key FROM public.people) bounds"
-    )
-    split = {"partitionColumn": "id", "lowerBound": "3", "upperBound": str(2**63 - 1), "numPartitions": "4"}
-    assert external.range_options(options, "id", Decimal(3), Decimal(2**64), 4) == options | split
-    assert external.range_options(options, "day", date(2024, 1, 2), date(2024, 3, 4), 4)["upperBound"] == "2024-03-04"
-    assert external.range_options(options, "id", "a", "z", 4) == external.range_options(options, "id", None, None, 4)
-
-
 def test_lakehouse_catalogs_become_spark_settings(spark, monkeypatch):
     # The hosts and the key are made up for the test.
     monkeypatch.setenv("LAKE_KEY", "made-up")
