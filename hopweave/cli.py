@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave import domains
-from hopweave.domains.audit.load import load_logs, load_valid_events
+from hopweave.domains.audit.load import load_log_folder, load_logs, load_valid_events
 from hopweave.domains.calls import call_graph
 from hopweave.domains.clinic import oncology_tables
 from hopweave.domains.exports.layouts import EXPORT_LAYOUTS
@@ -27,7 +27,7 @@ from hopweave.session import build_session
 from hopweave.sinks.catalog import create_namespace, expose
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import read_export_lines
-from hopweave.sources.files import read_csv_folder, read_documents
+from hopweave.sources.files import read_csv_folder
 from hopweave.streaming.feeds import FILES_PER_BATCH, stream_files, stream_topics
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -37,7 +37,6 @@ TABLE_JOBS = {
     "validate-audit-events": load_valid_events,
     "load-cves": load_cves,
     "import-dictionaries": imports.import_dictionaries,
-    "sync-subscriptions": subscriptions.sync_subscriptions,
     "replace-ip-feeds": feeds.replace_ip_sets,
     "extend-domain-feeds": feeds.extend_family_pulses,
     "convert-malware-events": malware_events.convert_events,
@@ -84,8 +83,12 @@ def convert_csv(spark: SparkSession, source: str, output: str) -> None:
 
 
 def load_audit_logs(spark: SparkSession, source: str, output: str, parquet: bool = False) -> None:
-    """Load a folder of JSON audit logs, or a Parquet table of their bodies, into tables."""
-    load_logs(spark.read.parquet(source) if parquet else read_documents(spark, source), TableStore(spark, output))
+    """Load a folder of JSON audit logs of any size, or a Parquet table of their bodies, into tables."""
+    store = TableStore(spark, output)
+    if parquet:
+        load_logs(spark.read.parquet(source), store)
+    else:
+        load_log_folder(source, store)
 
 
 def import_pulses(spark: SparkSession, source: str, output: str, parquet: bool = False) -> None:
@@ -97,6 +100,11 @@ def import_pulses(spark: SparkSession, source: str, output: str, parquet: bool =
         imports.import_pulse_folder(source, store)
 
 
+def sync_subscriptions(spark: SparkSession, source: str, namespace: str) -> None:
+    """Apply the pulses and subscription events downloaded since the last run to catalog tables."""
+    subscriptions.sync_subscriptions(spark.read.parquet(source), namespace)
+
+
 def load_transfers(spark: SparkSession, source: str, table: str, start: str, end: str) -> None:
     """Add the daily folders of token transfers from a start to an end date to a catalog table."""
     print("added:", *load_dates(spark, source, table, start, end))
@@ -140,7 +148,7 @@ def ingest_topics(
 ) -> None:
     """Stream the JSON banking messages of the Kafka topics that match a pattern into catalog tables."""
     feed = topic_feed(stream_topics(spark, servers, topics, messages_per_batch))
-    follow_into_catalog(feed, namespace, output, interval).awaitTermination()
+    follow_into_catalog(feed, namespace, output, interval).wait()
 
 
 def trace_lineage(
@@ -189,6 +197,7 @@ COMMANDS = (
     convert_csv,
     load_audit_logs,
     import_pulses,
+    sync_subscriptions,
     load_transfers,
     find_fraud_suspects,
     publish_oncology,

@@ -10,9 +10,9 @@ from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
-from hopweave.operators.merge import update_where
 from hopweave.operators.ranking import top_k
 from hopweave.plans.staging import checkpoint
+from hopweave.sinks.keyed import KeyedTable
 from hopweave.sinks.store import TableStore
 
 _CODE = ["icd_code", "icd_version"]
@@ -76,9 +76,21 @@ def diagnosis_titles(graph: PropertyGraph) -> DataFrame:
     )
 
 
-def correct_patient(store: TableStore, patient_id: str, values: Mapping[str, Column]) -> None:
-    """Set columns of one stored patient. Readers see the old table until the new one is complete."""
-    store.commit({"patient": update_where(store["patient"], F.col("patient_id") == patient_id, values)})
+def publish_patients(patients: DataFrame, name: str, parts: int | None = None) -> KeyedTable:
+    """Add patients to the catalog table `name`, laid out so that single ones are cheap to correct."""
+    table = KeyedTable.ensure(patients.sparkSession, name, patients.schema, ["patient_id"], parts)
+    table.upsert(patients)
+    return table
+
+
+def patient_graph(table: KeyedTable) -> PropertyGraph:
+    """The published patients as vertices, always as they are now."""
+    return PropertyGraph().add_vertices("Patient", table.rows, "patient_id")
+
+
+def correct_patient(table: KeyedTable, patient_id: str, values: Mapping[str, Column]) -> None:
+    """Set columns of one published patient. Readers see that patient's old partition until the new one is complete."""
+    table.update(F.col("patient_id") == patient_id, values)
 
 
 def recurring_conditions(patients: DataFrame, least_occurrences: int, k: int) -> DataFrame:

@@ -8,6 +8,7 @@ from hopweave.domains.clinic.dictionaries import CLINIC_TABLES
 from hopweave.functions.elements import element_id
 from hopweave.functions.nested import list_length
 from hopweave.operators.dedup import union_all
+from hopweave.plans.staging import stage
 from hopweave.sinks.catalog import scratch_namespace
 from hopweave.sinks.store import TableStore
 from hopweave.sources.csv_exports import CsvExport
@@ -114,13 +115,13 @@ def hospital_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_update_reread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the age of patient 031 in a stored table; show the same graph's patients before and after.
 
-    The graph is a mapping, not a copy, so it sees the change without being reloaded. One row per patient.
+    Only that patient's partition is rewritten. The graph is a mapping, not a copy, so it sees the change without being
+    reloaded. One row per patient.
     """
-    store = TableStore.scratch(spark, "patients")
-    store.commit({"patient": _patients(spark, data_dir)})
-    graph = hospital.stored_graph(store)
-    before = graph.vertices("Patient").selectExpr("id", "age_at_initial_diagnosis AS age_before")
-    hospital.correct_patient(store, "031", {"age_at_initial_diagnosis": F.lit(99)})
+    table = hospital.publish_patients(_patients(spark, data_dir), f"{scratch_namespace(spark, 'clinic')}.patient")
+    graph = hospital.patient_graph(table)
+    before = stage(graph.vertices("Patient").selectExpr("id", "age_at_initial_diagnosis AS age_before"))
+    hospital.correct_patient(table, "031", {"age_at_initial_diagnosis": F.lit(99)})
     return graph.vertices("Patient").join(before, "id").select(
         element_id("Patient", "id").alias("element_id"),
         "sex",

@@ -42,7 +42,7 @@ def load_snapshot(feed: DataFrame, store: TableStore) -> None:
     """Load a batch of messages into the tables that `follow_feed` continues. Later calls do nothing."""
     if not store.mark(_SNAPSHOT_LOADED):
         texts = stage(_field_texts(classify(feed)), partition_by=["destination"])
-        store.commit(append=_tables(texts), marks={_SNAPSHOT_LOADED: True})
+        store.commit(append=_tables(texts), marks={_SNAPSHOT_LOADED: 1})
 
 
 def deliveries(store: TableStore) -> DataFrame:

@@ -7,39 +7,38 @@ from pyspark.sql.streaming import StreamingQuery
 from hopweave.domains.finance.messages import MESSAGE_FIELDS, RECORD_TYPES, classify, field_type, typed_field
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import with_counts
-from hopweave.plans.staging import unique_name
-from hopweave.sinks.catalog import adopt_partitions, create_namespace, create_table
+from hopweave.plans.concurrency import run_each
+from hopweave.sinks.catalog import create_namespace
 from hopweave.sources.folders import Folder
-from hopweave.streaming.ingest import start
+from hopweave.streaming.ingest import Streams, append_to_table, scheduled
 
 # How a value of each type is written so that equal values have equal text. Other types are simply cast.
 _CANONICAL_TEXT = {"timestamp": "string(unix_micros({}))", "double": "string({} + 0D)"}
 
 
-def follow_into_catalog(feed: DataFrame, namespace: str, root: str, interval: str | None = None) -> StreamingQuery:
+def follow_into_catalog(feed: DataFrame, namespace: str, root: str, interval: str | None = None) -> Streams:
     """Append each record to the table of its lower-cased label in `namespace`, skipping other messages.
 
-    Files and progress are kept under `root`, from where a later call resumes. A batch is parsed and written once, to a
-    new folder, and then added to each table as the partition `batch_no`. That shows its rows all at once, and has no
-    effect on a table that already got the batch before a crash. For broker messages, pass their `topic_feed`.
+    One stream parses the feed and files its records by label, and a stream per table reads just its own label's files.
+    So a message is parsed once however many tables there are, and the catalog holds nothing per batch. Files and
+    progress are kept under `root`, from where a later call resumes. For broker messages, pass their `topic_feed`.
     """
     spark = feed.sparkSession
     root = Folder(spark, root).uri()
     create_namespace(spark, namespace)
-    for label, kind in RECORD_TYPES.items():
-        columns = ", ".join([*(f"{name} {field_type(name)}" for name in kind.fields), "batch_no bigint"])
-        create_table(spark, _table(namespace, label), columns, ["batch_no"], f"{root}/tables/{label.lower()}")
+    fields = [typed_field(name, f"document.{name}").alias(name) for name in MESSAGE_FIELDS]
+    typed = classify(feed).where("record_key IS NOT NULL").select(*fields, "destination")
+    parsing = scheduled(typed.writeStream.partitionBy("destination"), f"{root}/records/progress", interval)
+    parsing = parsing.start(f"{root}/records/rows", format="parquet")
+    if interval is None:
+        parsing.awaitTermination()
 
-    def append(records: DataFrame, batch_no: int) -> None:
-        batch = Folder(spark, f"{root}/batches/{unique_name(str(batch_no))}")
-        records.write.partitionBy("destination").parquet(batch.path)
-        for label in RECORD_TYPES:
-            if batch.holds(part := f"destination={label}"):
-                adopt_partitions(spark, _table(namespace, label), {f"{batch.path}/{part}": {"batch_no": batch_no}})
+    def fill_table(label: str) -> StreamingQuery:
+        records = spark.readStream.schema(typed.schema).parquet(f"{root}/records/rows")
+        own = records.where(F.col("destination") == label).select(*RECORD_TYPES[label].fields)
+        return append_to_table(own, _table(namespace, label), f"{root}/tables/{label.lower()}", interval)
 
-    fields = [typed_field(name, f"document.{name}").alias(name) for name in MESSAGE_FIELDS]
-    typed = classify(feed).where("record_key IS NOT NULL").select("destination", *fields)
-    return start(typed.writeStream.foreachBatch(append), f"{root}/progress", interval)
+    return Streams(parsing, run_each(spark, fill_table, RECORD_TYPES))
 
 
 def field_report(spark: SparkSession, namespace: str) -> DataFrame:

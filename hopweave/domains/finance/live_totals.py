@@ -1,16 +1,13 @@
 """Transfer totals per account, kept current as the feed arrives."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopweave.domains.finance.messages import read_records
 from hopweave.functions.times import during
-from hopweave.sinks.store import TableStore, Upsert
-from hopweave.streaming.ingest import Commit, follow
+from hopweave.sinks.store import TableStore
+from hopweave.streaming.ingest import Commit, first_deliveries, follow
 
 _TABLE = "transfer_totals"
 _SIDES = ("out", "in")
@@ -27,32 +24,16 @@ def follow_totals(
     """Keep the totals of the transfers made from `start` until `end`.
 
     There is no watermark, because a redelivery must count once however late it comes; the state is bounded by the
-    period instead. Each batch writes only the accounts that it changed. Amounts are added as they are read.
+    period instead. Each batch writes what it adds to the accounts that it concerns, and nothing for the others.
     """
 
-    def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    def save(changed: DataFrame, commit: Commit) -> None:
-        commit(upsert={_TABLE: Upsert(changed, ["account_id"])})
+    def save(records: DataFrame, commit: Commit) -> None:
+        commit(append={_TABLE: _added_up(_contributions(records))})
 
     records = read_records(feed, ["Account", "AccountTransferAccount"], ["amount", "createTime"])
     relevant = records.where((F.col("label") == "Account") | during("createTime", start, end))
-    relevant = relevant.select("label", "id", "src", "dst", "amount")
-    # The state store has no map-side combine, so a storm of redeliveries is thinned out before it meets in one task.
-    once = relevant.mapInArrow(without_local_repeats, relevant.schema).dropDuplicates(["label", "id"])
-    sides = once.selectExpr(_ACCOUNTS_CONCERNED, "amount")
-
-    measures = ["bool_or(side = 'opened') AS opened"]
-    for side in _SIDES:
-        measures += [
-            f"count_if(side = '{side}') AS {side}_count",
-            f"sum(if(side = '{side}', amount, NULL)) AS {side}_sum",
-            f"max(if(side = '{side}', amount, NULL)) AS {side}_max",
-        ]
-    totals = sides.where("account_id IS NOT NULL").groupBy("account_id").agg(*map(F.expr, measures))
-    return follow(totals, store, _TABLE, save, "update", interval)
+    once = first_deliveries(relevant, ["label", "id"], ["src", "dst", "amount"])
+    return follow(once, store, _TABLE, save, "update", interval)
 
 
 def current_totals(store: TableStore) -> DataFrame:
@@ -64,4 +45,23 @@ def current_totals(store: TableStore) -> DataFrame:
             f"double(coalesce({side}_sum, 0)) AS {side}_sum",
             f"double(coalesce({side}_max, -1)) AS {side}_max",
         ]
-    return store[_TABLE].where("opened").selectExpr(*columns)
+    return _added_up(store[_TABLE]).where("opened").selectExpr(*columns)
+
+
+def compact_totals(store: TableStore) -> None:
+    """Fold the batches so far into one row per account, which keeps reads cheap. The stream must not be running."""
+    store.commit({_TABLE: _added_up(store[_TABLE])})
+
+
+def _contributions(records: DataFrame) -> DataFrame:
+    columns = ["account_id", "side = 'opened' AS opened"]
+    for side in _SIDES:
+        columns.append(f"bigint(side = '{side}') AS {side}_count")
+        columns += [f"if(side = '{side}', amount, NULL) AS {side}_{measure}" for measure in ("sum", "max")]
+    return records.selectExpr(_ACCOUNTS_CONCERNED, "amount").where("account_id IS NOT NULL").selectExpr(*columns)
+
+
+def _added_up(contributions: DataFrame) -> DataFrame:
+    measures = [name for name in contributions.columns if name != "account_id"]
+    totals = [(F.sum if name.endswith(("_count", "_sum")) else F.max)(name).alias(name) for name in measures]
+    return contributions.groupBy("account_id").agg(*totals)

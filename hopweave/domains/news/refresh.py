@@ -12,7 +12,7 @@ from hopweave.operators.joins import keep_known, with_counts
 from hopweave.operators.merge import absent_rows, combined
 from hopweave.operators.ordered import running_max, with_running
 from hopweave.plans.staging import stage
-from hopweave.sinks.store import TableStore, Upsert
+from hopweave.sinks.store import TableStore
 from hopweave.streaming.ingest import Commit, follow
 
 
@@ -25,7 +25,7 @@ def follow_fetches(
 ) -> StreamingQuery:
     """Process each fetch whose body differs from the previous fetch of its url, by `fetch_id`.
 
-    `fetch` logs every content hash, and `article` has each url's current one and its counters. `extraction` gains the
+    `fetch` logs every content hash, and `article` the new state of each fetched url. `extraction` gains the
     rows of changed articles, which supersede their earlier ones. Nothing is rewritten for other articles.
 
     Fetches may come in any order or twice. If a late one turns an already skipped fetch into the article's last
@@ -34,9 +34,14 @@ def follow_fetches(
     return follow(fetches, store, "fetches", partial(_refresh, store, archive), interval=interval)
 
 
+def stored_articles(store: TableStore) -> DataFrame:
+    """Each url's current content hash and counters."""
+    return store.latest("article", ["url"])
+
+
 def stored_extractions(store: TableStore) -> DataFrame:
     """The extraction rows of each article's last processed fetch."""
-    rows = keep_known(store["extraction"], "fetch_id", store["article"], "stored_fetch_id")
+    rows = keep_known(store["extraction"], "fetch_id", stored_articles(store), "stored_fetch_id")
     # Late fetches can make a fetch the last change a second time.
     return rows.dropDuplicates(["fetch_id", "extraction_no"])
 
@@ -44,7 +49,7 @@ def stored_extractions(store: TableStore) -> DataFrame:
 def refresh_report(store: TableStore) -> DataFrame:
     """Per url: its fetches, how many were processed, and what is stored for it."""
     counts = stored_extractions(store).groupBy("url").agg(F.count("*").alias("stored_extractions"))
-    return with_counts(store["article"], counts, "url")
+    return with_counts(stored_articles(store), counts, "url")
 
 
 def _refresh(store: TableStore, archive: DataFrame | None, batch: DataFrame, commit: Commit) -> None:
@@ -58,14 +63,14 @@ def _refresh(store: TableStore, archive: DataFrame | None, batch: DataFrame, com
     wanted = articles.selectExpr("stored_fetch_id AS fetch_id")
     source = batch
     if earlier is not None:
-        wanted = stage(wanted.join(store["article"], F.expr("fetch_id = stored_fetch_id"), "left_anti"))
+        wanted = stage(wanted.join(stored_articles(store), F.expr("fetch_id = stored_fetch_id"), "left_anti"))
         if not wanted.join(hashes, "fetch_id", "left_anti").isEmpty():
             if archive is None:
                 raise SkippedFetchNeededError("fetches came out of order; pass the archive of all fetches")
             source = archive
     changed = keep_known(source.select("url", "fetch_id", "extractions"), "fetch_id", wanted)
     rows = explode_numbered(changed, "extractions", "note", "extraction_no").select("*", "note.*").drop("note")
-    commit(upsert={"article": Upsert(articles, ["url"])}, append={"fetch": fresh, "extraction": rows})
+    commit(append={"article": articles, "fetch": fresh, "extraction": rows})
 
 
 def _articles(history: DataFrame) -> DataFrame:

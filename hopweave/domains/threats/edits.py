@@ -9,7 +9,7 @@ from hopweave.functions.times import iso_time
 from hopweave.operators.dedup import latest_per_key
 from hopweave.operators.joins import keep_known, skew_join
 from hopweave.plans.staging import checkpoint
-from hopweave.sinks.store import TableStore, Upsert
+from hopweave.sinks.store import TableStore
 
 _KEY = ["pulse_id", "indicator"]
 _EDITABLE = ["type", "title", "expiration", "is_active"]
@@ -32,7 +32,7 @@ def apply_edits(downloads: DataFrame, store: TableStore) -> None:
     new, mark = unseen(downloads, store, _MARK)
     edits = checkpoint(_net_edits(new))
     known = keep_known(edits, "pulse_id", store["pulse"])
-    merged = store["indicator"].alias("old").join(known.alias("edit"), _KEY, "right")
+    merged = edited_indicators(store).alias("old").join(known.alias("edit"), _KEY, "right")
     indicators = merged.selectExpr(
         *_KEY,
         "coalesce(edit.type, old.type) AS type",
@@ -42,7 +42,12 @@ def apply_edits(downloads: DataFrame, store: TableStore) -> None:
         "coalesce(old.edits, 0) + coalesce(edit.edits, 0) AS edits",
     )
     unknown = skew_join(edits, store["pulse"], "pulse_id", "left_anti")
-    store.commit(upsert={"indicator": Upsert(indicators, _KEY)}, append={"unknown_pulse_edits": unknown}, marks=mark)
+    store.commit(append={"indicator": indicators, "unknown_pulse_edits": unknown}, marks=mark)
+
+
+def edited_indicators(store: TableStore) -> DataFrame:
+    """Every indicator as the last run that touched it left it."""
+    return store.latest("indicator", _KEY)
 
 
 def _net_edits(downloads: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from hopweave.operators.dedup import first_per_key, latest_per_key
 from hopweave.operators.joins import keep_known, skew_join
 from hopweave.operators.merge import absent_rows, combined
 from hopweave.plans.staging import checkpoint, stage
-from hopweave.sinks.store import TableStore, Upsert
+from hopweave.sinks.store import TableStore
 
 # What the pulses and indicators made from domain feeds are called.
 FAMILY_PULSE_SUFFIX = " - Malware Domain Feed"
 DOMAIN_TYPE = "hostname"
 DOMAIN_TITLE = "Command and Control"
 
+_FEED_KEYS = {"feed": ["feed"], "feed_indicator": ["feed", "indicator"]}
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -45,7 +46,9 @@ def replace_ip_sets(downloads: DataFrame, store: TableStore) -> None:
     fetches = stage(files.selectExpr("subject AS feed", "file_id", "fetched_at"))
 
     def of_these_feeds(table: str) -> DataFrame | None:
-        return keep_known(store[table], "feed", fetches.select("feed").distinct()) if table in store.names() else None
+        if table not in store.names():
+            return None
+        return keep_known(store.latest(table, _FEED_KEYS[table]), "feed", fetches.select("feed").distinct())
 
     feeds = latest_per_key(combined(of_these_feeds("feed"), fetches), ["feed"], ["file_id"])
 
@@ -68,8 +71,12 @@ def replace_ip_sets(downloads: DataFrame, store: TableStore) -> None:
         "if(last_file_id = file_id, NULL, fetched_at) AS expiration",
     )
     invalid = absent_rows(store.get("invalid_lines"), lines.where(~is_ipv4("line")), ["file_id", "line_no"])
-    changed = {"feed": Upsert(feeds, ["feed"]), "feed_indicator": Upsert(indicators, ["feed", "indicator"])}
-    store.commit(upsert=changed, append={"invalid_lines": invalid})
+    store.commit(append={"feed": feeds, "feed_indicator": indicators, "invalid_lines": invalid})
+
+
+def feed_addresses(store: TableStore) -> DataFrame:
+    """The current state of every address that a feed has ever listed."""
+    return store.latest("feed_indicator", _FEED_KEYS["feed_indicator"])
 
 
 def extend_family_pulses(downloads: DataFrame, store: TableStore) -> None:

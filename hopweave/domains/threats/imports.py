@@ -5,13 +5,25 @@ from pyspark.sql import functions as F
 
 from hopweave.domains.threats.documents import LISTS, PULSE_FIELDS, good_pulses, indicator_entries, pulse_files
 from hopweave.functions.text import content_hash
-from hopweave.operators.dedup import union_all
+from hopweave.operators.dedup import latest_per_key, union_all
 from hopweave.operators.joins import skew_join, with_counts
 from hopweave.operators.merge import absent_rows, combined, new_dictionary_entries
 from hopweave.plans.staging import checkpoint, stage
-from hopweave.sinks.store import TableStore, Upsert
+from hopweave.sinks.store import TableStore
 from hopweave.sources.files import read_documents
 
+# Per upserted table, its key and the columns by which a later row wins.
+UPSERTED = {
+    "pulse": (["pulse_id"], ["file_id"]),
+    "indicator": (["indicator_id"], ["file_id", "entry_no"]),
+    "source_file": (["file_name"], ["file_id"]),
+}
+
+
+def upserted(store: TableStore, name: str) -> DataFrame:
+    """The current rows of one of the `UPSERTED` tables."""
+    return store.latest(name, *UPSERTED[name])
+
 
 def import_pulses(downloads: DataFrame, store: TableStore) -> None:
     """Upsert `pulse` and `indicator`, add absent `pulse_indicator` links, and list skipped files in `bad_files`."""
@@ -25,25 +37,23 @@ def import_pulse_folder(path: str, store: TableStore) -> None:
     importing a folder again changes nothing.
     """
     files = read_documents(store.spark, path, _next_file_id(store)).withColumn("content_hash", content_hash("body"))
-    changed = stage(absent_rows(store.get("source_file"), files, ["file_name", "content_hash"]))
-    seen = Upsert(changed.select("file_name", "content_hash", "file_id"), ["file_name"])
+    known = upserted(store, "source_file") if "source_file" in store.names() else None
+    changed = stage(absent_rows(known, files, ["file_name", "content_hash"]))
+    seen = changed.select("file_name", "content_hash", "file_id")
     _import(changed.withColumn("kind", F.lit("pulse")), store, source_file=seen)
 
 
-def _import(downloads: DataFrame, store: TableStore, **further: Upsert) -> None:
+def _import(downloads: DataFrame, store: TableStore, **further: DataFrame) -> None:
     files = checkpoint(pulse_files(downloads, "file_name").drop(*LISTS))
     pulses = files.where("good").select("pulse_id", *PULSE_FIELDS, "file_id")
     entries = indicator_entries(files.where("good"), "pulse_id", "file_id")
     links = entries.select("pulse_id", "indicator_id")
     reason = "if(readable, 'missing_field', 'unreadable') AS reason"
     bad = files.where("NOT good").selectExpr("file_id", "file_name", reason)
+    changes = {"pulse": pulses, "indicator": entries.drop("pulse_id"), **further}
     store.commit(
-        upsert={
-            "pulse": Upsert(pulses, ["pulse_id"], ["file_id"]),
-            "indicator": Upsert(entries.drop("pulse_id"), ["indicator_id"], ["file_id", "entry_no"]),
-            **further,
-        },
         append={
+            **{name: latest_per_key(rows, *UPSERTED[name]) for name, rows in changes.items()},
             "pulse_indicator": absent_rows(store.get("pulse_indicator"), links, links.columns),
             "bad_files": absent_rows(store.get("bad_files"), bad, ["file_id"]),
         },
@@ -60,11 +70,11 @@ def _next_file_id(store: TableStore) -> int:
 
 def imported_pulses(store: TableStore) -> DataFrame:
     """Each stored pulse with the number of its indicators, and of the active ones."""
-    linked = skew_join(store["pulse_indicator"], store["indicator"], "indicator_id")
+    linked = skew_join(store["pulse_indicator"], upserted(store, "indicator"), "indicator_id")
     counts = linked.groupBy("pulse_id").agg(
         F.count("*").alias("indicators"), F.count_if("is_active").alias("active_indicators")
     )
-    return with_counts(store["pulse"].drop("file_id"), counts, "pulse_id")
+    return with_counts(upserted(store, "pulse").drop("file_id"), counts, "pulse_id")
 
 
 def import_dictionaries(downloads: DataFrame, store: TableStore) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.domains.threats import details, edits, feeds, imports, malware_events, reports, subscriptions
+from hopweave.sinks.catalog import scratch_namespace
 from hopweave.sinks.store import TableStore
 from hopweave.sources.files import read_table
 from hopweave.streaming.feeds import in_batches
@@ -44,8 +45,11 @@ def pulse_subscription_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latest event about a pulse or its author decides; a pulse without events is stored. One row per pulse.
     """
-    store = _in_two_runs(spark, data_dir, subscriptions.sync_subscriptions)
-    return store["pulse"].select("pulse_id", "author_name", "stored", "events", "decided_at")
+    namespace = scratch_namespace(spark, "subscriptions")
+    for batch in in_batches(_downloads(spark, data_dir), "file_id", 2):
+        subscriptions.sync_subscriptions(batch, namespace)
+    pulses = subscriptions.synced_pulses(spark, namespace)
+    return pulses.select("pulse_id", "author_name", "stored", "events", "decided_at")
 
 
 def ip_feed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def ip_feed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     A download replaces its feed's set. Addresses that it no longer lists stay on record as expired.
     """
     store = _in_two_runs(spark, data_dir, feeds.replace_ip_sets)
-    return store["feed_indicator"].select("feed", "indicator", "is_active", "title", "expiration", "added_at")
+    return feeds.feed_addresses(store).select("feed", "indicator", "is_active", "title", "expiration", "added_at")
 
 
 def family_domain_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def pulse_indicator_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads, store = _downloads(spark, data_dir), TableStore.scratch(spark, "edits")
     edits.start_from_pulses(downloads, store)
     edits.apply_edits(downloads, store)
-    return store["indicator"]
+    return edits.edited_indicators(store)
 
 
 def malware_event_to_pulse(spark: SparkSession, data_dir: str) -> DataFrame:

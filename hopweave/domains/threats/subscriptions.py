@@ -2,20 +2,26 @@
 
 The high-water mark is on download order, not event time, and each pulse or author keeps its latest event. So an
 event that arrives late is still read, and only wins if it really is the latest.
+
+The store is a few catalog tables, of which a run rewrites only the partitions that it changes. Every step may be
+repeated, and the mark is saved last, so a run that stops halfway is simply run again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopweave.domains.threats.documents import PULSE_FIELDS, good_pulses, unseen
+from hopweave.domains.threats.documents import PULSE_FIELDS, good_pulses
 from hopweave.functions.nested import with_document
 from hopweave.functions.times import iso_time
-from hopweave.operators.dedup import latest_per_key
-from hopweave.operators.joins import skew_join
-from hopweave.operators.merge import combined
-from hopweave.plans.staging import checkpoint
-from hopweave.sinks.store import TableStore
+from hopweave.operators.dedup import latest_per_key, union_all
+from hopweave.operators.joins import keep_known, skew_join
+from hopweave.plans.staging import stage
+from hopweave.sinks.catalog import create_namespace, create_table, insert
+from hopweave.sinks.keyed import KeyedTable
 
+_OBJECT = ["object_type", "object_key"]
+# Per type of object that an event can be about, how a pulse names it.
+_PULSE_KEYS = {"pulse": "pulse_id", "user": "lower(author_name)"}
 _EVENT = "struct<action: string, object_type: string, object_id: string, created: string>"
 
 _REASON_TO_IGNORE = """CASE
@@ -26,23 +32,43 @@ _REASON_TO_IGNORE = """CASE
 END"""
 
 
-def sync_subscriptions(downloads: DataFrame, store: TableStore) -> None:
-    """Apply the pulses and events downloaded since the last run.
+def sync_subscriptions(downloads: DataFrame, namespace: str, parts: int | None = None) -> None:
+    """Apply the pulses and events downloaded since the last run to the tables in `namespace`.
 
-    `pulse` holds every known pulse and says whether it is `stored`; `ignored_events` lists what had no effect.
+    `pulse` holds every known pulse and says whether it is `stored`; `ignored_events` lists what had no effect. The
+    first run creates the tables, with `parts` partitions each.
     """
-    new, mark = unseen(downloads, store, "synced_file_id")
-    if not mark and "pulse" in store.names():
-        return
-    events = checkpoint(_events(new))
-    decisions = checkpoint(_decisions(store.get("decisions"), events.where("reason IS NULL")))
+    spark, marks = downloads.sparkSession, f"{namespace}.synced"
+    create_namespace(spark, namespace)
+    create_table(spark, marks, "file_id bigint")
+    synced = spark.table(marks).agg(F.max("file_id")).first()[0]
+    newest = downloads.agg(F.max("file_id")).first()[0]
+    new = downloads.where(F.col("file_id") <= newest).where("true" if synced is None else f"file_id > {synced}")
+
+    def table(name: str, like: DataFrame, key: list[str]) -> KeyedTable:
+        return KeyedTable.ensure(spark, f"{namespace}.{name}", like.schema, key, parts)
+
+    events = stage(_events(new))
+    ignored, orders = events.where("reason IS NOT NULL").drop("readable"), _orders(events.where("reason IS NULL"))
+    table("ignored_events", ignored, ["file_id"]).upsert(ignored)
+    decisions, concerned = table("decisions", orders, _OBJECT), stage(orders.select(*_OBJECT).distinct())
+    decisions.upsert(_decisions(decisions.rows_of(concerned), orders))
+
     fetched = good_pulses(new).select("pulse_id", "file_id", *PULSE_FIELDS)
-    pulses = latest_per_key(combined(store.get("pulse"), fetched), ["pulse_id"], ["file_id"])
-    store.commit(
-        replace={"decisions": decisions, "pulse": _with_decisions(pulses, decisions)},
-        append={"ignored_events": events.where("reason IS NOT NULL").drop("readable")},
-        marks=mark,
-    )
+    pulses = table("pulse", _with_decisions(fetched, decisions.rows()), ["pulse_id"])
+    affected = [
+        keep_known(pulses.rows(), key, concerned.where(F.col("object_type") == object_type), "object_key")
+        for object_type, key in _PULSE_KEYS.items()
+    ]
+    changed = latest_per_key(union_all([fetched, *affected]).select(*fetched.columns), ["pulse_id"], ["file_id"])
+    pulses.upsert(_with_decisions(changed, decisions.rows()))
+    if newest != synced:
+        insert(spark.sql("SELECT :newest AS file_id", args={"newest": newest}), marks)
+
+
+def synced_pulses(spark: SparkSession, namespace: str) -> DataFrame:
+    """Every known pulse, with whether it is `stored`, its number of `events` and when it was last `decided_at`."""
+    return KeyedTable.open(spark, f"{namespace}.pulse").rows()
 
 
 def _events(downloads: DataFrame) -> DataFrame:
@@ -51,21 +77,29 @@ def _events(downloads: DataFrame) -> DataFrame:
     return events.withColumn("created", iso_time("created")).withColumn("reason", F.expr(_REASON_TO_IGNORE))
 
 
-def _decisions(stored: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Per pulse id or author, the number of events and the latest. An author's events aren't fanned out."""
-    single = events.selectExpr(
+def _orders(events: DataFrame) -> DataFrame:
+    """Each event as a decision of its own about a pulse id or an author. An author's events aren't fanned out."""
+    return events.selectExpr(
         "object_type",
         "if(object_type = 'user', lower(object_id), object_id) AS object_key",
         "1L AS events",
         "struct(created, file_id, action) AS latest",
+        "file_id AS counted_up_to",
+    )
+
+
+def _decisions(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per object, the number of events and the latest. Events that a stopped run had already counted are left out."""
+    counted = skew_join(orders, stored.selectExpr(*_OBJECT, "counted_up_to AS done"), _OBJECT, "left")
+    uncounted = counted.where("done IS NULL OR counted_up_to > done").drop("done")
+    return stored.unionByName(uncounted).groupBy(*_OBJECT).agg(
+        F.sum("events").alias("events"), F.max("latest").alias("latest"), F.max("counted_up_to").alias("counted_up_to")
     )
-    merged = combined(stored, single).groupBy("object_type", "object_key")
-    return merged.agg(F.sum("events").alias("events"), F.max("latest").alias("latest"))
 
 
 def _with_decisions(pulses: DataFrame, decisions: DataFrame) -> DataFrame:
     decided = pulses
-    for object_type, key in (("pulse", "pulse_id"), ("user", "lower(author_name)")):
+    for object_type, key in _PULSE_KEYS.items():
         about = decisions.where(F.col("object_type") == object_type).alias(f"by_{object_type}")
         decided = skew_join(decided, about, F.expr(f"{key} = by_{object_type}.object_key"), "left")
     return decided.withColumn("decision", F.greatest("by_pulse.latest", "by_user.latest")).selectExpr(

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.functions.columns import sql_name, sql_text
 from hopweave.plans.staging import scratch_path, unique_name
-from hopweave.sinks.store import TableStore
+from hopweave.session import shuffle_partitions
+from hopweave.sinks.store import BATCH, TableStore
 from hopweave.sources.folders import Folder
 
 
@@ -70,6 +71,31 @@ def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     return [dict(map(unquote, value.split("=", 1)) for value in row.partition.split("/")) for row in listed]
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that a table was created with."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+
+
+def overwrite_partitions(frame: DataFrame, name: str, column: str) -> None:
+    """A dynamic overwrite of a table partitioned by `column`: only the partitions that the rows fall in are replaced.
+
+    The frame, which must have the table's columns, may read those very partitions. Spark's own overwrite mode would
+    delete their files under running queries. Here the rows go to a new folder, and the partitions are pointed there
+    once all are written. So a failed write changes nothing, and each partition is always whole, old or new.
+    """
+    spark = frame.sparkSession
+    folder = Folder(spark, _new_folder(spark, name))
+    frame.hint("rebalance", column).write.partitionBy(column).parquet(folder.path)
+    entries = [entry for entry in folder.names() if entry.startswith(f"{column}=")]
+    written = {f"{folder.path}/{entry}": unquote(entry.partition("=")[2]) for entry in entries}
+    known = {values[column] for values in partitions(spark, name)}
+    adopt_partitions(spark, name, {path: {column: value} for path, value in written.items() if value not in known})
+    for path, value in written.items():
+        if value in known:
+            partition = f"PARTITION ({sql_name(column)} = {sql_text(value)})"
+            spark.sql(f"ALTER TABLE {_identifier(name)} {partition} SET LOCATION {sql_text(path)}")
+
+
 def insert(frame: DataFrame, name: str) -> None:
     """Add rows to an existing table; columns are matched by name and cast to the table's types."""
     target = frame.sparkSession.table(name).schema
@@ -102,7 +128,7 @@ def publish_bucketed(frame: DataFrame, name: str, key: str | list[str], buckets:
     every other bucket is a single file.
     """
     spark = frame.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(spark)
     columns = [key] if isinstance(key, str) else key
     writer = frame.hint("rebalance", *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
     writer.saveAsTable(name, format="parquet", path=_new_folder(spark, name))
@@ -110,14 +136,11 @@ def publish_bucketed(frame: DataFrame, name: str, key: str | list[str], buckets:
 
 
 def expose(store: TableStore, namespace: str) -> None:
-    """Offer a store's Parquet tables to SQL users as views of their current files. Call it again after a commit."""
+    """Offer a store's Parquet tables to SQL users as views of their current batches. Call it again after a commit."""
     for name in store.names(file_format="parquet"):
-        if store.has_pending_upserts(name):
-            store.compact(name)
-        versions = ",".join(folder.rpartition("/")[2] for folder in store.folders(name))
-        files = sql_name(f"{Folder(store.spark, store.root).uri()}/{name}/{{{versions}}}")
-        view = _identifier(f"{namespace}.{name.replace('.', '_')}")
-        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+        files = sql_name(f"{Folder(store.spark, store.root).uri()}/{name}")
+        current = f"SELECT * EXCEPT ({BATCH}) FROM parquet.{files} WHERE {store.current_batches(name)}"
+        store.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace)}.{sql_name(name.replace('.', '_'))} AS {current}")
 
 
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:

@@ -1,16 +1,15 @@
 """The output folder of a job: several tables that change together.
 
-Plain Parquet can't be overwritten while it is read, and a job that fails between two writes leaves its tables
-at odds. So every write goes to a new folder, and a small manifest, published last, says which folders are
-current. Nothing is ever deleted; `superseded` lists what a retention policy may reclaim.
+Each is an ordinary table partitioned by the number of the batch that wrote it, `<table>/batch_no=<n>`, which any engine
+can read. A batch adds its partitions first and a row to the table `batch_progress` last, and readers take only the
+partitions of finished batches. So a job that fails between two writes leaves no trace in what they see.
 
-A commit costs only what it changes: appended and upserted rows go to a folder of their own, and readers pick the
-current row of each key. Folders are merged in tiers, so a table has few of them and a row is rewritten rarely.
+To upsert, append the changed rows and read them back with `latest`. Nothing is ever deleted; `superseded` lists what a
+retention policy may reclaim.
 """
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,17 @@ from pyspark.sql.types import StructType
 
 from hopweave.operators.dedup import latest_per_key, union_all
 from hopweave.plans.concurrency import run_each
-from hopweave.plans.staging import scratch_path, unique_name
+from hopweave.plans.staging import scratch_path
 from hopweave.sources.files import CSV_DIALECT
 from hopweave.sources.folders import Folder
 
-# This many folders of one tier are merged into one of the next.
-FOLDERS_PER_TIER = 8
+BATCH = "batch_no"
 
-_CLEARED_AT = "cleared_at_version"
+_PROGRESS = "batch_progress"
+# A progress row names the earlier batches that never finished, and the batch since which each table's rows count.
+_PROGRESS_SCHEMA = """abandoned array<bigint>, marks map<string, bigint>,
+    tables map<string, struct<since: bigint, format: string, columns: string>>"""
+_CLEARED_AT = "cleared_at_batch"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Options under which text formats give back what was written, except that CSV reads empty text as null.
@@ -42,28 +44,14 @@ _FORMAT_OPTIONS = {
 }
 
 
-class Upsert(NamedTuple):
-    """Rows that replace the stored ones of the same `key`, unless those have a higher `version`.
-
-    With a version in the rows, the table doesn't depend on how they are batched or repeated.
-    """
-
-    rows: DataFrame
-    key: Sequence[str]
-    version: Sequence[str] = ()
-
-
 class TableStore:
     """Named tables and progress marks under one root folder, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._known = {"version": 0, "tables": {}, "marks": {}}
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        if published:
-            self._known = json.loads(self._manifests.read_text(published[-1]))
+        self._folder = Folder(spark, self.root)
+        self._last = {BATCH: 0, "abandoned": [], "marks": {}, "tables": {}}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -72,89 +60,81 @@ class TableStore:
 
     def names(self, file_format: str | None = None) -> list[str]:
         """The current tables, or only those of one format."""
-        return [name for name, table in self._manifest()["tables"].items() if file_format in (None, table["format"])]
+        return [name for name, table in self._progress()["tables"].items() if file_format in (None, table["format"])]
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        """A value saved by an earlier commit, such as how far the input has been read."""
-        return self._manifest()["marks"].get(name, default)
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that currently make up a table, for other tools to read."""
-        return [f"{self.root}/{folder}" for folder in self._manifest()["tables"][name]["folders"]]
-
-    def has_pending_upserts(self, name: str) -> bool:
-        """Whether the table's folders may still hold replaced rows. Compact it before other tools read them."""
-        table = self._manifest()["tables"][name]
-        return "key" in table and len(table["folders"]) > 1
+    def mark(self, name: str, default: int | None = None) -> int | None:
+        """A number saved by an earlier batch, such as how far the input has been read."""
+        return self._progress()["marks"].get(name, default)
 
     def get(self, name: str) -> DataFrame | None:
-        """The current rows of a table, or None if there is no such table."""
-        table = self._manifest()["tables"].get(name)
-        return None if table is None else self._read(table)
+        """The rows of a table, or None if there is no such table."""
+        return self[name] if name in self.names() else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        frame = self.get(name)
-        if frame is None:
-            raise KeyError(f"{self.root} has no table {name!r}")
-        return frame
+        return self._with_batches(name).drop(BATCH)
+
+    def latest(self, name: str, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+        """Of each key, the row with the highest `version`, and among those that of the last batch."""
+        return latest_per_key(self._with_batches(name), key, [*version, BATCH]).drop(BATCH)
+
+    def current_batches(self, name: str) -> str:
+        """The SQL condition by which other tools can pick a table's current partitions."""
+        progress = self._progress()
+        finished = f"{BATCH} BETWEEN {progress['tables'][name]['since']} AND {progress[BATCH]}"
+        return f"{finished} AND {BATCH} NOT IN ({', '.join(map(str, progress['abandoned'] or [0]))})"
 
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        marks: Mapping[str, Any] | None = None,
+        marks: Mapping[str, int | None] | None = None,
         file_format: str = "parquet",
-        upsert: Mapping[str, Upsert] | None = None,
     ) -> None:
-        """Replace, append to or upsert into tables and save marks: all of it, or on failure none of it."""
-        replace, append, upsert = replace or {}, append or {}, upsert or {}
-        current = self._manifest()
+        """Write one batch, which replaces or appends to tables and saves marks: all of it, or on failure none of it."""
+        replace, append = replace or {}, append or {}
+        earlier, batch = self._progress(), self._begin()
 
         def write(name: str) -> dict:
-            frame = upsert[name].rows if name in upsert else append[name] if name in append else replace[name]
-            table = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": [], "tiers": []}
-            if name not in replace and name in current["tables"]:
-                table = current["tables"][name]
-                frame = _conform(frame, StructType.fromJson(table["schema"]), name)
-            if name in upsert:
-                table = {**table, "key": list(upsert[name].key), "version": list(upsert[name].version)}
-                frame = _current_rows([frame], table)
-            table = self._write(name, table, frame, current["version"] + 1)
-            while _tiers(table)[-FOLDERS_PER_TIER:] == _tiers(table)[-1:] * FOLDERS_PER_TIER:
-                table = self._merge(name, table, FOLDERS_PER_TIER, current["version"] + 1)
+            frame = replace[name] if name in replace else append[name]
+            if name == _PROGRESS or BATCH in map(str.lower, frame.columns):
+                raise ValueError(f"the table name {_PROGRESS!r} and the column name {BATCH!r} are reserved")
+            table = {"since": batch, "format": file_format, "columns": frame.schema.toDDL()}
+            if name not in replace and name in earlier["tables"]:
+                table = earlier["tables"][name]
+                frame = _conform(frame, table["columns"], name)
+            frame.write.save(f"{self.root}/{name}/{BATCH}={batch}", **_file_options(table))
             return table
 
-        names = [*replace, *append, *upsert]
-        written = dict(zip(names, run_each(self.spark, write, names)))
-        self._publish(current, {**current["tables"], **written}, {**current["marks"], **(marks or {})})
+        names = [*replace, *append]
+        written = dict(zip(names, run_each(self.spark, write, names), strict=True))
+        self._finish(batch, earlier["tables"] | written, earlier["marks"] | dict(marks or {}))
 
     def drop(self, names: Collection[str]) -> None:
         """Withdraw the named tables; absent ones are ignored."""
-        current = self._manifest()
-        kept = {name: table for name, table in current["tables"].items() if name not in names}
-        self._publish(current, kept, current["marks"])
+        earlier = self._progress()
+        kept = {name: table for name, table in earlier["tables"].items() if name not in names}
+        self._finish(self._begin(), kept, earlier["marks"])
 
     def clear(self) -> None:
         """Withdraw all tables and forget all progress, so that the next job or stream starts from the beginning."""
-        current = self._manifest()
-        self._publish(current, {}, {_CLEARED_AT: current["version"] + 1})
+        batch = self._begin()
+        self._finish(batch, {}, {_CLEARED_AT: batch})
+
+    def compact(self, name: str, key: Sequence[str] = (), version: Sequence[str] = ()) -> None:
+        """Rewrite a table as one batch: all its rows or, given a `key`, the `latest` ones."""
+        rows = self.latest(name, key, version) if key else self[name]
+        self.commit({name: rows.hint("rebalance")}, file_format=self._progress()["tables"][name]["format"])
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream that feeds this store keeps its progress."""
         return f"{self.root}/_streams/{name}_{self.mark(_CLEARED_AT, 0)}"
 
-    def compact(self, name: str, newest: int | None = None) -> None:
-        """Merge the folders that appends have left in a table into one: all of them, or only the `newest` few."""
-        current = self._manifest()
-        table = current["tables"][name]
-        merged = self._merge(name, table, newest or len(table["folders"]), current["version"] + 1)
-        self._publish(current, {**current["tables"], name: merged}, current["marks"])
-
     def superseded(self, name: str) -> list[str]:
-        """The folders of a table that earlier or failed commits wrote and that are no longer current."""
-        current = self.folders(name) if name in self.names() else []
-        table = Folder(self.spark, f"{self.root}/{name}")
-        return [path for path in (f"{table.path}/{entry}" for entry in table.names()) if path not in current]
+        """The partitions of a table that were replaced or dropped, or whose batch failed."""
+        progress, folder = self._progress(), Folder(self.spark, f"{self.root}/{name}")
+        since = progress["tables"].get(name, {}).get("since", progress[BATCH] + 1)
+        batches = sorted(int(entry.removeprefix(f"{BATCH}=")) for entry in folder.names())
+        return [f"{folder.path}/{BATCH}={n}" for n in batches if n < since or n in progress["abandoned"]]
 
     def row_counts(self) -> DataFrame:
         """`table_name` and `row_count` of every table, counted in the written files."""
@@ -163,54 +143,49 @@ class TableStore:
             for name in self.names()
         )
 
-    def _read(self, table: dict) -> DataFrame:
-        def load(folders: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-            paths = [f"{self.root}/{folder}" for folder in folders]
-            return reader.load(paths, format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
-
-        if "key" in table and len(table["folders"]) > 1:
-            return _current_rows([load([folder]) for folder in table["folders"]], table)
-        return load(table["folders"])
-
-    def _write(self, name: str, table: dict, frame: DataFrame, version: int, tier: int = 0) -> dict:
-        """Write one more folder of a table and return the table's new manifest entry."""
-        folder = f"{name}/" + unique_name(f"v{version}")
-        frame.write.save(f"{self.root}/{folder}", format=table["format"], **_FORMAT_OPTIONS.get(table["format"], {}))
-        return {**table, "folders": [*table["folders"], folder], "tiers": [*_tiers(table), tier]}
-
-    def _merge(self, name: str, table: dict, newest: int, version: int) -> dict:
-        rows = self._read({**table, "folders": table["folders"][-newest:]})
-        older = {**table, "folders": table["folders"][:-newest], "tiers": _tiers(table)[:-newest]}
-        return self._write(name, older, rows.hint("rebalance"), version, max(_tiers(table)[-newest:]) + 1)
-
-    def _manifest(self) -> dict:
-        known = self._known
-        while self._manifests.holds(following := _manifest_name(known["version"] + 1)):
-            known = self._known = json.loads(self._manifests.read_text(following))
-        return known
-
-    def _publish(self, previous: dict, tables: dict, marks: dict) -> None:
-        manifest = {"version": previous["version"] + 1, "tables": tables, "marks": marks}
-        self._manifests.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest))
-
-
-def _tiers(table: dict) -> list[int]:
-    """How many merges each folder's rows have been through."""
-    return table.get("tiers", [0] * len(table["folders"]))
-
-
-def _current_rows(oldest_first: list[DataFrame], table: dict) -> DataFrame:
-    rows = union_all(frame.withColumn("_arrival", F.lit(number)) for number, frame in enumerate(oldest_first))
-    return latest_per_key(rows, table["key"], [*table["version"], "_arrival"]).drop("_arrival")
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _conform(frame: DataFrame, schema: StructType, name: str) -> DataFrame:
-    expected = {field.name: field.dataType.simpleString() for field in schema}
+    def _with_batches(self, name: str) -> DataFrame:
+        table = self._progress()["tables"].get(name)
+        if table is None:
+            raise KeyError(f"{self.root} has no table {name!r}")
+        current, reader = self.current_batches(name), self.spark.read.schema(f"{table['columns']}, {BATCH} bigint")
+        return reader.load(f"{self.root}/{name}", **_file_options(table)).where(current)
+
+    def _has_begun(self, batch: int) -> bool:
+        return self._folder.holds(f"{_PROGRESS}/{BATCH}={batch}")
+
+    def _progress(self) -> dict:
+        """The row of the last finished batch."""
+        if self._has_begun(self._last[BATCH] + 1):
+            rows = self.spark.read.schema(f"{_PROGRESS_SCHEMA}, {BATCH} bigint").parquet(f"{self.root}/{_PROGRESS}")
+            for newest in rows.where(F.col(BATCH) > self._last[BATCH]).orderBy(F.desc(BATCH)).take(1):
+                self._last = newest.asDict(recursive=True)
+        return self._last
+
+    def _begin(self) -> int:
+        """Take a number that no batch has had, by making its still empty partition of the progress table."""
+        batch = self._progress()[BATCH] + 1
+        while self._has_begun(batch):
+            batch += 1
+        Folder(self.spark, f"{self.root}/{_PROGRESS}/{BATCH}={batch}").create()
+        return batch
+
+    def _finish(self, batch: int, tables: dict, marks: dict) -> None:
+        abandoned = [*self._last["abandoned"], *range(self._last[BATCH] + 1, batch)]
+        progress = {"abandoned": abandoned, "marks": marks, "tables": tables}
+        if self._has_begun(batch + 1):
+            raise RuntimeError(f"another writer has taken over {self.root}")
+        row = F.from_json(F.lit(json.dumps(progress)), _PROGRESS_SCHEMA, {"mode": "FAILFAST"})
+        writer = self.spark.range(1, numPartitions=1).select(F.inline(F.array(row))).write.mode("append")
+        writer.parquet(f"{self.root}/{_PROGRESS}/{BATCH}={batch}")
+        self._last = {BATCH: batch, **progress}
+
+
+def _file_options(table: dict) -> dict[str, str]:
+    return {"format": table["format"], **_FORMAT_OPTIONS.get(table["format"], {})}
+
+
+def _conform(frame: DataFrame, columns: str, name: str) -> DataFrame:
+    expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(columns)}
     if dict(frame.dtypes) != expected:
         raise ValueError(f"can't append {dict(frame.dtypes)} to table {name!r} of {expected}")
-    return frame.select(*schema.names)
+    return frame.select(*expected)

@@ -37,26 +37,20 @@ class Folder:
         if not self.exists() and self._files.mkdirs(self._root):
             self._files.deleteOnExit(self._root)
 
+    def create(self) -> None:
+        """Make this folder, which must be new."""
+        if self.exists() or not self._files.mkdirs(self._root):
+            raise FileExistsError(f"{self.path} exists already")
+
     @contextmanager
     def created_briefly(self) -> Iterator[str]:
         """Make this folder, which must be new, and remove it again when the block ends."""
-        if self.exists() or not self._files.mkdirs(self._root):
-            raise FileExistsError(f"{self.path} exists already")
+        self.create()
         try:
             yield self.path
         finally:
             self._files.delete(self._root, True)
 
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._to_path(self._root, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        self.publish(name, text.encode())
-
     def publish(self, name: str, content: bytes) -> None:
         """Add a file that readers see either whole or not at all. An existing file is never replaced."""
         draft = self._to_path(self._root, f".{uuid.uuid4().hex}.draft")

@@ -1,9 +1,12 @@
-"""Applying a stream to a table store exactly once."""
+"""Applying a stream to a table store or to catalog tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopweave.sinks.store import TableStore
@@ -12,6 +15,33 @@ from hopweave.sinks.store import TableStore
 Commit = Callable[..., None]
 
 
+@dataclass(frozen=True)
+class Streams:
+    """A streaming query and the `followers` that read what it writes, which run and stop together."""
+
+    leader: StreamingQuery
+    followers: Sequence[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Wait until everything that is there now has passed through all of them."""
+        self.leader.processAllAvailable()
+        with ThreadPoolExecutor(max(len(self.followers), 1)) as pool:
+            list(pool.map(StreamingQuery.processAllAvailable, self.followers))
+
+    def wait(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
+        running = [self.leader, *self.followers]
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in (self.leader, *self.followers):
+            query.stop()
+
+
 def follow(
     stream: DataFrame,
     store: TableStore,
@@ -35,13 +65,34 @@ def follow(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    return start(writer, store.stream_checkpoint(name), interval)
+    return scheduled(writer, store.stream_checkpoint(name), interval).start()
+
 
+def append_to_table(stream: DataFrame, table: str, root: str, interval: str | None = None) -> StreamingQuery:
+    """Append a stream to a catalog table, which is created if need be, with its files and progress under `root`.
 
-def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress in a folder: once over all there is, or again after every `interval`."""
+    Spark's own table sink shows a batch to readers all at once, and ignores one that it is given a second time.
+    """
+    writer = scheduled(stream.writeStream, f"{root}/progress", interval)
+    return writer.toTable(table, format="parquet", path=f"{root}/rows")
+
+
+def scheduled(writer: DataStreamWriter, progress: str, interval: str | None) -> DataStreamWriter:
+    """Have a stream keep its progress in a folder, and run once over all there is or again after every `interval`."""
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", progress).start()
+    return timed.option("checkpointLocation", progress)
+
+
+def first_deliveries(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch that first has it, for output mode 'update'. Repeats must agree in `columns`.
+
+    `dropDuplicates` would send a storm of redeliveries to one task, whereas an aggregate combines them on the way. It
+    puts out the keys that a batch has touched, and those are new whose sightings all bear that one batch's time.
+    """
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    touched = sightings.agg(*[F.max(name).alias(name) for name in columns], is_new.alias("_is_new"))
+    return touched.where("_is_new").drop("_is_new")
 
 
 def stop_and_drop(query: StreamingQuery, store: TableStore) -> None:

@@ -82,10 +82,10 @@ def test_live_totals_survive_a_crash_after_a_commit(feed, store, tmp_path, monke
     assert values(live_totals.current_totals(store), "account_id") == [1]
     for stream in deliveries:
         run(stream)
-    assert rows(live_totals.current_totals(store)) == [
-        (1, 3, 0.1 + 0.2, 0.2, 1, 0.2, 0.2),
-        (2, 0, 0.0, -1.0, 2, 0.1, 0.1),
-    ]
+    expected = [(1, 3, 0.1 + 0.2, 0.2, 1, 0.2, 0.2), (2, 0, 0.0, -1.0, 2, 0.1, 0.1)]
+    assert rows(live_totals.current_totals(store)) == expected
+    live_totals.compact_totals(store)
+    assert (rows(live_totals.current_totals(store)), store["transfer_totals"].count()) == (expected, 2)
 
 
 def test_topics_whose_offsets_repeat_feed_the_same_tables(frame, store, tmp_path):
@@ -101,28 +101,25 @@ def test_topics_whose_offsets_repeat_feed_the_same_tables(frame, store, tmp_path
     assert rows(store[ingest.DEAD_LETTERS], "reason", "payload") == [("bad_json", "[]")]
 
 
-def test_catalog_tables_grow_while_the_stream_runs_and_survive_a_crash(spark, feed, tmp_path, monkeypatch):
-    namespace, root, inbox = scratch_namespace(spark, "live"), str(tmp_path / "live"), str(tmp_path / "inbox")
-    adopt = live_catalog.adopt_partitions
-
-    def adopt_then_crash(*arguments) -> None:
-        adopt(*arguments)
-        raise RuntimeError("power cut")
+def test_catalog_tables_grow_while_the_stream_runs_and_survive_a_crash(spark, feed, tmp_path):
+    namespace, root, inbox = scratch_namespace(spark, "live"), tmp_path / "live", str(tmp_path / "inbox")
 
     def counts() -> list[int]:
         return [spark.table(f"{namespace}.{name}").count() for name in ("account", "accounttransferaccount", "loan")]
 
     feed.where("feed_offset < 3").write.parquet(inbox)
     stream = stream_files(spark, inbox, feed.schema)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(live_catalog, "adopt_partitions", adopt_then_crash)
-        live_catalog.follow_into_catalog(stream, namespace, root).awaitTermination()
-    query = live_catalog.follow_into_catalog(stream, namespace, root, interval="10 milliseconds")
+    live_catalog.follow_into_catalog(stream, namespace, str(root)).wait()
+    # Without their entries, the first batches look as if the streams had died just after writing them.
+    for crashed in ("records", "tables/account"):
+        for entry in (root / crashed / "progress/commits").iterdir():
+            entry.unlink()
+    streams = live_catalog.follow_into_catalog(stream, namespace, str(root), interval="1 second")
     try:
-        query.processAllAvailable()
+        streams.catch_up()
         assert counts() == [1, 2, 0]
         feed.where("feed_offset >= 3").write.mode("append").parquet(inbox)
-        query.processAllAvailable()
+        streams.catch_up()
         assert counts() == [2, 4, 0]
     finally:
-        query.stop()
+        streams.stop()

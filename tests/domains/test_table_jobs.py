@@ -51,14 +51,15 @@ def test_publishing_appends_overwrites_and_refuses_empty_exports(spark, small, s
     assert not spark.catalog.tableExists(f"{namespace}.recurrence")
 
 
-def test_the_graph_sees_updates_but_not_failed_ones(frame, store):
-    store.commit({"patient": frame("patient_id string, age double", [("1", 50.0), ("2", None)])})
-    graph = hospital.stored_graph(store)
+def test_the_graph_sees_updates_but_not_failed_ones(spark, frame):
+    patients = frame("patient_id string, age double", [("1", 50.0), ("2", None)])
+    table = hospital.publish_patients(patients, f"{scratch_namespace(spark, 'test')}.patient")
+    graph = hospital.patient_graph(table)
     with pytest.raises(Exception, match="disk full"):
-        hospital.correct_patient(store, "1", {"age": F.raise_error("disk full")})
+        hospital.correct_patient(table, "1", {"age": F.raise_error("disk full")})
     assert rows(graph.vertices("Patient")) == [("1", 50.0), ("2", None)]
     for patient_id in ("1", "1", "absent"):
-        hospital.correct_patient(store, patient_id, {"age": F.lit(99)})
+        hospital.correct_patient(table, patient_id, {"age": F.lit(99)})
         assert rows(graph.vertices("Patient")) == [("1", 99.0), ("2", None)]
 
 

@@ -1,13 +1,15 @@
 """The pulses, addresses and domains are made up for the tests."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from hopweave import TableStore
 from hopweave.domains.threats import edits, feeds, imports, malware_events, reports, subscriptions
 from hopweave.domains.vulnerabilities.feed import load_cves
-from tests.helpers import rows, utc, values
+from hopweave.sinks.catalog import scratch_namespace
+from tests.helpers import files_by_partition, rows, utc, values
 
 
 def day(number: int):
@@ -19,6 +21,10 @@ def pulse(pulse_id: str, *indicators: int, **fields) -> dict:
     return {"id": pulse_id, "name": pulse_id, "public": 1, "indicators": entries, **fields}
 
 
+def event(action: str, object_type: str, object_id: str, created: int) -> dict:
+    return {"action": action, "object_type": object_type, "object_id": object_id, "created": day(created).isoformat()}
+
+
 @pytest.fixture
 def downloads(frame):
     """Builds downloads from (file_id, kind, subject, body); each is fetched on the day of its id."""
@@ -43,9 +49,11 @@ def test_import_is_the_same_in_one_batch_or_repeated_ones(spark, downloads, stor
     imports.import_pulses(files, at_once)
     for batch in (files.where("file_id <= 2"), files):
         imports.import_pulses(batch, store)
-    assert {name: rows(store[name]) for name in store.names()} == {
-        name: rows(at_once[name]) for name in at_once.names()
-    }
+
+    def contents(one: TableStore) -> dict:
+        return {name: rows(imports.upserted(one, name) if name in imports.UPSERTED else one[name]) for name in one.names()}
+
+    assert contents(store) == contents(at_once)
     assert rows(imports.imported_pulses(store), "pulse_id", "revision", "indicators") == [("a", 1, 3)]
     assert rows(store["bad_files"]) == [(2, None, "missing_field"), (4, None, "unreadable")]
 
@@ -63,15 +71,7 @@ def test_dictionary_ids_never_change(downloads, store):
     ]
 
 
-def test_a_late_event_is_counted_but_does_not_decide(downloads, store):
-    def event(action: str, object_type: str, object_id: str, created: int) -> dict:
-        return {
-            "action": action,
-            "object_type": object_type,
-            "object_id": object_id,
-            "created": day(created).isoformat(),
-        }
-
+def test_a_late_event_is_counted_but_does_not_decide(spark, downloads):
     log = downloads(
         (1, "pulse", None, pulse("a", author_name="Ada")),
         (2, "event", None, event("unsubscribe", "user", "ADA", created=9)),
@@ -80,19 +80,36 @@ def test_a_late_event_is_counted_but_does_not_decide(downloads, store):
         (5, "event", None, event("mute", "pulse", "a", created=20)),
         (6, "event", None, event("subscribe", "group", "a", created=20)),
     )
+    namespace = scratch_namespace(spark, "test")
     for seen in (2, 6, 6):
-        subscriptions.sync_subscriptions(log.where(f"file_id <= {seen}"), store)
-    assert rows(store["pulse"], "pulse_id", "stored", "events", "decided_at") == [
+        subscriptions.sync_subscriptions(log.where(f"file_id <= {seen}"), namespace)
+    assert rows(subscriptions.synced_pulses(spark, namespace), "pulse_id", "stored", "events", "decided_at") == [
         ("a", False, 2, day(9)),
         ("b", False, 1, day(9)),
     ]
-    assert rows(store["ignored_events"], "file_id", "reason") == [(5, "unknown_action"), (6, "unknown_object_type")]
+    ignored = rows(spark.table(f"{namespace}.ignored_events"), "file_id", "reason")
+    assert ignored == [(5, "unknown_action"), (6, "unknown_object_type")]
+
+
+def test_a_sync_leaves_other_partitions_alone_and_may_stop_before_its_mark(spark, downloads, monkeypatch):
+    pulses = [(number, "pulse", None, pulse(f"p{number}")) for number in range(1, 21)]
+    log = downloads(*pulses, (21, "event", None, event("unsubscribe", "pulse", "p3", created=9)))
+    namespace = scratch_namespace(spark, "test")
+    subscriptions.sync_subscriptions(log.where("file_id <= 20"), namespace, parts=4)
+    before = files_by_partition(spark, f"{namespace}.pulse")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(subscriptions, "insert", Mock(side_effect=RuntimeError("power cut")))
+        subscriptions.sync_subscriptions(log, namespace)
+    subscriptions.sync_subscriptions(log, namespace)
+    assert len(before.items() & files_by_partition(spark, f"{namespace}.pulse").items()) == 3
+    synced = subscriptions.synced_pulses(spark, namespace)
+    assert rows(synced.groupBy("stored", "events").count()) == [(False, 1, 1), (True, 0, 19)]
 
 
 def test_addresses_expire_and_come_back(downloads, store):
     def state_after(file_id: int, body: str) -> list[tuple]:
         feeds.replace_ip_sets(downloads((file_id, "ip_feed", "f", body)), store)
-        return rows(store["feed_indicator"], "indicator", "title", "expiration", "added_at")
+        return rows(feeds.feed_addresses(store), "indicator", "title", "expiration", "added_at")
 
     state_after(1, "# list\r\n10.0.0.1\r\n 10.0.0.2\n10.0.0.02\n10.0.0.256")
     assert state_after(2, "10.0.0.2") == [("10.0.0.1", "Expired", day(2), day(1)), ("10.0.0.2", "", None, day(1))]
@@ -127,7 +144,7 @@ def test_only_a_future_expiry_reactivates(downloads, store):
     start, apply = edits.start_from_pulses, edits.apply_edits
     for step in (start, apply, start, apply, apply):
         step(files, store)
-    found = rows(store["indicator"], "indicator", "is_active", "title", "edits")
+    found = rows(edits.edited_indicators(store), "indicator", "is_active", "title", "edits")
     assert found == [("i1", True, None, 1), ("i2", False, None, 1), ("new", True, "", 1)]
     assert values(store["unknown_pulse_edits"], "pulse_id") == ["unknown"]
 

@@ -1,8 +1,13 @@
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.sinks.keyed import PART
+
 
 def in_order(items) -> list:
     """A bag as a list, in an order that also works with nulls."""
@@ -33,6 +38,46 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def tables_moved(frame: DataFrame) -> list[str]:
+    """The catalog tables whose rows the plan shuffles or broadcasts before they reach their first join."""
+    moved, above = [], []
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        above = [entry for entry in above if entry[0] < depth]
+        if re.match(r"\w*(Join|Exchange)", operator):
+            above.append((depth, operator.split()[0]))
+        elif (scan := re.match(r"FileScan parquet ([\w.]+)", operator)) and above and "Exchange" in above[-1][1]:
+            moved.append(scan[1])
+    return moved
+
+
+@contextmanager
+def most_rows_made(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells the most rows that any operator has put out in the queries of the block."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return status.executionsList().last().executionId()
+
+    def output_rows(query: int) -> list[int]:
+        totals = dict(re.findall(r"(?m)^(\d+) -> ([\d,]+)$", status.executionMetrics(query).mkString("\n")))
+        metrics = re.findall(r"number of output rows,(\d+)", as_list(status.execution(query).get().metrics()).toString())
+        return [int(totals[metric].replace(",", "")) for metric in metrics if metric in totals]
+
+    bounds = [last_query()]
+    yield lambda: max(count for query in range(*bounds) for count in output_rows(query))
+    bounds.append(last_query())
+
+
+def files_by_partition(spark: SparkSession, table: str) -> dict[int, frozenset[str]]:
+    files = spark.table(table).select(PART, F.input_file_name().alias("file")).groupBy(PART).agg(F.collect_set("file"))
+    return {part: frozenset(names) for part, names in files.collect()}
+
+
 def selected_names(request) -> list[str]:
     """The parameter `name` of each selected test that uses the requesting fixture in the fixture's own module."""
     own = [item for item in request.session.items if item.module is request.module]

@@ -6,6 +6,7 @@ import pytest
 
 from hopweave.cli import main
 from hopweave.domains.exports.load import load_report
+from hopweave.domains.threats.imports import upserted
 from tests.helpers import rows, values
 
 
@@ -58,7 +59,7 @@ def test_a_later_pulse_import_wins(source, store):
     for name in ("first", "second"):
         (source / "pulse.json").write_text(json.dumps({"id": "p", "name": name, "public": 0}))
         main(["import-pulses", "--source", str(source), "--output", store.root])
-    assert rows(store["pulse"], "pulse_id", "name") == [("p", "second")]
+    assert rows(upserted(store, "pulse"), "pulse_id", "name") == [("p", "second")]
 
 
 def test_importing_a_folder_again_changes_nothing(source, store):

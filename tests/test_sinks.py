@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from hopweave import TableStore
 from hopweave.plans import staging
 from hopweave.sinks import catalog
-from hopweave.sinks.store import Upsert
 from hopweave.sinks.validation import required, validate
 from hopweave.sources.folders import Folder
 from tests.helpers import rows, utc, values
@@ -26,8 +25,10 @@ def test_a_failed_commit_changes_nothing(spark, store):
     store.commit({"a": spark.range(1), "b": spark.range(1)})
     failing = spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id")
     with pytest.raises(Exception, match="disk full"):
-        store.commit({"a": spark.range(9), "b": failing}, marks={"done": True})
+        store.commit({"a": spark.range(9), "b": failing}, marks={"done": 1})
     assert (store["a"].count(), store["b"].count(), store.mark("done")) == (1, 1, None)
+    TableStore(spark, store.root).commit(append={"a": spark.range(5, 6)})
+    assert (values(store["a"], "id"), store.superseded("a")) == ([0, 5], [f"{store.root}/a/batch_no=2"])
 
 
 def test_a_table_can_be_replaced_from_itself(spark, store):
@@ -46,26 +47,25 @@ def test_an_append_must_fit(spark, store):
 def test_compacting_and_dropping_delete_no_files(spark, store):
     for number in range(3):
         store.commit(append={"t": spark.range(number, number + 1)})
-    appended = store.folders("t")
-    store.compact("t", newest=2)
-    assert (len(store.folders("t")), store.superseded("t")) == (2, appended[1:])
+    assert store.superseded("t") == []
     store.compact("t")
-    assert (len(store.folders("t")), values(store["t"], "id")) == (1, [0, 1, 2])
+    assert (len(store.superseded("t")), values(store["t"], "id")) == (3, [0, 1, 2])
     store.drop(["t", "absent"])
     assert store.names() == []
-    assert [Path(folder).exists() for folder in store.superseded("t")] == [True] * 5
+    assert [Path(folder).exists() for folder in store.superseded("t")] == [True] * 4
 
 
-def test_small_batches_leave_the_rest_alone_and_few_folders_behind(spark, store):
-    store.commit(upsert={"t": Upsert(spark.range(1_000).selectExpr("id", "-1 AS batch"), ["id"])})
-    store.compact("t")
-    (bulk,) = store.folders("t")
-    for batch in range(50):
-        changes = spark.range(batch % 5, batch % 5 + 1, numPartitions=1).selectExpr("id", f"{batch} AS batch")
-        store.commit(upsert={"t": Upsert(changes, ["id"])}, append={"log": changes})
-    assert store.folders("t")[0] == bulk and len(store.folders("t")) == 9 and len(store.folders("log")) == 8
-    assert rows(store["t"].where("batch >= 0")) == [(key, 45 + key) for key in range(5)]
-    assert (store["t"].count(), store["log"].count()) == (1_000, 50)
+def test_upserts_write_only_their_rows_to_an_ordinary_partitioned_table(spark, frame, store):
+    store.commit({"t": spark.range(1_000).selectExpr("id", "5 AS version", "'bulk' AS note")})
+    for changes in ([(1, 6, "newer"), (2, 4, "stale"), (3, 5, "tied")], [(1, 6, "again"), (-1, 0, "added")]):
+        store.commit(append={"t": frame("id bigint, version int, note string", changes)})
+    plain = spark.read.parquet(f"{store.root}/t").where(store.current_batches("t"))
+    assert rows(plain.groupBy("batch_no").count()) == [(1, 1_000), (2, 3), (3, 2)]
+
+    changed = [(-1, 0, "added"), (1, 6, "again"), (3, 5, "tied")]
+    assert rows(store.latest("t", ["id"], ["version"]).where("note != 'bulk'")) == changed
+    store.compact("t", ["id"], ["version"])
+    assert (rows(store["t"].where("note != 'bulk'")), store["t"].count()) == (changed, 1_001)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -78,10 +78,10 @@ def test_text_exports_round_trip(frame, store, file_format):
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish_text("1.json", "first")
+    folder.publish("1.json", b"first")
     with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
+        folder.publish("1.json", b"second")
+    assert (tmp_path / "1.json").read_text() == "first"
 
 
 def test_validation_names_broken_rules_in_order(frame):

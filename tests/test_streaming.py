@@ -1,9 +1,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hopweave.sinks.catalog import scratch_namespace
 from hopweave.streaming import feeds
 from hopweave.streaming.avro import schema_id
-from hopweave.streaming.ingest import follow, stop_and_drop
+from hopweave.streaming.ingest import append_to_table, follow, stop_and_drop
 from tests.helpers import rows, values
 
 
@@ -31,6 +32,27 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, store, tmp_path):
     assert store["t"].count() == 6
 
 
+def test_a_table_is_exact_after_fifty_batches_and_a_crash(spark, tmp_path):
+    table, inbox, root = f"{scratch_namespace(spark, 'live')}.lines", tmp_path / "inbox", tmp_path / "lines"
+    inbox.mkdir()
+
+    def deliver(numbers: range) -> None:
+        for number in numbers:
+            (inbox / f"{number}.txt").write_text(str(number))
+        stream = feeds.stream_files(spark, str(inbox), "value string", files_per_batch=1, file_format="text")
+        append_to_table(stream, table, str(root)).awaitTermination()
+
+    deliver(range(25))
+    assert spark.table(table).count() == 25
+    # Without its entry, the last batch looks as if the stream had died just after writing it.
+    for entry in (root / "progress/commits").glob("*24*"):
+        entry.unlink()
+    deliver(range(25, 50))
+    assert sorted(values(spark.table(table), "int(value)")) == list(range(50))
+    assert (root / "progress/commits/49").exists()
+    assert not any(column.isPartition for column in spark.catalog.listColumns(table))
+
+
 def test_batches_cover_a_table_in_order(frame):
     table = frame("n bigint", [(n,) for n in (-(2**63), 0, 1, 2**63 - 1)])
     assert [values(batch, "n") for batch in feeds.in_batches(table, "n", 3)] == [[-(2**63)], [0, 1], [2**63 - 1]]
