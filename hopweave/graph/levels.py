@@ -1,12 +1,15 @@
 """One level of a search: the partial paths that have reached their `end` vertex after the same number of hops."""
 
+from collections.abc import Iterable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.operators.joins import skew_join, tiled_join
-from hopweave.plans.staging import measured, stage
+from hopweave.graph.adjacency import Adjacency
+from hopweave.operators.joins import Side
+from hopweave.plans.staging import measured, row_identity, stage
 
 
 class Level(NamedTuple):
@@ -20,20 +23,12 @@ class Level(NamedTuple):
         """Write a level as Parquet. A checkpoint would hand its joins' estimates and constraints on to the next."""
         return cls(*measured(stage, frame, F.count("*")))
 
-    def extend(self, edges: DataFrame) -> DataFrame:
-        """Pair each row with the edges that leave its `end`, and move `end` along the edge.
+    def extend(self, edges: Adjacency) -> DataFrame:
+        """Pair each row with the edges that leave its `end`, and move `end` along the edge."""
+        departures = Side(self.frame.withColumn("_path", row_identity()), [F.col("end")], ["_path"])
+        return edges.follow(departures, self.rows).drop("_path", "end", "src").withColumnRenamed("dst", "end")
 
-        However few rows a level has, many of them may stand at a hub, so the join is always tiled.
-        """
-        return _moved(tiled_join(self._departures(), edges, ["src"], measure_now=True))
 
-    def extend_totals(self, edges: DataFrame) -> DataFrame:
-        """Like `extend`, for a level with one row per `end`, whose join can't give more rows than there are edges."""
-        return _moved(skew_join(self._departures(), edges, "src"))
-
-    def _departures(self) -> DataFrame:
-        return self.frame.withColumnRenamed("end", "src")
-
-
-def _moved(joined: DataFrame) -> DataFrame:
-    return joined.drop("src").withColumnRenamed("dst", "end")
+def hop_numbers(max_hops: int | None) -> Iterable[int]:
+    """1 to `max_hops`, or on without end if that is None."""
+    return count(1) if max_hops is None else range(1, max_hops + 1)

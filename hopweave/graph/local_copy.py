@@ -1,25 +1,44 @@
 """A copy of a graph laid out for repeated joins."""
 
 from hopweave.functions.text import stable_id
-from hopweave.graph.model import PropertyGraph
+from hopweave.graph.adjacency import Adjacency
+from hopweave.graph.model import Direction, PropertyGraph, directed
 from hopweave.operators.dedup import number_copies
+from hopweave.plans.concurrency import run_each
+from hopweave.plans.staging import stage
+from hopweave.session import shuffle_partitions
 from hopweave.sinks.catalog import publish_bucketed
 
+_DIRECTIONS: tuple[Direction, ...] = ("out", "in")
+
 
 def copy_graph(graph: PropertyGraph, namespace: str, buckets: int | None = None) -> PropertyGraph:
-    """Write every label to a new table in `namespace` and return the same graph over those tables.
+    """Write every label to new tables in `namespace` and return the same graph over those tables.
 
-    Vertices are bucketed and sorted by `id` and edges by `src`, so looking up a vertex or its outgoing edges reads
-    one bucket, and joining the two needs no shuffle. Edges without a key are given a unique `id`.
+    Vertices are bucketed and sorted by `id`. Edges are kept twice, as an `Adjacency` by their source in `<label>_out`
+    and by their target in `<label>_in`, with the edges of hubs spread over all buckets. So looking up a vertex reads
+    one bucket, and the hops of a pattern, in either direction, leave the edges where they are. Edges without a key are
+    given a unique `id`.
     """
-    copy = PropertyGraph(bucketed=True)
+    copy = PropertyGraph()
     for label in graph.vertex_labels:
         copy.add_vertices(label, publish_bucketed(graph.vertices(label), f"{namespace}.{label}", "id", buckets), "id")
     for label, edge in graph.edge_labels.items():
-        rows = edge.rows().dropna(subset=["src", "dst"])
-        if "id" not in rows.columns:
-            numbered = number_copies(rows, "_copy")
-            rows = numbered.select(*rows.columns, stable_id(*numbered.columns).alias("id"))
-        table = publish_bucketed(rows, f"{namespace}.{label}", "src", buckets)
-        copy.add_edges(label, table, (edge.source, "src"), (edge.target, "dst"), key="id")
+        outward, inward = _copy_edges(graph, label, namespace, buckets)
+        copy.add_edges(label, outward.edges(), (edge.source, "src"), (edge.target, "dst"), key="id")
+        copy.adjacencies |= {(label, "out"): outward, (label, "in"): inward}
     return copy
+
+
+def _copy_edges(graph: PropertyGraph, label: str, namespace: str, buckets: int | None) -> list[Adjacency]:
+    """The source is read once, so that both directions hold the same edges even if it changes meanwhile."""
+    rows = graph.edge_rows(label)
+    if "id" not in rows.columns:
+        numbered = number_copies(rows, "_copy")
+        rows = numbered.select(*rows.columns, stable_id(*numbered.columns).alias("id"))
+    rows, buckets = stage(rows), buckets or shuffle_partitions(rows.sparkSession)
+
+    def lay_out(direction: Direction) -> Adjacency:
+        return Adjacency.of(directed(rows, direction), f"{namespace}.{label}_{direction}", buckets)
+
+    return run_each(rows.sparkSession, lay_out, _DIRECTIONS)

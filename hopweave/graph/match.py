@@ -1,18 +1,20 @@
 """Graph patterns as chains of joins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.columns import ColumnOrName, as_column, sql_name, sql_text
 from hopweave.functions.elements import element_id_sql, split_element_id
-from hopweave.graph.model import Direction, PropertyGraph, directed, with_key
-from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import Side, keep_known, skew_join, tiled_join_on
+from hopweave.graph.hops import Hop, Matches, Way, narrowed, steps, viable_vertices
+from hopweave.graph.model import Direction, PropertyGraph, with_key
+from hopweave.operators.joins import keep_known, skew_join
 
 Labels = str | Sequence[str]
+Refinement = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -24,15 +26,15 @@ class Match:
         Match.start(graph, "Person", "p").where("p.age > 30").out("knows", "friend").select("friend.name")
 
     Matches are a bag: parallel edges give repeated rows. `rows` is an ordinary DataFrame, so grouping, sorting
-    and everything else continue there. `labels` has the label of each vertex alias, and `at` is the current one.
-    `unique` has the aliases whose vertex differs in every row, by which each hop chooses its join.
+    and everything else continue there. `labels` has the label of each vertex alias, the first being that of the
+    `starts`, and `at` is the current one. `parts` has the hops and conditions in the order in which they were given.
     """
 
     graph: PropertyGraph
-    rows: DataFrame
+    starts: DataFrame
     labels: Mapping[str, str]
     at: str
-    unique: frozenset[str]
+    parts: tuple[Hop | Refinement, ...] = ()
 
     @classmethod
     def start(cls, graph: PropertyGraph, label: str, alias: str, among: DataFrame | None = None) -> "Match":
@@ -40,14 +42,27 @@ class Match:
         vertices = graph.vertices(label)
         if among is not None:
             vertices = keep_known(vertices, "id", among.select("id").distinct())
-        return cls(graph, vertices.alias(alias), {alias: label}, alias, frozenset([alias]))
+        return cls(graph, vertices, {alias: label}, alias)
 
     @classmethod
     def start_at(cls, graph: PropertyGraph, element: str, alias: str) -> "Match":
         """Begin at the vertex with an element id such as 'User[100]'."""
         label, key = split_element_id(element)
-        vertex = with_key(graph.vertices(label), key)
-        return cls(graph, vertex.alias(alias), {alias: label}, alias, frozenset([alias]))
+        return cls(graph, with_key(graph.vertices(label), key), {alias: label}, alias)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The columns of all elements, under their aliases."""
+        hops = [part for part in self.parts if isinstance(part, Hop)]
+        viable, first = viable_vertices(hops), next(iter(self.labels))
+        starts = narrowed(self.starts, viable.get(first, ()))
+        found = Matches(starts.alias(first), frozenset([first]), (f"{first}.id",))
+        for part in self.parts:
+            if isinstance(part, Hop):
+                found = part.join(found, viable, hops[hops.index(part) + 1 :])
+            else:
+                found = found._replace(rows=part(found.rows))
+        return found.rows
 
     def out(self, labels: Labels, alias: str, **options) -> "Match":
         """Follow outgoing edges; see `hop`."""
@@ -68,46 +83,37 @@ class Match:
         alias: str,
         edge: str | None = None,
         where: ColumnOrName = "true",
+        only: ColumnOrName | None = None,
         optional: bool = False,
     ) -> "Match":
         """Move over edges of the given labels to a vertex named `alias`.
 
         `edge` names the edge and keeps its columns. `where` may test the new and all earlier elements. An `optional`
-        hop keeps matches that have no such neighbour, with nulls for it. If `alias` is already bound, the hop must
-        arrive at that very vertex, which closes a cycle.
+        hop keeps matches that have no such neighbour, with nulls for it.
+
+        `only` is a condition on the new vertex and edge alone, which few of them meet. It has the same result as
+        `where`, but the whole pattern is first narrowed to what can lead there, at the price of one more pass.
+
+        If `alias` is already bound, the hop must arrive at that very vertex, which closes a cycle. The paths that
+        fail to close are never listed.
         """
         far_label, ways = self._ways(labels, direction)
-        bound = {**self.labels, alias: far_label}
-        step = edge or f"_step{len(self.rows.columns)}"
-        here, departure = F.expr(f"{self.at}.id"), F.expr(f"{step}.src")
-        arrives = F.expr(f"{step}.dst = {alias}.id")
-        wanted = as_column(where)
-        how = "left" if optional else "inner"
-        far = self.graph.vertices(far_label).alias(alias)
-        join_columns = self.graph.edge_labels[ways[0][0]].join_columns
-
-        unique = frozenset()
-        if alias in self.labels:
-            if self.labels[alias] != far_label:
-                raise ValueError(f"{alias} is a {self.labels[alias]}, but {labels} leads to a {far_label}")
-            rows = skew_join(self.rows, self._steps(ways).alias(step), (here == departure) & arrives & wanted, how)
-        elif join_columns and len(ways) == 1 and not edge:
-            near_column, far_column = join_columns if ways[0][1] == "out" else reversed(join_columns)
-            near_key, far_key = F.expr(f"{self.at}.`{near_column}`"), F.expr(f"{alias}.`{far_column}`")
-            if far_column == "id":
-                rows, unique = skew_join(self.rows, far, (near_key == far_key) & wanted, how), self.unique
-            else:
-                rows = self._fan_out(Side(far, [far_key], [f"{alias}.id"]), wanted, how)
-                unique = frozenset([alias] if self.at in self.unique else [])
-        elif optional:
-            neighbours = skew_join(self._steps(ways).alias(step), far, arrives)
-            rows = self._fan_out(Side(neighbours, [departure], [f"{step}.dst"]), wanted, how)
-        elif self._in_place(ways):
-            rows = self.rows.join(self._steps(ways).alias(step), here == departure).join(far, arrives & wanted)
-        else:
-            stepped = self._fan_out(Side(self._steps(ways).alias(step), [departure], [f"{step}.dst"]), F.lit(True), how)
-            rows = skew_join(stepped, far, arrives & wanted)
-        return Match(self.graph, rows, bound, alias, unique)
+        if self.labels.get(alias, far_label) != far_label:
+            raise ValueError(f"{alias} is a {self.labels[alias]}, but {labels} leads to a {far_label}")
+        hop = Hop(
+            self.graph,
+            ways,
+            near=self.at,
+            far=alias,
+            far_label=far_label,
+            step=edge or f"_step{len(self.parts)}",
+            named=edge is not None,
+            where=as_column(where),
+            only=None if only is None else as_column(only),
+            optional=optional,
+            closes=alias in self.labels,
+        )
+        return replace(self._then(hop), labels={**self.labels, alias: far_label}, at=alias)
 
     def back(self, alias: str) -> "Match":
         """Continue from an earlier vertex, to add another branch to the pattern."""
@@ -117,7 +123,7 @@ class Match:
 
     def where(self, condition: ColumnOrName) -> "Match":
         """Keep the matches that meet a condition on any of their elements."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._then(lambda rows: rows.where(condition))
 
     def having(self, labels: Labels, direction: Direction, where: ColumnOrName = "true") -> "Match":
         """Keep the matches whose current vertex has such a neighbour; `where` may test `edge` and `other`."""
@@ -130,8 +136,12 @@ class Match:
     def degree(self, labels: Labels, direction: Direction, name: str, where: ColumnOrName = "true") -> "Match":
         """Add the column `name`: the current vertex's number of such edges, 0 if it has none."""
         counts = self._neighbours(labels, direction, where).groupBy("_near").agg(F.count("*").alias(name))
-        rows = skew_join(self.rows, counts, F.expr(f"{self.at}.id = _near"), "left")
-        return replace(self, rows=rows.drop("_near").withColumn(name, F.expr(f"coalesce({name}, 0)")))
+
+        def with_degree(rows: DataFrame) -> DataFrame:
+            counted = skew_join(rows, counts, F.expr(f"{self.at}.id = _near"), "left")
+            return counted.drop("_near").withColumn(name, F.expr(f"coalesce({name}, 0)"))
+
+        return self._then(with_degree)
 
     def select(self, *columns: ColumnOrName, **named: ColumnOrName) -> DataFrame:
         """The matches as a table; keyword arguments name their columns."""
@@ -152,18 +162,10 @@ class Match:
         """The list of the given elements' ids."""
         return F.array(*[self.element_id(alias) for alias in aliases])
 
-    def _fan_out(self, others: Side, wanted: Column, how: str) -> DataFrame:
-        """Join each row with the many rows of its current vertex; a hub that is itself in many rows needs tiles."""
-        here = F.expr(f"{self.at}.id")
-        if self.at in self.unique:
-            return skew_join(self.rows, others.rows, (here == others.keys[0]) & wanted, how)
-        return tiled_join_on(Side(self.rows, [here], [f"{alias}.id" for alias in self.labels]), others, wanted, how)
-
-    def _in_place(self, ways: list[tuple[str, Direction]]) -> bool:
-        """Whether the rows still lie in the buckets that also hold the edges to follow."""
-        return self.graph.bucketed and len(self.labels) == 1 and [way for _, way in ways] == ["out"]
+    def _then(self, part: Hop | Refinement) -> "Match":
+        return replace(self, parts=(*self.parts, part))
 
-    def _ways(self, labels: Labels, direction: Direction) -> tuple[str, list[tuple[str, Direction]]]:
+    def _ways(self, labels: Labels, direction: Direction) -> tuple[str, list[Way]]:
         """The label reached, and the (edge label, direction) pairs that can be followed from here."""
         near_label = self.labels[self.at]
         ways, far_labels = [], set()
@@ -180,18 +182,12 @@ class Match:
             )
         return far_labels.pop(), ways
 
-    def _steps(self, ways: list[tuple[str, Direction]]) -> DataFrame:
-        return union_all(
-            directed(self.graph.edge_rows(label), way).withColumn("_label", F.lit(label))
-            for label, way in ways
-        )
-
     def _neighbours(self, labels: Labels, direction: Direction, where: ColumnOrName) -> DataFrame:
         far_label, ways = self._ways(labels, direction)
         others = self.graph.vertices(far_label).alias("other")
-        steps = skew_join(self._steps(ways).alias("edge"), others, F.expr("edge.dst = other.id"))
-        return steps.where(where).selectExpr("edge.src AS _near")
+        edges = skew_join(steps(self.graph, ways).alias("edge"), others, F.expr("edge.dst = other.id"))
+        return edges.where(where).selectExpr("edge.src AS _near")
 
     def _filter_by_neighbours(self, labels: Labels, direction: Direction, where: ColumnOrName, how: str) -> "Match":
         linked = self._neighbours(labels, direction, where).distinct()
-        return replace(self, rows=skew_join(self.rows, linked, F.expr(f"{self.at}.id = _near"), how))
+        return self._then(lambda rows: skew_join(rows, linked, F.expr(f"{self.at}.id = _near"), how))

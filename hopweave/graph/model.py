@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType, TimestampType
 
 from hopweave.functions.columns import sql_name, sql_text
 from hopweave.functions.elements import element_id_sql, split_element_id, value_text_sql
+from hopweave.graph.adjacency import Adjacency
 from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import keep_known
+from hopweave.operators.joins import keep_known, skew_join
 
 # A function is called again for every query, so a graph over it always sees the table's current rows.
 Table = DataFrame | Callable[[], DataFrame]
@@ -47,13 +48,13 @@ class PropertyGraph:
     """Vertex and edge labels, each bound to a table. Nothing is copied or computed until a query runs.
 
     Edges are a bag: repeated rows are parallel edges. An edge with a null or unknown end doesn't exist.
-    `bucketed` says that vertices are bucketed by `id` and edges by `src`, so that a first hop can join them in place.
+    A local copy also has `adjacencies`: per edge label and direction, a layout that hops can join in place.
     """
 
-    def __init__(self, bucketed: bool = False) -> None:
-        self.bucketed = bucketed
+    def __init__(self) -> None:
         self.vertex_labels: dict[str, VertexLabel] = {}
         self.edge_labels: dict[str, EdgeLabel] = {}
+        self.adjacencies: dict[tuple[str, Direction], Adjacency] = {}
 
     def add_vertices(self, label: str, table: Table, key: Key) -> "PropertyGraph":
         """Each row with a key is a vertex and its other columns are attributes. Keys must be unique."""
@@ -187,6 +188,14 @@ def directed(edges: DataFrame, direction: Direction) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *others)
 
 
+def renamed_ends(edges: DataFrame, names: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+    """Replace each end by its entry in `names`, a frame of old and new values. Edges without both entries go."""
+    for end in ends:
+        named = skew_join(edges, names.toDF("_old", "_new"), F.col(end) == F.col("_old"))
+        edges = named.withColumn(end, F.col("_new")).drop("_old", "_new")
+    return edges
+
+
 def derived(table: Table, derive: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
     """A table made from another. Its plan is rebuilt only when the other gives a new frame."""
     remembered = lru_cache(maxsize=1)(derive)

@@ -7,40 +7,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hopweave.graph.levels import Level
+from hopweave.graph.adjacency import Adjacency
+from hopweave.graph.distances import SearchSpace
+from hopweave.graph.levels import Level, hop_numbers
 from hopweave.graph.model import directed
-from hopweave.graph.paths import reach
+from hopweave.graph.reach_sets import ReachSets
+from hopweave.graph.strong_components import edges_on_cycles
 from hopweave.operators.dedup import union_all
-from hopweave.operators.joins import keep_known, skew_join
-from hopweave.plans.staging import checkpoint
+from hopweave.operators.joins import skew_join
+from hopweave.plans.staging import stage
 
 
-def count_simple_paths(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
+def count_simple_paths(
+    starts: DataFrame, edges: DataFrame, max_hops: int, targets: DataFrame | None = None
+) -> DataFrame:
     """Count the paths of 1 to `max_hops` directed edges that visit no vertex twice, per `start`.
 
-    Only a vertex on a short cycle could come twice, so a path remembers just those, and paths that agree in them
-    merge into one row. Where cycles are rare, a level has about one row per start and end, however many paths
-    join them.
+    Only a vertex on a short cycle could come twice, and only while the path stays in its strongly connected component.
+    So a path remembers just those, and paths that agree in them merge into one row. Where cycles are rare, a level has
+    about one row per start and end, however many paths join them. With `targets`, only paths to its `id`s are counted,
+    and only the ends from which one is still in reach get a row.
     """
-    arcs = _arcs(edges.where("src != dst"))
-    cyclic = checkpoint(_on_short_cycles(arcs, max_hops))
-    arcs = checkpoint(skew_join(arcs, cyclic, F.expr("dst = cyclic"), "left"))
-    pending = starts.join(cyclic, F.expr("id = cyclic"), "left").selectExpr(
+    arcs = stage(_arcs(edges.where("src != dst")))
+    cyclic = stage(_on_short_cycles(arcs, max_hops))
+    space = SearchSpace.of(skew_join(arcs, cyclic, F.expr("dst = cyclic.id"), "left"), max_hops, targets)
+    pending = starts.join(cyclic, F.expr("id = cyclic.id"), "left").selectExpr(
         "id AS start", "id AS end", "0 AS hops", "array_compact(array(cyclic)) AS visited", "1L AS paths"
     )
-    levels = []
-    for _ in range(max_hops):
+    remembered = """CASE
+        WHEN cyclic IS NULL THEN visited
+        WHEN cyclic.component = get(visited, 0).component THEN sort_array(array_append(visited, cyclic))
+        ELSE array(cyclic) END"""
+    levels, pending = [], space.viable(pending)
+    for hop in hop_numbers(max_hops):
         level = Level.of(pending)
         levels.append(level)
-        grown = level.extend(arcs).where("NOT array_contains(visited, end)").selectExpr(
-            "start",
-            "end",
-            "hops + 1 AS hops",
-            "if(cyclic IS NULL, visited, sort_array(array_append(visited, cyclic))) AS visited",
-            "paths * parallel AS paths",
+        onward = level.extend(space.steps(hop)).where("NOT array_contains(visited.id, end)")
+        grown = onward.selectExpr(
+            "start", "end", "hops + 1 AS hops", f"{remembered} AS visited", "paths * parallel AS paths"
         )
         pending = grown.groupBy("start", "end", "hops", "visited").agg(F.sum("paths").alias("paths"))
-    return _totals(levels, pending, "start", "end")
+    return space.arrived(_totals(levels, pending, "start", "end"))
 
 
 def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
@@ -50,8 +57,8 @@ def count_trails(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
     matters. Before the last hop, that past is only the arcs leaving the current vertex. So up to three hops, the
     work from one start is linear in the number of arcs, however many paths there are.
     """
-    arcs = _arcs(edges).withColumn("arc", F.struct("src", "dst"))
-    no_arcs = F.array().cast(ArrayType(arcs.schema["arc"].dataType))
+    arcs = Adjacency.of(_arcs(edges)).transform(lambda rows: rows.withColumn("arc", F.struct("src", "dst")))
+    no_arcs = F.array().cast(ArrayType(arcs.edges().schema["arc"].dataType))
     pending = starts.selectExpr("id AS end", "0 AS hops", "1L AS paths").withColumn("used", no_arcs)
 
     levels = []
@@ -76,14 +83,13 @@ def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
     arriving at a vertex are those at its neighbours, less those that just came from it, which the counts of two
     levels earlier tell. So a level holds one number per vertex. `edges` lists each edge once and has no loops.
     """
-    steps = directed(checkpoint(edges.select("src", "dst").dropna()), "both")
-    there_and_back = steps.withColumn("dst", F.col("src"))
+    steps = Adjacency.of(directed(edges.select("src", "dst"), "both"))
 
     levels = [Level.of(starts.groupBy(F.expr("id AS end")).agg(F.count("*").alias("paths")))]
     for hops in range(1, max_hops + 1):
-        terms = [levels[-1].extend_totals(steps)]
+        terms = [steps.follow_uncrowded(levels[-1].frame, F.col("end")).selectExpr("dst AS end", "paths")]
         if hops >= 2:
-            terms.append(levels[-2].extend_totals(there_and_back).withColumn("paths", -F.col("paths")))
+            terms.append(steps.follow_uncrowded(levels[-2].frame, F.col("end")).selectExpr("end", "-paths AS paths"))
         if hops >= 3:
             # A walk couldn't leave over the edge that it came by, so that return was never counted.
             terms.append(levels[-2].frame)
@@ -95,17 +101,15 @@ def count_onward_walks(starts: DataFrame, edges: DataFrame, max_hops: int) -> Da
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.select("src", "dst").dropna().groupBy("src", "dst").agg(F.count("*").alias("parallel")))
+    return edges.select("src", "dst").dropna().groupBy("src", "dst").agg(F.count("*").alias("parallel"))
 
 
 def _on_short_cycles(arcs: DataFrame, length: int) -> DataFrame:
-    """A vertex on a cycle of up to `length` edges has another that is within half of that in both directions."""
-    # An arc can only be on a cycle if another leads into it and another leads on.
-    entered = keep_known(arcs, "src", arcs.select("dst").distinct(), "dst")
-    inner = checkpoint(keep_known(entered, "dst", arcs.select("src").distinct(), "src"))
-    near = reach(inner.selectExpr("src AS id"), inner, (length + 1) // 2, include_start=True)
-    pairs = near.groupBy(F.least("start", "end").alias("one"), F.greatest("start", "end").alias("other")).count()
-    return pairs.where("count = 2").selectExpr("explode(array(one, other)) AS cyclic").distinct()
+    """As the struct `cyclic`, the `id` and `component` of each vertex on a cycle of up to `length` edges."""
+    inner = stage(edges_on_cycles(arcs))
+    members = inner.selectExpr("src AS id", "component").distinct()
+    returning = ReachSets.of(members.select("id"), inner, max(length, 1)).cycles()
+    return members.join(returning, "id").selectExpr("struct(component, id) AS cyclic")
 
 
 def _totals(levels: list[Level], last: DataFrame, *ends: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 The operators take plain frames. `starts` has the vertex `id`; its other columns travel along and tell searches
 apart. `edges` has `src` and `dst`: filter it first to put a condition on every edge, and pass it through
-`directed` to walk backwards or both ways. Each level is saved before the next builds on it.
+`directed` to walk backwards or both ways. The edges are laid out once, so a hop moves only the paths, and each level
+is saved before the next builds on it. With `targets`, only what ends at one of its `id`s is returned, and a backward
+distance index keeps the search away from everything that can't get there in time.
 """
 
-from collections.abc import Callable, Iterable
-from functools import cache
-from itertools import count
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hopweave.functions.elements import is_simple
-from hopweave.graph.levels import Level
+from hopweave.graph.adjacency import Adjacency
+from hopweave.graph.distances import SearchSpace
+from hopweave.graph.levels import Level, hop_numbers
 from hopweave.operators.dedup import number_copies, union_all
-from hopweave.operators.joins import keep_known, skew_join
+from hopweave.operators.joins import skew_join
 from hopweave.plans.staging import checkpoint, measured, stage
 
 _TIMES_PER_ROW = 1_000
@@ -42,8 +44,7 @@ def paths(
 
     `unique` says what a path may not visit twice; with `max_hops` None the search runs until no path can grow.
     If the edges have a column `edge`, it identifies them and its values are collected in the list `edges`. Without
-    one an edge is known by its two ends; `with_edge_identity` tells parallel ones apart. With `targets`, only
-    paths that end at one of its `id`s are returned.
+    one an edge is known by its two ends; `with_edge_identity` tells parallel ones apart.
     """
     if max_hops is None and unique is None:
         raise ValueError("paths that may repeat need a hop limit")
@@ -55,14 +56,16 @@ def paths(
         grown["edges"] = F.expr("array_append(edges, edge)")
         is_new["edge"] = "NOT array_contains(edges, edge)"
 
-    def next_level(level: Level, steps: DataFrame) -> DataFrame:
+    def next_level(level: Level, steps: Adjacency) -> DataFrame:
         return level.extend(steps).where(is_new[unique]).withColumns(grown).select(*first.columns)
 
     steps = edges.select(*[name for name in ("src", "dst", "edge") if name in edges.columns])
-    return _all_levels(first, steps, next_level, max_hops, targets).where(f"hops >= {min_hops}")
+    return _all_levels(first, SearchSpace.of(steps, max_hops, targets), next_level).where(f"hops >= {min_hops}")
 
 
-def temporal_paths(starts: DataFrame, edges: DataFrame, max_hops: int | None) -> DataFrame:
+def temporal_paths(
+    starts: DataFrame, edges: DataFrame, max_hops: int | None, targets: DataFrame | None = None
+) -> DataFrame:
     """Sequences of different vertices that can be walked with strictly rising edge `time`, one row each.
 
     Columns are those of `paths` and `arrived_at`, the earliest possible time of the last edge. Of parallel
@@ -73,12 +76,12 @@ def temporal_paths(starts: DataFrame, edges: DataFrame, max_hops: int | None) ->
     sequence = [name for name in first.columns if name != "arrived_at"]
     earliest = F.expr("array_min(filter(times, time -> hops = 0 OR time > arrived_at))")
 
-    def next_level(level: Level, steps: DataFrame) -> DataFrame:
+    def next_level(level: Level, steps: Adjacency) -> DataFrame:
         onward = level.extend(steps).where("NOT array_contains(vertices, end) AND (hops = 0 OR latest > arrived_at)")
         grown = {"time": earliest, "hops": F.expr("hops + 1"), "vertices": F.expr("array_append(vertices, end)")}
         return onward.withColumns(grown).groupBy(*sequence).agg(F.min("time").alias("arrived_at"))
 
-    return _all_levels(first, _timetables(edges), next_level, max_hops).where("hops >= 1")
+    return _all_levels(first, SearchSpace.of(_timetables(edges), max_hops, targets), next_level).where("hops >= 1")
 
 
 def _timetables(edges: DataFrame) -> DataFrame:
@@ -94,16 +97,21 @@ def _timetables(edges: DataFrame) -> DataFrame:
 
 
 def reach(
-    starts: DataFrame, edges: DataFrame, max_hops: int | None, include_start: bool = False, with_path: bool = False
+    starts: DataFrame,
+    edges: DataFrame,
+    max_hops: int | None,
+    include_start: bool = False,
+    with_path: bool = False,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """One row per `start` and `end` that a path joins, with the length `hops` of the shortest.
 
     Prefer it to `paths` whenever only the ends matter: a vertex is expanded once per start, however many paths
     lead to it. Without `include_start`, a start reaches itself only through a cycle. If `starts` has a column
     `start`, the vertices that share its value are searched as one. `with_path` adds `vertices`, the least of the
-    shortest paths.
+    shortest paths. If the pairs are only to be counted, use `reach_sets.ReachSets`.
     """
-    steps = cache(lambda: checkpoint(edges.select("src", "dst").dropna().distinct()))
+    space = SearchSpace.of(edges.select("src", "dst").distinct(), max_hops, targets)
     first = _first_level(starts.distinct())
     search = [name for name in first.columns if name != "hops"]
     shortest = [F.min("hops").alias("hops")]
@@ -113,15 +121,15 @@ def reach(
         shortest.append(F.expr("min(struct(hops, vertices)).vertices AS vertices"))
         grown["vertices"] = F.expr("array_append(vertices, end)")
 
-    level = Level.of(first)
+    level = Level.of(space.viable(first))
     found = [level.frame if include_start else level.frame.limit(0)]
-    for hops in _hop_numbers(max_hops):
+    for hops in hop_numbers(max_hops):
         if level.rows == 0:
             break
-        candidates = level.extend(steps()).withColumns(grown)
+        candidates = level.extend(space.steps(hops)).withColumns(grown)
         level = Level.of(union_all([*found, candidates]).groupBy(*search).agg(*shortest).where(f"hops = {hops}"))
         found.append(level.frame)
-    return union_all(found)
+    return space.arrived(union_all(found))
 
 
 def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -170,36 +178,22 @@ def _edges_below(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all(settled).select("src", "dst")
 
 
-def _hop_numbers(max_hops: int | None) -> Iterable[int]:
-    return count(1) if max_hops is None else range(1, max_hops + 1)
-
-
 def _first_level(starts: DataFrame) -> DataFrame:
     named = starts if "start" in starts.columns else starts.withColumn("start", F.col("id"))
     return named.where("id IS NOT NULL").withColumnRenamed("id", "end").withColumn("hops", F.lit(0))
 
 
-def _all_levels(
-    first: DataFrame,
-    edges: DataFrame,
-    next_level: Callable[[Level, DataFrame], DataFrame],
-    max_hops: int | None,
-    targets: DataFrame | None = None,
-) -> DataFrame:
-    """The last level is the largest, so it stays lazy and only follows edges that end at a target."""
-    steps = last_steps = checkpoint(edges.dropna(subset=["src", "dst"]))
-    if targets is not None:
-        targets = checkpoint(targets.select("id").distinct())
-        last_steps = keep_known(steps, "dst", targets, "id")
-    level = Level.of(first)
+def _all_levels(first: DataFrame, space: SearchSpace, next_level: Callable[[Level, Adjacency], DataFrame]) -> DataFrame:
+    """The last level is the largest, so it stays lazy."""
+    level = Level.of(space.viable(first))
     levels = [level.frame]
-    for hops in _hop_numbers(max_hops):
+    for hops in hop_numbers(space.max_hops):
         if level.rows == 0:
             break
-        if hops == max_hops:
-            levels.append(next_level(level, last_steps))
+        grown = next_level(level, space.steps(hops))
+        if hops == space.max_hops:
+            levels.append(grown)
         else:
-            level = Level.of(next_level(level, steps))
+            level = Level.of(grown)
             levels.append(level.frame)
-    found = union_all(levels)
-    return found if targets is None else keep_known(found, "end", targets, "id")
+    return space.arrived(union_all(levels))

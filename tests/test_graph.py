@@ -9,7 +9,7 @@ from hopweave.graph.local_copy import copy_graph
 from hopweave.graph.model import ANY_EDGE, ANY_VERTEX
 from hopweave.graph.paths import paths
 from hopweave.sinks.catalog import scratch_namespace
-from tests.helpers import in_order, largest_task_share, plan, rows, values
+from tests.helpers import in_order, largest_task_share, most_rows_made, plan, rows, values
 
 EDGES = "id int, a int, b int, weight double"
 
@@ -163,3 +163,36 @@ def test_two_hops_through_a_hub_spread_over_tasks(spark, optional):
     hub.add_edges("to", fans, ("V", "a"), ("V", "b"))
     ends = Match.start(hub, "V", "a").where("a.id > 0").out("to", "b").out("to", "c", optional=optional).rows
     assert ends.count() == width * 1_499 and largest_task_share(ends) < 0.6
+
+
+@pytest.mark.parametrize("key", ["id", None])
+def test_parallel_edges_through_a_hub_spread_over_tasks(spark, many_tasks, key):
+    parallel = spark.range(8_000).selectExpr("id % 2 AS a", "id % 2 + 1 AS b", *filter(None, [key]))
+    hub = PropertyGraph().add_vertices("V", spark.range(3), "id").add_edges("to", parallel, ("V", "a"), ("V", "b"), key)
+    ends = Match.start(hub, "V", "a").out("to", "b").out("to", "c").rows
+    assert ends.count() == 4_000**2 and largest_task_share(ends) < 0.4
+
+
+def test_a_selective_hop_gives_the_matches_of_a_plain_condition(people):
+    def patterns(option: str) -> list[Match]:
+        lathe = {option: "s.name = 'lathe' AND c.weight > 0.3", "edge": "c"}
+        return [
+            people.out("knows", "f").out("created", "s", **lathe).back("p").out("calls", "q", optional=True),
+            people.into("reports_to", "f").out("created", "s").back("f").out("reports_to", "q", **{option: "q.age < 30"}),
+        ]
+
+    for narrowed, plain in zip(patterns("only"), patterns("where"), strict=True):
+        expected = rows(plain.rows, "p.id", "f.id", "s.id", "q.id")
+        assert rows(narrowed.rows, "p.id", "f.id", "s.id", "q.id") == expected and expected
+
+
+def test_with_a_selective_last_vertex_no_step_outgrows_input_and_output(spark):
+    # Written in order, the first two hops would make width squared rows. Only two of the hub's edges lead on to the end.
+    width = 30_000
+    fans = spark.range(1, width + 1).selectExpr(f"stack(3, id, 0L, 0L, -id, -id, {width} + 1 + id div 2) AS (a, b)")
+    hub = PropertyGraph().add_vertices("V", spark.range(-width, 2 * width), "id")
+    hub.add_edges("to", fans, ("V", "a"), ("V", "b"))
+    with most_rows_made(spark) as largest:
+        found = Match.start(hub, "V", "a").out("to", "b").out("to", "c").out("to", "d", only=f"d.id = {width + 4}")
+        assert rows(found.rows.groupBy("c.id").count()) == [(-6, width), (-7, width)]
+    assert largest() <= 3 * width

@@ -2,12 +2,11 @@
 
 import random
 from collections import Counter
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from hopweave.graph import levels
+from hopweave.graph import adjacency, levels
 from hopweave.graph import paths as search
 from hopweave.graph.model import directed
 from hopweave.graph.path_counts import count_onward_walks, count_simple_paths, count_trails
@@ -50,7 +49,8 @@ def starts(frame):
 @pytest.fixture(params=["whole keys", "tiles"])
 def either_join(request, monkeypatch):
     if request.param == "tiles":
-        monkeypatch.setattr(levels, "tiled_join", partial(levels.tiled_join, tile_rows=2))
+        monkeypatch.setattr(adjacency, "CROWD_ROWS", 2)
+        monkeypatch.setattr(adjacency, "EDGES_PER_SLICE", 2)
 
 
 @pytest.mark.parametrize(
@@ -68,6 +68,25 @@ def test_paths_to_targets_over_edges_without_ids(frame, starts, edges):
     assert rows(found, "vertices") == in_order((v,) for v, _ in all_walks(3, "edge") if v[-1] == 2)
 
 
+def test_a_search_saves_no_path_that_cannot_reach_a_target_in_time(frame, monkeypatch):
+    # Of the start's many branches, one has the target three hops away and one five.
+    tree = [(parent, 5 * parent + child) for parent in range(160) for child in range(1, 6)] + [(200, 31)]
+    saved, save = [], levels.stage
+    monkeypatch.setattr(levels, "stage", lambda level: saved.append(save(level)) or saved[-1])
+    roots, targets = frame("id int", [(0,), (2,)]), frame("id int", [(31,)])
+    found = search.paths(roots, frame("src int, dst int", tree), 4, targets=targets)
+    assert rows(found, "vertices") == [([0, 1, 6, 31],)]
+    partial = [path for level in saved if "vertices" in level.columns for (path,) in rows(level, "vertices")]
+    assert partial == [[0], [0, 1], [0, 1, 6], [0, 1, 6, 31]]
+
+
+def test_targets_only_filter_the_results_of_the_other_searches(frame, starts, edges):
+    timed, targets = edges.withColumnRenamed("edge", "time"), frame("id int", [(3,), (5,), (77,)])
+    for operator in (search.reach, search.temporal_paths):
+        expected = rows(operator(starts, timed, 3).where("end IN (3, 5)"))
+        assert rows(operator(starts, timed, 3, targets=targets)) == expected and expected
+
+
 def test_no_starts_and_impossible_requests(frame, starts, edges):
     assert rows(search.paths(frame("id int"), edges, None)) == []
     with pytest.raises(ValueError, match="hop limit"):
