@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopweave.functions.elements import element_id
 from hopweave.graph.match import Match
-from hopweave.graph.model import PropertyGraph
+from hopweave.graph.model import PropertyGraph, directed
+from hopweave.graph.reach_sets import ReachSets
 from hopweave.graph.shortcuts import shortcuts
 from hopweave.operators.distinct import count_two_hop_ends
 from hopweave.operators.joins import keep_known, skew_join, tiled_join, with_counts
@@ -84,3 +86,20 @@ def overprivileged_users(graph: PropertyGraph, k: int) -> DataFrame:
     return radius.with_samples(worst).selectExpr(
         "id AS user_id", "place", "username", "account_status", "resources AS blast_radius", "sample_resources"
     )
+
+
+def reach_by_sensitivity(graph: PropertyGraph) -> DataFrame:
+    """Per user and sensitivity: the distinct resources within reach, and those that a directly held role allows.
+
+    The search runs backwards from all resources at once, so no user is ever paired with a resource.
+    """
+    resources = graph.vertices("Resource").select(element_id("Resource", "id").alias("id"), "sensitivity")
+    grants = directed(graph.links(["CAN_ASSUME_ROLE", "CAN_ASSUME", "ALLOWS_ACCESS_TO"]), "in")
+    reached = ReachSets.of(resources, grants, ROLE_HOPS + 2).counts()
+    totals = reached.groupBy("id", "sensitivity").agg(
+        F.sum("starts").alias("resources"),
+        F.expr("sum(if(hops = 2, starts, 0)) AS direct_resources"),
+        F.expr("max(hops) - 2 AS longest_chain"),
+    )
+    users = graph.vertices("User").select(F.expr("id AS user_id"), element_id("User", "id").alias("id"))
+    return users.join(totals, "id").drop("id")

@@ -129,3 +129,12 @@ def cloud_overprivileged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     would hurt most if stolen.
     """
     return privileges.overprivileged_users(_graph(spark, data_dir, *_ROLE_TABLES, "Users", "UserRoleAssumption"), k=10)
+
+
+def cloud_user_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many resources of each sensitivity every user can reach.
+
+    Shows how much of a user's access comes only from assuming further roles, up to three in a row. `longest_chain` is
+    the number of assumptions that the farthest of these resources takes.
+    """
+    return privileges.reach_by_sensitivity(_graph(spark, data_dir, *_ROLE_TABLES, "Users", "UserRoleAssumption"))

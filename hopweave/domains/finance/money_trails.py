@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.elements import path_text
 from hopweave.functions.times import during, strictly_between
+from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.graph.paths import paths, reach, temporal_paths
+from hopweave.graph.triangles import triangle_cycles
 from hopweave.operators.joins import tiled_join
 from hopweave.plans.staging import checkpoint
 
@@ -75,3 +77,40 @@ def loan_funds_gathered(graph: PropertyGraph, qualifies: Column) -> DataFrame:
         .agg(F.min("hops").alias("min_hops"))
         .select("person_id", "other_id", "min_hops", "deposits", "deposit_amount")
     )
+
+
+def transfer_triangles(graph: PropertyGraph) -> DataFrame:
+    """Every three accounts that all have transfers with each other, and in how many ways money can go round them."""
+    return triangle_cycles(graph.edges("AccountTransferAccount")).toDF(
+        "account_a", "account_b", "account_c", "transfers", "forward_cycles", "backward_cycles"
+    )
+
+
+def loan_round_trips(graph: PropertyGraph) -> DataFrame:
+    """Every deposit of a loan, transfer from that account to another, and repayment of the same loan from there."""
+    funded = Match.start(graph, "Loan", "loan").out("LoanDepositAccount", "borrower", edge="deposit")
+    passed_on = funded.out("AccountTransferAccount", "payer", edge="transfer", where="payer.id != borrower.id")
+    return passed_on.out("AccountRepayLoan", "loan", edge="repayment").select(
+        deposit_id="deposit.id",
+        transfer_id="transfer.id",
+        repayment_id="repayment.id",
+        loan_id="loan.id",
+        borrower_id="borrower.id",
+        payer_id="payer.id",
+        repaid="repayment.amount",
+    )
+
+
+def payments_to_blocked_media(graph: PropertyGraph) -> DataFrame:
+    """Every path from a person over an own account and a transfer to an account that a blocked medium signed in to."""
+    owned = Match.start(graph, "Person", "person").out("PersonOwnAccount", "account", edge="owns")
+    paid = owned.out("AccountTransferAccount", "payee", edge="transfer")
+    return paid.into("MediumSignInAccount", "medium", edge="sign_in", only="medium.isBlocked").select(
+        ownership_id="owns.id",
+        transfer_id="transfer.id",
+        sign_in_id="sign_in.id",
+        person_id="person.id",
+        payee_id="payee.id",
+        medium_id="medium.id",
+        amount="transfer.amount",
+    )

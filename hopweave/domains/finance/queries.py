@@ -48,7 +48,7 @@ def finance_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections are rows too.
     """
     namespace, root = scratch_namespace(spark, "banking"), scratch_path(spark, "banking")
-    live_catalog.follow_into_catalog(_stream(spark, data_dir), namespace, root).awaitTermination()
+    live_catalog.follow_into_catalog(_stream(spark, data_dir), namespace, root).wait()
     return live_catalog.field_report(spark, namespace)
 
 
@@ -119,6 +119,35 @@ def finance_fund_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_trails.fund_traces(graph, start="2022-01-01", end="2024-01-01")
 
 
+def finance_transfer_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles of accounts that transfer money among each other.
+
+    Money that goes round in a circle fakes turnover. One row per triangle, with the number of ways round it in either
+    direction; parallel transfers each count.
+    """
+    return money_trails.transfer_triangles(banking_graph(_feed(spark, data_dir), ["AccountTransferAccount"], []))
+
+
+def finance_loan_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans repaid by an account that the borrower transferred money to.
+
+    A loan that is served out of its own proceeds looks healthier than it is. One row per deposit, transfer and
+    repayment, in any order of time.
+    """
+    labels = ["LoanDepositAccount", "AccountTransferAccount", "AccountRepayLoan"]
+    return money_trails.loan_round_trips(banking_graph(_feed(spark, data_dir), labels, ["amount"]))
+
+
+def finance_blocked_medium_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People's transfers to accounts that a blocked device or address has signed in to.
+
+    Such payees are likely in a fraudster's hands, so their payers may be victims. One row per ownership, transfer and
+    sign-in.
+    """
+    labels = ["PersonOwnAccount", "AccountTransferAccount", "MediumSignInAccount"]
+    return money_trails.payments_to_blocked_media(banking_graph(_feed(spark, data_dir), labels, ["isBlocked", "amount"]))
+
+
 def finance_owner_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company transfers, and loan repayments of people born after 1998-01-01, with their edges.
 

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.elements import path_text
+from hopweave.graph.components import with_component_sizes
 from hopweave.graph.model import directed
 from hopweave.graph.paths import paths, reach
+from hopweave.graph.reach_sets import ReachSets
+from hopweave.graph.strong_components import edges_on_cycles, strongly_connected_components
 from hopweave.operators.joins import keep_known, skew_join, with_counts
-from hopweave.plans.staging import checkpoint
+from hopweave.plans.staging import checkpoint, stage
 
 _DIRECTIONS = {"dependencies": "out", "dependents": "in"}
 
@@ -62,28 +65,67 @@ def _lineage_row(direction: str, vertices: Column, end_kind: Column) -> Column:
 
 
 def dependents(registry: DataFrame, max_hops: int) -> DataFrame:
-    """For each package, how many others depend on it and from how far away."""
+    """For each package, how many others depend on it and from how far away. They are counted as bits, not listed."""
     sources = registry.selectExpr("package_name AS id", "kind = 'service' AS is_service")
-    pairs = reach(sources, dependency_edges(registry), max_hops, include_start=True).where("hops > 0")
-    counts = pairs.groupBy(F.expr("end AS package_name")).agg(
-        F.expr("count_if(hops = 1) AS direct_dependents"),
-        F.count("*").alias("all_dependents"),
-        F.count_if("is_service").alias("dependent_services"),
+    reached = ReachSets.of(sources, dependency_edges(registry), max_hops).counts()
+    counts = reached.groupBy(F.expr("id AS package_name")).agg(
+        F.expr("sum(starts) FILTER (WHERE hops = 1) AS direct_dependents"),
+        F.sum("starts").alias("all_dependents"),
+        F.expr("sum(starts) FILTER (WHERE is_service) AS dependent_services"),
         F.max("hops").alias("farthest"),
     )
     return with_counts(_packages(registry).select("package_name"), counts, "package_name")
 
 
+def dependency_cycles(registry: DataFrame) -> DataFrame:
+    """Each artifact's group of mutually dependent artifacts, named by its least member, and whether it needs itself."""
+    lists_itself = "kind = 'package' AND array_contains(dependencies, package_name)"
+    artifacts = registry.selectExpr("package_name AS id", f"({lists_itself}) IS TRUE AS lists_itself")
+    members = with_component_sizes(strongly_connected_components(artifacts, dependency_edges(registry)))
+    return members.selectExpr(
+        "id AS package_name",
+        "component AS component_id",
+        "component_size",
+        "component_size > 1 OR lists_itself AS on_cycle",
+    )
+
+
+def shortest_cycles(registry: DataFrame) -> DataFrame:
+    """For each package that needs itself: over how few dependencies, and how many of its own lead back to it."""
+    inner = stage(edges_on_cycles(dependency_edges(registry)))
+    members = inner.groupBy(F.expr("src AS id"), "component").count()
+    lengths = ReachSets.of(members.select("id"), inner, max_hops=None).cycles()
+    return members.join(lengths, "id").selectExpr(
+        "id AS package_name", "component AS component_id", "hops AS cycle_length", "count AS circular_dependencies"
+    )
+
+
+def paths_to_vulnerabilities(registry: DataFrame, least_severity: int, max_hops: int) -> DataFrame:
+    """Every path, with no artifact twice, from a service to a package with a vulnerability of `least_severity` up."""
+    rated = _packages(registry).selectExpr("package_name AS id", "array_max(severities) AS max_severity")
+    critical = rated.where(F.col("max_severity") >= least_severity)
+    found = paths(_services(registry), dependency_edges(registry), max_hops, targets=critical)
+    return skew_join(found, critical, F.expr("end = id")).select(
+        path_text("vertices").alias("path"),
+        F.expr("start AS service"),
+        F.expr("vertices[1] AS direct_dependency"),
+        F.expr("end AS package_name"),
+        "max_severity",
+        "hops",
+    )
+
+
 def vulnerability_exposure(registry: DataFrame, severity_above: int, max_hops: int) -> DataFrame:
     """Each service and severely vulnerable package in its reach, with one shortest path between them."""
     vulnerable = _packages(registry).select(
         "package_name",
         F.array_max("severities").alias("max_severity"),
         F.size(F.filter("severities", lambda severity: severity > severity_above)).alias("vulnerabilities"),
-    )
-    reached = reach(_services(registry), dependency_edges(registry), max_hops, with_path=True)
+    ).where("vulnerabilities > 0")
+    targets = vulnerable.selectExpr("package_name AS id")
+    reached = reach(_services(registry), dependency_edges(registry), max_hops, with_path=True, targets=targets)
     return (
-        skew_join(reached, vulnerable.where("vulnerabilities > 0"), F.expr("end = package_name"))
+        skew_join(reached, vulnerable, F.expr("end = package_name"))
         .withColumn("example_path", path_text("vertices"))
         .selectExpr("start AS service", *vulnerable.columns, "hops AS min_hops", "example_path")
     )

@@ -38,6 +38,31 @@ def package_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.dependents(read_table(spark, data_dir, "packages"), max_hops=6)
 
 
+def package_dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circular dependencies of any length.
+
+    Artifacts that all need each other can only be built and released together. One row per artifact, with its group;
+    an artifact on no cycle is a group of its own.
+    """
+    return dependencies.dependency_cycles(read_table(spark, data_dir, "packages"))
+
+
+def package_shortest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of the shortest dependency cycle through each package that is on one.
+
+    Shows where to start untangling: a package leaves its group once its `circular_dependencies` are removed.
+    """
+    return dependencies.shortest_cycles(read_table(spark, data_dir, "packages"))
+
+
+def service_critical_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dependency path of up to six hops from a service to a vulnerability of severity nine or ten.
+
+    A fix must cut them all, so each is listed, with the direct dependency that brings it in.
+    """
+    return dependencies.paths_to_vulnerabilities(read_table(spark, data_dir, "packages"), least_severity=9, max_hops=6)
+
+
 def package_lineage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artifact's paths to its dependencies and to its dependents, up to six hops.
 

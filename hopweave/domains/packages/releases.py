@@ -13,7 +13,7 @@ from hopweave.plans.staging import checkpoint
 def failure_lineage(registry: DataFrame, max_hops: int) -> DataFrame:
     """For each artifact with a failed build, the failed builds of its dependencies and the paths to them."""
     failing = registry.where("array_contains(builds.status, 'failure')").selectExpr("package_name AS id")
-    counts = count_simple_paths(failing, dependency_edges(registry), max_hops)
+    counts = count_simple_paths(failing, dependency_edges(registry), max_hops, targets=failing)
     routes = counts.groupBy(F.expr("start AS package_name"), F.expr("end AS dependency")).agg(
         F.min("hops").alias("min_hops"), F.sum("paths").alias("paths")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.elements import element_id, path_text
+from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph, directed
 from hopweave.graph.path_counts import count_trails
 from hopweave.graph.paths import paths
@@ -74,3 +75,12 @@ def outflow_paths(transfers: DataFrame, origin: str, token: str) -> DataFrame:
         F.expr("end AS end_address"),
         F.expr("element_at(edges, -1).amount AS last_amount"),
     )
+
+
+def co_funders(graph: PropertyGraph, controller: str) -> DataFrame:
+    """The other addresses that pay the wallets which the controller pays, with their `wallets` and `transfers`."""
+    funded = Match.start_at(graph, f"Address[{controller}]", "controller").out("Transfer", "wallet")
+    wallets = Match.start(graph, "Address", "wallet", among=funded.select("wallet.id"))
+    paid = wallets.into("Transfer", "funder", where=F.expr("funder.id != wallet.id") & (F.col("funder.id") != controller))
+    per_wallet = paid.select(address="funder.id", wallet="wallet.id").groupBy("address", "wallet").count()
+    return per_wallet.groupBy("address").agg(F.count("*").alias("wallets"), F.sum("count").alias("transfers"))

@@ -63,3 +63,12 @@ def token_controller_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per wallet, with its numbers of paths of two and of three transfers, in any tokens.
     """
     return flows.funded_through_middlemen(_transfers(spark, data_dir), CONTROLLER)
+
+
+def token_co_funders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other addresses that pay the controller's wallets, looked up in a local copy of the graph.
+
+    One that pays many of them may be in the same hands. One row per address.
+    """
+    graph = flows.address_graph(_transfers(spark, data_dir))
+    return flows.co_funders(copy_graph(graph, scratch_namespace(spark, "tokens")), CONTROLLER)

@@ -1,11 +1,16 @@
 """Inputs around a single hub, sized so that listing the pairs through it would take billions of rows."""
 
+import pytest
+
 from hopweave import PropertyGraph
 from hopweave.domains.cloud.privileges import BlastRadius
 from hopweave.domains.endpoints.detections import attack_chains
+from hopweave.domains.packages.dependencies import dependents
+from hopweave.domains.packages.releases import failure_lineage
 from hopweave.domains.payments.rings import shared_card_pairs
 from hopweave.domains.vulnerabilities.findings import risky_neighbours
-from tests.helpers import rows
+from hopweave.graph.reach_sets import STARTS_PER_BLOCK
+from tests.helpers import most_rows_made, rows
 
 MANY = 60_000
 
@@ -55,3 +60,29 @@ def test_all_machines_in_one_subnet(spark):
     )
     found = risky_neighbours(findings, machines, after="2025-01-01")
     assert rows(found.groupBy("risky_peers", "peer_findings", "peer_cves").count()) == [(*[MANY - 1] * 3, MANY)]
+
+
+def hub_registry(spark, own_dependencies: bool = False):
+    """Every `user` needs the hub, which needs every `lib`. The builds of all users and of one library fail."""
+    own = ", 'lib' || id" if own_dependencies else ""
+    sides = f"stack(2, 'user' || id, array('hub'{own}), 'lib' || id, NULL) AS (package_name, dependencies)"
+    hub = spark.range(MANY).selectExpr("'hub'", "collect_list('lib' || id)")
+    status = "if(package_name LIKE 'user%' OR package_name = 'lib7', 'failure', 'success') AS status"
+    builds = f"array(struct(1L AS build_id, {status}, timestamp(NULL) AS start_time)) AS builds"
+    return spark.range(MANY).selectExpr(sides).union(hub).selectExpr("*", "'package' AS kind", builds)
+
+
+@pytest.mark.parametrize("own_dependencies", [False, True])
+def test_dependents_through_a_hub_are_counted_without_a_row_per_pair(spark, own_dependencies):
+    with most_rows_made(spark) as largest:
+        counts = dependents(hub_registry(spark, own_dependencies), max_hops=6)
+        found = rows(counts.groupBy("direct_dependents", "all_dependents", "farthest").count())
+    assert found == [(0, 0, 0, MANY), (1 + own_dependencies, MANY + 1, 2, MANY), (MANY, MANY, 1, 1)]
+    assert largest() < (1.1 * MANY**2 / STARTS_PER_BLOCK if own_dependencies else 3 * MANY)
+
+
+def test_failures_behind_a_hub_are_traced_without_visiting_its_sound_dependencies(spark):
+    with most_rows_made(spark) as largest:
+        found = failure_lineage(hub_registry(spark), max_hops=6)
+        assert rows(found.groupBy("dependency", "min_hops", "paths").count()) == [("lib7", 2, 1, MANY)]
+    assert largest() < 5 * MANY

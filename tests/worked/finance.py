@@ -57,6 +57,8 @@ EXPECTED = {
     "finance_transfer_loan_paths": [(1, deposit, "1", 1, 2, 1, 1, 1) for deposit in (1, 2)],
     "finance_loan_funds_gathered": [(1, 1, 1, 2, Decimal("2000000.01"))],
     "finance_fund_traces": [(1, "2>3", 1, 3, JUNE), (1, "2>3>1", 2, 1, JULY)],
+    "finance_transfer_triangles": [(1, 2, 3, 5, 2, 0)],
+    "finance_loan_round_trips": [(deposit, 1, 1, 1, 1, 2, None) for deposit in (1, 2)],
     "finance_owner_paths": [
         (f"{_OWNED}>AccountTransferAccount[1]>Account[2]", "company_transfer", 1, 1e6, JUNE),
         ("Person[1]>PersonOwnAccount[1]>Account[2]>AccountRepayLoan[1]>Loan[1]", "young_repayment", 1, None, JUNE),

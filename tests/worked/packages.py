@@ -22,6 +22,8 @@ EXPECTED = {
     "service_vulnerability_exposure": [("s", "b", 6, 2, 2, "s>a>b")],
     "service_maintainer_exposure": [("s", "a", "m", 1, 1, 6), ("s", "b", "m", 2, 1, 5)],
     "package_dependents": [("a", 2, 2, 1, 1), ("b", 1, 2, 1, 2), ("c", 0, 0, 0, 0)],
+    "package_dependency_cycles": [("s", "s", 1, False), ("a", "a", 2, True), ("b", "a", 2, True), ("c", "c", 1, False)],
+    "package_shortest_cycles": [("a", "a", 2, 1), ("b", "a", 1, 2)],
     "package_lineage_paths": [
         ("dependencies", "s>a", "s", "a", "package", 1),
         ("dependencies", "s>a>b", "s", "b", "package", 2),

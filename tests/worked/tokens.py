@@ -19,6 +19,7 @@ TABLES = {
 EXPECTED = {
     "token_collection_feeders": [("a", 1, 4), (COLLECTOR, 2, 2)],
     "token_controller_funding": [(COLLECTOR, 2, 0), ("a", 0, 2)],
+    "token_co_funders": [(COLLECTOR, 1, 1)],
     "token_outflow_paths": [
         ("t:3", f"{COLLECTOR}>a", 1, "a", 3.0),
         ("t:3>t:1", f"{COLLECTOR}>a>{COLLECTOR}", 2, COLLECTOR, 1.0),
