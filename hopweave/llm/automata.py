@@ -22,6 +22,17 @@ class Transitions(NamedTuple):
         entries = self.slots.take(states + symbols)
         return entries & _NO_SYMBOL == symbols, entries >> _SYMBOL_BITS
 
+    def run(self, state: int, symbols: np.ndarray, restarts: np.ndarray) -> tuple[int, int]:
+        """One input's last state and number of transitions; where there is none, it goes to `restarts[symbol]`."""
+        slots, state, taken = self.slots.data, int(state), 0
+        for symbol, restart in zip(symbols.tolist(), restarts.take(symbols).tolist(), strict=True):
+            entry = slots[state + symbol]
+            if entry & _NO_SYMBOL == symbol:
+                state, taken = entry >> _SYMBOL_BITS, taken + 1
+            else:
+                state = restart
+        return state, taken
+
 
 def pack_transitions(edges: Sequence[Mapping[int, int]], alphabet_size: int) -> tuple[Transitions, np.ndarray]:
     """Pack `edges[state][symbol]`; also returns the new name of every state. State 0 keeps its name."""

@@ -19,8 +19,10 @@ from hopweave.llm.columns import spare_name, with_fields
 
 UNDETERMINED = "und"
 
-# Texts are parsed in windows side by side; a phrase ends where its window does.
-WINDOW_CHARS = 512
+# Texts are parsed in windows side by side, each entered in the state that the one before it is left in.
+_WINDOW_CHARS = 512
+# That state is first guessed from so many characters. Neither number changes a result.
+_LEAD_IN_CHARS = 64
 # The surcharge for spelling out a character that a language's labelled text lacks.
 _UNKNOWN_CHARACTER_BITS = 16
 # Pointers overstate the information in a phrase; a lead of this many bits doubles the odds of a language.
@@ -45,14 +47,14 @@ def fit_languages(
     label: str = "lang",
     passages_per_language: int = 384,
     passage_chars: int = 512,
-    max_languages: int = 64,
+    max_passages: int = 24_576,
 ) -> list[LanguageProfile]:
     """Build a profile per language from a bounded sample of the labelled rows.
 
     Of each language, at most `passages_per_language` different texts are drawn by hash, and each lends one passage
     of at most `passage_chars` characters from a hashed position. Copies count once, and the sample doesn't depend
-    on row order or partitioning. Rows with a null label or without a letter teach nothing. A profile takes up to
-    about 10 MB at the defaults; more than `max_languages` labels are an error.
+    on row order or partitioning. Rows with a null label or without a letter teach nothing. A passage takes up to
+    about 25 KB of a profile, so very many languages share `max_passages` evenly, with at least one each.
     """
     usable = labelled.select(F.col(label).cast("string").alias("language"), F.col(text).alias("text")).where(
         F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -60,12 +62,11 @@ def fit_languages(
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
     passage = F.struct(draw.alias("draw"), F.substring("text", start, passage_chars).alias("text"))
-    sample = usable.groupBy("language", F.pmod(F.hash("text"), passages_per_language)).agg(F.min(passage).alias("one"))
+    languages = labelled.select(label).dropna().distinct().count()
+    passages = max(min(passages_per_language, max_passages // max(languages, 1)), 1)
+    sample = usable.groupBy("language", F.pmod(F.hash("text"), passages)).agg(F.min(passage).alias("one"))
     references = sample.groupBy("language").agg(F.array_join(F.sort_array(F.collect_list("one"))["text"], " "))
-    found = references.orderBy("language").limit(max_languages + 1).collect()
-    if len(found) > max_languages:
-        raise ValueError(f"more than {max_languages} languages are labelled; raise max_languages")
-    return [build_profile(language, reference) for language, reference in found]
+    return [build_profile(language, reference) for language, reference in sorted(references.collect())]
 
 
 def build_profile(language: str, reference: str) -> LanguageProfile:
@@ -152,12 +153,12 @@ class Windows(NamedTuple):
     @classmethod
     def cut(cls, characters: np.ndarray, offsets: np.ndarray) -> "Windows":
         lengths = np.diff(offsets)
-        counts = -(-lengths // WINDOW_CHARS)
+        counts = -(-lengths // _WINDOW_CHARS)
         window_offsets = offsets_of(counts)
-        remaining = np.repeat(lengths, counts) - WINDOW_CHARS * places(window_offsets)
-        matrix = np.zeros((len(remaining), WINDOW_CHARS), np.int32)
-        matrix[np.arange(WINDOW_CHARS) < remaining[:, None]] = characters
-        return cls(np.ascontiguousarray(matrix.T, np.int64), window_offsets, counts * WINDOW_CHARS - lengths)
+        remaining = np.repeat(lengths, counts) - _WINDOW_CHARS * places(window_offsets)
+        matrix = np.zeros((len(remaining), _WINDOW_CHARS), np.int32)
+        matrix[np.arange(_WINDOW_CHARS) < remaining[:, None]] = characters
+        return cls(np.ascontiguousarray(matrix.T, np.int64), window_offsets, counts * _WINDOW_CHARS - lengths)
 
     def parse(self, profile: LanguageProfile) -> tuple[np.ndarray, np.ndarray]:
         """Per text, its number of phrases and how many of them are a single unknown character."""
@@ -167,13 +168,25 @@ class Windows(NamedTuple):
         known, openings = profile.transitions.step(np.zeros_like(all_symbols), all_symbols)
         openings[~known] = profile.dead_state
 
-        states = np.full(self.characters.shape[1], profile.dead_state)
-        continued, unknown = np.zeros((2, len(states)), np.int16)
-        for row in self.characters:
-            symbols = symbol_of.take(row)
-            continues, onward = profile.transitions.step(states, symbols)
-            states = np.where(continues, onward, openings.take(symbols))
-            continued += continues
-            unknown += symbols == 0
-        phrases = group_sums(WINDOW_CHARS - continued, self.offsets)
+        def read(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            continued, unknown = np.zeros((2, len(states)), np.int16)
+            for row in rows:
+                symbols = symbol_of.take(row)
+                continues, onward = profile.transitions.step(states, symbols)
+                states = np.where(continues, onward, openings.take(symbols))
+                continued += continues
+                unknown += symbols == 0
+            return states, continued, unknown
+
+        # Greedy parses from different starts soon fall into step, so nearly every guess is right.
+        follows = places(self.offsets) > 0
+        guesses, _, _ = read(self.characters[-_LEAD_IN_CHARS:], np.full(len(follows), profile.dead_state))
+        entries = np.where(follows, np.roll(guesses, 1), profile.dead_state)
+        exits, continued, unknown = read(self.characters, entries)
+        for window in np.flatnonzero(follows & (entries != np.roll(exits, 1))).tolist():
+            while window < len(follows) and follows[window] and entries[window] != exits[window - 1]:
+                entries[window], symbols = exits[window - 1], symbol_of.take(self.characters[:, window])
+                exits[window], continued[window] = profile.transitions.run(entries[window], symbols, openings)
+                window += 1
+        phrases = group_sums(_WINDOW_CHARS - continued, self.offsets)
         return phrases - self.padding, group_sums(unknown, self.offsets) - self.padding

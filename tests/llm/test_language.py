@@ -3,30 +3,31 @@ import re
 
 import pytest
 
-from hopweave.llm.language import WINDOW_CHARS, build_profile, fit_languages, identify_language, keep_identified
+from hopweave.llm.language import build_profile, fit_languages, identify_language, keep_identified
 from hopweave.llm.queries import document_languages
 from tests.helpers import plan, rows, values
 from tests.llm.texts import extras_intact, prose, with_extras
 
-REFERENCES = {language: prose(400, 99, language) for language in ("aa", "bb")}
+REFERENCES = {language: prose(900, 99, language) + " aaa" for language in ("aa", "bb")}
 PROFILES = [build_profile(*reference) for reference in REFERENCES.items()]
 
 
 def cross_entropy(text: str, reference: str) -> float:
     text, reference = (" ".join(re.findall(r"[^\W\d]+", one.lower())) + " " for one in (text, reference))
-    bits = 0.0
-    for start in range(0, len(text), WINDOW_CHARS):
-        rest = text[start : start + WINDOW_CHARS]
-        while rest:
-            length = max(length for length in range(len(rest) + 1) if rest[:length] in reference)
-            bits += math.log2(len(reference) + 2) + 16 * (length == 0)
-            rest = rest[max(length, 1) :]
+    bits, start = 0.0, 0
+    while start < len(text):
+        length = 0
+        while start + length < len(text) and text[start : start + length + 1] in reference:
+            length += 1
+        bits += math.log2(len(reference) + 2) + 16 * (length == 0)
+        start += max(length, 1)
     return bits / len(text)
 
 
 def test_cross_entropy_equals_a_plain_greedy_parse(texts):
     bodies = [prose(300, 1), prose(5, 2, "bb").upper(), prose(90, 3) + " 42 ж " + prose(20, 4, "bb"), REFERENCES["aa"]]
-    for row in identify_language(texts(*bodies), PROFILES).collect():
+    bodies += ["", "a" * 3_000, f"{prose(70, 5)} {REFERENCES['bb'][100:1_900]} {prose(200, 6)}"]
+    for row in identify_language(texts(*bodies), PROFILES).where("score > 0").collect():
         bits, language = min((cross_entropy(row.text, reference), name) for name, reference in REFERENCES.items())
         assert (row.lang_pred, row.bits_per_char) == (language, pytest.approx(bits))
 
@@ -57,5 +58,4 @@ def test_odd_rows_and_clashing_columns(odd_documents):
 def test_without_labelled_text_nothing_is_identified(texts, no_documents, odd_documents):
     assert values(identify_language(texts("word"), fit_languages(no_documents)), "lang_pred") == ["und"]
     assert identify_language(no_documents, PROFILES).collect() == []
-    with pytest.raises(ValueError, match="max_languages"):
-        fit_languages(odd_documents, max_languages=1)
+    assert [profile.language for profile in fit_languages(odd_documents, max_passages=1)] == ["aa", "bb"]
