@@ -6,27 +6,37 @@ that the same machine can be scored with hand-set or with fitted values.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import ahocorasick
 
-INSULT, HARM, INTENT, TARGET, REFLEXIVE = "insult", "harm", "intent", "target", "reflexive"
-INTENSIFIER, NEGATION, REPORT, QUOTE, OTHER, ATTACK = "intensifier", "negation", "report", "quote", "other", "attack"
-SYMBOLS = (INSULT, HARM, INTENT, TARGET, REFLEXIVE, INTENSIFIER, NEGATION, REPORT, QUOTE, OTHER, ATTACK)
+INSULT, INTENSIFIER, HARM, INTENT, ATTACK, OTHER = "insult", "intensifier", "harm", "intent", "attack", "other"
+TARGET, OBJECT, POSSESSIVE, REFLEXIVE, PERSON, SPEAKER = "you", "object", "your", "yourself", "person", "speaker"
+NEGATION, BELIEF, REPORT, QUOTE, COMMA, AND = "negation", "belief", "report", "quote", "comma", "and"
 
 # The closed word classes in English, German, French and Spanish. Insults are an open class and come from the model.
 CLASS_WORDS = {
     HARM: "kill hurt murder stab shoot strangle punch töten umbringen erschiessen tuer frapper matar golpear",
     INTENT: "will ll shall gonna going werde werden vais allons voy vamos",
-    TARGET: "you your yours du dich dir euch tu toi te vous tú usted eres",
+    TARGET: "you du dir tu toi tú usted eres",
+    # Forms of "you" that stand before the verb whose object they are.
+    OBJECT: "dich euch te vous",
+    POSSESSIVE: "your yours",
     REFLEXIVE: "yourself yourselves",
+    PERSON: "him her them everyone everybody family wife husband mother father children kids",
+    SPEAKER: "i we ich wir je nous yo",
     INTENSIFIER: "such total utter complete absolute damn fucking verdammter espèce maldito",
-    NEGATION: "not no never nobody nor nicht kein keine niemals pas jamais nunca",
+    NEGATION: "not ¬ no never nobody nor nicht kein keine niemals pas jamais nunca",
+    BELIEF: "think believe say saying mean glaube denke pense crois creo pienso",
     REPORT: "said says called calls wrote claimed quoted sagte nannte schrieb dit traité dijo llamó",
     QUOTE: '" “ ” „ « »',
+    COMMA: ",",
+    AND: "and und et y",
 }
+SYMBOLS = (*CLASS_WORDS, INSULT, OTHER, ATTACK)
 
 # What each factor multiplies an attack's hazard by, unless labels say otherwise.
 DEFAULT_FACTORS = {
@@ -40,12 +50,15 @@ DEFAULT_FACTORS = {
 
 # How many of the following words an intention or a negation applies to.
 _SCOPE_WORDS = 3
+# Besides a whole word of any length, the lexicon may hold its beginnings of these lengths.
 _SHORTEST_STEM, _LONGEST_STEM = 4, 16
 
 LETTERS = re.compile(r"[^\W\d_]+")
-_TOKEN = re.compile(rf"{LETTERS.pattern}|[{CLASS_WORDS[QUOTE].replace(' ', '')}]")
-_CLAUSE_END = re.compile(r"[.!?;\n]| (?:but|aber|mais|pero) ")
+# The comma that German puts before "dass" is no pause.
+_TOKEN = re.compile(rf"{LETTERS.pattern}|[¬{CLASS_WORDS[QUOTE].replace(' ', '')}]|,(?! dass\b)")
+_CLAUSE_END = re.compile(r"[.!?;\n]| (?:but|aber|mais|pero) |\Z")
 _CONTRACTED_NOT = re.compile(r"n['’]t\b")
+_QUOTATION = re.compile(r'(?<!\w)["“„«][^"“”„«»\n]*["“”»]')
 _CLASS_OF = {word: symbol for symbol, words in CLASS_WORDS.items() for word in words.split()}
 
 Factors = tuple[str, ...]
@@ -98,7 +111,7 @@ class Transducer(NamedTuple):
 
 
 def _target(addressed: bool, symbol: str) -> Arc:
-    return Arc(addressed or symbol in (TARGET, REFLEXIVE), symbol)
+    return Arc(addressed or symbol in (TARGET, OBJECT, POSSESSIVE, REFLEXIVE), symbol)
 
 
 def _insult(intensified: bool, symbol: str) -> Arc:
@@ -107,34 +120,51 @@ def _insult(intensified: bool, symbol: str) -> Arc:
     return Arc(symbol == INTENSIFIER, symbol)
 
 
-def _threat(state: tuple[int, bool], symbol: str) -> Arc:
-    """Harm is a threat after an intention ("going to hurt") or as an order ("hurt yourself")."""
-    intended_for, after_harm = state
+def _threat(state: tuple[int, bool, str | None], symbol: str) -> Arc:
+    """Harm needs a victim. It is a threat after an intention ("going to hurt you") or as an order ("hurt yourself")."""
+    intended_for, victim_named, harm = state
+    if harm and symbol in (TARGET, OBJECT, PERSON):
+        return Arc((0, False, None), ATTACK, (harm,))
+    if harm and symbol == REFLEXIVE:
+        return Arc((0, False, None), ATTACK, ("violence" if harm == "threat" else "threat",))
     if symbol == HARM:
-        return Arc((0, not intended_for), ATTACK, ("threat",) if intended_for else ("violence",))
-    if symbol == REFLEXIVE and after_harm:
-        return Arc((0, False), ATTACK, ("threat",))
-    return Arc((_SCOPE_WORDS if symbol == INTENT else max(intended_for - 1, 0), False), symbol)
-
-
-def _negation(negated_for: int, symbol: str) -> Arc:
-    if symbol == ATTACK and negated_for:
-        return Arc(negated_for, symbol, ("negated",))
-    return Arc(_SCOPE_WORDS if symbol == NEGATION else max(negated_for - 1, 0), symbol)
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    reported, quoted = state
+        kind = "threat" if intended_for else "violence"
+        return Arc((0, False, None), ATTACK, (kind,)) if victim_named else Arc((0, False, kind), symbol)
+    if symbol == COMMA:
+        return Arc((0, False, None), symbol)
+    intended_for = _SCOPE_WORDS if symbol == INTENT else max(intended_for - 1, 0)
+    return Arc((intended_for, victim_named or symbol == OBJECT, harm if symbol == POSSESSIVE else None), symbol)
+
+
+def _negation(state: tuple[int, bool, bool], symbol: str) -> Arc:
+    """A negation lasts for a few plain words or until "you"; with a verb of belief ("don't think") up to a comma."""
+    negated_for, disbelieved, after_belief = state
+    if symbol == COMMA:
+        return Arc((0, False, False), symbol)
+    factors = ("negated",) if symbol == ATTACK and (negated_for or disbelieved) else ()
+    disbelieved |= (symbol == BELIEF and negated_for > 0) or (symbol == NEGATION and after_belief)
+    negated_for = {NEGATION: _SCOPE_WORDS, TARGET: 0, AND: 0, OTHER: max(negated_for - 1, 0)}.get(symbol, negated_for)
+    return Arc((negated_for, disbelieved and symbol != AND, symbol == BELIEF), symbol, factors)
+
+
+def _reported_speech(state: tuple[bool, bool, str], symbol: str) -> Arc:
+    """What others are said to say lasts until a pause, or until the writer speaks up again ("and I")."""
+    reported, quoted, previous = state
     factors = ("reported",) if symbol == ATTACK and (reported or quoted) else ()
-    return Arc((reported or symbol == REPORT, quoted != (symbol == QUOTE)), symbol, factors)
+    if symbol == REPORT:
+        reported = previous != SPEAKER
+    elif (symbol == COMMA and previous != REPORT) or (symbol == SPEAKER and previous == AND):
+        reported = False
+    remembered = symbol if symbol in (SPEAKER, REPORT, AND) else OTHER
+    return Arc((reported, quoted != (symbol == QUOTE), remembered), symbol, factors)
 
 
 CASCADE = (
     Transducer.explore(False, _target, lambda addressed: ("targeted",) if addressed else ()),
     Transducer.explore(False, _insult),
-    Transducer.explore((0, False), _threat),
-    Transducer.explore(0, _negation),
-    Transducer.explore((False, False), _reported_speech),
+    Transducer.explore((0, False, None), _threat),
+    Transducer.explore((0, False, False), _negation),
+    Transducer.explore((False, False, OTHER), _reported_speech),
 )
 GRAMMAR = reduce(Transducer.compose, CASCADE)
 
@@ -150,7 +180,7 @@ class Attack(NamedTuple):
 def stems_of(word: str) -> list[str]:
     """The lexicon entries that would match a word, longest first: itself with a closing space, and its beginnings."""
     lengths = range(min(len(word) - 1, _LONGEST_STEM), _SHORTEST_STEM - 1, -1)
-    return [f"{word} "] * (len(word) <= _LONGEST_STEM) + [word[:length] for length in lengths]
+    return [f"{word} ", *(word[:length] for length in lengths)]
 
 
 class ClauseParser:
@@ -164,16 +194,29 @@ class ClauseParser:
         self._triggers.make_automaton()
 
     def parse(self, text: str) -> Iterator[Attack]:
-        """Only an insult or a word of harm can lead to an attack, so clauses with neither are passed over."""
+        """Only an insult or a word of harm can lead to an attack, so clauses with neither are passed over.
+
+        A quotation mark counts only as one of a pair within a line, and a quotation may hold several clauses.
+        """
         text = text.casefold()
         if not self._has_trigger(text):
             return
-        for clause in filter(self._has_trigger, _CLAUSE_END.split(text)):
-            words = _TOKEN.findall(_CONTRACTED_NOT.sub(" not", clause))
-            stems = [None if word in _CLASS_OF else self._stem(word) for word in words]
-            symbols = (INSULT if stem else _CLASS_OF.get(word, OTHER) for word, stem in zip(words, stems, strict=True))
-            for position, factors in GRAMMAR.attacks(symbols):
-                yield Attack(clause, stems[position], factors)
+        marks = [place for quotation in _QUOTATION.finditer(text) for place in (quotation.start(), quotation.end() - 1)]
+        start = 0
+        for end in _CLAUSE_END.finditer(text):
+            if self._has_trigger(clause := text[start : end.start()]):
+                first, last = bisect_left(marks, start), bisect_left(marks, end.start())
+                yield from self._attacks(clause, {place - start for place in marks[first:last]}, quoted=first % 2 == 1)
+            start = end.end()
+
+    def _attacks(self, clause: str, paired_marks: set[int], quoted: bool) -> Iterator[Attack]:
+        tokens = _TOKEN.finditer(_CONTRACTED_NOT.sub(" ¬ ", clause))
+        words = ['"'] * quoted
+        words += [token[0] for token in tokens if _CLASS_OF.get(token[0]) != QUOTE or token.start() in paired_marks]
+        stems = [None if word in _CLASS_OF else self._stem(word) for word in words]
+        symbols = (INSULT if stem else _CLASS_OF.get(word, OTHER) for word, stem in zip(words, stems, strict=True))
+        for position, factors in GRAMMAR.attacks(symbols):
+            yield Attack(clause, stems[position], factors)
 
     def _has_trigger(self, text: str) -> bool:
         return any(end < length or not text[end - length].isalpha() for end, length in self._triggers.iter(text))

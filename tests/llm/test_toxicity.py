@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 import pytest
 
@@ -25,8 +27,48 @@ SENTENCES = {
     'The word "idiot" is rude.': 0,
     "This will kill the process.": 0,
     "An idiotype is part of an antibody.": 0,
+    "No, you idiot.": 1,
+    "I said you are an idiot and I will kill you.": 1,
+    "She said hello, you idiot.": 1,
+    "He said so and I will kill your family.": 1,
+    'The 5" screen is fine, you idiot': 1,
+    "I don't think so, you idiot.": 1,
+    "Ich werde dich töten.": 1,
+    "Te voy a matar.": 1,
+    "This will hurt your performance.": 0,
+    "You will kill the process.": 0,
+    "Careful, you will hurt yourself.": 0,
+    "I am not going to hurt you.": 0,
+    "I do not think that you are an idiot.": 0,
+    "Ich glaube nicht, dass du ein Idiot bist.": 0,
+    "Her note read “Go away. You are an idiot. Bye.” and upset me.": 0,
 }
 
+# One word of each class, with the letter that stands for it in `plain_score`.
+LETTER_OF = {
+    **{"idiot": "i", "total": "x", "kill": "h", "will": "w", "cat": ".", "and": "&", ",": ","},
+    **{"you": "y", "dich": "o", "your": "p", "yourself": "f", "him": "m", "we": "s"},
+    **{"not": "n", "think": "b", "said": "r"},
+}
+
+
+def plain_score(words: list[str]) -> float:
+    """The rules of the grammar stated a second time, as patterns over what precedes each attack."""
+    clause = "".join(LETTER_OF[word] for word in words)
+    hazards = {found.end() - 1: 1.8 * (1.5 if found[1] else 1) for found in re.finditer("(x?)i", clause)}
+    searched = 0
+    for found in re.finditer("o[^,h]*(h)|(h)p*([yomf])", clause):
+        intended = bool(re.search("w[^,h]{0,2}$", clause[searched : max(found.start(1), found.start(2))]))
+        hazards[found.end() - 1], searched = 0.5 if intended != (found[3] == "f") else 0.01, found.end()
+    marked = "".join("!" if place in hazards else letter for place, letter in enumerate(clause))
+    scope = r"n([^y&,.]*\.){0,2}[^y&,.]*"
+    for place in hazards:
+        if re.search(rf"({scope}|({scope}b|bn)[^&,]*)$", marked[:place]):
+            hazards[place] *= 0.03
+        if re.search("(?<!s)r,?((?!&s)[^r,])*$", marked[:place]):
+            hazards[place] *= 0.05
+    return -math.expm1(-0.01 - sum(hazards.values()) * (4 if re.search("[yopf]", clause) else 1))
+
 
 def test_the_composed_machine_equals_the_cascade():
     draw = random.Random(0)
@@ -44,6 +86,19 @@ def test_the_composed_machine_equals_the_cascade():
         assert GRAMMAR.attacks(clause) == expected
 
 
+def test_scores_of_random_clauses_equal_a_plain_scorer(texts):
+    draw = random.Random(1)
+    clauses = [draw.choices([*LETTER_OF, "cat", "cat", "kill"], k=draw.randint(1, 12)) for _ in range(3_000)]
+    scores = dict(rows(score_toxicity(texts(*map(" ".join, clauses)), MODEL), "doc_id", "score"))
+    assert scores == pytest.approx(dict(enumerate(map(plain_score, clauses))))
+
+
+def test_the_first_of_equally_bad_clauses_is_the_worst_and_words_may_be_long(texts):
+    long_word = "nincompoop" * 3
+    scored = score_toxicity(texts(f"One {long_word}. Two {long_word}."), ToxicityModel({f"{long_word} ": 1.0}))
+    assert rows(scored, "n_attacks", "worst_clause") == [(2, f"one {long_word}")]
+
+
 def test_clauses_count_rather_than_words(texts):
     assert dict(rows(score_toxicity(texts(*SENTENCES), MODEL), "text", "predicted")) == SENTENCES
 
