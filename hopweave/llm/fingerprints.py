@@ -28,8 +28,8 @@ def with_fingerprints(
     """Add `fingerprint`: `samples` samples of the whole `text`, each as eight hexadecimal digits.
 
     It depends only on the text's words, with A to Z in either case, so equal texts have equal fingerprints in any
-    corpus. Null, empty and blank texts share the fingerprint of all zeros. Nothing is shuffled. `columns` maps other
-    or several text columns to the names of their fingerprints.
+    corpus. Null, empty and blank texts share the fingerprint of all zeros. No rows give no rows, and nothing is
+    shuffled. `columns` maps other or several text columns to the names of their fingerprints.
     """
     sources, names = zip(*(columns or {"text": "fingerprint"}).items(), strict=True)
 

@@ -64,6 +64,7 @@ def near_duplicate_groups(
     fewer words it is their whole sequence. Two documents link if 100 * intersection >= `percent` * union. A group is
     all that links connect, and is named by its least key. Null and blank texts have the empty set and link with
     nothing. Rows with a repeated or null key are documents like any other; null names only a group with no other key.
+    Texts may have any length, and no rows give no rows.
     """
     with small_batches(docs):
         members = _members(docs, Shingling(width, percent), key, text)

@@ -48,6 +48,7 @@ def mix_sources(
     tokens: Column | None = None,
     epoch: str = "epoch",
     block_order: str = "block_order",
+    min_levelling: float = 0.0,
 ) -> Mixture:
     """Drop and repeat rows so that each source gets its tempered share of `token_budget`, by default all tokens.
 
@@ -55,6 +56,9 @@ def mix_sources(
     if need be until no source gets more than `max_epochs` times its tokens. A source stays within its quota and
     misses it by less than one document. `tokens` counts a row's tokens; the default is the words of `text`.
 
+    Sources that are fairly even to begin with meet any usual target as they are. `min_levelling` raises the target so
+    that it closes at least that share of the gap between their own entropy and the maximum.
+
     Rows gain `epoch`, from 0, and `block_order`; sorting by both gives the training order, in which every epoch
     permutes the blocks of about `block_docs` documents anew. The choice depends only on `seed` and the keys, so rows
     with one key, null included, go or stay together. A null source is a source. A null or negative token count is 0:
@@ -69,7 +73,7 @@ def mix_sources(
     sources = stage(sources.where("tokens > 0"))
     # Sources of one size are alike here, and n tokens allow fewer than sqrt(2n) different sizes.
     histogram = np.array(sorted(sources.groupBy("tokens").count().collect())).reshape(-1, 2)
-    temperature = choose_temperature(*histogram.T, target_entropy, max_epochs, token_budget)
+    temperature = choose_temperature(*histogram.T, target_entropy, max_epochs, token_budget, min_levelling)
     weight = F.pow("tokens", temperature.exponent) / temperature.normaliser
     quota = F.least(F.round(weight * temperature.budget), F.floor(F.col("tokens") * max_epochs)).cast("bigint")
     plan = sources.withColumns({"weight": weight, "quota": quota, "exponent": F.lit(temperature.exponent)})
@@ -89,11 +93,16 @@ def mix_sources(
 
 
 def choose_temperature(
-    tokens: np.ndarray, sources: np.ndarray, target_entropy: float, max_epochs: float, token_budget: int | None = None
+    tokens: np.ndarray,
+    sources: np.ndarray,
+    target_entropy: float,
+    max_epochs: float,
+    token_budget: int | None = None,
+    min_levelling: float = 0.0,
 ) -> Temperature:
     """Bisect the exponent for a corpus in which `sources[i]` sources have `tokens[i]` tokens each."""
-    if not 0 <= target_entropy <= 1:
-        raise ValueError("target_entropy is a share of the greatest possible entropy, from 0 to 1")
+    if not (0 <= target_entropy <= 1 and 0 <= min_levelling <= 1):
+        raise ValueError("target_entropy and min_levelling are shares, from 0 to 1")
     if len(tokens) == 0:
         return Temperature(1.0, 1.0, 0.0)
     tokens = tokens.astype(float)
@@ -105,9 +114,14 @@ def choose_temperature(
     def weights(exponent: float) -> np.ndarray:
         return tokens**exponent / (sources @ tokens**exponent)
 
-    def too_uneven(exponent: float) -> bool:
+    def entropy(exponent: float) -> float:
         shares = weights(exponent)
-        return -(sources @ (shares * np.log(shares))) < target_entropy * np.log(sources.sum())
+        return -(sources @ (shares * np.log(shares)))
+
+    def too_uneven(exponent: float) -> bool:
+        natural, greatest = entropy(1.0), np.log(sources.sum())
+        levelled = natural + min_levelling * (greatest - natural) if min_levelling else 0.0
+        return entropy(exponent) < max(target_entropy * greatest, levelled)
 
     def within_repetition_limit(exponent: float) -> bool:
         return np.max(weights(exponent) * budget / tokens) <= max_epochs

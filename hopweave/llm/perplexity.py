@@ -50,7 +50,7 @@ class TrigramModel(NamedTuple):
 
 
 def train_trigram_model(
-    trusted: DataFrame, text: str = "text", broadcast_words: int = 2_000_000, shard_tokens: int = 1 << 20
+    trusted: DataFrame, text: str = "text", broadcast_words: int = 200_000, shard_tokens: int = 1 << 20
 ) -> TrigramModel:
     """Count the trigrams of all whole texts of `trusted`, without pruning. `trusted` is read twice.
 
@@ -90,15 +90,39 @@ def with_perplexity(
     other, which divides the shuffle space needed and changes no result. `key` only spreads copies over tasks, so it
     may be null or repeated; equal texts get equal results. Texts without a word get null.
     """
-    reference = F.xxhash64(key, text)
-    texts = docs.select(F.col(text).alias("text"), reference.alias("reference"))
+    return _with_scores(docs, _scores(docs, model, waves, key, text), key, text)
+
+
+def with_held_out_perplexity(
+    docs: DataFrame, trusted: DataFrame, folds: int = 2, waves: int = 2, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """`with_perplexity` for a corpus that the `trusted` texts are part of, and would look far too good in.
+
+    Texts fall into `folds` by their hashes, so copies stay together, and each fold is scored by a model of all trusted
+    texts of the other folds.
+    """
+    if folds < 2:
+        raise ValueError("holding texts out takes at least two folds")
+    fold = F.pmod(F.xxhash64(text), folds)
+    scores = [
+        _scores(docs.where(fold == number), train_trigram_model(trusted.where(fold != number), text), waves, key, text)
+        for number in range(folds)
+    ]
+    return _with_scores(docs, union_all(scores), key, text)
+
+
+def _scores(docs: DataFrame, model: TrigramModel, waves: int, key: str, text: str) -> DataFrame:
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("reference"))
     parts = [texts.where(F.pmod("reference", waves) == wave) for wave in range(waves)]
     with small_batches(docs, _CHUNK_BYTES):
         lanes = _lanes(texts, model.vocabulary, waves)
-        scores = union_all(stage_and_release(_score(part, model, lanes)) for part in parts)
+        return union_all(stage_and_release(_score(part, model, lanes)) for part in parts)
+
+
+def _with_scores(docs: DataFrame, scores: DataFrame, key: str, text: str) -> DataFrame:
     name, own = spare_name(docs, "score"), spare_name(docs, "reference")
     # As a column, the reference spares the text this shuffle unless the caller wants it back.
-    referenced, scores = docs.withColumn(own, reference), scores.select(F.struct("*").alias(name))
+    referenced, scores = docs.withColumn(own, F.xxhash64(key, text)), scores.select(F.struct("*").alias(name))
     scored = skew_join(referenced, scores, F.col(own) == F.col(name)["reference"], "left").drop(own)
     bits = F.col(name)["bits"]
     return scored.withColumns({"bits_per_word": bits, "perplexity": F.pow(F.lit(2.0), bits)}).drop(name)

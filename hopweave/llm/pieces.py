@@ -53,7 +53,7 @@ def sample_segmentations(
     Text is encoded as it is, without normalisation, and the strings of control pieces are ordinary text. The noise
     depends only on `seed` and the row's `key`, null being a key like any other, so retries, other partitionings and
     repeated rows give the same samples. Empty text has one segmentation, without pieces. Null text keeps one row, with
-    nulls in the new columns. Nothing is shuffled.
+    nulls in the new columns. No rows give no rows. Nothing is shuffled.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")

@@ -131,7 +131,7 @@ def judge_quality(measured: DataFrame, model: LabelModel | None = None, min_prob
     A text fails the base if it has under 50 words, as null and empty texts do, or if over half of them are repeats.
     It is kept if it passes the base and its probability is at least `min_probability`. Equal texts get equal results.
     Without a `model`, one is fitted on all given rows, copies included. They are staged for that, so drop the text
-    column first unless you need it.
+    column first unless you need it. No rows give no rows.
     """
     if model is None:
         measured = stage(measured)

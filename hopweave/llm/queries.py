@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopweave.llm.clustering import Grid, assign_clusters, fit_centroids
+from hopweave.llm.columns import spare_name, unpack
 from hopweave.llm.importance import draw_by_importance, fit_importance, with_importance
 from hopweave.llm.jaccard_join import near_duplicate_groups
 from hopweave.llm.language import fit_languages, identify_language
 from hopweave.llm.mixing import mix_sources
-from hopweave.llm.perplexity import keep_by_quantile, train_trigram_model, with_perplexity
+from hopweave.llm.perplexity import keep_by_quantile, with_held_out_perplexity
 from hopweave.llm.pieces import load_vocabulary, sample_segmentations
 from hopweave.llm.pii import find_personal_data, fit_span_classifier
 from hopweave.llm.pii_labelers import KINDS
@@ -16,12 +17,11 @@ from hopweave.llm.quality_rules import judge_quality, measure_texts
 from hopweave.llm.sharding import assign_shards, write_shards
 from hopweave.llm.token_counts import fit_length_table, load_tokenizer, with_token_counts
 from hopweave.llm.toxicity import fit_toxicity, score_toxicity
+from hopweave.operators.joins import skew_join
 from hopweave.operators.ranking import overall
 from hopweave.plans.staging import scratch_path, stage, stage_and_release
 from hopweave.sources.files import read_table
 
-# Up to this many ids are broadcast, at about 32 bytes each; more are joined by shuffle.
-_BROADCAST_IDS = 2_000_000
 _CONTEXT_TOKENS = 2048
 
 
@@ -72,23 +72,30 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of all documents labelled good, and whether it is kept.
+    """Every document's perplexity under a model of documents labelled good, and whether it is kept.
 
-    Each language keeps the share of its documents that the labels call good, or all if there are no labels.
+    No document is scored by a model that has seen it. Each language keeps the share of its documents that the labels
+    call good, or all if there are no labels.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     labels = read_table(spark, data_dir, "labels")
     good, labelled = labels.select(F.count_if(F.col("quality") == 1), F.count("quality")).first()
-    trusted_ids = labels.where("quality = 1").select("doc_id")
-    trusted = docs.join(F.broadcast(trusted_ids) if good <= _BROADCAST_IDS else trusted_ids, "doc_id", "left_semi")
-    scored = stage_and_release(with_perplexity(docs, train_trigram_model(trusted)).drop("text"))
+    trusted = docs.join(stage(labels.where("quality = 1").select("doc_id")), "doc_id", "left_semi")
+    scored = stage_and_release(with_held_out_perplexity(docs, trusted).drop("text"))
     judged = keep_by_quantile(scored, good / labelled if labelled else 1.0)
     return judged.select("doc_id", "kept", "perplexity", "max_perplexity", "bits_per_word", "lang")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, dropped and repeated so that the sources are nearly even and the number of words is kept."""
-    return mix_sources(read_table(spark, data_dir, "documents")).rows
+    """The documents, dropped and repeated to even out the sources while the number of words is kept.
+
+    The mixture closes at least three quarters of the sources' gap in entropy to an even one, unless that would take
+    more than two epochs of a source. Each row has its place in the training order, its source's weight and the exponent.
+    """
+    mixed, plan = mix_sources(read_table(spark, data_dir, "documents"), min_levelling=0.75)
+    own = spare_name(mixed, "plan")
+    shares = plan.select(F.struct("source", "weight", "exponent").alias(own))
+    return unpack(skew_join(mixed, shares, F.col("source").eqNullSafe(F.col(own)["source"])), own)
 
 
 def document_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:

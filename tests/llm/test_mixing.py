@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopweave.llm.mixing import choose_temperature, mix_sources
-from tests.helpers import plan, rows, values
+from hopweave.llm.queries import source_mixture
+from tests.helpers import in_order, plan, rows, values
 from tests.llm.texts import extras_intact, with_extras
 
 TOKENS, SOURCES = np.array([10, 100, 1_000]), np.array([2, 1, 1])
@@ -45,6 +46,31 @@ def test_each_source_fills_its_quota_from_a_permutation_of_its_blocks(frame, man
     assert rows(mix_sources(docs.repartition(5), **options).rows) == rows(mixture.rows)
 
 
+def test_the_query_equals_a_plain_mixer(spark, data_root, documents):
+    mixed = source_mixture(spark, str(data_root / "sf0.01"))
+    sources = {}
+    for _, key, source, text in sorted(rows(documents, "xxhash64(0, doc_id)", "doc_id", "source", "text")):
+        sources.setdefault(source, []).append((key, len(text.encode().split())))
+    tokens = np.array([sum(size for _, size in members) for members in sources.values()])
+
+    def weights(exponent: float) -> np.ndarray:
+        return tokens**exponent / (tokens**exponent).sum()
+
+    def gap(exponent: float) -> float:
+        return np.log(len(tokens)) + weights(exponent) @ np.log(weights(exponent))
+
+    (exponent,) = set(values(mixed, "exponent"))
+    assert 0 < exponent < 1 and gap(exponent) == pytest.approx(gap(1.0) / 4)
+    # Every source fits in one block, so each epoch takes its documents in the order of their draws.
+    expected = []
+    for members, weight in zip(sources.values(), weights(exponent), strict=True):
+        left = round(weight * tokens.sum())
+        expected += [(key, epoch) for epoch in range(2) for key, size in members if (left := left - size) >= 0]
+    assert rows(mixed, "doc_id", "epoch") == in_order(expected)
+    assert len(dict(expected)) < min(len(expected), documents.count())
+    assert dict(rows(mixed, "source", "weight")) == pytest.approx(dict(zip(sources, weights(exponent), strict=True)))
+
+
 def test_odd_rows_and_clashing_columns(odd_documents, no_documents):
     docs = with_extras(odd_documents, "epoch", "_plan", "tokens", "origin")
     unchanged = mix_sources(docs, target_entropy=0).rows

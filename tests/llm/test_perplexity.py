@@ -71,11 +71,13 @@ def test_each_language_has_its_own_limit(frame):
     assert dict(rows(judged, "lang", "max_perplexity")) == {"a": 4.0, "b": 512.0, None: 32.0, "c": None}
 
 
-def test_documents_labelled_bad_are_mostly_dropped(spark, data_root):
+def test_bad_documents_are_mostly_dropped_and_trusted_ones_get_no_head_start(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = document_perplexity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left")
     kept_share = dict(rows(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
-    assert kept_share[0] < 0.3 and kept_share[None] > 0.8 and kept_share[1] == 1
+    assert kept_share[0] < 0.3 and kept_share[None] > 0.8 and kept_share[1] > kept_share[None]
+    medians = dict(rows(judged.groupBy("quality").agg({"perplexity": "median"})))
+    assert 0.8 < medians[1] / medians[None] < 1.2
 
 
 def test_odd_rows_and_clashing_columns(odd_documents):

@@ -3,6 +3,7 @@
 import pytest
 
 from hopweave.llm.fingerprints import with_fingerprints
+from hopweave.llm.importance import resample
 from hopweave.llm.jaccard_join import near_duplicate_groups
 from hopweave.llm.language import fit_languages, identify_language
 from hopweave.llm.mixing import mix_sources
@@ -11,6 +12,7 @@ from hopweave.llm.pieces import load_vocabulary, sample_segmentations
 from hopweave.llm.pii import fit_span_classifier, redact
 from hopweave.llm.quality_rules import judge_quality, measure_texts
 from hopweave.llm.sharding import assign_shards
+from hopweave.llm.token_counts import fit_length_table, load_tokenizer, with_token_counts
 from hopweave.llm.toxicity import fit_toxicity, score_toxicity
 from hopweave.plans.staging import stage
 from hopweave.sources.files import read_table
@@ -28,6 +30,8 @@ OPERATORS = {
     "sharding": lambda docs, labels: assign_shards(docs, shard_bytes=20_000),
     "near duplicates": lambda docs, labels: near_duplicate_groups(docs),
     "fingerprints": lambda docs, labels: with_fingerprints(docs),
+    "token counts": lambda docs, labels: with_token_counts(docs, one := load_tokenizer(), fit_length_table(docs, one)),
+    "importance": lambda docs, labels: resample(docs, docs.where("lang = 'de'"), percent=90),
 }
 
 
