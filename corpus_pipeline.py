@@ -1,8 +1,8 @@
 """From raw documents to training tokens: identify languages, deduplicate, redact, mix sources and encode.
 
 Each stage takes (spark, docs, sf_dir), works on all the rows that the stage before it kept, and learns what it needs
-from those rows. All stages but the last return the columns that they were given, whatever their names. An empty
-table stays empty throughout.
+from those rows. All stages but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts of any length, and an empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least `doc_id` of each group of near copies: five-word shingles, a similarity of 0.8 or more.
 
-    Null and blank texts are copies of nothing and stay. Of repeated rows one stays.
+    Null and blank texts are copies of nothing and stay. Of repeated rows one stays, and near copies with the same
+    `doc_id` go by the hashes of their texts.
     """
     return drop_near_duplicates(docs)
 
@@ -51,7 +52,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A repeat is an equal row. Null is a source of its own, and texts without words cost nothing.
     """
     epoch, block_order = spare_name(docs, "epoch"), spare_name(docs, "block_order")
-    return mix_sources(docs, epoch=epoch, block_order=block_order).rows.drop(epoch, block_order)
+    return mix_sources(docs, epoch=epoch, block_order=block_order, min_levelling=0.75).rows.drop(epoch, block_order)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
