@@ -90,7 +90,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dropped and repeated to even out the sources while the number of words is kept.
 
     The mixture closes at least three quarters of the sources' gap in entropy to an even one, unless that would take
-    more than two epochs of a source. Each row has its place in the training order, its source's weight and the exponent.
+    more than two epochs of a source. A row has its place in the training order, its source's weight and the exponent.
     """
     mixed, plan = mix_sources(read_table(spark, data_dir, "documents"), min_levelling=0.75)
     own = spare_name(mixed, "plan")
