@@ -5,7 +5,7 @@ edges. The score of vertices without edges, which is spread evenly, only changes
 a residual through A, adds up what arrives, and scales once at the end. The edges are bucketed once and never move
 again: a push shuffles only per-vertex numbers.
 
-Pushes run in blocks between checkpoints. After each block, the residuals seen in it are mixed so that they
+Pushes run in blocks. After each block, the residuals seen in it are mixed so that they
 cancel as far as possible (reduced rank extrapolation; Sidi, "Vector extrapolation methods with applications to
 solution of large systems of equations and to PageRank computations", 2008), which about halves the joins.
 """
@@ -43,13 +43,17 @@ def pagerank(
         raise ValueError("damping must be at least 0 and less than 1")
     transitions = _bucketed(_transitions(vertices, edges, damping))
     state = transitions.where("share IS NULL").selectExpr("src AS id", "slices", "0D AS score", "1D AS residual0")
+    residuals = [f"residual{step}" for step in range(PUSHES_PER_BLOCK + 1)]
+    side_by_side = [F.expr(f"max({name}) AS {name}") for name in ("slices", "score", *residuals)]
+    products = ", ".join(f"sum({a} * {b})" for position, a in enumerate(residuals) for b in residuals[position:])
+    inner_products = F.expr(f"array({products})")
 
     for _ in range(0, max_iterations, PUSHES_PER_BLOCK):
-        for step in range(PUSHES_PER_BLOCK):
-            state = _push(state, transitions, step)
-        residuals = [f"residual{step}" for step in range(PUSHES_PER_BLOCK + 1)]
-        products = ", ".join(f"sum({a} * {b})" for position, a in enumerate(residuals) for b in residuals[position:])
-        block, sums = measured(checkpoint, state, F.expr(f"array({products})"))
+        current, steps = state.selectExpr("id", "slices", "residual0 AS residual"), [state]
+        for name in residuals[1:]:
+            current = checkpoint(_push(current, transitions))
+            steps.append(current.withColumnRenamed("residual", name))
+        block, sums = measured(checkpoint, union_all(steps).groupBy("id").agg(*side_by_side), inner_products)
         state = _mix(block, residuals, _mixing_weights(sums, damping))
         # A residual of at most r everywhere leaves each score, and so their total, within a share r of the truth.
         if state.where(f"abs(residual0) > {tolerance / 2}").isEmpty():
@@ -62,7 +66,7 @@ def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataF
     """The `share` of a residual that each edge passes on, and the `slice` of its source that it is in.
 
     Each vertex also has a row to itself, in slice -1 and without a share, which tells its number of `slices`. That
-    row alone carries the vertex's other columns through a push, so that a push is one join and one aggregation.
+    row keeps the vertex even if nothing arrives at it, so that a push is one join and one aggregation.
     """
     checked = "if(weight > 0 AND weight < 'inf'::double, weight, raise_error('edge weights must be positive numbers'))"
     weight = F.expr(checked if "weight" in edges.columns else "1").cast("double")
@@ -78,9 +82,9 @@ def _transitions(vertices: DataFrame, edges: DataFrame, damping: float) -> DataF
 
 
 def _bucketed(transitions: DataFrame) -> DataFrame:
-    """The transitions in buckets, and in a session of their own that runs a block as one job with a task per bucket.
+    """The transitions in buckets, and in a session of their own that runs a push as one job with a task per bucket.
 
-    Adaptive execution would plan the whole block anew after each shuffle and could improve nothing: the buckets fix
+    Adaptive execution would plan the push anew after each shuffle and could improve nothing: the buckets fix
     the joins, hubs are already sliced, and what arrives at a vertex is summed before it is shuffled.
     """
     spark = transitions.sparkSession
@@ -90,14 +94,10 @@ def _bucketed(transitions: DataFrame) -> DataFrame:
     return moved(stage_bucketed(staged, ["src", "slice"], buckets), side_session(spark, planned_once))
 
 
-def _push(state: DataFrame, transitions: DataFrame, step: int) -> DataFrame:
-    carried = [name for name in state.columns if name != "id"]
-    own_row_only = [f"if(slice < 0, {name}, NULL) AS {name}" for name in carried]
-    sliced = state.selectExpr("*", "explode(sequence(-1, slices - 1)) AS slice")
-    sent = sliced.selectExpr("id AS src", "slice", f"residual{step} AS pushed", *own_row_only)
-    met = transitions.drop("slices").join(sent.hint("shuffle_hash"), ["src", "slice"])
-    arriving = F.expr(f"coalesce(sum(pushed * share), 0) AS residual{step + 1}")
-    return met.groupBy(F.expr("dst AS id")).agg(*[F.max(name).alias(name) for name in carried], arriving)
+def _push(current: DataFrame, transitions: DataFrame) -> DataFrame:
+    sent = current.selectExpr("id AS src", "explode(sequence(-1, slices - 1)) AS slice", "residual")
+    arrivals = transitions.join(sent.hint("shuffle_hash"), ["src", "slice"]).groupBy(F.expr("dst AS id"))
+    return arrivals.agg(F.expr("max(slices) AS slices"), F.expr("coalesce(sum(residual * share), 0) AS residual"))
 
 
 def _mixing_weights(products: list[float | None], damping: float) -> np.ndarray:

@@ -64,15 +64,22 @@ def test_pagerank_solves_its_equations(frame, name):
     assert dict(rows(found)) == pytest.approx(exact_pagerank(vertices, GRAPHS[name]), rel=1e-6)
 
 
-def test_pagerank_slices_a_hub_and_leaves_its_edges_in_place(frame, monkeypatch, many_tasks):
+def test_pagerank_slices_a_hub_and_leaves_edges_and_session_alone(spark, frame, monkeypatch, many_tasks):
     monkeypatch.setattr(ranking, "EDGES_PER_SLICE", 3)
     vertices, edges = list(range(20)), [(0, leaf, leaf) for leaf in range(1, 20)] + [(5, 0, 1)]
     graph = frame("id int", [(v,) for v in vertices]), frame("src int, dst int, weight int", edges)
-    plans, measured = [], ranking.measured
-    monkeypatch.setattr(ranking, "measured", lambda *given: plans.append(plan(given[1])) or measured(*given))
+    settings, pushes, checkpoint = spark.conf.getAll, [], ranking.checkpoint
+
+    def watch(push):
+        pushes.append((push, *map(spark.conf.get, ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"])))
+        return checkpoint(push)
+
+    monkeypatch.setattr(ranking, "checkpoint", watch)
     assert dict(rows(pagerank(*graph))) == pytest.approx(exact_pagerank(vertices, edges), rel=1e-6)
-    assert plans[-1].count("Bucketed: true") == ranking.PUSHES_PER_BLOCK
-    assert plans[-1].count(") Exchange") == 2 * ranking.PUSHES_PER_BLOCK
+    plans = "".join(plan(push) for push, *_ in pushes[: ranking.PUSHES_PER_BLOCK])
+    assert plans.count("Bucketed: true") == ranking.PUSHES_PER_BLOCK
+    assert plans.count(") Exchange") == 2 * ranking.PUSHES_PER_BLOCK
+    assert {tuple(meanwhile) for _, *meanwhile in pushes} == {("true", "7")} and spark.conf.getAll == settings
 
 
 def test_pagerank_of_nothing(frame):
