@@ -4,34 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.joins import skew_join, tiled_join, with_counts
-from hopweave.plans.staging import checkpoint
+from hopweave.plans.staging import checkpoint, stage
+
+# A middle vertex whose ends take more 64-bit words than this is a hub.
+HUB_WORDS = 100
 
 
 def count_two_hop_ends(first: DataFrame, second: DataFrame) -> DataFrame:
     """Per `src`, the number `ends` of distinct `dst` reached over `first` (src, via) and `second` (via, dst).
 
-    `dst` must be a whole number. Three things keep hubs cheap, however many there are. Sources with the same middle
-    vertices are counted once. The ends of a source's widest middle vertex are known by their number, so only what its
-    other ones add is listed. And that is listed as bitmaps of 64 ends, in a tiled join.
+    `dst` must be a whole number, since ends are kept as bitmaps. Sources with the same middle vertices count as one.
+    The hubs among those are a source's `core`, whose ends are united once for all sources that have it. Only what the
+    other middle vertices add is listed per source, at `HUB_WORDS` rows a link at most. So beyond its input, the work
+    grows with the number of different cores, not with that of sources.
     """
     bitmaps = checkpoint(_bitmaps(second.select("via", "dst").dropna()))
-    widths = bitmaps.groupBy("via").agg(F.expr("sum(bit_count(bits)) AS width"))
-    links = checkpoint(skew_join(first.select("src", "via").distinct(), widths, "via"))
-    sources = links.groupBy("src").agg(set_digest("via").alias("class"), F.expr("max(struct(width, via)) AS widest"))
-    sources = checkpoint(sources)
-    examples = sources.groupBy("class", F.expr("widest.via AS widest")).agg(F.min("src").alias("src"))
-    others = checkpoint(skew_join(links, examples, "src").where("via != widest").select("class", "widest", "via"))
-
-    reached = tiled_join(others, bitmaps, ["via"], measure_now=True).groupBy("class", "widest", "word")
-    known = bitmaps.selectExpr("via AS widest", "word", "bits AS known")
-    added = skew_join(reached.agg(F.bit_or("bits").alias("bits")), known, ["widest", "word"], "left")
-    totals = added.groupBy("class").agg(F.expr("sum(bit_count(bits & ~nvl(known, 0))) AS added"))
-    return with_counts(sources, totals, "class").selectExpr("src", "widest.width + added AS ends")
-
-
-def set_digest(column: str) -> Column:
+    middles = bitmaps.groupBy("via").agg(F.expr(f"count(*) > {HUB_WORDS} AS is_hub"))
+    links = checkpoint(skew_join(first.select("src", "via").distinct(), middles, "via"))
+    digests = set_digest("via").alias("class"), set_digest("via", where="is_hub").alias("core")
+    sources = checkpoint(links.groupBy("src").agg(*digests))
+    members = checkpoint(skew_join(links, sources.groupBy("class", "core").agg(F.min("src").alias("src")), "src"))
+
+    hubs = members.where("is_hub").select("core", "via").distinct()
+    known = stage(tiled_join(hubs, bitmaps, ["via"]).groupBy("core", "word").agg(F.bit_or("bits").alias("known")))
+    shared = known.groupBy("core").agg(F.expr("sum(bit_count(known)) AS shared"))
+    reached = skew_join(members.where("NOT is_hub"), bitmaps, "via").groupBy("class", "core", "word")
+    beside = skew_join(reached.agg(F.bit_or("bits").alias("bits")), known, ["core", "word"], "left")
+    added = beside.groupBy("class").agg(F.expr("sum(bit_count(bits & ~nvl(known, 0))) AS added"))
+    return with_counts(with_counts(sources, shared, "core"), added, "class").selectExpr("src", "shared + added AS ends")
+
+
+def set_digest(column: str, where: str = "true") -> Column:
     """An aggregate that names the set of a group's values, which must be distinct, by two independent 64-bit hashes."""
-    return F.expr(f"struct(bit_xor(xxhash64(0, {column})), bit_xor(xxhash64(1, {column})))")
+    return F.struct(*[F.expr(f"bit_xor(if({where}, xxhash64({seed}, {column}), 0))") for seed in (0, 1)])
 
 
 def _bitmaps(second: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 import random
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hopweave.operators import dedup, joins, merge, ordered, ranking
+from hopweave.operators import dedup, distinct, joins, merge, ordered, ranking
 from hopweave.operators.distinct import count_two_hop_ends
-from hopweave.sinks.store import Upsert
-from tests.helpers import in_order, largest_task_share, plan, rows, values
+from hopweave.session import setting
+from tests.helpers import in_order, largest_task_share, most_rows_made, plan, rows, values
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -121,7 +122,9 @@ def test_links_within_groups(frame):
     assert rows(found, "group", "src", "dst", "src_badge", "dst_badge") == in_order(expected)
 
 
-def test_two_hop_counts(frame):
+@pytest.mark.parametrize("hub_words", [3, 100])
+def test_two_hop_counts(frame, monkeypatch, hub_words):
+    monkeypatch.setattr(distinct, "HUB_WORDS", hub_words)
     chance = random.Random(3)
 
     def middle() -> int:
@@ -149,8 +152,9 @@ def test_upsert_ignores_batching(frame, store):
     schema = "key int, version int, value string"
     early, late = frame(schema, [(1, 1, "a"), (2, 2, "b")]), frame(schema, [(1, 3, "c"), (3, 4, "d")])
     for one, other in ((early, late), (late, early)):
-        store.commit(upsert={"t": Upsert(one, ["key"], ["version"]), "u": Upsert(other, ["key"], ["version"])})
-    assert rows(store["t"]) == rows(store["u"]) == [(1, 3, "c"), (2, 2, "b"), (3, 4, "d")]
+        store.commit(append={"t": one, "u": other})
+    in_order_of_version, reversed_order = (rows(store.latest(name, ["key"], ["version"])) for name in "tu")
+    assert in_order_of_version == reversed_order == [(1, 3, "c"), (2, 2, "b"), (3, 4, "d")]
     assert rows(merge.absent_rows(early, late.union(late), ["key"])) == [(3, 4, "d")]
 
 
@@ -164,3 +168,24 @@ def test_update_touches_only_matching_rows(skewed):
     updated = merge.update_where(skewed, F.col("key") == "a", {"amount": F.lit(99.0)})
     assert updated.dtypes == skewed.dtypes
     assert Counter(rows(updated)) == Counter((n, key, 99 if key == "a" else amount) for n, key, amount in rows(skewed))
+
+
+def test_sources_that_share_several_hubs_are_not_paired_with_their_ends(spark):
+    # Every source has both hubs, which overlap, and a middle vertex of its own with one known and one new end.
+    many = 60_000
+    first = spark.range(many).selectExpr("id AS src", "explode(array(-1, -2, id)) AS via")
+    second = spark.range(many).selectExpr("stack(4, -1L, id, -2L, 2 * id, id, id, id, -1 - id) AS (via, dst)")
+    with most_rows_made(spark) as largest:
+        assert rows(count_two_hop_ends(first, second).groupBy("ends").count()) == [(3 * many // 2 + 1, many)]
+    assert largest() <= 4 * many
+
+
+def test_overlapping_changes_of_a_setting_are_undone(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, earlier, later = spark.conf.get(name), ExitStack(), ExitStack()
+    for block in (earlier, later):
+        block.enter_context(setting(spark, name, "5"))
+    earlier.close()
+    assert spark.conf.get(name) == "5"
+    later.close()
+    assert spark.conf.get(name) == before
