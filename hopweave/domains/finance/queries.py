@@ -145,7 +145,8 @@ def finance_blocked_medium_payments(spark: SparkSession, data_dir: str) -> DataF
     sign-in.
     """
     labels = ["PersonOwnAccount", "AccountTransferAccount", "MediumSignInAccount"]
-    return money_trails.payments_to_blocked_media(banking_graph(_feed(spark, data_dir), labels, ["isBlocked", "amount"]))
+    graph = banking_graph(_feed(spark, data_dir), labels, ["isBlocked", "amount"])
+    return money_trails.payments_to_blocked_media(graph)
 
 
 def finance_owner_paths(spark: SparkSession, data_dir: str) -> DataFrame:

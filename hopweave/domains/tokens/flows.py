@@ -81,6 +81,6 @@ def co_funders(graph: PropertyGraph, controller: str) -> DataFrame:
     """The other addresses that pay the wallets which the controller pays, with their `wallets` and `transfers`."""
     funded = Match.start_at(graph, f"Address[{controller}]", "controller").out("Transfer", "wallet")
     wallets = Match.start(graph, "Address", "wallet", among=funded.select("wallet.id"))
-    paid = wallets.into("Transfer", "funder", where=F.expr("funder.id != wallet.id") & (F.col("funder.id") != controller))
+    paid = wallets.into("Transfer", "funder", where=~F.col("funder.id").isin(F.col("wallet.id"), controller))
     per_wallet = paid.select(address="funder.id", wallet="wallet.id").groupBy("address", "wallet").count()
     return per_wallet.groupBy("address").agg(F.count("*").alias("wallets"), F.sum("count").alias("transfers"))

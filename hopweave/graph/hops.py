@@ -30,7 +30,7 @@ _OPPOSITE = {"out": "in", "in": "out"}
 
 
 class Matches(NamedTuple):
-    """The `rows` matched so far, the aliases whose vertex is `unique` among them, and the columns of their `identity`."""
+    """The `rows` so far, the aliases whose vertex is `unique` among them, and the columns of their `identity`."""
 
     rows: DataFrame
     unique: frozenset[str]

@@ -3,6 +3,10 @@
 The operators return `end`, `hops` and the positive number of `paths`.
 """
 
+from dataclasses import replace
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -15,6 +19,7 @@ from hopweave.graph.reach_sets import ReachSets
 from hopweave.graph.strong_components import edges_on_cycles
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
+from hopweave.plans.concurrency import run_each
 from hopweave.plans.staging import stage
 
 
@@ -29,8 +34,9 @@ def count_simple_paths(
     and only the ends from which one is still in reach get a row.
     """
     arcs = stage(_arcs(edges.where("src != dst")))
-    cyclic = stage(_on_short_cycles(arcs, max_hops))
-    space = SearchSpace.of(skew_join(arcs, cyclic, F.expr("dst = cyclic.id"), "left"), max_hops, targets)
+    preparations = partial(_on_short_cycles, arcs, max_hops), partial(SearchSpace.of, arcs, max_hops, targets)
+    cyclic, space = run_each(arcs.sparkSession, call, preparations)
+    space = replace(space, edges=skew_join(space.edges, cyclic, F.expr("dst = cyclic.id"), "left"))
     pending = starts.join(cyclic, F.expr("id = cyclic.id"), "left").selectExpr(
         "id AS start", "id AS end", "0 AS hops", "array_compact(array(cyclic)) AS visited", "1L AS paths"
     )
@@ -109,7 +115,7 @@ def _on_short_cycles(arcs: DataFrame, length: int) -> DataFrame:
     inner = stage(edges_on_cycles(arcs))
     members = inner.selectExpr("src AS id", "component").distinct()
     returning = ReachSets.of(members.select("id"), inner, max(length, 1)).cycles()
-    return members.join(returning, "id").selectExpr("struct(component, id) AS cyclic")
+    return stage(members.join(returning, "id").selectExpr("struct(component, id) AS cyclic"))
 
 
 def _totals(levels: list[Level], last: DataFrame, *ends: str) -> DataFrame:

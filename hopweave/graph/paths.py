@@ -160,7 +160,7 @@ def descendant_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def _edges_below(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges into the descendants of any `start`, where a vertex has at most one incoming edge.
 
-    Each vertex keeps one pointer to an ancestor, which reaches four times as far after every pass, until it has
+    Each vertex keeps one pointer to an ancestor, which reaches twice as far after every pass, until it has
     passed a start or left the top of its tree. Once a pass finds nothing new, nothing lies deeper.
     """
     pointers = skew_join(edges.where("src != dst"), starts, F.expr("src = start"), "left")
@@ -169,11 +169,9 @@ def _edges_below(starts: DataFrame, edges: DataFrame) -> DataFrame:
     while newly_settled:
         pending = pointers.where("NOT below")
         onward = union_all([*settled, pending]).selectExpr("dst AS ancestor", "ancestor AS further", "below AS passes")
-        for _ in range(3):
-            pending = skew_join(pending, onward, "ancestor").selectExpr(
-                "src", "dst", "if(passes, ancestor, further) AS ancestor", "passes AS below"
-            )
-        pointers, newly_settled = measured(stage, pending, F.count_if("below"))
+        joined = skew_join(pending, onward, "ancestor")
+        moved = joined.selectExpr("src", "dst", "further AS ancestor", "passes AS below")
+        pointers, newly_settled = measured(stage, moved, F.count_if("below"))
         settled.append(pointers.where("below"))
     return union_all(settled).select("src", "dst")
 

@@ -7,7 +7,7 @@ are reached by the same starts, so they share their rows too: all that hang on a
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.graph.adjacency import Adjacency
@@ -15,6 +15,7 @@ from hopweave.graph.levels import Level, hop_numbers
 from hopweave.operators.dedup import union_all
 from hopweave.operators.distinct import set_digest
 from hopweave.operators.joins import skew_join
+from hopweave.plans.concurrency import run_each
 from hopweave.plans.staging import stage
 
 _WORDS = [f"word{number}" for number in range(8)]
@@ -41,13 +42,12 @@ class ReachSets(NamedTuple):
         if max_hops is not None and max_hops < 1:
             raise ValueError("max_hops must be at least 1")
         arcs = stage(edges.select("src", "dst").dropna().distinct())
-        placed = stage(_placed(starts, arcs))
-        classes = stage(arcs.groupBy(F.expr("dst AS id")).agg(set_digest("src").alias("end")))
+        placed, classes = run_each(arcs.sparkSession, stage, [_placed(starts, arcs), _classes(arcs)])
         entries = stage(skew_join(arcs, classes, F.expr("dst = id")).selectExpr("src AS id", "end AS dst").distinct())
         between = Adjacency.of(skew_join(entries, classes, "id").selectExpr("end AS src", "dst").distinct())
 
-        own_bit = [f"if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0) AS {word}" for n, word in enumerate(_WORDS)]
-        arriving = skew_join(entries, placed, "id").selectExpr("dst AS end", "block", *own_bit)
+        own_bit = {word: F.expr(f"if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0)") for n, word in enumerate(_WORDS)}
+        arriving = skew_join(entries.toDF("id", "end"), placed, "id").withColumns(own_bit).drop("id", "bit")
         found = []
         for hops in hop_numbers(max_hops):
             level = Level.of(_first_arrivals(arriving, found))
@@ -58,34 +58,56 @@ class ReachSets(NamedTuple):
         return cls(placed, classes, union_all(rows.withColumn("hops", F.lit(n)) for n, rows in enumerate(found, 1)))
 
     def counts(self) -> DataFrame:
-        """Per vertex (`id`), group and number of `hops`: how many other `starts` have a shortest path of that length."""
+        """Per vertex (`id`), group and number of `hops`: how many other `starts` have shortest paths of that length."""
         popcount = " + ".join(f"bit_count({word})" for word in _WORDS)
-        totals = self.levels.selectExpr("end", "block.*", "hops", f"{popcount} AS starts").drop("_number")
-        totals = totals.groupBy(*totals.columns[:-1]).agg(F.sum("starts").alias("starts"))
-        itself = self.cycles().withColumn("starts", F.lit(-1))
-        terms = itself.unionByName(skew_join(self.classes, totals, "end").drop("end"))
-        return terms.groupBy(*terms.columns[:-1]).agg(F.sum("starts").alias("starts")).where("starts > 0")
+        totals = self.levels.groupBy("end", *self._groups, "hops").agg(F.expr(f"sum({popcount}) AS starts"))
+        terms = union_all([skew_join(self.classes, totals, "end"), self.cycles().withColumn("starts", F.lit(-1))])
+        return terms.groupBy("id", *self._groups, "hops").agg(F.sum("starts").alias("starts")).where("starts > 0")
 
     def cycles(self) -> DataFrame:
         """The starts that reach themselves, with the length `hops` of their shortest cycle."""
-        at_home = skew_join(self.starts.join(self.classes, "id"), self.levels, ["end", "block"])
+        bitsets = _never_broadcast(self.levels.drop(*self._groups))
+        at_home = self.starts.join(self.classes, "id").join(bitsets, ["end", "block"])
         returned = at_home.where(f"getbit(array({', '.join(_WORDS)})[int(bit div 64)], bit % 64) = 1")
-        return returned.select("id", "block.*", "hops").drop("_number")
+        return returned.select("id", *self._groups, "hops")
+
+    @property
+    def _groups(self) -> list[str]:
+        return self.starts.drop("id", "block", "bit").columns
 
 
 def _placed(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     """Starts with the same least successor tend to reach the same vertices, so they are put side by side."""
-    groups = [name for name in starts.columns if name != "id"]
+    groups = starts.drop("id").columns
     successors = arcs.groupBy(F.expr("src AS id")).agg(F.min("dst").alias("_successor"))
-    ordered = starts.distinct().join(successors, "id").hint("rebalance", "_successor")
-    numbered = ordered.sortWithinPartitions(*groups, "_successor").withColumn("_place", F.monotonically_increasing_id())
-    block = F.struct(*groups, F.expr(f"_place div {STARTS_PER_BLOCK} AS _number"))
-    return numbered.select("id", block.alias("block"), F.expr(f"int(_place % {STARTS_PER_BLOCK}) AS bit"))
+    spread = starts.distinct().join(successors, "id").hint("rebalance", "_successor")
+    ordered = spread.sortWithinPartitions(*groups, "_successor", "id")
+    numbered = ordered.withColumn("_n", F.monotonically_increasing_id())
+    block = F.min("_n").over(Window.partitionBy(*groups, F.expr(f"_n div {STARTS_PER_BLOCK}")))
+    return numbered.select("id", block.alias("block"), F.expr(f"int(_n % {STARTS_PER_BLOCK}) AS bit"), *groups)
+
+
+def _classes(arcs: DataFrame) -> DataFrame:
+    vertices = arcs.groupBy(F.expr("dst AS id")).agg(set_digest("src").alias("predecessors"))
+    distinct = vertices.select("predecessors").distinct().sortWithinPartitions("predecessors")
+    numbered = distinct.withColumn("end", F.monotonically_increasing_id())
+    return skew_join(vertices, numbered, "predecessors").select("id", "end")
 
 
 def _first_arrivals(arriving: DataFrame, earlier: list[DataFrame]) -> DataFrame:
-    """Per class and block, the bits that arrive now and didn't before."""
-    seen = [rows.withColumnsRenamed({word: f"seen_{word}" for word in _WORDS}) for rows in earlier]
-    unseen = " & ~nvl(bit_or(seen_{0}), 0)" if earlier else ""
-    words = [F.expr(f"bit_or({word}){unseen.format(word)} AS {word}") for word in _WORDS]
-    return union_all([arriving, *seen]).groupBy("end", "block").agg(*words).where(f"({' | '.join(_WORDS)}) != 0")
+    """Per class and block, the bits that arrive now and didn't before. All of it runs on one partitioning."""
+    keys = arriving.drop(*_WORDS).columns
+    merged = [F.bit_or(word).alias(word) for word in _WORDS]
+    groups = [F.any_value(name).alias(name) for name in keys if name not in ("end", "block")]
+    arrived = arriving.groupBy("end", "block").agg(*groups, *merged)
+    if not earlier:
+        return arrived
+    seen = union_all(earlier).selectExpr("end", "block", *[f"{word} AS seen_{word}" for word in _WORDS])
+    unseen = [F.expr(f"bit_and({word} & ~nvl(seen_{word}, 0)) AS {word}") for word in _WORDS]
+    compared = arrived.join(_never_broadcast(seen), ["end", "block"], "left").groupBy("end", "block")
+    return compared.agg(*groups, *unseen).where(f"({' | '.join(_WORDS)}) != 0")
+
+
+def _never_broadcast(bitsets: DataFrame) -> DataFrame:
+    """Full bitsets compress to almost nothing, so their files say little about the memory that they take."""
+    return bitsets.hint("merge")

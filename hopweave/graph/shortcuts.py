@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopweave.graph.paths import reach
 from hopweave.operators.joins import keep_known, skew_join, tiled_join
+from hopweave.plans.concurrency import run_each
 from hopweave.plans.staging import stage
 
 # A vertex with more outgoing edges than this is a hub.
@@ -28,7 +29,7 @@ def shortcuts(
     A `via` stands for everything within some number of hops of a vertex. A search stops at a hub and notes how many
     hops it had left; what lies beyond is searched once per hub. `count_two_hop_ends` counts over the result.
     """
-    edges, items = stage(edges.select("src", "dst")), stage(items)
+    edges, items = run_each(edges.sparkSession, stage, [edges.select("src", "dst"), items])
     hubs = stage(edges.groupBy(F.expr("src AS id")).count().where(f"count > {hub_degree}").drop("count"))
     near = reach(starts, skew_join(edges, hubs, F.expr("src = id"), "left_anti"), max_hops, include_start=True)
     stopped = keep_known(near.where(f"hops < {max_hops}"), "end", hubs, "id")

@@ -65,7 +65,8 @@ def common_neighbours(pairs: DataFrame, from_one: DataFrame, from_other: DataFra
 
 def _pairs(edges: DataFrame) -> DataFrame:
     """Each two joined vertices `src` < `dst`, with the numbers of edges that lead `up` and `down` between them."""
-    ends = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "src < dst AS up")
+    proper = edges.where("src != dst")
+    ends = proper.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "src < dst AS up")
     return stage(ends.groupBy("src", "dst").agg(F.expr("count_if(up) AS up"), F.expr("count_if(NOT up) AS down")))
 
 
@@ -77,7 +78,8 @@ def _corners(pairs: DataFrame) -> DataFrame:
 
     # A few small lists can hold very many triangles, so they are spread over a set number of tasks.
     lowest = lists.where("size(above) > 1").repartition(shuffle_partitions(pairs.sparkSession), "vertex")
-    middles = lowest.selectExpr("vertex AS lowest", "above", "posexplode(slice(above, 1, size(above) - 1)) AS (at, vertex)")
+    all_but_last = "posexplode(slice(above, 1, size(above) - 1)) AS (at, vertex)"
+    middles = lowest.selectExpr("vertex AS lowest", "above", all_but_last)
     asked = middles.selectExpr("lowest", "vertex", "slice(above, at + 2, size(above)) AS later")
     closed = skew_join(asked, lists, "vertex").withColumn("highest", F.explode(F.array_intersect("later", "above")))
     corners = F.sort_array(F.array("lowest", "vertex", "highest"))

@@ -17,6 +17,8 @@ from hopweave.session import setting
 from hopweave.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A staged copy is read only by the job that has just waited for it.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -66,7 +68,7 @@ def stage_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataF
     """
     spark, name = frame.sparkSession, unique_name("staged")
     writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "stage"))
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "stage"), **_NO_SUCCESS_FILE)
     try:
         return spark.table(name)
     finally:
@@ -74,7 +76,7 @@ def stage_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataF
 
 
 def row_identity() -> Column:
-    """A hash of a row's place in its Parquet file. It tells equal rows apart, and is the same whenever they are read."""
+    """A hash of a row's place in its Parquet file. It tells equal rows apart, and is the same in every read."""
     return F.xxhash64("_metadata.file_name", "_metadata.row_index")
 
 
@@ -86,7 +88,7 @@ def staged_briefly(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def _copy(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.options(**_NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -140,7 +140,8 @@ def expose(store: TableStore, namespace: str) -> None:
     for name in store.names(file_format="parquet"):
         files = sql_name(f"{Folder(store.spark, store.root).uri()}/{name}")
         current = f"SELECT * EXCEPT ({BATCH}) FROM parquet.{files} WHERE {store.current_batches(name)}"
-        store.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace)}.{sql_name(name.replace('.', '_'))} AS {current}")
+        view = _identifier(f"{namespace}.{name.replace('.', '_')}")
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {current}")
 
 
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:

@@ -42,7 +42,8 @@ def read_jdbc(
     if not column or "lowerBound" in options:
         return spark.read.load(format="jdbc", **options)
     only_key = {**_unsplit(options), "dbtable": f"(SELECT {column} FROM {options['dbtable']}) only_key"}
-    if isinstance(spark.read.load(format="jdbc", **only_key).schema[0].dataType, NumericType | DateType | TimestampType):
+    key_type = spark.read.load(format="jdbc", **only_key).schema[0].dataType
+    if isinstance(key_type, NumericType | DateType | TimestampType):
         least, greatest = spark.read.load(format="jdbc", **bounds_options(options, column)).first()
         return spark.read.load(format="jdbc", **range_options(options, column, least, greatest, connections))
 

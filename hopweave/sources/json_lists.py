@@ -26,7 +26,7 @@ from hopweave.operators.ordered import running_sum, with_running
 from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage
 
-# A file with more than this outside its top-level lists and objects isn't a document of lists, and counts as unreadable.
+# A file with more than this outside its top-level lists and objects is no document of lists, and is unreadable.
 OUTLINE_BYTES = 64 << 20
 
 _CHUNK = ["file", "split", "chunk"]
@@ -107,9 +107,9 @@ def _list_spans(outer: DataFrame, field: str) -> DataFrame:
     They are written into every list of the outline in place of its entries, which makes the outline JSON again.
     """
     sizes = outer.groupBy("file").agg(F.sum(F.octet_length("text")).alias("size"))
-    labelled = skew_join(outer, sizes.where(f"size <= {OUTLINE_BYTES}"), "file", "left_semi").withColumn(
-        "text", F.expr("if(startswith(text, ']'), ',' || slot, '') || text || if(endswith(text, '['), string(slot), '')")
-    )
+    bounded = skew_join(outer, sizes.where(f"size <= {OUTLINE_BYTES}"), "file", "left_semi")
+    closing, opening = "if(startswith(text, ']'), ',' || slot, '')", "if(endswith(text, '['), string(slot), '')"
+    labelled = bounded.withColumn("text", F.expr(f"{closing} || text || {opening}"))
     outlines = labelled.groupBy("file").agg(_concatenated("slot")).withColumn("text", F.expr("substring(text, 2)"))
     documents = with_document(outlines, "text", f"struct<`{field}`: array<bigint>>")
     return documents.selectExpr("file", f"document.`{field}`[0] AS opens", f"document.`{field}`[1] AS closes")

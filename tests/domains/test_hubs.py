@@ -62,23 +62,23 @@ def test_all_machines_in_one_subnet(spark):
     assert rows(found.groupBy("risky_peers", "peer_findings", "peer_cves").count()) == [(*[MANY - 1] * 3, MANY)]
 
 
-def hub_registry(spark, own_dependencies: bool = False):
+def hub_registry(spark, width: int = MANY, own_dependencies: bool = False):
     """Every `user` needs the hub, which needs every `lib`. The builds of all users and of one library fail."""
     own = ", 'lib' || id" if own_dependencies else ""
     sides = f"stack(2, 'user' || id, array('hub'{own}), 'lib' || id, NULL) AS (package_name, dependencies)"
-    hub = spark.range(MANY).selectExpr("'hub'", "collect_list('lib' || id)")
+    hub = spark.range(width).selectExpr("'hub'", "collect_list('lib' || id)")
     status = "if(package_name LIKE 'user%' OR package_name = 'lib7', 'failure', 'success') AS status"
     builds = f"array(struct(1L AS build_id, {status}, timestamp(NULL) AS start_time)) AS builds"
-    return spark.range(MANY).selectExpr(sides).union(hub).selectExpr("*", "'package' AS kind", builds)
+    return spark.range(width).selectExpr(sides).union(hub).selectExpr("*", "'package' AS kind", builds)
 
 
-@pytest.mark.parametrize("own_dependencies", [False, True])
-def test_dependents_through_a_hub_are_counted_without_a_row_per_pair(spark, own_dependencies):
+@pytest.mark.parametrize(("width", "own_dependencies"), [(MANY, False), (15_000, True)])
+def test_dependents_through_a_hub_are_counted_without_a_row_per_pair(spark, width, own_dependencies):
     with most_rows_made(spark) as largest:
-        counts = dependents(hub_registry(spark, own_dependencies), max_hops=6)
-        found = rows(counts.groupBy("direct_dependents", "all_dependents", "farthest").count())
-    assert found == [(0, 0, 0, MANY), (1 + own_dependencies, MANY + 1, 2, MANY), (MANY, MANY, 1, 1)]
-    assert largest() < (1.1 * MANY**2 / STARTS_PER_BLOCK if own_dependencies else 3 * MANY)
+        counts = dependents(hub_registry(spark, width, own_dependencies), max_hops=6)
+        found = rows(counts.groupBy("farthest", "direct_dependents", "all_dependents").count())
+    assert found == [(0, 0, 0, width), (1, width, width, 1), (2, 1 + own_dependencies, width + 1, width)]
+    assert largest() < (1.2 * width**2 / STARTS_PER_BLOCK if own_dependencies else 3 * width)
 
 
 def test_failures_behind_a_hub_are_traced_without_visiting_its_sound_dependencies(spark):

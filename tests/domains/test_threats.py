@@ -51,7 +51,8 @@ def test_import_is_the_same_in_one_batch_or_repeated_ones(spark, downloads, stor
         imports.import_pulses(batch, store)
 
     def contents(one: TableStore) -> dict:
-        return {name: rows(imports.upserted(one, name) if name in imports.UPSERTED else one[name]) for name in one.names()}
+        upserted = {name: imports.upserted(one, name) for name in ("pulse", "indicator")}
+        return {name: rows(upserted.get(name, one[name])) for name in one.names()}
 
     assert contents(store) == contents(at_once)
     assert rows(imports.imported_pulses(store), "pulse_id", "revision", "indicators") == [("a", 1, 3)]

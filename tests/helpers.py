@@ -56,7 +56,6 @@ def tables_moved(frame: DataFrame) -> list[str]:
 def most_rows_made(spark: SparkSession) -> Iterator[Callable[[], int]]:
     """Gives a function that tells the most rows that any operator has put out in the queries of the block."""
     status = spark._jsparkSession.sharedState().statusStore()
-    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
     def last_query() -> int:
         spark.range(1).collect()
@@ -65,7 +64,7 @@ def most_rows_made(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
     def output_rows(query: int) -> list[int]:
         totals = dict(re.findall(r"(?m)^(\d+) -> ([\d,]+)$", status.executionMetrics(query).mkString("\n")))
-        metrics = re.findall(r"number of output rows,(\d+)", as_list(status.execution(query).get().metrics()).toString())
+        metrics = re.findall(r"number of output rows,(\d+)", status.execution(query).get().metrics().mkString("\n"))
         return [int(totals[metric].replace(",", "")) for metric in metrics if metric in totals]
 
     bounds = [last_query()]

@@ -166,7 +166,8 @@ def test_two_hops_through_a_hub_spread_over_tasks(spark, optional):
 
 
 @pytest.mark.parametrize("key", ["id", None])
-def test_parallel_edges_through_a_hub_spread_over_tasks(spark, many_tasks, key):
+def test_parallel_edges_through_a_hub_spread_over_tasks(spark, configure, key):
+    configure({"spark.sql.shuffle.partitions": "12"})
     parallel = spark.range(8_000).selectExpr("id % 2 AS a", "id % 2 + 1 AS b", *filter(None, [key]))
     hub = PropertyGraph().add_vertices("V", spark.range(3), "id").add_edges("to", parallel, ("V", "a"), ("V", "b"), key)
     ends = Match.start(hub, "V", "a").out("to", "b").out("to", "c").rows
@@ -175,10 +176,10 @@ def test_parallel_edges_through_a_hub_spread_over_tasks(spark, many_tasks, key):
 
 def test_a_selective_hop_gives_the_matches_of_a_plain_condition(people):
     def patterns(option: str) -> list[Match]:
-        lathe = {option: "s.name = 'lathe' AND c.weight > 0.3", "edge": "c"}
+        lathe, young = {option: "s.name = 'lathe' AND c.weight > 0.3", "edge": "c"}, {option: "q.age < 30"}
         return [
             people.out("knows", "f").out("created", "s", **lathe).back("p").out("calls", "q", optional=True),
-            people.into("reports_to", "f").out("created", "s").back("f").out("reports_to", "q", **{option: "q.age < 30"}),
+            people.into("reports_to", "f").out("created", "s").back("f").out("reports_to", "q", **young),
         ]
 
     for narrowed, plain in zip(patterns("only"), patterns("where"), strict=True):
@@ -187,7 +188,7 @@ def test_a_selective_hop_gives_the_matches_of_a_plain_condition(people):
 
 
 def test_with_a_selective_last_vertex_no_step_outgrows_input_and_output(spark):
-    # Written in order, the first two hops would make width squared rows. Only two of the hub's edges lead on to the end.
+    # Joined in order, the first two hops would make width squared rows. Only two of the hub's edges lead to the end.
     width = 30_000
     fans = spark.range(1, width + 1).selectExpr(f"stack(3, id, 0L, 0L, -id, -id, {width} + 1 + id div 2) AS (a, b)")
     hub = PropertyGraph().add_vertices("V", spark.range(-width, 2 * width), "id")

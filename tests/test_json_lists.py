@@ -31,15 +31,15 @@ def test_entries_are_the_same_wherever_the_files_are_split(spark, tmp_path, conf
     (tmp_path / "b").write_text(" \n" + json.dumps({"Items": lists["b"]}, indent=1).replace("Items", r"Items", 1))
     (tmp_path / "c.gz").write_bytes(gzip.compress(json.dumps({"Items": lists["c.gz"]}).encode()))
     (tmp_path / "none").write_text('{"Items": [ ]}')
-    unreadable = {"cut": '{"Items": [{}, {}, {"n"', "twice": '{"Items": [1]}' * 2, "bare": "[[1]]", "no": '{"Items": 1}'}
-    for name, body in unreadable.items():
+    unsound = {"cut": '{"Items": [{}, {}, {"n"', "twice": '{"Items": [1]}' * 2, "bare": "[[1]]", "no": '{"Items": 1}'}
+    for name, body in unsound.items():
         (tmp_path / name).write_text(body)
 
     entries, files = read_json_lists(spark, str(tmp_path), "Items")
     name = "substring_index(file_name, '/', -1)"
     found = [(file, number, json.loads(entry)) for file, number, entry in rows(entries, name, "record_no", "entry")]
     assert in_order(found) == in_order((file, *entry) for file in lists for entry in enumerate(lists[file], 1))
-    assert dict(rows(files, name, "readable")) == dict.fromkeys([*lists, "none"], True) | dict.fromkeys(unreadable, False)
+    assert dict(rows(files, name, "readable")) == dict.fromkeys([*lists, "none"], True) | dict.fromkeys(unsound, False)
 
 
 def test_a_large_file_is_shared_by_many_tasks_that_hold_little_of_it(spark, tmp_path, configure, monkeypatch):
