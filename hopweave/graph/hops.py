@@ -82,30 +82,32 @@ class Hop:
 
     def join(self, so_far: Matches, viable: Viable, later: Sequence["Hop"]) -> Matches:
         """Extend the matches by this hop, given the hops that come `later` in the pattern."""
-        how, departs = "left" if self.optional else "inner", self._here == self._departure
-        closing = next((hop for hop in later if self._shares_vertex_with(hop, later)), None)
         if self.closes:
-            wanted = departs & self._arrives & self._selected & self.where
-            rows = skew_join(so_far.rows, self.edges().alias(self.step), wanted, how)
+            wanted = (self._here == self._departure) & self._arrives & self._selected & self.where
+            rows = skew_join(so_far.rows, self.edges().alias(self.step), wanted, self._how)
             return Matches(rows, frozenset(), so_far.identity)
+        closing = self._closing_hop(later)
         if self.foreign_key() and not closing:
-            return self._join_by_foreign_key(so_far, viable, how)
+            return self._join_by_foreign_key(so_far, viable)
 
         may_be_tiled = self.near not in so_far.unique or any(hop.fans_out() for hop in later)
         edges, own_identity = self._identified(self.edges()) if may_be_tiled else (self.edges(), [])
         spread_by = [f"{self.step}.dst", *own_identity]
         if closing:
             rows = self._join_among_common_neighbours(so_far, self.arrivals(edges, viable), spread_by, closing)
-        elif not self.optional and not viable and all(way in self.graph.adjacencies for way in self.ways):
-            rows = self._join_in_place(so_far)
         elif self.optional or viable:
-            rows = self._fan_out(so_far, Side(self.arrivals(edges, viable), [self._departure], spread_by), how)
+            rows = self._fan_out(so_far, Side(self.arrivals(edges, viable), [self._departure], spread_by), self.where)
+        elif all(way in self.graph.adjacencies for way in self.ways):
+            rows = self._join_in_place(so_far)
         else:
-            departures = Side(edges.alias(self.step), [self._departure], spread_by)
-            stepped = replace(self, where=F.lit(True))._fan_out(so_far, departures, how)
+            stepped = self._fan_out(so_far, Side(edges.alias(self.step), [self._departure], spread_by), F.lit(True))
             rows = skew_join(stepped, self.vertices(viable), self._arrives & self.where)
         return Matches(rows, frozenset(), (*so_far.identity, f"{self.far}.id", *own_identity))
 
+    @property
+    def _how(self) -> str:
+        return "left" if self.optional else "inner"
+
     @property
     def _here(self) -> Column:
         return F.expr(f"{self.near}.id")
@@ -131,21 +133,21 @@ class Hop:
         numbered = edges.sortWithinPartitions(*looks).withColumn("_serial", F.monotonically_increasing_id())
         return numbered, [f"{self.step}._serial"]
 
-    def _join_by_foreign_key(self, so_far: Matches, viable: Viable, how: str) -> Matches:
+    def _join_by_foreign_key(self, so_far: Matches, viable: Viable) -> Matches:
         near_column, far_column = self.foreign_key()
         far, far_key = self.vertices(viable).where(self._selected), F.expr(f"{self.far}.`{far_column}`")
         if far_column == "id":
             refers = F.expr(f"{self.near}.`{near_column}`") == far_key
-            return so_far._replace(rows=skew_join(so_far.rows, far, refers & self.where, how))
-        rows = self._fan_out(so_far, Side(far, [far_key], [f"{self.far}.id"]), how)
+            return so_far._replace(rows=skew_join(so_far.rows, far, refers & self.where, self._how))
+        rows = self._fan_out(so_far, Side(far, [far_key], [f"{self.far}.id"]), self.where)
         unique = frozenset([self.far] if self.near in so_far.unique else [])
         return Matches(rows, unique, (*so_far.identity, f"{self.far}.id"))
 
-    def _fan_out(self, so_far: Matches, others: Side, how: str) -> DataFrame:
+    def _fan_out(self, so_far: Matches, others: Side, wanted: Column) -> DataFrame:
         """Join each row with the many rows of its current vertex; a hub that is itself in many rows needs tiles."""
         if self.near in so_far.unique:
-            return skew_join(so_far.rows, others.rows, (self._here == others.keys[0]) & self.where, how)
-        return tiled_join_on(Side(so_far.rows, [self._here], so_far.identity), others, self.where, how)
+            return skew_join(so_far.rows, others.rows, (self._here == others.keys[0]) & wanted, self._how)
+        return tiled_join_on(Side(so_far.rows, [self._here], so_far.identity), others, wanted, self._how)
 
     def _join_in_place(self, so_far: Matches) -> DataFrame:
         """Send the rows to the buckets of a local copy."""
@@ -168,12 +170,16 @@ class Hop:
         join = DataFrame.join if few_per_vertex and not meets_hubs else skew_join
         return join(stepped, self.vertices({}), self._arrives & self.where)
 
-    def _shares_vertex_with(self, hop: "Hop", later: Sequence["Hop"]) -> bool:
-        """Whether `hop` ties the vertex that this hop binds to a second one that is bound already."""
-        unbound = {other.far for other in later if not other.closes}
-        ends = {hop.near, hop.far}
-        binding = hop.closes and not hop.optional and not self.optional
-        return binding and self.far in ends and len(ends - unbound - {self.near}) == 2
+    def _closing_hop(self, later: Sequence["Hop"]) -> "Hop | None":
+        """The first later hop that ties the many vertices reached here to a second one that is bound already."""
+        if self.optional or not self.fans_out():
+            return None
+        unbound = {hop.far for hop in later if not hop.closes}
+        for hop in later:
+            ends = {hop.near, hop.far} - unbound - {self.near}
+            if hop.closes and not hop.optional and self.far in ends and len(ends) == 2:
+                return hop
+        return None
 
     def _join_among_common_neighbours(
         self, so_far: Matches, arrivals: DataFrame, spread_by: list[str], closing: "Hop"
