@@ -6,9 +6,9 @@
 3. Segments and their one-deletion neighbours are indexed. A set that may differ from a partner in `slack` shingles
    spreads `slack` + 1 probes over its segments, where they cost least. A segment probed once finds the sets that
    agree in it, and one probed twice also those that differ by one shingle, so no partner can escape them all.
-4. Candidates from other components are verified on their words. Pairs inside a component are never listed. Where
-   even the cheapest probes meet a crowd, its members are paired only if they also share a rare shingle early enough
-   to be able to link, which loses no link either.
+4. A probe passes over whole classes of its list that are of the wrong size, have too many shingles that no other
+   component has, or belong with it to the list's main component. Bitmaps of the shingles screen the entries that it
+   does meet, and those left are verified on their words. Each of these bounds is exact, so no link is lost.
 """
 
 from typing import NamedTuple
@@ -24,8 +24,10 @@ from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join, tiled_join
 from hopweave.plans.staging import stage_and_release, staged_briefly
 
-# An index list with more entries than this is a crowd.
-CROWD = 16
+# The columns that name a list of the index.
+_LIST = ["key", "whole"]
+# The 64-bit words of a set's bitmap. More of them spare more verifications; none changes a result.
+_BITMAP_WORDS = 8
 
 
 class Links(NamedTuple):
@@ -190,7 +192,7 @@ def _likely_partners(segments: DataFrame) -> DataFrame:
 
 
 def _allocate_probes(contested: DataFrame, shingling: Shingling) -> DataFrame:
-    """The lists (`key`, `whole`) that each set must search, and whether any of them is `crowded`.
+    """The lists (`key`, `whole`) that each set must search.
 
     A segment's first probe reads the sets that have it whole. Its second reads those that have it after a deletion,
     and those that have one of its own deletions whole. A list costs its length, or nothing if it holds no other
@@ -205,50 +207,61 @@ def _allocate_probes(contested: DataFrame, shingling: Shingling) -> DataFrame:
     dearest_first = Window.partitionBy("id").orderBy(F.desc("total"), F.desc("probe"), "segment")
     ranked = priced.withColumn("total", total).where("total > 0").withColumn("rank", F.dense_rank().over(dearest_first))
     slack = f"size * {100 - shingling.percent} div {shingling.percent}"
-    chosen = ranked.where(f"cost > 0 AND rank > 2 * segments - ({slack} + 1)")
-    crowded = F.max("cost").over(Window.partitionBy("id")) > CROWD
-    return chosen.select("id", "size", "component", "key", "whole", crowded.alias("crowded"))
+    return ranked.where(f"cost > 0 AND rank > 2 * segments - ({slack} + 1)").select("id", *_LIST)
 
 
 def _candidates(index: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
-    """The pairs from different components that may link, each found from its smaller set."""
+    """The pairs from different components that a probe of the smaller set finds, and that may link.
+
+    A list has few classes however long it is, so the probes meet those first and only then the members of the ones
+    that pass. Comparisons inside any other component than the list's main one are fewer than those with that one.
+    """
     probes = stage_and_release(_allocate_probes(index, shingling))
-    entries = index.selectExpr("key", "whole", "id AS dst", "size AS dst_size", "component AS dst_component")
-    met = skew_join(probes.where("NOT crowded"), entries, ["key", "whole"]).where(
-        "component != dst_component AND (size, component) <= (dst_size, dst_component)"
-        f" AND {shingling.percent} * dst_size <= 100 * size"
+    entries = skew_join(index, probes.select(*_LIST).distinct(), _LIST, "left_semi")
+    entries = stage_and_release(entries.select("id", *_LIST))
+    profiles = _profiles(sets.join(union_all([probes, entries]).select("id").distinct(), "id"), shingling)
+
+    def may_link(differences: str) -> str:
+        return f"{100 + shingling.percent} * ({differences}) <= {100 - shingling.percent} * (size + class.size)"
+
+    entries = entries.join(profiles, "id")
+    sizes = entries.groupBy(*_LIST, "component").count()
+    mains = sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    members = skew_join(entries, mains, _LIST).selectExpr(
+        *_LIST,
+        "struct(size, private, if(component = main, main, -1) AS main) AS class",
+        "struct(id, component, bitmap) AS partner",
+    )
+    members = stage_and_release(members)
+    seekers = stage_and_release(probes.join(profiles, "id"))
+    wanted = tiled_join(seekers, members.drop("partner").distinct(), _LIST, measure_now=True).where(
+        "component != class.main AND size <= class.size AND "
+        + may_link("size + class.size - 2 * least(size - private, class.size - class.private)")
     )
-    crowded = probes.where("crowded")
-    bystanders = skew_join(index, crowded.select("key", "whole").distinct(), ["key", "whole"], "left_semi")
-    crowd = union_all([crowded.select("id", "crowded"), bystanders.select("id")])
-    crowd = sets.join(crowd.groupBy("id").agg(F.max("crowded").alias("seeking")), "id")
-    return union_all([met.selectExpr("id AS src", "dst"), _pairs_in_crowds(crowd, shingling)]).distinct()
+    flipped = " + ".join(f"bit_count(bitmap[{word}] ^ partner.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    met = tiled_join(stage_and_release(wanted), members, [*_LIST, "class"], measure_now=True).where(
+        "component != partner.component AND (size < class.size OR component < partner.component) AND "
+        + may_link(f"private + class.private + {flipped}")
+    )
+    return met.selectExpr("id AS src", "partner.id AS dst").distinct()
 
 
-def _pairs_in_crowds(sets: DataFrame, shingling: Shingling) -> DataFrame:
-    """Pair each `seeking` set with the larger ones that it could link with, going by their rarest common shingle.
+def _profiles(sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """Per set that can still link, how many of its shingles are `private` to its component, and a `bitmap` of the rest.
 
-    With shingles ordered by rarity, two sets have at most as many in common as either has `left` from the first that
-    they share. Sets that agree in component, size and `left` are compared as one class.
+    Each shingle flips one bit (Sandes, Teodoro and Melo, 2020). So sets of two components differ in all their private
+    shingles, and in at least one more for each bit in which their bitmaps differ.
     """
-    percent = shingling.percent
-    columns = ["id", "size", "component", "seeking"]
+    columns = ["id", "size", "component"]
     shingles = stage_and_release(sets.select(*columns, F.explode_outer(shingling.shingles("text")).alias("shingle")))
-    shared = skew_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
-    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
-    early = shared.withColumn("left", left).where(f"100L * left >= {percent} * size")
-    early = stage_and_release(early.selectExpr("id", "seeking", "shingle", "struct(size, component, left) AS class"))
-
-    smaller = early.where(f"seeking AND {100 + percent}L * class.left >= {2 * percent} * class.size")
-    smaller = smaller.selectExpr("shingle", "class AS a", "id AS src")
-    larger = early.selectExpr("shingle", "class AS b", "id AS dst")
-    sides = [side.drop("src", "dst").distinct() for side in (smaller, larger)]
-    classes = tiled_join(*sides, ["shingle"], measure_now=True).where(
-        "a.component != b.component AND a < b"
-        f" AND {100 + percent}L * least(a.left, b.left) >= {percent} * (a.size + b.size)"
-    )
-    seekers = tiled_join(stage_and_release(classes), smaller, ["shingle", "a"], measure_now=True)
-    return tiled_join(stage_and_release(seekers), larger, ["shingle", "b"], measure_now=True).select("src", "dst")
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS shared")).where("shared")
+    words = [
+        f"bit_xor(if(pmod(shiftright(shingle, 6), {_BITMAP_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0))"
+        for word in range(_BITMAP_WORDS)
+    ]
+    shared = skew_join(shingles, stage_and_release(spread.select("shingle")), "shingle", "left_semi").groupBy(*columns)
+    profiles = shared.agg(F.expr("size - count(*) AS private"), F.expr(f"array({', '.join(words)}) AS bitmap"))
+    return stage_and_release(profiles.where(f"100 * (size - private) >= {shingling.percent} * size"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from hopweave.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from hopweave.llm.queries import document_near_duplicates
-from tests.helpers import in_order, rows, values
+from tests.helpers import in_order, most_rows_made, rows, values
 from tests.llm.texts import extras_intact, prose, with_extras
 
 
@@ -59,6 +59,16 @@ def test_no_link_between_different_sets_is_lost(texts):
     assert rows(links.membership) == in_order(membership)
 
 
+def test_neither_a_large_group_nor_a_crowd_just_short_of_linking_is_paired_up(spark, texts):
+    size, template = 3_000, " ".join(f"w{number}" for number in range(30))
+    group = [f"{template} own{number}" for number in range(size)]
+    crowd = [f"{template} " + " ".join(f"{number}-{word}" for word in range(7)) for number in range(size)]
+    with most_rows_made(spark) as most_rows:
+        found = values(near_duplicate_groups(texts(*group, *crowd), width=1), "component_id")
+    assert found == in_order([0] * size + list(range(size, 2 * size)))
+    assert most_rows() < 200 * size
+
+
 def test_the_query_equals_brute_force(spark, data_root, documents):
     groups = document_near_duplicates(spark, str(data_root / "sf0.01"))
     assert rows(groups, "doc_id", "n_shingles", "component_id") == brute_force(rows(documents, "doc_id", "text"), 3, 90)
