@@ -2,7 +2,7 @@
 
 A frequent word is known by its id and any other by its hash. N-grams are the columns of an array whose rows are
 (middle, first, last) or (middle, last). Both contexts of a trigram hold its middle word, so sharding by that word puts
-them in one place.
+them in one place. A frequent middle word is split over shards, each of which gets only the bigrams that it uses.
 """
 
 from typing import NamedTuple
@@ -66,14 +66,17 @@ class Vocabulary(NamedTuple):
         point = (mix(seed.view(np.uint64)) >> np.uint64(1)).view(np.int64) % (self.stretches[stretch + 1] - start)
         return (start + point) // self.shard_tokens
 
-    def shard_range(self, middle: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last shard that a middle word with an id reaches into."""
-        return self.stretches[middle] // self.shard_tokens, (self.stretches[middle + 1] - 1) // self.shard_tokens
+    def is_split(self, words: np.ndarray) -> np.ndarray:
+        """Whether each word, as a middle word, reaches into several shards."""
+        hashed = words >= HASHED
+        ids = np.where(hashed, UNKNOWN, words)
+        first, last = self.stretches[ids], self.stretches[ids + 1] - 1
+        return ~hashed & (first // self.shard_tokens != last // self.shard_tokens)
 
-    def is_split(self, middle: np.ndarray) -> np.ndarray:
-        """Whether each middle word reaches into several shards."""
-        hashed = middle >= HASHED
-        return ~hashed & np.not_equal(*self.shard_range(np.where(hashed, UNKNOWN, middle)))
+    def split_bigrams(self, trigrams: np.ndarray) -> np.ndarray:
+        """The bigrams at either end of the trigrams that begin with a split word."""
+        bigrams = np.hstack([trigrams[[1, 0]], trigrams[[0, 2]]])
+        return bigrams[:, self.is_split(bigrams[0])]
 
 
 class Unigrams(NamedTuple):
@@ -95,13 +98,25 @@ class Unigrams(NamedTuple):
         return (counts - self.discounts[np.minimum(counts, TOP_COUNT - 1)] + self.floor) / self.total
 
 
+class SplitWords(NamedTuple):
+    """By id, the bigrams that a split word begins: their total count, what is discounted, and how much ends a text.
+
+    Other words have zeros, and the last entry stands for all words beyond.
+    """
+
+    totals: np.ndarray
+    discounted: np.ndarray
+    endings: np.ndarray
+
+
 class Smoothing(NamedTuple):
-    """What all shards share: the discounts, the unigram distribution, and its probability for each word with an id."""
+    """What all shards share: the discounts, the unigram distribution with its value for each id, and `SplitWords`."""
 
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     unigrams: Unigrams
     id_probabilities: np.ndarray
+    split_words: SplitWords
 
 
 def count_ngrams(ngrams: np.ndarray, counts: np.ndarray | None = None) -> Counts:
@@ -156,17 +171,16 @@ class Order:
 class Shard:
     """Scores the trigrams of one shard.
 
-    `shared_bigrams` holds the full continuation counts of the middle words that reach into other shards too, and
-    `rare_words` those of all hashed words in the shard's n-grams. A word may be listed in several of its parts.
+    `split_bigrams` holds the full continuation counts of the bigrams in the shard's trigrams that begin with a split
+    word, and `rare_words` those of all hashed words in them.
     """
 
     def __init__(
-        self, trigrams: list[Counts], shared_bigrams: list[Counts], rare_words: list[Counts], smoothing: Smoothing
+        self, trigrams: list[Counts], split_bigrams: list[Counts], rare_words: list[Counts], smoothing: Smoothing
     ):
-        hashes, continuations = np.hstack([np.zeros((2, 0), np.int64), *map(np.vstack, rare_words)])
-        self._hashes, listed_at = np.unique(hashes, return_index=True)
-        self._ids = len(smoothing.id_probabilities)
-        rare_probabilities = smoothing.unigrams.probabilities(continuations[listed_at])
+        (self._hashes,), continuations = merge_counts(rare_words, 1)
+        self._smoothing, self._ids = smoothing, len(smoothing.id_probabilities)
+        rare_probabilities = smoothing.unigrams.probabilities(continuations)
         self._unigrams = np.concatenate([smoothing.id_probabilities, rare_probabilities])
 
         ngrams, counts = merge_counts(trigrams, 3)
@@ -177,29 +191,46 @@ class Shard:
         self._trigrams = Order(owners(runs) << _WORD_BITS | last, counts, smoothing.trigram_discounts)
 
         keys, counts = np.unique(middle << _WORD_BITS | last, return_counts=True)
-        ngrams, shared_counts = merge_counts(shared_bigrams, 2)
+        self._bigrams = Order(keys, counts, smoothing.bigram_discounts)
+
+        ngrams, counts = merge_counts(split_bigrams, 2)
         middle, last = self._numbers(ngrams)
-        own = ~np.isin(keys >> _WORD_BITS, np.unique(middle))
-        keys, counts = np.append(keys[own], middle << _WORD_BITS | last), np.append(counts[own], shared_counts)
-        order = np.argsort(keys, kind="stable")
-        self._bigrams = Order(keys[order], counts[order], smoothing.bigram_discounts)
+        self._split_keys, self._split_counts = middle << _WORD_BITS | last, np.append(counts, 0)
 
     def factors(self, trigrams: np.ndarray) -> np.ndarray:
         """One factor per trigram, such that those of a whole text multiply to its probability.
 
-        A factor is the trigram's probability, except that a hashed word's unigram probability is moved to the next
-        trigram. There it is the middle word, and only that shard is sure to know it. A shard that doesn't know a last
-        word has no n-gram that ends in it, so whatever unigram probability it assumes cancels out.
+        A factor is the trigram's probability, except that what its shard may not know is moved to the next trigram,
+        whose shard does: the bigram probability after a split word, or else the unigram probability of a hashed word.
+        A shard that doesn't know such a probability has no longer n-gram with it, so whatever it assumes cancels out.
         """
         middle, first, last = self._numbers(trigrams)
+        hashed_middle, _, hashed_last = trigrams >= HASHED
+        handed_on = np.where(hashed_last, self._unigrams[last], 1)
+        taken_over = np.where(hashed_middle, self._unigrams[middle], 1)
+
+        split, after_middle = self._is_split(middle), self._unigrams[last]
+        keys = middle << _WORD_BITS | last
+        after_middle[~split] = self._bigrams.interpolate(keys[~split], after_middle[~split])
+        after_middle[split] = self._after_split(middle[split], last[split])
+        handed_on = np.where(split & (last != BOUNDARY), after_middle, handed_on)
+        split = self._is_split(first) & (middle != BOUNDARY)
+        taken_over[split] = self._after_split(first[split], middle[split])
+
         context, seen = _find(self._contexts, middle << _WORD_BITS | first)
         context[~seen] = len(self._contexts)
-        after_middle = self._bigrams.interpolate(middle << _WORD_BITS | last, self._unigrams[last])
-        factors = self._trigrams.interpolate(context << _WORD_BITS | last, after_middle)
-        hashed_middle, _, hashed_last = trigrams >= HASHED
-        factors[hashed_last] /= self._unigrams[last[hashed_last]]
-        factors[hashed_middle] *= self._unigrams[middle[hashed_middle]]
-        return factors
+        return self._trigrams.interpolate(context << _WORD_BITS | last, after_middle) * taken_over / handed_on
+
+    def _is_split(self, words: np.ndarray) -> np.ndarray:
+        return self._smoothing.split_words.totals.take(words, mode="clip") > 0
+
+    def _after_split(self, words: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """The bigram probability of each follower after its split word."""
+        totals, discounted, endings = (values[words] for values in self._smoothing.split_words)
+        at, seen = _find(self._split_keys, words << _WORD_BITS | followers)
+        counts = np.where(followers == BOUNDARY, endings, seen * self._split_counts[at])
+        kept = counts - self._smoothing.bigram_discounts[np.minimum(counts, TOP_COUNT - 1)]
+        return (kept + discounted * self._unigrams[followers]) / totals
 
     def _numbers(self, ngrams: np.ndarray) -> np.ndarray:
         """The shard's hashed words are numbered after the ids, which keeps their order. Others are unknown to it."""

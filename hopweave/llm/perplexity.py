@@ -6,7 +6,7 @@ compressed blocks, at about four bytes a trigram plus eight for each word in it
 partial costs on their way back.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage, stage_and_release, staged_briefly
 
 # The kinds of blocks, in the order in which a shard's task reads them.
-_TRIGRAMS, _SHARED_BIGRAMS, _RARE_WORDS, _REQUEST, _REPLY = range(5)
+_TRIGRAMS, _SPLIT_BIGRAMS, _RARE_WORDS, _REQUEST, _REPLY = range(5)
 _BLOCK_ROWS = "shard int, lane int, kind int, block binary"
 # Larger than usual, since blocks compress better the more trigrams they hold.
 _CHUNK_BYTES = 4 << 20
@@ -39,6 +39,8 @@ _LOAD_SAMPLE = 0.02
 _REQUESTS_PER_SHARD_TOKEN = 4
 # The answers to this many requests are sent back together.
 _ANSWERS_PER_REPLY = 256
+# The counts that a shard gets from the others are packed in this many parts, so no task holds them all as rows.
+_PARTS_PER_SHARD = 16
 
 
 class TrigramModel(NamedTuple):
@@ -73,11 +75,11 @@ def train_trigram_model(
         complete = union_all([summary.where("middle < 0"), shared.withColumns({"n": F.lit(2), "times": F.lit(1)})])
         endings = complete.where("n = 2").groupBy("word").agg(F.sum("times").alias("continuations"))
         endings = stage_and_release(endings)
-        smoothing = _smoothing(complete, endings, len(known.stretches) - 1)
-    rare = endings.where(F.col("word") >= kn.HASHED)
-    shards = [trigrams, stage_and_release(_copy_to_shards(shared, rare, vocabulary))]
+        smoothing = _smoothing(complete, endings, shared, len(known.stretches) - 1)
+    shards = [trigrams, _fetch(shared, trigrams, lambda grams: vocabulary.value.split_bigrams(grams), _SPLIT_BIGRAMS)]
     if known.rare_words:
-        shards.append(stage_and_release(_rare_words_by_shard(trigrams, rare)))
+        rare = endings.where(F.col("word") >= kn.HASHED)
+        shards.append(_fetch(rare, trigrams, lambda grams: grams[grams >= kn.HASHED][None], _RARE_WORDS))
     return TrigramModel(vocabulary, context.broadcast(smoothing), union_all(shards))
 
 
@@ -184,11 +186,6 @@ def _unpack_counts(block: bytes) -> kn.Counts:
     return _with_hashes([*(np.cumsum(steps) & kn.HASHED for steps in context_steps), last], hashes), counts
 
 
-def _pack_rare_words(words: pa.Table) -> bytes:
-    words = words.drop_null().sort_by("word")
-    return _pack_counts(words["word"].to_numpy()[None], words["continuations"].to_numpy())
-
-
 def _learn_vocabulary(texts: DataFrame, broadcast_words: int, shard_tokens: int) -> kn.Vocabulary:
     """Ids go to the most frequent words, and to all or none of those with equal counts."""
 
@@ -262,7 +259,7 @@ def _summarise(trigrams: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return trigrams.mapInArrow(summarise, "n bigint, middle bigint, word bigint, count bigint, times bigint")
 
 
-def _smoothing(summary: DataFrame, endings: DataFrame, word_ids: int) -> kn.Smoothing:
+def _smoothing(summary: DataFrame, endings: DataFrame, shared: DataFrame, word_ids: int) -> kn.Smoothing:
     frequencies = {n: np.zeros(kn.TOP_COUNT + 1, np.int64) for n in (2, 3)}
     for n, count, times in summary.where(F.col("count") <= kn.TOP_COUNT).groupBy("n", "count").sum("times").collect():
         frequencies[n][count] = times
@@ -271,40 +268,39 @@ def _smoothing(summary: DataFrame, endings: DataFrame, word_ids: int) -> kn.Smoo
     continuations[frequent["word"].to_numpy()] = frequent["continuations"].to_numpy()
     histogram = {0: word_ids - len(frequent), **dict(endings.groupBy("continuations").count().collect())}
     unigrams = kn.Unigrams.fit(*np.array(sorted(histogram.items())).T)
-    discounts = kn.discounts(frequencies[3]), kn.discounts(frequencies[2])
-    return kn.Smoothing(*discounts, unigrams, unigrams.probabilities(continuations))
-
+    trigram_discounts, bigram_discounts = kn.discounts(frequencies[3]), kn.discounts(frequencies[2])
+    probabilities, split_words = unigrams.probabilities(continuations), _split_words(shared, bigram_discounts)
+    return kn.Smoothing(trigram_discounts, bigram_discounts, unigrams, probabilities, split_words)
 
-def _copy_to_shards(shared: DataFrame, rare: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """The bigrams of each split middle word, and the rare words that they end in, once for each of its shards."""
 
-    def copy(bigrams: pa.Table) -> pa.Table:
-        bigrams = bigrams.sort_by("word")
-        middle, word, counts = (bigrams[name].to_numpy() for name in ("middle", "word", "count"))
-        both = [_pack_counts(np.stack([middle, word]), counts), _pack_rare_words(bigrams)]
-        first, last = vocabulary.value.shard_range(middle[0])
-        kinds = pa.array([_SHARED_BIGRAMS, _RARE_WORDS], pa.int32())
-        return pa.table({"first": [first] * 2, "last": [last] * 2, "kind": kinds, "block": both})
+def _split_words(bigrams: DataFrame, discounts: np.ndarray) -> kn.SplitWords:
+    """Sum up the bigrams of split words. These all have ids, and each gives at most three rows."""
+    classes = bigrams.groupBy("middle", F.least("count", F.lit(kn.TOP_COUNT - 1)))
+    sums = classes.agg(F.count("*"), F.sum("count"), F.expr(f"sum(if(word = {kn.BOUNDARY}, count, 0))")).toArrow()
+    word, count, times, total, ending = (column.to_numpy() for column in sums.columns)
+    by_count = np.zeros((3, word.max(initial=0) + 2, kn.TOP_COUNT), np.int64)
+    by_count[:, word, count] = total, times, ending
+    return kn.SplitWords(by_count[0].sum(axis=1), by_count[1] @ discounts, by_count[2].sum(axis=1))
 
-    by_middle = skew_join(shared, rare, "word", "left").groupBy("middle")
-    packed = by_middle.applyInArrow(copy, "first bigint, last bigint, kind int, block binary")
-    return packed.selectExpr("explode(sequence(int(first), int(last))) AS shard", "0 AS lane", "kind", "block")
 
+def _fetch(counts: DataFrame, trigrams: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], kind: int) -> DataFrame:
+    """Blocks that give each shard the `counts` (words, then a number) of the n-grams `wanted` for its own trigrams."""
+    words = counts.columns[:-1]
 
-def _rare_words_by_shard(trigrams: DataFrame, rare: DataFrame) -> DataFrame:
-    """One block per shard with the continuation counts of the rare words in its trigrams."""
-
-    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, _, _, block in _tuples(batches):
-            grams, _ = _unpack_counts(block)
-            words = np.unique(grams[grams >= kn.HASHED])
-            yield pa.record_batch({"shard": np.full(len(words), shard, np.int32), "word": words})
+            ngrams, times = kn.count_ngrams(wanted(_unpack_counts(block)[0]))
+            yield pa.record_batch([np.full(len(times), shard, np.int32), *ngrams], ["shard", *words])
 
-    def pack(words: pa.Table) -> pa.Table:
-        return pa.table(_block_rows([(words["shard"][0].as_py(), 0, _RARE_WORDS, _pack_rare_words(words))]))
+    def pack(found: pa.Table) -> pa.Table:
+        *ngrams, numbers = (found[name].to_numpy() for name in (*words, "count"))
+        block = _pack_counts(*kn.count_ngrams(np.stack(ngrams), numbers))
+        return pa.table(_block_rows([(found["shard"][0].as_py(), 0, kind, block)]))
 
-    wanted = trigrams.mapInArrow(list_words, "shard int, word bigint")
-    return skew_join(wanted, rare, "word").groupBy("shard").applyInArrow(pack, _BLOCK_ROWS)
+    listed = trigrams.mapInArrow(list_wanted, ", ".join(["shard int", *(f"{word} bigint" for word in words)]))
+    found = skew_join(listed, counts.toDF(*words, "count"), words)
+    parts = found.withColumn("part", F.pmod(F.hash(*words), _PARTS_PER_SHARD)).groupBy("shard", "part")
+    return stage_and_release(parts.applyInArrow(pack, _BLOCK_ROWS))
 
 
 def _lanes(texts: DataFrame, vocabulary: Broadcast, waves: int) -> dict[int, int]:
@@ -354,15 +350,16 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
 
     both = model.shards.mapInArrow(copy_to_lanes, _BLOCK_ROWS).unionByName(texts.mapInArrow(ask, _BLOCK_ROWS))
     joined = both.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "kind")
-    replies = joined.mapInArrow(answer, _BLOCK_ROWS).groupBy("shard")
-    totals = replies.applyInArrow(_add_replies, "reference bigint, cost bigint, words bigint")
-    return totals.select("reference", F.round(F.col("cost") / F.col("words") / _UNITS_PER_BIT, 3).alias("bits"))
+    # An inbox has all replies to its texts, so they are added up before any single cost is shuffled.
+    replies = joined.mapInArrow(answer, _BLOCK_ROWS).repartition("shard")
+    costs = replies.mapInArrow(_unpack_replies, "reference bigint, cost bigint, words bigint").groupBy("reference")
+    return costs.agg(F.round(F.sum("cost") / F.sum("words") / _UNITS_PER_BIT, 3).alias("bits"))
 
 
 def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each request: the references of its texts, the cost of their trigrams in this shard, and their number."""
     for _, lane in groupby(rows, lambda row: row[:2]):
-        counts, shard = {_TRIGRAMS: [], _SHARED_BIGRAMS: [], _RARE_WORDS: []}, None
+        counts, shard = {_TRIGRAMS: [], _SPLIT_BIGRAMS: [], _RARE_WORDS: []}, None
         for _, _, kind, block in lane:
             if kind != _REQUEST:
                 counts[kind].append(_unpack_counts(block))
@@ -373,14 +370,9 @@ def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[n
             yield askers, group_sums(np.rint(bits * _UNITS_PER_BIT).astype(np.int64), offsets_of(sizes)), sizes
 
 
-def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The totals of the texts of one inbox, which are a hashed share of all texts."""
-    names, totals = ["reference", "cost", "words"], []
-    for batch in batches:
-        parts = pa.concat_tables([*totals, *(pa.table(blocks.unpack(one.as_py()), names) for one in batch["block"])])
-        summed = parts.group_by("reference", use_threads=False).aggregate([("cost", "sum"), ("words", "sum")])
-        totals = [summed.select(["reference", "cost_sum", "words_sum"]).rename_columns(names)]
-    yield from totals[0].to_batches()
+def _unpack_replies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for *_, block in _tuples(batches):
+        yield pa.record_batch(blocks.unpack(block), ["reference", "cost", "words"])
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

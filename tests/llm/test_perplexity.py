@@ -21,7 +21,11 @@ class PlainModel:
             discounts = [0] + [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
             for gram, count in grams.items():
                 contexts[gram[:-1]][gram[-1]] = count
-            self.orders[order] = contexts, discounts
+            sums = {
+                context: (sum(followers.values()), sum(discounts[min(one, 3)] for one in followers.values()))
+                for context, followers in contexts.items()
+            }
+            self.orders[order] = contexts, sums, discounts
             grams = Counter(gram[1:] for gram in grams)
 
     def trigrams(self, text: str) -> list[tuple]:
@@ -31,12 +35,12 @@ class PlainModel:
     def probability(self, gram: tuple) -> float:
         if not gram:
             return 1 / (len(self.words) + 2)
-        contexts, discounts = self.orders[len(gram)]
+        contexts, sums, discounts = self.orders[len(gram)]
         followers, lower = contexts.get(gram[:-1]), self.probability(gram[1:])
         if not followers:
             return lower
-        count, left_over = followers.get(gram[-1], 0), sum(discounts[min(one, 3)] for one in followers.values())
-        return (count - discounts[min(count, 3)] + left_over * lower) / sum(followers.values())
+        count, (total, left_over) = followers.get(gram[-1], 0), sums[gram[:-1]]
+        return (count - discounts[min(count, 3)] + left_over * lower) / total
 
     def bits_per_word(self, text: str) -> float:
         chances = [self.probability(gram) for gram in self.trigrams(text)]
@@ -56,6 +60,15 @@ def test_scores_equal_a_plain_model_however_it_is_sharded(documents, texts, broa
         assert bits == pytest.approx(plain.bits_per_word(text), abs=1e-3)
 
 
+def test_the_model_grows_no_faster_than_its_text_when_one_word_precedes_all_others(texts):
+    def model_bytes(count: int) -> int:
+        bodies = (" ".join(f"the w{number}-{place}" for place in range(100)) for number in range(count))
+        shards = train_trigram_model(texts(*bodies), broadcast_words=10, shard_tokens=4_096).shards
+        return values(shards, "sum(length(block))")[0]
+
+    assert model_bytes(1_000) < 11 * model_bytes(100)
+
+
 def test_a_rare_trusted_word_is_likelier_than_an_unseen_one(texts):
     model = train_trigram_model(texts("the cat sat", "the dog sat", "the owl sat"), broadcast_words=2)
     scored = with_perplexity(texts("the owl sat", "the elk sat", "the yak sat"), model, waves=1)
