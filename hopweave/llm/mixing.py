@@ -1,4 +1,4 @@
-"""Temperature mixing of sources. Only built-in Spark functions are used, and no text is shuffled.
+"""Temperature mixing of sources. Only built-in Spark functions are used, and mixing shuffles no text.
 
 A source's weight is its share of the tokens to the power of an exponent: 1 keeps the corpus as it is, and 0 gives all
 sources the same weight. The exponent is bisected until the mixture is as even as wanted or some source would be
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopweave.llm.columns import WORD, spare_name, unpack
@@ -92,6 +92,29 @@ def mix_sources(
     return Mixture(rows, plan.select("origin.source", "tokens", "weight", "quota", "exponent"))
 
 
+def with_training_order(
+    mixed: DataFrame,
+    block_docs: int = 256,
+    seed: int = 0,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+) -> DataFrame:
+    """Add `training_order`, a struct of `epoch` and `block_order` to sort by, to a mixture that was stored without.
+
+    The copies of a document, equal in key and text, go into successive epochs; mixing distinct documents makes no more
+    of them than `max_epochs` allows. Every epoch permutes each source's blocks of about `block_docs` rows anew. Null
+    is a key, source and text like any other, and no rows give no rows. The rows are shuffled once.
+    """
+    own, origin = spare_name(mixed, "source"), F.struct(F.col(source).alias("source"))
+    sizes = mixed.groupBy(origin.alias("origin")).agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
+    sized = skew_join(mixed, stage(sizes.select(F.struct("*").alias(own))), origin == F.col(own)["origin"])
+    epoch = F.row_number().over(Window.partitionBy(key, F.xxhash64(text)).orderBy(source)).cast("bigint") - 1
+    block_order = _block_order(origin, F.xxhash64(F.lit(seed), key), F.col(own)["blocks"], epoch, seed)
+    order = F.struct(epoch.alias("epoch"), block_order.alias("block_order"))
+    return sized.withColumn("training_order", order).drop(own)
+
+
 def choose_temperature(
     tokens: np.ndarray,
     sources: np.ndarray,
