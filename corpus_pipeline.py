@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hopweave.llm.columns import spare_name
 from hopweave.llm.jaccard_join import drop_near_duplicates
 from hopweave.llm.language import fit_languages, keep_identified
-from hopweave.llm.mixing import mix_sources
+from hopweave.llm.mixing import mix_sources, with_training_order
 from hopweave.llm.pieces import load_vocabulary, sample_segmentations
 from hopweave.llm.pii import fit_span_classifier, redact
 from hopweave.plans.staging import stage_and_release
@@ -56,11 +56,14 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by two sampled SentencePiece encodings, a row each.
+    """Replace each text by two sampled SentencePiece encodings, a row each, and add the `training_order` to sort by.
 
-    Empty text has one encoding, without pieces, and null text one row of nulls. Repeated rows are encoded alike.
+    The repeats of a document fall into successive epochs, and each is sampled anew. Empty text has one encoding,
+    without pieces, and null text one row of nulls.
     """
-    return sample_segmentations(docs, load_vocabulary()).drop("text")
+    draw = spare_name(docs, "draw")
+    ordered = with_training_order(docs).withColumn(draw, F.struct("doc_id", "training_order.epoch"))
+    return sample_segmentations(ordered, load_vocabulary(), key=draw).drop("text", draw)
 
 
 STAGES = [
