@@ -24,6 +24,8 @@ def test_every_stage_takes_effect_on_odd_rows_with_clashing_columns(spark, frame
     changed = outputs["personal_data"].exceptAll(outputs["near_duplicates"])
     assert rows(changed, "text", "n_chars") == [(redacted, len(redacted))]
     assert values(outputs["source_mixing"], "doc_id").count(1) == 2
+    repeats = dict(rows(docs.where("doc_id = 1 AND sample_no = 1"), "training_order.epoch", "piece_ids"))
+    assert repeats.keys() == {0, 1} and repeats[0] != repeats[1]
     assert set(values(decode_pieces(docs, load_vocabulary()), "text")) == set(values(outputs["source_mixing"], "text"))
 
 
