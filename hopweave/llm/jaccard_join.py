@@ -85,14 +85,15 @@ def drop_near_duplicates(
 
     A tie between different texts goes by their hashes, and of rows equal in key and text one stays.
     """
-    document, copy_no = spare_name(docs, "document"), spare_name(docs, "copy_no")
+    document = spare_name(docs, "document")
     with small_batches(docs):
         members = _members(docs, Shingling(width, percent), key, text)
-    winners = stage_and_release(members.where("document = first").select(F.col("document").alias(document)))
+    fates = members.groupBy(F.col("document").alias(document), F.expr("document = first AS stays")).count()
+    exceptions = stage_and_release(fates.where("NOT stays OR count > 1"))
     named = docs.withColumn(document, _document(key, text))
-    # Spark applies the limit of one row per document in every task before it shuffles.
-    numbered = named.withColumn(copy_no, F.row_number().over(Window.partitionBy(document).orderBy(key)))
-    return numbered.where(F.col(copy_no) == 1).join(winners, document, "left_semi").drop(document, copy_no)
+    repeated = skew_join(named, stage_and_release(exceptions.where("stays").select(document)), document, "left_semi")
+    single = skew_join(named, exceptions.select(document), document, "left_anti")
+    return union_all([single, repeated.dropDuplicates([document])]).drop(document)
 
 
 def _document(key: str, text: str) -> Column:
@@ -121,9 +122,11 @@ def _distinct_sets(docs: DataFrame, shingling: Shingling, key: str, text: str) -
     sketched = with_fields(texts, shingling.sketch("text")).drop("text")
     with staged_briefly(sketched.withColumn("id", F.monotonically_increasing_id())) as sketches:
         equal_sets = sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("set_id"))
-        rows = skew_join(sketches, equal_sets, "digest", "left").withColumn("stands_for_set", F.expr("id = set_id"))
-        rows = stage_and_release(rows.selectExpr("document", "size", "stands_for_set", "nvl(set_id, id) AS id"))
-        suspects = rows.where("stands_for_set").join(_bands_with_company(sketches), "id").drop("stands_for_set")
+        placed = stage_and_release(skew_join(sketches, equal_sets, "digest", "left").drop("digest", "divisions"))
+        rows = placed.selectExpr("document", "size", "id = set_id AS stands_for_set", "nvl(set_id, id) AS id")
+        copies = placed.where("id != set_id")
+        distinct = sketches.join(stage_and_release(copies.select("id")), "id", "left_anti")
+        suspects = rows.where("stands_for_set").join(_bands_with_company(distinct), "id").drop("stands_for_set")
         suspects = stage_and_release(suspects).hint("shuffle_hash")
     return rows, stage_and_release(skew_join(texts, suspects, "document").drop("document").dropDuplicates(["id"]))
 
@@ -135,9 +138,11 @@ def _bands_with_company(sketches: DataFrame) -> DataFrame:
     """
     divisions = sketches.select("id", F.inline("divisions")).withColumn("division", F.expr("2 * id + int(own)"))
     segments = divisions.select("division", F.explode("keys").alias("key"))
-    shared = stage_and_release(segments.groupBy("key").count().where("count > 1").select("key"))
-    found = skew_join(segments, shared.hint("shuffle_hash"), "key", "left_semi").groupBy("division").count()
-    enough = divisions.withColumn("keys", F.size("keys")).join(found, "division").where("count >= needed")
+    # A segment that occurs nowhere else names its only holder, so counting those needs no join on the keys.
+    holders = segments.groupBy("key").agg(F.count("*").alias("holders"), F.min("division").alias("division"))
+    lonely = stage_and_release(holders.where("holders = 1").groupBy("division").count())
+    sized = divisions.withColumn("keys", F.size("keys")).join(lonely, "division", "left")
+    enough = sized.where("keys - nvl(count, 0) >= needed")
     return enough.groupBy("id").agg(
         F.collect_list(F.struct("band", "own")).alias("bands"), F.expr("max(keys) FILTER (WHERE own) AS segments")
     )
