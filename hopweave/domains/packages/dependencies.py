@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.elements import path_text
 from hopweave.graph.components import with_component_sizes
+from hopweave.graph.condensation import layers
+from hopweave.graph.distances import distances_to
 from hopweave.graph.model import directed
 from hopweave.graph.paths import paths, reach
 from hopweave.graph.reach_sets import ReachSets
@@ -29,6 +31,11 @@ def _services(registry: DataFrame) -> DataFrame:
     return registry.where("kind = 'service'").selectExpr("package_name AS id")
 
 
+def _flawed(registry: DataFrame, least_severity: int) -> DataFrame:
+    rated = _packages(registry).selectExpr("package_name AS id", "array_max(severities) AS max_severity")
+    return rated.where(F.col("max_severity") >= least_severity)
+
+
 def service_paths(registry: DataFrame, max_hops: int) -> DataFrame:
     """Every dependency path of each service that uses no edge twice."""
     edges = dependency_edges(registry).withColumn("edge", F.struct("src", "dst"))
@@ -100,10 +107,25 @@ def shortest_cycles(registry: DataFrame) -> DataFrame:
     )
 
 
+def build_waves(registry: DataFrame) -> DataFrame:
+    """The earliest `wave`, from 0, in which each artifact can be built: after all it needs, and with its own cycle."""
+    placed = layers(registry.selectExpr("package_name AS id"), dependency_edges(registry))
+    return placed.selectExpr("id AS package_name", "component AS component_id", "layer AS wave")
+
+
+def rebuild_plan(registry: DataFrame, least_severity: int) -> DataFrame:
+    """The `build_waves` of just the packages with a vulnerability of `least_severity` up and all that depend on one."""
+    edges = stage(dependency_edges(registry))
+    affected = distances_to(_flawed(registry, least_severity), edges, max_hops=None)
+    placed = layers(affected.join(registry.selectExpr("package_name AS id", "kind"), "id"), edges)
+    return placed.selectExpr(
+        "id AS package_name", "kind", "distance AS hops_to_flaw", "component AS component_id", "layer AS wave"
+    )
+
+
 def paths_to_vulnerabilities(registry: DataFrame, least_severity: int, max_hops: int) -> DataFrame:
     """Every path, with no artifact twice, from a service to a package with a vulnerability of `least_severity` up."""
-    rated = _packages(registry).selectExpr("package_name AS id", "array_max(severities) AS max_severity")
-    critical = rated.where(F.col("max_severity") >= least_severity)
+    critical = _flawed(registry, least_severity)
     found = paths(_services(registry), dependency_edges(registry), max_hops, targets=critical)
     return skew_join(found, critical, F.expr("end = id")).select(
         path_text("vertices").alias("path"),

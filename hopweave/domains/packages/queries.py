@@ -55,6 +55,22 @@ def package_shortest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.shortest_cycles(read_table(spark, data_dir, "packages"))
 
 
+def package_build_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order in which all artifacts can be built, in as few waves as possible.
+
+    The artifacts of a wave need only earlier waves and their own cycle, so they can be built side by side.
+    """
+    return dependencies.build_waves(read_table(spark, data_dir, "packages"))
+
+
+def package_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What must be rebuilt, and in which order, once the vulnerabilities of severity nine or ten are fixed.
+
+    One row per flawed package and per dependent at any depth. Following the waves rebuilds each of them only once.
+    """
+    return dependencies.rebuild_plan(read_table(spark, data_dir, "packages"), least_severity=9)
+
+
 def service_critical_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dependency path of up to six hops from a service to a vulnerability of severity nine or ten.
 

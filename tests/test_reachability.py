@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 
-from hopweave.graph import strong_components
+from hopweave.domains.packages.dependencies import rebuild_plan
+from hopweave.graph import condensation, strong_components
 from hopweave.graph.distances import distances_to
 from hopweave.graph.reach_sets import STARTS_PER_BLOCK, ReachSets
 from hopweave.graph.strong_components import edges_on_cycles, strongly_connected_components
@@ -79,6 +81,36 @@ def test_loops_are_the_only_cycles_of_an_otherwise_acyclic_graph(frame):
     assert rows(edges_on_cycles(edges)) == [("b", "b", "b")]
 
 
+def test_a_rebuild_plan_puts_every_dependent_one_wave_after_its_last_affected_dependency(frame):
+    chance, flawed = random.Random(4), {3, 11}
+    needs = {name: chance.sample(range(name // 2), min(name // 2, 2)) for name in range(60)}
+    for one, other in [(3, 9), (20, 31), (5, 5)]:
+        needs[one], needs[other] = [*needs[one], other], [*needs[other], one]
+    hops = hops_between([(name, needed) for name in needs for needed in needs[name]]) | {(v, v): 0 for v in needs}
+    nearest = {v: min(found) for v in needs if (found := [hops[v, flaw] for flaw in flawed if (v, flaw) in hops])}
+    group = {v: min(u for u in nearest if (u, v) in hops and (v, u) in hops) for v in nearest}
+
+    @cache
+    def wave(own: int) -> int:
+        needed = {group[u] for v in group if group[v] == own for u in needs[v] if u in group}
+        return max((wave(other) + 1 for other in needed - {own}), default=0)
+
+    registry = frame(
+        "package_name int, kind string, dependencies array<int>, severities array<int>",
+        [(name, "package", needs[name], [9 if name in flawed else 8]) for name in needs],
+    )
+    expected = [(name, "package", nearest[name], group[name], wave(group[name])) for name in nearest]
+    assert rows(rebuild_plan(registry, least_severity=9)) == in_order(expected)
+    assert group[9] == group[3] and any(row[4] > 1 for row in expected) and len(expected) < len(needs)
+
+
+def test_a_long_chain_gets_its_heights_in_few_rounds(spark, monkeypatch):
+    length, rounds, lengthen = 500, [], condensation._lengthen
+    monkeypatch.setattr(condensation, "_lengthen", lambda *given: rounds.append(1) or lengthen(*given))
+    found = condensation._longest_paths(spark.range(length).selectExpr("id + 1 AS src", "id AS dst"))
+    assert rows(found, "id", "hops") == in_order((n, n) for n in range(1, length + 1)) and len(rounds) <= 10
+
+
 def test_distances_to_the_nearest_target(frame):
     pairs, targets = random_pairs(3, 60, 90), [4, 4, 17, 99]
     expected = dict.fromkeys(targets, 0)

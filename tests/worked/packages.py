@@ -24,6 +24,7 @@ EXPECTED = {
     "package_dependents": [("a", 2, 2, 1, 1), ("b", 1, 2, 1, 2), ("c", 0, 0, 0, 0)],
     "package_dependency_cycles": [("s", "s", 1, False), ("a", "a", 2, True), ("b", "a", 2, True), ("c", "c", 1, False)],
     "package_shortest_cycles": [("a", "a", 2, 1), ("b", "a", 1, 2)],
+    "package_build_waves": [("s", "s", 1), ("a", "a", 0), ("b", "a", 0), ("c", "c", 0)],
     "package_lineage_paths": [
         ("dependencies", "s>a", "s", "a", "package", 1),
         ("dependencies", "s>a>b", "s", "b", "package", 2),
