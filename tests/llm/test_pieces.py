@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 
 from hopweave.llm.pieces import decode_pieces, load_vocabulary, sample_batch, sample_segmentations
+from hopweave.llm.queries import document_segmentations
 from tests.helpers import plan, rows, values
 from tests.llm.texts import extras_intact, prose, with_extras
 
@@ -94,3 +95,10 @@ def test_decoding_odd_ids(frame, vocabulary):
     lists = [None, [], [1, 2], [32_000], [-1], [None], [3 + 0xFF]]
     decoded = decode_pieces(frame("n int, piece_ids array<int>", enumerate(lists)), vocabulary)
     assert [text for _, text in rows(decoded, "n", "text")] == [None, "", "", None, None, None, "�"]
+
+
+def test_the_query_gives_every_document_encodings_that_spell_its_text(spark, data_root, documents, vocabulary):
+    encoded = document_segmentations(spark, str(data_root / "sf0.01"))
+    found = rows(decode_pieces(encoded, vocabulary), "doc_id", "text", "hash(piece_ids)")
+    assert {row[:2] for row in found} == set(rows(documents, "doc_id", "text"))
+    assert len(set(found)) == len(found) > 1.9 * documents.count()
