@@ -14,7 +14,7 @@ from hopweave.llm.pieces import load_vocabulary, sample_segmentations
 from hopweave.llm.pii import find_personal_data, fit_span_classifier
 from hopweave.llm.pii_labelers import KINDS
 from hopweave.llm.quality_rules import judge_quality, measure_texts
-from hopweave.llm.sharding import assign_shards, write_shards
+from hopweave.llm.sharding import assign_shards, build_directory, write_shards
 from hopweave.llm.token_counts import fit_length_table, load_tokenizer, with_token_counts
 from hopweave.llm.toxicity import fit_toxicity, score_toxicity
 from hopweave.operators.joins import skew_join
@@ -117,7 +117,9 @@ def document_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of bounded size to scratch storage, and list what each file holds."""
-    written = write_shards(assign_shards(read_table(spark, data_dir, "documents")), scratch_path(spark, "shards"))
+    docs = read_table(spark, data_dir, "documents")
+    directory = build_directory(docs)
+    written = write_shards(assign_shards(docs, directory), directory, scratch_path(spark, "shards"))
     listing = stage(written.select("doc_id", "shard", "shard_depth", "n_bytes"))
     totals = listing.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
     return listing.join(totals, "shard").select(*listing.columns, "shard_bytes")

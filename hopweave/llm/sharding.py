@@ -1,148 +1,131 @@
 """Shards of bounded size by extendible hashing (Fagin et al., 1979).
 
 A shard holds the rows whose hash starts with its prefix. Only a bucket over the byte limit is split, on one more bit,
-so when a corpus grows, every shard that still fits keeps its name and its rows.
+so when a corpus grows, every shard that still fits keeps its name and its rows. The directory is a table like any
+other, so the number of shards has no limit and nothing is collected.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopweave.llm.columns import spare_name, with_fields
+from hopweave.llm.columns import spare_name
+from hopweave.operators.dedup import union_all
+from hopweave.operators.joins import skew_join
 from hopweave.operators.ordered import number_rows
-from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage
 
 SHARD_BYTES = 16 << 20
-MAX_SHARDS = 1 << 24
 
-_HASH_BITS = 63
+# With a leading one to mark its length, a prefix of this many bits still fits a positive 64-bit number.
+_HASH_BITS = 62
 
 
 class Directory(NamedTuple):
-    """The buckets in hash order: the least hash of each, the bits of its prefix, and its bytes.
+    """A table of 2 ** `global_depth` slots, each a hash prefix, for shards of at most `shard_bytes`.
 
-    They cover all hashes. Looking a hash up among the sorted starts does what the classic table of 2 ** depth slots
-    does, without doubling in size whenever one bucket goes deeper.
+    A `slot` points to the `bucket` of its rows, which has `depth` bits. Shallower buckets take up several slots, and
+    deeper ones share theirs, so one deep bucket doesn't double the table. A bucket `overflows` if a single hash fills
+    it beyond the limit.
     """
 
-    starts: np.ndarray
-    depths: np.ndarray
-    sizes: np.ndarray
+    slots: DataFrame
+    global_depth: int
+    shard_bytes: int
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, hashes, side="right") - 1
 
+def build_directory(
+    docs: DataFrame, shard_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text"
+) -> Directory:
+    """Split buckets until each holds at most `shard_bytes` of UTF-8 text, or owes all its bytes to one hash.
 
-def assign_shards(
-    docs: DataFrame,
-    shard_bytes: int = SHARD_BYTES,
-    max_shards: int = MAX_SHARDS,
-    key: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
+    The hash covers key and text, nulls included, so a hot key or a much-copied text spreads out. No rows give a
+    directory of one bucket.
+    """
+    if shard_bytes < 1:
+        raise ValueError("shard_bytes must be at least 1")
+    sizes = stage(docs.select(_hash(key, text).alias("hash"), _size(text).alias("size")).where("size > 0"))
+    oversized = _oversized_buckets(sizes, shard_bytes)
+    halves = oversized.where("divisible").selectExpr("explode(array(2 * bucket, 2 * bucket + 1))", "depth + 1")
+    buckets = docs.sparkSession.range(1).selectExpr("1L AS bucket", "0 AS depth").union(halves)
+    leaves = buckets.join(oversized, ["bucket", "depth"], "left").where("divisible IS NOT TRUE")
+    leaves = stage(leaves.selectExpr("bucket", "depth", "size IS NOT NULL AS overflows"))
+
+    global_depth = (leaves.count() - 1).bit_length()
+    spare, excess = (f"greatest({bits}, 0)" for bits in (f"{global_depth} - depth", f"depth - {global_depth}"))
+    first = f"shiftright(shiftleft(bucket, {spare}), {excess})"
+    slots = leaves.selectExpr(f"explode(sequence({first}, {first} + shiftleft(1L, {spare}) - 1)) AS slot", "*")
+    return Directory(stage(slots), global_depth, shard_bytes)
+
+
+def assign_shards(docs: DataFrame, directory: Directory, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add `n_bytes`, the UTF-8 size of the text (0 for null), the `shard` and the `shard_depth` of its prefix.
 
-    A shard is named `s` plus its prefix in binary, and holds at most `shard_bytes` unless it is a single larger text.
-    The hash covers key and text, nulls included, so a hot key or a much-copied text spreads out. Rows equal in both
-    can't be told apart by any bit; if they don't fit together they fill overflow pages, named like `s01-2`. Only the
-    directory is collected and broadcast, and needing more than `max_shards` buckets is an error. No rows give no rows.
+    A shard is named `s` plus its prefix in binary, and keeps to the directory's limit unless it is a single larger
+    text. Rows equal in key and text can't be told apart by any bit; if they don't fit together they fill overflow
+    pages, named like `s01-2`. No rows give no rows.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(key, text), 64 - _HASH_BITS)
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
-    sizes = stage(docs.select(hashed.alias("hash"), size.alias("size")))
-    directory = build_directory(sizes, shard_bytes, max_shards)
+    hashed, size = _hash(key, text), _size(text)
     name, copy_no = spare_name(docs, "bucket"), spare_name(docs, "copy_no")
-    bucket, placed = F.col(name), with_fields(docs, F.struct(_bucket_of(docs, directory, hashed).alias(name)))
+    entry, slot = F.col(name), F.shiftright(hashed, _HASH_BITS - directory.global_depth)
+    prefix = F.call_function("shiftright", hashed, _HASH_BITS - entry["depth"])
+    entries = directory.slots.select(F.struct("*").alias(name))
+    placed = skew_join(docs, entries, (slot == entry["slot"]) & (prefix == entry["bucket"]), "left")
 
     page = F.lit(None)
-    if np.any(directory.sizes > shard_bytes):
-        overflowing = (bucket["size"] > shard_bytes) & (size > 0)
-        copies = placed.where(overflowing).select(F.struct("*").alias("row"), hashed.alias("hash"))
-        numbered = number_rows(copies, copy_no, order=["hash"], by=["hash"], first=0).select("row.*", copy_no)
-        placed = placed.where(~overflowing).unionByName(numbered, allowMissingColumns=True)
-        per_page = F.greatest(F.floor(F.try_divide(F.lit(shard_bytes), size)), F.lit(1))
+    if not directory.slots.where("overflows").isEmpty():
+        overflowing = entry["overflows"] & (size > 0)
+        # Any order will do among equal rows; having one lets a much-repeated row be numbered by many tasks.
+        copies = placed.where(overflowing).select(F.struct("*"), hashed, F.monotonically_increasing_id())
+        numbered = number_rows(stage(copies.toDF("row", "hash", "place")), copy_no, ["place"], by=["hash"], first=0)
+        placed = placed.where(~overflowing).unionByName(numbered.select("row.*", copy_no), allowMissingColumns=True)
+        per_page = F.greatest(F.floor(F.try_divide(F.lit(directory.shard_bytes), size)), F.lit(1))
         page = F.nullif(F.floor(F.col(copy_no) / per_page), F.lit(0))
-    prefix = F.left(F.lpad(F.bin(bucket["start"]), _HASH_BITS, "0"), bucket["depth"])
-    shard = F.concat_ws("-", F.concat(F.lit("s"), prefix), page.cast("string"))
-    return placed.withColumns({"n_bytes": size, "shard": shard, "shard_depth": bucket["depth"]}).drop(name, copy_no)
+    shard = F.concat_ws("-", F.overlay(F.bin(entry["bucket"]), F.lit("s"), 1), page.cast("string"))
+    return placed.withColumns({"n_bytes": size, "shard": shard, "shard_depth": entry["depth"]}).drop(name, copy_no)
+
 
+def write_shards(sharded: DataFrame, directory: Directory, path: str) -> DataFrame:
+    """Write the rows of `assign_shards` to the new folder `path`, one Parquet file per shard, and read them back.
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write the rows of `assign_shards` to the new folder `path`, one Parquet file per shard, and read them back."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    There is a task for each slot of the directory, so a task writes about one shard however large the corpus is.
+    Overflow pages go to the tasks after their bucket's.
+    """
+    depth = directory.global_depth
+    bits, page = (F.concat(F.lit("0"), F.regexp_extract("shard", "s([01]*)-?(.*)", group)) for group in (1, 2))
+    slot = F.conv(F.rpad(bits, depth + 1, "0"), 2, 10).cast("bigint")
+    task = F.pmod(slot + page.cast("bigint"), 1 << depth).cast("int")
+    sharded.repartitionById(1 << depth, task).write.partitionBy("shard").parquet(path, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
-def build_directory(sizes: DataFrame, shard_bytes: int, max_shards: int = MAX_SHARDS) -> Directory:
-    """Split buckets until each fits `shard_bytes` or owes all its bytes to one hash. `sizes` has `hash` and `size`.
+def _hash(key: str, text: str) -> Column:
+    """The hash bits after a leading one. So every prefix is a number of its own, and bucket b halves to 2b, 2b + 1."""
+    return F.shiftrightunsigned(F.xxhash64(key, text), 64 - _HASH_BITS) + (1 << _HASH_BITS)
+
+
+def _size(text: str) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
+
+
+def _oversized_buckets(sizes: DataFrame, shard_bytes: int) -> DataFrame:
+    """Every `bucket` of any `depth` whose `size` is over the limit, and whether several hashes make it `divisible`.
 
-    Each pass sums the oversized buckets by as many further bits as they will need at least, and so makes several
-    splits at once. The sums are combined in every task first, so no bucket's rows meet anywhere.
+    A pass sums the rows by as many further bits as the largest bucket is likely to need, and adds those sums up to
+    all shorter prefixes, so it makes several splits at once. Only the rows of buckets that are still too large go on.
     """
-    filled = sizes.where("size > 0")
-    total = filled.agg(F.sum("size")).first()[0] or 0
-    directory = Directory(np.zeros(1, np.int64), np.zeros(1, np.int8), np.array([total]))
-    unsplittable = np.zeros(1, bool)
-    while len(oversized := np.flatnonzero((directory.sizes > shard_bytes) & ~unsplittable)):
-        placed = filled.withColumn("bucket", _bucket_of(filled, directory, F.col("hash")))
-        depth = f"least(bucket.depth + 1 + int(log2(bucket.size / {shard_bytes})), {_HASH_BITS})"
-        cell = f"shiftleft(shiftright(hash, {_HASH_BITS} - {depth}), {_HASH_BITS} - {depth})"
-        cells = (
-            placed.where(f"bucket.size > {shard_bytes}")
-            .groupBy(F.expr(cell))
-            .agg(F.min("hash").alias("least"), F.max("hash").alias("greatest"), F.sum("size").alias("size"))
-        )
-        found = cells.limit(2 * max_shards + 1).toArrow().sort_by("least")
-        least, greatest, size = (found[column].to_numpy() for column in ("least", "greatest", "size"))
-        cells = _Cells(least, greatest, np.concatenate([[0], np.cumsum(size)]))
-        buckets = np.delete(np.column_stack([*directory, unsplittable]), oversized, axis=0)
-        roots = zip(directory.starts[oversized].tolist(), directory.depths[oversized].tolist(), strict=True)
-        parts = (part for start, depth in roots for part in cells.split(start, depth, shard_bytes))
-        buckets = np.concatenate([buckets, np.fromiter(parts, (np.int64, 4))])
-        if len(buckets) > max_shards or len(found) > 2 * max_shards:
-            raise ValueError(f"more than {max_shards} shards are needed; raise shard_bytes or max_shards")
-        starts, depths, bucket_sizes, unsplittable = buckets[np.argsort(buckets[:, 0])].T
-        directory, unsplittable = Directory(starts.copy(), depths.astype(np.int8), bucket_sizes), unsplittable > 0
-    return directory
-
-
-class _Cells(NamedTuple):
-    """Ranges of hashes in order: the least and greatest hash seen in each, and the bytes before each."""
-
-    least: np.ndarray
-    greatest: np.ndarray
-    bytes_before: np.ndarray
-
-    def split(self, start: int, depth: int, limit: int) -> Iterator[tuple[int, int, int, bool]]:
-        """Halve a bucket as far as needed and known; yields start, depth, bytes and whether one hash fills it."""
-        width = 1 << (_HASH_BITS - depth)
-        first, end = np.searchsorted(self.least, [start - 1, start + width - 1], side="right")
-        size = int(self.bytes_before[end] - self.bytes_before[first])
-        if size <= limit:
-            yield start, depth, size, False
-        elif self.least[first] == self.greatest[end - 1]:
-            yield start, depth, size, True
-        elif end - first == 1 and self.least[first] < start + width // 2 <= self.greatest[first]:
-            yield start, depth, size, False
-        else:
-            yield from self.split(start, depth + 1, limit)
-            yield from self.split(start + width // 2, depth + 1, limit)
-
-
-def _bucket_of(frame: DataFrame, directory: Directory, hashed: Column) -> Column:
-    ship_package(frame.sparkSession)
-    shared = frame.sparkSession.sparkContext.broadcast(directory)
-
-    @F.arrow_udf("start bigint, depth int, size bigint")
-    def look_up(hashes: pa.Array) -> pa.Array:
-        starts, depths, sizes = shared.value
-        found = shared.value.find(hashes.to_numpy())
-        columns = [starts[found], depths[found].astype(np.int32), sizes[found]]
-        return pa.StructArray.from_arrays(columns, ["start", "depth", "size"])
-
-    return look_up(hashed)
+    totals = [F.min("least").alias("least"), F.max("greatest").alias("greatest"), F.sum("size").alias("size")]
+    found, depth, largest = [], -1, sizes.agg(F.sum("size")).first()[0] or 1
+    while largest:
+        shallowest, depth = depth + 1, min(depth + (largest // shard_bytes).bit_length() + 3, _HASH_BITS)
+        cell = F.shiftright("hash", _HASH_BITS - depth)
+        rows = sizes.select(cell, "hash", "hash", "size").toDF("cell", "least", "greatest", "size")
+        cells = rows.groupBy("cell").agg(*totals).selectExpr("*", f"explode(sequence({shallowest}, {depth})) AS depth")
+        buckets = cells.groupBy(F.expr(f"shiftright(cell, {depth} - depth) AS bucket"), "depth").agg(*totals)
+        oversized = buckets.where(F.col("size") > shard_bytes)
+        found.append(stage(oversized.selectExpr("bucket", "depth", "size", "least != greatest AS divisible")))
+        unsettled = found[-1].where(f"divisible AND depth = {depth}")
+        if largest := unsettled.agg(F.max("size")).first()[0]:
+            sizes = stage(skew_join(sizes, unsettled.select("bucket"), cell == F.col("bucket"), "left_semi"))
+    return union_all(found)

@@ -11,7 +11,7 @@ from hopweave.llm.perplexity import train_trigram_model, with_perplexity
 from hopweave.llm.pieces import load_vocabulary, sample_segmentations
 from hopweave.llm.pii import fit_span_classifier, redact
 from hopweave.llm.quality_rules import judge_quality, measure_texts
-from hopweave.llm.sharding import assign_shards
+from hopweave.llm.sharding import assign_shards, build_directory
 from hopweave.llm.token_counts import fit_length_table, load_tokenizer, with_token_counts
 from hopweave.llm.toxicity import fit_toxicity, score_toxicity
 from hopweave.plans.staging import stage
@@ -27,7 +27,7 @@ OPERATORS = {
     "perplexity": lambda docs, labels: with_perplexity(docs, train_trigram_model(docs.where("doc_id % 2 = 0"))),
     "mixing": lambda docs, labels: mix_sources(docs, block_docs=8).rows,
     "quality rules": lambda docs, labels: judge_quality(measure_texts(docs)),
-    "sharding": lambda docs, labels: assign_shards(docs, shard_bytes=20_000),
+    "sharding": lambda docs, labels: assign_shards(docs, build_directory(docs, shard_bytes=20_000)),
     "near duplicates": lambda docs, labels: near_duplicate_groups(docs),
     "fingerprints": lambda docs, labels: with_fingerprints(docs),
     "token counts": lambda docs, labels: with_token_counts(docs, one := load_tokenizer(), fit_length_table(docs, one)),

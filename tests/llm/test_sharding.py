@@ -1,8 +1,7 @@
 from collections import Counter
 
-import pytest
-
-from hopweave.llm.sharding import assign_shards, write_shards
+from hopweave.llm.queries import document_shards
+from hopweave.llm.sharding import assign_shards, build_directory, write_shards
 from tests.helpers import rows, values
 from tests.llm.texts import extras_intact, with_extras
 
@@ -14,19 +13,35 @@ def plain_shards(items: list[tuple[int, str, int]], limit: int, prefix: str = ""
     return plain_shards(own, limit, prefix + "0") | plain_shards(own, limit, prefix + "1")
 
 
+def written_shards(docs, shard_bytes: int, folder):
+    directory = build_directory(docs, shard_bytes)
+    return write_shards(assign_shards(docs, directory), directory, str(folder))
+
+
 def test_only_oversized_buckets_are_split(texts):
     docs = texts(*["é" * (600 if number % 97 == 0 else 1 + number % 40) for number in range(600)])
     hashed = rows(docs, "doc_id", "lpad(bin(xxhash64(doc_id, text)), 64, '0')", "octet_length(text)")
-    sharded = assign_shards(docs, shard_bytes=1_000)
+    sharded = assign_shards(docs, build_directory(docs, shard_bytes=1_000))
     assert dict(rows(sharded, "doc_id", "shard")) == plain_shards(hashed, 1_000)
     assert set(values(sharded, "length(shard) - shard_depth")) == {1}
-    with pytest.raises(ValueError, match="max_shards"):
-        assign_shards(docs, shard_bytes=1_000, max_shards=8)
+
+
+def test_a_task_writes_at_most_two_shards_whatever_the_sessions_partitions(texts, tmp_path):
+    written_shards(texts(*["x" * 10] * 4_000), 1_000, tmp_path / "shards")
+    tasks = Counter(file.name.split("-")[1] for file in tmp_path.glob("shards/*/*.parquet"))
+    assert tasks.total() >= 40 and max(tasks.values()) <= 2
+
+
+def test_the_query_lists_every_document_with_its_shards_size(spark, data_root, documents):
+    listing = document_shards(spark, str(data_root / "sf0.01"))
+    sizes = rows(documents, "doc_id", "nvl(octet_length(text), 0)")
+    assert rows(listing, "doc_id", "n_bytes") == sizes
+    assert set(rows(listing, "shard", "shard_bytes")) == {("s", sum(size for _, size in sizes))}
 
 
 def test_a_much_repeated_row_fills_overflow_pages(frame, tmp_path):
     docs = frame("doc_id bigint, text string", [(1, "x" * 30)] * 50 + [(number, "y" * 20) for number in range(2, 30)])
-    written = write_shards(assign_shards(docs, shard_bytes=100), str(tmp_path / "shards"))
+    written = written_shards(docs, 100, tmp_path / "shards")
     sizes = Counter()
     for shard, size in rows(written, "shard", "n_bytes"):
         sizes[shard] += size
@@ -36,9 +51,10 @@ def test_a_much_repeated_row_fills_overflow_pages(frame, tmp_path):
 
 
 def test_odd_rows_and_clashing_columns(odd_documents, no_documents, tmp_path):
-    sharded = assign_shards(with_extras(odd_documents, "shard", "_bucket", "hash"), shard_bytes=2_000)
+    docs = with_extras(odd_documents, "shard", "_bucket", "hash")
+    sharded = assign_shards(docs, build_directory(docs, shard_bytes=2_000))
     assert rows(sharded, *odd_documents.columns) == rows(odd_documents)
     oversized = sharded.groupBy("shard").sum("n_bytes").where("`sum(n_bytes)` > 2000")
     assert values(sharded.join(oversized, "shard").where("n_bytes > 0"), "doc_id") == [6]
     assert extras_intact(sharded, "_bucket", "hash")
-    assert write_shards(assign_shards(no_documents), str(tmp_path / "none")).collect() == []
+    assert written_shards(no_documents, 100, tmp_path / "none").collect() == []
