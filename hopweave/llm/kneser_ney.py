@@ -178,8 +178,8 @@ class Shard:
     def __init__(
         self, trigrams: list[Counts], split_bigrams: list[Counts], rare_words: list[Counts], smoothing: Smoothing
     ):
-        (self._hashes,), continuations = merge_counts(rare_words, 1)
-        self._smoothing, self._ids = smoothing, len(smoothing.id_probabilities)
+        (hashes,), continuations = merge_counts(rare_words, 1)
+        self._hashes, self._smoothing, self._ids = pd.Index(hashes), smoothing, len(smoothing.id_probabilities)
         rare_probabilities = smoothing.unigrams.probabilities(continuations)
         self._unigrams = np.concatenate([smoothing.id_probabilities, rare_probabilities])
 
@@ -187,7 +187,7 @@ class Shard:
         middle, first, last = self._numbers(ngrams)
         contexts = middle << _WORD_BITS | first
         runs = run_offsets(contexts)
-        self._contexts = contexts[runs[:-1]]
+        self._contexts = pd.Index(contexts[runs[:-1]])
         self._trigrams = Order(owners(runs) << _WORD_BITS | last, counts, smoothing.trigram_discounts)
 
         keys, counts = np.unique(middle << _WORD_BITS | last, return_counts=True)
@@ -195,7 +195,7 @@ class Shard:
 
         ngrams, counts = merge_counts(split_bigrams, 2)
         middle, last = self._numbers(ngrams)
-        self._split_keys, self._split_counts = middle << _WORD_BITS | last, np.append(counts, 0)
+        self._split_keys, self._split_counts = pd.Index(middle << _WORD_BITS | last), np.append(counts, 0)
 
     def factors(self, trigrams: np.ndarray) -> np.ndarray:
         """One factor per trigram, such that those of a whole text multiply to its probability.
@@ -243,7 +243,7 @@ class Shard:
         return numbers
 
 
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value belongs in a sorted array, and whether it is there."""
-    at = np.searchsorted(ordered, wanted)
-    return at, ordered.take(at, mode="clip") == wanted if len(ordered) else np.zeros(len(wanted), bool)
+def _find(index: pd.Index, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in a hash index, and whether it is there at all."""
+    at = index.get_indexer(wanted)
+    return at, at >= 0
