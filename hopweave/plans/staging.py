@@ -6,7 +6,7 @@ folder of the warehouse is used, which executors share as well.
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 from urllib.parse import urlparse
 
@@ -81,10 +81,16 @@ def row_identity() -> Column:
 
 
 @contextmanager
-def staged_briefly(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like `stage`, for a large copy that is needed only inside the block and is removed at its end."""
-    with Folder(frame.sparkSession, scratch_path(frame.sparkSession, "stage")).created_briefly() as path:
-        yield _copy(frame, f"{path}/rows")
+def staged_briefly(frame: DataFrame, release: bool = False) -> Iterator[DataFrame]:
+    """Like `stage`, for a large copy that is needed only inside the block and is removed at its end.
+
+    With `release`, the shuffle files that made the copy are freed as by `stage_and_release`.
+    """
+    spark = frame.sparkSession
+    with Folder(spark, scratch_path(spark, "stage")).created_briefly() as path:
+        with setting(spark, _RELEASE_SHUFFLES, "true") if release else nullcontext():
+            copy = _copy(frame.select("*"), f"{path}/rows")
+        yield copy
 
 
 def _copy(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
