@@ -17,7 +17,7 @@ def pack(*columns: np.ndarray) -> bytes:
         rest = (column - least).astype("<u8")
         width = (int(rest.max(initial=0)).bit_length() + 7) // 8
         header += [len(column), int(least), width]
-        planes += [plane.tobytes() for plane in rest.view(np.uint8).reshape(-1, 8).T[:width]]
+        planes += [plane.copy() for plane in rest.view(np.uint8).reshape(-1, 8).T[:width]]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [np.array(header, "<u8").tobytes(), *planes]
     flushed = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]

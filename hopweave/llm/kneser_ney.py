@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from hopweave.llm.batches import group_sums, mix, offsets_of, owners, run_offsets, split_words
+from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, owners, run_offsets, split_words
 
 # Ids lie below this number, which is also their bit mask, and hashes from it upwards.
 HASHED = (1 << 21) - 1
@@ -25,6 +25,8 @@ TOP_COUNT = 4
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 # Within a shard, an n-gram is one key: the shard's own numbers for its context and, in these low bits, its last word.
 _WORD_BITS = 32
+# Texts are split into words this many bytes at a time, so that the working arrays fit the processor's cache.
+_SPLIT_BYTES = 256 << 10
 
 # Sorted, distinct n-grams and the count of each.
 Counts = tuple[np.ndarray, np.ndarray]
@@ -46,14 +48,13 @@ class Vocabulary(NamedTuple):
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every trigram, and the number of its text. A text with words has one per word, plus its end."""
-        words = split_words(texts)
-        sizes = np.diff(words.offsets)
+        hashes, sizes = hashed_words(texts)
         offsets = offsets_of(sizes + (sizes > 0))
-        ids = self.words.get_indexer(words.hashes.view(np.int64)) + RESERVED_IDS
+        ids = self.words.get_indexer(hashes.view(np.int64)) + RESERVED_IDS
         if self.rare_words:
-            unlisted = ids == UNKNOWN
-            ids[unlisted] = np.maximum((words.hashes[unlisted] >> np.uint64(1)).view(np.int64), HASHED)
-        last = np.insert(ids, words.offsets[1:][sizes > 0], BOUNDARY)
+            unlisted = np.flatnonzero(ids == UNKNOWN)
+            ids[unlisted] = np.maximum((hashes[unlisted] >> np.uint64(1)).view(np.int64), HASHED)
+        last = np.insert(ids, np.cumsum(sizes)[sizes > 0], BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
         return np.stack([middle, first, last]), owners(offsets)
@@ -119,14 +120,37 @@ class Smoothing(NamedTuple):
     split_words: SplitWords
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of one or more texts, end to end, and how many each text has."""
+    parts = [split_words(part) for (part,) in chunks(texts, size=_SPLIT_BYTES)]
+    return np.concatenate([part.hashes for part in parts]), np.concatenate([np.diff(part.offsets) for part in parts])
+
+
 def count_ngrams(ngrams: np.ndarray, counts: np.ndarray | None = None) -> Counts:
     """How often each distinct n-gram occurs, or the sum of its `counts`."""
-    order = np.lexsort(ngrams[::-1])
-    changes = np.zeros(len(order) + 1, bool)
+    keys = _sort_keys(ngrams)
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    return ngrams.take(order[runs[:-1]], axis=1), np.diff(runs) if counts is None else group_sums(counts[order], runs)
+
+
+def _sort_keys(ngrams: np.ndarray) -> np.ndarray:
+    """One number per n-gram that compares as its words do. Sorting these is much faster than sorting word by word."""
+    keys = np.zeros(ngrams.shape[1], np.int64)
     for words in ngrams:
-        changes[run_offsets(words[order])] = True
-    runs = np.flatnonzero(changes)
-    return ngrams[:, order[runs[:-1]]], np.diff(runs) if counts is None else group_sums(counts[order], runs)
+        numbers, hashed = words.copy(), np.flatnonzero(words >= HASHED)
+        numbers[hashed] = 0
+        numbers[hashed] = numbers.max(initial=0) + 1 + _ranks(words[hashed])
+        span = int(numbers.max(initial=0)) + 1
+        if keys.max(initial=0) >= np.iinfo(np.int64).max // span:
+            keys = _ranks(keys)
+        keys *= span
+        keys += numbers
+    return keys
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
 
 
 def merge_counts(parts: list[Counts], n: int) -> Counts:
@@ -161,7 +185,10 @@ class Order:
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given its probability at the next lower order."""
-        at = np.searchsorted(self._keys[:-1], keys)
+        # Searches for rising keys share most of their steps, and so stay in the processor's cache.
+        order = np.argsort(keys)
+        at = np.empty_like(order)
+        at[order] = np.searchsorted(self._keys[:-1], keys[order])
         at -= self._keys[at] >> _WORD_BITS != keys >> _WORD_BITS
         nearest = self._keys[at]
         left_over = np.where(nearest >> _WORD_BITS == keys >> _WORD_BITS, self._left_over[at], 1)
@@ -218,8 +245,9 @@ class Shard:
         taken_over[split] = self._after_split(first[split], middle[split])
 
         context, seen = _find(self._contexts, middle << _WORD_BITS | first)
-        context[~seen] = len(self._contexts)
-        return self._trigrams.interpolate(context << _WORD_BITS | last, after_middle) * taken_over / handed_on
+        seen, probabilities = np.flatnonzero(seen), after_middle.copy()
+        probabilities[seen] = self._trigrams.interpolate(context[seen] << _WORD_BITS | last[seen], after_middle[seen])
+        return probabilities * taken_over / handed_on
 
     def _is_split(self, words: np.ndarray) -> np.ndarray:
         return self._smoothing.split_words.totals.take(words, mode="clip") > 0
@@ -234,12 +262,12 @@ class Shard:
 
     def _numbers(self, ngrams: np.ndarray) -> np.ndarray:
         """The shard's hashed words are numbered after the ids, which keeps their order. Others are unknown to it."""
-        hashed = ngrams >= HASHED
-        if not hashed.any():
+        hashed = np.flatnonzero(ngrams >= HASHED)
+        if not len(hashed):
             return ngrams
-        at, known = _find(self._hashes, ngrams[hashed])
+        at, known = _find(self._hashes, ngrams.take(hashed))
         numbers = ngrams.copy()
-        numbers[hashed] = np.where(known, self._ids + at, UNKNOWN)
+        numbers.put(hashed, np.where(known, self._ids + at, UNKNOWN))
         return numbers
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import blocks
 from hopweave.llm import kneser_ney as kn
-from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, small_batches, split_words
+from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, small_batches
 from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
@@ -101,15 +101,15 @@ def with_held_out_perplexity(
     """`with_perplexity` for a corpus that the `trusted` texts are part of, and would look far too good in.
 
     Texts fall into `folds` by their hashes, so copies stay together, and each fold is scored by a model of all trusted
-    texts of the other folds.
+    texts of the other folds. `trusted` may be the result of a join: it is computed only once per fold.
     """
     if folds < 2:
         raise ValueError("holding texts out takes at least two folds")
-    fold = F.pmod(F.xxhash64(text), folds)
-    scores = [
-        _scores(docs.where(fold == number), train_trigram_model(trusted.where(fold != number), text), waves, key, text)
-        for number in range(folds)
-    ]
+    fold, scores = F.pmod(F.xxhash64(text), folds), []
+    for number in range(folds):
+        with staged_briefly(trusted.where(fold != number).select(text), release=True) as others:
+            model = train_trigram_model(others, text)
+        scores.append(_scores(docs.where(fold == number), model, waves, key, text))
     return _with_scores(docs, union_all(scores), key, text)
 
 
@@ -166,12 +166,12 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _without_hashes(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with `HASHED` in place of each hash, so that they pack tightly, and those hashes."""
-    return np.minimum(ngrams, kn.HASHED), ngrams[ngrams >= kn.HASHED]
+    return np.minimum(ngrams, kn.HASHED), ngrams.take(np.flatnonzero(ngrams >= kn.HASHED))
 
 
 def _with_hashes(ids: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     ngrams = np.stack(ids)
-    ngrams[ngrams == kn.HASHED] = hashes
+    ngrams.put(np.flatnonzero(ngrams == kn.HASHED), hashes)
     return ngrams
 
 
@@ -191,11 +191,10 @@ def _learn_vocabulary(texts: DataFrame, broadcast_words: int, shard_tokens: int)
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (chunk,) in _text_chunks(batches):
-            words = split_words(chunk)
-            hashes, counts = np.unique(words.hashes.view(np.int64), return_counts=True)
+            hashes, sizes = kn.hashed_words(chunk)
+            hashes, counts = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"word": hashes, "count": counts})
-            filled_texts = np.count_nonzero(np.diff(words.offsets))
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [filled_texts]})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [np.count_nonzero(sizes)]})
 
     # The null word counts the boundaries of texts.
     counted = texts.mapInArrow(count_words, "word bigint, count bigint")

@@ -1,8 +1,10 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from hopweave.llm.kneser_ney import HASHED, count_ngrams
 from hopweave.llm.perplexity import keep_by_quantile, train_trigram_model, with_perplexity
 from hopweave.llm.queries import document_perplexity
 from hopweave.sources.files import read_table
@@ -60,6 +62,17 @@ def test_scores_equal_a_plain_model_however_it_is_sharded(documents, texts, broa
         assert bits == pytest.approx(plain.bits_per_word(text), abs=1e-3)
 
 
+@pytest.mark.parametrize("size", [0, 1, 3_000])
+def test_ngrams_of_the_largest_ids_and_hashes_are_counted_in_order(size):
+    chance = np.random.default_rng(size)
+    words = np.array([0, 1, 2, HASHED - 1, HASHED, HASHED + 1, 1 << 40, (1 << 63) - 1])
+    ngrams = chance.choice(words, (3, size))
+    distinct, counts = count_ngrams(ngrams)
+    expected = Counter(map(tuple, ngrams.T.tolist()))
+    assert list(zip(map(tuple, distinct.T.tolist()), counts, strict=True)) == sorted(expected.items())
+    assert count_ngrams(ngrams, np.full(size, 2))[1].tolist() == (2 * counts).tolist()
+
+
 def test_the_model_grows_no_faster_than_its_text_when_one_word_precedes_all_others(texts):
     def model_bytes(count: int) -> int:
         bodies = (" ".join(f"the w{number}-{place}" for place in range(100)) for number in range(count))
