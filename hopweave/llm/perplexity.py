@@ -2,8 +2,8 @@
 
 The model counts every word and trigram of all trusted text and stays a sharded table; only arrays over the frequent
 words are collected and broadcast. Scoring joins the documents' trigrams with those shards. Both sides travel as
-compressed blocks, at about four bytes a trigram plus eight for each word in it that goes by its hash, and so do the
-partial costs on their way back.
+compressed blocks, at about four bytes a trigram plus eight for each word in it that goes by its hash. The partial
+costs come back as lists, one per receiving task.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import blocks
 from hopweave.llm import kneser_ney as kn
-from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, small_batches
+from hopweave.llm.batches import chunks, group_sums, list_array, mix, offsets_of, run_offsets, small_batches
 from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
@@ -27,8 +27,9 @@ from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage, stage_and_release, staged_briefly
 
 # The kinds of blocks, in the order in which a shard's task reads them.
-_TRIGRAMS, _SPLIT_BIGRAMS, _RARE_WORDS, _REQUEST, _REPLY = range(5)
+_TRIGRAMS, _SPLIT_BIGRAMS, _RARE_WORDS, _REQUEST = range(4)
 _BLOCK_ROWS = "shard int, lane int, kind int, block binary"
+_REPLY_ROWS = "inbox int, reference array<bigint>, cost array<bigint>, words array<bigint>"
 # Larger than usual, since blocks compress better the more trigrams they hold.
 _CHUNK_BYTES = 4 << 20
 # Costs are added up as whole numbers, so that the sum doesn't depend on the order of its terms.
@@ -341,18 +342,14 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in batched(_answers(_tuples(batches), smoothing.value), _ANSWERS_PER_REPLY):
-            askers, costs, sizes = map(np.concatenate, zip(*group, strict=True))
-            # Both can be negative, a partial cost because a factor can exceed one. Unpacking restores the signs.
-            askers, costs = askers.view(np.uint64), costs.view(np.uint64)
-            parts = _by_shard(mix(askers) % np.uint64(inboxes))
-            yield _block_rows((to, 0, _REPLY, blocks.pack(askers[own], costs[own], sizes[own])) for to, own in parts)
+            yield _replies(*map(np.concatenate, zip(*group, strict=True)), inboxes)
 
     both = model.shards.mapInArrow(copy_to_lanes, _BLOCK_ROWS).unionByName(texts.mapInArrow(ask, _BLOCK_ROWS))
     joined = both.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "kind")
-    # An inbox has all replies to its texts, so they are added up before any single cost is shuffled.
-    replies = joined.mapInArrow(answer, _BLOCK_ROWS).repartition("shard")
-    costs = replies.mapInArrow(_unpack_replies, "reference bigint, cost bigint, words bigint").groupBy("reference")
-    return costs.agg(F.round(F.sum("cost") / F.sum("words") / _UNITS_PER_BIT, 3).alias("bits"))
+    # An inbox has all replies to its texts, so they are added up without another shuffle.
+    replies = joined.mapInArrow(answer, _REPLY_ROWS).repartition("inbox")
+    costs = replies.selectExpr("inbox", "inline(arrays_zip(reference, cost, words))").groupBy("inbox", "reference")
+    return costs.agg(F.round(F.sum("cost") / F.sum("words") / _UNITS_PER_BIT, 3).alias("bits")).drop("inbox")
 
 
 def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -369,9 +366,17 @@ def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[n
             yield askers, group_sums(np.rint(bits * _UNITS_PER_BIT).astype(np.int64), offsets_of(sizes)), sizes
 
 
-def _unpack_replies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for *_, block in _tuples(batches):
-        yield pa.record_batch(blocks.unpack(block), ["reference", "cost", "words"])
+def _replies(askers: np.ndarray, costs: np.ndarray, sizes: np.ndarray, inboxes: int) -> pa.RecordBatch:
+    """A row per inbox that lists each of its `askers` once, with its summed `costs` and `sizes`."""
+    places = mix(askers.view(np.uint64))
+    order = np.argsort(places)
+    runs = run_offsets(places[order])
+    firsts = order[runs[:-1]]
+    inbox = ((places[firsts] >> np.uint64(32)) * np.uint64(inboxes) >> np.uint64(32)).astype(np.int32)
+    totals = askers[firsts], group_sums(costs[order], runs), group_sums(sizes[order], runs)
+    offsets = run_offsets(inbox)
+    lists = [list_array(column, offsets) for column in totals]
+    return pa.record_batch([inbox[offsets[:-1]], *lists], ["inbox", "reference", "cost", "words"])
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
