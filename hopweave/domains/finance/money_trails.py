@@ -37,6 +37,16 @@ def fund_traces(graph: PropertyGraph, start: str, end: str) -> DataFrame:
     )
 
 
+def loan_diversions(graph: PropertyGraph, max_transfers: int) -> DataFrame:
+    """The sequences of accounts from one that ever received a loan to a blocked one, in rising time order."""
+    funded = graph.edges("LoanDepositAccount").selectExpr("dst AS id")
+    transfers = graph.edges("AccountTransferAccount").withColumnRenamed("createTime", "time")
+    traces = temporal_paths(funded, transfers, max_transfers, targets=graph.vertices("Account").where("isBlocked"))
+    return traces.withColumn("path", path_text("vertices")).selectExpr(
+        "path", "start AS funded_account_id", "end AS blocked_account_id", "hops", "arrived_at"
+    )
+
+
 def loan_paths(graph: PropertyGraph, qualifies: Column) -> DataFrame:
     """Every chain of a qualifying loan deposit and qualifying transfers that ends in a person's account."""
     owners = _ownerships(graph)

@@ -119,6 +119,16 @@ def finance_fund_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_trails.fund_traces(graph, start="2022-01-01", end="2024-01-01")
 
 
+def finance_loan_diversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How money may have gone from borrowers' accounts to blocked ones, over up to four transfers in time order.
+
+    One row per sequence of different accounts, with the earliest possible arrival.
+    """
+    labels = ["LoanDepositAccount", "AccountTransferAccount"]
+    graph = banking_graph(_feed(spark, data_dir), labels, ["createTime", "isBlocked"])
+    return money_trails.loan_diversions(graph, max_transfers=4)
+
+
 def finance_transfer_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles of accounts that transfer money among each other.
 

@@ -8,7 +8,9 @@ from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph, directed
 from hopweave.graph.path_counts import count_trails
 from hopweave.graph.paths import paths
+from hopweave.graph.timely import earliest_arrivals, edges_after, edges_between
 from hopweave.operators.joins import with_counts
+from hopweave.plans.staging import stage
 
 MAX_TRANSFERS = 3
 
@@ -77,6 +79,29 @@ def outflow_paths(transfers: DataFrame, origin: str, token: str) -> DataFrame:
     )
 
 
+def _timed_edges(transfers: DataFrame, *attributes: str) -> DataFrame:
+    return transfer_edges(transfers, "block_timestamp AS time", *attributes)
+
+
+def tainted_wallets(transfers: DataFrame, origin: str) -> DataFrame:
+    """The other wallets that chains of ever later transfers lead to from an address, however long the chains are."""
+    edges = stage(_timed_edges(transfers))
+    arrivals = earliest_arrivals(_start(transfers, origin), edges)
+    receipts = edges_after(edges, arrivals).groupBy(F.expr("dst AS id")).count()
+    wallets = arrivals.where("hops > 0").join(receipts, "id")
+    return wallets.selectExpr(
+        "id AS wallet", "arrived_at AS tainted_at", "hops AS min_hops", "count AS tainted_receipts"
+    )
+
+
+def transfers_between(transfers: DataFrame, origin: str, destination: str) -> DataFrame:
+    """The transfers that are part of any chain of ever later transfers from one address to another."""
+    edges = _timed_edges(transfers, "token_address", "amount")
+    return edges_between(_start(transfers, origin), edges, _start(transfers, destination)).selectExpr(
+        "id AS transfer_id", "src AS from_address", "dst AS to_address", "token_address", "amount", "time AS sent_at"
+    )
+
+
 def co_funders(graph: PropertyGraph, controller: str) -> DataFrame:
     """The other addresses that pay the wallets which the controller pays, with their `wallets` and `transfers`."""
     funded = Match.start_at(graph, f"Address[{controller}]", "controller").out("Transfer", "wallet")

@@ -72,3 +72,20 @@ def token_co_funders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     graph = flows.address_graph(_transfers(spark, data_dir))
     return flows.co_funders(copy_graph(graph, scratch_namespace(spark, "tokens")), CONTROLLER)
+
+
+def token_tainted_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet that the controller's money can have reached, in any token and over any number of transfers.
+
+    Money moves on only in a later block than it arrived in. One row per wallet, with the time from which its payments
+    are suspect, the length of the shortest chain to it and the number of suspect transfers that it received.
+    """
+    return flows.tainted_wallets(_transfers(spark, data_dir), CONTROLLER)
+
+
+def token_laundering_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that can have carried the controller's money to the collector, over any number of middlemen.
+
+    These are the evidence for all chains in time order, which are far too many to list. One row per transfer.
+    """
+    return flows.transfers_between(_transfers(spark, data_dir), CONTROLLER, COLLECTOR)

@@ -18,6 +18,7 @@ from hopweave.functions.elements import is_simple
 from hopweave.graph.adjacency import Adjacency
 from hopweave.graph.distances import SearchSpace
 from hopweave.graph.levels import Level, hop_numbers
+from hopweave.graph.timely import edges_before, latest_departures
 from hopweave.operators.dedup import number_copies, union_all
 from hopweave.operators.joins import skew_join
 from hopweave.plans.staging import checkpoint, measured, stage
@@ -70,7 +71,11 @@ def temporal_paths(
 
     Columns are those of `paths` and `arrived_at`, the earliest possible time of the last edge. Of parallel
     choices only the earliest is kept, which loses nothing: whatever can follow a later one can follow it too.
+    With `targets`, no edge is taken that comes too late to get to one. If only the ends matter, use `timely`.
     """
+    if targets is not None:
+        edges, targets = stage(edges.select("src", "dst", "time")), stage(targets.select("id"))
+        edges = edges_before(edges, latest_departures(targets, edges, max_hops and max_hops - 1))
     no_time = F.lit(None).cast(edges.schema["time"].dataType)
     first = _first_level(starts.distinct()).withColumns({"vertices": F.array("start"), "arrived_at": no_time})
     sequence = [name for name in first.columns if name != "arrived_at"]
