@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hopweave.functions.elements import path_text
 from hopweave.functions.times import during, strictly_between
+from hopweave.graph.cohesion import cohesion
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.graph.paths import paths, reach, temporal_paths
@@ -96,6 +97,12 @@ def transfer_triangles(graph: PropertyGraph) -> DataFrame:
     )
 
 
+def account_cohesion(graph: PropertyGraph) -> DataFrame:
+    """Each account that has transfer partners, with the rings of three and of four accounts that it is part of."""
+    figures = cohesion(graph.edges("AccountTransferAccount"))
+    return figures.withColumnsRenamed({"id": "account_id", "neighbours": "partners"})
+
+
 def loan_round_trips(graph: PropertyGraph) -> DataFrame:
     """Every deposit of a loan, transfer from that account to another, and repayment of the same loan from there."""
     funded = Match.start(graph, "Loan", "loan").out("LoanDepositAccount", "borrower", edge="deposit")

@@ -138,6 +138,15 @@ def finance_transfer_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_trails.transfer_triangles(banking_graph(_feed(spark, data_dir), ["AccountTransferAccount"], []))
 
 
+def finance_account_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the transfer partners of each account are tied to each other.
+
+    Money that is split over middlemen and gathered again leaves squares, and a clique that trades within itself leaves
+    triangles. One row per account that has a partner; transfers count in either direction.
+    """
+    return money_trails.account_cohesion(banking_graph(_feed(spark, data_dir), ["AccountTransferAccount"], []))
+
+
 def finance_loan_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans repaid by an account that the borrower transferred money to.
 

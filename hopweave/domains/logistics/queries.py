@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopweave.domains.logistics import routes
+from hopweave.domains.logistics import depots, routes
+from hopweave.graph.cheapest import CostIndex
 from hopweave.sources.files import read_table
 
 
@@ -27,3 +28,24 @@ def warehouse_restock_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inventory, distances, locations = _tables(spark, data_dir, "inventory", "distances", "locations")
     return routes.restock_sources(inventory, routes.known_legs(distances, locations), locations)
+
+
+def _delivery_index(spark: SparkSession, data_dir: str) -> CostIndex:
+    inventory, distances, locations = _tables(spark, data_dir, "inventory", "distances", "locations")
+    return depots.delivery_index(depots.depots(inventory, locations), routes.known_legs(distances, locations))
+
+
+def depot_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest chain of legs to each customer from any depot, a warehouse with twice the mean stock or more.
+
+    Assigns every customer to a depot. One row per customer, with nulls if no chain leads there.
+    """
+    return depots.customer_deliveries(_delivery_index(spark, data_dir), *_tables(spark, data_dir, "customers"))
+
+
+def depot_leg_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least detour that a delivery from a depot to any customer makes if it goes by each leg.
+
+    Legs with a detour of 0 carry the shortest deliveries, and those with a small one can stand in when others close.
+    """
+    return depots.leg_detours(_delivery_index(spark, data_dir), *_tables(spark, data_dir, "customers"))
