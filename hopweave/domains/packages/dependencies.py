@@ -84,6 +84,18 @@ def dependents(registry: DataFrame, max_hops: int) -> DataFrame:
     return with_counts(_packages(registry).select("package_name"), counts, "package_name")
 
 
+def download_impact(registry: DataFrame) -> DataFrame:
+    """For each package, its other dependents at any depth and their weekly downloads, each dependent counted once."""
+    artifacts = registry.selectExpr("package_name AS id", "weekly_downloads AS weight")
+    reached = ReachSets.of(artifacts.select("id"), dependency_edges(registry), max_hops=None).totals(artifacts)
+    totals = reached.groupBy(F.expr("id AS package_name")).agg(
+        F.sum("starts").alias("dependents"),
+        F.expr("sum(weight) FILTER (WHERE hops = 1) AS direct_downloads"),
+        F.sum("weight").alias("affected_downloads"),
+    )
+    return with_counts(_packages(registry).select("package_name"), totals, "package_name")
+
+
 def dependency_cycles(registry: DataFrame) -> DataFrame:
     """Each artifact's group of mutually dependent artifacts, named by its least member, and whether it needs itself."""
     lists_itself = "kind = 'package' AND array_contains(dependencies, package_name)"

@@ -38,6 +38,14 @@ def package_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.dependents(read_table(spark, data_dir, "packages"), max_hops=6)
 
 
+def package_download_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly downloads of everything that depends on each package, at any depth.
+
+    Shows how far a poisoned release would spread, even from a package that few download themselves.
+    """
+    return dependencies.download_impact(read_table(spark, data_dir, "packages"))
+
+
 def package_dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circular dependencies of any length.
 

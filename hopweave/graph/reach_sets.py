@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hopweave.graph.adjacency import Adjacency
 from hopweave.graph.levels import Level, hop_numbers
@@ -59,10 +60,24 @@ class ReachSets(NamedTuple):
 
     def counts(self) -> DataFrame:
         """Per vertex (`id`), group and number of `hops`: how many other `starts` have shortest paths of that length."""
-        popcount = " + ".join(f"bit_count({word})" for word in _WORDS)
-        totals = self.levels.groupBy("end", *self._groups, "hops").agg(F.expr(f"sum({popcount}) AS starts"))
-        terms = union_all([skew_join(self.classes, totals, "end"), self.cycles().withColumn("starts", F.lit(-1))])
-        return terms.groupBy("id", *self._groups, "hops").agg(F.sum("starts").alias("starts")).where("starts > 0")
+        return self._sums(self.levels, self.cycles())
+
+    def totals(self, weights: DataFrame) -> DataFrame:
+        """The `counts`, with the summed `weight` of those starts as an exact decimal.
+
+        `weights` has at most one whole-number `weight`, of either sign, per `id`; a missing or null one is 0. The
+        weights of a block are cut into a bitset per binary digit (O'Neil and Quass, "Improved Query Performance with
+        Variant Indexes", 1997), so a row is weighed by counting bits and its starts are never listed.
+        """
+        if not isinstance(weights.schema["weight"].dataType, IntegralType):
+            raise TypeError("weights must be whole numbers; scale and round them first")
+        weights = stage(weights.selectExpr("id", "bigint(weight) AS weight"))
+        matches = " + ".join(f"bit_count({word} & digit.{word})" for word in _WORDS)
+        summed = f"aggregate(digits, 0::decimal(38, 0), (total, digit) -> total + digit.worth * ({matches}))"
+        digits = _digits(self.starts.select("id", "block", "bit").join(weights, "id"))
+        weighed = skew_join(self.levels, _never_broadcast(digits), "block", "left")
+        own = self.cycles().join(weights.selectExpr("id", "-(weight::decimal(38, 0)) AS weight"), "id", "left")
+        return self._sums(weighed.withColumn("weight", F.expr(f"nvl({summed}, 0)")), own, "weight")
 
     def cycles(self) -> DataFrame:
         """The starts that reach themselves, with the length `hops` of their shortest cycle."""
@@ -71,6 +86,14 @@ class ReachSets(NamedTuple):
         returned = at_home.where(f"getbit(array({', '.join(_WORDS)})[int(bit div 64)], bit % 64) = 1")
         return returned.select("id", *self._groups, "hops")
 
+    def _sums(self, levels: DataFrame, cycles: DataFrame, *measures: str) -> DataFrame:
+        """Add the starts and `measures` up per class, and hand them to its vertices. `cycles` take their own back."""
+        sums = [F.sum(name).alias(name) for name in ("starts", *measures)]
+        popcount = F.expr(" + ".join(f"bit_count({word})" for word in _WORDS))
+        per_class = levels.withColumn("starts", popcount).groupBy("end", *self._groups, "hops").agg(*sums)
+        terms = union_all([skew_join(self.classes, per_class, "end"), cycles.withColumn("starts", F.lit(-1))])
+        return terms.groupBy("id", *self._groups, "hops").agg(*sums).where("starts > 0")
+
     @property
     def _groups(self) -> list[str]:
         return self.starts.drop("id", "block", "bit").columns
@@ -87,6 +110,16 @@ def _placed(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     return numbered.select("id", block.alias("block"), F.expr(f"int(_n % {STARTS_PER_BLOCK}) AS bit"), *groups)
 
 
+def _digits(starts: DataFrame) -> DataFrame:
+    """Per block, up to 64 `digits`: what each is `worth`, and the starts that have it. The last is worth -2^63."""
+    ones = [F.expr(f"bit_or(shiftleft(bigint(getbit(weight, {place})), bit % 64))") for place in range(64)]
+    per_word = starts.groupBy("block", F.expr("bit div 64 AS word")).agg(F.array(*ones).alias("ones"))
+    used = per_word.selectExpr("block", "word", "posexplode(ones) AS (place, bits)").where("bits != 0")
+    words = [F.expr(f"bit_or(if(word = {number}, bits, 0)) AS {name}") for number, name in enumerate(_WORDS)]
+    digit = F.struct(F.expr("shiftleft(1L, place)::decimal(19, 0) AS worth"), *_WORDS)
+    return used.groupBy("block", "place").agg(*words).groupBy("block").agg(F.collect_list(digit).alias("digits"))
+
+
 def _classes(arcs: DataFrame) -> DataFrame:
     vertices = arcs.groupBy(F.expr("dst AS id")).agg(set_digest("src").alias("predecessors"))
     distinct = vertices.select("predecessors").distinct().sortWithinPartitions("predecessors")

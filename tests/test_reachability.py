@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 from functools import cache
 
 import pytest
@@ -11,7 +12,7 @@ from hopweave.graph import condensation, strong_components
 from hopweave.graph.distances import distances_to
 from hopweave.graph.reach_sets import STARTS_PER_BLOCK, ReachSets
 from hopweave.graph.strong_components import edges_on_cycles, strongly_connected_components
-from tests.helpers import in_order, rows
+from tests.helpers import in_order, most_rows_made, rows
 
 EDGES = "src int, dst int"
 
@@ -51,6 +52,33 @@ def test_bitsets_count_what_a_search_from_each_start_finds(frame, vertices, edge
     assert rows(found.cycles()) == in_order(cycles) and len(cycles) > 3
 
 
+def test_bitsets_add_up_the_weights_of_their_starts_beyond_64_bits(frame):
+    vertices, chance = STARTS_PER_BLOCK + 200, random.Random(7)
+    pairs = [*random_pairs(7, vertices, 2_500), (4, 5), (5, 4), (6, 5), (8, 5)]
+    weights = {vertex: chance.choice([None, 0, 1, -7, chance.randrange(10**9)]) for vertex in range(10, vertices)}
+    weights |= {3: -(2**63), 4: 2**63 - 1, 6: 2**63 - 1, 8: 2**63 - 1}
+    reaching = {}
+    for (start, end), hops in hops_between(pairs).items():
+        if start != end and hops <= 2:
+            reaching.setdefault((end, hops), []).append(weights.get(start) or 0)
+    found = ReachSets.of(frame("id int", [(vertex,) for vertex in range(vertices)]), frame(EDGES, pairs), 2)
+    expected = [(*key, len(summands), Decimal(sum(summands))) for key, summands in reaching.items()]
+    assert rows(found.totals(frame("id int, weight bigint", weights.items()))) == in_order(expected)
+    with pytest.raises(TypeError, match="whole numbers"):
+        found.totals(frame("id int, weight double"))
+
+
+def test_weights_pass_a_hub_without_a_row_per_pair(spark):
+    many = 60_000
+    sources = spark.range(1, many + 1).selectExpr("id", "id AS weight")
+    edges = sources.selectExpr("stack(2, id, 0L, 0L, -id) AS (src, dst)")
+    with most_rows_made(spark) as largest:
+        totals = ReachSets.of(sources.select("id"), edges, 2).totals(sources)
+        found = rows(totals.groupBy("hops", "starts", "weight").count())
+    assert found == [(hops, many, many * (many + 1) // 2, ends) for hops, ends in ((1, 1), (2, many))]
+    assert largest() < 5 * many
+
+
 def test_bitsets_of_nothing(frame):
     assert rows(ReachSets.of(frame("id int", [(1,)]), frame(EDGES), None).counts()) == []
     with pytest.raises(ValueError, match="at least 1"):
