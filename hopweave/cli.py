@@ -1,6 +1,5 @@
 """The command line: `python -m hopweave <command>`, or the same file under spark-submit."""
 
-import argparse
 import importlib
 import inspect
 import pkgutil
@@ -9,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave import domains
+from hopweave.commands import command_parser, named, summary
 from hopweave.domains.audit.load import load_log_folder, load_logs, load_valid_events
 from hopweave.domains.calls import call_graph
 from hopweave.domains.clinic import oncology_tables
@@ -221,36 +221,19 @@ def _table_command(job: Callable[[DataFrame, TableStore], None]) -> Callable[...
     return command
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _parser() -> argparse.ArgumentParser:
-    """Each parameter of a command after `spark` is an option, required unless it has a default."""
-    parser = argparse.ArgumentParser(prog="hopweave", description="Graph analytics over tables and streams.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    subparsers.add_parser("list", help="List the queries.").set_defaults(command=None)
-    commands = {function.__name__.replace("_", "-"): function for function in COMMANDS}
-    for name, function in (commands | {name: _table_command(job) for name, job in TABLE_JOBS.items()}).items():
-        subparser = subparsers.add_parser(name, help=_summary(function), description=_summary(function))
-        subparser.set_defaults(command=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            option = "--" + parameter.name.replace("_", "-")
-            if parameter.annotation is bool:
-                subparser.add_argument(option, action="store_true")
-            else:
-                kind = int if parameter.annotation is int else str
-                subparser.add_argument(
-                    option, type=kind, required=parameter.default is parameter.empty, default=parameter.default
-                )
-    return parser
+def list_queries() -> None:
+    """List the queries."""
+    for name, query in sorted(find_queries().items()):
+        print(f"{name:34} {summary(query)}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    table_commands = {name: _table_command(job) for name, job in TABLE_JOBS.items()}
+    commands = {"list": list_queries} | named(COMMANDS) | table_commands
+    parser = command_parser("hopweave", "Graph analytics over tables and streams.", commands)
+    options = vars(parser.parse_args(arguments))
     command = options.pop("command")
-    if command is None:
-        for name, query in sorted(find_queries().items()):
-            print(f"{name:34} {_summary(query)}")
+    if command is list_queries:
+        list_queries()
     else:
         command(SparkSession.getActiveSession() or build_session(), **options)
