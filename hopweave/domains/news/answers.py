@@ -17,8 +17,9 @@ from hopweave.functions.text import markers_in
 from hopweave.graph.model import directed
 from hopweave.operators.dedup import first_per_key, union_all
 from hopweave.operators.joins import skew_join, tiled_join
+from hopweave.operators.overlap import best_overlaps
 from hopweave.operators.ranking import overall
-from hopweave.plans.staging import stage
+from hopweave.plans.staging import stage, stage_and_release
 
 
 def answer_questions(questions: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def answer_questions(questions: DataFrame, fetches: DataFrame) -> DataFrame:
     outlet = F.explode(F.array_distinct(F.array(*OUTLETS))).alias("outlet")
     asked = questions.select("question_id", *OUTLETS, outlet, words(F.lower("question")).alias("asked_words"))
 
-    covered = union_all([_along_relations(asked, facts), _by_description(asked, facts, fetches)])
-    candidates = skew_join(covered, _word_weights(facts), "word").groupBy("question_id", "answer", "hops", "via").agg(
+    weights = stage(_word_weights(facts))
+    covered = union_all([_along_relations(asked, facts), _by_description(asked, facts, weights, fetches)])
+    candidates = skew_join(covered, weights, "word").groupBy("question_id", "answer", "hops", "via").agg(
         F.sum("weight").alias("support"), F.collect_set("source").alias("sources")
     )
     best_first = [F.expr("hops = 0"), -F.col("support"), "hops", "answer", "via"]
@@ -106,13 +108,43 @@ def _along_relations(asked: DataFrame, facts: DataFrame) -> DataFrame:
     return union_all(found).groupBy("question_id", "answer", "hops", "via", "word").agg(F.min("source").alias("source"))
 
 
-def _by_description(asked: DataFrame, facts: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each `word` that the facts about a bridging entity hold, with its `source`. Every candidate is scored."""
+def _by_description(asked: DataFrame, facts: DataFrame, weights: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each `word` that the facts about a question's best bridging entity hold, with its `source`.
+
+    Every candidate is scored, but sources are looked up only for those that can be the answer.
+    """
     about = facts.withColumn("entity_key", F.explode(F.array_compact(F.array("entity_key", "target_key"))))
-    usage = about.withColumn("word", F.explode("fact_words")).groupBy("outlet", "word", "entity_key")
-    usage = stage(usage.agg(F.min("source").alias("source")))
-    wanted = asked.select("question_id", *OUTLETS, "outlet", F.explode(F.array_distinct("asked_words")).alias("word"))
-    matches = tiled_join(wanted, usage, ["outlet", "word"], measure_now=True)
-    bridging = skew_join(matches, bridges_between(asked, fetches), [*OUTLETS, "entity_key"], "left_semi")
-    covered = bridging.groupBy("question_id", F.expr("entity_key AS answer"), "word")
+    # Two outlets have the same bridges in either order.
+    paired = asked.dropna(subset=OUTLETS).withColumns({"outlet_a": F.least(*OUTLETS), "outlet_b": F.greatest(*OUTLETS)})
+    wanted = paired.select("question_id", *OUTLETS, "outlet", F.explode(F.array_distinct("asked_words")).alias("word"))
+    bridges = stage_and_release(bridges_between(paired, fetches).select(*OUTLETS, "entity_key"))
+    finalists = stage_and_release(_best_bridges(wanted, about, weights, bridges))
+
+    sought, subject = wanted.join(finalists, ["question_id", *OUTLETS]), ["outlet", "entity_key"]
+    usage = skew_join(about, stage(sought.select(*subject).distinct()), subject, "left_semi")
+    usage = usage.withColumn("word", F.explode("fact_words")).groupBy(*subject, "word")
+    matches = skew_join(sought, usage.agg(F.min("source").alias("source")), [*subject, "word"])
+    covered = matches.groupBy("question_id", F.expr("entity_key AS answer"), "word")
     return covered.agg(F.min("source").alias("source"), F.lit(0).alias("hops"))
+
+
+def _best_bridges(wanted: DataFrame, about: DataFrame, weights: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Per question and pair of outlets, the bridge (`entity_key`) whose facts hold the most weight of its words.
+
+    A question that is put to several pairs draws its support from all of them, and so keeps all their bridges.
+    """
+    weighed = skew_join(wanted.drop("outlet"), weights, "word").groupBy(F.expr("question_id AS query"), *OUTLETS)
+    queries = weighed.agg(F.collect_set(F.struct("word", "weight")).alias("words"))
+    queries = stage(queries.selectExpr("query", *OUTLETS, "words.word AS terms", "words.weight AS weights"))
+
+    used = about.select("outlet", "entity_key", F.explode("fact_words").alias("word"))
+    used = skew_join(used, stage(wanted.select("outlet", "word").distinct()), ["outlet", "word"], "left_semi")
+    descriptions = stage_and_release(used.groupBy("outlet", "entity_key").agg(F.collect_set("word").alias("terms")))
+    sides = bridges.withColumn("outlet", F.explode(F.array_distinct(F.array(*OUTLETS))))
+    described = skew_join(sides, descriptions, ["outlet", "entity_key"])
+    best = best_overlaps(queries, described.selectExpr(*OUTLETS, "entity_key AS candidate", "terms"), OUTLETS)
+
+    repeated = queries.join(queries.groupBy("query").count().where("count > 1"), "query", "left_semi")
+    kept_whole = skew_join(stage(repeated.select("query", *OUTLETS)), bridges, OUTLETS)
+    finalists = kept_whole.unionByName(best.selectExpr(*OUTLETS, "query", "candidate AS entity_key"))
+    return finalists.withColumnRenamed("query", "question_id")

@@ -11,7 +11,7 @@ from hopweave.domains.news.chunks import chunk_articles
 from hopweave.domains.news.corpus import current_articles, current_extractions, entity_key
 from hopweave.sources.files import read_table
 from hopweave.streaming.feeds import replay, stream_files
-from tests.helpers import in_order, rows, values
+from tests.helpers import in_order, most_rows_made, rows, values
 
 ARTICLES = """fetch_id bigint, url string, outlet string, body string,
     extractions array<struct<entity: string, entity_type: string, relation: string, target: string, fact: string>>,
@@ -185,3 +185,26 @@ def test_walks_start_from_whole_names_of_any_length(frame, fetches):
     found = answers.answer_questions(questions, fetches(("p1", "Post", "", notes)))
     expected = [(0, "acme", 1), (1, "zed", 1), (2, None, None), (3, None, None)]
     assert rows(found, "question_id", "answer", "hops") == expected
+
+
+def test_a_common_word_does_not_pair_every_question_with_every_entity(spark, frame, fetches):
+    many = 400
+    notes = [note(f"E{number}", f"It sells item{number}.") for number in range(many)]
+    asked = [(number, "Post", "Times", f"Who sells item{number}?") for number in range(many)]
+    questions = frame("question_id bigint, outlet_a string, outlet_b string, question string", asked)
+    with most_rows_made(spark) as largest:
+        found = answers.answer_questions(questions, fetches(("p", "Post", "", notes), ("t", "Times", "", notes)))
+        assert dict(rows(found, "question_id", "answer")) == {number: f"e{number}" for number in range(many)}
+    assert largest() < 20 * many
+
+
+def test_a_question_put_to_several_pairs_of_outlets_draws_support_from_all(frame, fetches):
+    corpus = fetches(
+        ("p", "Post", "", [note("Acme", "red round"), note("Zed", "big old")]),
+        ("t", "Times", "", [note("Bolt", "flat green"), note("Zed", "loud fast")]),
+    )
+    text = "red round big old flat green loud fast"
+    asked = [(1, "Post", "Post", text), (1, "Times", "Times", text), (2, "Post", "Post", text)]
+    questions = frame("question_id bigint, outlet_a string, outlet_b string, question string", asked)
+    found = answers.answer_questions(questions, corpus)
+    assert rows(found, "question_id", "answer", "citations") == [*[(1, "zed", ["p", "t"])] * 2, (2, "acme", ["p"])]
