@@ -25,14 +25,18 @@ from hopweave.operators.joins import skew_join
 from hopweave.operators.ordered import running_sum, with_running
 from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage
+from hopweave.session import setting
 
 # A file with more than this outside its top-level lists and objects is no document of lists, and is unreadable.
 OUTLINE_BYTES = 64 << 20
+# Python is handed about this much text at a time, since it holds a batch several times over.
+BATCH_BYTES = 2 << 20
 
 _CHUNK = ["file", "split", "chunk"]
 _CHUNK_COLUMNS = "file string, split bigint, chunk bigint, data binary, quotes bigint, descents array<bigint>"
-_PIECES = "cuts bigint, pieces array<struct<place: bigint, inner: boolean, text: binary>>"
+_PIECES = "array<struct<place: bigint, inner: boolean, text: binary>>"
 _PIECE = pa.struct([("place", pa.int64()), ("inner", pa.bool_()), ("text", pa.binary())])
+_CUT_CHUNK = pa.struct([("cuts", pa.int64()), ("rims", pa.list_(_PIECE)), ("entries", pa.list_(_PIECE))])
 
 _IS_MARK = bytes(byte in b'"{}[],' for byte in range(256))
 _DESCENT = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)])
@@ -56,26 +60,27 @@ def read_json_records(spark: SparkSession, path: str, field: str, schema: str) -
 def read_json_lists(spark: SparkSession, path: str, field: str) -> JsonLists:
     """The JSON text of each entry of the top-level list `field`, numbered from 1 within its file.
 
-    A task holds a few thousand fragments or one entry at a time, and many tasks share a large file unless it is
+    A task works on about `BATCH_BYTES` or one entry at a time, and many tasks share a large file unless it is
     compressed as a whole. A file that is cut off, isn't one object or lacks the list is unreadable and has no entries.
     """
     ship_package(spark)
     fragments = spark.read.text(path, lineSep="{", recursiveFileLookup=True)
     fragments = fragments.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
-    chunks = stage(fragments.mapInArrow(_pack, _CHUNK_COLUMNS))
-    chunks = chunks.join(stage(_starting_states(chunks.drop("data"))), _CHUNK)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        chunks = stage(fragments.mapInArrow(_pack, _CHUNK_COLUMNS))
+        chunks = chunks.join(stage(_starting_states(chunks.drop("data"))), _CHUNK)
+        found = stage(chunks.select(*_CHUNK, _pieces().alias("found")).select(*_CHUNK, "found.*"))
 
-    rims = stage(chunks.select(*_CHUNK, _pieces(whole_entries=False).alias("found")).select(*_CHUNK, "found.*"))
     before = {"earlier_cuts": running_sum("cuts").before_row()}
-    numbering = stage(with_running(rims.drop("pieces"), before, order=_CHUNK[1:], by=["file"]).drop("cuts"))
+    numbering = stage(with_running(found.select(*_CHUNK, "cuts"), before, order=_CHUNK[1:], by=["file"]).drop("cuts"))
 
-    def in_slots(found: DataFrame) -> DataFrame:
-        pieces = found.join(numbering, _CHUNK).select(*_CHUNK, "earlier_cuts", F.inline("pieces"))
+    def in_slots(kind: str) -> DataFrame:
+        pieces = found.join(numbering, _CHUNK).select(*_CHUNK, "earlier_cuts", F.inline(kind))
         return pieces.withColumn("slot", F.expr("nvl(earlier_cuts, 0) + place"))
 
-    mended = stage(in_slots(rims).groupBy("file", "slot", "inner").agg(_concatenated(*_CHUNK[1:])))
+    mended = stage(in_slots("rims").groupBy("file", "slot", "inner").agg(_concatenated(*_CHUNK[1:])))
     spans = stage(_list_spans(mended.where("NOT inner"), field))
-    whole = in_slots(chunks.select(*_CHUNK, _pieces(whole_entries=True)["pieces"].alias("pieces")))
+    whole = in_slots("entries")
     slots = whole.selectExpr("file", "slot", "string(text) AS text").union(mended.where("inner").drop("inner"))
 
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
@@ -135,10 +140,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(pa.array, zip(*chunks, strict=True))), [*_CHUNK, "data", "quotes", "descents"])
 
 
-def _pieces(whole_entries: bool) -> Column:
-    """A chunk's number of `cuts`, and its `pieces` between them: the entries that lie wholly in it, or all the rest."""
+def _pieces() -> Column:
+    """A chunk's number of `cuts`, and the pieces between them: the `entries` that lie wholly in it, and the `rims`."""
 
-    def cut(data: bytes, in_string: int, depth: int) -> tuple[int, list[tuple]]:
+    def cut(data: bytes, in_string: int, depth: int) -> tuple[int, list[tuple], list[tuple]]:
         at, marks, quotes = _marks(data)
         unquoted = quotes % 2 == in_string
         at, marks = at[unquoted], marks[unquoted]
@@ -147,17 +152,17 @@ def _pieces(whole_entries: bool) -> Column:
         is_cut = (before + after == 3) | ((marks == ord(",")) & (after == 2))
         at, enters, leaves = at[is_cut], after[is_cut] == 2, before[is_cut] == 2
         starts, ends = [0, *(at + enters).tolist()], [*(at + 1 - leaves).tolist(), len(data)]
-        return len(at), [
-            (place, inner, data[starts[place] : ends[place]])
-            for place, inner in enumerate([depth >= 2, *enters.tolist()])
-            if (inner and 0 < place < len(at)) == whole_entries
-        ]
+        rims, entries = [], []
+        for place, inner in enumerate([depth >= 2, *enters.tolist()]):
+            kind = entries if inner and 0 < place < len(at) else rims
+            kind.append((place, inner, data[starts[place] : ends[place]]))
+        return len(at), rims, entries
 
     def cut_chunks(data: pa.Array, in_string: pa.Array, depth: pa.Array) -> pa.Array:
         found = list(map(cut, data.to_pylist(), in_string.to_pylist(), depth.to_pylist()))
-        return pa.array(found, pa.struct([("cuts", pa.int64()), ("pieces", pa.list_(_PIECE))]))
+        return pa.array(found, _CUT_CHUNK)
 
-    return F.arrow_udf(cut_chunks, _PIECES)("data", "in_string", "depth")
+    return F.arrow_udf(cut_chunks, f"cuts bigint, rims {_PIECES}, entries {_PIECES}")("data", "in_string", "depth")
 
 
 def _marks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

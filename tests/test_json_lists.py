@@ -3,6 +3,9 @@
 import gzip
 import json
 import random
+from functools import wraps
+
+from pyspark.sql import functions as F
 
 from hopweave.sources import json_lists
 from hopweave.sources.json_lists import read_json_lists, read_json_records
@@ -54,3 +57,22 @@ def test_a_large_file_is_shared_by_many_tasks_that_hold_little_of_it(spark, tmp_
     assert rows(found, *summary) == [(count, count - 1, [5])]
     ((splits, largest_chunk),) = rows(staged[0], "count(DISTINCT split)", "max(length(data))")
     assert splits > 15 and largest_chunk < size / 20
+
+
+def test_python_is_handed_little_at_a_time_however_much_a_task_reads(spark, tmp_path, monkeypatch):
+    arrow_udf, count = F.arrow_udf, 30_000
+
+    def watched_udf(function, result_type):
+        @wraps(function)
+        def watched(*columns):
+            if sum(column.nbytes for column in columns) > 8 << 20:
+                raise ValueError("too large a batch")
+            return function(*columns)
+
+        return arrow_udf(watched, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    document = json.dumps({"Items": [{"n": n, "note": "x" * 1_000} for n in range(1, count + 1)]})
+    (tmp_path / "large.json.gz").write_bytes(gzip.compress(document.encode()))
+    found = read_json_records(spark, str(tmp_path), "Items", "struct<n: int>")
+    assert rows(found, "count(*)", "count_if(record.n = record_no)") == [(count, count)]
