@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.functions.elements import element_id, path_text
+from hopweave.graph.adjacency import Adjacency
 from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph, directed
 from hopweave.graph.path_counts import count_trails
 from hopweave.graph.paths import paths
 from hopweave.graph.timely import earliest_arrivals, edges_after, edges_between
+from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import with_counts
 from hopweave.plans.staging import stage
 
@@ -36,16 +38,40 @@ def address_graph(transfers: DataFrame) -> PropertyGraph:
 
 def address_degrees(graph: PropertyGraph) -> DataFrame:
     """Each address with its numbers of outgoing and incoming transfers and of distinct counterparties."""
-    ends = graph.edge_rows("Transfer").selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, sent)")
+    layouts = [graph.adjacencies.get(("Transfer", direction)) for direction in ("out", "in")]
+    if all(layouts):
+        degrees = _degrees_in_place(*layouts)
+    else:
+        ends = "stack(2, src, dst, true, dst, src, false) AS (id, other, sent)"
+        degrees = _degrees(graph.edge_rows("Transfer").selectExpr(ends))
+    return with_counts(graph.vertices("Address"), degrees, "id").select(
+        F.col("id").alias("address"), element_id("Address", "id").alias("element_id"), "is_token", *degrees.columns[1:]
+    )
+
+
+def _degrees(ends: DataFrame) -> DataFrame:
     pairs = ends.groupBy("id", "other").agg(F.expr("count_if(sent) AS sent"), F.expr("count_if(NOT sent) AS received"))
-    degrees = pairs.groupBy("id").agg(
+    return pairs.groupBy("id").agg(
         F.sum("sent").alias("out_degree"),
         F.sum("received").alias("in_degree"),
         F.expr("count_if(other != id) AS neighbours"),
     )
-    return with_counts(graph.vertices("Address"), degrees, "id").select(
-        F.col("id").alias("address"), element_id("Address", "id").alias("element_id"), "is_token", *degrees.columns[1:]
-    )
+
+
+def _degrees_in_place(outward: Adjacency, inward: Adjacency) -> DataFrame:
+    """An address has the same bucket in both layouts, so only the edges of hubs, in either direction, are shuffled."""
+    layouts = {True: outward, False: inward}
+
+    def ends(edges: DataFrame, sent: bool) -> DataFrame:
+        return edges.selectExpr("src AS id", "dst AS other", f"{sent} AS sent")
+
+    ordinary = [ends(layout.ordinary, sent) for sent, layout in layouts.items()]
+    sliced = [ends(layout.hubs.edges, sent) for sent, layout in layouts.items() if layout.hubs]
+    if not sliced:
+        return _degrees(union_all(ordinary))
+    hubs = union_all(layout.hubs.sizes.selectExpr("_hub AS id") for layout in layouts.values() if layout.hubs)
+    at_hubs = union_all([*sliced, *(side.join(hubs, "id", "left_semi") for side in ordinary)])
+    return _degrees(union_all(side.join(hubs, "id", "left_anti") for side in ordinary)).union(_degrees(at_hubs))
 
 
 def _start(transfers: DataFrame, address: str) -> DataFrame:

@@ -42,7 +42,12 @@ class Adjacency(NamedTuple):
     @classmethod
     def of(cls, edges: DataFrame, table: str | None = None, buckets: int | None = None) -> "Adjacency":
         """Lay out the edges that have both ends: on scratch storage, or as the catalog `table` and `<table>_hubs`."""
-        staged = stage(edges.dropna(subset=["src", "dst"]))
+        return cls.of_staged(stage(edges.dropna(subset=["src", "dst"])), table, buckets)
+
+    @classmethod
+    def of_staged(cls, edges: DataFrame, table: str | None = None, buckets: int | None = None) -> "Adjacency":
+        """`of`, for edges that are rows of a staged copy already, and so need no further one."""
+        staged = edges.dropna(subset=["src", "dst"])
         degrees = staged.groupBy(F.expr("src AS _hub")).count()
 
         def stage_hubs(counts: DataFrame) -> DataFrame:

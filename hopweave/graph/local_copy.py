@@ -5,7 +5,7 @@ from hopweave.graph.adjacency import Adjacency
 from hopweave.graph.model import Direction, PropertyGraph, directed
 from hopweave.operators.dedup import number_copies
 from hopweave.plans.concurrency import run_each
-from hopweave.plans.staging import stage
+from hopweave.plans.staging import stage_compactly
 from hopweave.session import shuffle_partitions
 from hopweave.sinks.catalog import publish_bucketed
 
@@ -36,9 +36,9 @@ def _copy_edges(graph: PropertyGraph, label: str, namespace: str, buckets: int |
     if "id" not in rows.columns:
         numbered = number_copies(rows, "_copy")
         rows = numbered.select(*rows.columns, stable_id(*numbered.columns).alias("id"))
-    rows, buckets = stage(rows), buckets or shuffle_partitions(rows.sparkSession)
+    rows, buckets = stage_compactly(rows), buckets or shuffle_partitions(rows.sparkSession)
 
     def lay_out(direction: Direction) -> Adjacency:
-        return Adjacency.of(directed(rows, direction), f"{namespace}.{label}_{direction}", buckets)
+        return Adjacency.of_staged(directed(rows, direction), f"{namespace}.{label}_{direction}", buckets)
 
     return run_each(rows.sparkSession, lay_out, _DIRECTIONS)

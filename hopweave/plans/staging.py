@@ -19,6 +19,8 @@ from hopweave.sources.folders import Folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A staged copy is read only by the job that has just waited for it.
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# For whole tables. Unlike the default codec, this one also shrinks text without repeats, such as hexadecimal keys.
+COMPACT = {"compression": "zstd"}
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -93,8 +95,8 @@ def staged_briefly(frame: DataFrame, release: bool = False) -> Iterator[DataFram
         yield copy
 
 
-def _copy(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    frame.write.options(**_NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
+def _copy(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    frame.write.options(**_NO_SUCCESS_FILE, **options).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -107,6 +109,12 @@ def stage_and_release(frame: DataFrame) -> DataFrame:
         return stage(frame.select("*"))
 
 
+def stage_compactly(frame: DataFrame) -> DataFrame:
+    """Like `stage_and_release`, for a copy so large that its space matters more than the time to compress it."""
+    with setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return _copy(frame.select("*"), scratch_path(frame.sparkSession, "stage"), **COMPACT)
+
+
 def measured(
     materialise: Callable[[DataFrame], DataFrame], frame: DataFrame, measure: Column
 ) -> tuple[DataFrame, Any]:

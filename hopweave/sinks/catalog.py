@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from hopweave.functions.columns import sql_name, sql_text
-from hopweave.plans.staging import scratch_path, unique_name
+from hopweave.plans.staging import COMPACT, scratch_path, unique_name
 from hopweave.session import shuffle_partitions
 from hopweave.sinks.store import BATCH, TableStore
 from hopweave.sources.folders import Folder
@@ -131,7 +131,7 @@ def publish_bucketed(frame: DataFrame, name: str, key: str | list[str], buckets:
     buckets = buckets or shuffle_partitions(spark)
     columns = [key] if isinstance(key, str) else key
     writer = frame.hint("rebalance", *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
-    writer.saveAsTable(name, format="parquet", path=_new_folder(spark, name))
+    writer.saveAsTable(name, format="parquet", path=_new_folder(spark, name), **COMPACT)
     return spark.table(name)
 
 

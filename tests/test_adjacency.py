@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopweave import Match, PropertyGraph
+from hopweave.domains.tokens.flows import address_degrees
 from hopweave.graph import adjacency
 from hopweave.graph.adjacency import Adjacency
 from hopweave.graph.levels import Level
 from hopweave.graph.local_copy import copy_graph
+from hopweave.plans import staging
 from hopweave.sinks.catalog import scratch_namespace
 from tests.helpers import largest_task_share, plan, rows, tables_moved
 
@@ -47,3 +49,21 @@ def test_inward_and_later_hops_leave_the_edges_of_a_local_copy_in_place(spark, f
     assert rows(found) == rows(pattern(graph))
     assert spark.table(f"{namespace}.to_in_hubs").select(F.input_file_name()).distinct().count() > 4
     assert tables_moved(copy.edge_rows("to").join(copy.vertices("V").toDF("dst"), "dst")) != []
+
+
+@pytest.mark.parametrize("edges_per_slice", [4, 10_000])
+def test_degrees_of_a_local_copy_take_one_staged_copy_and_shuffle_only_hubs(spark, fans, monkeypatch, edges_per_slice):
+    monkeypatch.setattr(adjacency, "EDGES_PER_SLICE", edges_per_slice)
+    copied, write = [], staging._copy
+    monkeypatch.setattr(staging, "_copy", lambda rows, *args, **how: copied.append(rows) or write(rows, *args, **how))
+    # Vertex 7 is a hub in one direction only, and has a loop, a parallel edge and a neighbour on both sides.
+    edges = fans.union(spark.range(5, 15).selectExpr("id", "7L"))
+    graph = PropertyGraph().add_vertices("Address", spark.range(82).selectExpr("id", "id > 80 AS is_token"), "id")
+    graph.add_edges("Transfer", edges, ("Address", "src"), ("Address", "dst"))
+
+    found = address_degrees(copy_graph(graph, scratch_namespace(spark, "copy")))
+    shuffles = [step for step in plan(found).split("\n\n") if ") Exchange" in step]
+    assert sum("other#" in step for step in shuffles) == (edges_per_slice == 4)
+    assert sum("dst" in frame.columns for frame in copied) == 1
+    assert rows(found) == rows(address_degrees(graph))
+    assert rows(found.where("address = 7"), "out_degree", "in_degree", "neighbours") == [(3, 12, 10)]
