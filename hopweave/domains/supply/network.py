@@ -10,7 +10,7 @@ from hopweave.graph.match import Match
 from hopweave.graph.model import PropertyGraph
 from hopweave.operators.distinct import count_two_hop_ends
 from hopweave.operators.joins import co_members, keep_known, skew_join, with_counts
-from hopweave.plans.staging import checkpoint
+from hopweave.plans.staging import checkpoint, stage_and_release
 from hopweave.sources.files import Tables
 
 
@@ -46,10 +46,10 @@ def supply_graph(table: Tables, lines: DataFrame) -> PropertyGraph:
 
 def failure_impact(graph: PropertyGraph) -> DataFrame:
     """For each supplier: its parts, the orders that use any of them, their customers, and the chains to those."""
-    supplies = checkpoint(graph.edges("SUPPLIES").selectExpr("src", "dst AS via"))
+    supplies = stage_and_release(graph.edges("SUPPLIES").selectExpr("src", "dst AS via"))
     placed = graph.edges("PLACED_BY").selectExpr("src", "dst AS customer")
     uses = skew_join(graph.edges("USES"), placed, "src", "left")
-    uses = checkpoint(uses.selectExpr("dst AS via", "src AS dst", "customer"))
+    uses = stage_and_release(uses.selectExpr("dst AS via", "src AS dst", "customer"))
 
     chains = with_counts(supplies, uses.groupBy("via").agg(F.count("customer").alias("paths")), "via")
     buyers = uses.selectExpr("via", "customer AS dst")

@@ -1,37 +1,76 @@
-"""Exact counts of distinct two-hop neighbours, without listing the pairs that pass through a hub."""
+"""Exact counts of distinct two-hop neighbours, without a row per pair of source and end."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopweave.operators.joins import skew_join, tiled_join, with_counts
-from hopweave.plans.staging import checkpoint, stage
+from hopweave.operators.dedup import union_all
+from hopweave.operators.joins import skew_join, with_counts
+from hopweave.operators.ordered import running_sum, with_running
+from hopweave.plans.shipping import ship_package
+from hopweave.plans.staging import measured, stage, stage_and_release
 
-# A middle vertex whose ends take more 64-bit words than this is a hub.
+# A middle vertex whose ends take more words than this, at one each, is a hub.
 HUB_WORDS = 100
+# A task unites about this many ends at a time, and no row lists many more than that.
+ENDS_PER_TILE = 1 << 23
+ENDS_PER_LIST = 10_000
+
+# What it costs a task to handle one more class of sources, in ends.
+_CLASS_COST = 100
+# A wave shuffles about this many ends per row of the input.
+_ENDS_PER_INPUT_ROW = 4
+# Within a block, an `owner` of ends is the number of a core and, in these low bits, that of a class, or 0 for the core.
+_CLASS_BITS = 32
+
+_BLOCK = ["slices", "block"]
 
 
 def count_two_hop_ends(first: DataFrame, second: DataFrame) -> DataFrame:
     """Per `src`, the number `ends` of distinct `dst` reached over `first` (src, via) and `second` (via, dst).
 
-    `dst` must be a whole number, since ends are kept as bitmaps. Sources with the same middle vertices count as one.
-    The hubs among those are a source's `core`, whose ends are united once for all sources that have it. Only what the
-    other middle vertices add is listed per source, at `HUB_WORDS` rows a link at most. So beyond its input, the work
-    grows with the number of different cores, not with that of sources.
+    `dst` must be a whole number. Sources with the same middle vertices are one `class`, and the hubs among those are
+    its `core`. Classes are packed into blocks of equal work. A block is sent the list of each middle vertex that it
+    uses once, however many of its sources share it, unites the ends of each core once, and returns only counts. Blocks
+    of classes that reach more than a task should hold are cut into `slices` by end. The lists travel in waves, so the
+    disk in use stays in proportion to the input. `second` is read twice, so materialise it first if it is costly.
     """
-    bitmaps = checkpoint(_bitmaps(second.select("via", "dst").dropna()))
-    middles = bitmaps.groupBy("via").agg(F.expr(f"count(*) > {HUB_WORDS} AS is_hub"))
-    links = checkpoint(skew_join(first.select("src", "via").distinct(), middles, "via"))
-    digests = set_digest("via").alias("class"), set_digest("via", where="is_hub").alias("core")
-    sources = checkpoint(links.groupBy("src").agg(*digests))
-    members = checkpoint(skew_join(links, sources.groupBy("class", "core").agg(F.min("src").alias("src")), "src"))
-
-    hubs = members.where("is_hub").select("core", "via").distinct()
-    known = stage(tiled_join(hubs, bitmaps, ["via"]).groupBy("core", "word").agg(F.bit_or("bits").alias("known")))
-    shared = known.groupBy("core").agg(F.expr("sum(bit_count(known)) AS shared"))
-    reached = skew_join(members.where("NOT is_hub"), bitmaps, "via").groupBy("class", "core", "word")
-    beside = skew_join(reached.agg(F.bit_or("bits").alias("bits")), known, ["core", "word"], "left")
-    added = beside.groupBy("class").agg(F.expr("sum(bit_count(bits & ~nvl(known, 0))) AS added"))
-    return with_counts(with_counts(sources, shared, "core"), added, "class").selectExpr("src", "shared + added AS ends")
+    ship_package(first.sparkSession)
+    second = second.select("via", "dst").dropna()
+    sizes = second.groupBy("via").agg(F.count("*").alias("size"), F.expr("count(try_cast(dst AS int)) AS narrow"))
+    totals = F.expr("array(nvl(sum(size), 0), nvl(sum(narrow), 0))")
+    sizes, (all_ends, narrow_ends) = measured(lambda rows: stage_and_release(rows.drop("narrow")), sizes, totals)
+    links = skew_join(first.select("src", "via").distinct(), sizes, "via")
+    links, (all_links, work) = measured(stage_and_release, links, F.expr("array(count(*), nvl(sum(size), 0))"))
+
+    sources = links.groupBy("src").agg(
+        set_digest("via").alias("class"),
+        set_digest("via", where=f"size > {HUB_WORDS}").alias("core"),
+        F.expr(f"sum(if(size > {HUB_WORDS}, size, 0)) AS core_work"),
+        F.expr(f"sum(if(size > {HUB_WORDS}, 0, size)) AS own_work"),
+        F.min("via").alias("least_via"),
+    )
+    sources = stage(sources)
+    classes = stage(_in_blocks(sources.dropna(subset="src"), work + _CLASS_COST * all_links))
+    requests, sent = measured(stage_and_release, _requests(links, classes), F.expr("nvl(sum(size), 0)"))
+    ends = second.withColumn("dst", F.col("dst").cast("int") if narrow_ends == all_ends else _as_word(second))
+    lists = stage_and_release(_lists(ends, requests))
+
+    waves = sent // max(_ENDS_PER_INPUT_ROW * (all_links + all_ends), ENDS_PER_TILE) + 1
+    counted = []
+    for wave in range(waves):
+        tiles = skew_join(requests.where(f"block % {waves} = {wave}"), lists, ["via", "slices"])
+        tiles = tiles.select(*_BLOCK, "slice", "owners", "ends").groupBy(*_BLOCK, "slice")
+        counts = tiles.applyInArrow(_count_tile, "slices bigint, block bigint, owner bigint, ends bigint")
+        counted.append(stage_and_release(counts))
+    counts = union_all(counted).groupBy(*_BLOCK, "owner").sum("ends")
+    classes = with_counts(classes, counts.toDF(*_BLOCK, "core_owner", "shared"), [*_BLOCK, "core_owner"])
+    classes = with_counts(classes, counts.toDF(*_BLOCK, "owner", "added"), [*_BLOCK, "owner"])
+    return with_counts(sources, classes.selectExpr("class", "shared + added AS ends"), "class").select("src", "ends")
 
 
 def set_digest(column: str, where: str = "true") -> Column:
@@ -39,7 +78,84 @@ def set_digest(column: str, where: str = "true") -> Column:
     return F.struct(*[F.expr(f"bit_xor(if({where}, xxhash64({seed}, {column}), 0))") for seed in (0, 1)])
 
 
-def _bitmaps(second: DataFrame) -> DataFrame:
-    """The ends of each `via` as the `bits` of numbered 64-bit `word`s."""
-    words = second.groupBy("via", F.expr("(dst - pmod(dst, 64)) div 64 AS word"))
-    return words.agg(F.expr("bit_or(shiftleft(1L, int(pmod(dst, 64)))) AS bits"))
+def _as_word(second: DataFrame) -> Column:
+    """`dst` as a bigint. Unsigned 64-bit numbers, which Spark holds as decimals, wrap around."""
+    if second.schema["dst"].dataType.typeName() != "decimal":
+        return F.col("dst").cast("bigint")
+    return F.expr(f"bigint(if(dst >= {1 << 63}, dst - {1 << 64}, dst))")
+
+
+def _in_blocks(sources: DataFrame, most_work: int) -> DataFrame:
+    """Each class with one `src`, its block, its numbers as an owner there, and whether it `leads` its core there.
+
+    Classes of one core lie side by side, and among them those with the same least middle vertex, which tend to share
+    others. The order affects only how much is sent.
+    """
+    classes = sources.groupBy("class", "core", "core_work", "own_work", "least_via").agg(F.min("src").alias("src"))
+    classes = classes.withColumn("slices", _parts("core_work + own_work", ENDS_PER_TILE))
+    if most_work <= ENDS_PER_TILE:
+        classes = classes.withColumn("block", F.lit(0).cast("bigint"))
+    else:
+        classes = skew_join(classes, classes.groupBy("slices", "core").count(), ["slices", "core"])
+        earlier = {"earlier": running_sum(f"own_work + core_work div count + {_CLASS_COST}").before_row()}
+        classes = with_running(classes, earlier, order=["core", "least_via", "class"], by=["slices"])
+        classes = classes.withColumn("block", F.expr(f"nvl(earlier, 0) div (slices * {ENDS_PER_TILE})"))
+    by_core = Window.partitionBy(*_BLOCK).orderBy("core")
+    core_owner = F.shiftleft(F.dense_rank().over(by_core).cast("bigint"), _CLASS_BITS)
+    number = F.row_number().over(by_core.orderBy("core", "class"))
+    return classes.select(
+        "class",
+        "src",
+        *_BLOCK,
+        core_owner.alias("core_owner"),
+        (core_owner + number).alias("owner"),
+        (number == F.rank().over(by_core)).alias("leads"),
+    )
+
+
+def _parts(amount: str, per_part: int) -> Column:
+    """A power of two, so that of two such numbers one divides the other."""
+    return F.expr(f"shiftleft(1L, int(ceil(log2(greatest(({amount}) / {per_part}, 1)))))")
+
+
+def _requests(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The `owners` that want the ends of a `via` in a block. A block that has more slices lists them in more rows."""
+    members = skew_join(links, classes.drop("class"), "src").where(f"leads OR size <= {HUB_WORDS}")
+    owned = members.withColumn("owner", F.expr(f"if(size > {HUB_WORDS}, core_owner, owner)"))
+    wanted = owned.groupBy(*_BLOCK, "via", "size", F.expr("pmod(xxhash64(owner), slices) AS part"))
+    return wanted.agg(F.collect_list("owner").alias("owners")).drop("part")
+
+
+def _lists(second: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct `ends` of each `via` and `slice`, in lists of bounded length, for each number of `slices` in use."""
+    cut = requests.where(f"slices > 1 OR size > {ENDS_PER_LIST}").groupBy("via", "size")
+    cuts = stage(cut.agg(F.collect_set("slices").alias("cuts")))
+    ends = skew_join(second, cuts, "via", "left")
+    ends = ends.withColumn("slices", F.expr("explode(if(cuts IS NULL, array(1L), array_union(cuts, array(1L))))"))
+    piece = F.pmod(F.xxhash64("dst"), F.greatest("slices", _parts("size", ENDS_PER_LIST)))
+    lists = ends.groupBy("via", "slices", piece.alias("piece")).agg(F.collect_set("dst").alias("ends"))
+    return lists.selectExpr("via", "slices", "piece % slices AS slice", "ends")
+
+
+def _count_tile(tile: pa.Table) -> pa.Table:
+    """The number of distinct ends of each core, and of those that each class adds to its core's."""
+    owners, counts, core, known = [], [], None, None
+    for owner, ends in _ends_by_owner(tile):
+        if owner % (1 << _CLASS_BITS) == 0:
+            core, known = owner >> _CLASS_BITS, ends
+        elif owner >> _CLASS_BITS == core:
+            ends = ends[known.take(known.searchsorted(ends), mode="clip") != ends]
+        owners.append(owner)
+        counts.append(len(ends))
+    block = {name: pa.repeat(tile[name][0], len(owners)) for name in _BLOCK}
+    return pa.table({**block, "owner": owners, "ends": counts})
+
+
+def _ends_by_owner(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The owners in rising order, which puts a core before its classes, each with its sorted, distinct ends."""
+    owners, lists = pc.list_flatten(tile["owners"]).to_numpy(), tile["ends"].combine_chunks()
+    order = np.argsort(owners, kind="stable")
+    wanted = pc.list_parent_indices(tile["owners"].combine_chunks()).take(order)
+    for owner, first, count in zip(*np.unique(owners[order], return_index=True, return_counts=True), strict=True):
+        ends = np.sort(lists.take(wanted.slice(first, count)).values.to_numpy())
+        yield int(owner), ends[np.concatenate([[True], ends[1:] != ends[:-1]])]

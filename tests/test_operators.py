@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from contextlib import ExitStack
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -180,6 +181,31 @@ def test_sources_that_share_several_hubs_are_not_paired_with_their_ends(spark):
     assert largest() <= 4 * many
 
 
+def test_two_hop_counts_through_ordinary_vertices_make_no_row_per_path(spark):
+    sources, middles, ends = 200, 1_000, 50
+    first = spark.range(sources).selectExpr("id AS src", "explode(sequence(4 * id, 4 * id + 99)) AS via")
+    second = spark.range(middles * ends).selectExpr(f"id % {middles} AS via", "1000 * id AS dst")
+    with most_rows_made(spark) as largest:
+        assert rows(count_two_hop_ends(first, second).groupBy("ends").count()) == [(100 * ends, sources)]
+    assert largest() <= middles * ends
+
+
+@pytest.mark.parametrize(("kind", "step"), [("bigint", -(1 << 40)), ("decimal(20,0)", Decimal(1 << 56))])
+def test_two_hop_counts_are_the_same_in_many_blocks_slices_and_waves(frame, monkeypatch, kind, step):
+    for name, value in {"HUB_WORDS": 20, "ENDS_PER_TILE": 150, "ENDS_PER_LIST": 16}.items():
+        monkeypatch.setattr(distinct, name, value)
+    chance = random.Random(4)
+    first = [(chance.randrange(60), chance.choice([chance.randrange(3), chance.randrange(50)])) for _ in range(300)]
+    second = [(chance.randrange(chance.choice([3, 50])), step * chance.randrange(256)) for _ in range(700)]
+    ends = defaultdict(set)
+    for src, via in first:
+        ends[src] |= {dst for start, dst in second if start == via}
+    found = count_two_hop_ends(
+        frame("src int, via int", [*first, (1, None)]), frame(f"via int, dst {kind}", [*second, (1, None)])
+    )
+    assert dict(rows(found)) == {src: len(reached) for src, reached in ends.items() if reached}
+
+
 def test_overlapping_changes_of_a_setting_are_undone(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, earlier, later = spark.conf.get(name), ExitStack(), ExitStack()
