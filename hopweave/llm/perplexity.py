@@ -3,10 +3,11 @@
 The model counts every word and trigram of all trusted text and stays a sharded table; only arrays over the frequent
 words are collected and broadcast. Scoring joins the documents' trigrams with those shards. Both sides travel as
 compressed blocks, at about four bytes a trigram plus eight for each word in it that goes by its hash. The partial
-costs come back as lists, one per receiving task.
+costs come back as blocks too, and become rows only once they are added up per text.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -19,17 +20,18 @@ from pyspark.sql import functions as F
 
 from hopweave.llm import blocks
 from hopweave.llm import kneser_ney as kn
-from hopweave.llm.batches import chunks, group_sums, list_array, mix, offsets_of, run_offsets, small_batches
+from hopweave.llm.batches import chunks, group_sums, mix, offsets_of, run_offsets, small_batches
 from hopweave.llm.columns import spare_name
 from hopweave.operators.dedup import union_all
 from hopweave.operators.joins import skew_join
 from hopweave.plans.shipping import ship_package
 from hopweave.plans.staging import stage, stage_and_release, staged_briefly
+from hopweave.session import shuffle_partitions
 
 # The kinds of blocks, in the order in which a shard's task reads them.
 _TRIGRAMS, _SPLIT_BIGRAMS, _RARE_WORDS, _REQUEST = range(4)
 _BLOCK_ROWS = "shard int, lane int, kind int, block binary"
-_REPLY_ROWS = "inbox int, reference array<bigint>, cost array<bigint>, words array<bigint>"
+_REPLY_ROWS = "inbox int, block binary"
 # Larger than usual, since blocks compress better the more trigrams they hold.
 _CHUNK_BYTES = 4 << 20
 # Costs are added up as whole numbers, so that the sum doesn't depend on the order of its terms.
@@ -40,8 +42,13 @@ _LOAD_SAMPLE = 0.02
 _REQUESTS_PER_SHARD_TOKEN = 4
 # The answers to this many requests are sent back together.
 _ANSWERS_PER_REPLY = 256
-# The counts that a shard gets from the others are packed in this many parts, so no task holds them all as rows.
+# An inbox adds up the replies to about this many texts at most.
+_TEXTS_PER_INBOX = 1 << 19
+# Naming a text to a shard and getting its reply takes about the space of this many trigrams.
+_TRIGRAMS_PER_VISIT = 3
+# The counts that a shard gets from the others are looked up in at least this many parts, of about that many at most.
 _PARTS_PER_SHARD = 16
+_COUNTS_PER_PART = 1 << 20
 
 
 class TrigramModel(NamedTuple):
@@ -52,8 +59,20 @@ class TrigramModel(NamedTuple):
     shards: DataFrame
 
 
+class _Load(NamedTuple):
+    """How scoring is spread: over `waves`, over the `lanes` of each busy shard, and over `inboxes` for the replies."""
+
+    waves: int
+    lanes: dict[int, int]
+    inboxes: int
+
+
 def train_trigram_model(
-    trusted: DataFrame, text: str = "text", broadcast_words: int = 200_000, shard_tokens: int = 1 << 20
+    trusted: DataFrame,
+    text: str = "text",
+    broadcast_words: int = 200_000,
+    shard_tokens: int = 1 << 20,
+    lifetime: ExitStack | None = None,
 ) -> TrigramModel:
     """Count the trigrams of all whole texts of `trusted`, without pruning. `trusted` is read twice.
 
@@ -61,26 +80,30 @@ def train_trigram_model(
     the others go by their hashes and have their counts in the shards, which costs space and changes no result. Only
     words that `trusted` lacks are unknown. A shard holds the trigrams of about `shard_tokens` tokens. Null and blank
     texts add nothing and repeated texts count each time. Without any trusted text, all words are equally likely.
+    The model's tables last until `lifetime` is closed, or else until the application ends.
     """
     if broadcast_words + kn.RESERVED_IDS > kn.HASHED:
         raise ValueError(f"broadcast_words can be {kn.HASHED - kn.RESERVED_IDS} at most")
     ship_package(trusted.sparkSession)
     texts, context = trusted.select(F.col(text).alias("text")), trusted.sparkSession.sparkContext
+
+    def keep(table: DataFrame) -> DataFrame:
+        return lifetime.enter_context(staged_briefly(table, release=True)) if lifetime else stage_and_release(table)
+
     with small_batches(trusted, _CHUNK_BYTES):
         known = _learn_vocabulary(texts, broadcast_words, shard_tokens)
         vocabulary = context.broadcast(known)
-        trigrams = stage_and_release(_count_trigrams(texts, vocabulary))
+        trigrams = keep(_count_trigrams(texts, vocabulary))
     with staged_briefly(_summarise(trigrams, vocabulary)) as summary:
-        shared = summary.where("middle >= 0").groupBy("middle", "word").agg(F.sum("count").alias("count"))
-        shared = stage_and_release(shared)
+        shared = keep(summary.where("middle >= 0").groupBy("middle", "word").agg(F.sum("count").alias("count")))
         complete = union_all([summary.where("middle < 0"), shared.withColumns({"n": F.lit(2), "times": F.lit(1)})])
-        endings = complete.where("n = 2").groupBy("word").agg(F.sum("times").alias("continuations"))
-        endings = stage_and_release(endings)
+        endings = keep(complete.where("n = 2").groupBy("word").agg(F.sum("times").alias("continuations")))
         smoothing = _smoothing(complete, endings, shared, len(known.stretches) - 1)
-    shards = [trigrams, _fetch(shared, trigrams, lambda grams: vocabulary.value.split_bigrams(grams), _SPLIT_BIGRAMS)]
+    bigrams = _fetch(shared, trigrams, lambda grams: vocabulary.value.split_bigrams(grams), _SPLIT_BIGRAMS)
+    shards = [trigrams, keep(bigrams)]
     if known.rare_words:
         rare = endings.where(F.col("word") >= kn.HASHED)
-        shards.append(_fetch(rare, trigrams, lambda grams: grams[grams >= kn.HASHED][None], _RARE_WORDS))
+        shards.append(keep(_fetch(rare, trigrams, lambda grams: grams[grams >= kn.HASHED][None], _RARE_WORDS)))
     return TrigramModel(vocabulary, context.broadcast(smoothing), union_all(shards))
 
 
@@ -90,8 +113,10 @@ def with_perplexity(
     """Add `bits_per_word`, to three decimals, and `perplexity`, two to that power. The end of a text is a word too.
 
     Every trigram of every whole text is scored. The corpus goes through the join in `waves` parts, one after the
-    other, which divides the shuffle space needed and changes no result. `key` only spreads copies over tasks, so it
-    may be null or repeated; equal texts get equal results. Texts without a word get null.
+    other, which divides the shuffle space needed and changes no result. Where the model is so large that a text has
+    few trigrams in each shard, replies take much of that space, and there are up to four times as many parts. `key`
+    only spreads copies over tasks, so it may be null or repeated; equal texts get equal results. Texts without a word
+    get null.
     """
     return _with_scores(docs, _scores(docs, model, waves, key, text), key, text)
 
@@ -108,18 +133,19 @@ def with_held_out_perplexity(
         raise ValueError("holding texts out takes at least two folds")
     fold, scores = F.pmod(F.xxhash64(text), folds), []
     for number in range(folds):
-        with staged_briefly(trusted.where(fold != number).select(text), release=True) as others:
-            model = train_trigram_model(others, text)
-        scores.append(_scores(docs.where(fold == number), model, waves, key, text))
+        with ExitStack() as lifetime:
+            with staged_briefly(trusted.where(fold != number).select(text), release=True) as others:
+                model = train_trigram_model(others, text, lifetime=lifetime)
+            scores.append(_scores(docs.where(fold == number), model, waves, key, text))
     return _with_scores(docs, union_all(scores), key, text)
 
 
 def _scores(docs: DataFrame, model: TrigramModel, waves: int, key: str, text: str) -> DataFrame:
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("reference"))
-    parts = [texts.where(F.pmod("reference", waves) == wave) for wave in range(waves)]
     with small_batches(docs, _CHUNK_BYTES):
-        lanes = _lanes(texts, model.vocabulary, waves)
-        return union_all(stage_and_release(_score(part, model, lanes)) for part in parts)
+        load = _load(texts, model.vocabulary, waves)
+        parts = [texts.where(F.pmod("reference", load.waves) == wave) for wave in range(load.waves)]
+        return union_all(stage_and_release(_score(part, model, load)) for part in parts)
 
 
 def _with_scores(docs: DataFrame, scores: DataFrame, key: str, text: str) -> DataFrame:
@@ -284,44 +310,73 @@ def _split_words(bigrams: DataFrame, discounts: np.ndarray) -> kn.SplitWords:
 
 
 def _fetch(counts: DataFrame, trigrams: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], kind: int) -> DataFrame:
-    """Blocks that give each shard the `counts` (words, then a number) of the n-grams `wanted` for its own trigrams."""
-    words = counts.columns[:-1]
+    """Blocks that give each shard the `counts` (words, then a number) of the n-grams `wanted` for its own trigrams.
 
-    def list_wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, _, _, block in _tuples(batches):
-            ngrams, times = kn.count_ngrams(wanted(_unpack_counts(block)[0]))
-            yield pa.record_batch([np.full(len(times), shard, np.int32), *ngrams], ["shard", *words])
+    A large model wants up to two n-grams per trigram, so both sides meet as blocks, in lanes hashed from the n-grams.
+    """
+    n, lanes = len(counts.columns) - 1, max(_PARTS_PER_SHARD, counts.count() // _COUNTS_PER_PART + 1)
 
-    def pack(found: pa.Table) -> pa.Table:
-        *ngrams, numbers = (found[name].to_numpy() for name in (*words, "count"))
-        block = _pack_counts(*kn.count_ngrams(np.stack(ngrams), numbers))
-        return pa.table(_block_rows([(found["shard"][0].as_py(), 0, kind, block)]))
+    def in_lanes(shard: int, block_kind: int, ngrams: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        parts = _by_shard(mix(mix(ngrams[0].view(np.uint64)) + ngrams[-1].view(np.uint64)) % np.uint64(lanes))
+        return _block_rows((shard, lane, block_kind, _pack_counts(ngrams[:, own], numbers[own])) for lane, own in parts)
 
-    listed = trigrams.mapInArrow(list_wanted, ", ".join(["shard int", *(f"{word} bigint" for word in words)]))
-    found = skew_join(listed, counts.toDF(*words, "count"), words)
-    parts = found.withColumn("part", F.pmod(F.hash(*words), _PARTS_PER_SHARD)).groupBy("shard", "part")
-    return stage_and_release(parts.applyInArrow(pack, _BLOCK_ROWS))
+    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *ngrams, numbers = (column.to_numpy() for column in batch.columns)
+            yield in_lanes(0, kind, *kn.count_ngrams(np.stack(ngrams), numbers))
 
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, _, _, block in _tuples(batches):
+            ngrams, times = kn.count_ngrams(wanted(_unpack_counts(block)[0]))
+            yield in_lanes(shard, _REQUEST, ngrams, np.zeros_like(times))
 
-def _lanes(texts: DataFrame, vocabulary: Broadcast, waves: int) -> dict[int, int]:
-    """Over how many tasks the requests to each busy shard are spread. Each of them gets a copy of the shard."""
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lane in groupby(_tuples(batches), lambda row: row[1]):
+            offered, index = [], None
+            for shard, _, block_kind, block in lane:
+                if block_kind != _REQUEST:
+                    offered.append(_unpack_counts(block))
+                elif offered:
+                    if index is None:
+                        known, numbers = kn.merge_counts(offered, n)
+                        index = pd.MultiIndex.from_arrays(list(known))
+                    ngrams, _ = _unpack_counts(block)
+                    at = index.get_indexer(pd.MultiIndex.from_arrays(list(ngrams)))
+                    if (found := at >= 0).any():
+                        yield _block_rows([(shard, 0, kind, _pack_counts(ngrams[:, found], numbers[at[found]]))])
+
+    both = counts.mapInArrow(offer, _BLOCK_ROWS).unionByName(trigrams.mapInArrow(ask, _BLOCK_ROWS))
+    return both.repartition("lane").sortWithinPartitions("lane", "kind").mapInArrow(answer, _BLOCK_ROWS)
+
+
+def _load(texts: DataFrame, vocabulary: Broadcast, waves: int) -> _Load:
+    """Plan from a sample of the texts. Each lane of a shard is a task that gets a copy of it."""
 
     def count_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (chunk,) in _text_chunks(batches):
-            grams, _ = vocabulary.value.trigrams(chunk)
-            shards, requests = np.unique(vocabulary.value.shards(grams), return_counts=True)
-            yield pa.record_batch({"shard": shards, "requests": requests})
-
-    sampled = texts.select("text").sample(_LOAD_SAMPLE, 0).mapInArrow(count_requests, "shard bigint, requests bigint")
+            grams, text_of = vocabulary.value.trigrams(chunk)
+            begins = grams[0] == kn.BOUNDARY
+            counts = [
+                (shard, len(own), len(run_offsets(text_of[own])) - 1, begins[own].sum())
+                for shard, own in _by_shard(vocabulary.value.shards(grams))
+            ]
+            yield pa.record_batch(list(np.array(counts, np.int64).reshape(-1, len(names)).T), names)
+
+    names = ["shard", "requests", "visits", "texts"]
+    sampled = texts.select("text").sample(_LOAD_SAMPLE, 0)
+    sampled = sampled.mapInArrow(count_requests, ", ".join(f"{name} bigint" for name in names))
+    per_shard = stage(sampled.groupBy("shard").agg(*(F.sum(name).alias(name) for name in names[1:])))
+    requests, visits, askers = per_shard.selectExpr(*(f"nvl(sum({name}), 0)" for name in names[1:])).first()
+    waves += waves * _TRIGRAMS_PER_VISIT * visits // max(requests, 1)
     per_lane = _LOAD_SAMPLE * waves * _REQUESTS_PER_SHARD_TOKEN * vocabulary.value.shard_tokens
-    lanes = sampled.groupBy("shard").agg(F.ceil(F.sum("requests") / per_lane).alias("lanes"))
-    return dict(lanes.where("lanes > 1").collect())
+    lanes = per_shard.select("shard", F.ceil(F.col("requests") / per_lane).alias("lanes")).where("lanes > 1")
+    inboxes = max(shuffle_partitions(texts.sparkSession), int(askers / _LOAD_SAMPLE / waves) // _TEXTS_PER_INBOX + 1)
+    return _Load(waves, dict(lanes.collect()), inboxes)
 
 
-def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> DataFrame:
+def _score(texts: DataFrame, model: TrigramModel, load: _Load) -> DataFrame:
     """`bits` per word for each `reference`. Repeated rows add to both terms of the ratio, and so leave it alone."""
-    vocabulary, smoothing = model.vocabulary, model.smoothing
-    inboxes = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vocabulary, smoothing, lanes, inboxes = model.vocabulary, model.smoothing, load.lanes, load.inboxes
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, references in _text_chunks(batches):
@@ -347,9 +402,9 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: dict[int, int]) -> Data
     both = model.shards.mapInArrow(copy_to_lanes, _BLOCK_ROWS).unionByName(texts.mapInArrow(ask, _BLOCK_ROWS))
     joined = both.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "kind")
     # An inbox has all replies to its texts, so they are added up without another shuffle.
-    replies = joined.mapInArrow(answer, _REPLY_ROWS).repartition("inbox")
-    costs = replies.selectExpr("inbox", "inline(arrays_zip(reference, cost, words))").groupBy("inbox", "reference")
-    return costs.agg(F.round(F.sum("cost") / F.sum("words") / _UNITS_PER_BIT, 3).alias("bits")).drop("inbox")
+    replies = joined.mapInArrow(answer, _REPLY_ROWS).groupBy("inbox")
+    costs = replies.applyInArrow(_add_up_inbox, "reference bigint, cost bigint, words bigint")
+    return costs.select("reference", F.round(F.col("cost") / F.col("words") / _UNITS_PER_BIT, 3).alias("bits"))
 
 
 def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -366,17 +421,37 @@ def _answers(rows: Iterator[tuple], smoothing: kn.Smoothing) -> Iterator[tuple[n
             yield askers, group_sums(np.rint(bits * _UNITS_PER_BIT).astype(np.int64), offsets_of(sizes)), sizes
 
 
+def _per_asker(askers: np.ndarray, costs: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Each of the `askers` once, with its summed `costs` and `sizes`."""
+    order = np.argsort(askers)
+    runs = run_offsets(askers[order])
+    return [askers[order[runs[:-1]]], group_sums(costs[order], runs), group_sums(sizes[order], runs)]
+
+
 def _replies(askers: np.ndarray, costs: np.ndarray, sizes: np.ndarray, inboxes: int) -> pa.RecordBatch:
-    """A row per inbox that lists each of its `askers` once, with its summed `costs` and `sizes`."""
-    places = mix(askers.view(np.uint64))
-    order = np.argsort(places)
-    runs = run_offsets(places[order])
-    firsts = order[runs[:-1]]
-    inbox = ((places[firsts] >> np.uint64(32)) * np.uint64(inboxes) >> np.uint64(32)).astype(np.int32)
-    totals = askers[firsts], group_sums(costs[order], runs), group_sums(sizes[order], runs)
-    offsets = run_offsets(inbox)
-    lists = [list_array(column, offsets) for column in totals]
-    return pa.record_batch([inbox[offsets[:-1]], *lists], ["inbox", "reference", "cost", "words"])
+    """A block per inbox that lists each of its `askers` once, with its summed `costs` and `sizes`."""
+    askers, costs, sizes = _per_asker(askers, costs, sizes)
+    # A partial cost is negative where a shard takes back what another has charged.
+    columns = askers.view(np.uint64), np.abs(costs), (costs < 0).astype(np.int64), sizes
+    parts = list(_by_shard(mix(askers.view(np.uint64)) % np.uint64(inboxes)))
+    packed = pa.array([blocks.pack(*(column[own] for column in columns)) for _, own in parts], pa.binary())
+    return pa.record_batch({"inbox": pa.array([inbox for inbox, _ in parts], pa.int32()), "block": packed})
+
+
+def _add_up_inbox(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per text. Replies are folded in as they come, so memory doesn't grow with the number of shards."""
+
+    def added(parts: list) -> list[np.ndarray]:
+        return _per_asker(*map(np.concatenate, zip(*parts, strict=True)))
+
+    parts, pending = [], 0
+    for block in (block for batch in batches for block in batch["block"]):
+        askers, costs, negative, sizes = blocks.unpack(block.as_py())
+        parts.append([askers, np.where(negative, -costs, costs), sizes])
+        pending += len(askers)
+        if pending > _TEXTS_PER_INBOX:
+            parts, pending = [added(parts)], 0
+    yield pa.record_batch(added(parts), ["reference", "cost", "words"])
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

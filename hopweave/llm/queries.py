@@ -17,7 +17,7 @@ from hopweave.llm.quality_rules import judge_quality, measure_texts
 from hopweave.llm.sharding import assign_shards, build_directory, write_shards
 from hopweave.llm.token_counts import fit_length_table, load_tokenizer, with_token_counts
 from hopweave.llm.toxicity import fit_toxicity, score_toxicity
-from hopweave.operators.joins import skew_join
+from hopweave.operators.joins import maybe_known, skew_join
 from hopweave.operators.ranking import overall
 from hopweave.plans.staging import scratch_path, stage, stage_and_release
 from hopweave.sources.files import read_table
@@ -80,7 +80,8 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     labels = read_table(spark, data_dir, "labels")
     good, labelled = labels.select(F.count_if(F.col("quality") == 1), F.count("quality")).first()
-    trusted = docs.join(stage(labels.where("quality = 1").select("doc_id")), "doc_id", "left_semi")
+    chosen = stage(labels.where("quality = 1").select("doc_id"))
+    trusted = maybe_known(docs, "doc_id", chosen).join(chosen, "doc_id", "left_semi")
     scored = stage_and_release(with_held_out_perplexity(docs, trusted).drop("text"))
     judged = keep_by_quantile(scored, good / labelled if labelled else 1.0)
     return judged.select("doc_id", "kept", "perplexity", "max_perplexity", "bits_per_word", "lang")

@@ -21,6 +21,8 @@ _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 # A measured join gets no more tasks than its rows in and out fill at this rate.
 _ROWS_PER_TASK = 100_000
 _ALL_ROWS = 2**62
+# The most 64-bit words of a Bloom filter, and so the most rows broadcast for it.
+_FILTER_WORDS = 1 << 17
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | list | Column, how: str = "inner") -> DataFrame:
@@ -45,6 +47,22 @@ def keep_known(frame: DataFrame, column: str, known: DataFrame, key: str | None
     return skew_join(frame, keys, F.expr(f"{column} = _known"), "left_semi")
 
 
+def maybe_known(frame: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """All rows whose `column` occurs in that of `known`, and some others, by a Bloom filter of bounded size.
+
+    No row of `frame` is shuffled, so this spares an exact join most of the wide rows that it would move only to drop.
+    """
+    common_type = frame.select(column).union(known.select(column)).schema[0].dataType
+    code = F.xxhash64(F.col(column).cast(common_type))
+    word = F.pmod(F.shiftright(code, 12), F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("bigint")
+    first, second = (F.call_function("shiftleft", one, F.pmod(F.shiftright(code, at), 64).cast("int")) for at in (0, 6))
+    bits = first.bitwiseOR(second)
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return frame.join(F.broadcast(words), passes, "left_semi")
+
+
 def with_counts(frame: DataFrame, counts: DataFrame, on: str | list[str]) -> DataFrame:
     """Attach per-key totals to every row; keys that have none get 0."""
     keys = [on] if isinstance(on, str) else on

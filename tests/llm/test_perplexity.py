@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hopweave.llm import perplexity
 from hopweave.llm.kneser_ney import HASHED, count_ngrams
 from hopweave.llm.perplexity import keep_by_quantile, train_trigram_model, with_perplexity
 from hopweave.llm.queries import document_perplexity
 from hopweave.sources.files import read_table
-from tests.helpers import plan, rows, values
+from hopweave.sources.folders import Folder
+from tests.helpers import most_rows_made, plan, rows, values
 from tests.llm.texts import extras_intact, with_extras
 
 
@@ -124,3 +126,36 @@ def test_without_trusted_text_all_words_are_equally_likely(no_documents, texts):
     model = train_trigram_model(no_documents)
     assert values(with_perplexity(texts("any words"), model, waves=1), "perplexity") == [2.0]
     assert keep_by_quantile(with_perplexity(no_documents, model, waves=1)).collect() == []
+
+
+def test_scoring_makes_no_row_per_text_and_shard(spark, texts):
+    chance = np.random.default_rng(1)
+    bodies = [" ".join(f"w{word}" for word in chance.integers(200, size=100)) for _ in range(3_000)]
+    model = train_trigram_model(texts(*bodies[:100]), shard_tokens=250)
+    with most_rows_made(spark) as largest:
+        scored = with_perplexity(texts(*bodies).coalesce(2), model, waves=1)
+        assert values(scored, "count(perplexity)") == [len(bodies)]
+    assert largest() < 3 * len(bodies)
+
+
+def test_shards_fetch_shared_counts_without_a_row_per_wanted_bigram(spark, texts):
+    chance, tokens = np.random.default_rng(2), 20_000
+    bodies = [" ".join(f"w{word}" for word in chance.integers(100, size=100)) for _ in range(tokens // 100)]
+    with most_rows_made(spark) as largest:
+        train_trigram_model(texts(*bodies), shard_tokens=150)
+    assert largest() < tokens
+
+
+def test_a_folds_model_is_gone_before_the_next_is_trained(spark, texts, monkeypatch):
+    files, left_over = [], []
+
+    def train(*arguments, **options):
+        left_over.extend(file for file in files if Folder(spark, file).exists())
+        model = train_trigram_model(*arguments, **options)
+        files.extend(model.shards.inputFiles())
+        return model
+
+    monkeypatch.setattr(perplexity, "train_trigram_model", train)
+    docs = texts(*(f"the cat sat on mat {number}" for number in range(20)))
+    assert values(perplexity.with_held_out_perplexity(docs, docs, waves=1), "count(perplexity)") == [20]
+    assert files and not left_over
