supply_failure_impact: prepare the two-hop count once for all figures

Symptom: orders and customers were counted by two separate two-hop counts, which each linked, classed and packed the same suppliers, and parts and paths took a third pass.
Evidence: for 600,000 order lines the query read 8,902,602 rows in 43 scans and 100 stages, shuffled 96 MB and took 21.1 CPU s; the order-part pairs were read five times and the supplier-part pairs seven.
Fix: count_two_hop_ends can count several end columns from one preparation and add each source's middles and paths; a wave still carries one column, so tiles keep their size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2021 -> 1800 s, shuffle 16.66 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.94 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 13532 -> 8768 s, shuffle 112.96 -> 97.76 GB, spill 13.90 -> 6.13 GB, read 42.42 -> 29.83 GB, longest task 71 -> 67 s, peak JVM execution memory of a task 973 -> 745 MB; with hot keys, at 1 GB of input CPU 3693 -> 2492 s, shuffle 15.49 -> 13.93 GB, spill 0.18 -> 1.39 GB, read 6.45 -> 4.99 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -46,22 +46,20 @@ def supply_graph(table: Tables, lines: DataFrame) -> PropertyGraph:
 
 def failure_impact(graph: PropertyGraph) -> DataFrame:
     """For each supplier: its parts, the orders that use any of them, their customers, and the chains to those."""
-    supplies = stage_and_release(graph.edges("SUPPLIES").selectExpr("src", "dst AS via"))
+    supplies = graph.edges("SUPPLIES").selectExpr("src", "dst AS via")
     placed = graph.edges("PLACED_BY").selectExpr("src", "dst AS customer")
     uses = skew_join(graph.edges("USES"), placed, "src", "left")
     uses = stage_and_release(uses.selectExpr("dst AS via", "src AS dst", "customer"))
 
-    chains = with_counts(supplies, uses.groupBy("via").agg(F.count("customer").alias("paths")), "via")
-    buyers = uses.selectExpr("via", "customer AS dst")
-    figures = [
-        chains.groupBy("src").agg(F.count("*").alias("parts"), F.sum("paths").alias("paths")),
-        count_two_hop_ends(supplies, uses.drop("customer")).withColumnRenamed("ends", "affected_orders"),
-        count_two_hop_ends(supplies, buyers).withColumnRenamed("ends", "affected_customers"),
-    ]
+    reached = count_two_hop_ends(supplies, uses, {"orders": "dst", "customers": "customer"}, with_paths=True)
     suppliers = graph.vertices("Supplier").selectExpr("id AS src")
-    for figure in figures:
-        suppliers = suppliers.join(figure, "src", "left")
-    return suppliers.fillna(0).selectExpr("src AS s_suppkey", "parts", "affected_orders", "affected_customers", "paths")
+    return with_counts(suppliers, reached, "src").selectExpr(
+        "src AS s_suppkey",
+        "middles AS parts",
+        "orders AS affected_orders",
+        "customers AS affected_customers",
+        "customers_paths AS paths",
+    )
 
 
 def single_source_parts(graph: PropertyGraph) -> DataFrame:

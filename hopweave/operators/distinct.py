@@ -1,6 +1,6 @@
 """Exact counts of distinct two-hop neighbours, without a row per pair of source and end."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,47 +30,58 @@ _CLASS_BITS = 32
 _BLOCK = ["slices", "block"]
 
 
-def count_two_hop_ends(first: DataFrame, second: DataFrame) -> DataFrame:
+def count_two_hop_ends(
+    first: DataFrame, second: DataFrame, ends: Mapping[str, str] | None = None, with_paths: bool = False
+) -> DataFrame:
     """Per `src`, the number `ends` of distinct `dst` reached over `first` (src, via) and `second` (via, dst).
 
-    `dst` must be a whole number. Sources with the same middle vertices are one `class`, and the hubs among those are
+    To count several columns of `second` at once, map the name of each count to its column in `ends`. `with_paths` adds
+    a source's number of distinct `middles` and, as `<name>_paths`, each count with its repeats; sources that reach
+    nothing are then kept too.
+
+    Ends must be whole numbers. Sources with the same middle vertices are one `class`, and the hubs among those are
     its `core`. Classes are packed into blocks of equal work. A block is sent the list of each middle vertex that it
     uses once, however many of its sources share it, unites the ends of each core once, and returns only counts. Blocks
     of classes that reach more than a task should hold are cut into `slices` by end. The lists travel in waves, so the
     disk in use stays in proportion to the input. `second` is read twice, so materialise it first if it is costly.
     """
     ship_package(first.sparkSession)
-    second = second.select("via", "dst").dropna()
-    sizes = second.groupBy("via").agg(F.count("*").alias("size"), F.expr("count(try_cast(dst AS int)) AS narrow"))
-    totals = F.expr("array(nvl(sum(size), 0), nvl(sum(narrow), 0))")
-    sizes, (all_ends, narrow_ends) = measured(lambda rows: stage_and_release(rows.drop("narrow")), sizes, totals)
-    links = skew_join(first.select("src", "via").distinct(), sizes, "via")
+    ends = ends or {"ends": "dst"}
+    names, paths = list(ends), [f"{name}_paths" for name in ends if with_paths]
+    second = second.select("via", *ends.values()).toDF("via", *names).dropna(subset="via").dropna("all", subset=names)
+    sizes, all_ends, narrow = _sizes(second, names)
+    links, sizes = first.select("src", "via").distinct(), sizes.select("via", "size", *paths)
+    links = with_counts(links, sizes, "via") if with_paths else skew_join(links, sizes, "via")
     links, (all_links, work) = measured(stage_and_release, links, F.expr("array(count(*), nvl(sum(size), 0))"))
 
+    totals = {"middles": F.count("via"), **{name: F.sum(name) for name in paths}} if with_paths else {}
     sources = links.groupBy("src").agg(
         set_digest("via").alias("class"),
         set_digest("via", where=f"size > {HUB_WORDS}").alias("core"),
         F.expr(f"sum(if(size > {HUB_WORDS}, size, 0)) AS core_work"),
         F.expr(f"sum(if(size > {HUB_WORDS}, 0, size)) AS own_work"),
         F.min("via").alias("least_via"),
+        *[total.alias(name) for name, total in totals.items()],
     )
     sources = stage(sources)
     classes = stage(_in_blocks(sources.dropna(subset="src"), work + _CLASS_COST * all_links))
     requests, sent = measured(stage_and_release, _requests(links, classes), F.expr("nvl(sum(size), 0)"))
-    ends = second.withColumn("dst", F.col("dst").cast("int") if narrow_ends == all_ends else _as_word(second))
-    lists = stage_and_release(_lists(ends, requests))
+    words = {name: F.col(name).cast("int") if name in narrow else _as_word(second, name) for name in names}
+    lists = stage_and_release(_lists(second.withColumns(words), names, requests))
 
     waves = sent // max(_ENDS_PER_INPUT_ROW * (all_links + all_ends), ENDS_PER_TILE) + 1
-    counted = []
-    for wave in range(waves):
-        tiles = skew_join(requests.where(f"block % {waves} = {wave}"), lists, ["via", "slices"])
-        tiles = tiles.select(*_BLOCK, "slice", "owners", "ends").groupBy(*_BLOCK, "slice")
-        counts = tiles.applyInArrow(_count_tile, "slices bigint, block bigint, owner bigint, ends bigint")
-        counted.append(stage_and_release(counts))
-    counts = union_all(counted).groupBy(*_BLOCK, "owner").sum("ends")
-    classes = with_counts(classes, counts.toDF(*_BLOCK, "core_owner", "shared"), [*_BLOCK, "core_owner"])
-    classes = with_counts(classes, counts.toDF(*_BLOCK, "owner", "added"), [*_BLOCK, "owner"])
-    return with_counts(sources, classes.selectExpr("class", "shared + added AS ends"), "class").select("src", "ends")
+    # A wave carries the lists of one column, so a task holds no more for several columns than for one.
+    counted = [
+        stage_and_release(_count_tiles(requests.where(f"block % {waves} = {wave}"), lists, name))
+        for name in names
+        for wave in range(waves)
+    ]
+    counts = union_all(counted).groupBy(*_BLOCK, "owner").sum(*names)
+    for owner, share in (("core_owner", "shared"), ("owner", "added")):
+        shares = counts.toDF(*_BLOCK, owner, *[f"{name}_{share}" for name in names])
+        classes = with_counts(classes, shares, [*_BLOCK, owner])
+    reached = classes.selectExpr("class", *[f"{name}_shared + {name}_added AS {name}" for name in names])
+    return with_counts(sources, reached, "class").select("src", *names, *totals)
 
 
 def set_digest(column: str, where: str = "true") -> Column:
@@ -78,11 +89,24 @@ def set_digest(column: str, where: str = "true") -> Column:
     return F.struct(*[F.expr(f"bit_xor(if({where}, xxhash64({seed}, {column}), 0))") for seed in (0, 1)])
 
 
-def _as_word(second: DataFrame) -> Column:
-    """`dst` as a bigint. Unsigned 64-bit numbers, which Spark holds as decimals, wrap around."""
-    if second.schema["dst"].dataType.typeName() != "decimal":
-        return F.col("dst").cast("bigint")
-    return F.expr(f"bigint(if(dst >= {1 << 63}, dst - {1 << 64}, dst))")
+def _sizes(second: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, list[str]]:
+    """Each `via` with its `<name>_paths` and their greatest, `size`; the total size; the columns that fit an int."""
+    counts = second.groupBy("via").agg(
+        F.array_max(F.array(*map(F.count, names))).alias("size"),
+        *[F.count(name).alias(f"{name}_paths") for name in names],
+        *[F.expr(f"count({name}) - count(try_cast({name} AS int)) AS {name}_wide") for name in names],
+    )
+    wide = [f"{name}_wide" for name in names]
+    totals = F.array(*[F.expr(f"nvl(sum({column}), 0)") for column in ("size", *wide)])
+    sizes, (all_ends, *wide_ends) = measured(lambda rows: stage_and_release(rows.drop(*wide)), counts, totals)
+    return sizes, all_ends, [name for name, found in zip(names, wide_ends, strict=True) if not found]
+
+
+def _as_word(second: DataFrame, name: str) -> Column:
+    """A column as a bigint. Unsigned 64-bit numbers, which Spark holds as decimals, wrap around."""
+    if second.schema[name].dataType.typeName() != "decimal":
+        return F.col(name).cast("bigint")
+    return F.expr(f"bigint(if({name} >= {1 << 63}, {name} - {1 << 64}, {name}))")
 
 
 def _in_blocks(sources: DataFrame, most_work: int) -> DataFrame:
@@ -126,15 +150,27 @@ def _requests(links: DataFrame, classes: DataFrame) -> DataFrame:
     return wanted.agg(F.collect_list("owner").alias("owners")).drop("part")
 
 
-def _lists(second: DataFrame, requests: DataFrame) -> DataFrame:
-    """The distinct `ends` of each `via` and `slice`, in lists of bounded length, for each number of `slices` in use."""
+def _lists(second: DataFrame, names: Sequence[str], requests: DataFrame) -> DataFrame:
+    """Each column's distinct ends per `via` and `slice`, in bounded lists, for each number of `slices` in use."""
     cut = requests.where(f"slices > 1 OR size > {ENDS_PER_LIST}").groupBy("via", "size")
     cuts = stage(cut.agg(F.collect_set("slices").alias("cuts")))
     ends = skew_join(second, cuts, "via", "left")
     ends = ends.withColumn("slices", F.expr("explode(if(cuts IS NULL, array(1L), array_union(cuts, array(1L))))"))
-    piece = F.pmod(F.xxhash64("dst"), F.greatest("slices", _parts("size", ENDS_PER_LIST)))
-    lists = ends.groupBy("via", "slices", piece.alias("piece")).agg(F.collect_set("dst").alias("ends"))
-    return lists.selectExpr("via", "slices", "piece % slices AS slice", "ends")
+    pieces = {name: F.pmod(F.xxhash64(name), F.greatest("slices", _parts("size", ENDS_PER_LIST))) for name in names}
+    # A row is repeated only if its ends belong to different pieces, and each copy keeps those of its own piece.
+    ends = ends.withColumn("piece", F.explode(F.array_distinct(F.array(*pieces.values()))))
+    ends = ends.withColumns({name: F.when(piece == F.col("piece"), F.col(name)) for name, piece in pieces.items()})
+    lists = ends.groupBy("via", "slices", "piece").agg(*[F.collect_set(name).alias(name) for name in names])
+    return lists.selectExpr("via", "slices", "piece % slices AS slice", *names)
+
+
+def _count_tiles(requests: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+    """What each `owner` in the requests counts of the column `name`, in a row per slice."""
+    filled = lists.selectExpr("via", "slices", "slice", f"{name} AS ends").where("size(ends) > 0")
+    tiles = skew_join(requests, filled, ["via", "slices"])
+    tiles = tiles.select(*_BLOCK, "slice", "owners", "ends").groupBy(*_BLOCK, "slice")
+    counts = tiles.applyInArrow(_count_tile, "slices bigint, block bigint, owner bigint, ends bigint")
+    return counts.withColumnRenamed("ends", name)
 
 
 def _count_tile(tile: pa.Table) -> pa.Table:

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopweave.plans.staging import unique_name
 from hopweave.sinks.keyed import PART
 
 
@@ -72,6 +73,27 @@ def most_rows_made(spark: SparkSession) -> Iterator[Callable[[], int]]:
     bounds.append(last_query())
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows the jobs of the block have read from their sources."""
+    context, tag = spark.sparkContext, unique_name("reading")
+    context.addJobTag(tag)
+
+    def total() -> int:
+        inner = context._jsc.sc()
+        inner.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        # Spark forgets skipped stages first, and those read nothing.
+        known = filter(context.statusTracker().getStageInfo, stages)
+        return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    try:
+        yield total
+    finally:
+        context.removeJobTag(tag)
+
+
 def files_by_partition(spark: SparkSession, table: str) -> dict[int, frozenset[str]]:
     files = spark.table(table).select(PART, F.input_file_name().alias("file")).groupBy(PART).agg(F.collect_set("file"))
     return {part: frozenset(names) for part, names in files.collect()}

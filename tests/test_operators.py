@@ -206,6 +206,31 @@ def test_two_hop_counts_are_the_same_in_many_blocks_slices_and_waves(frame, monk
     assert dict(rows(found)) == {src: len(reached) for src, reached in ends.items() if reached}
 
 
+def test_two_hop_counts_of_several_columns_with_their_paths(frame, monkeypatch):
+    for name, value in {"HUB_WORDS": 20, "ENDS_PER_TILE": 150, "ENDS_PER_LIST": 16}.items():
+        monkeypatch.setattr(distinct, name, value)
+    chance = random.Random(5)
+
+    def end(step: int) -> int | None:
+        return step * chance.randrange(200) if chance.random() < 0.7 else None
+
+    first = [(chance.randrange(60), chance.choice([chance.randrange(3), chance.randrange(55)])) for _ in range(300)]
+    second = [(chance.randrange(chance.choice([3, 50])), end(1), end(1 << 40)) for _ in range(700)]
+    # Sources that reach only one of the columns, only nulls, a dead end and no middle vertex at all.
+    first += [(60, 60), (61, 61), (62, 62), (63, 63), (64, None)]
+    second += [(60, 1, None), (61, None, 1), (62, None, None), (None, 1, 1)]
+
+    def expected(source: int) -> tuple:
+        middles = {via for src, via in first if src == source} - {None}
+        a, b = ([row[at] for row in second if row[0] in middles and row[at] is not None] for at in (1, 2))
+        return source, len(set(a)), len(set(b)), len(middles), len(a), len(b)
+
+    hops = frame("src int, via int", first), frame("via int, small int, large bigint", second)
+    found = count_two_hop_ends(*hops, {"a": "small", "b": "large"}, with_paths=True)
+    assert found.columns == ["src", "a", "b", "middles", "a_paths", "b_paths"]
+    assert sorted(rows(found)) == sorted(map(expected, dict(first)))
+
+
 def test_overlapping_changes_of_a_setting_are_undone(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, earlier, later = spark.conf.get(name), ExitStack(), ExitStack()
