token_address_vertices: set hubs apart without reading the edges again

Symptom: handling hubs made a local copy scan its staged edges up to six times, and the degrees then scanned both copied edge tables twice.
Evidence: for 808,000 transfers the query read 8,823,955 rows in 16 scans and 24 stages and shuffled 524 MB, with 125 MB in the largest task.
Fix: one pass finds the hubs of both directions and one write per direction fills its ordinary and hub tables; as both directions now have the same hubs, the degrees read each table once, without joins.
Effect: at 1 GB of input CPU 824 -> 754 s, shuffle 5.37 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3137 -> 2906 s, shuffle 33.17 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 29.84 -> 17.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 775 -> 761 s, shuffle 5.26 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.73 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -59,7 +59,7 @@ def _degrees(ends: DataFrame) -> DataFrame:
 
 
 def _degrees_in_place(outward: Adjacency, inward: Adjacency) -> DataFrame:
-    """An address has the same bucket in both layouts, so only the edges of hubs, in either direction, are shuffled."""
+    """An address is a hub in both layouts or has the same bucket in both, so only the edges of hubs are shuffled."""
     layouts = {True: outward, False: inward}
 
     def ends(edges: DataFrame, sent: bool) -> DataFrame:
@@ -67,11 +67,7 @@ def _degrees_in_place(outward: Adjacency, inward: Adjacency) -> DataFrame:
 
     ordinary = [ends(layout.ordinary, sent) for sent, layout in layouts.items()]
     sliced = [ends(layout.hubs.edges, sent) for sent, layout in layouts.items() if layout.hubs]
-    if not sliced:
-        return _degrees(union_all(ordinary))
-    hubs = union_all(layout.hubs.sizes.selectExpr("_hub AS id") for layout in layouts.values() if layout.hubs)
-    at_hubs = union_all([*sliced, *(side.join(hubs, "id", "left_semi") for side in ordinary)])
-    return _degrees(union_all(side.join(hubs, "id", "left_anti") for side in ordinary)).union(_degrees(at_hubs))
+    return union_all(_degrees(union_all(sides)) for sides in (ordinary, sliced) if sides)
 
 
 def _start(transfers: DataFrame, address: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopweave.operators.joins import TILE_ROWS, Side, skew_join, tiled_join_on
-from hopweave.plans.staging import measured, row_identity, stage, stage_bucketed
+from hopweave.plans.staging import measured, row_identity, stage, stage_bucketed, unique_name
 from hopweave.session import shuffle_partitions
-from hopweave.sinks.catalog import publish_bucketed
+from hopweave.sinks.catalog import adopt_buckets, drop_tables, publish_bucketed, table_folder
 
 # The edges of a vertex that has more than this many, a hub, are cut into slices that go to different buckets.
 EDGES_PER_SLICE = 10_000
@@ -27,6 +27,44 @@ class Hubs(NamedTuple):
     edges: DataFrame
 
 
+class Degrees(NamedTuple):
+    """Of one direction: the `sizes` of its hubs, if it has any, the `total` of all degrees and the `widest`."""
+
+    sizes: DataFrame | None
+    total: int
+    widest: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Degrees":
+        """The outward degrees, counting the edges that have both ends."""
+        return cls._of_counts(edges.dropna(subset=["src", "dst"]).groupBy(F.expr("src AS _hub")).count())[0]
+
+    @classmethod
+    def both_ways(cls, edges: DataFrame) -> list["Degrees"]:
+        """The outward and the inward degrees from one pass. A hub in either direction is treated as one in both."""
+        ends = edges.dropna(subset=["src", "dst"]).selectExpr("posexplode(array(src, dst)) AS (side, _hub)")
+        counts = F.expr("count_if(side = 0) AS outward"), F.expr("count_if(side = 1) AS inward")
+        return cls._of_counts(ends.groupBy("_hub").agg(*counts))
+
+    @classmethod
+    def _of_counts(cls, counts: DataFrame) -> list["Degrees"]:
+        """`counts` has every vertex as `_hub`, and then a column of degrees per direction."""
+        ways = counts.columns[1:]
+        is_hub = " OR ".join(f"{way} > {EDGES_PER_SLICE}" for way in ways)
+        figures = [
+            F.expr(f"array(count_if(({is_hub}) AND {way} > 0), nvl(sum({way}), 0), nvl(max({way}), 0))") for way in ways
+        ]
+        hubs, found = measured(lambda rows: stage(rows.where(is_hub)), counts, F.array(*figures))
+
+        def sizes(way: str) -> DataFrame:
+            return hubs.where(f"{way} > 0").selectExpr("_hub", f"int(ceil({way} / {EDGES_PER_SLICE})) AS _slices")
+
+        return [
+            cls(sizes(way) if any_hubs else None, total, widest)
+            for way, (any_hubs, total, widest) in zip(ways, found, strict=True)
+        ]
+
+
 class Adjacency(NamedTuple):
     """The `ordinary` edges, bucketed by `src`; the `hubs`, if there are any; and the `widest` vertex's degree.
 
@@ -45,30 +83,24 @@ class Adjacency(NamedTuple):
         return cls.of_staged(stage(edges.dropna(subset=["src", "dst"])), table, buckets)
 
     @classmethod
-    def of_staged(cls, edges: DataFrame, table: str | None = None, buckets: int | None = None) -> "Adjacency":
-        """`of`, for edges that are rows of a staged copy already, and so need no further one."""
+    def of_staged(
+        cls, edges: DataFrame, table: str | None = None, buckets: int | None = None, degrees: Degrees | None = None
+    ) -> "Adjacency":
+        """`of`, for edges that are rows of a staged copy already. Their `degrees` are counted unless they are given."""
         staged = edges.dropna(subset=["src", "dst"])
-        degrees = staged.groupBy(F.expr("src AS _hub")).count()
-
-        def stage_hubs(counts: DataFrame) -> DataFrame:
-            sliced = counts.selectExpr("_hub", f"int(ceil(count / {EDGES_PER_SLICE})) AS _slices")
-            return stage(sliced.where("_slices > 1"))
-
-        sizes, (total, widest) = measured(stage_hubs, degrees, F.expr("array(nvl(sum(count), 0), nvl(max(count), 0))"))
+        sizes, total, widest = degrees or Degrees.of(edges)
         buckets = buckets or min(total // _EDGES_PER_BUCKET + 1, shuffle_partitions(edges.sparkSession))
 
-        def write(rows: DataFrame, keys: list[str], suffix: str = "") -> DataFrame:
-            if table:
-                return publish_bucketed(rows, table + suffix, keys, buckets).withColumn("_edge", row_identity())
-            return stage_bucketed(rows, keys, buckets).withColumn("_edge", row_identity())
-
-        if widest <= EDGES_PER_SLICE:
-            return cls(write(staged, ["src"]), None, widest)
-        leaves_hub = F.expr("src = _hub")
-        dealt = skew_join(staged.withColumn("_edge", row_identity()), sizes, leaves_hub)
-        dealt = dealt.withColumn("_slice", F.expr("int(pmod(_edge, _slices))")).drop("_edge", *sizes.columns)
-        ordinary = write(skew_join(staged, sizes, leaves_hub, "left_anti"), ["src"])
-        return cls(ordinary, Hubs(sizes, write(dealt, ["src", "_slice"], "_hubs")), widest)
+        if sizes is None:
+            key = ["src"]
+            rows = publish_bucketed(staged, table, key, buckets) if table else stage_bucketed(staged, key, buckets)
+            return cls(_identified(rows), None, widest)
+        if table:
+            ordinary, sliced = _publish_apart(_with_slices(staged, sizes, "left"), table, buckets)
+        else:
+            ordinary = stage_bucketed(skew_join(staged, sizes, F.expr("src = _hub"), "left_anti"), ["src"], buckets)
+            sliced = stage_bucketed(_with_slices(staged, sizes, "inner"), ["src", "_slice"], buckets)
+        return cls(_identified(ordinary), Hubs(sizes, _identified(sliced)), widest)
 
     def edges(self) -> DataFrame:
         """All edges, with the columns that they were given with."""
@@ -117,6 +149,27 @@ class Adjacency(NamedTuple):
         return self.ordinary.union(self.hubs.edges.drop("_slice")) if self.hubs else self.ordinary
 
 
+def _identified(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("_edge", row_identity())
+
+
+def _with_slices(edges: DataFrame, sizes: DataFrame, how: str) -> DataFrame:
+    """The edges of hubs, each dealt to a `_slice`; if `how` is 'left', also all others, with a null one."""
+    dealt = skew_join(_identified(edges), sizes, F.expr("src = _hub"), how)
+    return dealt.withColumn("_slice", F.expr("int(pmod(_edge, _slices))")).drop("_edge", *sizes.columns)
+
+
+def _publish_apart(edges: DataFrame, table: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Publish the edges without a `_slice` as `table` and the others as `<table>_hubs`, as partitions of one write."""
+    spark, both, key = edges.sparkSession, unique_name(table), ["src", "_slice"]
+    publish_bucketed(edges.withColumn("_sliced", F.expr("_slice IS NOT NULL")), both, key, buckets, "_sliced")
+    folder = table_folder(spark, both)
+    drop_tables(spark, [both])
+    # A null doesn't change Spark's bucket hash, so the edges without a slice lie in the bucket of their `src` alone.
+    ordinary = adopt_buckets(spark, table, edges.drop("_slice").schema, f"{folder}/_sliced=false", ["src"], buckets)
+    return ordinary, adopt_buckets(spark, f"{table}_hubs", edges.schema, f"{folder}/_sliced=true", key, buckets)
+
+
 def _keyed(edges: DataFrame) -> DataFrame:
     """The rows that are joined to the edges may have a `src` of their own."""
     return edges.withColumn("_src", F.col("src"))

@@ -1,7 +1,7 @@
 """A copy of a graph laid out for repeated joins."""
 
 from hopweave.functions.text import stable_id
-from hopweave.graph.adjacency import Adjacency
+from hopweave.graph.adjacency import Adjacency, Degrees
 from hopweave.graph.model import Direction, PropertyGraph, directed
 from hopweave.operators.dedup import number_copies
 from hopweave.plans.concurrency import run_each
@@ -18,7 +18,7 @@ def copy_graph(graph: PropertyGraph, namespace: str, buckets: int | None = None)
     Vertices are bucketed and sorted by `id`. Edges are kept twice, as an `Adjacency` by their source in `<label>_out`
     and by their target in `<label>_in`, with the edges of hubs spread over all buckets. So looking up a vertex reads
     one bucket, and the hops of a pattern, in either direction, leave the edges where they are. Edges without a key are
-    given a unique `id`.
+    given a unique `id`. Where edges join a vertex label to itself, a hub in one direction is one in the other too.
     """
     copy = PropertyGraph()
     for label in graph.vertex_labels:
@@ -37,8 +37,11 @@ def _copy_edges(graph: PropertyGraph, label: str, namespace: str, buckets: int |
         numbered = number_copies(rows, "_copy")
         rows = numbered.select(*rows.columns, stable_id(*numbered.columns).alias("id"))
     rows, buckets = stage_compactly(rows), buckets or shuffle_partitions(rows.sparkSession)
+    edge = graph.edge_labels[label]
+    degrees = dict(zip(_DIRECTIONS, Degrees.both_ways(rows), strict=True)) if edge.source == edge.target else {}
 
     def lay_out(direction: Direction) -> Adjacency:
-        return Adjacency.of_staged(directed(rows, direction), f"{namespace}.{label}_{direction}", buckets)
+        table = f"{namespace}.{label}_{direction}"
+        return Adjacency.of_staged(directed(rows, direction), table, buckets, degrees.get(direction))
 
     return run_each(rows.sparkSession, lay_out, _DIRECTIONS)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hopweave.functions.columns import sql_name, sql_text
 from hopweave.plans.staging import COMPACT, scratch_path, unique_name
@@ -121,7 +122,9 @@ def publish(frame: DataFrame, name: str, mode: str = "overwrite") -> None:
     create_table(spark, name, frame.schema.toDDL(), location=folder)
 
 
-def publish_bucketed(frame: DataFrame, name: str, key: str | list[str], buckets: int | None = None) -> DataFrame:
+def publish_bucketed(
+    frame: DataFrame, name: str, key: str | list[str], buckets: int | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Create a table bucketed and sorted by `key`, so that later joins and groupings on it skip the shuffle.
 
     Rebalancing lets several tasks write a hot bucket. With the default of one bucket per shuffle partition,
@@ -131,10 +134,26 @@ def publish_bucketed(frame: DataFrame, name: str, key: str | list[str], buckets:
     buckets = buckets or shuffle_partitions(spark)
     columns = [key] if isinstance(key, str) else key
     writer = frame.hint("rebalance", *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
-    writer.saveAsTable(name, format="parquet", path=_new_folder(spark, name), **COMPACT)
+    writer.saveAsTable(name, format="parquet", partitionBy=partition_by, path=_new_folder(spark, name), **COMPACT)
     return spark.table(name)
 
 
+def adopt_buckets(
+    spark: SparkSession, name: str, schema: StructType, folder: str, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """Make a table of the files in `folder`, which are bucketed and sorted by `key` already, without moving them."""
+    columns = ", ".join(map(sql_name, key))
+    layout = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION {sql_text(folder)}"
+    spark.sql(f"CREATE TABLE {_identifier(name)} ({schema.toDDL()}) USING parquet {layout}")
+    return spark.table(name)
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where a table keeps its files."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}").collect()
+    return {row.col_name: row.data_type for row in described}["Location"]
+
+
 def expose(store: TableStore, namespace: str) -> None:
     """Offer a store's Parquet tables to SQL users as views of their current batches. Call it again after a commit."""
     for name in store.names(file_format="parquet"):

@@ -11,7 +11,7 @@ from hopweave.graph.levels import Level
 from hopweave.graph.local_copy import copy_graph
 from hopweave.plans import staging
 from hopweave.sinks.catalog import scratch_namespace
-from tests.helpers import largest_task_share, plan, rows, tables_moved
+from tests.helpers import largest_task_share, plan, rows, rows_read, tables_moved
 
 
 @pytest.fixture
@@ -67,3 +67,46 @@ def test_degrees_of_a_local_copy_take_one_staged_copy_and_shuffle_only_hubs(spar
     assert sum("dst" in frame.columns for frame in copied) == 1
     assert rows(found) == rows(address_degrees(graph))
     assert rows(found.where("address = 7"), "out_degree", "in_degree", "neighbours") == [(3, 12, 10)]
+
+
+def address_graph_of(vertices, edges) -> PropertyGraph:
+    graph = PropertyGraph().add_vertices("Address", vertices.selectExpr("id", "false AS is_token"), "id")
+    return graph.add_edges("Transfer", edges, ("Address", "src"), ("Address", "dst"), key="id")
+
+
+def test_hubs_cost_a_local_copy_and_its_degrees_no_further_pass(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(adjacency, "EDGES_PER_SLICE", 500)
+    size = 5_000
+    ends = "if(id % 5 = 0, 0L, id % 97) AS src", "if(id % 5 = 1, 1L, id % 89) AS dst"
+    graph = address_graph_of(spark.range(100), spark.range(size).selectExpr("id", *ends))
+    with rows_read(spark) as copying:
+        copy = copy_graph(graph, namespace := scratch_namespace(spark, "copy"))
+    with rows_read(spark) as answering:
+        found = rows(address_degrees(copy))
+    assert found == rows(address_degrees(graph))
+    # The source is read once, and its staged copy once for the degrees and once per direction.
+    assert 4 * size <= copying() < 4.5 * size and 2 * size <= answering() < 2.5 * size
+    tables = {table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary}
+    assert tables == {"address", "transfer_out", "transfer_out_hubs", "transfer_in", "transfer_in_hubs"}
+    bucket = r"int(regexp_extract(input_file_name(), r'_(\d+)\.c000', 1))"
+    for table, key in (("transfer_out", "src"), ("transfer_in_hubs", "src, _slice")):
+        assert set(rows(spark.table(f"{namespace}.{table}"), f"{bucket} = pmod(hash({key}), 7)")) == {(True,)}
+
+
+@pytest.mark.parametrize(
+    ("links", "expected"),
+    [
+        ([], [(0, 0, 0), (0, 0, 0), (0, 0, 0)]),
+        (["a-", "-a", "--"] * 3, [(0, 0, 0), (0, 0, 0), (0, 0, 0)]),
+        (["ab"] * 3, [(3, 0, 1), (0, 3, 1), (0, 0, 0)]),
+        (["ba", "ba", "ca", "a-"], [(0, 3, 2), (2, 0, 1), (1, 0, 1)]),
+        (["ba", "ba", "ca", "aa", "ab", "-c"], [(2, 4, 2), (2, 1, 1), (1, 0, 1)]),
+    ],
+    ids=["no edges", "null ends", "only hubs", "a hub that never sends", "a hub that seldom sends"],
+)
+def test_degrees_of_a_local_copy_of_odd_edges(spark, frame, monkeypatch, links, expected):
+    monkeypatch.setattr(adjacency, "EDGES_PER_SLICE", 2)
+    edges = frame("src string, dst string", links).replace("-", None).withColumn("id", F.lit("repeated"))
+    copy = copy_graph(address_graph_of(frame("id string", "abc"), edges), scratch_namespace(spark, "copy"))
+    found = rows(address_degrees(copy), "address", "out_degree", "in_degree", "neighbours")
+    assert found == [(address, *degrees) for address, degrees in zip("abc", expected, strict=True)]
