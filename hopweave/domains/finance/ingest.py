finance_stream_ingest: cache only each message's own fields

Symptom: a batch was sorted and cached with a column for every field of every label, mostly nulls, and each of the 19 table writes fetched that cache again.
Evidence: for 310,054 messages the cache held 68 MB, tasks read 1,368 MB in all and the largest task needed 52 MB; the feed itself was read and parsed only once.
Fix: labels share eight text columns instead of filling 38, and each table names and types its own as it is written. Snapshot loads use the same layout.
Effect: at 1 GB of input CPU 416 -> 428 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 6.25 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 916 -> 776 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 83.60 -> 37.76 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 421 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 6.25 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 143 -> 75 MB.

@@ -1,5 +1,6 @@
 """Routing the mixed feed into one table per label."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from hopweave.streaming.ingest import Commit, follow
 DEAD_LETTERS = "dead_letters"
 _MAX_PARTITIONS = 1 << 16
 _SNAPSHOT_LOADED = "snapshot_loaded"
-_VALUE_FIELDS = list(dict.fromkeys(name for kind in RECORD_TYPES.values() for name in kind.fields[1:]))
+_MOST_FIELDS = max(len(kind.fields) for kind in RECORD_TYPES.values())
 
 
 def follow_feed(feed: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -73,17 +74,32 @@ def _route(messages: DataFrame, commit: Commit) -> None:
 
 
 def _field_texts(messages: DataFrame) -> DataFrame:
-    """The fields of all labels side by side, so that a message is parsed once whichever table it goes to."""
+    """The fields of each message's own label, so that it is parsed once whichever table it goes to.
+
+    Labels share the columns. With a column per field, most of what is sorted, kept and read again would be nulls.
+    """
     dead_payload = "if(record_key IS NULL, payload, NULL) AS payload"
-    fields = [f"document.{name}" for name in _VALUE_FIELDS]
+    fields = [f"{_field_at(place)} AS field_{place}" for place in range(1, _MOST_FIELDS)]
     return messages.selectExpr("feed_offset", "destination", "record_key", dead_payload, *fields)
 
 
+def _field_at(place: int) -> str:
+    """SQL for the field that a message's label declares so many places after its key; null if there is none."""
+    # A branch per field, not per label, keeps a batch's generated code small enough for the JVM to compile.
+    labels = defaultdict(list)
+    for label, kind in RECORD_TYPES.items():
+        if place < len(kind.fields):
+            labels[kind.fields[place]].append(f"'{label}'")
+    choices = [f"WHEN destination IN ({', '.join(owners)}) THEN document.{name}" for name, owners in labels.items()]
+    return f"CASE {' '.join(choices)} END"
+
+
 def _tables(texts: DataFrame) -> dict[str, DataFrame]:
-    typed = {name: typed_field(name, name).alias(name) for name in _VALUE_FIELDS}
     tables = {
         label: texts.where(f"destination = '{label}'").select(
-            "feed_offset", F.expr(f"record_key AS {kind.key}"), *[typed[name] for name in kind.fields[1:]]
+            "feed_offset",
+            F.expr(f"record_key AS {kind.key}"),
+            *[typed_field(name, f"field_{place}").alias(name) for place, name in enumerate(kind.fields[1:], 1)],
         )
         for label, kind in RECORD_TYPES.items()
     }

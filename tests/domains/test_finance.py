@@ -1,16 +1,17 @@
 """The banking messages are made up for the tests."""
 
 import json
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopweave.domains.finance import ingest, live_catalog, live_totals
 from hopweave.domains.finance.graph import census
-from hopweave.domains.finance.messages import read_records
+from hopweave.domains.finance.messages import MESSAGE_FIELDS, RECORD_TYPES, field_type, read_records
 from hopweave.sinks.catalog import scratch_namespace
 from hopweave.streaming.feeds import replay, stream_files
-from tests.helpers import rows, values
+from tests.helpers import rows, utc, values
 
 
 def account(key, blocked=False) -> dict:
@@ -66,6 +67,55 @@ def test_restarts_repeat_neither_snapshot_nor_messages(feed, store, tmp_path):
     }.items()
 
 
+@pytest.fixture(params=["snapshot", "stream"])
+def load(request, spark, frame, store, tmp_path):
+    """Loads pairs of offset and payload into the store, as a snapshot or as a stream."""
+
+    def run(messages) -> None:
+        feed, inbox = frame("feed_offset bigint, payload string", messages), str(tmp_path / "inbox")
+        if request.param == "snapshot":
+            ingest.load_snapshot(feed, store)
+        else:
+            feed.coalesce(1).write.parquet(inbox)
+            ingest.follow_feed(stream_files(spark, inbox, feed.schema), store).awaitTermination()
+
+    return run
+
+
+def test_each_table_gets_its_own_fields_from_full_bare_and_repeated_messages(load, store):
+    special = {"timestamp": utc("2022-06-01"), "date": date(1990, 1, 2), "boolean": True}
+    full = {
+        name: special.get(field_type(name), name if field_type(name) == "string" else number)
+        for number, name in enumerate(MESSAGE_FIELDS)
+    }
+    messages = [(3, None), (4, ""), (5, '{"label": "Loan", "loanId": null}')]
+    for label, kind in RECORD_TYPES.items():
+        messages += [(1, json.dumps(full | {"label": label}, default=str))] * 2
+        messages.append((None, json.dumps({"label": label, kind.key: 7, "createTime": "never"})))
+    load(messages)
+    for label, kind in RECORD_TYPES.items():
+        whole, bare = (1, *map(full.get, kind.fields)), (None, 7, *[None] * len(kind.fields[1:]))
+        table = store[label]
+        assert table.dtypes == [("feed_offset", "bigint"), *[(name, field_type(name)) for name in kind.fields]]
+        assert rows(table) == [whole, whole, bare]
+    dead = [(3, "bad_json", None), (4, "bad_json", ""), (5, "no_key", messages[2][1])]
+    assert rows(store[ingest.DEAD_LETTERS]) == dead
+
+
+def test_an_empty_feed_makes_empty_tables(load, store):
+    load([])
+    assert set(store.names()) == {*RECORD_TYPES, ingest.DEAD_LETTERS}
+    assert rows(ingest.deliveries(store)) == []
+
+
+def test_a_batch_is_kept_no_wider_than_the_widest_record(load, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ingest, "_tables", lambda texts: kept.extend(texts.columns))
+    load([(0, json.dumps(account(1)))])
+    fields = set(kept) - {"feed_offset", "destination", "payload"}
+    assert len(fields) == max(len(kind.fields) for kind in RECORD_TYPES.values())
+
+
 def test_live_totals_survive_a_crash_after_a_commit(feed, store, tmp_path, monkeypatch):
     def run(stream) -> None:
         live_totals.follow_totals(stream, store, "2022-01-01", "2023-01-01").awaitTermination()
